@@ -1,0 +1,15 @@
+"""Baskets: the distinct items bought, in a positive quantity, on one order."""
+
+from pyspark.sql import DataFrame
+
+from orderflow.sources.scratch import materialize
+
+
+def basket_members(lines: DataFrame) -> DataFrame:
+    """One (basket, item) row per order and item of some `order_lines`, stored because it is read repeatedly."""
+    bought = lines.where("quantity > 0").selectExpr("order_id AS basket", "item_id AS item")
+    return materialize(bought.distinct().sortWithinPartitions("basket"), "baskets")
+
+
+def basket_count(members: DataFrame) -> int:
+    return members.select("basket").distinct().count()
