@@ -68,12 +68,11 @@ def fit_clusters(rows: DataFrame, features: Sequence[Column], clusters: int, key
     """
     moments = [repeatable_sum(feature**power) for feature in features for power in (1, 2)]
     count, *sums = rows.agg(F.count("*"), *moments).first()
-    if not count:
+    means = [total / count if count else 0.0 for total in sums]
+    variances = [max(round(square - mean**2, 2 * DECIMALS), 0.0) for mean, square in zip(means[::2], means[1::2])]
+    if not any(variances):
         return F.lit(0)
-    point = []
-    for feature, total, squares in zip(features, sums[::2], sums[1::2]):
-        variance = round(squares / count - (total / count) ** 2, 2 * DECIMALS)
-        point.append((feature - total / count) * (variance**-0.5 if variance > 0 else 0.0))
+    point = [(feature - mean) / variance**0.5 for feature, mean, variance in zip(features, means[::2], variances) if variance]
 
     laid_out = rows.repartition(1 + count // POINTS_PER_TASK, key).sortWithinPartitions(key)
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2).fit(laid_out.select(_vector(point)))

@@ -3,11 +3,11 @@
 import math
 from decimal import Decimal
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.cooccurrence import neighbour_counts, page_rank, pair_counts
+from orderflow.operators.itemsets import frequent_sets, item_support
 from orderflow.operators.joins import skew_join
 from orderflow.parallel import run_together
 from orderflow.plans.baskets import basket_count, basket_members
@@ -19,7 +19,7 @@ from orderflow.sources.shop import Source, open_shop
 def item_pair_affinity(spark: SparkSession, source: Source, min_baskets: int = 3) -> DataFrame:
     """The pairs of items in at least `min_baskets` baskets, and their lift over what chance would give."""
     members = basket_members(order_lines(open_shop(spark, source)))
-    support = _items_in_at_least(members, min_baskets)
+    support = item_support(members, min_baskets)
     pairs = pair_counts(skew_join(members, support, "item", "left_semi"), min_baskets).toDF("item_a", "item_b", "pair_count")
     for side in "ab":
         pairs = skew_join(pairs, support.toDF(f"item_{side}", f"count_{side}"), f"item_{side}")
@@ -30,19 +30,12 @@ def item_pair_affinity(spark: SparkSession, source: Source, min_baskets: int = 3
 def frequent_baskets(spark: SparkSession, source: Source, min_baskets: int = 10, min_share: float = 0.002) -> DataFrame:
     """All sets of items, of any size, that are in at least `min_baskets` baskets and in `min_share` of them all.
 
-    Rare items are dropped before baskets are gathered. At most (mean basket size / `min_share`)
-    items remain, which bounds every basket however large the data or the order.
+    At most (mean basket size / `min_share`) items can be frequent, however large the data or an order.
     """
     members = basket_members(order_lines(open_shop(spark, source)))
     needed = max(min_baskets, math.ceil(Decimal(str(min_share)) * basket_count(members)))
-    frequent = skew_join(members, _items_in_at_least(members, needed), "item", "left_semi")
-    baskets = materialize(frequent.groupBy("basket").agg(F.collect_list("item").alias("items")), "frequent-baskets")
-
-    # FP-growth takes a share and rounds it up to a count; half a basket less makes that count exact.
-    support = (needed - 0.5) / max(baskets.count(), needed)
-    tasks = spark.sparkContext.defaultParallelism
-    item_sets = FPGrowth(itemsCol="items", minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
-    return item_sets.selectExpr("sort_array(items) AS item_ids", "size(items) AS set_size", "freq AS basket_count")
+    sets = frequent_sets(members, needed)
+    return sets.selectExpr("items AS item_ids", "size(items) AS set_size", "count AS basket_count")
 
 
 def item_copurchase_rank(spark: SparkSession, source: Source, damping: float = 0.85) -> DataFrame:
@@ -53,7 +46,3 @@ def item_copurchase_rank(spark: SparkSession, source: Source, damping: float = 0
     )
     ranked = scores.join(neighbours, "item", "left").fillna(0, "neighbour_count")
     return ranked.selectExpr("item AS item_id", "neighbour_count", "score")
-
-
-def _items_in_at_least(members: DataFrame, baskets: int) -> DataFrame:
-    return materialize(members.groupBy("item").count().where(F.col("count") >= baskets), "support")

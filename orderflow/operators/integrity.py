@@ -1,8 +1,12 @@
-"""Checks of whole tables against their declared keys, required columns and bounds."""
+"""Checks of whole tables against their declared keys, required columns and bounds.
+
+Where several `tables` are checked, `rows` holds them and their parents by name, and each kind of
+check takes one pass over all of them.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.labels import all_labels, any_of
@@ -17,19 +21,36 @@ class ConstraintError(ValueError):
     """Rows that were about to be published break a declared constraint."""
 
 
-def faulty_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of `key` that are null or on several rows, with their row_count."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("row_count"))
-    return counts.where(F.isnull(key) | (F.col("row_count") > 1))
+def faulty_keys(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
+    """The ids of `tables` that are null or on several rows: id, table_name and row_count."""
+    counts = _ids(rows, [table.name for table in tables]).groupBy("id", "table_name").agg(F.count("*").alias("row_count"))
+    return counts.where("id IS NULL OR row_count > 1")
+
+
+def links(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
+    """Every non-null foreign key value of `tables`: table_name, row_id, column_name, parent_name and parent_id."""
+
+    def of_table(table: Table) -> DataFrame:
+        values = ", ".join(f"('{field.name}', '{field.parent}', CAST({field.name} AS bigint))" for field in table.foreign_keys)
+        link = "struct<column_name: string, parent_name: string, parent_id: bigint>"
+        return rows[table.name].selectExpr(
+            f"'{table.name}' AS table_name", "id AS row_id", f"inline(CAST(array({values}) AS array<{link}>))"
+        )
+
+    return union_all(map(of_table, tables)).dropna(subset="parent_id")
 
 
-def missing_parents(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The non-null values of `column` that are no id of `parent`: missing_id and row_count.
+def missing_parents(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
+    """The `links` that lead to no row: parent_id, table_name, column_name and row_count.
 
     Values are counted before they are looked up, so a popular parent costs no more than any other.
     """
-    counts = child.dropna(subset=column).groupBy(F.col(column).alias("missing_id")).agg(F.count("*").alias("row_count"))
-    return counts.join(parent.select(F.col("id").alias("missing_id")), "missing_id", "left_anti")
+    parents = sorted({field.parent for table in tables for field in table.foreign_keys})
+    counts = links(rows, tables).groupBy("parent_id", "parent_name", "table_name", "column_name")
+    counts = counts.agg(F.count("*").alias("row_count"))
+    if parents:
+        counts = counts.join(_ids(rows, parents).toDF("parent_id", "parent_name"), ["parent_id", "parent_name"], "left_anti")
+    return counts.drop("parent_name")
 
 
 def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -54,15 +75,16 @@ def unfit_values(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def count_faults(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
     """One row per table: table_name, row_count, the `FAULT_COUNTS`, and passed if those are all 0.
 
-    key_faults counts rows whose id is null or shared; the other counts are of values. `rows`
-    holds the tables and their parents.
+    key_faults counts rows whose id is null or shared; the other counts are of values.
     """
-    parts = [part.withColumn("table_name", F.lit(table.name)) for table in tables for part in _counts(rows, table)]
-    counts = union_all(parts)
-    totals = [F.sum(name) if name in counts.columns else F.lit(None) for name in ("row_count", *FAULT_COUNTS)]
-    summary = counts.groupBy("table_name").agg(
-        *[F.coalesce(total, F.lit(0).cast("bigint")).alias(name) for total, name in zip(totals, ("row_count", *FAULT_COUNTS))]
-    )
+    parts = [
+        union_all(_value_faults(rows[table.name], table) for table in tables),
+        faulty_keys(rows, tables).selectExpr("table_name", "row_count AS key_faults"),
+        missing_parents(rows, tables).selectExpr("table_name", "row_count AS reference_faults"),
+    ]
+    every_table = parts[0].sparkSession.range(1).select(F.explode(F.lit([t.name for t in tables])).alias("table_name"))
+    totals = [F.sum(name).alias(name) for name in ("row_count", *FAULT_COUNTS)]
+    summary = union_all([every_table, *parts]).groupBy("table_name").agg(*totals).fillna(0)
     return summary.withColumn("passed", F.greatest(*FAULT_COUNTS) == 0)
 
 
@@ -78,17 +100,17 @@ def require_sound(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> Non
         raise ConstraintError("; ".join(sorted(failures)))
 
 
-def _counts(rows: Mapping[str, DataFrame], table: Table) -> list[DataFrame]:
-    own = rows[table.name]
-    values = own.agg(
-        F.count("*").alias("row_count"),
-        _occurrences([F.isnull(f.name) for f in table.fields if f.required]).alias("null_faults"),
-        _occurrences([F.length(f.name) > f.max_length for f in table.fields if f.max_length]).alias("length_faults"),
-    )
-    keys = faulty_keys(own, "id").selectExpr("row_count AS key_faults")
-    links = [missing_parents(own, f.name, rows[f.parent]).selectExpr("row_count AS reference_faults") for f in table.foreign_keys]
-    return [values, keys, *links]
+def _ids(rows: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
+    return union_all(rows[name].selectExpr("id", f"'{name}' AS table_name") for name in names)
 
 
-def _occurrences(conditions: Sequence[Column]) -> Column:
-    return sum((F.count_if(condition) for condition in conditions), F.lit(0))
+def _value_faults(rows: DataFrame, table: Table) -> DataFrame:
+    """For each row, how many of its required values are null and how many of its strings too long."""
+    nulls = [f"int({field.name} IS NULL)" for field in table.fields if field.required]
+    too_long = [f"IF(length({field.name}) > {field.max_length}, 1, 0)" for field in table.fields if field.max_length]
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name",
+        "1 AS row_count",
+        f"{' + '.join(nulls) or 0} AS null_faults",
+        f"{' + '.join(too_long) or 0} AS length_faults",
+    )

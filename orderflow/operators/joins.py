@@ -17,7 +17,9 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
     is so next to an aggregation on the same key. Joining on the key's hash as well changes no
     result and gives the join shuffles of its own. A small side is still broadcast.
     """
-    key_hash = F.xxhash64(key)
+    # Equal values of different types, such as int and bigint, hash differently.
+    common_type = left.select(key).union(right.select(key)).schema[0].dataType
+    key_hash = F.xxhash64(F.col(key).cast(common_type))
     joined = left.withColumn("_key_hash", key_hash).join(right.withColumn("_key_hash", key_hash), [key, "_key_hash"], how)
     return joined.drop("_key_hash")
 

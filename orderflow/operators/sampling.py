@@ -24,7 +24,7 @@ def numbered_pool(rows: DataFrame, order_by: Ordering) -> DataFrame:
 
 def sample_uniform(draws: DataFrame, pool: DataFrame, luck: Column, size: int | None = None) -> DataFrame:
     """Every row of a `numbered_pool`, of `size` rows if known, is equally likely. An empty one gives nulls."""
-    picks = draws.withColumn(POSITION, F.floor(luck * (pool.count() if size is None else size)) + 1)
+    picks = draws.withColumn(POSITION, _pick(luck, pool.count() if size is None else size) + 1)
     return picks.join(pool, POSITION, "left").drop(POSITION)
 
 
@@ -60,16 +60,16 @@ def sample_by_chance(draws: DataFrame, pool: DataFrame, key: Ordering, luck: Col
     ranges = running_totals(holders.withColumn("_bits", slot_bits), ["_bits", *key], {"_end": F.col("_tickets")})
     ranges = ranges.where(F.col("_tickets") > 0).withColumn("_start", F.col("_end") - F.col("_tickets"))
 
-    total, bits_of_ticket = 0, []
+    total, zones = 0, []
     for bits, tickets in sorted(ranges.groupBy("_bits").sum("_tickets").collect()):
         total += tickets
-        bits_of_ticket.append(f"WHEN _ticket < {total} THEN {bits}")
-    own_bits = f"CASE {' '.join(bits_of_ticket)} END" if total else "0"
+        zones.append(f"WHEN _ticket < {total} THEN {bits}")
+    bits_of_ticket = f"CASE {' '.join(zones)} ELSE 0 END" if zones else "0"
 
     slots = ranges.selectExpr("*", "explode(sequence(shiftright(_start, _bits), shiftright(_end - 1, _bits))) AS _slot")
     picks = (
-        draws.withColumn("_ticket", F.floor(luck * total))
-        .withColumn("_bits", F.expr(own_bits))
+        draws.withColumn("_ticket", _pick(luck, total))
+        .withColumn("_bits", F.expr(bits_of_ticket))
         .withColumn("_slot", F.expr("shiftright(_ticket, _bits)"))
     )
     return (
@@ -77,3 +77,8 @@ def sample_by_chance(draws: DataFrame, pool: DataFrame, key: Ordering, luck: Col
         .where("_start <= _ticket AND _ticket < _end")
         .drop("_bits", "_slot", "_ticket", "_tickets", "_start", "_end")
     )
+
+
+def _pick(luck: Column, choices: int) -> Column:
+    """A whole number below `choices`. Were it nullable, Spark would compute it again to filter the join's input."""
+    return F.coalesce(F.floor(luck * choices), F.lit(0))

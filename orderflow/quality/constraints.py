@@ -1,21 +1,17 @@
 """The declared constraints, checked across all business tables that a shop has."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderflow.operators.integrity import count_faults, missing_parents
-from orderflow.operators.joins import union_all
+from orderflow.operators.integrity import count_faults, links, missing_parents
 from orderflow.schema import BUSINESS_TABLES, Table
 from orderflow.sources.scratch import materialize
-from orderflow.sources.shop import Shop, Source, open_shop, stored_name
+from orderflow.sources.shop import EXPORT_NAMES, Export, Shop, Source, open_shop
 
 
 def audit_shop_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """Per business table: its rows, and its faults of key, required column, foreign key and length."""
     shop = open_shop(spark, source)
-    tables = _business_tables(shop)
-    names = {table.name: stored_name(shop, table.name) for table in tables}
-    return count_faults(shop, tables).replace(names, subset="table_name")
+    return _with_stored_names(count_faults(shop, _business_tables(shop)), shop)
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,22 +21,18 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     so picking out their rows afterwards shuffles no large table.
     """
     shop = open_shop(spark, source)
-    links = [(table.name, field) for table in _business_tables(shop) for field in table.foreign_keys]
-    missing = union_all(
-        missing_parents(shop[child], field.name, shop[field.parent]).select(F.lit(link).alias("link"), "missing_id")
-        for link, (child, field) in enumerate(links)
-    )
-    values = union_all(
-        shop[child].dropna(subset=field.name).selectExpr(f"{link} AS link", "id AS row_id", f"{field.name} AS missing_id")
-        for link, (child, field) in enumerate(links)
-    )
-    return values.join(materialize(missing, "missing-ids"), ["link", "missing_id"]).select(
-        F.get(F.lit([stored_name(shop, child) for child, _ in links]), "link").alias("child_table"),
-        F.get(F.lit([field.name for _, field in links]), "link").alias("child_column"),
-        "row_id",
-        "missing_id",
+    tables = _business_tables(shop)
+    missing = materialize(missing_parents(shop, tables), "missing-ids")
+    orphans = links(shop, tables).join(missing, ["parent_id", "table_name", "column_name"])
+    return _with_stored_names(orphans, shop).selectExpr(
+        "table_name AS child_table", "column_name AS child_column", "row_id", "parent_id AS missing_id"
     )
 
 
+def _with_stored_names(findings: DataFrame, shop: Shop) -> DataFrame:
+    """Call the tables what the shop's files call them, so that a finding can be looked up."""
+    return findings.replace(EXPORT_NAMES, subset="table_name") if isinstance(shop, Export) else findings
+
+
 def _business_tables(shop: Shop) -> list[Table]:
     return [table for table in BUSINESS_TABLES if table.name in shop]

@@ -82,7 +82,10 @@ def approx_heavy_items(spark: SparkSession, source: Source, share: float = 0.005
         .groupBy(F.spark_partition_id() % SKETCH_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(item_id, {TRACKED_ITEMS}) AS sketch"), F.count("*").alias("lines"))
     )
-    merged = groups.selectExpr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch", "sum(lines) AS total_lines")
+    # Grouping by a constant gives no row for an empty table, where there would be no sketch to merge.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"), F.sum("lines").alias("total_lines")
+    )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED_ITEMS}))", "total_lines")
         .selectExpr("item AS item_id", "count AS line_estimate", "total_lines")

@@ -22,9 +22,13 @@ class Export(Shop):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].schema).parquet(f"{self.folder}/{_file_name(name)}")
+        """A table's files are listed once, so a job sees the same rows each time it asks."""
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(TABLES[name].schema).parquet(f"{self.folder}/{_file_name(name)}")
+        return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
         return name in TABLES and files.exists(self.spark, f"{self.folder}/{_file_name(name)}")
@@ -68,11 +72,6 @@ def working_copy(spark: SparkSession, source: Source, target: str | None, *table
     return database
 
 
-def stored_name(shop: Shop, name: str) -> str:
-    """The name under which `shop` keeps a table, for findings that someone has to look up."""
-    return EXPORT_NAMES.get(name, name) if isinstance(shop, Export) else name
-
-
 def register_views(shop: Shop) -> None:
     """Make the tables available to `spark.sql` as temporary views."""
     for name, rows in shop.items():
