@@ -21,4 +21,10 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one condition is met."""
     return reduce(or_, conditions, F.lit(False))
+
+
+def count_met(conditions: Iterable[Column]) -> Column:
+    """How many conditions are met."""
+    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))

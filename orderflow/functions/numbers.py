@@ -1,5 +1,6 @@
 """Sums and means that neither overflow nor depend on the order in which rows are added."""
 
+from collections.abc import Iterable
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column
@@ -8,6 +9,16 @@ from pyspark.sql import functions as F
 FIXED_POINT_UNIT = float(2**50)
 
 
+def constant_array(numbers: Iterable[float | Decimal], element_type: str = "double") -> Column:
+    """An array literal that costs one call to the JVM however long it is; `lit` makes several per element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
+
+
+def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """An exact division as a bigint, rounded towards zero."""
+    return F.call_function("div", dividend, divisor)
+
+
 def wide_sum(whole_number: Column) -> Column:
     """An exact sum with 38 digits. In 64 bits, the microseconds of 50 million deliveries overflow."""
     return F.sum(whole_number.cast("decimal(28,0)"))
@@ -16,7 +27,7 @@ def wide_sum(whole_number: Column) -> Column:
 def rounded_mean(total: Column, count: Column) -> Column:
     """`total / count` as a bigint, exact and rounded half away from zero; null when `count` is 0."""
     half = F.when(total < 0, -count).otherwise(count)
-    return F.when(count > 0, F.call_function("div", total * 2 + half, count * 2))
+    return F.when(count > 0, whole_quotient(total * 2 + half, count * 2))
 
 
 def fixed_point(value: Column) -> Column:
@@ -35,6 +46,11 @@ def repeatable_sum(value: Column, times: Column | None = None) -> Column:
     return floating_point(F.sum(term if times is None else term * times))
 
 
+def repeatable_mean(value: Column) -> Column:
+    """The mean of the non-null doubles, by `repeatable_sum`; null if there are none."""
+    return F.try_divide(repeatable_sum(value), F.count(value))
+
+
 def multiset_fingerprint(*columns: Column | str) -> Column:
     """An aggregate that is equal for groups with the same rows, each as often, in any order.
 
@@ -45,4 +61,6 @@ def multiset_fingerprint(*columns: Column | str) -> Column:
 
 def share_of(count: int, fraction: float | Decimal) -> int:
     """`fraction` of `count`, computed in decimal and rounded half up."""
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"A fraction lies between 0 and 1, not at {fraction}")
     return int((count * Decimal(str(fraction))).to_integral_value(ROUND_HALF_UP))

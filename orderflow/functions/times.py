@@ -9,7 +9,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderflow.functions.numbers import whole_quotient
+
 EPOCH = datetime(1970, 1, 1)
+MICROSECOND = "INTERVAL '0.000001' SECOND"
 # What a fraction of a month is a fraction of.
 NOMINAL_MONTH = timedelta(days=30)
 
@@ -20,22 +23,29 @@ def moment(value: date) -> Column:
 
 
 def micros(span: timedelta) -> int:
+    """The length of a span in microseconds."""
     return span // timedelta(microseconds=1)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from `start` to `end`, negative if `end` is the earlier."""
     start, end = (F.col(time) if isinstance(time, str) else time for time in (start, end))
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return whole_quotient(end - start, F.expr(MICROSECOND))
+
+
+def epoch_micros(time: Column | str) -> Column:
+    """Microseconds since 1970 began."""
+    return micros_between(moment(EPOCH), time)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
+    """Unrounded hours from `start` to `end`."""
     return micros_between(start, end) / micros(timedelta(hours=1))
 
 
 def as_interval(microseconds: Column) -> Column:
     """A whole number of microseconds as a day-time interval."""
-    return F.expr("INTERVAL '0.000001' SECOND") * microseconds
+    return F.expr(MICROSECOND) * microseconds
 
 
 def jitter(start: Column, span: timedelta, share: Column) -> Column:
@@ -56,6 +66,7 @@ def months_before(end: Column, months: Column) -> Column:
 
 
 def hour_start(time: Column | str) -> Column:
+    """The beginning of the clock hour."""
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 

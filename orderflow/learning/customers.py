@@ -12,9 +12,11 @@ from orderflow.plans.orders import TOTAL, order_totals, orders
 from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Source, open_shop
 
+CUTOFF, HORIZON = datetime(2024, 5, 15), timedelta(days=30)
+
 
 def predict_customer_return(
-    spark: SparkSession, source: Source, cutoff: datetime = datetime(2024, 5, 15), horizon: timedelta = timedelta(days=30)
+    spark: SparkSession, source: Source, cutoff: datetime = CUTOFF, horizon: timedelta = HORIZON
 ) -> DataFrame:
     """Per customer with an order before `cutoff`: the probability of another within `horizon`, and the outcome.
 
@@ -53,9 +55,10 @@ def segment_customers(
 
 def _habits(headers: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
     """What was known about each customer at `cutoff`, and whether they ordered again within `horizon`."""
+    days_before_cutoff = hours_between("time_placed", moment(cutoff)) / 24
     return (
         headers.where(F.col("time_placed") < moment(cutoff + horizon))
-        .withColumn("age", F.when(F.col("time_placed") < moment(cutoff), hours_between("time_placed", moment(cutoff)) / 24))
+        .withColumn("age", F.when(days_before_cutoff > 0, days_before_cutoff))
         .groupBy("customer_id")
         .agg(
             F.count("age").alias("past_orders"),

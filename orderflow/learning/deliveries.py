@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.numbers import repeatable_sum
+from orderflow.functions.numbers import repeatable_mean
 from orderflow.functions.times import hours_between, moment
-from orderflow.learning.models import fit_linear, fit_logistic, group_effects, with_group_effects
+from orderflow.learning.models import centred, fit_linear, fit_logistic, group_effects, with_group_effects
 from orderflow.operators.joins import skew_join
 from orderflow.plans.events import milestones
 from orderflow.plans.orders import confirmed_orders, deliveries, order_lines, orders
@@ -21,6 +21,7 @@ from orderflow.sources.shop import Shop, Source, open_shop
 
 CUTOFF = datetime(2024, 5, 1)
 CIRCUMSTANCES = ["delivery_city_id", "employee_id", "weekday"]
+BASKET_FEATURES = ["log_lines", "slowest_item", "average_item"]
 
 
 def predict_dispatch_time(spark: SparkSession, source: Source, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -32,27 +33,17 @@ def predict_dispatch_time(spark: SparkSession, source: Source, cutoff: datetime
     shop = open_shop(spark, source)
     hours = {"actual_hours": hours_between("confirmed_at", "delivery_time_actual")}
     trips = _trips(shop, confirmed_orders(shop), hours, cutoff)
-    outcome = _log_hours(F.col("actual_hours"))
-    history = trips.where("is_past AND actual_hours > 0")
+    is_example, outcome = F.expr("is_past AND actual_hours > 0"), _log_hours("actual_hours")
+    history = trips.where(is_example)
+    slowness = centred(history, outcome)
 
-    order_outcomes = history.groupBy("order_id").agg(F.min(outcome).alias("outcome"))
-    item_effects = group_effects(skew_join(order_lines(shop), order_outcomes, "order_id"), "item_id", F.col("outcome"))
-    item_effect = F.coalesce("item_id_effect", F.lit(0.0))
-    baskets = (
-        skew_join(order_lines(shop), item_effects, "item_id", "left")
-        .groupBy("order_id")
-        .agg(
-            F.log1p(F.count("*")).alias("log_lines"),
-            F.max(item_effect).alias("slowest_item"),
-            (repeatable_sum(item_effect) / F.count("*")).alias("average_item"),
-        )
-    )
-    described = with_group_effects(skew_join(trips, baskets, "order_id", "left"), history, CIRCUMSTANCES, outcome)
-    described = materialize(described.fillna(0.0, baskets.columns[1:]), "dispatch-features")
+    described = skew_join(trips, _basket_features(shop, history, slowness), "order_id", "left")
+    described = with_group_effects(described.fillna(0.0, BASKET_FEATURES), history, CIRCUMSTANCES, slowness)
+    described = materialize(described, "dispatch-features")
 
-    features = [*_circumstance_effects(), *map(F.col, baskets.columns[1:]), F.col("log_lines") ** 2]
-    log_hours = fit_linear(described.where("is_past AND actual_hours > 0"), features, outcome)
-    return described.where("is_future").select("delivery_id", "actual_hours", F.expm1(log_hours).alias("predicted_hours"))
+    features = [*_circumstance_effects(), *map(F.col, BASKET_FEATURES), F.col("log_lines") ** 2]
+    predicted_hours = F.expm1(fit_linear(described.where(is_example), features, outcome))
+    return described.where("is_future").select("delivery_id", "actual_hours", predicted_hours.alias("predicted_hours"))
 
 
 def predict_late_delivery(spark: SparkSession, source: Source, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -70,9 +61,10 @@ def predict_late_delivery(spark: SparkSession, source: Source, cutoff: datetime
     }
     trips = _trips(shop, orders(shop).join(milestones(shop, IN_TRANSIT), "order_id", "left"), measures, cutoff)
     history = trips.where("is_past AND road_hours > 0")
-    described = materialize(with_group_effects(trips, history, CIRCUMSTANCES, _log_hours(F.col("road_hours"))), "lateness-features")
+    slowness = centred(history, _log_hours("road_hours"))
+    described = materialize(with_group_effects(trips, history, CIRCUMSTANCES, slowness), "lateness-features")
 
-    allowed = _log_hours(F.col("allowed_hours"))
+    allowed = _log_hours("allowed_hours")
     features = [*_circumstance_effects(), allowed, F.col("unlogged"), F.col("unlogged") * allowed]
     probability = fit_logistic(described.where("is_past"), features, F.col("is_late"))
     return described.where("is_future").select("delivery_id", "is_late", probability.alias("late_probability"))
@@ -90,9 +82,26 @@ def _trips(shop: Shop, order_rows: DataFrame, measures: dict[str, Column], cutof
     return materialize(trips.select("delivery_id", "order_id", "delivery_city_id", "employee_id", *columns), "trips")
 
 
+def _basket_features(shop: Shop, history: DataFrame, slowness: Column) -> DataFrame:
+    """Per order_id with lines: how many it has, and how slow past orders with the same items were."""
+    past_orders = history.groupBy("order_id").agg(F.min(slowness).alias("slowness"))
+    past_lines = skew_join(order_lines(shop), past_orders, "order_id")
+    item_effects = materialize(group_effects(past_lines, "item_id", F.col("slowness")), "item-effects")
+    effect = F.coalesce("item_id_effect", F.lit(0.0))
+    return (
+        skew_join(order_lines(shop), item_effects, "item_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.log1p(F.count("*")).alias("log_lines"),
+            F.max(effect).alias("slowest_item"),
+            repeatable_mean(effect).alias("average_item"),
+        )
+    )
+
+
 def _circumstance_effects() -> list[Column]:
     return [F.col(f"{name}_effect") for name in CIRCUMSTANCES]
 
 
-def _log_hours(hours: Column) -> Column:
+def _log_hours(hours: str) -> Column:
     return F.log1p(F.greatest(hours, F.lit(0.0)))

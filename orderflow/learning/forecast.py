@@ -1,6 +1,6 @@
 """Daily orders per city, for planning couriers."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +10,21 @@ from orderflow.functions.numbers import repeatable_sum
 from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Source, open_shop
 
+START = date(2024, 6, 1)
 WEEK = 7
 TREND_WEEKS = 16
 SHARE_HALF_LIFE_DAYS = 28
 
 
-def forecast_city_orders(spark: SparkSession, source: Source, start: date = date(2024, 6, 1), days: int = 14) -> DataFrame:
+def forecast_city_orders(spark: SparkSession, source: Source, start: date = START, days: int = 14) -> DataFrame:
     """The actual and forecast orders of each city on `days` days from `start`, learned from those before it.
 
     Most cities are too small to show a trend or a weekly rhythm of their own. So the whole shop is
     forecast, and each city gets its share of the orders, in which recent days weigh most.
     """
     day = F.datediff(F.to_date("time_placed"), F.lit(start)).alias("day")
-    daily = materialize(open_shop(spark, source)["placed_order"].groupBy("delivery_city_id", day).count(), "daily-orders")
+    headers = open_shop(spark, source)["placed_order"]
+    daily = materialize(headers.groupBy("delivery_city_id", day).count(), "daily-orders")
     history = daily.where("day < 0")
 
     recency = F.pow(F.lit(2.0), F.col("day") / SHARE_HALF_LIFE_DAYS)

@@ -12,43 +12,46 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.numbers import repeatable_sum
+from orderflow.functions.numbers import repeatable_mean, repeatable_sum
 from orderflow.operators.joins import skew_join
 
 DECIMALS = 6
 REGULARIZATION = 1e-3
 # A group's effect is shrunk as if it had this many further rows of exactly average outcome.
 PRIOR_ROWS = 10
-POINTS_PER_TASK = 2_000_000
+MIN_CLUSTERING_TASKS, POINTS_PER_TASK = 8, 500_000
 
 
-def group_effects(training: DataFrame, key: str, outcome: Column) -> DataFrame:
-    """Per `key`: `<key>_effect`, how far its mean outcome lies from that of all rows.
+def centred(training: DataFrame, outcome: Column) -> Column:
+    """`outcome` minus its mean over the training rows."""
+    return outcome - (training.agg(repeatable_mean(outcome)).first()[0] or 0.0)
 
-    This encodes a key with any number of values as one feature; an unseen key has the effect 0.
+
+def group_effects(training: DataFrame, key: str, deviation: Column) -> DataFrame:
+    """Per `key`: `<key>_effect`, the shrunken mean of a `centred` outcome.
+
+    This encodes a key with any number of values as one feature.
     """
-    known = training.select(key, outcome.alias("outcome")).dropna(subset="outcome")
-    overall = known.agg(F.try_divide(repeatable_sum(F.col("outcome")), F.count("*"))).scalar()
-    sums = known.groupBy(key).agg(repeatable_sum(F.col("outcome")).alias("total"), F.count("*").alias("rows"))
-    effect = (F.col("total") - F.col("rows") * overall) / (F.col("rows") + PRIOR_ROWS)
-    return sums.select(key, effect.alias(f"{key}_effect"))
+    effect = repeatable_sum(deviation) / (F.count(deviation) + PRIOR_ROWS)
+    return training.groupBy(key).agg(effect.alias(f"{key}_effect"))
 
 
-def with_group_effects(rows: DataFrame, training: DataFrame, keys: Sequence[str], outcome: Column) -> DataFrame:
-    """Add the `group_effects` of each of `keys`."""
+def with_group_effects(rows: DataFrame, training: DataFrame, keys: Sequence[str], deviation: Column) -> DataFrame:
+    """Add the `group_effects` of each of `keys`. A null or unseen value has the effect 0."""
     for key in keys:
-        rows = skew_join(rows, group_effects(training, key, outcome), key, "left").fillna(0.0, f"{key}_effect")
-    return rows
+        rows = skew_join(rows, group_effects(training, key, deviation), key, "left")
+    return rows.fillna(0.0, [f"{key}_effect" for key in keys])
 
 
 def fit_linear(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The ridge regression of `label`; 0 if there is nothing to learn from."""
+    """The ridge regression of `label`, kept within the labels seen; 0 if there is nothing to learn from."""
     examples = _examples(training, features, label)
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return F.lit(lowest or 0.0)
     model = LinearRegression(regParam=REGULARIZATION, solver="normal").fit(examples)
-    return _weighted_sum(features, model.coefficients, model.intercept)
+    estimate = _weighted_sum(features, model.coefficients, model.intercept)
+    return F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest))
 
 
 def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
@@ -64,23 +67,31 @@ def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column)
 def fit_clusters(rows: DataFrame, features: Sequence[Column], clusters: int, key: str, seed: int) -> Column:
     """The number of the nearest k-means centre of the standardised features, rising with the first feature.
 
-    The starting centres depend on how rows lie in partitions, so they are laid out by `key` first.
+    The starting centres depend on how rows lie in partitions, so they are laid out by `key` first,
+    in a way that depends on their number only.
     """
-    moments = [repeatable_sum(feature**power) for feature in features for power in (1, 2)]
-    count, *sums = rows.agg(F.count("*"), *moments).first()
-    means = [total / count if count else 0.0 for total in sums]
-    variances = [max(round(square - mean**2, 2 * DECIMALS), 0.0) for mean, square in zip(means[::2], means[1::2])]
-    if not any(variances):
+    count, point = _standardised(rows, features)
+    if not point:
         return F.lit(0)
-    point = [(feature - mean) / variance**0.5 for feature, mean, variance in zip(features, means[::2], variances) if variance]
-
-    laid_out = rows.repartition(1 + count // POINTS_PER_TASK, key).sortWithinPartitions(key)
+    tasks = max(MIN_CLUSTERING_TASKS, count // POINTS_PER_TASK)
+    laid_out = rows.repartition(tasks, key).sortWithinPartitions(key)
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2).fit(laid_out.select(_vector(point)))
     centres = sorted(centre.round(DECIMALS).tolist() for centre in model.clusterCenters())
     distances = F.array([sum((value - at) ** 2 for value, at in zip(point, centre)) for centre in centres])
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _standardised(rows: DataFrame, features: Sequence[Column]) -> tuple[int, list[Column]]:
+    """The number of rows, and the features that vary over them, each scaled to mean 0 and variance 1."""
+    means, squares = (F.array([repeatable_mean(feature**power) for feature in features]) for power in (1, 2))
+    count, means, squares = rows.agg(F.count("*"), means, squares).first()
+    scaled = []
+    for feature, mean, square in zip(features, means, squares):
+        if count and (variance := square - mean**2) > 10.0 ** (-2 * DECIMALS):
+            scaled.append((feature - mean) / variance**0.5)
+    return count, scaled
+
+
 def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
     return training.select(_vector(features), label.cast("double").alias("label"))
 

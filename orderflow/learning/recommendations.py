@@ -8,26 +8,25 @@ from pyspark.sql import functions as F
 from orderflow.functions.numbers import repeatable_sum
 from orderflow.functions.times import moment
 from orderflow.operators.cooccurrence import pair_counts
-from orderflow.operators.joins import skew_join
+from orderflow.operators.joins import skew_join, spread, union_all
 from orderflow.operators.numbering import number_rows
 from orderflow.operators.ranking import highest_first, top_per_group
 from orderflow.parallel import run_together
-from orderflow.plans.baskets import basket_count, basket_members
-from orderflow.plans.orders import order_lines, orders
+from orderflow.plans.orders import order_baskets, order_lines, orders
 from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Source, open_shop
 
+CUTOFF = datetime(2024, 5, 1)
 # A rule "who buys this also buys that" needs this many baskets, this share of the first item's
 # baskets, and this multiple of the second item's usual share. The second bound limits an item's
 # rules to (its mean basket size / MIN_CONFIDENCE).
 MIN_RULE_BASKETS = 5
 MIN_CONFIDENCE = 0.05
 MIN_LIFT = 3
-RULE_WEIGHT = 1.0
-PLACES_PER_TASK_ROW = 1_000
+PLACES_PER_BLOCK = 1_000
 
 
-def recommend_items(spark: SparkSession, source: Source, cutoff: datetime = datetime(2024, 5, 1), k: int = 10) -> DataFrame:
+def recommend_items(spark: SparkSession, source: Source, cutoff: datetime = CUTOFF, k: int = 10) -> DataFrame:
     """For each customer with a purchase before `cutoff`, the `k` best items that others, but not they, had bought.
 
     An item's score is the share of customers who buy it, plus the pull of the association rules
@@ -37,40 +36,52 @@ def recommend_items(spark: SparkSession, source: Source, cutoff: datetime = date
     shop = open_shop(spark, source)
     earlier = orders(shop).where(F.col("time_placed") < moment(cutoff))
     lines = skew_join(order_lines(shop).where("quantity > 0"), earlier, "order_id")
+    lines = materialize(lines.select("order_id", "customer_id", "item_id", "quantity"), "past-lines")
+    (purchases, chart, customers), rules = run_together(spark, lambda: _tally(lines), lambda: _association_rules(lines))
 
-    def tally() -> tuple[DataFrame, DataFrame]:
-        bought = materialize(lines.select("customer_id", "item_id").distinct(), "purchases")
-        buyers = bought.groupBy("item_id").agg(F.count("*").alias("buyers"))
-        return bought, number_rows(buyers, highest_first("buyers", "item_id"), "place")
-
-    (purchases, chart), rules = run_together(spark, tally, lambda: _association_rules(lines))
-    customers = materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("owned")), "buyers")
-
-    popular = skew_join(_chart_places(customers, k), chart, "place").selectExpr("customer_id", "item_id", "0D AS confidence")
-    suggested = skew_join(purchases, rules, "item_id").selectExpr("customer_id", "suggestion AS item_id", "confidence")
-    candidates = (
-        popular.unionByName(suggested)
-        .groupBy("customer_id", "item_id")
-        .agg(repeatable_sum(F.col("confidence")).alias("pull"))
-        .join(purchases, ["customer_id", "item_id"], "left_anti")
-    )
-    score = F.col("buyers") / customers.count() + RULE_WEIGHT * F.col("pull") / F.sqrt("owned")
+    candidates = _candidates(purchases, chart, customers, rules, k)
+    score = F.col("buyers") / customers.agg(F.count("*")).scalar() + F.col("pull") / F.sqrt("owned")
     scored = skew_join(skew_join(candidates, chart, "item_id"), customers, "customer_id").withColumn("score", score)
     best = top_per_group(scored, "customer_id", highest_first("score", "item_id"), k, "item_rank")
     return best.select("customer_id", "item_rank", "item_id", "score")
 
 
+def _tally(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct purchases, the chart of items by their buyers, and the number of items owned per customer."""
+    purchases = materialize(lines.select("customer_id", "item_id").distinct(), "purchases")
+    buyers = purchases.groupBy("item_id").agg(F.count("*").alias("buyers"))
+    chart, customers = run_together(
+        lines.sparkSession,
+        lambda: number_rows(buyers, highest_first("buyers", "item_id"), "place"),
+        lambda: materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("owned")), "buyers"),
+    )
+    return purchases, chart, customers
+
+
 def _association_rules(lines: DataFrame) -> DataFrame:
     """item_id, suggestion, and confidence: the share of the item's baskets that also hold the suggestion."""
-    members = basket_members(lines)
-    support = members.groupBy("item").count()
+    baskets = order_baskets(lines)
+    support = baskets.support(MIN_RULE_BASKETS)
     both_ways = "stack(2, item, other, other, item) AS (item_id, suggestion)"
-    rules = pair_counts(members, MIN_RULE_BASKETS).selectExpr(both_ways, "pair_count")
+    rules = pair_counts(baskets, MIN_RULE_BASKETS).selectExpr(both_ways, "pair_count")
     rules = skew_join(rules, support.toDF("item_id", "item_baskets"), "item_id")
     rules = skew_join(rules, support.toDF("suggestion", "suggestion_baskets"), "suggestion")
     confidence = F.expr("pair_count / item_baskets")
-    strong = (confidence >= MIN_CONFIDENCE) & (confidence * basket_count(members) >= MIN_LIFT * F.col("suggestion_baskets"))
-    return materialize(rules.where(strong).select("item_id", "suggestion", confidence.alias("confidence")), "rules")
+    lift = confidence * baskets.count() / F.col("suggestion_baskets")
+    strong = rules.where((confidence >= MIN_CONFIDENCE) & (lift >= MIN_LIFT))
+    return materialize(strong.select("item_id", "suggestion", confidence.alias("confidence")), "rules")
+
+
+def _candidates(purchases: DataFrame, chart: DataFrame, customers: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """Per customer, the items not owned that are popular or suggested by rules, whose confidences sum to `pull`."""
+    key = ["customer_id", "item_id"]
+    mentions = [
+        skew_join(_chart_places(customers, k), chart, "place").selectExpr(*key, "0D AS confidence"),
+        skew_join(purchases, rules, "item_id").selectExpr("customer_id", "suggestion AS item_id", "confidence"),
+        purchases.selectExpr(*key, "true AS is_owned"),
+    ]
+    measures = repeatable_sum(F.col("confidence")).alias("pull"), F.count("is_owned").alias("times_owned")
+    return union_all(mentions).groupBy(key).agg(*measures).where("times_owned = 0")
 
 
 def _chart_places(customers: DataFrame, k: int) -> DataFrame:
@@ -79,7 +90,7 @@ def _chart_places(customers: DataFrame, k: int) -> DataFrame:
     They are listed in blocks that are shuffled first, so no task lists all places of a customer who owns very many.
     """
     blocks = customers.selectExpr(
-        "customer_id", f"owned + {k} AS last", f"explode(sequence(1, owned + {k}, {PLACES_PER_TASK_ROW})) AS first"
+        "customer_id", f"owned + {k} AS last", f"explode(sequence(1, owned + {k}, {PLACES_PER_BLOCK})) AS first"
     )
-    places = f"explode(sequence(first, least(last, first + {PLACES_PER_TASK_ROW - 1}))) AS place"
-    return blocks.repartition("customer_id", "first").selectExpr("customer_id", places)
+    places = f"explode(sequence(first, least(last, first + {PLACES_PER_BLOCK - 1}))) AS place"
+    return spread(blocks, "customer_id", "first").selectExpr("customer_id", places)

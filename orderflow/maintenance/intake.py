@@ -31,7 +31,7 @@ def insert_checked_orders(spark: SparkSession, source: Source, target: str | Non
     batch = f"intake {high} {low}"
     if batch not in database.marks:
         _store(database, _judge(intake, shop, database[ORDER_ITEM.name]))
-        database.marks[batch] = database.version + 1
+        database.marks[batch] = database.next_version
         database.publish()
 
     headers, lines = (database.added_in(database.marks[batch], table.name) for table in (PLACED_ORDER, ORDER_ITEM))

@@ -2,40 +2,42 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.labels import first_label
 from orderflow.functions.times import moment
 from orderflow.operators.numbering import next_id
 from orderflow.plans.events import status_events
-from orderflow.plans.orders import TOTAL, customer_spend, only_orders_of
+from orderflow.plans.orders import TOTAL, customer_spend, narrowed_to, order_spend
 from orderflow.schema import CONFIRMED
 from orderflow.sources.database import Database
-from orderflow.sources.shop import Shop, Source, open_shop, with_tables
+from orderflow.sources.shop import Shop, Source, open_shop
 
 SPEND = "customer_spend"
+# The marks kept with the table: the first event id that its opening and its last merge did not see,
+# and the version that the last merge published.
+OPENED_BELOW, MERGED_BELOW, MERGED_IN = "spend opened below event", "spend merged below event", "spend merged in"
 
 
-def add_spend(database: Database, shop: Shop, new_events: DataFrame) -> None:
-    """Add the confirmations among `new_events`, rows of the status log, to the stored totals.
+def add_spend(database: Database, table: str, shop: Shop, confirmations: DataFrame) -> None:
+    """Add the orders of new `confirmations`, once per row with an order_id, to the totals in `table`.
 
     Only the customers concerned are written, each with its previous total and the version that changed it.
     """
-    batch = with_tables(shop, order_status=new_events)
-    batch = only_orders_of(batch, status_events(batch, CONFIRMED))
-    gains = customer_spend(batch).selectExpr("customer_id", "total_spend AS gain")
-    if SPEND in database:
-        gains = gains.join(database[SPEND].selectExpr("customer_id", "total_spend AS previous_spend"), "customer_id", "left")
+    if table in database:
+        previous = database[table].selectExpr("customer_id", "total_spend AS previous_spend")
+        gains = customer_spend(order_spend(narrowed_to(shop, confirmations), confirmations))
+        gains = gains.join(previous, "customer_id", "left")
     else:
-        gains = gains.withColumn("previous_spend", F.lit(None).cast(TOTAL))
+        gains = customer_spend(order_spend(shop, confirmations)).withColumn("previous_spend", F.lit(None).cast(TOTAL))
     totals = gains.select(
         "customer_id",
-        F.expr("coalesce(previous_spend, 0) + gain").cast(TOTAL).alias("total_spend"),
+        F.expr("coalesce(previous_spend, 0) + total_spend").cast(TOTAL).alias("total_spend"),
         "previous_spend",
-        F.lit(database.version + 1).cast("bigint").alias("changed_in"),
+        F.lit(database.next_version).cast("bigint").alias("changed_in"),
     )
-    database.upsert(SPEND, totals, ["customer_id"])
+    database.upsert(table, totals, ["customer_id"])
 
 
 def refresh_customer_spend(
@@ -48,21 +50,23 @@ def refresh_customer_spend(
     """
     shop, database = open_shop(spark, source), Database(spark, target)
     unseen_id = next_id(shop["order_status"])
-    log = shop["order_status"].where(F.col("id") < unseen_id)
-    early = F.col("status_time") < moment(opening)
-    if SPEND not in database:
-        add_spend(database, shop, log.where(early))
-        database.marks["spend opened below event"] = unseen_id
-        database.publish()
+    confirmations = status_events(shop, CONFIRMED).where(F.col("event_id") < unseen_id)
+    is_early = F.col("status_time") < moment(opening)
 
-    merged_below = database.marks.get("spend merged below event")
-    if merged_below is None or merged_below < unseen_id:
-        opened = early & (F.col("id") < database.marks["spend opened below event"])
-        add_spend(database, shop, log.where(~opened if merged_below is None else F.col("id") >= merged_below))
-        database.marks |= {"spend merged below event": unseen_id, "spend merged in": database.version + 1}
+    def count_in(selection: Column, marks: dict[str, int]) -> None:
+        add_spend(database, SPEND, shop, confirmations.where(selection))
+        database.marks |= marks
         database.publish()
 
-    untouched = F.col("changed_in") < database.marks["spend merged in"]
+    if OPENED_BELOW not in database.marks:
+        count_in(is_early, {OPENED_BELOW: unseen_id})
+    progress = {MERGED_BELOW: unseen_id, MERGED_IN: database.next_version}
+    if MERGED_BELOW not in database.marks:
+        count_in(~is_early | (F.col("event_id") >= database.marks[OPENED_BELOW]), progress)
+    elif database.marks[MERGED_BELOW] < unseen_id:
+        count_in(F.col("event_id") >= database.marks[MERGED_BELOW], progress)
+
+    untouched = F.col("changed_in") < database.marks[MERGED_IN]
     return database[SPEND].select(
         "customer_id",
         F.when(untouched, F.col("total_spend")).otherwise(F.col("previous_spend")).alias("total_before"),

@@ -6,24 +6,24 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.cooccurrence import neighbour_counts, page_rank, pair_counts
-from orderflow.operators.itemsets import frequent_sets, item_support
+from orderflow.operators.cooccurrence import neighbour_counts, pair_counts
+from orderflow.operators.itemsets import frequent_sets
 from orderflow.operators.joins import skew_join
+from orderflow.operators.pagerank import page_rank
 from orderflow.parallel import run_together
-from orderflow.plans.baskets import basket_count, basket_members
-from orderflow.plans.orders import order_lines
+from orderflow.plans.orders import order_baskets, order_lines
 from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Source, open_shop
 
 
 def item_pair_affinity(spark: SparkSession, source: Source, min_baskets: int = 3) -> DataFrame:
     """The pairs of items in at least `min_baskets` baskets, and their lift over what chance would give."""
-    members = basket_members(order_lines(open_shop(spark, source)))
-    support = item_support(members, min_baskets)
-    pairs = pair_counts(skew_join(members, support, "item", "left_semi"), min_baskets).toDF("item_a", "item_b", "pair_count")
+    baskets = order_baskets(order_lines(open_shop(spark, source)))
+    support, total = run_together(spark, lambda: baskets.support(min_baskets), baskets.count)
+    pairs = pair_counts(baskets, min_baskets).toDF("item_a", "item_b", "pair_count")
     for side in "ab":
         pairs = skew_join(pairs, support.toDF(f"item_{side}", f"count_{side}"), f"item_{side}")
-    lift = F.col("pair_count") * float(basket_count(members)) / F.expr("double(count_a) * count_b")
+    lift = F.col("pair_count") * float(total) / F.expr("double(count_a) * count_b")
     return pairs.select("item_a", "item_b", "pair_count", "count_a", "count_b", lift.alias("lift"))
 
 
@@ -32,17 +32,17 @@ def frequent_baskets(spark: SparkSession, source: Source, min_baskets: int = 10,
 
     At most (mean basket size / `min_share`) items can be frequent, however large the data or an order.
     """
-    members = basket_members(order_lines(open_shop(spark, source)))
-    needed = max(min_baskets, math.ceil(Decimal(str(min_share)) * basket_count(members)))
-    sets = frequent_sets(members, needed)
+    baskets = order_baskets(order_lines(open_shop(spark, source)))
+    needed = max(min_baskets, math.ceil(Decimal(str(min_share)) * baskets.count()))
+    sets = frequent_sets(baskets, needed)
     return sets.selectExpr("items AS item_ids", "size(items) AS set_size", "count AS basket_count")
 
 
 def item_copurchase_rank(spark: SparkSession, source: Source, damping: float = 0.85) -> DataFrame:
     """Each bought item's number of neighbours and weighted PageRank in the network of items sharing baskets."""
-    members = basket_members(order_lines(open_shop(spark, source)))
+    baskets = order_baskets(order_lines(open_shop(spark, source)))
     scores, neighbours = run_together(
-        spark, lambda: page_rank(members, damping), lambda: materialize(neighbour_counts(members), "neighbours")
+        spark, lambda: page_rank(baskets, damping), lambda: materialize(neighbour_counts(baskets), "neighbours")
     )
     ranked = scores.join(neighbours, "item", "left").fillna(0, "neighbour_count")
     return ranked.selectExpr("item AS item_id", "neighbour_count", "score")

@@ -1,13 +1,23 @@
-"""What a packer could put in a box when an item is out of stock."""
+"""What a packer could put in a box when an item is out of stock.
+
+Items of one unit with a word of their names in common form a *shelf*; so does the whole unit, as a
+last resort. A replacement scores from 0 to 1 on the best shelf that it shares with the item:
+
+- rarity: the fewer items a shelf has, the more its word says about them;
+- exclusivity: alternatives are bought instead of each other, so a shelf whose items turn up in the
+  same baskets holds complements and counts for less;
+- closeness: the nearer the two prices, the better.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators.cooccurrence import Baskets
 from orderflow.operators.joins import skew_join
 from orderflow.operators.numbering import running_totals
 from orderflow.operators.ranking import highest_first, top_per_group
-from orderflow.plans.baskets import basket_members
-from orderflow.plans.orders import order_lines
+from orderflow.parallel import run_together
+from orderflow.plans.orders import order_baskets, order_lines
 from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Source, open_shop
 
@@ -18,60 +28,65 @@ ANY_WORD = ""
 def suggest_replacements(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """For every item, the `k` best replacements among the items of its unit that customers buy.
 
-    Items of one unit with a word of their names in common form a shelf; so does the whole unit,
-    as a last resort. A replacement scores from 0 to 1 on the best shelf it shares with the item:
-
-    - rarity: the fewer items a shelf has, the more its word says about them;
-    - exclusivity: alternatives are bought instead of each other, so a shelf whose items turn up in
-      the same baskets holds complements and counts for less;
-    - closeness: the nearer the two prices, the better.
-
-    Only closeness varies within a shelf, so its best `k` are among the `k` on either side in price
-    order. That finds the best scores exactly without comparing all items of a shelf.
-
-    Returns item_id, replacement_rank, replacement_id, shared_word (null for the last resort),
-    price_difference and score.
+    Returns item_id, replacement_rank, replacement_id, shared_word (null if the two only share
+    their unit), price_difference and score.
     """
     shop = open_shop(spark, source)
-    members = basket_members(order_lines(shop))
-    stock = _shelve(shop["item"], members)
-
-    placed = running_totals(stock, ["shelf", "price", "item"], {"place": F.col("sells").cast("int")})
-    offers = placed.where("sells").selectExpr("shelf", "place", "item AS replacement_id", "price AS replacement_price")
-    nearby = placed.withColumn("place", F.explode(F.sequence(F.col("place") - k, F.col("place") + k)))
-    candidates = nearby.join(offers, ["shelf", "place"]).where("item <> replacement_id")
-
-    closeness = F.expr("1 - coalesce(try_divide(abs(replacement_price - price), abs(replacement_price) + abs(price)), 0)")
-    score = F.round(F.col("weight") * closeness.cast("double"), 6)
+    baskets = order_baskets(order_lines(shop))
+    stock = _shelve(shop["item"], baskets)
+    candidates, weights = run_together(
+        spark, lambda: _nearest_in_price(stock, k), lambda: _shelf_weights(stock, baskets, shop["item"].count())
+    )
+    score = F.round(F.col("weight") * F.col("closeness"), 6).alias("score")
     best = (
-        skew_join(candidates, _shelf_weights(stock, members, shop["item"].count()), "shelf")
-        .groupBy(F.col("item").alias("item_id"), "replacement_id", F.expr("replacement_price - price AS price_difference"))
-        .agg(F.max(F.struct(score.alias("score"), "word")).alias("best"))
+        skew_join(candidates, weights, "shelf")
+        .groupBy("item_id", "replacement_id", "price_difference")
+        .agg(F.max(F.struct(score, "word")).alias("best"))
         .withColumns({"score": F.col("best.score"), "shared_word": F.nullif(F.col("best.word"), F.lit(ANY_WORD))})
     )
     ranked = top_per_group(best, "item_id", highest_first("score", "replacement_id"), k, "replacement_rank")
     return ranked.select("item_id", "replacement_rank", "replacement_id", "shared_word", "price_difference", "score")
 
 
-def _shelve(items: DataFrame, members: DataFrame) -> DataFrame:
+def _shelve(items: DataFrame, baskets: Baskets) -> DataFrame:
     """One row per item and shelf, with the shelf's word, the price and whether the item sells."""
     words = F.array_union(F.regexp_extract_all(F.lower("item_name"), F.lit(WORD), 0), F.lit([ANY_WORD]))
-    sold = members.selectExpr("item AS id", "true AS sells").distinct()
-    shelved = items.join(sold, "id", "left").withColumn("word", F.explode(words))
+    sold = baskets.members().selectExpr("item AS id", "true AS sells").distinct()
     return materialize(
-        shelved.selectExpr("id AS item", "concat(unit_id, ' ', word) AS shelf", "word", "price", "sells IS TRUE AS sells"),
+        items.join(sold, "id", "left")
+        .withColumn("word", F.explode(words))
+        .selectExpr("id AS item", "concat(unit_id, ' ', word) AS shelf", "word", "price", "sells IS TRUE AS sells"),
         "shelves",
     )
 
 
-def _shelf_weights(stock: DataFrame, members: DataFrame, catalog_size: int) -> DataFrame:
+def _nearest_in_price(stock: DataFrame, k: int) -> DataFrame:
+    """Per item and shelf, the `k` selling items on either side of it in price order, with their closeness.
+
+    Only closeness varies within a shelf, so these hold its best `k` scores, and no shelf is compared all with all.
+    """
+    placed = running_totals(stock, ["shelf", "price", "item"], {"place": F.col("sells").cast("int")})
+    offers = placed.where("sells").selectExpr("shelf", "place", "item AS replacement_id", "price AS other_price")
+    nearby = placed.withColumn("place", F.explode(F.sequence(F.col("place") - k, F.col("place") + k)))
+    gap = F.try_divide(F.abs("price_difference").cast("double"), F.abs("other_price") + F.abs("price"))
+    return (
+        nearby.join(offers, ["shelf", "place"])
+        .where("item <> replacement_id")
+        .withColumn("price_difference", F.expr("other_price - price"))
+        .withColumn("closeness", 1 - F.coalesce(gap, F.lit(0.0)))
+        .selectExpr("shelf", "word", "item AS item_id", "replacement_id", "price_difference", "closeness")
+    )
+
+
+def _shelf_weights(stock: DataFrame, baskets: Baskets, catalog_size: int) -> DataFrame:
     """Rarity times exclusivity for every shelf that sells."""
     rarity = F.log1p(F.lit(catalog_size) / F.count("*")) / F.log1p(F.lit(catalog_size))
     exclusivity = F.count_distinct("basket") / F.count("*")
-    purchases = skew_join(members, stock.select("item", "shelf"), "item")
-    return (
-        purchases.groupBy("shelf")
+    return materialize(
+        skew_join(baskets.members(), stock.select("item", "shelf"), "item")
+        .groupBy("shelf")
         .agg(exclusivity.alias("exclusivity"))
         .join(stock.groupBy("shelf").agg(rarity.alias("rarity")), "shelf")
-        .selectExpr("shelf", "rarity * exclusivity AS weight")
+        .selectExpr("shelf", "rarity * exclusivity AS weight"),
+        "shelf-weights",
     )

@@ -1,7 +1,6 @@
 """Connected components of a graph given as bigint edges."""
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from orderflow.operators.joins import skew_join
 from orderflow.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Each `node` on the (source, target) edges, with one node of its component as `root`.
 
     In every pass, each task merges what its own edges connect. A node seen by several tasks then
@@ -20,39 +19,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pseudo-random order each time, so even a long chain takes only logarithmically many passes.
     Edges are split by range, which spreads a hub's edges over tasks.
     """
-    steps = []
-    for salt in count():
-        local_roots = _merge_within_tasks(edges.repartitionByRange("source", "target"), salt)
-        # A node has at most one root per task.
-        roots = materialize(local_roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")), "roots")
-        steps.append(roots.selectExpr("node", "roots[0] AS root"))
-        edges = roots.selectExpr("roots[0] AS source", "explode(slice(roots, 2, size(roots))) AS target")
-        if edges.isEmpty():
-            break
-
-    final = steps.pop()
-    for step in reversed(steps):
-        merged = skew_join(step, final.selectExpr("node AS root", "root AS final_root"), "root", "left")
-        final = merged.selectExpr("node", "coalesce(final_root, root) AS root")
-    return final
-
-
-def _merge_within_tasks(edges: DataFrame, salt: int) -> DataFrame:
+    local_roots = _merge_within_tasks(edges.repartitionByRange("source", "target"), seed)
+    # A node has at most one root per task.
+    roots = materialize(local_roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")), "roots")
+    nodes = roots.selectExpr("node", "roots[0] AS root")
+    links = roots.selectExpr("roots[0] AS source", "explode(slice(roots, 2, size(roots))) AS target")
+    if links.isEmpty():
+        return nodes
+
+    merged = materialize(connected_components(links, seed + 1).toDF("root", "final_root"), "merged-roots")
+    return skew_join(nodes, merged, "root", "left").selectExpr("node", "coalesce(final_root, root) AS root")
+
+
+def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+    """Each task's nodes, with the node of lowest hash that its own edges connect them to."""
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not blocks:
             return
-        ends = np.concatenate(blocks).reshape(-1, 2)
-        # Numbering the nodes by their shuffled order makes the lowest number in a component its root.
-        nodes, numbers = np.unique(ends, axis=0, return_inverse=True)
+        hashes, ends = np.concatenate(blocks).reshape(-1, 2).T
+        # xxhash64 is one-to-one on bigints, so numbering the distinct hashes numbers the nodes.
+        _, first_seen, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes, roots = ends[first_seen], np.arange(len(first_seen))
         sources, targets = numbers.reshape(-1, 2).T
-        roots = np.arange(len(nodes))
         while (apart := roots[sources] != roots[targets]).any():
             sources, targets = roots[sources[apart]], roots[targets[apart]]
             np.minimum.at(roots, np.maximum(sources, targets), np.minimum(sources, targets))
             while (roots[roots] != roots).any():
                 roots = roots[roots]
-        yield pa.record_batch({"node": nodes[:, 1], "root": nodes[roots, 1]})
+        yield pa.record_batch({"node": nodes, "root": nodes[roots]})
 
-    ranked = edges.select(F.xxhash64(F.lit(salt), "source"), "source", F.xxhash64(F.lit(salt), "target"), "target")
-    return ranked.mapInArrow(merge, "node bigint, root bigint")
+    hashed = edges.select(F.xxhash64(F.lit(seed), "source"), "source", F.xxhash64(F.lit(seed), "target"), "target")
+    return hashed.mapInArrow(merge, "node bigint, root bigint")

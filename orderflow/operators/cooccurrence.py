@@ -1,130 +1,132 @@
-"""The graph of items that share baskets, computed from distinct (basket, item) rows.
+"""Baskets, and the graph of items that share them.
 
-A basket of n items holds n^2 pairs. Ordinary baskets, up to `bulk_size` items, are paired inside
-one task. Bulk baskets are handled exactly too, but an item's largest ones are only looked up and
-never paired, and the rest are paired in tiles spread over many tasks.
+A basket of n items holds n^2 pairs, so size decides how it is handled. An ordinary basket is one
+row and is paired inside one task. Bulk baskets are never gathered: an item's largest ones are
+only looked up, and the rest are paired in tiles spread over many tasks. Both ways are exact.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.operators.joins import skew_join
+from orderflow.operators.joins import skew_join, spread
 from orderflow.operators.ranking import highest_first, top_per_group
 from orderflow.sources.scratch import materialize
 
 BULK_SIZE = 512
 
 
-def pair_counts(members: DataFrame, min_count: int, bulk_size: int = BULK_SIZE) -> DataFrame:
+class Baskets:
+    """The distinct items of each basket in (basket, item) `purchases`, stored because they are read repeatedly.
+
+    `ordinary` has the `items` of each basket with up to `bulk_size` purchases. `bulk` has one row
+    per item of any larger basket, with that basket's size; it is None if there is no such basket.
+    """
+
+    def __init__(self, purchases: DataFrame, bulk_size: int = BULK_SIZE):
+        self.bulk_size = bulk_size
+        self.bulk: DataFrame | None = None
+        large = purchases.groupBy("basket").count().where(F.col("count") > bulk_size)
+        self._bulk_ids = materialize(large.select("basket"), "bulk-ids")
+        if not self._bulk_ids.isEmpty():
+            members = skew_join(purchases, self._bulk_ids, "basket", "left_semi").distinct()
+            sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+            self.bulk = materialize(skew_join(members, sizes, "basket"), "bulk-baskets")
+            purchases = skew_join(purchases, self._bulk_ids, "basket", "left_anti")
+        self.ordinary = materialize(purchases.groupBy("basket").agg(F.collect_set("item").alias("items")), "baskets")
+
+    def members(self) -> DataFrame:
+        """One row per basket and item in it."""
+        ordinary = _ordinary_members(self)
+        return ordinary if self.bulk is None else ordinary.unionByName(self.bulk.drop("size"))
+
+    def count(self) -> int:
+        """The number of baskets."""
+        return self.ordinary.select("basket").union(self._bulk_ids).count()
+
+    def support(self, min_count: int) -> DataFrame:
+        """The items that are in at least `min_count` baskets, with that `count`."""
+        return materialize(self.members().groupBy("item").count().where(F.col("count") >= min_count), "support")
+
+
+def pair_counts(baskets: Baskets, min_count: int) -> DataFrame:
     """The pairs item < other that share at least `min_count` baskets, with that pair_count.
 
     Such a pair still shares a basket after `min_count` - 1 of the item's baskets are set aside.
     So the others find every pair, and the ones set aside only have to add to its count.
     """
-    bulk = _bulk_members(members, bulk_size)
-    pairs = _ordinary_pairs(members, bulk)
-    if bulk.isEmpty():
-        counts = pairs.where("item < other").groupBy("item", "other").agg(F.count("*").alias("pair_count"))
-        return counts.where(F.col("pair_count") >= min_count)
-
-    aside = _largest_baskets(bulk, min_count - 1)
-    pairs = pairs.unionByName(_tiled_pairs(bulk, aside, bulk_size))
-    found = materialize(pairs.where("item < other").groupBy("item", "other").count(), "pairs")
-    also_shared = _with_other_inside(skew_join(found, aside, "item"), bulk, "left_semi")
-    counts = found.unionByName(also_shared.selectExpr("item", "other", "1L AS count"))
-    return counts.groupBy("item", "other").agg(F.sum("count").alias("pair_count")).where(F.col("pair_count") >= min_count)
-
-
-def neighbour_counts(members: DataFrame, bulk_size: int = BULK_SIZE) -> DataFrame:
+    pairs = _ordinary_pairs(baskets)
+    if baskets.bulk is None:
+        counts = pairs.groupBy("item", "other").count()
+    else:
+        aside = _largest_baskets(baskets, min_count - 1)
+        pairs = pairs.unionByName(_tiled_pairs(baskets, aside).where("item < other"))
+        found = materialize(pairs.groupBy("item", "other").count(), "pairs")
+        also_shared = _with_other_inside(skew_join(found, aside, "item"), baskets, "left_semi")
+        counts = found.unionByName(also_shared.selectExpr("item", "other", "1L AS count"))
+        counts = counts.groupBy("item", "other").agg(F.sum("count").alias("count"))
+    return counts.where(F.col("count") >= min_count).withColumnRenamed("count", "pair_count")
+
+
+def neighbour_counts(baskets: Baskets) -> DataFrame:
     """Per item that shares a basket: neighbour_count, the number of other items it shares one with.
 
     Those are the rest of its largest bulk basket, plus the items outside it that it meets elsewhere.
     """
-    bulk = _bulk_members(members, bulk_size)
-    pairs = _ordinary_pairs(members, bulk)
-    if bulk.isEmpty():
-        return pairs.groupBy("item").agg(F.count_distinct("other").alias("neighbour_count"))
-
-    aside = _largest_baskets(bulk, 1)
-    pairs = pairs.unionByName(_tiled_pairs(bulk, aside, bulk_size)).distinct()
-    outside = _with_other_inside(skew_join(pairs, aside, "item", "left"), bulk, "left_anti")
-    counts = outside.selectExpr("item", "1L AS count").unionByName(aside.selectExpr("item", "size - 1 AS count"))
+    both_ways = "stack(2, item, other, other, item) AS (item, other)"
+    pairs = _ordinary_pairs(baskets).distinct().selectExpr(both_ways)
+    if baskets.bulk is None:
+        return pairs.groupBy("item").agg(F.count("*").alias("neighbour_count"))
+
+    aside = _largest_baskets(baskets, 1)
+    pairs = pairs.unionByName(_tiled_pairs(baskets, aside))
+    outside = _with_other_inside(skew_join(pairs, aside, "item", "left"), baskets, "left_anti")
+    counts = outside.select("item", "other").distinct().selectExpr("item", "1L AS count")
+    counts = counts.unionByName(aside.selectExpr("item", "size - 1 AS count"))
     return counts.groupBy("item").agg(F.sum("count").alias("neighbour_count"))
 
 
-def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
-    """Each item's PageRank `score`, within the relative `tolerance`, where shared baskets weigh the edges.
+def neighbour_sums(baskets: Baskets, values: DataFrame | None = None) -> DataFrame:
+    """Per item: the `total` value of the other items in each of its baskets.
 
-    With weights W and weighted degrees D, the scores are proportional to D y, where
-    (D - damping W) y = 1, and to 1 for items without neighbours. That system is symmetric, so
-    conjugate gradients solve it in far fewer passes than power iteration. W is never built: a
-    product with it is a sum per basket followed by a sum per item. Because the inverse has no
-    negative entry, a residual below e everywhere bounds every score's relative error by about 2e.
+    `values` has a value for each item; without it, all are 1. This is the product with the
+    graph's weight matrix, but it forms no pair: it sums per basket, and then per item.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    items = skew_join(members, sizes, "basket").groupBy("item")
-    items = materialize(items.agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("degree")), "degrees")
-
-    fixed = ["item", "baskets", "degree"]
-    state = items.where("degree > 0").selectExpr(*fixed, "0D AS y", "1D AS residual", "1D / degree AS direction")
-    while (state.agg(F.max(F.abs("residual"))).first()[0] or 0.0) > tolerance / 3:
-        state = _conjugate_gradient_step(state, members, damping)
-
-    visits = state.selectExpr("item", "degree * y AS visits")
-    visits = visits.unionByName(items.where("degree = 0").selectExpr("item", "1D AS visits"))
-    return visits.select("item", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
-
-
-def _conjugate_gradient_step(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
-    """One step, preconditioned by the degrees. Its inner products are observed while its table is written."""
-    per_basket = skew_join(members, state.select("item", "direction"), "item").groupBy("basket")
-    per_item = skew_join(members, per_basket.agg(F.sum("direction").alias("around")), "basket").groupBy("item")
-    products = Observation()
-    stepped = materialize(
-        state.join(per_item.agg(F.sum("around").alias("around")), "item")
-        .withColumn("image", F.expr("degree * direction") - damping * F.expr("around - baskets * direction"))
-        .observe(
-            products,
-            F.expr("sum(residual * residual / degree) AS norm"),
-            F.expr("sum(direction * image) AS curvature"),
-            F.expr("sum(image * image / degree) AS image_norm"),
-        ),
-        "page-rank",
-    )
-    length = products.get["norm"] / products.get["curvature"]
-    turn = length * products.get["image_norm"] / products.get["curvature"] - 1
-    residual = F.col("residual") - length * F.col("image")
-    moves = {
-        "y": F.col("y") + length * F.col("direction"),
-        "residual": residual,
-        "direction": residual / F.col("degree") + turn * F.col("direction"),
-    }
-    return stepped.withColumns(moves).select(state.columns)
-
-
-def _bulk_members(members: DataFrame, bulk_size: int) -> DataFrame:
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > bulk_size)
-    return materialize(skew_join(members, sizes, "basket"), "bulk-baskets")
-
-
-def _largest_baskets(bulk: DataFrame, number: int) -> DataFrame:
-    return top_per_group(bulk, "item", highest_first("size", "basket"), number, "place").drop("place")
-
-
-def _ordinary_pairs(members: DataFrame, bulk: DataFrame) -> DataFrame:
-    ordinary = skew_join(members, bulk.select("basket").distinct(), "basket", "left_anti")
-    baskets = ordinary.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    pairs = baskets.selectExpr("explode(items) AS item", "items").selectExpr("item", "explode(items) AS other")
-    return pairs.where("item <> other")
-
-
-def _tiled_pairs(bulk: DataFrame, aside: DataFrame, tile_size: int) -> DataFrame:
-    tiles = F.ceil(F.col("size") / tile_size)
-    seekers = bulk.join(aside.select("basket", "item"), ["basket", "item"], "left_anti")
+
+    def valued(members: DataFrame) -> DataFrame:
+        return members.withColumn("value", F.lit(1.0)) if values is None else skew_join(members, values, "item")
+
+    rows = valued(_ordinary_members(baskets)).withColumn("in_basket", F.sum("value").over(Window.partitionBy("basket")))
+    if baskets.bulk is not None:
+        bulk = valued(baskets.bulk.drop("size"))
+        sums = bulk.groupBy("basket").agg(F.sum("value").alias("in_basket"))
+        rows = rows.unionByName(skew_join(bulk, sums, "basket"))
+    return rows.groupBy("item").agg(F.sum(F.col("in_basket") - F.col("value")).alias("total"))
+
+
+def _largest_baskets(baskets: Baskets, number: int) -> DataFrame:
+    return top_per_group(baskets.bulk, "item", highest_first("size", "basket"), number, "place").drop("place")
+
+
+def _ordinary_members(baskets: Baskets) -> DataFrame:
+    return baskets.ordinary.selectExpr("basket", "explode(items) AS item")
+
+
+def _ordinary_pairs(baskets: Baskets) -> DataFrame:
+    """One row per ordinary basket and pair item < other in it."""
+    firsts = spread(baskets.ordinary, "basket").selectExpr("explode(items) AS item", "items")
+    return firsts.selectExpr("item", "explode(items) AS other").where("item < other")
+
+
+def _tiled_pairs(baskets: Baskets, aside: DataFrame) -> DataFrame:
+    """Each item with the other items of its bulk baskets, except of those baskets set `aside` for it."""
+    tiles = F.ceil(F.col("size") / baskets.bulk_size)
+    seekers = baskets.bulk.join(aside.select("basket", "item"), ["basket", "item"], "left_anti")
     seekers = seekers.select("basket", "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
-    others = bulk.select("basket", F.col("item").alias("other"), F.pmod(F.xxhash64("item"), tiles).alias("tile"))
+    own_tile = F.pmod(F.xxhash64("item"), tiles)
+    others = baskets.bulk.select("basket", F.col("item").alias("other"), own_tile.alias("tile"))
+    # A broadcast would leave all pairs to the few tasks that read the seekers.
     return seekers.join(others.hint("merge"), ["basket", "tile"]).where("item <> other").select("item", "other")
 
 
-def _with_other_inside(pairs: DataFrame, bulk: DataFrame, how: str) -> DataFrame:
-    return pairs.join(bulk.selectExpr("basket", "item AS other"), ["basket", "other"], how)
+def _with_other_inside(pairs: DataFrame, baskets: Baskets, how: str) -> DataFrame:
+    return pairs.join(baskets.bulk.selectExpr("basket", "item AS other"), ["basket", "other"], how)

@@ -1,18 +1,20 @@
 """Checks of whole tables against their declared keys, required columns and bounds.
 
-Where several `tables` are checked, `rows` holds them and their parents by name, and each kind of
-check takes one pass over all of them.
+Where several `tables` are checked, `rows` holds them and their parents by name. Faults are rare,
+so keys are checked in two steps: an aggregate finds the faulty values, and only then are their
+rows looked up. A sound table is never shuffled row by row.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.labels import all_labels, any_of
+from orderflow.functions.labels import all_labels, any_of, count_met
 from orderflow.functions.parsing import type_fault
-from orderflow.operators.joins import union_all
+from orderflow.operators.joins import skew_join, union_all
 from orderflow.schema import Field, Table
+from orderflow.sources.scratch import materialize
 
 FAULT_COUNTS = ("key_faults", "null_faults", "reference_faults", "length_faults")
 
@@ -22,35 +24,36 @@ class ConstraintError(ValueError):
 
 
 def faulty_keys(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
-    """The ids of `tables` that are null or on several rows: id, table_name and row_count."""
-    counts = _ids(rows, [table.name for table in tables]).groupBy("id", "table_name").agg(F.count("*").alias("row_count"))
-    return counts.where("id IS NULL OR row_count > 1")
+    """The ids of `tables` that are null or on several rows: table_name, column_name, value and row_count.
 
+    Ids are reduced to one bitmap per block of 64 values. Only a block with more rows than bits
+    can hold a faulty id.
+    """
+    ids = union_all(_key_values(rows, table, table["id"]) for table in tables)
+    ids = ids.withColumn("block", F.expr("coalesce(shiftright(value, 6), 0)"))
+    distinct_ids = F.expr("coalesce(bit_count(bit_or(shiftleft(1L, int(value & 63)))), 0)")
+    blocks = ids.groupBy("table_name", "block").agg((F.count("*") > distinct_ids).alias("is_suspect"))
+    suspects = materialize(blocks.where("is_suspect").select("block"), "suspect-ids")
+    counts = skew_join(ids, suspects, "block", "left_semi").groupBy("table_name", "column_name", "value")
+    return counts.agg(F.count("*").alias("row_count")).where("value IS NULL OR row_count > 1")
 
-def links(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
-    """Every non-null foreign key value of `tables`: table_name, row_id, column_name, parent_name and parent_id."""
-
-    def of_table(table: Table) -> DataFrame:
-        values = ", ".join(f"('{field.name}', '{field.parent}', CAST({field.name} AS bigint))" for field in table.foreign_keys)
-        link = "struct<column_name: string, parent_name: string, parent_id: bigint>"
-        return rows[table.name].selectExpr(
-            f"'{table.name}' AS table_name", "id AS row_id", f"inline(CAST(array({values}) AS array<{link}>))"
-        )
 
-    return union_all(map(of_table, tables)).dropna(subset="parent_id")
+def missing_parents(rows: Mapping[str, DataFrame], table: Table, field: Field) -> DataFrame:
+    """The values of a foreign key that lead to no row: table_name, column_name, value and row_count.
 
+    Nulls pass. Values are counted before they are looked up, so a popular parent costs no more than another.
+    """
+    counts = rows[table.name].where(F.isnotnull(field.name)).groupBy(F.col(field.name).alias("id")).count()
+    unknown = counts.join(rows[field.parent], "id", "left_anti")
+    return unknown.selectExpr(*_origin(table, field), "id AS value", "count AS row_count")
 
-def missing_parents(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
-    """The `links` that lead to no row: parent_id, table_name, column_name and row_count.
 
-    Values are counted before they are looked up, so a popular parent costs no more than any other.
-    """
-    parents = sorted({field.parent for table in tables for field in table.foreign_keys})
-    counts = links(rows, tables).groupBy("parent_id", "parent_name", "table_name", "column_name")
-    counts = counts.agg(F.count("*").alias("row_count"))
-    if parents:
-        counts = counts.join(_ids(rows, parents).toDF("parent_id", "parent_name"), ["parent_id", "parent_name"], "left_anti")
-    return counts.drop("parent_name")
+def orphans(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
+    """Each row of `tables` once per foreign key that leads to no row: table_name, column_name, value and row_id."""
+    links = [(table, field) for table in tables for field in table.foreign_keys]
+    missing = materialize(union_all(missing_parents(rows, *link) for link in links), "missing-ids")
+    found = [skew_join(_key_values(rows, *link), _values_in(missing, *link), "value", "left_semi") for link in links]
+    return union_all(found).select("table_name", "column_name", "value", "row_id")
 
 
 def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -72,19 +75,36 @@ def unfit_values(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return rows.select("*", F.inline(F.array(findings))).where(F.isnotnull("fault"))
 
 
+def with_violations(rows: Mapping[str, DataFrame], table: Table) -> DataFrame:
+    """A table's rows with an array of `violations`: '<rule>: <column>' for key, reference, required or length."""
+    missing = [missing_parents(rows, table, field) for field in table.foreign_keys]
+    faulty = materialize(union_all([faulty_keys(rows, [table]), *missing]), "faulty-ids")
+    marked, broken = rows[table.name], {}
+    for field in (table["id"], *table.foreign_keys):
+        flag = f"_faulty_{field.name}"
+        values = _values_in(faulty, table, field).selectExpr(f"value AS {field.name}", f"true AS {flag}")
+        marked = skew_join(marked, values, field.name, "left")
+        broken[f"{'reference' if field.parent else 'key'}: {field.name}"] = F.col(flag)
+    broken |= {f"required: {name}": condition for name, condition in _is_missing(table).items()}
+    broken |= {f"length: {name}": condition for name, condition in _is_too_long(table).items()}
+    return marked.select(*table.columns, all_labels(broken).alias("violations"))
+
+
 def count_faults(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
     """One row per table: table_name, row_count, the `FAULT_COUNTS`, and passed if those are all 0.
 
     key_faults counts rows whose id is null or shared; the other counts are of values.
     """
-    parts = [
-        union_all(_value_faults(rows[table.name], table) for table in tables),
-        faulty_keys(rows, tables).selectExpr("table_name", "row_count AS key_faults"),
-        missing_parents(rows, tables).selectExpr("table_name", "row_count AS reference_faults"),
+    values = [_value_faults(rows[table.name], table) for table in tables]
+    keys = faulty_keys(rows, tables).selectExpr("table_name", "row_count AS key_faults", "0L AS reference_faults")
+    references = [
+        missing_parents(rows, table, field).selectExpr("table_name", "row_count AS reference_faults")
+        for table in tables
+        for field in table.foreign_keys
     ]
-    every_table = parts[0].sparkSession.range(1).select(F.explode(F.lit([t.name for t in tables])).alias("table_name"))
+    names = keys.sparkSession.range(1).select(F.explode(F.lit([table.name for table in tables])).alias("table_name"))
     totals = [F.sum(name).alias(name) for name in ("row_count", *FAULT_COUNTS)]
-    summary = union_all([every_table, *parts]).groupBy("table_name").agg(*totals).fillna(0)
+    summary = union_all([names, *values, keys, *references]).groupBy("table_name").agg(*totals).fillna(0)
     return summary.withColumn("passed", F.greatest(*FAULT_COUNTS) == 0)
 
 
@@ -100,17 +120,31 @@ def require_sound(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> Non
         raise ConstraintError("; ".join(sorted(failures)))
 
 
-def _ids(rows: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
-    return union_all(rows[name].selectExpr("id", f"'{name}' AS table_name") for name in names)
+def _origin(table: Table, field: Field) -> list[str]:
+    return [f"'{table.name}' AS table_name", f"'{field.name}' AS column_name"]
+
+
+def _key_values(rows: Mapping[str, DataFrame], table: Table, field: Field) -> DataFrame:
+    return rows[table.name].selectExpr(*_origin(table, field), f"{field.name} AS value", "id AS row_id")
+
+
+def _values_in(findings: DataFrame, table: Table, field: Field) -> DataFrame:
+    return findings.where(f"table_name = '{table.name}' AND column_name = '{field.name}'").select("value")
+
+
+def _is_missing(table: Table) -> dict[str, Column]:
+    return {field.name: F.isnull(field.name) for field in table.fields if field.required}
+
+
+def _is_too_long(table: Table) -> dict[str, Column]:
+    return {field.name: F.length(field.name) > field.max_length for field in table.fields if field.max_length}
 
 
 def _value_faults(rows: DataFrame, table: Table) -> DataFrame:
     """For each row, how many of its required values are null and how many of its strings too long."""
-    nulls = [f"int({field.name} IS NULL)" for field in table.fields if field.required]
-    too_long = [f"IF(length({field.name}) > {field.max_length}, 1, 0)" for field in table.fields if field.max_length]
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name",
-        "1 AS row_count",
-        f"{' + '.join(nulls) or 0} AS null_faults",
-        f"{' + '.join(too_long) or 0} AS length_faults",
+    return rows.select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(1).alias("row_count"),
+        count_met(_is_missing(table).values()).alias("null_faults"),
+        count_met(_is_too_long(table).values()).alias("length_faults"),
     )

@@ -8,25 +8,21 @@ table, so they are counted with partial aggregation and spread over any number o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.cooccurrence import Baskets
 from orderflow.operators.joins import skew_join, union_all
 from orderflow.sources.scratch import materialize
 
 
-def item_support(members: DataFrame, min_count: int) -> DataFrame:
-    """The items of distinct (basket, item) rows that are in at least `min_count` baskets, with that `count`."""
-    return materialize(members.groupBy("item").count().where(F.col("count") >= min_count), "support")
-
-
-def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
+def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
     """Every set of `items`, in ascending order, that is in at least `min_count` baskets, with that `count`.
 
     Each row of the working table says that `count` baskets hold the set `items` and, after it,
     the items `rest`. Rare items are dropped before baskets are gathered, so no array is longer
-    than the number of member rows divided by `min_count`.
+    than the sum of all basket sizes divided by `min_count`.
     """
-    singles = item_support(members, min_count)
-    baskets = skew_join(members, singles, "item", "left_semi").groupBy("basket")
-    projected = baskets.agg(F.sort_array(F.collect_list("item")).alias("rest"))
+    singles = baskets.support(min_count)
+    members = skew_join(baskets.members(), singles, "item", "left_semi")
+    projected = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
     projected = projected.selectExpr("CAST(array() AS array<bigint>) AS items", "rest", "1L AS count")
 
     found = [singles.selectExpr("array(item) AS items", "count")]

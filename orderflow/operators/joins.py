@@ -1,41 +1,38 @@
-"""Joins and unions that the jobs share."""
+"""Joins, unions and repartitioning that the jobs share."""
 
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.sources.scratch import materialize
+# A million bigint keys make a hash table of a few dozen megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An equi-join in which one value of `key` may hold much of `left`.
+    """`left.join(right, key, how)` for when one value of `key` may hold much of `left`.
 
-    Adaptive execution spreads an oversized join partition over many tasks, but only if both sides
-    come straight out of a shuffle and nothing after the join relies on its partitioning. Neither
-    is so next to an aggregation on the same key. Joining on the key's hash as well changes no
-    result and gives the join shuffles of its own. A small side is still broadcast.
+    Adaptive execution splits an oversized join partition over many tasks, but only if the join
+    shares its partitioning with no step before or after it, such as an aggregation on the same
+    key. This gives the join shuffles of its own. A small side is still broadcast.
     """
-    # Equal values of different types, such as int and bigint, hash differently.
-    common_type = left.select(key).union(right.select(key)).schema[0].dataType
-    key_hash = F.xxhash64(F.col(key).cast(common_type))
-    joined = left.withColumn("_key_hash", key_hash).join(right.withColumn("_key_hash", key_hash), [key, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    return _detach(_detach(left, key).join(_detach(right, key), key, how), key)
 
 
 def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
-    """A function that cuts a large table down to the rows whose column holds a `key` of a small batch.
+    """A function that thins out a large table before it is joined to a batch on the batch's bigint `key`.
 
-    The keys' range reaches the Parquet scan. Ids rise with time, so that skips most files, and
-    the keys themselves, broadcast while they are few, drop the rest before any shuffle.
+    It keeps every row whose column holds one of the keys, and may keep others. The keys' range
+    reaches the Parquet scan, which skips most files if ids rise with time. If the keys are few
+    enough to broadcast, they also drop the remaining rows before any shuffle.
     """
-    keys = materialize(batch.select(key).distinct(), "batch-keys")
-    least, greatest = keys.agg(F.min(key), F.max(key)).first()
+    least, greatest, size = batch.agg(F.min(key), F.max(key), F.count(key)).first()
 
     def restrict(table: DataFrame, column: str) -> DataFrame:
         in_range = table.where(F.col(column).between(F.lit(least), F.lit(greatest)))
-        return skew_join(in_range, keys.withColumnRenamed(key, column), column, "left_semi")
+        if size > MAX_BROADCAST_KEYS:
+            return in_range
+        return in_range.join(F.broadcast(batch.select(F.col(key).alias(column))), column, "left_semi")
 
     return restrict
 
@@ -49,5 +46,27 @@ def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name; a column is null in the parts that lack it."""
-    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+    """All rows of all parts, matched by column name; a column is null in the parts that lack it.
+
+    Halves are united rather than one part at a time, because Spark analyses every union anew.
+    """
+    parts = list(parts)
+    if not parts:
+        raise ValueError("There is nothing to unite")
+    if len(parts) == 1:
+        return parts[0]
+    middle = len(parts) // 2
+    return union_all(parts[:middle]).unionByName(union_all(parts[middle:]), allowMissingColumns=True)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that are about to multiply among all shuffle partitions.
+
+    Spark sizes tasks by their input, so it would leave such rows to too few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _detach(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, with a computed copy of `key` that Spark does not know them to be partitioned by."""
+    return rows.withColumn(key, F.greatest(key, key))

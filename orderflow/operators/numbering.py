@@ -1,8 +1,8 @@
 """Row numbers, running totals and neighbouring rows over a whole table.
 
 A window over an unpartitioned table, or over a key that holds much of it, runs in one task. Here
-the table is sorted into slices of even size instead, and written once so that the slices stay
-fixed. Each slice then only needs one figure about the slices before it.
+the table is sorted into slices of even size instead, one per shuffle partition, and written once
+so that the slices stay fixed. Each slice then only needs one figure about the slices before it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderflow.functions.numbers import constant_array, whole_quotient
 from orderflow.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
@@ -26,27 +27,18 @@ MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 4_000_000
 def number_rows(rows: DataFrame, order_by: Ordering, name: str, start: int = 1) -> DataFrame:
     """Add the bigint column `name`: start, start + 1, ... along `order_by`, which should have no ties."""
     sliced = _sorted_slices(rows, order_by)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_of_slice = F.get(F.lit(list(firsts)), "_slice")
-    return sliced.withColumn(name, first_of_slice + F.col("_row")).drop("_slice", "_row")
+    rows_before = _sums_of_earlier_slices(sliced, {name: F.lit(1)})[name]
+    return sliced.withColumn(name, rows_before + F.col("_row") + start).drop("_slice", "_row")
 
 
 def running_totals(rows: DataFrame, order_by: Ordering, totals: Mapping[str, Column]) -> DataFrame:
     """Add, for each of `totals`, the sum of its non-null expression from the first row through the current one."""
     sliced = _sorted_slices(rows.withColumns(dict(totals)), order_by)
-    per_slice = sliced.groupBy("_slice").agg(*[F.sum(name).alias(name) for name in totals])
-    sums = {row["_slice"]: row for row in per_slice.collect()}
+    carried = _sums_of_earlier_slices(sliced, {name: F.col(name) for name in totals})
     so_far = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def running(name: str) -> Column:
-        slice_sums = (sums[index][name] if index in sums else 0 for index in range(max(sums, default=0)))
-        kind = per_slice.schema[name].dataType
-        with localcontext(prec=MAX_DECIMAL_DIGITS):
-            carried = F.array([F.lit(total).cast(kind) for total in accumulate(slice_sums, initial=0)])
-        return (F.get(carried, "_slice") + F.sum(name).over(so_far)).cast(kind)
-
-    return sliced.withColumns({name: running(name) for name in totals}).drop("_slice", "_row")
+    in_slice = sliced.withColumns({name: F.sum(name).over(so_far) for name in totals})
+    overall = {name: (carried[name] + F.col(name)).cast(in_slice.schema[name].dataType) for name in totals}
+    return in_slice.withColumns(overall).drop("_slice", "_row")
 
 
 def explode_numbered(parents: DataFrame, order_by: Ordering, array: str, index: str) -> DataFrame:
@@ -77,22 +69,42 @@ def next_id(table: DataFrame) -> int:
     return 1 if largest is None else largest + 1
 
 
-def id_range(spark: SparkSession, count: int) -> DataFrame:
-    """The ids 1 to `count`, split over as many tasks as their number calls for."""
+def id_range(spark: SparkSession, count: int, start: int = 1) -> DataFrame:
+    """`count` consecutive ids from `start`, split over as many tasks as their number calls for."""
+    if count < 0:
+        raise ValueError(f"Cannot make {count} rows")
     tasks = max(1, min(spark.sparkContext.defaultParallelism, count // MIN_TASK_ROWS), count // MAX_TASK_ROWS)
-    return spark.range(1, count + 1, numPartitions=tasks)
+    return spark.range(start, start + count, numPartitions=tasks)
 
 
 def _sorted_slices(rows: DataFrame, order_by: Ordering) -> DataFrame:
+    """The rows, stored in order, with the number of their _slice and their _row in it, both from 0."""
     counters = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND(ROW_COUNTER_MASK)}
     return materialize(rows.orderBy(*order_by).withColumns(counters), "sorted")
 
 
+def _sums_of_earlier_slices(sliced: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:
+    """For each of `values`, its sum over all slices before a row's own. One row per slice is collected."""
+    per_slice = sliced.groupBy("_slice").agg(*[F.sum(value).alias(name) for name, value in values.items()])
+    if len(sliced.inputFiles()) <= 1:
+        return {name: F.lit(0).cast(per_slice.schema[name].dataType) for name in values}
+
+    sums = {row["_slice"]: row for row in per_slice.collect()}
+    carried = {}
+    for name in values:
+        earlier = (sums[index][name] if index in sums else 0 for index in range(max(sums)))
+        with localcontext(prec=MAX_DECIMAL_DIGITS):
+            totals = constant_array(accumulate(earlier, initial=0), per_slice.schema[name].dataType.simpleString())
+        carried[name] = F.get(totals, "_slice")
+    return carried
+
+
 def _with_neighbour(rows: DataFrame, position: Column, name: str, value: Column) -> DataFrame:
     """A lag within blocks of rows, where each block borrows the last row of the block before."""
-    own_block, next_rows_block = (F.call_function("div", p, F.lit(NEIGHBOUR_BLOCK_ROWS)) for p in (position, position + 1))
+    own_block = whole_quotient(position, F.lit(NEIGHBOUR_BLOCK_ROWS))
+    block_of_next_row = whole_quotient(position + 1, F.lit(NEIGHBOUR_BLOCK_ROWS))
     return (
-        rows.withColumn("_block", F.explode(F.sequence(own_block, next_rows_block)))
+        rows.withColumn("_block", F.explode(F.sequence(own_block, block_of_next_row)))
         .withColumn(name, F.lag(value).over(Window.partitionBy("_block").orderBy(position)))
         .where(F.col("_block") == own_block)
         .drop("_block")

@@ -1,0 +1,50 @@
+"""Approximate quantiles of weighted values.
+
+Any number of values is summarised by `POINTS` of them, evenly spaced in rank, that share the
+values' total weight. Each summary moves a rank by at most 0.11% of the total.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from orderflow.functions.numbers import constant_array
+from orderflow.operators.joins import skew_join
+
+POINTS = 500
+# Spark's sketch is off by at most 1 / ACCURACY of a group in rank.
+ACCURACY = 10_000
+WEIGHT = "decimal(18,3)"
+
+
+def summarise_groups(rows: DataFrame, large_groups: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, value, weight) rows in which each key of `large_groups` is summarised and any other row has weight 1."""
+    single = skew_join(rows, large_groups, key, "left_anti").select(key, value, F.lit(1).cast(WEIGHT).alias("weight"))
+    shared_weight = (F.count("*").cast(WEIGHT) / POINTS).cast(WEIGHT)
+    summaries = (
+        skew_join(rows, large_groups, key, "left_semi")
+        .groupBy(key)
+        .agg(_points(value).alias(value), shared_weight.alias("weight"))
+    )
+    return single.unionByName(summaries.withColumn(value, F.explode(value)))
+
+
+def weighted_quantiles(rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Per `key` of rows with a weight: its exact total_weight, and one of its own values for each of `quantiles`.
+
+    The rows of each weight are summarised together, so this suits few distinct weights.
+    """
+    points = (
+        rows.groupBy(key, "weight")
+        .agg(_points(value).alias(value), (F.col("weight") * F.count("*")).alias("mass"))
+        .withColumn(value, F.explode(value))
+    )
+    group = Window.partitionBy(key)
+    rank = F.sum("mass").over(group.orderBy(value)).cast("double") / F.sum("mass").over(group)
+    estimates = [F.min(F.when(F.col("rank") >= share, F.col(value))).alias(name) for name, share in quantiles.items()]
+    return points.withColumn("rank", rank).groupBy(key).agg((F.sum("mass") / POINTS).alias("total_weight"), *estimates)
+
+
+def _points(value: str) -> Column:
+    return F.percentile_approx(value, constant_array((point + 0.5) / POINTS for point in range(POINTS)), ACCURACY)

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run the actions at the same time, in the caller's job group, and return their results in order."""
+    """Run the actions at the same time, in the caller's job group and scratch scope. Returns their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as threads:
-        futures = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.numbers import rounded_mean, wide_sum
-from orderflow.functions.times import EPOCH, micros_between, moment
+from orderflow.functions.times import epoch_micros, micros_between
 from orderflow.operators.joins import skew_join
 from orderflow.plans.events import status_events
 from orderflow.plans.orders import deliveries, order_lines, orders
@@ -20,7 +20,7 @@ def confirmation_sums(confirmations: DataFrame) -> DataFrame:
     """Per order_id: the number, summed times and earliest time of its confirmations."""
     return confirmations.groupBy("order_id").agg(
         F.count("*").alias("confirmations"),
-        wide_sum(micros_between(moment(EPOCH), "status_time")).alias("confirmed_sum_us"),
+        wide_sum(epoch_micros("status_time")).alias("confirmed_sum_us"),
         F.min("status_time").alias("confirmed_at"),
     )
 
@@ -30,7 +30,7 @@ def delivery_sums(order_deliveries: DataFrame) -> DataFrame:
     return order_deliveries.groupBy("order_id").agg(
         F.count("*").alias("deliveries"),
         F.count("delivery_time_actual").alias("arrivals"),
-        F.coalesce(wide_sum(micros_between(moment(EPOCH), "delivery_time_actual")), F.lit(0)).alias("arrival_sum_us"),
+        F.coalesce(wide_sum(epoch_micros("delivery_time_actual")), F.lit(0)).alias("arrival_sum_us"),
         F.max("delivery_time_actual").alias("last_actual"),
     )
 
@@ -45,12 +45,14 @@ def pair_totals() -> dict[str, Column]:
 
 
 def order_dispatch(shop: Shop) -> DataFrame:
-    """The orders with a confirmation and a delivery, with their `pair_totals` and longest_us."""
+    """Per order with a confirmation and a delivery: its city, time_placed, `pair_totals` and longest_us."""
+    measures = {**pair_totals(), "longest_us": micros_between("confirmed_at", "last_actual")}
     return (
         orders(shop)
         .join(confirmation_sums(status_events(shop, CONFIRMED)), "order_id")
         .join(delivery_sums(deliveries(shop)), "order_id")
-        .withColumns({**pair_totals(), "longest_us": micros_between("confirmed_at", "last_actual")})
+        .withColumns(measures)
+        .select("order_id", "delivery_city_id", "time_placed", *measures)
     )
 
 
@@ -64,6 +66,6 @@ def dispatch_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def item_dispatch(shop: Shop) -> DataFrame:
-    """`dispatch_by` item_id, known or not. An order counts once for each line that names the item."""
-    return dispatch_by(skew_join(order_lines(shop), order_dispatch(shop), "order_id"), "item_id")
+def item_dispatch(shop: Shop, dispatch: DataFrame) -> DataFrame:
+    """`dispatch_by` item_id, known or not. An order of `dispatch` counts once for each line that names the item."""
+    return dispatch_by(skew_join(order_lines(shop), dispatch, "order_id"), "item_id")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.cooccurrence import Baskets
 from orderflow.operators.joins import key_filter, skew_join
-from orderflow.plans.events import milestones
+from orderflow.plans.events import milestones, status_events
 from orderflow.schema import CONFIRMED
 from orderflow.sources.shop import Shop, with_tables
 
@@ -26,8 +27,8 @@ def deliveries(shop: Shop) -> DataFrame:
     return shop["delivery"].withColumnsRenamed({"id": "delivery_id", "placed_order_id": "order_id"})
 
 
-def only_orders_of(shop: Shop, batch: DataFrame) -> Shop:
-    """The shop with just the headers, lines and deliveries of the order_id values in a small batch."""
+def narrowed_to(shop: Shop, batch: DataFrame) -> Shop:
+    """The shop with its headers, lines and deliveries thinned out for a join to the order_id values of a batch."""
     restrict = key_filter(batch, "order_id")
     keys = {"placed_order": "id", "order_item": "placed_order_id", "delivery": "placed_order_id"}
     return with_tables(shop, **{name: restrict(shop[name], key) for name, key in keys.items() if name in shop})
@@ -39,6 +40,11 @@ def order_totals(shop: Shop) -> DataFrame:
     return order_lines(shop).groupBy("order_id").agg(*measures)
 
 
+def order_baskets(lines: DataFrame) -> Baskets:
+    """The basket of each order among some `order_lines`: the items bought on it in a positive quantity."""
+    return Baskets(lines.where("quantity > 0").selectExpr("order_id AS basket", "item_id AS item"))
+
+
 def delivery_totals(shop: Shop) -> DataFrame:
     """Per order_id with deliveries: delivery_count, last_delivery_id and last_actual, null if none is finished."""
     return (
@@ -57,14 +63,25 @@ def confirmed_orders(shop: Shop) -> DataFrame:
     return orders(shop).join(milestones(shop, CONFIRMED), "order_id")
 
 
-def customer_spend(shop: Shop) -> DataFrame:
-    """Per customer_id: order_count and total_spend of the confirmed orders with lines.
+def order_spend(shop: Shop, confirmations: DataFrame | None = None) -> DataFrame:
+    """Per order with lines: order_id, customer_id, line_count, and spend, which is null unless it was confirmed.
 
-    Every confirmation adds its order's total, so an order confirmed twice counts double.
+    Each of the `confirmations`, by default all in the log, adds its order's total. So an order
+    confirmed twice counts double.
     """
-    spend = F.sum(F.col("order_total") * F.col("confirmed_events")).cast(TOTAL)
-    valued = confirmed_orders(shop).join(order_totals(shop), "order_id")
-    return valued.groupBy("customer_id").agg(F.count("*").alias("order_count"), spend.alias("total_spend"))
+    confirmations = status_events(shop, CONFIRMED) if confirmations is None else confirmations
+    return (
+        orders(shop)
+        .join(order_totals(shop), "order_id")
+        .join(confirmations.groupBy("order_id").count(), "order_id", "left")
+        .selectExpr("order_id", "customer_id", "line_count", "order_total * count AS spend")
+    )
+
+
+def customer_spend(spend: DataFrame) -> DataFrame:
+    """Per customer_id with a confirmed order in `order_spend`: the order_count and total_spend of those."""
+    measures = F.count("*").alias("order_count"), F.sum("spend").cast(TOTAL).alias("total_spend")
+    return spend.where("spend IS NOT NULL").groupBy("customer_id").agg(*measures)
 
 
 def box_contents(shipments: DataFrame, shop: Shop) -> DataFrame:

@@ -2,37 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.operators.integrity import count_faults, links, missing_parents
-from orderflow.schema import BUSINESS_TABLES, Table
-from orderflow.sources.scratch import materialize
-from orderflow.sources.shop import EXPORT_NAMES, Export, Shop, Source, open_shop
+from orderflow.operators.integrity import count_faults, orphans
+from orderflow.sources.shop import Source, business_tables, open_shop, with_stored_names
 
 
 def audit_shop_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """Per business table: its rows, and its faults of key, required column, foreign key and length."""
     shop = open_shop(spark, source)
-    return _with_stored_names(count_faults(shop, _business_tables(shop)), shop)
+    return with_stored_names(count_faults(shop, business_tables(shop)), shop)
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Every row and column that holds the id of a missing parent row. Nulls pass.
-
-    The missing ids are found first, among each column's distinct values. They are normally few,
-    so picking out their rows afterwards shuffles no large table.
-    """
+    """Every row and column that holds the id of a missing parent row. Nulls pass, and faults do not cascade."""
     shop = open_shop(spark, source)
-    tables = _business_tables(shop)
-    missing = materialize(missing_parents(shop, tables), "missing-ids")
-    orphans = links(shop, tables).join(missing, ["parent_id", "table_name", "column_name"])
-    return _with_stored_names(orphans, shop).selectExpr(
-        "table_name AS child_table", "column_name AS child_column", "row_id", "parent_id AS missing_id"
+    return with_stored_names(orphans(shop, business_tables(shop)), shop).selectExpr(
+        "table_name AS child_table", "column_name AS child_column", "row_id", "value AS missing_id"
     )
-
-
-def _with_stored_names(findings: DataFrame, shop: Shop) -> DataFrame:
-    """Call the tables what the shop's files call them, so that a finding can be looked up."""
-    return findings.replace(EXPORT_NAMES, subset="table_name") if isinstance(shop, Export) else findings
-
-
-def _business_tables(shop: Shop) -> list[Table]:
-    return [table for table in BUSINESS_TABLES if table.name in shop]

@@ -12,28 +12,28 @@ from orderflow.functions.times import month_start
 from orderflow.operators.ranking import highest_first, max_with_ties, top_k
 from orderflow.plans.dispatch import dispatch_by, item_dispatch, order_dispatch
 from orderflow.schema import CITY, ITEM
-from orderflow.sources.shop import Source, open_shop
+from orderflow.sources.shop import Shop, Source, open_shop
 
+SLOWEST_CITIES = 5
 
-def slowest_cities(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
+
+def slowest_cities(spark: SparkSession, source: Source, k: int = SLOWEST_CITIES) -> DataFrame:
     """The `k` cities with the longest mean dispatch time. One where nothing has arrived ranks first."""
     shop = open_shop(spark, source)
-    means = dispatch_by(order_dispatch(shop), F.col("delivery_city_id").alias("id"))
-    cities = shop["city"].join(means, "id").select(*CITY.columns, "dispatch_time_us")
-    return top_k(cities, highest_first("dispatch_time_us", "id"), k)
+    return pick_slowest_cities(shop, order_dispatch(shop), k)
 
 
 def slowest_items(spark: SparkSession, source: Source) -> DataFrame:
     """Every item tied for the longest mean dispatch time, each order line having the same weight."""
     shop = open_shop(spark, source)
-    means = item_dispatch(shop).selectExpr("item_id AS id", "dispatch_time_us").join(shop["item"].select("id"), "id")
-    return max_with_ties(means, "dispatch_time_us").join(shop["item"], "id").select("dispatch_time_us", *ITEM.columns)
+    return pick_slowest_items(shop, order_dispatch(shop))
 
 
 def item_dispatch_times(spark: SparkSession, source: Source) -> DataFrame:
     """The mean and the longest dispatch time of every item that has been sent out."""
     shop = open_shop(spark, source)
-    return shop["item"].selectExpr("id AS item_id", "item_name").join(item_dispatch(shop), "item_id")
+    names = shop["item"].selectExpr("id AS item_id", "item_name")
+    return names.join(item_dispatch(shop, order_dispatch(shop)), "item_id")
 
 
 def monthly_city_dispatch(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,3 +43,17 @@ def monthly_city_dispatch(spark: SparkSession, source: Source) -> DataFrame:
     means = dispatch_by(order_dispatch(shop), *keys).join(shop["city"].selectExpr("id AS city_id"), "city_id")
     month = Window.partitionBy("month_start").orderBy(highest_first("dispatch_time_us", "city_id"))
     return means.drop("longest_us").withColumn("slow_rank", F.row_number().over(month).cast("bigint"))
+
+
+def pick_slowest_cities(shop: Shop, dispatch: DataFrame, k: int = SLOWEST_CITIES) -> DataFrame:
+    """`slowest_cities` from the rows of `order_dispatch`."""
+    means = dispatch_by(dispatch, F.col("delivery_city_id").alias("id"))
+    cities = shop["city"].join(means, "id").select(*CITY.columns, "dispatch_time_us")
+    return top_k(cities, highest_first("dispatch_time_us", "id"), k)
+
+
+def pick_slowest_items(shop: Shop, dispatch: DataFrame) -> DataFrame:
+    """`slowest_items` from the rows of `order_dispatch`. The items' long texts are joined to the winners only."""
+    means = item_dispatch(shop, dispatch).selectExpr("item_id AS id", "dispatch_time_us")
+    slowest = max_with_ties(means.join(shop["item"].select("id"), "id"), "dispatch_time_us")
+    return slowest.join(shop["item"], "id").select("dispatch_time_us", *ITEM.columns)

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.times import micros_between, month_start
+from orderflow.functions.times import epoch_micros, month_start
 from orderflow.operators.joins import skew_join
+from orderflow.operators.quantiles import ACCURACY, POINTS, summarise_groups, weighted_quantiles
 from orderflow.plans.events import status_events
 from orderflow.plans.orders import TOTAL, confirmed_orders, deliveries, order_totals, orders
 from orderflow.schema import CONFIRMED
+from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Source, open_shop
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_BITS = 14
-# Quantiles are off by at most 1 / 10,000 of the group in rank.
-QUANTILE_ACCURACY = 10_000
 DISPATCH_QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 # Tracking this many items keeps every count within 0.05% of all lines.
 TRACKED_ITEMS = 6_000
@@ -39,26 +39,34 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_dispatch_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Each city's median, 90th and 99th percentile of the time from confirmation to actual delivery."""
+    """Each city's median, 90th and 99th percentile of the time from confirmation to actual delivery.
+
+    Every confirmation of an order counts with every finished delivery of it. Where those
+    deliveries are very many, the two sides' summaries are paired instead of their rows. The count
+    stays exact, and each estimate is a real duration within 0.4% of its rank.
+    """
     shop = open_shop(spark, source)
-    confirmations = skew_join(status_events(shop, CONFIRMED), orders(shop), "order_id")
-    arrivals = deliveries(shop).dropna(subset="delivery_time_actual")
-    duration = micros_between("status_time", "delivery_time_actual")
-    quantiles = F.percentile_approx(duration, list(DISPATCH_QUANTILES.values()), QUANTILE_ACCURACY)
+    starts = status_events(shop, CONFIRMED).select("order_id", epoch_micros("status_time").alias("start_us"))
+    finished = deliveries(shop).where("delivery_time_actual IS NOT NULL")
+    ends = finished.select("order_id", epoch_micros("delivery_time_actual").alias("end_us"))
+    crowded = materialize(finished.groupBy("order_id").count().where(F.col("count") > POINTS), "crowded-orders")
+
+    starts = summarise_groups(starts, crowded, "order_id", "start_us").withColumnRenamed("weight", "start_weight")
+    ends = summarise_groups(ends, crowded, "order_id", "end_us").join(orders(shop), "order_id")
+    durations = skew_join(starts, ends, "order_id").selectExpr(
+        "delivery_city_id AS city_id", "end_us - start_us AS duration_us", "start_weight * weight AS weight"
+    )
     return (
-        skew_join(arrivals, confirmations, "order_id")
-        .groupBy(F.col("delivery_city_id").alias("city_id"))
-        .agg(F.count("*").alias("finished_count"), quantiles.alias("quantiles"))
+        weighted_quantiles(durations, "city_id", "duration_us", DISPATCH_QUANTILES)
         .join(shop["city"].selectExpr("id AS city_id"), "city_id")
-        .withColumns({name: F.get("quantiles", index) for index, name in enumerate(DISPATCH_QUANTILES)})
-        .drop("quantiles")
+        .selectExpr("city_id", "CAST(total_weight AS bigint) AS finished_count", *DISPATCH_QUANTILES)
     )
 
 
 def approx_top_order_cutoff(spark: SparkSession, source: Source, fraction: float = 0.05) -> DataFrame:
     """Per month, the estimated value above which a confirmed order is among the top `fraction`."""
     shop = open_shop(spark, source)
-    cutoff_cents = F.percentile_approx((F.col("order_total") * 100).cast("bigint"), 1 - fraction, QUANTILE_ACCURACY)
+    cutoff_cents = F.percentile_approx((F.col("order_total") * 100).cast("bigint"), 1 - fraction, ACCURACY)
     return (
         confirmed_orders(shop)
         .join(order_totals(shop), "order_id")

@@ -8,26 +8,37 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.joins import union_all
 from orderflow.parallel import run_together
-from orderflow.reports.dispatch import slowest_cities, slowest_items
-from orderflow.reports.spend import customers_of_top_orders, top_customers
+from orderflow.plans.dispatch import order_dispatch
+from orderflow.plans.orders import order_spend
+from orderflow.reports.dispatch import pick_slowest_cities, pick_slowest_items
+from orderflow.reports.spend import pick_customers_of_top_orders, pick_top_customers
 from orderflow.sources.database import Database
+from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Shop, Source, open_shop
 
-REPORTS = {
-    "customers_of_top_orders": customers_of_top_orders,
-    "slowest_cities": slowest_cities,
-    "top_customers": top_customers,
-    "slowest_items": slowest_items,
-}
+Report = Callable[[Shop, DataFrame], DataFrame]
+
+SPEND_REPORTS = {"customers_of_top_orders": pick_customers_of_top_orders, "top_customers": pick_top_customers}
+DISPATCH_REPORTS = {"slowest_cities": pick_slowest_cities, "slowest_items": pick_slowest_items}
+REPORTS = (*SPEND_REPORTS, *DISPATCH_REPORTS)
 
 
 def store_reports(shop: Shop, database: Database) -> dict[str, DataFrame]:
-    """Run the reports at the same time, write each to its own table, unpublished, and return those by name."""
+    """Write each report to its own table, unpublished, and return those by name.
+
+    Two reports rest on each order's spend and two on its dispatch times; both are computed once.
+    """
 
-    def store(name: str, report: Callable[[SparkSession, Shop], DataFrame]) -> DataFrame:
-        return database.replace(name, report(database.spark, shop))
+    def store(per_order: DataFrame, reports: dict[str, Report]) -> None:
+        per_order = materialize(per_order, "order-figures")
+        database.replace_all({name: report(shop, per_order) for name, report in reports.items()})
 
-    return dict(zip(REPORTS, run_together(database.spark, *[partial(store, *entry) for entry in REPORTS.items()])))
+    run_together(
+        database.spark,
+        partial(store, order_spend(shop), SPEND_REPORTS),
+        partial(store, order_dispatch(shop), DISPATCH_REPORTS),
+    )
+    return {name: database[name] for name in REPORTS}
 
 
 def publish_reports(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -11,25 +11,23 @@ from orderflow.functions.labels import first_label
 from orderflow.operators.joins import skew_join
 from orderflow.operators.numbering import running_totals
 from orderflow.operators.ranking import highest_first, top_fraction, top_k, top_per_group
-from orderflow.plans.events import milestones
-from orderflow.plans.orders import TOTAL, confirmed_orders, customer_spend, order_lines, order_totals, orders
-from orderflow.schema import CONFIRMED
+from orderflow.plans.orders import TOTAL, confirmed_orders, customer_spend, order_lines, order_spend, order_totals
 from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Shop, Source, open_shop
 
+TOP_CUSTOMERS = 10
 TOP_SHARE = 0.05
 # The percentage of all revenue at which each class ends; the rest is class C.
 REVENUE_CLASSES = {"A": 80, "B": 95}
 
 
-def top_customers(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+def top_customers(spark: SparkSession, source: Source, k: int = TOP_CUSTOMERS) -> DataFrame:
     """The accounts of the `k` customers who spent most on confirmed orders; ties go to the lower id.
 
     Rows are whole, password and confirmation code included. A missing account uses up its place.
     """
     shop = open_shop(spark, source)
-    winners = top_k(customer_spend(shop), highest_first("total_spend", "customer_id"), k)
-    return _accounts_of(shop, winners)
+    return pick_top_customers(shop, order_spend(shop), k)
 
 
 def customers_of_top_orders(spark: SparkSession, source: Source, fraction: float = TOP_SHARE) -> DataFrame:
@@ -39,27 +37,21 @@ def customers_of_top_orders(spark: SparkSession, source: Source, fraction: float
     `top_fraction_of_orders` takes the fraction of the orders instead.
     """
     shop = open_shop(spark, source)
-    valued = (
-        orders(shop)
-        .join(order_totals(shop), "order_id")
-        .join(milestones(shop, CONFIRMED), "order_id", "left")
-        .selectExpr("order_id", "customer_id", "line_count", "order_total * confirmed_events AS spend")
-    )
-    kept = top_fraction(valued, [F.desc_nulls_last("spend"), "order_id"], fraction, "rank", base=F.col("line_count"))
-    return _accounts_of(shop, kept.dropna(subset="spend"))
+    return pick_customers_of_top_orders(shop, order_spend(shop), fraction)
 
 
 def top_fraction_of_orders(spark: SparkSession, source: Source, fraction: float = TOP_SHARE) -> DataFrame:
     """The most valuable `fraction` of the confirmed orders with lines, ranked; ties go to the lower id."""
     shop = open_shop(spark, source)
-    valued = confirmed_orders(shop).join(order_totals(shop), "order_id").select("order_id", "customer_id", "order_total")
+    valued = confirmed_orders(shop).join(order_totals(shop), "order_id")
+    valued = valued.select("order_id", "customer_id", "order_total")
     return top_fraction(valued, highest_first("order_total", "order_id"), fraction, "order_rank")
 
 
 def customer_spend_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """All customers ranked by the spend that `top_customers` measures, with the running total."""
     ranked = running_totals(
-        customer_spend(open_shop(spark, source)),
+        customer_spend(order_spend(open_shop(spark, source))),
         highest_first("total_spend", "customer_id"),
         {"spend_rank": F.lit(1), "running_spend": F.col("total_spend")},
     )
@@ -113,6 +105,17 @@ def item_revenue_classes(spark: SparkSession, source: Source) -> DataFrame:
     return ranked.select("item_id", "revenue", "revenue_rank", grade.alias("revenue_class"))
 
 
+def pick_top_customers(shop: Shop, spend: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
+    """`top_customers` from the rows of `order_spend`."""
+    return _accounts_of(shop, top_k(customer_spend(spend), highest_first("total_spend", "customer_id"), k))
+
+
+def pick_customers_of_top_orders(shop: Shop, spend: DataFrame, fraction: float = TOP_SHARE) -> DataFrame:
+    """`customers_of_top_orders` from the rows of `order_spend`."""
+    kept = top_fraction(spend, [F.desc_nulls_last("spend"), "order_id"], fraction, "rank", base=F.col("line_count"))
+    return _accounts_of(shop, kept.where("spend IS NOT NULL"))
+
+
 def _accounts_of(shop: Shop, ranked: DataFrame) -> DataFrame:
     """The account of each row's customer_id. Unlike a semi join, this keeps repeats."""
     return skew_join(ranked.selectExpr("customer_id AS id"), shop["customer"], "id")

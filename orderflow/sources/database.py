@@ -3,9 +3,12 @@
 Every write goes to a new folder, `<table>/<version>-<random>`, and nothing is overwritten or
 removed. `publish` then creates one small file, `_versions/<version>.json`, listing the folders of
 each table. Readers follow the newest such file, so a job that stops earlier has changed nothing.
+
+A database has one writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -21,9 +24,12 @@ from orderflow.sources import files
 from orderflow.sources.scratch import new_folder
 
 VERSIONS = "_versions"
+VERSION_FILE = re.compile(r"(\d+)\.json")
 DELETED = "_deleted"
 MAX_CHANGE_SETS = 16
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class StoredTable:
@@ -45,24 +51,21 @@ class Database(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or new_folder(spark, "database")).rstrip("/")
-        names = files.list_names(spark, f"{self.folder}/{VERSIONS}")
-        self.version = max((int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
+        published = map(VERSION_FILE.fullmatch, files.list_names(spark, f"{self.folder}/{VERSIONS}"))
+        self.version = max((int(match[1]) for match in published if match), default=0)
         state = json.loads(files.read_text(spark, self._version_file(self.version))) if self.version else {}
         self.marks: dict[str, int] = state.get("marks", {})
         self._tables = {name: StoredTable(**stored) for name, stored in state.get("tables", {}).items()}
 
+    @property
+    def next_version(self) -> int:
+        """The version that the writes since the last `publish` will belong to."""
+        return self.version + 1
+
     def __getitem__(self, name: str) -> DataFrame:
         stored = self._tables[name]
-        schema = StructType.fromJson(stored.schema)
-        rows = self._read(schema, stored.parts)
-        if not stored.changes:
-            return rows
-        with_flag = StructType([*schema, StructField(DELETED, BooleanType())])
-        change_sets = [self._read(with_flag, [path]).withColumn("_age", F.lit(-n)) for n, path in enumerate(stored.changes)]
-        changes = reduce(DataFrame.unionByName, change_sets)
-        newest = changes.groupBy(stored.key).agg(F.min_by(F.struct(with_flag.names), "_age").alias("row")).select("row.*")
-        untouched = rows.join(changes, stored.key, "left_anti").select(schema.names)
-        return untouched.unionByName(newest.where(~F.col(DELETED)).drop(DELETED))
+        rows = self._read(StructType.fromJson(stored.schema), stored.parts)
+        return self._with_changes(rows, stored) if stored.changes else rows
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -74,7 +77,7 @@ class Database(Mapping[str, DataFrame]):
         return len(self._tables)
 
     def added_in(self, version: int, name: str) -> DataFrame:
-        """The rows that one version appended to a table."""
+        """The rows that one version appended to a table that is only ever appended to."""
         stored = self._tables[name]
         parts = [path for path in stored.parts if path.startswith(f"{name}/{version}-")]
         return self._read(StructType.fromJson(stored.schema), parts)
@@ -83,6 +86,10 @@ class Database(Mapping[str, DataFrame]):
         """Drop the table, if there is one, and create it empty."""
         self._tables[name] = StoredTable(schema.jsonValue())
 
+    def drop_all(self) -> None:
+        """Drop all tables and marks."""
+        self._tables, self.marks = {}, {}
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         self._tables[name] = StoredTable(rows.schema.jsonValue(), [self._write(name, rows)])
@@ -105,9 +112,9 @@ class Database(Mapping[str, DataFrame]):
         run_together(self.spark, *[partial(self.append, name, rows) for name, rows in tables.items()])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete: Column | None = None) -> None:
-        """Insert `rows`, one per key, in place of any with the same key. Where `delete` holds, only remove those.
+        """Insert `rows`, one per non-null key, in place of any with that key. Where `delete` holds, only remove those.
 
-        Only the changes are written. They are folded into the table once enough have gathered.
+        Only the changes are written. The table is rewritten once `MAX_CHANGE_SETS` have gathered.
         """
         stored = self._matching_table(name, rows)
         delete = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
@@ -122,8 +129,15 @@ class Database(Mapping[str, DataFrame]):
     def publish(self) -> None:
         """Make all writes so far visible. Raises `FileExistsError` if another writer has published meanwhile."""
         state = {"tables": {name: asdict(stored) for name, stored in self._tables.items()}, "marks": self.marks}
-        files.create_text(self.spark, self._version_file(self.version + 1), json.dumps(state))
+        files.create_text(self.spark, self._version_file(self.next_version), json.dumps(state))
         self.version += 1
+        log.info("Published version %d of %s", self.version, self.folder)
+
+    def unused_folders(self) -> list[str]:
+        """The tables' folders that only older versions or stopped jobs wrote. They can go once no job is running."""
+        used = {path for stored in self._tables.values() for path in stored.parts + stored.changes}
+        found = (f"{name}/{part}" for name in self for part in files.list_names(self.spark, f"{self.folder}/{name}"))
+        return sorted(f"{self.folder}/{path}" for path in found if path not in used)
 
     def _matching_table(self, name: str, rows: DataFrame) -> StoredTable:
         stored = self._tables.setdefault(name, StoredTable(rows.schema.jsonValue()))
@@ -132,8 +146,18 @@ class Database(Mapping[str, DataFrame]):
             raise ValueError(f"Table {name} holds {expected}, not {given}")
         return stored
 
+    def _with_changes(self, rows: DataFrame, stored: StoredTable) -> DataFrame:
+        """The rows that no change has touched, and the newest change of every other key unless it is a removal."""
+        schema = StructType([*rows.schema, StructField(DELETED, BooleanType())])
+        change_sets = [self._read(schema, [path]).withColumn("_set", F.lit(n)) for n, path in enumerate(stored.changes)]
+        changes = reduce(DataFrame.unionByName, change_sets)
+        newest = changes.groupBy(stored.key).agg(F.max_by(F.struct(schema.names), "_set").alias("row")).select("row.*")
+        untouched = rows.join(changes, stored.key, "left_anti").select(rows.columns)
+        return untouched.unionByName(newest.where(~F.col(DELETED)).drop(DELETED))
+
     def _write(self, name: str, rows: DataFrame) -> str:
-        path = f"{name}/{self.version + 1}-{uuid.uuid4().hex}"
+        path = f"{name}/{self.next_version}-{uuid.uuid4().hex}"
+        log.info("Writing table %s of %s", name, self.folder)
         rows.write.parquet(f"{self.folder}/{path}")
         return path
 
@@ -147,6 +171,7 @@ class Database(Mapping[str, DataFrame]):
 
 
 def is_database(spark: SparkSession, folder: str) -> bool:
+    """Whether a database has been published in `folder`."""
     return files.exists(spark, f"{folder}/{VERSIONS}")
 
 

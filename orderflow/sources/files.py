@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
@@ -49,5 +51,5 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's `FileSystem` and `Path` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, HADOOP_PATH_CLASS)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

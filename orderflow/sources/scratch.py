@@ -1,11 +1,13 @@
 """Intermediate tables, kept where they outlive any executor: under `spark.checkpoint.dir`."""
 
-import re
-import tempfile
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +15,18 @@ from orderflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a session on a single machine may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _local_folder()
+    return Path(_local_folder().name).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,30 +34,38 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/orderflow-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once and continue from the written table.
+def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and continue from the written table, in the session `spark` or else their own.
 
     Besides cutting the lineage, this tells Spark the true size of the rows, so it broadcasts them
     in later joins exactly when they are under `spark.sql.autoBroadcastJoinThreshold`.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = new_folder(spark, purpose)
+    log.debug("Writing %s", path)
     rows.write.parquet(path)
+    _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but read back through `spark`, and removed again when the block ends."""
-    path = new_folder(spark, "staged")
-    rows.write.parquet(path)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that `materialize` has written within it.
+
+    A job's result may still read such tables, so store or show it inside the block.
+    """
+    written: list[str] = []
+    outer_scope = _written_in_scope.set(written)
     try:
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield
     finally:
-        system, location = files.locate(spark, path)
-        system.delete(location, True)
+        _written_in_scope.reset(outer_scope)
+        for path in written:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
 
 
 @cache
-def _local_folder() -> str:
-    return f"file://{tempfile.mkdtemp(prefix='orderflow-')}"
+def _local_folder() -> TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return TemporaryDirectory(prefix="orderflow-", ignore_cleanup_errors=True)

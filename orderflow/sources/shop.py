@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.schema import TABLES, Table
+from orderflow.schema import BUSINESS_TABLES, TABLES, Table
 from orderflow.sources import files
 from orderflow.sources.database import Database, is_database
 
@@ -27,7 +27,8 @@ class Export(Shop):
     def __getitem__(self, name: str) -> DataFrame:
         """A table's files are listed once, so a job sees the same rows each time it asks."""
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(TABLES[name].schema).parquet(f"{self.folder}/{_file_name(name)}")
+            reader = self.spark.read.schema(TABLES[name].schema)
+            self._opened[name] = reader.parquet(f"{self.folder}/{_file_name(name)}")
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -72,6 +73,16 @@ def working_copy(spark: SparkSession, source: Source, target: str | None, *table
     return database
 
 
+def business_tables(shop: Shop) -> list[Table]:
+    """The declarations of those business tables that the shop has, parents first."""
+    return [table for table in BUSINESS_TABLES if table.name in shop]
+
+
+def with_stored_names(findings: DataFrame, shop: Shop) -> DataFrame:
+    """Make table_name say what the shop's files call each table, so that a finding can be looked up."""
+    return findings.replace(EXPORT_NAMES, subset="table_name") if isinstance(shop, Export) else findings
+
+
 def register_views(shop: Shop) -> None:
     """Make the tables available to `spark.sql` as temporary views."""
     for name, rows in shop.items():

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.numbers import rounded_mean
-from orderflow.maintenance.spend import SPEND, add_spend
+from orderflow.maintenance.spend import add_spend
 from orderflow.operators.joins import key_filter, union_all
 from orderflow.operators.ranking import highest_first, top_k
 from orderflow.plans.dispatch import confirmation_sums, delivery_sums, pair_totals
@@ -16,6 +16,7 @@ from orderflow.sources.shop import Export, Shop
 from orderflow.streaming.runner import run_stream, streaming_shop
 
 TOP_SPENDERS = "top_spenders"
+SPEND_TOTALS = "streamed_customer_spend"
 SLOW_CITIES = "slow_cities"
 ORDER_SUMS = "order_dispatch_sums"
 CITY_TOTALS = "city_dispatch_totals"
@@ -27,13 +28,13 @@ def stream_top_customers(spark: SparkSession, source: str, target: str | None =
     shop = Export(spark, source)
     ranking = highest_first("total_spend", "customer_id")
 
-    def store(database: Database, events: DataFrame) -> None:
-        add_spend(database, shop, events)
-        leaders = top_k(database[SPEND].select("customer_id", "total_spend"), ranking, k)
+    def store(database: Database, confirmations: DataFrame) -> None:
+        add_spend(database, SPEND_TOTALS, shop, confirmations)
+        leaders = top_k(database[SPEND_TOTALS].select("customer_id", "total_spend"), ranking, k)
         database.replace(TOP_SPENDERS, leaders.withColumn("spend_rank", F.row_number().over(Window.orderBy(ranking))))
 
-    log = streaming_shop(shop, "order_status")["order_status"].drop("details")
-    return run_stream(log, target, TOP_SPENDERS, store)[TOP_SPENDERS]
+    news = status_events(streaming_shop(shop, "order_status"), CONFIRMED).select("order_id")
+    return run_stream(news, target, TOP_SPENDERS, store)[TOP_SPENDERS]
 
 
 def stream_slowest_cities(spark: SparkSession, source: str, target: str | None = None, k: int = 5) -> DataFrame:
@@ -47,7 +48,7 @@ def stream_slowest_cities(spark: SparkSession, source: str, target: str | None =
     news = union_all(
         [
             status_events(streams, CONFIRMED).select("order_id", "status_time"),
-            deliveries(streams).select("order_id", "delivery_id", "delivery_time_actual"),
+            deliveries(streams).select("order_id", "delivery_time_actual"),
         ]
     )
 
@@ -64,11 +65,16 @@ def stream_slowest_cities(spark: SparkSession, source: str, target: str | None =
 
 
 def _add_to_city_totals(database: Database, shop: Shop, batch: DataFrame) -> DataFrame:
-    """Add the batch to the orders' sums, and move each city's totals by what its orders' totals have changed."""
+    """Add the batch to the orders' sums, and move each city's totals by what its orders' totals have changed.
+
+    An order's totals are worked out twice: with the batch (sign 1) and without it (sign -1).
+    """
     restrict = key_filter(batch, "order_id")
-    version = database.version + 1
-    sums = [confirmation_sums(batch.dropna(subset="status_time")), delivery_sums(batch.dropna(subset="delivery_id"))]
-    database.append(ORDER_SUMS, union_all(sums).select("order_id", *SUMS, F.lit(version).alias("added_in")).fillna(0))
+    sums = union_all(
+        [confirmation_sums(batch.where("status_time IS NOT NULL")), delivery_sums(batch.where("status_time IS NULL"))]
+    )
+    version = F.lit(database.next_version)
+    database.append(ORDER_SUMS, sums.select("order_id", *SUMS, version.alias("added_in")).fillna(0))
 
     signs = F.when(F.col("added_in") == version, F.lit([1])).otherwise(F.lit([1, -1]))
     changes = (
@@ -82,4 +88,5 @@ def _add_to_city_totals(database: Database, shop: Shop, batch: DataFrame) -> Dat
     )
     if CITY_TOTALS in database:
         changes = changes.unionByName(database[CITY_TOTALS])
-    return database.replace(CITY_TOTALS, changes.groupBy("city_id").agg(*[F.sum(name).alias(name) for name in pair_totals()]))
+    totals = changes.groupBy("city_id").agg(*[F.sum(name).alias(name) for name in pair_totals()])
+    return database.replace(CITY_TOTALS, totals)

@@ -1,15 +1,18 @@
 """Feeding a stream into a database exactly once."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.sources.database import Database
-from orderflow.sources.scratch import staged
+from orderflow.sources.scratch import materialize, scratch_scope
 from orderflow.sources.shop import Export, Shop, with_tables
 
+BatchWriter = Callable[[Database, DataFrame], None]
+
 BYTES_PER_BATCH = 64 * 2**30
 # State that never expires has to live on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
@@ -17,8 +20,12 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a lookup before every write, and only feeds a metric.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+log = logging.getLogger(__name__)
+
 
 def streaming_shop(export: Export, *streams: str) -> Shop:
     """The export's tables, of which `streams` are read as streams while the others stand still."""
@@ -40,12 +47,29 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return arrivals(stream, keys).where("is_new").select(*keys)
 
 
-def run_stream(
-    stream: DataFrame, target: str | None, name: str, apply_batch: Callable[[Database, DataFrame], None]
-) -> Database:
-    """Pass the new or changed rows of `stream` to `apply_batch` until all that has arrived is taken up.
+def upsert_stream(
+    stream: DataFrame, target: str | None, table: str, key: Sequence[str], delete: Column | None = None
+) -> DataFrame:
+    """Upsert the new or changed rows of `stream` into one table of the database `target`, and return that table."""
+    return _drain(stream, target, table, lambda database, batch: database.upsert(table, batch, key, delete))[table]
+
+
+def run_stream(stream: DataFrame, target: str | None, name: str, write_batch: BatchWriter) -> Database:
+    """Have `write_batch` store the new or changed rows of `stream` in the database `target`, and return that.
+
+    It gets them as a written table, which it may read repeatedly and join under adaptive execution.
+    """
+
+    def write_staged(database: Database, batch: DataFrame) -> None:
+        write_batch(database, materialize(batch, "batch", database.spark))
+
+    return _drain(stream, target, name, write_staged)
+
+
+def _drain(stream: DataFrame, target: str | None, name: str, write_batch: BatchWriter) -> Database:
+    """Run the stream until all that has arrived is taken up.
 
-    What `apply_batch` writes is published together with the batch's number, so a batch that is
+    What `write_batch` writes is published together with the batch's number, so a batch that is
     replayed after a failure is recognised and not applied again.
     """
     spark = stream.sparkSession
@@ -53,13 +77,15 @@ def run_stream(
     mark = f"{name} batch"
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        # A replayed batch is still computed, because that is what advances the stream's state.
-        with staged(spark, batch) as rows:
-            database = Database(spark, folder)
-            if mark not in database.marks or number > database.marks[mark]:
-                apply_batch(database, rows)
-                database.marks[mark] = number
-                database.publish()
+        database = Database(spark, folder)
+        if mark in database.marks and number <= database.marks[mark]:
+            log.info("Batch %d of %s is stored already; replaying it only to advance the stream's state", number, name)
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        with scratch_scope(spark):
+            write_batch(database, batch)
+        database.marks[mark] = number
+        database.publish()
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update").trigger(availableNow=True)
     with _state_on_disk(spark):

@@ -11,7 +11,7 @@ from orderflow.plans.events import milestones, status_events
 from orderflow.schema import CONFIRMED, DELIVERED
 from orderflow.sources.database import Database
 from orderflow.sources.shop import Export
-from orderflow.streaming.runner import arrivals, run_stream, streaming_shop
+from orderflow.streaming.runner import arrivals, run_stream, streaming_shop, upsert_stream
 
 CURRENT_STATUS = "current_status"
 HOURLY_COUNTS = "hourly_status_counts"
@@ -26,11 +26,7 @@ def stream_current_status(spark: SparkSession, source: str, target: str | None =
         .agg(F.max(F.struct("status_time", "event_id", "status_name")).alias("last"), F.count("*").alias("event_count"))
         .select("placed_order_id", "last.event_id", "last.status_name", "last.status_time", "event_count")
     )
-
-    def store(database: Database, changed: DataFrame) -> None:
-        database.upsert(CURRENT_STATUS, changed, ["placed_order_id"])
-
-    return run_stream(latest, target, CURRENT_STATUS, store)[CURRENT_STATUS]
+    return upsert_stream(latest, target, CURRENT_STATUS, ["placed_order_id"])
 
 
 def stream_hourly_status_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -48,7 +44,8 @@ def stream_hourly_status_counts(spark: SparkSession, source: str, target: str |
     def store(database: Database, changed: DataFrame) -> None:
         counts = changed.selectExpr(*key, "event_count", "IF(is_new AND order_id IS NOT NULL, 1L, 0L) AS order_count")
         if HOURLY_COUNTS in database:
-            counts = counts.unionByName(database[HOURLY_COUNTS].join(changed.where("order_id IS NULL"), key, "left_semi"))
+            changed_hours = changed.where("order_id IS NULL")
+            counts = counts.unionByName(database[HOURLY_COUNTS].join(changed_hours, key, "left_semi"))
         totals = F.max("event_count").alias("event_count"), F.sum("order_count").alias("order_count")
         database.upsert(HOURLY_COUNTS, counts.groupBy(key).agg(*totals), key)
 
@@ -74,8 +71,6 @@ def stream_overdue_orders(
         (F.col("confirmed_at") + F.lit(allowance)).alias("deadline"),
         "delivered_at",
     )
-
-    def store(database: Database, changed: DataFrame) -> None:
-        database.upsert(OVERDUE_ORDERS, changed, ["placed_order_id"], delete=F.expr("delivered_at <= deadline"))
-
-    return run_stream(deadlines, target, OVERDUE_ORDERS, store)[OVERDUE_ORDERS].where(F.col("deadline") < moment(now))
+    on_time = F.expr("delivered_at <= deadline")
+    watched = upsert_stream(deadlines, target, OVERDUE_ORDERS, ["placed_order_id"], delete=on_time)
+    return watched.where(F.col("deadline") < moment(now))

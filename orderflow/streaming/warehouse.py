@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.joins import union_all
 from orderflow.plans.events import status_events
-from orderflow.plans.orders import box_contents, only_orders_of
+from orderflow.plans.orders import box_contents, narrowed_to
 from orderflow.quality.intake import typed_columns, with_broken_rules
 from orderflow.schema import IN_TRANSIT, ORDER_INTAKE
 from orderflow.sources.database import Database
-from orderflow.sources.scratch import staged
+from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Export
 from orderflow.streaming.runner import first_arrivals, run_stream, streaming_shop
 
@@ -28,9 +28,9 @@ def stream_intake_validation(spark: SparkSession, source: str, target: str | Non
 
     def store(database: Database, rows: DataFrame) -> None:
         verdicts = with_broken_rules(rows, shop).withColumn("verdict", F.get("broken_rules", 0)).drop("broken_rules")
-        with staged(spark, verdicts) as judged:
-            accepted = judged.where("verdict IS NULL").withColumns(typed_columns()).drop("verdict")
-            database.append_all({ACCEPTED_ROWS: accepted, REFUSED_ROWS: judged.where("verdict IS NOT NULL")})
+        judged = materialize(verdicts, "judged-intake")
+        accepted = judged.where("verdict IS NULL").withColumns(typed_columns()).drop("verdict")
+        database.append_all({ACCEPTED_ROWS: accepted, REFUSED_ROWS: judged.where("verdict IS NOT NULL")})
 
     database = run_stream(first_arrivals(intake, ORDER_INTAKE.columns), target, ACCEPTED_ROWS, store)
     identity = ["order_ref", "line_id", "received_at"]
@@ -44,9 +44,8 @@ def stream_pack_boxes(spark: SparkSession, source: str, target: str | None = Non
     departures = first_arrivals(status_events(streaming_shop(shop, "order_status"), IN_TRANSIT), ["order_id"])
 
     def store(database: Database, shipments: DataFrame) -> None:
-        boxes = box_contents(shipments, only_orders_of(shop, shipments))
-        database.append(
-            ISSUED_BOXES, boxes.selectExpr("delivery_id", "line_id", "order_id AS placed_order_id", "item_id", "quantity")
-        )
+        boxes = box_contents(shipments, narrowed_to(shop, shipments))
+        boxes = boxes.selectExpr("delivery_id", "line_id", "order_id AS placed_order_id", "item_id", "quantity")
+        database.append(ISSUED_BOXES, boxes)
 
     return run_stream(departures, target, ISSUED_BOXES, store)[ISSUED_BOXES]

@@ -13,7 +13,7 @@ import pytest
 from orderflow.mining.baskets import frequent_baskets, item_copurchase_rank
 from orderflow.mining.replacements import suggest_replacements
 from orderflow.operators.components import connected_components
-from orderflow.operators.cooccurrence import neighbour_counts, pair_counts
+from orderflow.operators.cooccurrence import Baskets, neighbour_counts, neighbour_sums, pair_counts
 from tests.support import bag, dicts, read_rows, write_export
 
 
@@ -54,7 +54,7 @@ def test_pair_counts_are_exact_with_bulk_baskets(mixed_baskets, min_count, bulk_
     baskets, members = mixed_baskets
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     expected = Counter((*pair, count) for pair, count in counts.items() if count >= min_count)
-    assert bag(pair_counts(members, min_count, bulk_size)) == expected
+    assert bag(pair_counts(Baskets(members, bulk_size), min_count)) == expected
 
 
 @pytest.mark.parametrize("bulk_size", [1, 6, 50, 100])
@@ -62,14 +62,25 @@ def test_neighbour_counts_are_exact_with_bulk_baskets(mixed_baskets, bulk_size):
     baskets, members = mixed_baskets
     baskets, members = baskets[:85] + baskets[86:], members.where("basket <> 85")
     neighbours = Counter(item for item, _ in {pair for basket in baskets for pair in permutations(basket, 2)})
-    assert bag(neighbour_counts(members, bulk_size)) == Counter(neighbours.items())
+    assert bag(neighbour_counts(Baskets(members, bulk_size))) == Counter(neighbours.items())
+
+
+@pytest.mark.parametrize("bulk_size", [1, 12, 200])
+def test_counts_and_sums_ignore_repeats_and_the_kind_of_basket(spark, mixed_baskets, bulk_size):
+    baskets, members = mixed_baskets
+    stored = Baskets(members.union(members), bulk_size)
+    assert stored.count() == len(baskets)
+    assert bag(stored.members()) == bag(members)
+    expected = {item: sum(sum(own) - item for own in baskets if item in own) for basket in baskets for item in basket}
+    values = spark.range(100).selectExpr("id AS item", "id AS value")
+    assert bag(neighbour_sums(stored, values)) == Counter(expected.items())
 
 
 def test_a_giant_basket_is_never_paired(spark):
     giant = spark.range(300_000).selectExpr("-1L AS basket", "id AS item")
-    members = giant.union(spark.range(4).selectExpr("id DIV 2 AS basket", "id % 2 AS item"))
-    assert bag(pair_counts(members, 3)) == {(0, 1, 3): 1}
-    assert bag(neighbour_counts(members).select("neighbour_count")) == {(299_999,): 300_000}
+    baskets = Baskets(giant.union(spark.range(4).selectExpr("id DIV 2 AS basket", "id % 2 AS item")))
+    assert bag(pair_counts(baskets, 3)) == {(0, 1, 3): 1}
+    assert bag(neighbour_counts(baskets).select("neighbour_count")) == {(299_999,): 300_000}
 
 
 def test_a_giant_basket_of_frequent_items_is_mined(spark, tmp_path):

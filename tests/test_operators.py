@@ -11,6 +11,7 @@ from orderflow.operators.integrity import (
     faulty_keys,
     missing_parents,
     missing_values,
+    orphans,
     require_sound,
 )
 from orderflow.operators.joins import key_filter, natural_join, skew_join
@@ -94,8 +95,9 @@ def test_every_kind_of_violation_is_found(spark):
     items = [{"unit_id": 2}, {"unit_id": 3}, {"unit_id": 3, "item_name": None}, {"unit_id": None}]
     shop = {name: spark.createDataFrame(arrow_table(name, rows)) for name, rows in [("unit", units), ("item", items)]}
 
-    assert tuples(faulty_keys(shop, [UNIT, ITEM])) == [(1, "unit", 2), (None, "unit", 1)]
-    assert tuples(missing_parents(shop, [ITEM])) == [(3, "item", "unit_id", 2)]
+    assert tuples(faulty_keys(shop, [UNIT, ITEM])) == [("unit", "id", 1, 2), ("unit", "id", None, 1)]
+    assert tuples(missing_parents(shop, ITEM, ITEM["unit_id"])) == [("item", "unit_id", 3, 2)]
+    assert tuples(orphans(shop, [UNIT, ITEM])) == [("item", "unit_id", 3, 2), ("item", "unit_id", 3, 3)]
     nulls = missing_values(shop["item"], ["item_name", "unit_id"])
     assert tuples(nulls.select("id", "column_name")) == [(3, "item_name"), (4, "unit_id")]
     assert tuples(count_faults(shop, [UNIT, ITEM])) == [("item", 4, 0, 2, 2, 0, False), ("unit", 4, 3, 1, 0, 1, False)]
