@@ -2,12 +2,17 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import DataFrame, SparkSession
+
 from orderflow.jobs import JOBS
 from orderflow.session import build_session
+from orderflow.sources.scratch import scratch_scope
+from orderflow.sources.shop import open_shop, register_views
 
 # How an option's text is read, and what the help calls it, by the type of the job's parameter.
 READERS = {
@@ -20,11 +25,20 @@ READERS = {
 }
 
 
+def sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement over the source's tables."""
+    register_views(open_shop(spark, source))
+    return spark.sql(statement)
+
+
+COMMANDS = {**JOBS, "sql": sql}
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job, with an option for each of its optional parameters."""
+    """One command per job, with an argument for each of its parameters."""
     parser = argparse.ArgumentParser(prog="orderflow", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="<job>")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -34,20 +48,35 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("source", help="folder with the shop's tables or pool files")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
-            reader, metavar = READERS[kind]
-            flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, type=reader, metavar=metavar, default=parameter.default, help="default: %(default)s")
+            _add_parameter(command, parameter)
         command.add_argument("--output", metavar="PATH", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="otherwise, rows to print (default: 20)")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, store or print its result, and remove the intermediate tables that it wrote."""
     arguments = vars(build_parser().parse_args(argv))
     name, output, rows_to_show = (arguments.pop(key) for key in ("job", "output", "show"))
-    result = JOBS[name](build_session(), **arguments)
-    if output:
-        result.write.parquet(output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("orderflow").setLevel(logging.INFO)
+
+    spark = build_session()
+    with scratch_scope(spark):
+        result = COMMANDS[name](spark, **arguments)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(rows_to_show, truncate=40)
+
+
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
+    flag = f"--{parameter.name.replace('_', '-')}"
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name)
+    elif kind is bool:
+        command.add_argument(flag, action="store_true")
     else:
-        result.show(rows_to_show, truncate=40)
+        reader, metavar = READERS[kind]
+        command.add_argument(flag, type=reader, metavar=metavar, default=parameter.default, help="default: %(default)s")

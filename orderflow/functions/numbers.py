@@ -56,7 +56,9 @@ def multiset_fingerprint(*columns: Column | str) -> Column:
 
     It sums two independent 64-bit hashes, so different groups collide with a chance near 2^-128.
     """
-    return F.struct(*[wide_sum(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("high", "low")])
+    # The hash skips nulls, so their places are hashed as well.
+    values = [*columns, *map(F.isnull, columns)]
+    return F.struct(*[wide_sum(F.xxhash64(F.lit(half), *values)).alias(half) for half in ("high", "low")])
 
 
 def share_of(count: int, fraction: float | Decimal) -> int:

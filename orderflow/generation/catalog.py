@@ -14,6 +14,7 @@ from orderflow.schema import BRAND_POOL, ITEM, PRODUCT_POOL, UNIT
 from orderflow.sources.database import Database
 from orderflow.sources.shop import Source, open_shop
 
+# The range of generated unit prices.
 LOWEST_PRICE, HIGHEST_PRICE = 0.1, 100.0
 
 
@@ -26,7 +27,10 @@ def make_catalog(ids: DataFrame, pools: Pools, seed: int) -> dict[str, DataFrame
 
     brands = pools[BRAND_POOL].withColumnRenamed("name", "brand")
     items = sample_uniform(items, brands, dice.uniform("brand"), pools.size(BRAND_POOL))
-    details = {"item_name": F.concat_ws(" ", "product", "brand"), "price": dice.between("price", LOWEST_PRICE, HIGHEST_PRICE)}
+    details = {
+        "item_name": F.concat_ws(" ", "product", "brand"),
+        "price": dice.between("price", LOWEST_PRICE, HIGHEST_PRICE),
+    }
     return {ITEM.name: ITEM.conform(items.withColumns(details)), UNIT.name: UNIT.conform(units)}
 
 

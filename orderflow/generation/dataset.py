@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderflow.defaults import NOW, SEED
 from orderflow.generation.catalog import make_catalog
+from orderflow.generation.flaws import flawed_tables
 from orderflow.generation.lines import MEAN_UNITS, make_order_lines, make_unit_budgets
 from orderflow.generation.orders import make_orders, make_status_history
 from orderflow.generation.people import make_customers, make_employees, store_customers
@@ -19,7 +20,7 @@ from orderflow.operators.joins import union_all
 from orderflow.operators.numbering import id_range
 from orderflow.operators.sampling import POSITION
 from orderflow.parallel import run_together
-from orderflow.plans.orders import deliveries, order_totals, orders
+from orderflow.plans.orders import order_overview
 from orderflow.reports.publish import store_reports
 from orderflow.schema import (
     BUSINESS_TABLES,
@@ -38,7 +39,7 @@ from orderflow.schema import (
     Table,
 )
 from orderflow.sources.database import Database
-from orderflow.sources.shop import Shop, Source, open_shop
+from orderflow.sources.shop import Source, open_shop
 
 EMPLOYEES = 10
 ORDERS_PER_CUSTOMER = 8
@@ -105,15 +106,20 @@ def generate_dataset(
     mean_units: int = MEAN_UNITS,
     seed: int = SEED,
     now: datetime = NOW,
+    flawed: bool = False,
 ) -> DataFrame:
     """Build a shop from the source's pools and publish it in `target`: all tables or, on any failure, none.
 
-    A size that is not given is that of the source's own table. Returns `order_overview` of the new shop.
+    A size that is not given is that of the source's own table. A `flawed` shop has repeated
+    statuses, shifted employee columns and no couriers. Returns one row per stored order, with its
+    units and its numbers of events, deliveries, lines and boxes.
     """
     shop, database = open_shop(spark, source), Database(spark, target)
     wanted = {"customer": customers, "placed_order": orders, "item": items}
     sizes = Sizes(*[shop[name].count() if size is None else size for name, size in wanted.items()], mean_units)
     build_dataset(database, Pools(spark, source), sizes, seed, now)
+    if flawed:
+        database.replace_all(flawed_tables(database, now))
     database.publish()
     return order_overview(database)
 
@@ -143,27 +149,6 @@ def generate_and_report(
     reports = store_reports(database, database)
     database.publish()
 
-    names = dict.fromkeys(["user_name", "city_name", "item_name"], "entity_name")
-    rows = union_all(report.withColumnsRenamed(names).withColumn("report", F.lit(name)) for name, report in reports.items())
-    return rows.selectExpr("report", "id AS entity_id", "entity_name", "dispatch_time_us")
-
-
-def order_overview(shop: Shop) -> DataFrame:
-    """Per order: its customer's sign-up, its units, and how many events, deliveries, lines and boxes it has."""
-    events = shop["order_status"].groupBy(F.col("placed_order_id").alias("order_id")).agg(F.count("*").alias("event_count"))
-    shipments = (
-        deliveries(shop)
-        .join(shop["box"].groupBy("delivery_id").count(), "delivery_id", "left")
-        .groupBy("order_id")
-        .agg(F.count("*").alias("delivery_count"), F.sum("count").alias("box_count"))
-    )
-    counts = ["event_count", "delivery_count", "line_count", "units", "box_count"]
-    return (
-        orders(shop)
-        .join(shop["customer"].selectExpr("id AS customer_id", "time_inserted"), "customer_id")
-        .join(events, "order_id", "left")
-        .join(shipments, "order_id", "left")
-        .join(order_totals(shop).withColumn("units", F.col("units").cast("bigint")), "order_id", "left")
-        .fillna(0, counts)
-        .select("order_id", "customer_id", "time_inserted", "time_placed", *counts)
-    )
+    renames = dict.fromkeys(["user_name", "city_name", "item_name"], "entity_name")
+    parts = [rows.withColumnsRenamed(renames).withColumn("report", F.lit(name)) for name, rows in reports.items()]
+    return union_all(parts).selectExpr("report", "id AS entity_id", "entity_name", "dispatch_time_us")

@@ -23,10 +23,10 @@ LOWEST_RATE, HIGHEST_RATE = 100, 900
 PRICE_PENALTY = 0.003
 
 
-def with_order_rate(customers: DataFrame, seed: int) -> DataFrame:
-    """Add a uniform placed_orders_rate for each id. The lower it is, the more the customer orders."""
-    rate = Dice(seed, "customer", "id").between("order rate", LOWEST_RATE, HIGHEST_RATE)
-    return customers.withColumn("placed_orders_rate", rate)
+def with_order_rate(rows: DataFrame, seed: int, customer_id: str = "id") -> DataFrame:
+    """Add each customer's own uniform placed_orders_rate. The lower it is, the more the customer orders."""
+    rate = Dice(seed, "customer", customer_id).between("order rate", LOWEST_RATE, HIGHEST_RATE)
+    return rows.withColumn("placed_orders_rate", rate)
 
 
 def draw_customers(rows: DataFrame, customers: DataFrame, dice: Dice) -> DataFrame:
@@ -43,7 +43,8 @@ def draw_items(rows: DataFrame, items: DataFrame, dice: Dice) -> DataFrame:
 
 def draw_employees(rows: DataFrame, employees: DataFrame, dice: Dice, name: str = "employee_id") -> DataFrame:
     """Add the id of any one of `employees`; null if there are none."""
-    return sample_uniform(rows, numbered_pool(employees.select(F.col("id").alias(name)), [name]), dice.uniform("employee"))
+    pool = numbered_pool(employees.select(F.col("id").alias(name)), [name])
+    return sample_uniform(rows, pool, dice.uniform("employee"))
 
 
 def sample_cities_by_population(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:

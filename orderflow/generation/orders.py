@@ -53,9 +53,11 @@ def make_status_history(orders: DataFrame, catalog: DataFrame, seed: int, now: d
     for status, longest_delay in LONGEST_DELAYS.items():
         times.append(jitter(times[-1], longest_delay, dice.uniform(status)))
 
-    histories = orders.select(F.col("id").alias("placed_order_id"), F.slice(F.array(times), 1, stages).alias("status_time"))
+    history = F.slice(F.array(times), 1, stages)
+    histories = orders.select(F.col("id").alias("placed_order_id"), history.alias("status_time"))
     events = explode_numbered(histories, ["placed_order_id"], "status_time", index="stage")
-    events = lookup_first(events.withColumn("status_name", F.element_at(F.lit(list(LIFE_CYCLE)), F.col("stage"))), catalog, "status_name")
+    events = events.withColumn("status_name", F.element_at(F.lit(list(LIFE_CYCLE)), F.col("stage")))
+    events = lookup_first(events, catalog, "status_name")
     return events.selectExpr("id", "placed_order_id", "status_name", "match.id AS status_catalog_id", "status_time")
 
 
@@ -71,8 +73,8 @@ def generate_orders(
     shop = open_shop(spark, source)
     ids = id_range(spark, shop[PLACED_ORDER.name].count() if count is None else count)
     orders = make_orders(ids, with_order_rate(shop["customer"], seed), seed, now)
-    publish_table(PLACED_ORDER.conform(orders), target, PLACED_ORDER.name)
-    return orders
+    stored = publish_table(PLACED_ORDER.conform(orders), target, PLACED_ORDER.name)
+    return with_order_rate(stored, seed, "customer_id").select(orders.columns)
 
 
 def generate_status_history(

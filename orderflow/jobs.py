@@ -1,27 +1,10 @@
-"""All jobs by name. A job is a public function of the packages below that begins with (spark, source)."""
+"""All jobs by name.
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable, Iterator
+A job takes a session, a source and optional settings, and returns a DataFrame. The packages below
+export their jobs and nothing else.
+"""
 
-from pyspark.sql import DataFrame
+from orderflow import generation, learning, loading, maintenance, mining, quality, reports, streaming
 
-JOB_PACKAGES = ("loading", "generation", "reports", "quality", "maintenance", "streaming", "mining", "learning")
-
-
-def _jobs_in(package_name: str) -> Iterator[Callable[..., DataFrame]]:
-    package = importlib.import_module(f"orderflow.{package_name}")
-    for found in pkgutil.iter_modules(package.__path__, prefix=f"{package.__name__}."):
-        for name, function in vars(importlib.import_module(found.name)).items():
-            is_public = inspect.isfunction(function) and function.__module__ == found.name and not name.startswith("_")
-            if is_public and _required_parameters(function) == ["spark", "source"]:
-                yield function
-
-
-def _required_parameters(function: Callable) -> list[str]:
-    parameters = inspect.signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-
-
-JOBS = {job.__name__: job for package_name in JOB_PACKAGES for job in _jobs_in(package_name)}
+PACKAGES = (loading, generation, reports, quality, maintenance, streaming, mining, learning)
+JOBS = {name: getattr(package, name) for package in PACKAGES for name in package.__all__}

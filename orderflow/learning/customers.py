@@ -25,7 +25,8 @@ def predict_customer_return(
     """
     headers = orders(open_shop(spark, source))
     pace = F.expr("past_orders / (days_known + 7)")
-    signals = ["past_orders", "last_month", "last_quarter", "days_silent", "days_known", pace, pace * F.col("days_silent")]
+    skipped = pace * F.col("days_silent")
+    signals = ["past_orders", "last_month", "last_quarter", "days_silent", "days_known", pace, skipped]
     earlier = materialize(_habits(headers, cutoff - horizon, horizon), "habits")
     probability = fit_logistic(earlier, [F.log1p(signal) for signal in signals], F.col("ordered_again"))
     return _habits(headers, cutoff, horizon).select(

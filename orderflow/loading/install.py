@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.loading.dimensions import cities_from_pool
-from orderflow.loading.pools import pool_lines
+from orderflow.loading.pools import pool_files
 from orderflow.operators.joins import union_all
 from orderflow.parallel import run_together
-from orderflow.schema import BUSINESS_TABLES, CITY, CITY_POOL, LIFE_CYCLE, ORDER_RATES, POOLS, STATUS_CATALOG
+from orderflow.schema import BUSINESS_TABLES, CITY, CITY_POOL, LIFE_CYCLE, ORDER_RATES, POOL_LINE, POOLS, STATUS_CATALOG
 from orderflow.sources.database import Database
 from orderflow.sources.delimited import DelimitedFiles
 from orderflow.sources.shop import Source
@@ -22,11 +22,15 @@ def status_catalog(spark: SparkSession) -> DataFrame:
 
 
 def install(database: Database, files: DelimitedFiles) -> None:
-    """Recreate all tables empty, then fill the pools, the cities and the status catalog."""
+    """Recreate all tables empty, then fill the pools, the cities and the status catalog.
+
+    The files' lines are kept too, which makes the database a source for the jobs that draw from the pools.
+    """
+    database.drop_all()
     for table in DATABASE_TABLES:
         database.recreate(table.name, table.schema)
     contents = {table.name: files.table(table).select(table.columns) for table in POOLS}
-    contents[STATUS_CATALOG.name] = status_catalog(database.spark)
+    contents |= {STATUS_CATALOG.name: status_catalog(database.spark), POOL_LINE.name: files.lines}
     run_together(
         database.spark,
         lambda: database.append(CITY.name, cities_from_pool(files.table(CITY_POOL))),
@@ -39,7 +43,7 @@ def install_shop_database(spark: SparkSession, source: Source, target: str | Non
 
     Returns each table's row count and, for the pools, how many files were loaded and refused.
     """
-    database, files = Database(spark, target), DelimitedFiles(pool_lines(spark, source), POOLS)
+    database, files = Database(spark, target), pool_files(spark, source)
     install(database, files)
     database.publish()
 

@@ -5,7 +5,7 @@ a bad line is refused whole. A pool is the records of its other files, repeats i
 order of file name and line number.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from orderflow.operators.sampling import POSITION
 from orderflow.schema import BRAND_POOL, POOL_LINE, POOLS, Table
 from orderflow.sources.database import Database, publish_table
 from orderflow.sources.delimited import DelimitedFiles, read_lines, typed_fields
-from orderflow.sources.shop import Source, open_shop
+from orderflow.sources.shop import Export, Source, open_shop
 
 ORIGIN = ["file_name", "line_no"]
 
@@ -25,7 +25,7 @@ class Pools:
     """Some pools, loaded and numbered together to be drawn from. Raises `ValueError` if one is empty."""
 
     def __init__(self, spark: SparkSession, source: Source, tables: Sequence[Table] = POOLS):
-        self.files = DelimitedFiles(pool_lines(spark, source), tables)
+        self.files = pool_files(spark, source, tables)
         self._records = number_rows(self.files.records(), ORIGIN, "record_no")
         extents = self._records.groupBy("table_name").agg(F.min("record_no"), F.max("record_no"))
         self._extents = {name: range(first, last + 1) for name, first, last in extents.collect()}
@@ -33,6 +33,7 @@ class Pools:
             raise ValueError(f"Nothing to draw from the pools {', '.join(empty)}")
 
     def size(self, table: Table) -> int:
+        """The number of records in a pool."""
         return len(self._extents[table.name])
 
     def __getitem__(self, table: Table) -> DataFrame:
@@ -42,21 +43,22 @@ class Pools:
         return own.withColumns({POSITION: position, **typed_fields(table)}).select(POSITION, *table.columns)
 
 
-def pool_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The numbered lines of the source's pool files."""
+def pool_files(spark: SparkSession, source: Source, tables: Sequence[Table] = POOLS) -> DelimitedFiles:
+    """The source's files of some pools."""
     shop = open_shop(spark, source)
-    return shop[POOL_LINE.name] if isinstance(source, Mapping) or POOL_LINE.name in shop else read_lines(spark, source)
+    has_plain_files = isinstance(shop, Export) and POOL_LINE.name not in shop
+    return DelimitedFiles(read_lines(spark, shop.folder, tables) if has_plain_files else shop[POOL_LINE.name], tables)
 
 
 def pool_records(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """One pool's typed records with the file_name and line_no they come from."""
-    return DelimitedFiles(pool_lines(spark, source), [table]).table(table)
+    return pool_files(spark, source, [table]).table(table)
 
 
 def load_pool_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load each comma-separated pool into a typed table of `target`, and return all their records side by side."""
     tables = [table for table in POOLS if table.delimiter == ","]
-    files, database = DelimitedFiles(pool_lines(spark, source), tables), Database(spark, target)
+    files, database = pool_files(spark, source, tables), Database(spark, target)
     database.replace_all({table.name: files.table(table) for table in tables})
     database.publish()
     records = union_all(
@@ -75,4 +77,4 @@ def load_brand_files(spark: SparkSession, source: Source, target: str | None = N
 
 def quarantine_pool_lines(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store and return every line that stops a pool file from loading, with the first rule it breaks."""
-    return publish_table(DelimitedFiles(pool_lines(spark, source), POOLS).bad_lines(), target, "refused_pool_lines")
+    return publish_table(pool_files(spark, source).bad_lines(), target, "refused_pool_lines")

@@ -7,7 +7,8 @@ from orderflow.functions.labels import all_labels
 from orderflow.functions.numbers import multiset_fingerprint
 from orderflow.operators.joins import skew_join
 from orderflow.operators.numbering import next_id, number_rows
-from orderflow.quality.intake import line_id_usage, typed_columns, with_broken_rules
+from orderflow.parallel import run_together
+from orderflow.quality.intake import distinct_rows, line_id_usage, typed_columns, with_broken_rules
 from orderflow.schema import ORDER_INTAKE, ORDER_ITEM, PLACED_ORDER
 from orderflow.sources.database import Database
 from orderflow.sources.scratch import materialize
@@ -25,8 +26,11 @@ def insert_checked_orders(spark: SparkSession, source: Source, target: str | Non
     so running again stores nothing twice.
     """
     shop = open_shop(spark, source)
-    database = working_copy(spark, shop, target, PLACED_ORDER, ORDER_ITEM)
-    intake = shop[ORDER_INTAKE.name]
+    database, intake = run_together(
+        spark,
+        lambda: working_copy(spark, shop, target, PLACED_ORDER, ORDER_ITEM),
+        lambda: materialize(distinct_rows(shop[ORDER_INTAKE.name]), "distinct-intake"),
+    )
     high, low = intake.agg(multiset_fingerprint(*ORDER_INTAKE.columns)).first()[0]
     batch = f"intake {high} {low}"
     if batch not in database.marks:
@@ -40,28 +44,32 @@ def insert_checked_orders(spark: SparkSession, source: Source, target: str | Non
 
 
 def _judge(intake: DataFrame, shop: Shop, stored_lines: DataFrame) -> DataFrame:
-    """The distinct rows with all their broken_rules, the key rule included."""
-    clashes = (
-        line_id_usage(intake, stored_lines).where("taken OR distinct_rows > 1").selectExpr("line_id", "true AS clashes")
-    )
-    rows = skew_join(with_broken_rules(intake.distinct(), shop), clashes, "line_id", "left")
-    broken_rules = F.concat("broken_rules", all_labels({"key": F.col("clashes")}))
+    """The `distinct_rows` of the intake with all their broken_rules, the key rule included."""
+    clashes = line_id_usage(intake, stored_lines).where("taken OR distinct_rows > 1")
+    rows = skew_join(with_broken_rules(intake, shop), clashes.selectExpr("line_id", "true AS clash"), "line_id", "left")
+    broken_rules = F.concat("broken_rules", all_labels({"key": F.col("clash")}))
     return materialize(rows.select(*ORDER_INTAKE.columns, broken_rules.alias("broken_rules")), "judged-intake")
 
 
 def _store(database: Database, judged: DataFrame) -> None:
+    """Append the headers and lines of the orders without a fault, and the rows of the others to the quarantine."""
     typed = judged.withColumns(typed_columns())
+    faults = F.array_size("broken_rules")
     sound_orders = (
         typed.groupBy("order_ref")
-        .agg(F.max(F.array_size("broken_rules")).alias("faults"), F.min_by(F.struct(HEADER), "line_id").alias("header"))
+        .agg(F.max(faults).alias("faults"), F.min_by(F.struct(HEADER), "line_id").alias("header"))
         .where("faults = 0")
         .select("order_ref", "header.*")
     )
     headers = number_rows(sound_orders, ["order_ref"], "id", next_id(database[PLACED_ORDER.name]))
     order_ids = headers.selectExpr("order_ref", "id AS placed_order_id")
     lines = skew_join(typed.withColumnRenamed("line_id", "id"), order_ids, "order_ref")
-    reasons = F.when(F.array_size("broken_rules") > 0, F.col("broken_rules")).otherwise(F.lit(["rest_of_order"]))
-    refused = skew_join(judged, order_ids, "order_ref", "left_anti").select(*ORDER_INTAKE.columns, reasons.alias("reasons"))
+    refused = skew_join(judged, order_ids, "order_ref", "left_anti")
+    reasons = F.when(faults > 0, F.col("broken_rules")).otherwise(F.lit(["rest_of_order"]))
     database.append_all(
-        {PLACED_ORDER.name: PLACED_ORDER.conform(headers), ORDER_ITEM.name: ORDER_ITEM.conform(lines), QUARANTINE: refused}
+        {
+            PLACED_ORDER.name: PLACED_ORDER.conform(headers),
+            ORDER_ITEM.name: ORDER_ITEM.conform(lines),
+            QUARANTINE: refused.select(*ORDER_INTAKE.columns, reasons.alias("reasons")),
+        }
     )

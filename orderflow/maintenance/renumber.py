@@ -15,10 +15,12 @@ def renumber_orders(spark: SparkSession, source: Source, target: str | None = No
     """Store copies of the orders, numbered from 1 by time, and of their lines, numbered from 1 by order.
 
     Lines of missing orders are left out. Returns old and new ids: one row per line, and one for
-    each order without lines. Events and deliveries keep the old order ids, so `target` should
-    not be the source itself.
+    each order without lines. `target` cannot be the source itself, whose events and deliveries
+    would be left with the old order ids.
     """
     shop, database = open_shop(spark, source), Database(spark, target)
+    if isinstance(shop, Database) and shop.folder == database.folder:
+        raise ValueError("Orders cannot be renumbered in place")
     headers = shop[PLACED_ORDER.name].withColumnRenamed("id", "old_order_id")
     headers = number_rows(headers, ["time_placed", "old_order_id"], "new_order_id")
     order_ids = headers.select("old_order_id", "new_order_id")

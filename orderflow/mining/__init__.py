@@ -1 +1,13 @@
 """Structure that no table states: linked accounts, items bought together, and items that can replace each other."""
+
+from orderflow.mining.accounts import link_duplicate_accounts
+from orderflow.mining.baskets import frequent_baskets, item_copurchase_rank, item_pair_affinity
+from orderflow.mining.replacements import suggest_replacements
+
+__all__ = [
+    "frequent_baskets",
+    "item_copurchase_rank",
+    "item_pair_affinity",
+    "link_duplicate_accounts",
+    "suggest_replacements",
+]

@@ -4,12 +4,13 @@ Items of one unit with a word of their names in common form a *shelf*; so does t
 last resort. A replacement scores from 0 to 1 on the best shelf that it shares with the item:
 
 - rarity: the fewer items a shelf has, the more its word says about them;
+- focus: a product's name goes with one unit, whereas a brand or an adjective is spread over many;
 - exclusivity: alternatives are bought instead of each other, so a shelf whose items turn up in the
   same baskets holds complements and counts for less;
-- closeness: the nearer the two prices, the better.
+- closeness: the nearer the two prices, the better, though the kind of item matters more.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.cooccurrence import Baskets
@@ -23,6 +24,8 @@ from orderflow.sources.shop import Source, open_shop
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 ANY_WORD = ""
+# The most that a difference in price can take off a score.
+PRICE_WEIGHT = 0.25
 
 
 def suggest_replacements(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
@@ -73,20 +76,17 @@ def _nearest_in_price(stock: DataFrame, k: int) -> DataFrame:
         nearby.join(offers, ["shelf", "place"])
         .where("item <> replacement_id")
         .withColumn("price_difference", F.expr("other_price - price"))
-        .withColumn("closeness", 1 - F.coalesce(gap, F.lit(0.0)))
+        .withColumn("closeness", 1 - PRICE_WEIGHT * F.coalesce(gap, F.lit(0.0)))
         .selectExpr("shelf", "word", "item AS item_id", "replacement_id", "price_difference", "closeness")
     )
 
 
 def _shelf_weights(stock: DataFrame, baskets: Baskets, catalog_size: int) -> DataFrame:
-    """Rarity times exclusivity for every shelf that sells."""
-    rarity = F.log1p(F.lit(catalog_size) / F.count("*")) / F.log1p(F.lit(catalog_size))
-    exclusivity = F.count_distinct("basket") / F.count("*")
-    return materialize(
-        skew_join(baskets.members(), stock.select("item", "shelf"), "item")
-        .groupBy("shelf")
-        .agg(exclusivity.alias("exclusivity"))
-        .join(stock.groupBy("shelf").agg(rarity.alias("rarity")), "shelf")
-        .selectExpr("shelf", "rarity * exclusivity AS weight"),
-        "shelf-weights",
-    )
+    """Rarity times focus times exclusivity for every shelf that sells."""
+    rarity = F.log1p(catalog_size / F.col("count")) / F.log1p(F.lit(catalog_size))
+    focus = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    in_catalog = stock.groupBy("shelf", "word").count().select("shelf", (rarity * focus).alias("weight"))
+    purchases = skew_join(baskets.members(), stock.select("item", "shelf"), "item")
+    in_baskets = purchases.groupBy("shelf").agg((F.count_distinct("basket") / F.count("*")).alias("exclusivity"))
+    weights = in_catalog.join(in_baskets, "shelf").selectExpr("shelf", "weight * exclusivity AS weight")
+    return materialize(weights, "shelf-weights")

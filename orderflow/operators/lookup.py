@@ -11,6 +11,8 @@ from orderflow.operators.numbering import next_id, number_rows
 
 
 class Resolution(NamedTuple):
+    """The outcome of `get_or_create`."""
+
     rows: DataFrame
     created: DataFrame
 
@@ -35,7 +37,8 @@ def get_or_create(
     candidates = rows if creatable is None else rows.where(creatable)
     first_seen = candidates.dropna(subset=key).groupBy(key).agg(F.min(F.struct(*order_by)).alias("first_seen"))
     first_new_id = next_id(table)
-    created = number_rows(first_seen.join(table, key, "left_anti"), ["first_seen"], "id", first_new_id).select("id", key)
+    unknown = first_seen.join(table, key, "left_anti")
+    created = number_rows(unknown, ["first_seen"], "id", first_new_id).select("id", key)
     resolved = lookup_first(rows, table.select("id", key).unionByName(created), key)
     is_new = F.coalesce(F.col("match.id") >= first_new_id, F.lit(False))
     return Resolution(resolved.select(*rows.columns, F.col("match.id").alias(id_name), is_new.alias("is_new")), created)

@@ -89,3 +89,23 @@ def box_contents(shipments: DataFrame, shop: Shop) -> DataFrame:
     shipments = skew_join(shipments, orders(shop).select("order_id"), "order_id")
     loads = skew_join(deliveries(shop).select("order_id", "delivery_id"), shipments, "order_id")
     return skew_join(order_lines(shop), loads, "order_id")
+
+
+def order_overview(shop: Shop) -> DataFrame:
+    """Per order: its customer's sign-up, its whole units, and how many events, deliveries, lines and boxes it has."""
+    events = status_events(shop).groupBy("order_id").agg(F.count("*").alias("event_count"))
+    shipments = (
+        deliveries(shop)
+        .join(shop["box"].groupBy("delivery_id").count(), "delivery_id", "left")
+        .groupBy("order_id")
+        .agg(F.count("*").alias("delivery_count"), F.sum("count").alias("box_count"))
+    )
+    counts = ["event_count", "delivery_count", "line_count", "units", "box_count"]
+    return (
+        skew_join(orders(shop), shop["customer"].selectExpr("id AS customer_id", "time_inserted"), "customer_id")
+        .join(events, "order_id", "left")
+        .join(shipments, "order_id", "left")
+        .join(order_totals(shop).withColumn("units", F.col("units").cast("bigint")), "order_id", "left")
+        .fillna(0, counts)
+        .select("order_id", "customer_id", "time_inserted", "time_placed", *counts)
+    )

@@ -1 +1,24 @@
 """Finding rows that break the schema's constraints or contradict each other."""
+
+from orderflow.quality.constraints import audit_shop_constraints, check_foreign_keys
+from orderflow.quality.intake import check_primary_keys, check_required_columns, check_type_bounds
+from orderflow.quality.orders import (
+    audit_line_prices,
+    audit_order_headers,
+    audit_status_histories,
+    find_double_orders,
+    reconcile_deliveries,
+)
+
+__all__ = [
+    "audit_line_prices",
+    "audit_order_headers",
+    "audit_shop_constraints",
+    "audit_status_histories",
+    "check_foreign_keys",
+    "check_primary_keys",
+    "check_required_columns",
+    "check_type_bounds",
+    "find_double_orders",
+    "reconcile_deliveries",
+]

@@ -40,13 +40,16 @@ def with_broken_rules(rows: DataFrame, shop: Shop) -> DataFrame:
     return linked.select(*rows.columns, all_labels(rules).alias("broken_rules"))
 
 
+def distinct_rows(intake: DataFrame) -> DataFrame:
+    """Each different incoming row once, with its number of copies."""
+    return intake.groupBy(ORDER_INTAKE.columns).agg(F.count("*").alias("copies"))
+
+
 def line_id_usage(rows: DataFrame, stored_lines: DataFrame) -> DataFrame:
-    """Per incoming line_id: its row_count, how many distinct_rows those are, and whether the id is taken."""
+    """Per line_id in `distinct_rows`: its row_count, how many distinct_rows those are, and whether the id is taken."""
     return (
-        rows.groupBy(ORDER_INTAKE.columns)
-        .count()
-        .groupBy("line_id")
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        rows.groupBy("line_id")
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .join(stored_lines.selectExpr("id AS line_id", "true AS taken"), "line_id", "left")
         .fillna(False, "taken")
     )
@@ -60,7 +63,7 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
         "repeated": F.expr("line_id IS NOT NULL AND row_count > 1"),
         "taken": F.col("taken"),
     }
-    usage = line_id_usage(shop["order_intake"], shop["order_item"])
+    usage = line_id_usage(distinct_rows(shop["order_intake"]), shop["order_item"])
     return usage.select("line_id", F.explode(all_labels(faults)).alias("fault"), "row_count", "distinct_rows")
 
 

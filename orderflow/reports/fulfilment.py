@@ -78,7 +78,8 @@ def weekly_status_funnel(spark: SparkSession, source: Source) -> DataFrame:
     for status, stage in STAGE_NAMES.items():
         reached = F.count(f"{stage}_at")
         wait = rounded_mean(wide_sum(micros_between("time_placed", f"{stage}_at")), reached)
-        stages.append(F.struct(F.lit(status).alias("status_name"), reached.alias("reached_count"), wait.alias("mean_wait_us")))
+        figures = F.lit(status).alias("status_name"), reached.alias("reached_count"), wait.alias("mean_wait_us")
+        stages.append(F.struct(*figures))
     return (
         orders(shop)
         .join(milestones(shop, *LIFE_CYCLE), "order_id", "left")
@@ -166,7 +167,7 @@ def grades_by_lateness(spark: SparkSession, source: Source) -> DataFrame:
     delay = micros_between("delivery_time_planned", "delivery_time_actual")
     last_delays = (
         deliveries(shop)
-        .dropna(subset="delivery_time_actual")
+        .where("delivery_time_actual IS NOT NULL")
         .groupBy("order_id")
         .agg(F.max_by(delay, F.struct("delivery_time_actual", "delivery_id")).alias("delay_us"))
     )

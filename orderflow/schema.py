@@ -47,14 +47,17 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return [field.name for field in self.fields]
 
     @property
     def schema(self) -> T.StructType:
+        """The schema to read the table with. All columns are nullable, as they are in any file."""
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])
 
     @property
     def foreign_keys(self) -> list[Field]:
+        """The fields that refer to another table."""
         return [field for field in self.fields if field.parent]
 
     def conform(self, rows: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from orderflow.sources.scratch import new_folder
 VERSIONS = "_versions"
 VERSION_FILE = re.compile(r"(\d+)\.json")
 DELETED = "_deleted"
+EMPTIED_IN = "emptied in"
 MAX_CHANGE_SETS = 16
 
 log = logging.getLogger(__name__)
@@ -87,8 +88,8 @@ class Database(Mapping[str, DataFrame]):
         self._tables[name] = StoredTable(schema.jsonValue())
 
     def drop_all(self) -> None:
-        """Drop all tables and marks."""
-        self._tables, self.marks = {}, {}
+        """Drop all tables and marks, and make streams start over."""
+        self._tables, self.marks = {}, {EMPTIED_IN: self.next_version}
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -133,6 +134,10 @@ class Database(Mapping[str, DataFrame]):
         self.version += 1
         log.info("Published version %d of %s", self.version, self.folder)
 
+    def stream_folder(self, name: str) -> str:
+        """Where a stream that feeds this database keeps its checkpoint."""
+        return f"{self.folder}/_streams/{name}-{self.marks.get(EMPTIED_IN, 0)}"
+
     def unused_folders(self) -> list[str]:
         """The tables' folders that only older versions or stopped jobs wrote. They can go once no job is running."""
         used = {path for stored in self._tables.values() for path in stored.parts + stored.changes}

@@ -26,17 +26,19 @@ QUOTE = '"'
 HEADER_LINE = 1
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files below `folder`: file_name (relative to it), line_no (from 1) and line_text.
+def read_lines(spark: SparkSession, folder: str, tables: Sequence[Table]) -> DataFrame:
+    """The lines of the tables' files below `folder`: file_name (relative to it), line_no (from 1) and line_text.
 
     Large files are read in blocks by many tasks. A line's number is its place in its block plus
     the lines of the blocks before it.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    present = set(files.list_names(spark, folder)) & {table.name for table in tables}
+    if not present:
+        raise FileNotFoundError(f"{folder} has none of the folders {', '.join(table.name for table in tables)}")
+    text = spark.read.text([f"{folder}/{name}" for name in sorted(present)], recursiveFileLookup=True)
     lines = materialize(
         text.select(
-            F.regexp_replace(path, rf"\A[^/]*/+(?:[^/]+/){{{files.depth(spark, folder)}}}", "").alias("file_name"),
+            _path_below(files.depth(spark, folder)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
@@ -59,7 +61,8 @@ class DelimitedFiles:
 
     def __init__(self, lines: DataFrame, tables: Sequence[Table]):
         owners = {table.name: _belongs_to(table) for table in tables}
-        lines = lines.where(any_of(owners.values())).withColumn("table_name", first_label(owners))
+        self.lines = lines.where(any_of(owners.values()))
+        lines = self.lines.withColumn("table_name", first_label(owners))
 
         delimiters = {table.delimiter: [t.name for t in tables if t.delimiter == table.delimiter] for table in tables}
         fields = F.coalesce(*[F.when(F.col("table_name").isin(names), _split(d)) for d, names in delimiters.items()])
@@ -69,21 +72,21 @@ class DelimitedFiles:
         self._values = [f"field_{index}" for index in range(max(len(table.fields) for table in tables))]
         lines = lines.withColumns({name: _unquote(F.get("fields", index)) for index, name in enumerate(self._values)})
         reason = F.coalesce(*[F.when(F.col("table_name") == table.name, _reason(table)) for table in tables])
-        self._lines = lines.withColumn("reason", F.when(F.col("line_no") != HEADER_LINE, reason))
+        self._judged = lines.withColumn("reason", F.when(F.col("line_no") != HEADER_LINE, reason))
 
     def bad_lines(self) -> DataFrame:
         """Every line that stops its file from loading: file_name, line_no, line_text and reason."""
-        return self._lines.where(F.isnotnull("reason")).select("file_name", "line_no", "line_text", "reason")
+        return self._judged.where(F.isnotnull("reason")).select("file_name", "line_no", "line_text", "reason")
 
     @cached_property
     def verdicts(self) -> DataFrame:
         """One row per file: table_name, file_name and whether it is refused for having a bad line."""
-        per_file = self._lines.groupBy("table_name", "file_name").agg((F.count("reason") > 0).alias("refused"))
+        per_file = self._judged.groupBy("table_name", "file_name").agg((F.count("reason") > 0).alias("refused"))
         return materialize(per_file, "file-verdicts")
 
     def records(self) -> DataFrame:
         """The records of the files not refused: table_name, file_name, line_no and the input of `typed_fields`."""
-        sound = self._lines.join(self.verdicts.where("refused").select("file_name"), "file_name", "left_anti")
+        sound = self._judged.join(self.verdicts.where("refused").select("file_name"), "file_name", "left_anti")
         return sound.where(F.col("line_no") != HEADER_LINE).select("table_name", "file_name", "line_no", *self._values)
 
     def table(self, table: Table) -> DataFrame:
@@ -97,6 +100,12 @@ def typed_fields(table: Table) -> dict[str, Column]:
     return {field.name: parse(F.col(f"field_{index}"), field) for index, field in enumerate(table.fields)}
 
 
+def _path_below(depth: int) -> Column:
+    """The path of a row's file without its scheme and its first `depth` names. In a path, "+" is not a space."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, rf"\A[^/]*/+(?:[^/]+/){{{depth}}}", "")
+
+
 def _belongs_to(table: Table) -> Column:
     return F.startswith("file_name", F.lit(f"{table.name}/"))
 

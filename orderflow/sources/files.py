@@ -8,6 +8,7 @@ HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = locate(spark, path)
     return system.exists(location)
 
@@ -27,6 +28,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:

@@ -4,3 +4,17 @@ Each job takes up what has arrived since its last run on the same target, then r
 None sets a watermark, because rows arrive days late and no row may be dropped. The result does
 not depend on batch boundaries, arrival order or restarts.
 """
+
+from orderflow.streaming.leaders import stream_slowest_cities, stream_top_customers
+from orderflow.streaming.status import stream_current_status, stream_hourly_status_counts, stream_overdue_orders
+from orderflow.streaming.warehouse import stream_intake_validation, stream_pack_boxes
+
+__all__ = [
+    "stream_current_status",
+    "stream_hourly_status_counts",
+    "stream_intake_validation",
+    "stream_overdue_orders",
+    "stream_pack_boxes",
+    "stream_slowest_cities",
+    "stream_top_customers",
+]

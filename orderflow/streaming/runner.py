@@ -73,8 +73,8 @@ def _drain(stream: DataFrame, target: str | None, name: str, write_batch: BatchW
     replayed after a failure is recognised and not applied again.
     """
     spark = stream.sparkSession
-    folder = Database(spark, target).folder
-    mark = f"{name} batch"
+    at_start = Database(spark, target)
+    folder, mark = at_start.folder, f"{name} batch"
 
     def on_batch(batch: DataFrame, number: int) -> None:
         database = Database(spark, folder)
@@ -89,7 +89,7 @@ def _drain(stream: DataFrame, target: str | None, name: str, write_batch: BatchW
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update").trigger(availableNow=True)
     with _state_on_disk(spark):
-        query = writer.start(checkpointLocation=f"{folder}/_streams/{name}")
+        query = writer.start(checkpointLocation=at_start.stream_folder(name))
     query.awaitTermination()
     if mark not in Database(spark, folder).marks:
         # No file has arrived yet; an empty batch creates the tables.

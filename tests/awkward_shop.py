@@ -18,6 +18,7 @@ TICK = timedelta(microseconds=1)
 NUDGES = [timedelta(0), timedelta(0), TICK, -TICK, timedelta(minutes=2), timedelta(minutes=2) + TICK]
 DELAYS = [timedelta(hours=hours) + ticks * TICK for hours in (-30, 0, 1, 24, 48, 120, 121) for ticks in (0, 0, 1)]
 NAMES = ["Alba", "alba", " Alba", "Alba ", "Zoë", "Zoë", "東", "～", "🍐", ""]
+EMAILS = [" A@x.test ", "a@x.test", "É@x", "é@x", " ", "17"]
 
 POOL_FILES = {
     "city_aux/1.csv": ["Alba,400,007", '"Alba"," +200 ","00,8"', "Zoë,,1", "alba,0,2", '東,-5,""', "Alba,400,007"],
@@ -122,7 +123,7 @@ def awkward_tables(seed=7):
             "id": customer_id,
             "time_inserted": chance.choice(MOMENTS),
             "password": "p" * chance.choice([8, 64, 65]),
-            "contact_email": chance.choice([f"{customer_id}@x.test", " A@x.test ", "a@x.test", "É@x", "é@x", " ", "17"]),
+            "contact_email": chance.choice([f"{customer_id}@x.test", *EMAILS]),
             "contact_phone": chance.choice([None, "", "n/a", "+999 000-000-0000", "1-7", f"({customer_id // 2})0"]),
             "city_id": sometimes(skewed([*city_ids, 998])),
             "delivery_city_id": sometimes(skewed([*city_ids, 998])),
@@ -136,7 +137,9 @@ def awkward_tables(seed=7):
         "unit": [{"id": 9, "unit_name": "piece"}, {"id": 2, "unit_name": "piece", "unit_short": "123456789"}],
         "status_catalog": [{"status_name": name} for name in (*LIFE_CYCLE, CONFIRMED, IN_TRANSIT, "Delivered", "lost")],
         "employee": [{"employee_code": "same"}] * 4,
-        "item": [{"id": n, "item_name": skewed(NAMES), "price": skewed(prices), "unit_id": skewed([2, 5])} for n in item_ids],
+        "item": [
+            {"id": n, "item_name": skewed(NAMES), "price": skewed(prices), "unit_id": skewed([2, 5])} for n in item_ids
+        ],
         "customer": customers,
         "placed_order": orders,
         "order_item": lines,

@@ -5,16 +5,19 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderflow.schema import LIFE_CYCLE, TABLES
+from orderflow.sources.database import Database
 from orderflow.sources.shop import EXPORT_NAMES, open_shop
 from orderflow.sql_definitions import sql_definitions
 
@@ -89,12 +92,19 @@ def bag(rows):
     """The rows of a DataFrame or Arrow table as a multiset of tuples, with doubles cut to eleven digits."""
 
     def plain(value):
-        return float(f"{value:.11g}") if isinstance(value, float) else tuple(value) if isinstance(value, list) else value
+        if isinstance(value, float):
+            return float(f"{value:.11g}")
+        return tuple(value) if isinstance(value, list) else value
 
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     return Counter(tuple(plain(value) for value in row.values()) for row in table.to_pylist())
 
 
+def tuples(frame):
+    """The rows as sorted tuples, nulls last."""
+    return sorted(bag(frame).elements(), key=lambda row: [(value is None, value) for value in row])
+
+
 def assert_matches_definition(job_name, result, folder):
     expected = query(folder, sql_definitions()[job_name])
     assert result.columns == expected.column_names
@@ -120,6 +130,21 @@ def shares(values):
     return {value: count / counts.total() for value, count in counts.items()}
 
 
+@contextmanager
+def stopping_at_publish(monkeypatch, after=0):
+    """Expect the job in the block to stop when it tries to publish, having published `after` times."""
+    publish, calls = Database.publish, count()
+
+    def stop(database):
+        if next(calls) == after:
+            raise RuntimeError("power cut")
+        publish(database)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Database, "publish", stop)
+        yield
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -6,8 +6,13 @@ import pytest
 
 from orderflow.defaults import NOW
 from orderflow.generation.dataset import Sizes, generate_and_report, generate_dataset
-from orderflow.operators.integrity import ConstraintError
-from orderflow.quality.orders import audit_line_prices, audit_order_headers, audit_status_histories, reconcile_deliveries
+from orderflow.operators.integrity import ConstraintError, require_sound
+from orderflow.quality.orders import (
+    audit_line_prices,
+    audit_order_headers,
+    audit_status_histories,
+    reconcile_deliveries,
+)
 from orderflow.reports.publish import REPORTS
 from orderflow.schema import BUSINESS_TABLES, ORDER_RATES, POOLS
 from orderflow.sources.database import Database
@@ -19,6 +24,7 @@ from tests.support import (
     bag,
     dicts,
     reshuffled,
+    tuples,
     write_export,
 )
 
@@ -31,7 +37,8 @@ def generated(spark, medium_shop, tmp_path_factory):
 
 def test_all_tables_are_stored_in_their_declared_types(generated):
     _, database = generated
-    assert {name: rows.schema for name, rows in database.items()} == {t.name: t.schema for t in (*BUSINESS_TABLES, ORDER_RATES)}
+    declared = {table.name: table.schema for table in (*BUSINESS_TABLES, ORDER_RATES)}
+    assert {name: rows.schema for name, rows in database.items()} == declared
     sizes = {"customer": 50, "customer_personality": 50, "placed_order": 3001, "item": 499, "employee": 10, "notes": 0}
     assert {name: database[name].count() for name in sizes} == sizes
 
@@ -54,17 +61,30 @@ def test_every_order_is_consistent(generated):
     assert_frequencies(undecided, {3: 0.8, 4: 0.2})
 
 
-@pytest.mark.parametrize("audit", [audit_line_prices, audit_order_headers, audit_status_histories, reconcile_deliveries])
+@pytest.mark.parametrize(
+    "audit", [audit_line_prices, audit_order_headers, audit_status_histories, reconcile_deliveries]
+)
 def test_the_audits_find_nothing(spark, generated, audit):
     assert audit(spark, generated[1].folder).isEmpty()
 
 
-def test_equal_seeds_give_equal_tables_however_the_work_is_split(spark, generated, medium_shop, tmp_path, like_a_cluster):
+def test_equal_seeds_give_equal_tables_however_work_is_split(spark, generated, medium_shop, tmp_path, like_a_cluster):
     generate_dataset(spark, reshuffled(spark, medium_shop), tmp_path, customers=50, orders=3001)
     for name, rows in Database(spark, tmp_path).items():
         assert bag(rows) == bag(generated[1][name]), name
 
 
+def test_planted_flaws_pass_the_constraints_but_not_the_audits(spark, small_shop, tmp_path):
+    generate_dataset(spark, small_shop, tmp_path, customers=2000, orders=4000, items=5, flawed=True)
+    database = Database(spark, tmp_path)
+    require_sound(database, BUSINESS_TABLES)
+    ages = {order["id"]: (NOW - order["time_placed"]) / timedelta(hours=1) for order in dicts(database["placed_order"])}
+    placed_twice = sorted((order_id, "repeated") for order_id, hours in ages.items() if 1 <= hours < 5)
+    assert placed_twice and tuples(audit_status_histories(spark, database)) == placed_twice
+    assert database["employee"].where("last_name = concat('EMP_C', id)").count() == 10
+    assert tuples(database["delivery"].select("employee_id").distinct()) == [(None,)]
+
+
 def test_an_unsound_data_set_is_not_published(spark, awkward_shop, tmp_path):
     with pytest.raises(ConstraintError, match="unit has 1 length_faults"):
         generate_dataset(spark, awkward_shop, tmp_path, customers=1, orders=0, items=200)
@@ -85,7 +105,7 @@ def test_from_text_files_to_reports(spark, tmp_path):
     result = generate_and_report(spark, str(tmp_path / "files"), tmp_path / "shop", customers=30)
 
     database = Database(spark, tmp_path / "shop")
-    assert (database.version, len(database), database["placed_order"].count()) == (1, 25, 240)
+    assert (database.version, len(database), database["placed_order"].count()) == (1, 26, 240)
     export = write_export(tmp_path / "export", {name: dicts(database[name]) for name in EXPORTED if name in database})
     for name in REPORTS:
         assert_matches_definition(name, database[name], export)

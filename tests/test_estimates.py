@@ -1,7 +1,9 @@
 """The sketch-based reports against exact answers."""
 
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 
+import numpy as np
 import pytest
 
 from orderflow.reports.estimates import (
@@ -10,7 +12,8 @@ from orderflow.reports.estimates import (
     approx_heavy_items,
     approx_top_order_cutoff,
 )
-from tests.support import dicts, query
+from orderflow.schema import CONFIRMED
+from tests.support import START, dicts, query, write_export
 
 CONFIRMATIONS = """(
     SELECT placed_order_id, status_time FROM order_status
@@ -43,7 +46,8 @@ def test_active_customers(spark, shop):
     for row in dicts(approx_active_customers(spark, shop)):
         key = row["delivery_city_id"], row["month_start"]
         truth = exact.pop(key)
-        assert row["grain"] == ("_".join(name for name, part in zip(("city", "month"), key) if part is not None) or "all")
+        grain = "_".join(name for name, part in zip(("city", "month"), key) if part is not None) or "all"
+        assert row["grain"] == grain
         assert row["order_count"] == truth["orders"]
         assert row["customer_estimate"] == pytest.approx(truth["customers"], rel=0.03)
     assert not exact
@@ -65,6 +69,32 @@ def test_dispatch_quantiles(spark, shop):
     assert not exact
 
 
+@pytest.mark.parametrize("confirmations, arrivals", [(3, 2_001), (20_011, 30_007)])
+def test_dispatch_quantiles_of_a_crowded_order(spark, tmp_path, confirmations, arrivals):
+    generator = np.random.default_rng(1)
+    starts, ends = np.sort(generator.integers(0, 10**9, confirmations)), generator.integers(0, 10**5, arrivals) ** 2
+    ordinary = generator.integers(0, 10**9, 5_000)
+    orders = [(starts, ends), *(([0], [end]) for end in ordinary)]
+
+    def rows(side, column):
+        times = ((number, int(time)) for number, order in enumerate(orders, 1) for time in order[side])
+        return [{"placed_order_id": number, column: START + timedelta(microseconds=time)} for number, time in times]
+
+    tables = {
+        "city": [{}],
+        "status_catalog": [{"status_name": CONFIRMED}],
+        "placed_order": [{}] * len(orders),
+        "order_status": rows(0, "status_time"),
+        "delivery": rows(1, "delivery_time_actual"),
+    }
+    (row,) = dicts(approx_dispatch_quantiles(spark, write_export(tmp_path, tables)))
+    assert row["finished_count"] == confirmations * arrivals + len(ordinary)
+    for name, quantile in {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}.items():
+        assert row[name] in ordinary or np.isin(ends - row[name], starts).any()
+        rank = (confirmations - np.searchsorted(starts, ends - row[name])).sum() + (ordinary <= row[name]).sum()
+        assert rank / row["finished_count"] == pytest.approx(quantile, abs=0.004)
+
+
 def test_top_order_cutoff(spark, shop):
     statement = f"""
         SELECT CAST(date_trunc('month', time_placed) AS DATE), list(total ORDER BY total)

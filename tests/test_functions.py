@@ -61,7 +61,15 @@ def test_a_fraction_of_a_month_counts_thirty_days(spark):
 
 @pytest.mark.parametrize(
     "values, mean",
-    [([1, 2], 2), ([-1, -2], -2), ([2, 3], 3), ([1, 1, 2], 1), ([0, None], 0), ([None], None), ([2**63 - 1] * 3, 2**63 - 1)],
+    [
+        ([1, 2], 2),
+        ([-1, -2], -2),
+        ([2, 3], 3),
+        ([1, 1, 2], 1),
+        ([0, None], 0),
+        ([None], None),
+        ([2**63 - 1] * 3, 2**63 - 1),
+    ],
 )
 def test_means_are_exact_and_round_half_away_from_zero(spark, values, mean):
     rows = spark.range(1).select(F.explode(F.lit(values).cast("array<bigint>")).alias("value"))
@@ -75,7 +83,7 @@ def test_repeatable_sums_do_not_depend_on_partitioning(spark):
 
 def test_fingerprints_ignore_order_but_not_repeats(spark):
     groups = {"a": [1, 2, 2], "b": [2, 1, 2], "c": [1], "d": [1, 2], "e": [1, 1, 2]}
-    rows = spark.createDataFrame([(name, value) for name, values in groups.items() for value in values], ["name", "value"])
+    rows = spark.createDataFrame(groups.items(), ["name", "value"]).withColumn("value", F.explode("value"))
     prints = rows.groupBy("name").agg(multiset_fingerprint("value").alias("print"))
     assert sorted(bag(prints.groupBy("print").count().select("count")).elements()) == [(1,), (1,), (1,), (2,)]
 

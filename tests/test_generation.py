@@ -68,7 +68,8 @@ def stored(spark, target, name):
 
 def test_customers(spark, pools, tmp_path):
     rows = dicts(generate_customers(spark, pools, tmp_path, count=20_000))
-    assert len(rows) == len(stored(spark, tmp_path, "customer")) == len(stored(spark, tmp_path, "customer_personality")) == 20_000
+    for table in ("customer", "customer_personality"):
+        assert len(rows) == len(stored(spark, tmp_path, table)) == 20_000
     for row in rows:
         name = row["first_name"] + row["last_name"]
         assert (row["user_name"], row["contact_email"]) == (f"{name}{row['id']}", f"{name}{row['id']}0@example.com")
@@ -80,7 +81,8 @@ def test_customers(spark, pools, tmp_path):
     assert_frequencies((row["first_name"] + row["last_name"] for row in rows), names)
     assert_frequencies(column(rows, "contact_phone"), {"+999 1": 0.5, "+999 2": 0.5})
     assert_frequencies(column(rows, "city_id"), {2: 0.25, 4: 0.75})
-    addresses = {f"{n} {street} Row": 0.005 if 100 < n < 200 else 0.0025 for n in range(100, 201) for street in ("High", "Low")}
+    houses = {number: 0.01 if 100 < number < 200 else 0.005 for number in range(100, 201)}
+    addresses = {f"{n} {street} Row": chance / 2 for n, chance in houses.items() for street in ("High", "Low")}
     assert_frequencies(column(rows, "address"), addresses)
     assert_uniform(column(rows, "placed_orders_rate"), 100, 900)
     assert_uniform(((row["time_confirmed"] - row["time_inserted"]) / HOUR for row in rows), 0, 1)
@@ -137,7 +139,8 @@ def test_orders_go_to_eligible_customers_by_rate(spark, tmp_path):
     source = write_export(tmp_path / "source", {"customer": customers})
     rows = dicts(generate_orders(spark, source, tmp_path / "target", count=20_000))
     assert len(rows) == len(stored(spark, tmp_path / "target", "placed_order")) == 20_000
-    assert {(row["customer_id"], row["delivery_city_id"], row["delivery_address"]) for row in rows} == {(1, 5, "1 Row"), (2, 6, "")}
+    destinations = {(row["customer_id"], row["delivery_city_id"], row["delivery_address"]) for row in rows}
+    assert destinations == {(1, 5, "1 Row"), (2, 6, "")}
 
     (low, eager), (high, slow) = sorted({(row["placed_orders_rate"], row["customer_id"]) for row in rows})
     assert_frequencies(column(rows, "customer_id"), {slow: low / high / 2, eager: 1 - low / high / 2})
@@ -188,7 +191,9 @@ def test_lines_use_up_each_budget(spark, tmp_path):
     quantities = {1: [], 2: [2, -2], 3: [0.001], 4: [9999999.999] * 300, **{n: [2, 1.5] for n in range(5, 6005)}}
     tables = {
         "placed_order": [{}] * len(quantities),
-        "order_item": [{"placed_order_id": n, "quantity": q} for n, lines in (quantities | {0: [5]}).items() for q in lines],
+        "order_item": [
+            {"placed_order_id": n, "quantity": q} for n, lines in (quantities | {0: [5]}).items() for q in lines
+        ],
         "item": [{"price": 0}, {"price": 100}],
     }
     lines = dicts(generate_order_lines(spark, write_export(tmp_path / "source", tables), tmp_path / "target"))
@@ -215,7 +220,8 @@ def test_deliveries_follow_the_status_log(spark, awkward_shop, medium_shop, tmp_
     """
     for shop in (awkward_shop, medium_shop):
         result = generate_deliveries(spark, shop, tmp_path)
-        assert bag(result.select("placed_order_id", "transit_time", "delivery_time_actual")) == bag(query(shop, expected))
+        times = result.select("placed_order_id", "transit_time", "delivery_time_actual")
+        assert bag(times) == bag(query(shop, expected))
         rows = dicts(result)
         assert sorted(column(rows, "id")) == sorted(column(stored(spark, tmp_path, "delivery"), "id"))
         assert_uniform(((row["delivery_time_planned"] - row["transit_time"]) / HOUR for row in rows), 12, 36)
@@ -256,7 +262,15 @@ def test_only_missing_couriers_are_assigned(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [generate_orders, generate_status_history, generate_deliveries, allocate_order_units, generate_order_lines, pack_boxes]
+    "job",
+    [
+        generate_orders,
+        generate_status_history,
+        generate_deliveries,
+        allocate_order_units,
+        generate_order_lines,
+        pack_boxes,
+    ],
 )
 def test_a_shop_without_orders_generates_nothing(spark, tmp_path, job):
     assert job(spark, write_export(tmp_path, {"status_catalog": CATALOG})).isEmpty()

@@ -108,10 +108,11 @@ def test_recommendations_are_complete_when_few_items_are_left(spark, request, sh
 
 
 def test_dispatch_predictions_beat_the_median(spark, large_shop):
-    past = f"SELECT median(actual_hours) FROM ({TRIPS}) WHERE greatest(time_placed, delivery_time_actual) < '2024-05-01'"
-    median = query(large_shop, past)[0][0].as_py()
+    is_past = "greatest(time_placed, delivery_time_actual) < '2024-05-01'"
+    median = query(large_shop, f"SELECT median(actual_hours) FROM ({TRIPS}) WHERE {is_past}")[0][0].as_py()
     scored = predict_dispatch_time(spark, large_shop).toPandas().dropna()
-    assert (scored.actual_hours - scored.predicted_hours).abs().mean() < 0.75 * (scored.actual_hours - median).abs().mean()
+    error, plain_error = ((scored.actual_hours - guess).abs().mean() for guess in (scored.predicted_hours, median))
+    assert error < 0.75 * plain_error
 
 
 def test_late_deliveries_get_higher_probabilities(spark, large_shop):
@@ -133,14 +134,17 @@ def test_the_forecast_beats_a_flat_one(spark, large_shop):
     """
     days = forecast_city_orders(spark, large_shop).toPandas().merge(query(large_shop, statement).to_pandas())
     assert (days.forecast_orders >= 0).all()
-    assert ((days.actual_orders - days.forecast_orders) ** 2).sum() < 0.5 * ((days.actual_orders - days.flat) ** 2).sum()
+    error, flat_error = (((days.actual_orders - guess) ** 2).sum() for guess in (days.forecast_orders, days.flat))
+    assert error < 0.5 * flat_error
 
 
 def test_recommendations_find_as_many_purchases_as_the_best_sellers(spark, large_shop):
     owned, later = purchases(large_shop, "<"), purchases(large_shop, ">=")
     buyers = Counter(item for items in owned.values() for item in items)
     chart = sorted(buyers, key=lambda item: (-buyers[item], item))
-    popular = {customer: [n for n in chart[: len(items) + 10] if n not in items][:10] for customer, items in owned.items()}
+    popular = {
+        customer: [n for n in chart[: len(items) + 10] if n not in items][:10] for customer, items in owned.items()
+    }
 
     def hits(lists):
         return sum(len(later[customer].intersection(items)) for customer, items in lists.items())

@@ -32,7 +32,8 @@ def baskets_in(folder):
 def test_components_of_chains_stars_and_loops(spark, like_a_cluster):
     shuffled = random.Random(1).sample(range(3000), 3000)
     groups = [shuffled, list(range(10_000, 12_000)), list(range(-2000, 0)), [2**62, -(2**62)], [7777]]
-    edges = [*pairwise(groups[0]), *pairwise(groups[1]), *[(-1000, leaf) for leaf in groups[2]], tuple(groups[3]), (7777, 7777)]
+    star = [(-1000, leaf) for leaf in groups[2]]
+    edges = [*pairwise(groups[0]), *pairwise(groups[1]), *star, tuple(groups[3]), (7777, 7777)]
     sources, targets = zip(*edges, *edges[:50])
     found = defaultdict(list)
     for row in dicts(connected_components(spark.createDataFrame(pa.table({"source": sources, "target": targets})))):
@@ -99,7 +100,8 @@ def test_copurchase_rank_matches_the_exact_solution(spark, awkward_shop, medium_
             for a, b in permutations(basket, 2):
                 weights[index[a], index[b]] += 1
         moves = weights + (weights.sum(axis=0) == 0)
-        scores = np.linalg.solve(np.eye(len(index)) - 0.85 * moves / moves.sum(axis=0), np.full(len(index), 0.15 / len(index)))
+        jumps = np.full(len(index), 0.15 / len(index))
+        scores = np.linalg.solve(np.eye(len(index)) - 0.85 * moves / moves.sum(axis=0), jumps)
 
         rows = sorted(dicts(item_copurchase_rank(spark, shop)), key=lambda row: row["item_id"])
         assert [(row["item_id"], row["neighbour_count"]) for row in rows] == list(zip(index, (weights > 0).sum(axis=0)))
@@ -116,7 +118,8 @@ def test_replacements_prefer_the_same_product_at_a_near_price(spark, tmp_path):
         *[{"item_name": f"Filler{n} Acme", "price": 4} for n in range(20)],
     ]
     baskets = [[item] for item in range(1, len(items) + 1) if item != 5]
-    rows = dicts(suggest_replacements(spark, write_export(tmp_path, {"item": items, "order_item": lines_of(baskets)}), k=2))
+    shop = write_export(tmp_path, {"item": items, "order_item": lines_of(baskets)})
+    rows = dicts(suggest_replacements(spark, shop, k=2))
     best = {(row["item_id"], row["replacement_rank"]): (row["replacement_id"], row["shared_word"]) for row in rows}
     assert [best[1, 1], best[1, 2], best[5, 1]] == [(2, "tea"), (3, "tea"), (1, "tea")]
     assert not [row for row in rows if row["replacement_id"] in (4, 5) or row["item_id"] == 4]
@@ -129,11 +132,15 @@ def test_replacements_have_the_best_scores_of_all_pairs(spark, medium_shop):
     sizes = Counter(shelf for own in shelves.values() for shelf in own)
     bought = [[shelf for item in basket & set(items) for shelf in shelves[item]] for basket in baskets]
     purchases, visits = (Counter(shelf for own in bought for shelf in kind(own)) for kind in (list, set))
-    weights = {s: math.log1p(len(items) / sizes[s]) / math.log1p(len(items)) * visits[s] / purchases[s] for s in purchases}
+    word_counts = Counter(word for own in words.values() for word in own)
+
+    def weight(shelf):
+        rarity = math.log1p(len(items) / sizes[shelf]) / math.log1p(len(items))
+        return rarity * sizes[shelf] / word_counts[shelf[1]] * visits[shelf] / purchases[shelf]
 
     def score(a, b):
         low, high = sorted(float(items[n]["price"]) for n in (a, b))
-        return max(weights[shelf] for shelf in shelves[a] & shelves[b]) * (1 - (high - low) / (high + low))
+        return max(map(weight, shelves[a] & shelves[b])) * (1 - (high - low) / (high + low) / 4)
 
     found = defaultdict(list)
     for row in sorted(dicts(suggest_replacements(spark, medium_shop)), key=lambda row: row["replacement_rank"]):
@@ -145,6 +152,17 @@ def test_replacements_have_the_best_scores_of_all_pairs(spark, medium_shop):
         assert found[a] == pytest.approx(best, abs=1e-5)
 
 
+def test_the_best_replacement_is_mostly_the_same_product_of_another_brand(spark, large_shop):
+    # The job does not know that the first two words of these names are the product and the rest the brand.
+    items = read_rows(large_shop, "item")
+    kinds = {item["id"]: (item["unit_id"], *item["item_name"].lower().split()[:2]) for item in items}
+    sold = set().union(*baskets_in(large_shop)) & set(kinds)
+    offers = Counter(kinds[item] for item in sold)
+    best = dicts(suggest_replacements(spark, large_shop, k=1))
+    solvable = [row for row in best if offers[kinds[row["item_id"]]] > (row["item_id"] in sold)]
+    assert sum(kinds[row["item_id"]] == kinds[row["replacement_id"]] for row in solvable) > 0.85 * len(solvable)
+
+
 @pytest.mark.parametrize("job", [item_copurchase_rank, suggest_replacements])
 def test_an_empty_shop_gives_no_rows(spark, empty_shop, job):
     assert job(spark, empty_shop).isEmpty()

@@ -5,6 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.operators import joins
 from orderflow.operators.integrity import (
     ConstraintError,
     count_faults,
@@ -19,11 +20,7 @@ from orderflow.operators.lookup import get_or_create, lookup_first
 from orderflow.operators.numbering import explode_numbered, number_rows, running_totals, with_next, with_previous
 from orderflow.operators.ranking import highest_first, max_with_ties, top_fraction, top_k
 from orderflow.schema import ITEM, UNIT
-from tests.support import arrow_table, bag
-
-
-def tuples(frame):
-    return sorted(bag(frame).elements(), key=lambda row: [(value is None, value) for value in row])
+from tests.support import arrow_table, bag, tuples
 
 
 def test_rows_are_numbered_across_slices(spark, like_a_cluster):
@@ -79,6 +76,12 @@ def test_key_filter_keeps_just_the_rows_of_a_batch(spark):
     assert tuples(restrict(spark.range(20), "id")) == [(3,), (8,)]
 
 
+def test_key_filter_broadcasts_no_large_batch(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    restrict = key_filter(spark.range(3, 6, 2).toDF("key"), "key")
+    assert tuples(restrict(spark.range(20), "id")) == [(3,), (4,), (5,)]
+
+
 def test_lookups_take_the_lowest_id_and_create_in_order_of_appearance(spark):
     table = spark.createDataFrame([(7, "kg"), (4, "kg"), (5, "l")], "id bigint, name string")
     rows = spark.createDataFrame([(1, "tin"), (2, "kg"), (3, "box"), (4, "tin"), (5, None)], "row int, name string")
@@ -90,6 +93,13 @@ def test_lookups_take_the_lowest_id_and_create_in_order_of_appearance(spark):
     assert tuples(resolved.drop("name")) == [(1, 8, True), (2, 4, False), (3, 9, True), (4, 8, True), (5, None, False)]
 
 
+def test_repeated_ids_are_found_at_the_edges_of_blocks(spark, like_a_cluster):
+    repeated = [-(2**63), -65, -64, -1, 63, 64, 2**63 - 1]
+    ids = [*range(-200, 200), -(2**63), 2**63 - 1, *repeated]
+    shop = {"unit": spark.createDataFrame([(n,) for n in ids], "id bigint"), "item": spark.range(-200, 200)}
+    assert tuples(faulty_keys(shop, [UNIT, ITEM])) == [("unit", "id", n, 2) for n in repeated]
+
+
 def test_every_kind_of_violation_is_found(spark):
     units = [{"id": 1}, {"id": 1, "unit_short": "123456789"}, {"id": None}, {"id": 2, "unit_name": ""}]
     items = [{"unit_id": 2}, {"unit_id": 3}, {"unit_id": 3, "item_name": None}, {"unit_id": None}]

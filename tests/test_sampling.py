@@ -128,8 +128,10 @@ def test_cities_are_drawn_with_their_stated_chances(spark, medium_shop):
     assert_frequencies(winners.tolist(), dict(enumerate(chances)))
 
     picks = dicts(sample_cities_by_population(spark, medium_shop))
-    assert sorted(row.pop("customer_id") for row in picks) == sorted(row["id"] for row in read_rows(medium_shop, "customer"))
-    assert_frequencies((tuple(row.values()) for row in picks), {tuple(row.values())[:-1]: row[CHANCE] for row in records})
+    customers = read_rows(medium_shop, "customer")
+    assert sorted(row.pop("customer_id") for row in picks) == sorted(row["id"] for row in customers)
+    stated = {tuple(row.values())[:-1]: row[CHANCE] for row in records}
+    assert_frequencies((tuple(row.values()) for row in picks), stated)
 
 
 def test_items_are_drawn_with_their_stated_chances(spark, awkward_shop, medium_shop):
