@@ -35,8 +35,8 @@ def make_unit_budgets(numbered_orders: DataFrame, mean: int, seed: int) -> DataF
 
 def make_order_lines(budgets: DataFrame, items: DataFrame, seed: int) -> DataFrame:
     """Split each placed_order_id's `budget` of units into lines, with ids from 1, and draw their items."""
-    splits = budgets.where("budget >= 1").select("placed_order_id", "budget", _quantities(seed).alias("quantity"))
-    lines = explode_numbered(splits, ["placed_order_id"], "quantity", index="line_no")
+    budgets = budgets.where("budget >= 1").select("placed_order_id", "budget")
+    lines = explode_numbered(budgets, ["placed_order_id"], _quantities(seed), "quantity", index="line_no")
     lines = draw_items(lines, items, Dice(seed, "line", "placed_order_id", "line_no"))
     price = F.expr("quantity * unit_price").cast("decimal(24,2)")
     return lines.select("id", "placed_order_id", "line_no", "budget", "item_id", "quantity", price.alias("price"))

@@ -41,7 +41,7 @@ def make_orders(ids: DataFrame, customers: DataFrame, seed: int, now: datetime)
 
 def make_status_history(orders: DataFrame, catalog: DataFrame, seed: int, now: datetime) -> DataFrame:
     """Each order's events, as many as its age allows, with ids from 1. Their times may pass `now`."""
-    dice = Dice(seed, "order", "id")
+    dice = Dice(seed, "order", "placed_order_id")
     placed = F.col("time_placed")
     stages = (
         F.when(placed > moment(now - CONFIRMED_FROM_AGE), 1)
@@ -53,9 +53,8 @@ def make_status_history(orders: DataFrame, catalog: DataFrame, seed: int, now: d
     for status, longest_delay in LONGEST_DELAYS.items():
         times.append(jitter(times[-1], longest_delay, dice.uniform(status)))
 
-    history = F.slice(F.array(times), 1, stages)
-    histories = orders.select(F.col("id").alias("placed_order_id"), history.alias("status_time"))
-    events = explode_numbered(histories, ["placed_order_id"], "status_time", index="stage")
+    orders = orders.selectExpr("id AS placed_order_id", "time_placed")
+    events = explode_numbered(orders, ["placed_order_id"], F.slice(F.array(times), 1, stages), "status_time", "stage")
     events = events.withColumn("status_name", F.element_at(F.lit(list(LIFE_CYCLE)), F.col("stage")))
     events = lookup_first(events, catalog, "status_name")
     return events.selectExpr("id", "placed_order_id", "status_name", "match.id AS status_catalog_id", "status_time")

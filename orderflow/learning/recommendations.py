@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.numbers import repeatable_sum
 from orderflow.functions.times import moment
 from orderflow.operators.cooccurrence import pair_counts
 from orderflow.operators.joins import skew_join, spread, union_all
@@ -23,6 +22,8 @@ CUTOFF = datetime(2024, 5, 1)
 MIN_RULE_BASKETS = 5
 MIN_CONFIDENCE = 0.05
 MIN_LIFT = 3
+# Confidences are added up as whole millionths, so their order changes no score.
+PULL_UNIT = 1_000_000
 PLACES_PER_BLOCK = 1_000
 
 
@@ -40,7 +41,7 @@ def recommend_items(spark: SparkSession, source: Source, cutoff: datetime = CUTO
     (purchases, chart, customers), rules = run_together(spark, lambda: _tally(lines), lambda: _association_rules(lines))
 
     candidates = _candidates(purchases, chart, customers, rules, k)
-    score = F.col("buyers") / customers.agg(F.count("*")).scalar() + F.col("pull") / F.sqrt("owned")
+    score = F.col("buyers") / customers.agg(F.count("*")).scalar() + F.col("pull") / PULL_UNIT / F.sqrt("owned")
     scored = skew_join(skew_join(candidates, chart, "item_id"), customers, "customer_id").withColumn("score", score)
     best = top_per_group(scored, "customer_id", highest_first("score", "item_id"), k, "item_rank")
     return best.select("customer_id", "item_rank", "item_id", "score")
@@ -59,7 +60,7 @@ def _tally(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def _association_rules(lines: DataFrame) -> DataFrame:
-    """item_id, suggestion, and confidence: the share of the item's baskets that also hold the suggestion."""
+    """item_id, suggestion, and pull: the share of the item's baskets that also hold the suggestion."""
     baskets = order_baskets(lines)
     support = baskets.support(MIN_RULE_BASKETS)
     both_ways = "stack(2, item, other, other, item) AS (item_id, suggestion)"
@@ -69,18 +70,18 @@ def _association_rules(lines: DataFrame) -> DataFrame:
     confidence = F.expr("pair_count / item_baskets")
     lift = confidence * baskets.count() / F.col("suggestion_baskets")
     strong = rules.where((confidence >= MIN_CONFIDENCE) & (lift >= MIN_LIFT))
-    return materialize(strong.select("item_id", "suggestion", confidence.alias("confidence")), "rules")
+    return materialize(strong.select("item_id", "suggestion", F.floor(confidence * PULL_UNIT).alias("pull")), "rules")
 
 
 def _candidates(purchases: DataFrame, chart: DataFrame, customers: DataFrame, rules: DataFrame, k: int) -> DataFrame:
-    """Per customer, the items not owned that are popular or suggested by rules, whose confidences sum to `pull`."""
+    """Per customer, the items not owned that are popular or suggested by rules, with those rules' summed pull."""
     key = ["customer_id", "item_id"]
     mentions = [
-        skew_join(_chart_places(customers, k), chart, "place").selectExpr(*key, "0D AS confidence"),
-        skew_join(purchases, rules, "item_id").selectExpr("customer_id", "suggestion AS item_id", "confidence"),
+        skew_join(_chart_places(customers, k), chart, "place").selectExpr(*key, "0L AS pull"),
+        skew_join(purchases, rules, "item_id").selectExpr("customer_id", "suggestion AS item_id", "pull"),
         purchases.selectExpr(*key, "true AS is_owned"),
     ]
-    measures = repeatable_sum(F.col("confidence")).alias("pull"), F.count("is_owned").alias("times_owned")
+    measures = F.sum("pull").alias("pull"), F.count("is_owned").alias("times_owned")
     return union_all(mentions).groupBy(key).agg(*measures).where("times_owned = 0")
 
 

@@ -13,7 +13,7 @@ last resort. A replacement scores from 0 to 1 on the best shelf that it shares w
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflow.operators.cooccurrence import Baskets
+from orderflow.operators.cooccurrence import Baskets, group_support
 from orderflow.operators.joins import skew_join
 from orderflow.operators.numbering import running_totals
 from orderflow.operators.ranking import highest_first, top_per_group
@@ -52,13 +52,13 @@ def suggest_replacements(spark: SparkSession, source: Source, k: int = 3) -> Dat
 
 
 def _shelve(items: DataFrame, baskets: Baskets) -> DataFrame:
-    """One row per item and shelf, with the shelf's word, the price and whether the item sells."""
+    """One row per item and shelf, with the shelf's word, the item's price and its number of purchases."""
     words = F.array_union(F.regexp_extract_all(F.lower("item_name"), F.lit(WORD), 0), F.lit([ANY_WORD]))
-    sold = baskets.members().selectExpr("item AS id", "true AS sells").distinct()
     return materialize(
-        items.join(sold, "id", "left")
+        items.join(baskets.support(1).toDF("id", "purchases"), "id", "left")
+        .fillna(0, "purchases")
         .withColumn("word", F.explode(words))
-        .selectExpr("id AS item", "concat(unit_id, ' ', word) AS shelf", "word", "price", "sells IS TRUE AS sells"),
+        .selectExpr("id AS item", "xxhash64(unit_id, word) AS shelf", "word", "price", "purchases"),
         "shelves",
     )
 
@@ -68,8 +68,9 @@ def _nearest_in_price(stock: DataFrame, k: int) -> DataFrame:
 
     Only closeness varies within a shelf, so these hold its best `k` scores, and no shelf is compared all with all.
     """
-    placed = running_totals(stock, ["shelf", "price", "item"], {"place": F.col("sells").cast("int")})
-    offers = placed.where("sells").selectExpr("shelf", "place", "item AS replacement_id", "price AS other_price")
+    placed = running_totals(stock, ["shelf", "price", "item"], {"place": F.expr("int(purchases > 0)")})
+    selling = placed.where("purchases > 0")
+    offers = selling.selectExpr("shelf", "place", "item AS replacement_id", "price AS other_price")
     nearby = placed.withColumn("place", F.explode(F.sequence(F.col("place") - k, F.col("place") + k)))
     gap = F.try_divide(F.abs("price_difference").cast("double"), F.abs("other_price") + F.abs("price"))
     return (
@@ -83,10 +84,13 @@ def _nearest_in_price(stock: DataFrame, k: int) -> DataFrame:
 
 def _shelf_weights(stock: DataFrame, baskets: Baskets, catalog_size: int) -> DataFrame:
     """Rarity times focus times exclusivity for every shelf that sells."""
-    rarity = F.log1p(catalog_size / F.col("count")) / F.log1p(F.lit(catalog_size))
-    focus = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
-    in_catalog = stock.groupBy("shelf", "word").count().select("shelf", (rarity * focus).alias("weight"))
-    purchases = skew_join(baskets.members(), stock.select("item", "shelf"), "item")
-    in_baskets = purchases.groupBy("shelf").agg((F.count_distinct("basket") / F.count("*")).alias("exclusivity"))
-    weights = in_catalog.join(in_baskets, "shelf").selectExpr("shelf", "weight * exclusivity AS weight")
-    return materialize(weights, "shelf-weights")
+    rarity = F.log1p(catalog_size / F.col("items")) / F.log1p(F.lit(catalog_size))
+    focus = F.col("items") / F.sum("items").over(Window.partitionBy("word"))
+    shelves = (
+        stock.groupBy("shelf", "word")
+        .agg(F.count("*").alias("items"), F.sum("purchases").alias("purchases"))
+        .withColumn("weight", rarity * focus)
+    )
+    visits = group_support(baskets, stock.groupBy("item").agg(F.collect_list("shelf").alias("groups")))
+    weights = shelves.join(visits.toDF("shelf", "baskets"), "shelf")
+    return materialize(weights.selectExpr("shelf", "weight * baskets / purchases AS weight"), "shelf-weights")

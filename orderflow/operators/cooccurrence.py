@@ -103,6 +103,16 @@ def neighbour_sums(baskets: Baskets, values: DataFrame | None = None) -> DataFra
     return rows.groupBy("item").agg(F.sum(F.col("in_basket") - F.col("value")).alias("total"))
 
 
+def group_support(baskets: Baskets, groups: DataFrame) -> DataFrame:
+    """Per `group`: the `count` of baskets with any of its items. `groups` gives each item an array of its groups."""
+    gathered = skew_join(_ordinary_members(baskets), groups, "item").groupBy("basket")
+    visits = gathered.agg(F.explode(F.array_distinct(F.flatten(F.collect_list("groups")))).alias("group"))
+    if baskets.bulk is not None:
+        in_bulk = skew_join(baskets.bulk, groups, "item").select("basket", F.explode("groups").alias("group"))
+        visits = visits.unionByName(in_bulk.distinct())
+    return visits.groupBy("group").count()
+
+
 def _largest_baskets(baskets: Baskets, number: int) -> DataFrame:
     return top_per_group(baskets.bulk, "item", highest_first("size", "basket"), number, "place").drop("place")
 

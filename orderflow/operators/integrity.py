@@ -29,15 +29,21 @@ def faulty_keys(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataF
     Ids are reduced to one bitmap per block of 64 values. Only a block with more rows than bits
     can hold a faulty id.
     """
-    ids = union_all(_key_values(rows, table, table["id"]) for table in tables)
-    ids = ids.withColumn("block", F.expr("coalesce(shiftright(value, 6), 0)"))
-    distinct_ids = F.expr("coalesce(bit_count(bit_or(shiftleft(1L, int(value & 63)))), 0)")
+    ids = union_all(_key_values(rows, table, table["id"]) for table in tables).withColumn("block", _block("value"))
+    distinct_ids = F.bit_count(F.bit_or(_bit("value")))
     blocks = ids.groupBy("table_name", "block").agg((F.count("*") > distinct_ids).alias("is_suspect"))
     suspects = materialize(blocks.where("is_suspect").select("block"), "suspect-ids")
     counts = skew_join(ids, suspects, "block", "left_semi").groupBy("table_name", "column_name", "value")
     return counts.agg(F.count("*").alias("row_count")).where("value IS NULL OR row_count > 1")
 
 
+def with_key_taken(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
+    """Add `taken`: whether `column` holds an id of `table`. Only bitmaps of that table's ids are shuffled."""
+    bitmaps = table.groupBy(_block("id").alias("_block")).agg(F.bit_or(_bit("id")).alias("_bitmap"))
+    blocks = skew_join(rows.withColumn("_block", _block(column)), bitmaps, "_block", "left").fillna(0, "_bitmap")
+    return blocks.select(*rows.columns, (F.col("_bitmap").bitwiseAND(_bit(column)) != 0).alias("taken"))
+
+
 def missing_parents(rows: Mapping[str, DataFrame], table: Table, field: Field) -> DataFrame:
     """The values of a foreign key that lead to no row: table_name, column_name, value and row_count.
 
@@ -120,6 +126,15 @@ def require_sound(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> Non
         raise ConstraintError("; ".join(sorted(failures)))
 
 
+def _block(key: str) -> Column:
+    return F.expr(f"coalesce(shiftright({key}, 6), 0)")
+
+
+def _bit(key: str) -> Column:
+    """The key's bit in the bitmap of its `_block`. A null has none."""
+    return F.expr(f"coalesce(shiftleft(1L, int({key} & 63)), 0)")
+
+
 def _origin(table: Table, field: Field) -> list[str]:
     return [f"'{table.name}' AS table_name", f"'{field.name}' AS column_name"]
 

@@ -20,39 +20,38 @@ Ordering = Sequence[Column | str]
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 ROW_COUNTER_MASK = 2**33 - 1
 MAX_DECIMAL_DIGITS = 38
-NEIGHBOUR_BLOCK_ROWS = 10_000
+# Small enough for blocks to spread evenly, and for Spark to buffer one without its external sorter.
+NEIGHBOUR_BLOCK_ROWS = 1_000
 MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 4_000_000
 
 
 def number_rows(rows: DataFrame, order_by: Ordering, name: str, start: int = 1) -> DataFrame:
     """Add the bigint column `name`: start, start + 1, ... along `order_by`, which should have no ties."""
-    sliced = _sorted_slices(rows, order_by)
-    rows_before = _sums_of_earlier_slices(sliced, {name: F.lit(1)})[name]
-    return sliced.withColumn(name, rows_before + F.col("_row") + start).drop("_slice", "_row")
+    return _numbered(rows.orderBy(*order_by), name, start)
+
+
+def explode_numbered(parents: DataFrame, order_by: Ordering, children: Column, name: str, index: str) -> DataFrame:
+    """One row per element `name` of the array `children`, with its `index` in the array and an `id`, both from 1.
+
+    Only the parents are sorted, and their children are computed afterwards.
+    """
+    # Ahead of a plain explode, Spark would compute the array a second time to filter out empty ones.
+    rows = parents.orderBy(*order_by).select("*", F.posexplode_outer(children).alias(index, name))
+    return _numbered(rows.where(F.isnotnull(index)).withColumn(index, F.col(index) + 1), "id", 1)
 
 
 def running_totals(rows: DataFrame, order_by: Ordering, totals: Mapping[str, Column]) -> DataFrame:
     """Add, for each of `totals`, the sum of its non-null expression from the first row through the current one."""
-    sliced = _sorted_slices(rows.withColumns(dict(totals)), order_by)
+    sliced = _stored_slices(rows.orderBy(*order_by).withColumns(dict(totals)))
     carried = _sums_of_earlier_slices(sliced, {name: F.col(name) for name in totals})
     so_far = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_slice = sliced.withColumns({name: F.sum(name).over(so_far) for name in totals})
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    one_slice_per_task = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    in_slice = one_slice_per_task.withColumns({name: F.sum(name).over(so_far) for name in totals})
     overall = {name: (carried[name] + F.col(name)).cast(in_slice.schema[name].dataType) for name in totals}
     return in_slice.withColumns(overall).drop("_slice", "_row")
 
 
-def explode_numbered(parents: DataFrame, order_by: Ordering, array: str, index: str) -> DataFrame:
-    """One row per element of `array`, under that name, with its `index` in the array and an `id`, both from 1.
-
-    Only the parents are sorted; their children take consecutive ids from a running total.
-    """
-    counted = running_totals(parents, order_by, {"_last_id": F.array_size(array)})
-    first_id = F.col("_last_id") - F.array_size(array) + 1
-    children = counted.withColumn("_first_id", first_id).select("*", F.posexplode(array).alias("_offset", "_element"))
-    numbers = {array: F.col("_element"), index: F.col("_offset") + 1, "id": F.col("_first_id") + F.col("_offset")}
-    return children.withColumns(numbers).select("id", *parents.columns, index)
-
-
 def with_previous(rows: DataFrame, position: str, name: str, value: Column) -> DataFrame:
     """Add `value` as computed on the row before; `position` comes from `number_rows`."""
     return _with_neighbour(rows, F.col(position), name, value)
@@ -77,10 +76,16 @@ def id_range(spark: SparkSession, count: int, start: int = 1) -> DataFrame:
     return spark.range(start, start + count, numPartitions=tasks)
 
 
-def _sorted_slices(rows: DataFrame, order_by: Ordering) -> DataFrame:
+def _numbered(sorted_rows: DataFrame, name: str, start: int) -> DataFrame:
+    sliced = _stored_slices(sorted_rows)
+    rows_before = _sums_of_earlier_slices(sliced, {name: F.lit(1)})[name]
+    return sliced.withColumn(name, rows_before + F.col("_row") + start).drop("_slice", "_row")
+
+
+def _stored_slices(sorted_rows: DataFrame) -> DataFrame:
     """The rows, stored in order, with the number of their _slice and their _row in it, both from 0."""
     counters = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND(ROW_COUNTER_MASK)}
-    return materialize(rows.orderBy(*order_by).withColumns(counters), "sorted")
+    return materialize(sorted_rows.withColumns(counters), "sorted")
 
 
 def _sums_of_earlier_slices(sliced: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:

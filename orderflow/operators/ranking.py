@@ -10,6 +10,8 @@ from orderflow.operators.joins import natural_join
 from orderflow.operators.numbering import Ordering, number_rows
 from orderflow.sources.scratch import materialize
 
+SKETCH_RANK_ERROR = 0.001
+
 
 def highest_first(metric: str, tie_break: str) -> list[Column]:
     """Descending order in which a null metric counts as the highest, and the lower `tie_break` wins a tie."""
@@ -22,16 +24,21 @@ def top_k(rows: DataFrame, order_by: Ordering, k: int) -> DataFrame:
 
 
 def top_fraction(
-    rows: DataFrame, order_by: Ordering, fraction: float | Decimal, rank: str, base: Column | None = None
+    rows: DataFrame, metric: str, tie_break: str, fraction: float | Decimal, rank: str, base: Column | None = None
 ) -> DataFrame:
-    """The first `fraction` of the rows, rounded half up, numbered from 1 in `rank`.
+    """The `fraction`, rounded half up, of the rows with a `metric` that have the highest, numbered from 1 in `rank`.
 
-    With `base`, the fraction is taken of that column's sum rather than of the number of rows.
-    The result grows with the input, so it is ranked in slices and never gathered by a limit.
+    With `base`, the fraction is taken of that column's sum over all rows instead. The result grows
+    with the input, so it is never gathered by a limit. A quantile sketch finds a value that is
+    certainly below the cut, and the rows from there up are ranked exactly.
     """
-    ranked = number_rows(rows, order_by, rank)
-    size = ranked.agg(F.count("*") if base is None else F.sum(base)).first()[0]
-    return ranked.where(F.col(rank) <= share_of(size or 0, fraction))
+    rows = materialize(rows, "ranked")
+    contenders, size = rows.agg(F.count(metric), F.count(metric) if base is None else F.sum(base)).first()
+    kept = share_of(size or 0, fraction)
+    share_below = max(1 - kept / max(contenders, 1) - 2 * SKETCH_RANK_ERROR, 0.0)
+    floor = min(rows.approxQuantile(metric, [share_below], SKETCH_RANK_ERROR), default=0.0)
+    finalists = rows.where(F.col(metric).cast("double") >= floor)
+    return number_rows(finalists, highest_first(metric, tie_break), rank).where(F.col(rank) <= kept)
 
 
 def top_per_group(rows: DataFrame, group: str, order_by: Ordering, k: int, rank: str) -> DataFrame:

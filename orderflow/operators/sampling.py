@@ -55,28 +55,39 @@ def sample_by_chance(draws: DataFrame, pool: DataFrame, key: Ordering, luck: Col
     the rows they lie in. So a slot holds at most three rows, however many have a tiny chance,
     and a favourite's draws are spread over many slots.
     """
-    holders = pool.withColumn("_tickets", F.rint(F.col(CHANCE) * 2.0**TICKET_BITS).cast("bigint")).drop(CHANCE)
-    slot_bits = F.least(F.length(F.bin("_tickets")), F.lit(MAX_SLOT_BITS))
-    ranges = running_totals(holders.withColumn("_bits", slot_bits), ["_bits", *key], {"_end": F.col("_tickets")})
-    ranges = ranges.where(F.col("_tickets") > 0).withColumn("_start", F.col("_end") - F.col("_tickets"))
+    ranges = _ticket_ranges(pool, key)
+    slots = ranges.selectExpr("*", "explode(sequence(shiftright(_start, _bits), shiftright(_end - 1, _bits))) AS _slot")
+    return (
+        _with_ticket(draws, ranges, luck)
+        .join(slots, ["_bits", "_slot"])
+        .where("_start <= _ticket AND _ticket < _end")
+        .drop("_bits", "_slot", "_ticket", "_tickets", "_start", "_end")
+    )
+
+
+def _ticket_ranges(pool: DataFrame, key: Ordering) -> DataFrame:
+    """The rows that can win, each with its _tickets from _start up to _end, and the _bits of its slots' width."""
+    holders = (
+        pool.withColumn("_tickets", F.rint(F.col(CHANCE) * 2.0**TICKET_BITS).cast("bigint"))
+        .where("_tickets > 0")
+        .withColumn("_bits", F.least(F.length(F.bin("_tickets")), F.lit(MAX_SLOT_BITS)))
+        .drop(CHANCE)
+    )
+    ranges = running_totals(holders, ["_bits", *key], {"_end": F.col("_tickets")})
+    return ranges.withColumn("_start", F.col("_end") - F.col("_tickets"))
 
+
+def _with_ticket(draws: DataFrame, ranges: DataFrame, luck: Column) -> DataFrame:
+    """Add each draw's _ticket, and the _bits and _slot it lies in. One row per slot width is collected."""
     total, zones = 0, []
     for bits, tickets in sorted(ranges.groupBy("_bits").sum("_tickets").collect()):
         total += tickets
         zones.append(f"WHEN _ticket < {total} THEN {bits}")
-    bits_of_ticket = f"CASE {' '.join(zones)} ELSE 0 END" if zones else "0"
-
-    slots = ranges.selectExpr("*", "explode(sequence(shiftright(_start, _bits), shiftright(_end - 1, _bits))) AS _slot")
-    picks = (
+    return (
         draws.withColumn("_ticket", _pick(luck, total))
-        .withColumn("_bits", F.expr(bits_of_ticket))
+        .withColumn("_bits", F.expr(f"CASE {' '.join(zones)} ELSE 0 END" if zones else "0"))
         .withColumn("_slot", F.expr("shiftright(_ticket, _bits)"))
     )
-    return (
-        picks.join(slots, ["_bits", "_slot"])
-        .where("_start <= _ticket AND _ticket < _end")
-        .drop("_bits", "_slot", "_ticket", "_tickets", "_start", "_end")
-    )
 
 
 def _pick(luck: Column, choices: int) -> Column:

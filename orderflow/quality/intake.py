@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.labels import all_labels, any_of
 from orderflow.functions.parsing import parse, type_fault
-from orderflow.operators.integrity import missing_values, unfit_values
+from orderflow.operators.integrity import missing_values, unfit_values, with_key_taken
 from orderflow.operators.joins import skew_join
 from orderflow.schema import ORDER_INTAKE, ORDER_ITEM, PLACED_ORDER
 from orderflow.sources.shop import Shop, Source, open_shop
@@ -47,12 +47,8 @@ def distinct_rows(intake: DataFrame) -> DataFrame:
 
 def line_id_usage(rows: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """Per line_id in `distinct_rows`: its row_count, how many distinct_rows those are, and whether the id is taken."""
-    return (
-        rows.groupBy("line_id")
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .join(stored_lines.selectExpr("id AS line_id", "true AS taken"), "line_id", "left")
-        .fillna(False, "taken")
-    )
+    usage = rows.groupBy("line_id").agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+    return with_key_taken(usage, "line_id", stored_lines)
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:

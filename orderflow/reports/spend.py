@@ -45,7 +45,7 @@ def top_fraction_of_orders(spark: SparkSession, source: Source, fraction: float
     shop = open_shop(spark, source)
     valued = confirmed_orders(shop).join(order_totals(shop), "order_id")
     valued = valued.select("order_id", "customer_id", "order_total")
-    return top_fraction(valued, highest_first("order_total", "order_id"), fraction, "order_rank")
+    return top_fraction(valued, "order_total", "order_id", fraction, "order_rank")
 
 
 def customer_spend_ranking(spark: SparkSession, source: Source) -> DataFrame:
@@ -112,8 +112,7 @@ def pick_top_customers(shop: Shop, spend: DataFrame, k: int = TOP_CUSTOMERS) ->
 
 def pick_customers_of_top_orders(shop: Shop, spend: DataFrame, fraction: float = TOP_SHARE) -> DataFrame:
     """`customers_of_top_orders` from the rows of `order_spend`."""
-    kept = top_fraction(spend, [F.desc_nulls_last("spend"), "order_id"], fraction, "rank", base=F.col("line_count"))
-    return _accounts_of(shop, kept.where("spend IS NOT NULL"))
+    return _accounts_of(shop, top_fraction(spend, "spend", "order_id", fraction, "rank", base=F.col("line_count")))
 
 
 def _accounts_of(shop: Shop, ranked: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Feeding a stream into a database exactly once."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -25,6 +26,7 @@ STATE_SETTINGS = {
 }
 
 log = logging.getLogger(__name__)
+_one_start_at_a_time = threading.Lock()
 
 
 def streaming_shop(export: Export, *streams: str) -> Shop:
@@ -32,19 +34,15 @@ def streaming_shop(export: Export, *streams: str) -> Shop:
     return with_tables(export, **{name: export.stream(name, BYTES_PER_BATCH) for name in streams})
 
 
-def arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per value of `keys` in a batch: its row_count so far, and is_new if no earlier batch had it.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct value of `keys`, in the first batch that has it.
 
     Unlike `dropDuplicates`, this merges copies before the shuffle. Batches are told apart by the
     current time, which in a stream is that of the batch and is replayed with it after a failure.
     """
     groups = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
-    return groups.agg(F.count("*").alias("row_count"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct value of `keys`, once."""
-    return arrivals(stream, keys).where("is_new").select(*keys)
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return groups.agg(is_new.alias("is_new")).where("is_new").select(*keys)
 
 
 def upsert_stream(
@@ -88,7 +86,7 @@ def _drain(stream: DataFrame, target: str | None, name: str, write_batch: BatchW
         database.publish()
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update").trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _one_start_at_a_time, _state_on_disk(spark):
         query = writer.start(checkpointLocation=at_start.stream_folder(name))
     query.awaitTermination()
     if mark not in Database(spark, folder).marks:

@@ -11,12 +11,15 @@ from orderflow.plans.events import milestones, status_events
 from orderflow.schema import CONFIRMED, DELIVERED
 from orderflow.sources.database import Database
 from orderflow.sources.shop import Export
-from orderflow.streaming.runner import arrivals, run_stream, streaming_shop, upsert_stream
+from orderflow.streaming.runner import run_stream, streaming_shop, upsert_stream
 
 CURRENT_STATUS = "current_status"
 HOURLY_COUNTS = "hourly_status_counts"
+BLOCK_COUNTS = "hourly_status_block_counts"
 OVERDUE_ORDERS = "overdue_orders"
 
+ORDER_BLOCK_BITS = 12
+
 
 def stream_current_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep each order's latest event, by time and then id, and its number of events."""
@@ -32,24 +35,24 @@ def stream_current_status(spark: SparkSession, source: str, target: str | None =
 def stream_hourly_status_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the number of events, and the exact number of distinct orders, per clock hour and status.
 
-    The stream's state has a group per hour and status, which counts events, and one for each
-    order in it, which tells when that order is new there.
+    The stream remembers each hour's orders in sets, one per block of neighbouring ids. That bounds
+    every set, spreads a busy hour over tasks, and needs far fewer state entries than one per order.
     """
     key = ["hour_start", "status_name"]
-    events = status_events(streaming_shop(Export(spark, source), "order_status"))
-    with_and_without_order = F.explode(F.array("order_id", F.lit(None))).alias("order_id")
-    events = events.select(hour_start("status_time").alias("hour_start"), "status_name", with_and_without_order)
-    groups = arrivals(events, [*key, "order_id"]).withColumnRenamed("row_count", "event_count")
+    block_counts = (
+        status_events(streaming_shop(Export(spark, source), "order_status"))
+        .withColumns({"hour_start": hour_start("status_time"), "block": F.shiftright("order_id", ORDER_BLOCK_BITS)})
+        .groupBy(*key, "block")
+        .agg(F.count("*").alias("event_count"), F.array_size(F.collect_set("order_id")).alias("order_count"))
+    )
 
     def store(database: Database, changed: DataFrame) -> None:
-        counts = changed.selectExpr(*key, "event_count", "IF(is_new AND order_id IS NOT NULL, 1L, 0L) AS order_count")
-        if HOURLY_COUNTS in database:
-            changed_hours = changed.where("order_id IS NULL")
-            counts = counts.unionByName(database[HOURLY_COUNTS].join(changed_hours, key, "left_semi"))
-        totals = F.max("event_count").alias("event_count"), F.sum("order_count").alias("order_count")
-        database.upsert(HOURLY_COUNTS, counts.groupBy(key).agg(*totals), key)
+        database.upsert(BLOCK_COUNTS, changed, [*key, "block"])
+        changed_hours = database[BLOCK_COUNTS].join(changed.select(key).distinct(), key).groupBy(key)
+        totals = changed_hours.agg(F.sum("event_count").alias("event_count"), F.sum("order_count").alias("order_count"))
+        database.upsert(HOURLY_COUNTS, totals, key)
 
-    return run_stream(groups, target, HOURLY_COUNTS, store)[HOURLY_COUNTS]
+    return run_stream(block_counts, target, HOURLY_COUNTS, store)[HOURLY_COUNTS]
 
 
 def stream_overdue_orders(

@@ -5,32 +5,19 @@ import pytest
 
 from orderflow.session import build_session
 from tests.awkward_shop import awkward_tables
-from tests.support import session_settings, write_export
+from tests.support import LARGE_SCALE_PLANS, SESSION_SETTINGS, session_settings, write_export
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        # The tests' queries are too short for the JVM's optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        # A zone with daylight saving time, so that any dependence on the session's zone shows.
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    session = build_session("local[*]", settings)
-    yield session
-    session.stop()
+    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
+    with build_session("local[*]", SESSION_SETTINGS | scratch) as session:
+        yield session
 
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plans as for large tables: rows stay spread over many partitions, and nothing is broadcast."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_SCALE_PLANS):
         yield
 
 

@@ -29,6 +29,22 @@ START = datetime(2024, 1, 1)
 FILLERS = {T.StringType: "x", T.LongType: 1, T.DecimalType: 1, T.TimestampNTZType: START, T.BooleanType: False}
 CATALOG = [{"status_name": status} for status in LIFE_CYCLE]
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # The tests' queries are too short for the JVM's optimising compiler to pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.log.level": "ERROR",
+    # A zone with daylight saving time, so that any dependence on the session's zone shows.
+    "spark.sql.session.timeZone": "America/New_York",
+}
+# Plans as for large tables: rows stay spread over many partitions, and nothing is broadcast by its size.
+LARGE_SCALE_PLANS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def arrow_table(name, rows):
     """Rows given as dicts. Omitted ids count from 1, other required columns get a filler, and the rest are null."""

@@ -39,8 +39,9 @@ def test_running_totals_are_exact_across_slices(spark, like_a_cluster):
 
 
 def test_children_get_consecutive_ids(spark, like_a_cluster):
-    parents = spark.createDataFrame([(3, ["d"]), (1, ["a", "b", "c"]), (2, [])], "parent int, child array<string>")
-    children = explode_numbered(parents, ["parent"], "child", index="place")
+    parents = spark.createDataFrame([(3, ["d"]), (1, ["a", "b", "c"]), (2, [])], "parent int, children array<string>")
+    rows = explode_numbered(parents, ["parent"], F.col("children"), "child", index="place")
+    children = rows.select("id", "parent", "child", "place")
     assert tuples(children) == [(1, 1, "a", 1), (2, 1, "b", 2), (3, 1, "c", 3), (4, 3, "d", 1)]
 
 
@@ -55,8 +56,16 @@ def test_ranking_puts_nulls_first_and_keeps_ties(spark):
     rows = spark.createDataFrame([(1, 5), (2, 9), (3, None), (4, 9), (5, 1)], "id int, metric int")
     assert [row.id for row in top_k(rows, highest_first("metric", "id"), 2).collect()] == [3, 2]
     assert tuples(max_with_ties(rows, "metric")) == [(9, 2), (9, 4)]
-    assert tuples(top_fraction(rows, ["id"], 0.5, "rank").select("rank")) == [(1,), (2,), (3,)]
-    assert top_fraction(rows, ["id"], 0.1, "rank", base=F.col("metric")).count() == 2
+    assert tuples(top_fraction(rows, "id", "id", 0.5, "rank").select("rank")) == [(1,), (2,), (3,)]
+    assert tuples(top_fraction(rows, "metric", "id", 0.1, "rank", base=F.col("metric"))) == [(2, 9, 1), (4, 9, 2)]
+
+
+@pytest.mark.parametrize("fraction", [0, 0.0001, 0.05, 0.999, 1])
+def test_a_top_fraction_is_exact_among_ties_and_values_that_doubles_confuse(spark, like_a_cluster, fraction):
+    rows = spark.range(0, 60_000, 1, 7).withColumn("metric", F.col("id") * 7919 % 20_011 + 2**60)
+    expected = sorted(range(60_000), key=lambda n: -(n * 7919 % 20_011))[: round(60_000 * fraction)]
+    kept = top_fraction(rows, "metric", "id", fraction, "rank")
+    assert tuples(kept.select("rank", "id")) == list(enumerate(expected, 1))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -1,25 +1,30 @@
 """Every job with an exact result returns what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderflow.jobs import JOBS
 from orderflow.sql_definitions import sql_definitions
-from tests.support import assert_matches_definition, query
-
-every_exact_job = pytest.mark.parametrize("name", sorted(sql_definitions()))
-
+from tests.support import LARGE_SCALE_PLANS, bag, query, session_settings
 
-@every_exact_job
-def test_on_a_realistic_shop(spark, small_shop, name):
-    assert_matches_definition(name, JOBS[name](spark, small_shop), small_shop)
+SETTINGS_BY_SHOP = {"small_shop": {}, "awkward_shop": LARGE_SCALE_PLANS, "empty_shop": {}}
 
 
-@every_exact_job
-def test_on_an_awkward_shop_with_large_scale_plans(spark, awkward_shop, like_a_cluster, name):
-    assert query(awkward_shop, sql_definitions()[name]).num_rows > 0
-    assert_matches_definition(name, JOBS[name](spark, awkward_shop), awkward_shop)
+@pytest.fixture(scope="module", params=SETTINGS_BY_SHOP)
+def runs(request, spark):
+    """A shop and the outcome on it of each selected job. Small jobs mostly wait for planning, so they run together."""
+    shop = request.getfixturevalue(request.param)
+    names = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+    with session_settings(spark, SETTINGS_BY_SHOP[request.param]), ThreadPoolExecutor(6) as threads:
+        return shop, {name: threads.submit(lambda job: job(spark, shop).toArrow(), JOBS[name]) for name in names}
 
 
-@every_exact_job
-def test_on_an_empty_shop(spark, empty_shop, name):
-    assert_matches_definition(name, JOBS[name](spark, empty_shop), empty_shop)
+@pytest.mark.parametrize("name", sorted(sql_definitions()))
+def test_a_job_matches_its_definition(runs, awkward_shop, name):
+    shop, outcomes = runs
+    result, expected = outcomes[name].result(), query(shop, sql_definitions()[name])
+    assert result.column_names == expected.column_names
+    assert bag(result) == bag(expected)
+    if shop == awkward_shop:
+        assert expected.num_rows > 0
