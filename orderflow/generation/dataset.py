@@ -13,7 +13,7 @@ from orderflow.generation.lines import MEAN_UNITS, make_order_lines, make_unit_b
 from orderflow.generation.orders import make_orders, make_status_history
 from orderflow.generation.people import make_customers, make_employees, store_customers
 from orderflow.generation.shipping import box_tables, make_boxes, make_deliveries
-from orderflow.loading.install import install, status_catalog
+from orderflow.loading.install import recreate_tables, status_catalog, store_pools
 from orderflow.loading.pools import Pools
 from orderflow.operators.integrity import require_sound
 from orderflow.operators.joins import union_all
@@ -62,7 +62,7 @@ class Sizes:
 
 
 def build_dataset(database: Database, pools: Pools, sizes: Sizes, seed: int = SEED, now: datetime = NOW) -> None:
-    """Write all business tables and the order rates, unpublished. Raises `ConstraintError` if they are unsound.
+    """Write all business tables and the order rates, as yet unchecked and unpublished.
 
     Children are made from their parents' stored tables, and branches that do not depend on each
     other run at the same time.
@@ -93,7 +93,6 @@ def build_dataset(database: Database, pools: Pools, sizes: Sizes, seed: int = SE
     run_together(spark, customers_and_their_orders, items_and_their_lines, fixtures)
     store(DELIVERY, make_deliveries(database, seed))
     database.replace_all(box_tables(make_boxes(database, seed)))
-    require_sound(database, BUSINESS_TABLES)
 
 
 def generate_dataset(
@@ -108,7 +107,7 @@ def generate_dataset(
     now: datetime = NOW,
     flawed: bool = False,
 ) -> DataFrame:
-    """Build a shop from the source's pools and publish it in `target`: all tables or, on any failure, none.
+    """Build a shop from the source's pools and publish it in `target`: all tables, checked, or none.
 
     A size that is not given is that of the source's own table. A `flawed` shop has repeated
     statuses, shifted employee columns and no couriers. Returns one row per stored order, with its
@@ -120,6 +119,7 @@ def generate_dataset(
     build_dataset(database, Pools(spark, source), sizes, seed, now)
     if flawed:
         database.replace_all(flawed_tables(database, now))
+    require_sound(database, BUSINESS_TABLES)
     database.publish()
     return order_overview(database)
 
@@ -144,9 +144,13 @@ def generate_and_report(
     customers = pools.size(PHONE_POOL) if customers is None else customers
     orders = ORDERS_PER_CUSTOMER * customers if orders is None else orders
     sizes = Sizes(customers, orders, pools.size(PRODUCT_POOL) if items is None else items, mean_units)
-    install(database, pools.files)
-    build_dataset(database, pools, sizes, seed, now)
-    reports = store_reports(database, database)
+    recreate_tables(database)
+    run_together(
+        spark, lambda: build_dataset(database, pools, sizes, seed, now), lambda: store_pools(database, pools.files)
+    )
+    reports, _ = run_together(
+        spark, lambda: store_reports(database, database), lambda: require_sound(database, BUSINESS_TABLES)
+    )
     database.publish()
 
     renames = dict.fromkeys(["user_name", "city_name", "item_name"], "entity_name")

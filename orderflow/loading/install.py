@@ -21,21 +21,17 @@ def status_catalog(spark: SparkSession) -> DataFrame:
     return spark.sql(f"VALUES {rows} AS status_catalog (id, status_name)").coalesce(1)
 
 
-def install(database: Database, files: DelimitedFiles) -> None:
-    """Recreate all tables empty, then fill the pools, the cities and the status catalog.
-
-    The files' lines are kept too, which makes the database a source for the jobs that draw from the pools.
-    """
+def recreate_tables(database: Database) -> None:
+    """Drop everything, and create the business and helper tables empty."""
     database.drop_all()
     for table in DATABASE_TABLES:
         database.recreate(table.name, table.schema)
-    contents = {table.name: files.table(table).select(table.columns) for table in POOLS}
-    contents |= {STATUS_CATALOG.name: status_catalog(database.spark), POOL_LINE.name: files.lines}
-    run_together(
-        database.spark,
-        lambda: database.append(CITY.name, cities_from_pool(files.table(CITY_POOL))),
-        lambda: database.append_all(contents),
-    )
+
+
+def store_pools(database: Database, files: DelimitedFiles) -> None:
+    """Fill the pool tables. The files' lines are kept too, which makes the database a source to draw from."""
+    pools = {table.name: files.table(table).select(table.columns) for table in POOLS}
+    database.replace_all({**pools, POOL_LINE.name: files.lines})
 
 
 def install_shop_database(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -44,11 +40,21 @@ def install_shop_database(spark: SparkSession, source: Source, target: str | Non
     Returns each table's row count and, for the pools, how many files were loaded and refused.
     """
     database, files = Database(spark, target), pool_files(spark, source)
-    install(database, files)
+    recreate_tables(database)
+    city_records = files.table(CITY_POOL)
+    run_together(
+        spark,
+        lambda: database.replace(CITY.name, cities_from_pool(city_records)),
+        lambda: database.replace(STATUS_CATALOG.name, status_catalog(spark)),
+        lambda: store_pools(database, files),
+    )
     database.publish()
+    return _summary(database, files)
+
 
+def _summary(database: Database, files: DelimitedFiles) -> DataFrame:
     names = [table.name for table in DATABASE_TABLES]
-    declared = spark.range(1).select(F.explode(F.lit(names)).alias("table_name"))
+    declared = database.spark.range(1).select(F.explode(F.lit(names)).alias("table_name"))
     stored_rows = [database[name].selectExpr(f"'{name}' AS table_name", "true AS stored") for name in names]
     return (
         union_all([declared, *stored_rows, files.verdicts])

@@ -1,4 +1,4 @@
-"""Finding, and if need be creating, rows of a table by a name that need not be unique."""
+"""Looking up rows of another table, and if need be creating them."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from orderflow.operators.joins import skew_join
 from orderflow.operators.numbering import next_id, number_rows
 
+MAX_INLINED_CODES = 100
+
 
 class Resolution(NamedTuple):
     """The outcome of `get_or_create`."""
@@ -17,6 +19,19 @@ class Resolution(NamedTuple):
     created: DataFrame
 
 
+def decode(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """An inner join to a table of two columns: a unique code, which `rows` have too, and its name.
+
+    A few codes are written into the plan instead, so that the filter on them reaches the scan.
+    """
+    code, name = names.columns
+    known = dict(names.take(MAX_INLINED_CODES + 1))
+    if not 0 < len(known) <= MAX_INLINED_CODES:
+        return skew_join(rows, names, code)
+    decoded = F.coalesce(*[F.when(F.col(code) == value, text) for value, text in known.items()])
+    return rows.where(F.col(code).isin(*known)).withColumn(name, decoded)
+
+
 def lookup_first(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add `match`, the row of `table` with the same `key` and the lowest id or else null, and `match_count`."""
     firsts = table.groupBy(key).agg(

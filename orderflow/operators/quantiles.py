@@ -1,16 +1,18 @@
-"""Approximate quantiles of weighted values.
+"""Approximate quantiles over all pairs of rows that share a key.
 
-Any number of values is summarised by `POINTS` of them, evenly spaced in rank, that share the
-values' total weight. Each summary moves a rank by at most 0.11% of the total.
+A key with many rows on both sides has too many pairs to list. Each of its sides is summarised by
+`POINTS` of its own values, evenly spaced in rank, that share the side's row count as their weight,
+and those are paired instead. One summary moves a rank by at most 0.11% of the total.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.numbers import constant_array
 from orderflow.operators.joins import skew_join
+from orderflow.sources.scratch import materialize
 
 POINTS = 500
 # Spark's sketch is off by at most 1 / ACCURACY of a group in rank.
@@ -18,32 +20,49 @@ ACCURACY = 10_000
 WEIGHT = "decimal(18,3)"
 
 
-def summarise_groups(rows: DataFrame, large_groups: DataFrame, key: str, value: str) -> DataFrame:
-    """(key, value, weight) rows in which each key of `large_groups` is summarised and any other row has weight 1."""
-    single = skew_join(rows, large_groups, key, "left_anti").select(key, value, F.lit(1).cast(WEIGHT).alias("weight"))
-    shared_weight = (F.count("*").cast(WEIGHT) / POINTS).cast(WEIGHT)
+def gap_quantiles(starts: DataFrame, ends: DataFrame, groups: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """Per group: the exact `count` of its keys' pairs, and an array with the `quantiles` of end - start at `shares`.
+
+    The inputs are (key, start), (key, end) and, with each key once, (key, group). Every quantile
+    is the gap of a real pair, and its rank is off by at most 0.4% of the count.
+    """
+    crowded = ends.groupBy("key").count().where(F.col("count") > POINTS).select("key")
+    if crowded.isEmpty():
+        pairs = skew_join(starts, ends.join(groups, "key"), "key")
+        quantiles = F.percentile_approx(F.col("end") - F.col("start"), list(shares), ACCURACY)
+        return pairs.groupBy("group").agg(F.count("*").alias("count"), quantiles.alias("quantiles"))
+
+    crowded = materialize(crowded, "crowded-keys")
+    starts, ends = _summarised(starts, "start", crowded), _summarised(ends, "end", crowded)
+    pairs = skew_join(starts, ends.join(groups, "key"), "key")
+    gaps = {"gap": F.col("end") - F.col("start"), "weight": F.col("start_weight") * F.col("end_weight")}
+    return _weighted_quantiles(pairs.withColumns(gaps), shares)
+
+
+def _summarised(rows: DataFrame, value: str, crowded: DataFrame) -> DataFrame:
+    """The points of each `crowded` key, and the rows of all others with the weight 1."""
+    weight = f"{value}_weight"
+    single = skew_join(rows, crowded, "key", "left_anti").withColumn(weight, F.lit(1).cast(WEIGHT))
     summaries = (
-        skew_join(rows, large_groups, key, "left_semi")
-        .groupBy(key)
-        .agg(_points(value).alias(value), shared_weight.alias("weight"))
+        skew_join(rows, crowded, "key", "left_semi")
+        .groupBy("key")
+        .agg(_points(value).alias(value), (F.count("*").cast(WEIGHT) / POINTS).cast(WEIGHT).alias(weight))
     )
     return single.unionByName(summaries.withColumn(value, F.explode(value)))
 
 
-def weighted_quantiles(rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """Per `key` of rows with a weight: its exact total_weight, and one of its own values for each of `quantiles`.
-
-    The rows of each weight are summarised together, so this suits few distinct weights.
-    """
+def _weighted_quantiles(pairs: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """Spark's sketch takes no weights, so the gaps of each weight are summarised and their points ranked."""
     points = (
-        rows.groupBy(key, "weight")
-        .agg(_points(value).alias(value), (F.col("weight") * F.count("*")).alias("mass"))
-        .withColumn(value, F.explode(value))
+        pairs.groupBy("group", "weight")
+        .agg(_points("gap").alias("gap"), (F.col("weight") * F.count("*")).alias("mass"))
+        .withColumn("gap", F.explode("gap"))
     )
-    group = Window.partitionBy(key)
-    rank = F.sum("mass").over(group.orderBy(value)).cast("double") / F.sum("mass").over(group)
-    estimates = [F.min(F.when(F.col("rank") >= share, F.col(value))).alias(name) for name, share in quantiles.items()]
-    return points.withColumn("rank", rank).groupBy(key).agg((F.sum("mass") / POINTS).alias("total_weight"), *estimates)
+    group = Window.partitionBy("group")
+    rank = F.sum("mass").over(group.orderBy("gap")).cast("double") / F.sum("mass").over(group)
+    count = (F.sum("mass") / POINTS).cast("bigint")
+    quantiles = F.array([F.min(F.when(F.col("rank") >= share, F.col("gap"))) for share in shares])
+    return points.withColumn("rank", rank).groupBy("group").agg(count.alias("count"), quantiles.alias("quantiles"))
 
 
 def _points(value: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.lookup import decode
 from orderflow.schema import CONFIRMED, DELIVERED, IN_TRANSIT, PLACED
 from orderflow.sources.shop import Shop
 
@@ -14,7 +15,7 @@ def status_events(shop: Shop, *statuses: str) -> DataFrame:
     names = shop["status_catalog"].selectExpr("id AS status_catalog_id", "status_name")
     if statuses:
         names = names.where(F.col("status_name").isin(*statuses))
-    events = shop["order_status"].join(names, "status_catalog_id")
+    events = decode(shop["order_status"], names)
     return events.selectExpr("id AS event_id", "placed_order_id AS order_id", "status_name", "status_time")
 
 

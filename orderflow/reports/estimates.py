@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import epoch_micros, month_start
-from orderflow.operators.joins import skew_join
-from orderflow.operators.quantiles import ACCURACY, POINTS, summarise_groups, weighted_quantiles
+from orderflow.operators.quantiles import ACCURACY, gap_quantiles
 from orderflow.plans.events import status_events
 from orderflow.plans.orders import TOTAL, confirmed_orders, deliveries, order_totals, orders
 from orderflow.schema import CONFIRMED
-from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Source, open_shop
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -46,20 +44,19 @@ def approx_dispatch_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     stays exact, and each estimate is a real duration within 0.4% of its rank.
     """
     shop = open_shop(spark, source)
-    starts = status_events(shop, CONFIRMED).select("order_id", epoch_micros("status_time").alias("start_us"))
-    finished = deliveries(shop).where("delivery_time_actual IS NOT NULL")
-    ends = finished.select("order_id", epoch_micros("delivery_time_actual").alias("end_us"))
-    crowded = materialize(finished.groupBy("order_id").count().where(F.col("count") > POINTS), "crowded-orders")
-
-    starts = summarise_groups(starts, crowded, "order_id", "start_us").withColumnRenamed("weight", "start_weight")
-    ends = summarise_groups(ends, crowded, "order_id", "end_us").join(orders(shop), "order_id")
-    durations = skew_join(starts, ends, "order_id").selectExpr(
-        "delivery_city_id AS city_id", "end_us - start_us AS duration_us", "start_weight * weight AS weight"
+    confirmations = status_events(shop, CONFIRMED)
+    arrivals = deliveries(shop).where("delivery_time_actual IS NOT NULL")
+    per_city = gap_quantiles(
+        confirmations.select("order_id", epoch_micros("status_time")).toDF("key", "start"),
+        arrivals.select("order_id", epoch_micros("delivery_time_actual")).toDF("key", "end"),
+        orders(shop).select("order_id", "delivery_city_id").toDF("key", "group"),
+        list(DISPATCH_QUANTILES.values()),
     )
     return (
-        weighted_quantiles(durations, "city_id", "duration_us", DISPATCH_QUANTILES)
+        per_city.toDF("city_id", "finished_count", "quantiles")
         .join(shop["city"].selectExpr("id AS city_id"), "city_id")
-        .selectExpr("city_id", "CAST(total_weight AS bigint) AS finished_count", *DISPATCH_QUANTILES)
+        .withColumns({name: F.get("quantiles", index) for index, name in enumerate(DISPATCH_QUANTILES)})
+        .drop("quantiles")
     )
 
 

@@ -57,6 +57,7 @@ class Database(Mapping[str, DataFrame]):
         state = json.loads(files.read_text(spark, self._version_file(self.version))) if self.version else {}
         self.marks: dict[str, int] = state.get("marks", {})
         self._tables = {name: StoredTable(**stored) for name, stored in state.get("tables", {}).items()}
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     @property
     def next_version(self) -> int:
@@ -65,7 +66,7 @@ class Database(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         stored = self._tables[name]
-        rows = self._read(StructType.fromJson(stored.schema), stored.parts)
+        rows = self._read(StructType.fromJson(stored.schema), *stored.parts)
         return self._with_changes(rows, stored) if stored.changes else rows
 
     def __contains__(self, name: object) -> bool:
@@ -81,7 +82,7 @@ class Database(Mapping[str, DataFrame]):
         """The rows that one version appended to a table that is only ever appended to."""
         stored = self._tables[name]
         parts = [path for path in stored.parts if path.startswith(f"{name}/{version}-")]
-        return self._read(StructType.fromJson(stored.schema), parts)
+        return self._read(StructType.fromJson(stored.schema), *parts)
 
     def recreate(self, name: str, schema: StructType) -> None:
         """Drop the table, if there is one, and create it empty."""
@@ -154,7 +155,7 @@ class Database(Mapping[str, DataFrame]):
     def _with_changes(self, rows: DataFrame, stored: StoredTable) -> DataFrame:
         """The rows that no change has touched, and the newest change of every other key unless it is a removal."""
         schema = StructType([*rows.schema, StructField(DELETED, BooleanType())])
-        change_sets = [self._read(schema, [path]).withColumn("_set", F.lit(n)) for n, path in enumerate(stored.changes)]
+        change_sets = [self._read(schema, path).withColumn("_set", F.lit(n)) for n, path in enumerate(stored.changes)]
         changes = reduce(DataFrame.unionByName, change_sets)
         newest = changes.groupBy(stored.key).agg(F.max_by(F.struct(schema.names), "_set").alias("row")).select("row.*")
         untouched = rows.join(changes, stored.key, "left_anti").select(rows.columns)
@@ -166,10 +167,13 @@ class Database(Mapping[str, DataFrame]):
         rows.write.parquet(f"{self.folder}/{path}")
         return path
 
-    def _read(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    def _read(self, schema: StructType, *paths: str) -> DataFrame:
+        """Written folders never change, so their files are listed only once."""
         if not paths:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{path}" for path in paths])
+        if paths not in self._scans:
+            self._scans[paths] = self.spark.read.schema(schema).parquet(*[f"{self.folder}/{path}" for path in paths])
+        return self._scans[paths]
 
     def _version_file(self, version: int) -> str:
         return f"{self.folder}/{VERSIONS}/{version:010d}.json"

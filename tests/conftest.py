@@ -10,8 +10,11 @@ from tests.support import LARGE_SCALE_PLANS, SESSION_SETTINGS, session_settings,
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
-    with build_session("local[*]", SESSION_SETTINGS | scratch) as session:
+    folders = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    with build_session("local[*]", SESSION_SETTINGS | folders) as session:
         yield session
 
 

@@ -16,7 +16,7 @@ from orderflow.operators.integrity import (
     require_sound,
 )
 from orderflow.operators.joins import key_filter, natural_join, skew_join
-from orderflow.operators.lookup import get_or_create, lookup_first
+from orderflow.operators.lookup import decode, get_or_create, lookup_first
 from orderflow.operators.numbering import explode_numbered, number_rows, running_totals, with_next, with_previous
 from orderflow.operators.ranking import highest_first, max_with_ties, top_fraction, top_k
 from orderflow.schema import ITEM, UNIT
@@ -91,6 +91,13 @@ def test_key_filter_broadcasts_no_large_batch(spark, monkeypatch):
     assert tuples(restrict(spark.range(20), "id")) == [(3,), (4,), (5,)]
 
 
+@pytest.mark.parametrize("codes", [0, 3, 100, 101])
+def test_decoding_equals_a_join_for_any_number_of_codes(spark, codes):
+    rows = spark.range(-1, 120).selectExpr("nullif(id, 1) AS code")
+    names = spark.range(codes).selectExpr("id AS code", "concat('name ', id DIV 2) AS name")
+    assert bag(decode(rows, names)) == bag(rows.join(names, "code"))
+
+
 def test_lookups_take_the_lowest_id_and_create_in_order_of_appearance(spark):
     table = spark.createDataFrame([(7, "kg"), (4, "kg"), (5, "l")], "id bigint, name string")
     rows = spark.createDataFrame([(1, "tin"), (2, "kg"), (3, "box"), (4, "tin"), (5, None)], "row int, name string")
