@@ -13,6 +13,7 @@ from orderflow.generation.draws import (
     sample_customers_by_rate,
     sample_items_by_price,
 )
+from orderflow.generation.growth import extend_dataset
 from orderflow.generation.lines import allocate_order_units, generate_order_lines
 from orderflow.generation.orders import generate_orders, generate_status_history
 from orderflow.generation.people import generate_customers, generate_employees
@@ -22,6 +23,7 @@ __all__ = [
     "allocate_order_units",
     "assign_missing_couriers",
     "city_win_probabilities",
+    "extend_dataset",
     "generate_and_report",
     "generate_customers",
     "generate_dataset",

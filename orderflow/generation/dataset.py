@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from orderflow.defaults import NOW, SEED
 from orderflow.generation.catalog import make_catalog
 from orderflow.generation.flaws import flawed_tables
-from orderflow.generation.lines import MEAN_UNITS, make_order_lines, make_unit_budgets
-from orderflow.generation.orders import make_orders, make_status_history
-from orderflow.generation.people import make_customers, make_employees, store_customers
-from orderflow.generation.shipping import box_tables, make_boxes, make_deliveries
+from orderflow.generation.growth import ORDER_TABLES, add_orders
+from orderflow.generation.lines import MEAN_UNITS
+from orderflow.generation.people import make_customers, make_employees, rated_customers, store_order_rates
 from orderflow.loading.install import recreate_tables, status_catalog, store_pools
 from orderflow.loading.pools import Pools
 from orderflow.operators.integrity import require_sound
@@ -22,22 +21,7 @@ from orderflow.operators.sampling import POSITION
 from orderflow.parallel import run_together
 from orderflow.plans.orders import order_overview
 from orderflow.reports.publish import store_reports
-from orderflow.schema import (
-    BUSINESS_TABLES,
-    CITY,
-    CITY_POOL,
-    DELIVERY,
-    EMPLOYEE,
-    ITEM,
-    NOTES,
-    ORDER_ITEM,
-    ORDER_STATUS,
-    PHONE_POOL,
-    PLACED_ORDER,
-    PRODUCT_POOL,
-    STATUS_CATALOG,
-    Table,
-)
+from orderflow.schema import BUSINESS_TABLES, CITY, CITY_POOL, CUSTOMER, EMPLOYEE, NOTES, PHONE_POOL, PRODUCT_POOL
 from orderflow.sources.database import Database
 from orderflow.sources.shop import Source, open_shop
 
@@ -62,37 +46,26 @@ class Sizes:
 
 
 def build_dataset(database: Database, pools: Pools, sizes: Sizes, seed: int = SEED, now: datetime = NOW) -> None:
-    """Write all business tables and the order rates, as yet unchecked and unpublished.
-
-    Children are made from their parents' stored tables, and branches that do not depend on each
-    other run at the same time.
-    """
+    """Write all business tables and the order rates afresh, as yet unchecked and unpublished."""
     spark = database.spark
-    order_ids = id_range(spark, sizes.orders)
-
-    def store(table: Table, rows: DataFrame) -> DataFrame:
-        return database.replace(table.name, table.conform(rows))
+    database.recreate(NOTES.name, NOTES.schema)
+    for table in ORDER_TABLES:
+        database.drop(table.name)
 
-    def fixtures() -> None:
-        database.recreate(NOTES.name, NOTES.schema)
-        store(STATUS_CATALOG, status_catalog(spark))
-        store(CITY, pools[CITY_POOL].selectExpr(f"{POSITION} AS id", "city AS city_name", "zips AS postal_code"))
-        store(EMPLOYEE, make_employees(id_range(spark, sizes.employees), pools, seed))
+    def customers() -> None:
+        database.replace(CUSTOMER.name, make_customers(id_range(spark, sizes.customers), pools, seed, now))
+        store_order_rates(database, seed)
 
-    def customers_and_their_orders() -> None:
-        customers = store_customers(database, make_customers(id_range(spark, sizes.customers), pools, seed, now), seed)
-        headers = store(PLACED_ORDER, make_orders(order_ids, customers, seed, now))
-        store(ORDER_STATUS, make_status_history(headers, status_catalog(spark), seed, now))
-
-    def items_and_their_lines() -> None:
+    def items() -> None:
         database.replace_all(make_catalog(id_range(spark, sizes.items), pools, seed))
-        budgets = make_unit_budgets(order_ids.selectExpr("id AS order_no"), sizes.mean_units, seed)
-        budgets = budgets.selectExpr("order_no AS placed_order_id", "units AS budget")
-        store(ORDER_ITEM, make_order_lines(budgets, database[ITEM.name], seed))
 
-    run_together(spark, customers_and_their_orders, items_and_their_lines, fixtures)
-    store(DELIVERY, make_deliveries(database, seed))
-    database.replace_all(box_tables(make_boxes(database, seed)))
+    def statuses_cities_and_employees() -> None:
+        cities = pools[CITY_POOL].selectExpr(f"{POSITION} AS id", "city AS city_name", "zips AS postal_code")
+        employees = make_employees(id_range(spark, sizes.employees), pools, seed)
+        database.replace_all({"status_catalog": status_catalog(spark), CITY.name: cities, EMPLOYEE.name: employees})
+
+    run_together(spark, customers, items, statuses_cities_and_employees)
+    add_orders(database, rated_customers(database), sizes.orders, sizes.mean_units, seed, now)
 
 
 def generate_dataset(

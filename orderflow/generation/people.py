@@ -25,7 +25,7 @@ from orderflow.schema import (
     Table,
 )
 from orderflow.sources.database import Database, publish_table
-from orderflow.sources.shop import Source, open_shop
+from orderflow.sources.shop import Shop, Source, open_shop
 
 NAME_POOLS = {"first_name": FIRST_NAME_POOL, "last_name": LAST_NAME_POOL}
 CUSTOMER_POOLS = {**NAME_POOLS, "contact_phone": PHONE_POOL, "street": STREET_POOL}
@@ -71,10 +71,14 @@ def make_employees(ids: DataFrame, pools: Pools, seed: int) -> DataFrame:
     return EMPLOYEE.conform(people.withColumn("employee_code", F.concat_ws("", F.lit(EMPLOYEE_CODE_PREFIX), "id")))
 
 
-def store_customers(database: Database, customers: DataFrame, seed: int) -> DataFrame:
-    """Store the customers and an order rate for each, and return both tables side by side."""
-    stored = database.replace(CUSTOMER.name, customers)
-    return natural_join(stored, database.replace(ORDER_RATES.name, with_order_rate(stored.select("id"), seed)))
+def store_order_rates(database: Database, seed: int) -> None:
+    """Store an order rate for each of the database's customers."""
+    database.replace(ORDER_RATES.name, with_order_rate(database[CUSTOMER.name].select("id"), seed))
+
+
+def rated_customers(shop: Shop) -> DataFrame:
+    """The customers with their stored placed_orders_rate."""
+    return natural_join(shop[CUSTOMER.name], shop[ORDER_RATES.name])
 
 
 def generate_customers(
@@ -88,9 +92,10 @@ def generate_customers(
     """Store `count` customers, by default as many as the source has, and their order rates."""
     ids = id_range(spark, open_shop(spark, source)[CUSTOMER.name].count() if count is None else count)
     pools, database = Pools(spark, source, [CITY_POOL, *CUSTOMER_POOLS.values()]), Database(spark, target)
-    stored = store_customers(database, make_customers(ids, pools, seed, now), seed)
+    database.replace(CUSTOMER.name, make_customers(ids, pools, seed, now))
+    store_order_rates(database, seed)
     database.publish()
-    return stored
+    return rated_customers(database)
 
 
 def generate_employees(

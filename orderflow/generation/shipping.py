@@ -39,15 +39,15 @@ def make_deliveries(shop: Shop, seed: int) -> DataFrame:
     )
 
 
-def make_boxes(shop: Shop, seed: int) -> DataFrame:
-    """One box per in-transit event, delivery and line of an order, with box_id from 1.
+def make_boxes(shop: Shop, seed: int, first_id: int = 1) -> DataFrame:
+    """One box per in-transit event, delivery and line of an order, with box_id from `first_id`.
 
     A replacement is only a flag: item and quantity stay those of the line.
     """
     key = ["event_id", "delivery_id", "line_id"]
     contents = box_contents(status_events(shop, IN_TRANSIT), shop).select(*key, "item_id", "quantity")
     dice = Dice(seed, "box", *key)
-    return draw_employees(number_rows(contents, key, "box_id"), shop["employee"], dice).select(
+    return draw_employees(number_rows(contents, key, "box_id", first_id), shop["employee"], dice).select(
         *key,
         "box_id",
         F.concat(F.lit(BOX_CODE_PREFIX), F.col("box_id") - 1).alias("box_code"),

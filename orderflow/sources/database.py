@@ -88,6 +88,10 @@ class Database(Mapping[str, DataFrame]):
         """Drop the table, if there is one, and create it empty."""
         self._tables[name] = StoredTable(schema.jsonValue())
 
+    def drop(self, name: str) -> None:
+        """Drop the table, if there is one."""
+        self._tables.pop(name, None)
+
     def drop_all(self) -> None:
         """Drop all tables and marks, and make streams start over."""
         self._tables, self.marks = {}, {EMPTIED_IN: self.next_version}
@@ -101,17 +105,19 @@ class Database(Mapping[str, DataFrame]):
         """`replace` several tables, writing them at the same time."""
         run_together(self.spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows` to a table, which is created if need be."""
-        stored = self._matching_table(name, rows)
-        if stored.changes:
-            self.upsert(name, rows, stored.key)
-        else:
-            stored.parts.append(self._write(name, rows))
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` to a table, which is created if need be, and return just those rows as stored."""
+        if self._matching_table(name, rows).changes:
+            # Earlier changes must not apply to the new rows.
+            self.replace(name, self[name])
+        path = self._write(name, rows)
+        self._tables[name].parts.append(path)
+        return self._read(rows.schema, path)
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`append` to several tables, writing them at the same time."""
-        run_together(self.spark, *[partial(self.append, name, rows) for name, rows in tables.items()])
+        appends = [partial(self.append, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(self.spark, *appends)))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete: Column | None = None) -> None:
         """Insert `rows`, one per non-null key, in place of any with that key. Where `delete` holds, only remove those.

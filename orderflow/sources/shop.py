@@ -27,6 +27,8 @@ class Export(Shop):
     def __getitem__(self, name: str) -> DataFrame:
         """A table's files are listed once, so a job sees the same rows each time it asks."""
         if name not in self._opened:
+            if name not in self:
+                raise KeyError(f"{self.folder} has no table {_file_name(name)}")
             reader = self.spark.read.schema(TABLES[name].schema)
             self._opened[name] = reader.parquet(f"{self.folder}/{_file_name(name)}")
         return self._opened[name]

@@ -71,6 +71,9 @@ def test_upserts_act_like_a_dictionary_before_and_after_a_rewrite(spark, tmp_pat
         expected |= changes
         assert tuples(Database(spark, tmp_path)["t"]) == sorted((v, k) for k, v in expected.items() if v)
 
+    database.append("t", spark.createDataFrame([("g", 8)], rows.schema))
+    assert tuples(database["t"]) == [("d", 2), ("e", 3), ("f", 1), ("g", 8)]
+
 
 def test_a_scratch_scope_removes_only_what_was_written_within_it(spark):
     def exists(table):

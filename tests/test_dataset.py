@@ -6,18 +6,15 @@ import pytest
 
 from orderflow.defaults import NOW
 from orderflow.generation.dataset import Sizes, generate_and_report, generate_dataset
+from orderflow.generation.growth import ORDER_TABLES, extend_dataset
 from orderflow.operators.integrity import ConstraintError, require_sound
-from orderflow.quality.orders import (
-    audit_line_prices,
-    audit_order_headers,
-    audit_status_histories,
-    reconcile_deliveries,
-)
+from orderflow.quality import audit_line_prices, audit_order_headers, audit_status_histories, reconcile_deliveries
 from orderflow.reports.publish import REPORTS
 from orderflow.schema import BUSINESS_TABLES, ORDER_RATES, POOLS
 from orderflow.sources.database import Database
 from tests.awkward_shop import POOL_FILES
 from tests.support import (
+    CATALOG,
     EXPORTED,
     assert_frequencies,
     assert_matches_definition,
@@ -28,6 +25,8 @@ from tests.support import (
     write_export,
 )
 
+AUDITS = [audit_line_prices, audit_order_headers, audit_status_histories, reconcile_deliveries]
+
 
 @pytest.fixture(scope="module")
 def generated(spark, medium_shop, tmp_path_factory):
@@ -61,9 +60,7 @@ def test_every_order_is_consistent(generated):
     assert_frequencies(undecided, {3: 0.8, 4: 0.2})
 
 
-@pytest.mark.parametrize(
-    "audit", [audit_line_prices, audit_order_headers, audit_status_histories, reconcile_deliveries]
-)
+@pytest.mark.parametrize("audit", AUDITS)
 def test_the_audits_find_nothing(spark, generated, audit):
     assert audit(spark, generated[1].folder).isEmpty()
 
@@ -74,6 +71,29 @@ def test_equal_seeds_give_equal_tables_however_work_is_split(spark, generated, m
         assert bag(rows) == bag(generated[1][name]), name
 
 
+def test_an_extended_shop_keeps_its_rows_and_continues_its_ids(spark, generated, tmp_path):
+    before = generated[1]
+    new_orders = dicts(extend_dataset(spark, before.folder, tmp_path, orders=500, mean_units=3))
+    assert sorted(order["order_id"] for order in new_orders) == list(range(3002, 3502))
+    assert sum(order["units"] for order in new_orders) == 3 * 500
+
+    after = Database(spark, tmp_path)
+    for table in ORDER_TABLES:
+        old_rows, rows = bag(before[table.name]), bag(after[table.name])
+        assert old_rows < rows
+        assert sorted(row[0] for row in rows.elements()) == list(range(1, rows.total() + 1))
+    assert after["box"].where("box_code <> concat('BX', id - 1)").isEmpty()
+    assert all(audit(spark, after).isEmpty() for audit in AUDITS)
+
+
+def test_a_shop_with_broken_references_gets_only_sound_orders(spark, tmp_path):
+    customers = [{"delivery_city_id": city_id, "delivery_address": "1 Row"} for city_id in (1, 2, None)]
+    orders = [{"id": 3 * n} for n in range(20)]
+    tables = {"customer": customers, "status_catalog": CATALOG[::-1], "placed_order": orders}
+    source = write_export(tmp_path, tables | dict.fromkeys(["city", "item", "employee"], [{}]))
+    assert tuples(extend_dataset(spark, source).select("order_id", "customer_id")) == [(n, 1) for n in range(58, 78)]
+
+
 def test_planted_flaws_pass_the_constraints_but_not_the_audits(spark, small_shop, tmp_path):
     generate_dataset(spark, small_shop, tmp_path, customers=2000, orders=4000, items=5, flawed=True)
     database = Database(spark, tmp_path)
