@@ -37,7 +37,11 @@ def make_catalog(ids: DataFrame, pools: Pools, seed: int) -> dict[str, DataFrame
 def generate_items(
     spark: SparkSession, source: Source, target: str | None = None, count: int | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Store `count` items, by default as many as the source has, and their units."""
+    """Store `count` items, by default as many as the source has, and their units.
+
+    An item is a product and a brand drawn from the pools, at a uniform price from 0.10 to 100.00. Units are
+    numbered in the order in which they are first drawn.
+    """
     ids = id_range(spark, open_shop(spark, source)[ITEM.name].count() if count is None else count)
     database = Database(spark, target)
     database.replace_all(make_catalog(ids, Pools(spark, source, [PRODUCT_POOL, BRAND_POOL]), seed))

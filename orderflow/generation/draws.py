@@ -48,14 +48,22 @@ def draw_employees(rows: DataFrame, employees: DataFrame, dice: Dice, name: str
 
 
 def sample_cities_by_population(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:
-    """Draw a record of the city pool for every customer; the largest population times a random number wins."""
+    """Draw a record of the city pool for every customer; the largest population times a random number wins.
+
+    This is far steeper than drawing in proportion: of two cities, one twice as large wins three times as
+    often.
+    """
     customers = open_shop(spark, source)["customer"].selectExpr("id AS customer_id")
     luck = Dice(seed, "customer", "customer_id").uniform("city")
     return sample_scaled_max(customers, _city_records(spark, source), ORIGIN, "population", luck)
 
 
 def sample_customers_by_rate(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:
-    """Give every customer an order rate, draw a customer for every order, and count each one's wins."""
+    """Give every customer an order rate, draw a customer for every order, and count each one's wins.
+
+    The smallest rate times a random number wins, so among many customers the wins are about inverse to the
+    rate.
+    """
     shop = open_shop(spark, source)
     rates = with_order_rate(shop["customer"].select("id"), seed)
     winners = draw_customers(shop["placed_order"].select("id"), rates, Dice(seed, "order", "id"))
@@ -64,18 +72,28 @@ def sample_customers_by_rate(spark: SparkSession, source: Source, seed: int = SE
 
 
 def sample_items_by_price(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:
-    """Draw an item for every order line; the smallest random number plus a penalty on price wins."""
+    """Draw an item for every order line; the smallest random number plus a penalty on price wins.
+
+    The larger the catalog, the more this favours its cheapest items. Returns line_id, item_id and
+    unit_price.
+    """
     shop = open_shop(spark, source)
     return draw_items(shop["order_item"].selectExpr("id AS line_id"), shop["item"], Dice(seed, "line", "line_id"))
 
 
 def city_win_probabilities(spark: SparkSession, source: Source) -> DataFrame:
-    """The chance in `sample_cities_by_population` of each city record with a positive population."""
+    """The chance in `sample_cities_by_population` of each city record with a positive population.
+
+    Shows how few cities a generated shop's customers will live in, before it is built.
+    """
     return scaled_max_chances(_city_records(spark, source), "population")
 
 
 def item_win_probabilities(spark: SparkSession, source: Source) -> DataFrame:
-    """Each item's chance in `sample_items_by_price`."""
+    """Each item's chance in `sample_items_by_price`.
+
+    Shows how few items a generated shop's lines will go to, before it is built.
+    """
     items = open_shop(spark, source)["item"].selectExpr("id AS item_id", "price")
     return penalized_chances(items, "price", PRICE_PENALTY)
 

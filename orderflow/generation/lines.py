@@ -43,7 +43,11 @@ def make_order_lines(budgets: DataFrame, items: DataFrame, seed: int) -> DataFra
 
 
 def allocate_order_units(spark: SparkSession, source: Source, mean: int = MEAN_UNITS, seed: int = SEED) -> DataFrame:
-    """Give each of the source's orders, paired in id order, a random number of units that average exactly `mean`."""
+    """Give each of the source's orders, paired in id order, a random number of units that average exactly `mean`.
+
+    The first order of a pair gets 1 to `mean` units and the second the rest of twice the mean. Returns
+    order_id, pair_no and units.
+    """
     numbered = number_rows(orders(open_shop(spark, source)).select("order_id"), ["order_id"], "order_no")
     return make_unit_budgets(numbered, mean, seed).drop("order_no")
 

@@ -68,7 +68,11 @@ def generate_orders(
     seed: int = SEED,
     now: datetime = NOW,
 ) -> DataFrame:
-    """Store `count` orders, by default as many as the source has, for the source's customers."""
+    """Store `count` orders, by default as many as the source has, for the source's customers.
+
+    Every customer gets a rate, and those with a low one order more. An order goes to its customer's
+    delivery address at a time between their sign-up and `now`.
+    """
     shop = open_shop(spark, source)
     ids = id_range(spark, shop[PLACED_ORDER.name].count() if count is None else count)
     orders = make_orders(ids, with_order_rate(shop["customer"], seed), seed, now)
@@ -79,7 +83,11 @@ def generate_orders(
 def generate_status_history(
     spark: SparkSession, source: Source, target: str | None = None, seed: int = SEED, now: datetime = NOW
 ) -> DataFrame:
-    """Store a status history for each of the source's orders, and return it with the statuses' names."""
+    """Store a status history for each of the source's orders, and return it with the statuses' names.
+
+    Orders under an hour old at `now` are only placed, and under five hours confirmed. Of those under five
+    days, 80% are still in transit. All others are delivered.
+    """
     shop = open_shop(spark, source)
     events = make_status_history(shop[PLACED_ORDER.name], shop["status_catalog"], seed, now)
     publish_table(ORDER_STATUS.conform(events), target, ORDER_STATUS.name)

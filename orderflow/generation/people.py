@@ -89,7 +89,11 @@ def generate_customers(
     seed: int = SEED,
     now: datetime = NOW,
 ) -> DataFrame:
-    """Store `count` customers, by default as many as the source has, and their order rates."""
+    """Store `count` customers, by default as many as the source has, and their order rates.
+
+    Names, streets and phone numbers are drawn evenly from the pools and cities by population. Sign-ups lie
+    in the ten months before `now`. Returns the accounts with their placed_orders_rate.
+    """
     ids = id_range(spark, open_shop(spark, source)[CUSTOMER.name].count() if count is None else count)
     pools, database = Pools(spark, source, [CITY_POOL, *CUSTOMER_POOLS.values()]), Database(spark, target)
     database.replace(CUSTOMER.name, make_customers(ids, pools, seed, now))
@@ -101,7 +105,10 @@ def generate_customers(
 def generate_employees(
     spark: SparkSession, source: Source, target: str | None = None, count: int | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Store `count` employees, by default as many as the source has."""
+    """Store `count` employees, by default as many as the source has.
+
+    Each has a code made from their id, and names drawn evenly from the pools.
+    """
     ids = id_range(spark, open_shop(spark, source)[EMPLOYEE.name].count() if count is None else count)
     pools = Pools(spark, source, list(NAME_POOLS.values()))
     return publish_table(make_employees(ids, pools, seed), target, EMPLOYEE.name)

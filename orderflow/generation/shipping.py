@@ -64,14 +64,22 @@ def box_tables(boxes: DataFrame) -> dict[str, DataFrame]:
 
 
 def generate_deliveries(spark: SparkSession, source: Source, target: str | None = None, seed: int = SEED) -> DataFrame:
-    """Store a delivery, with a planned time and a random courier, for every order that reached transit."""
+    """Store a delivery, with a planned time and a random courier, for every order that reached transit.
+
+    It is planned 12 to 36 hours after the order first went in transit, and has an actual time if the log
+    says delivered.
+    """
     trips = make_deliveries(open_shop(spark, source), seed)
     publish_table(DELIVERY.conform(trips), target, DELIVERY.name)
     return trips
 
 
 def pack_boxes(spark: SparkSession, source: Source, target: str | None = None, seed: int = SEED) -> DataFrame:
-    """Store a box, with a random packer, for every line of every shipped order. Repeated shipments repeat boxes."""
+    """Store a box, with a random packer, for every line of every shipped order. Repeated shipments repeat boxes.
+
+    Writes the tables box and item_in_box. Returns each box with the event, delivery and line that it comes
+    from, its content, and whether that is_replacement.
+    """
     boxes, database = make_boxes(open_shop(spark, source), seed), Database(spark, target)
     database.replace_all(box_tables(boxes))
     database.publish()
@@ -79,7 +87,10 @@ def pack_boxes(spark: SparkSession, source: Source, target: str | None = None, s
 
 
 def assign_missing_couriers(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:
-    """Every delivery's courier: its own if it has one, otherwise any one employee."""
+    """Every delivery's courier: its own if it has one, otherwise any one employee.
+
+    was_assigned marks the couriers that were drawn. Nothing is stored.
+    """
     shop = open_shop(spark, source)
     offers = draw_employees(shop["delivery"], shop["employee"], Dice(seed, "stand-in courier", "id"), "stand_in_id")
     return offers.selectExpr(

@@ -37,7 +37,11 @@ def predict_customer_return(
 def segment_customers(
     spark: SparkSession, source: Source, segments: int = 5, now: datetime = NOW, seed: int = SEED
 ) -> DataFrame:
-    """Cluster the ordering customers by the logarithms of spend, orders and recency. Segment 0 spends least."""
+    """Cluster the ordering customers by the logarithms of spend, orders and recency. Segment 0 spends least.
+
+    The segments tell regulars from occasional and lapsed customers. Returns each customer's recency_days,
+    order_count, total_spend and segment.
+    """
     shop = open_shop(spark, source)
     profiles = materialize(
         orders(shop)

@@ -17,7 +17,11 @@ def cities_from_pool(records: DataFrame, first_id: int = 1) -> DataFrame:
 
 
 def append_pool_cities(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Append the city pool to the city table of `target`, and return that table with the new rows marked."""
+    """Append the city pool to the city table of `target`, and return that table with the new rows marked.
+
+    New ids follow the largest one, in the order of the pool. Repeated names are kept, so every run appends
+    the pool again.
+    """
     database = working_copy(spark, source, target, CITY)
     first_id = next_id(database[CITY.name])
     database.append(CITY.name, cities_from_pool(pool_records(spark, source, CITY_POOL), first_id))
@@ -26,14 +30,22 @@ def append_pool_cities(spark: SparkSession, source: Source, target: str | None =
 
 
 def lookup_city_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """For each record of the city pool, the first city of that name, if any, and how many there are."""
+    """For each record of the city pool, the first city of that name, if any, and how many there are.
+
+    Shows before loading which records are new (match_count 0) or ambiguous (above 1). The first city is the
+    one with the lowest id.
+    """
     records = pool_records(spark, source, CITY_POOL).withColumnRenamed("city", "city_name")
     matched = lookup_first(records, open_shop(spark, source)[CITY.name], "city_name")
     return matched.selectExpr(*ORIGIN, "city_name", "match.id AS city_id", "match.postal_code", "match_count")
 
 
 def get_or_create_units(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Resolve each product record's unit, adding unknown names that fit to the unit table of `target`."""
+    """Resolve each product record's unit, adding unknown names that fit to the unit table of `target`.
+
+    Returns each record's unit_name, its unit_id and whether that is_new. A name too long for the table gets
+    no id. A second run adds nothing.
+    """
     database = working_copy(spark, source, target, UNIT)
     products = pool_records(spark, source, PRODUCT_POOL).selectExpr(*ORIGIN, "unit AS unit_name")
     fits = F.length("unit_name") <= UNIT["unit_name"].max_length

@@ -56,7 +56,11 @@ def pool_records(spark: SparkSession, source: Source, table: Table) -> DataFrame
 
 
 def load_pool_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Load each comma-separated pool into a typed table of `target`, and return all their records side by side."""
+    """Load each comma-separated pool into a typed table of `target`, and return all their records side by side.
+
+    A record has its file_name, line_no and pool, its first field as name, and null in the other pools'
+    columns.
+    """
     tables = [table for table in POOLS if table.delimiter == ","]
     files, database = pool_files(spark, source, tables), Database(spark, target)
     database.replace_all({table.name: files.table(table) for table in tables})
@@ -76,5 +80,9 @@ def load_brand_files(spark: SparkSession, source: Source, target: str | None = N
 
 
 def quarantine_pool_lines(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store and return every line that stops a pool file from loading, with the first rule it breaks."""
+    """Store and return every line that stops a pool file from loading, with the first rule it breaks.
+
+    It lists all bad lines of a file, so that it can be mended in one go. The reasons are, in order,
+    quoting, field_count, not_integer, too_long and required.
+    """
     return publish_table(pool_files(spark, source).bad_lines(), target, "refused_pool_lines")

@@ -26,23 +26,23 @@ def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
     projected = projected.selectExpr("CAST(array() AS array<bigint>) AS items", "rest", "1L AS count")
 
     found = [singles.selectExpr("array(item) AS items", "count")]
+    total = F.sum("count").alias("count")
     while True:
-        projected = materialize(_extended(projected), "projected-baskets")
-        candidates = projected.withColumn("item", F.explode("rest"))
-        counts = candidates.groupBy("items", "item").agg(F.sum("count").alias("count"))
+        merged = projected.where("size(rest) > 1").groupBy("items", "rest").agg(total)
+        extended = _extended(materialize(merged, "projected-baskets"))
+        counts = extended.withColumn("item", F.explode("rest")).groupBy("items", "item").agg(total)
         frequent = materialize(counts.where(F.col("count") >= min_count), "frequent-sets")
         if frequent.isEmpty():
             return union_all(found)
         found.append(frequent.selectExpr("array_append(items, item) AS items", "count"))
         useful = frequent.groupBy("items").agg(F.collect_list("item").alias("useful"))
-        projected = skew_join(projected, useful, "items").withColumn("rest", F.array_intersect("rest", "useful"))
+        projected = skew_join(extended, useful, "items").withColumn("rest", F.array_intersect("rest", "useful"))
 
 
 def _extended(projected: DataFrame) -> DataFrame:
-    """Move each item of `rest` in turn into `items`, keep what follows it, and merge rows that are then equal."""
+    """Move each item of `rest` in turn into `items`, and keep what follows it."""
     return (
-        projected.selectExpr("items", "rest", "count", "posexplode(rest) AS (place, item)")
+        projected.selectExpr("*", "posexplode(rest) AS (place, item)")
         .where("place + 1 < size(rest)")
-        .groupBy(F.expr("array_append(items, item) AS items"), F.expr("slice(rest, place + 2, size(rest)) AS rest"))
-        .agg(F.sum("count").alias("count"))
+        .selectExpr("array_append(items, item) AS items", "slice(rest, place + 2, size(rest)) AS rest", "count")
     )

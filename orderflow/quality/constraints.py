@@ -7,13 +7,21 @@ from orderflow.sources.shop import Source, business_tables, open_shop, with_stor
 
 
 def audit_shop_constraints(spark: SparkSession, source: Source) -> DataFrame:
-    """Per business table: its rows, and its faults of key, required column, foreign key and length."""
+    """Per business table: its rows, and its faults of key, required column, foreign key and length.
+
+    Files enforce no constraint, so run this on every export. key_faults counts rows, the other three count
+    values, and a table has passed if all four are 0.
+    """
     shop = open_shop(spark, source)
     return with_stored_names(count_faults(shop, business_tables(shop)), shop)
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Every row and column that holds the id of a missing parent row. Nulls pass, and faults do not cascade."""
+    """Every row and column that holds the id of a missing parent row. Nulls pass, and faults do not cascade.
+
+    Such rows silently drop out of joins. Returns child_table, child_column, the child's row_id and the
+    missing_id.
+    """
     shop = open_shop(spark, source)
     return with_stored_names(orphans(shop, business_tables(shop)), shop).selectExpr(
         "table_name AS child_table", "column_name AS child_column", "row_id", "value AS missing_id"

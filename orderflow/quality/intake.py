@@ -52,7 +52,10 @@ def line_id_usage(rows: DataFrame, stored_lines: DataFrame) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """The incoming line ids that are null, on several rows or already stored. Mere copies have one distinct row."""
+    """The incoming line ids that are null, on several rows or already stored. Mere copies have one distinct row.
+
+    One row per line_id and fault: null_key, repeated or taken.
+    """
     shop = open_shop(spark, source)
     faults = {
         "null_key": F.isnull("line_id"),
@@ -64,12 +67,19 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_required_columns(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per null in an incoming order row. Empty text is not null."""
+    """One row per null in an incoming order row. Empty text is not null.
+
+    Returns the row's order_ref and line_id, and the column_name that its sender has to fill.
+    """
     intake = open_shop(spark, source)["order_intake"]
     return missing_values(intake, ORDER_INTAKE.columns).select("order_ref", "line_id", "column_name")
 
 
 def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per incoming value that is too long, malformed or out of range for its column."""
+    """One row per incoming value that is too long, malformed or out of range for its column.
+
+    Returns the row's order_ref and line_id, the column_name, the raw_value and the fault: too_long,
+    bad_form or out_of_range. Extra decimals are no fault, since they are rounded.
+    """
     intake = open_shop(spark, source)["order_intake"]
     return unfit_values(intake, TARGETS).select("order_ref", "line_id", "column_name", "raw_value", "fault")

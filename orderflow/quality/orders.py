@@ -18,7 +18,14 @@ from orderflow.sources.shop import Source, open_shop
 
 
 def audit_status_histories(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per order and fault of its history: empty, a status repeated or skipped, or time running backwards."""
+    """One row per order and fault of its history: empty, a status repeated or skipped, or time running backwards.
+
+    - no_events: it has none of the four statuses.
+    - repeated: a status was logged more than once, which makes the spend reports count it again.
+    - skipped: a status is missing though a later one is there.
+    - out_of_order: a status was first reached before an earlier one.
+    - before_order: an event precedes the order itself.
+    """
     shop = open_shop(spark, source)
     counts = [F.col(f"{stage}_events") for stage in STAGE_NAMES.values()]
     times = [F.col(f"{stage}_at") for stage in STAGE_NAMES.values()]
@@ -36,6 +43,11 @@ def audit_status_histories(spark: SparkSession, source: Source) -> DataFrame:
 def reconcile_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order and point on which the delivery table and the status log disagree.
 
+    - missing_delivery, no_transit: only one of them says that the order has left.
+    - not_signed_off, not_logged: only one of them says that it has arrived.
+    - time_mismatch: both say so, but at no common time.
+    - several_deliveries: it has more than one.
+
     Events and deliveries are counted per order and instant, which finds equal times without pairing them.
     """
     shop = open_shop(spark, source)
@@ -72,7 +84,11 @@ def reconcile_deliveries(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def audit_line_prices(spark: SparkSession, source: Source) -> DataFrame:
-    """The order lines whose total is not their quantity times the item's unit price, rounded to cents."""
+    """The order lines whose total is not their quantity times the item's unit price, rounded to cents.
+
+    Finds discounts, price changes and mistakes. difference is the line's price minus the expected_price.
+    Lines of missing items cannot be checked.
+    """
     shop = open_shop(spark, source)
     return (
         skew_join(order_lines(shop), shop["item"].selectExpr("id AS item_id", "price AS unit_price"), "item_id")
@@ -84,7 +100,11 @@ def audit_line_prices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def audit_order_headers(spark: SparkSession, source: Source) -> DataFrame:
-    """The orders placed before their customer signed up, or sent elsewhere than the account says."""
+    """The orders placed before their customer signed up, or sent elsewhere than the account says.
+
+    These may be clock errors, moves or misuse of an account. The flags before_signup, other_city and
+    other_address say what differs; a value that the account lacks differs from nothing.
+    """
     shop = open_shop(spark, source)
     accounts = shop["customer"].selectExpr(
         "id AS customer_id", "time_inserted", "delivery_city_id AS usual_city_id", "delivery_address AS usual_address"

@@ -10,7 +10,12 @@ from orderflow.sources.shop import Source, open_shop
 
 
 def signup_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """For each month's new customers, the share who ordered in that month and in each later one."""
+    """For each month's new customers, the share who ordered in that month and in each later one.
+
+    Shows whether newer customers stay longer than earlier ones. month_offset counts calendar months from
+    the cohort_month, and retention is active_customers over cohort_size. Orders of any status count, unless
+    they precede the sign-up.
+    """
     shop = open_shop(spark, source)
     accounts = shop["customer"].select(
         F.col("id").alias("customer_id"), "time_inserted", month_start("time_inserted").alias("cohort_month")

@@ -12,7 +12,11 @@ TOTAL_UNITS = "decimal(24,3)"
 
 
 def units_per_order(spark: SparkSession, source: Source) -> DataFrame:
-    """For each number of lines that an order has, 0 included: how many such orders, and their units."""
+    """For each number of lines that an order has, 0 included: how many such orders, and their units.
+
+    Use it to check a generated shop's mean order size. Units are the summed quantity, refunds included;
+    each row gives their total, least, greatest and mean.
+    """
     shop = open_shop(spark, source)
     sizes = orders(shop).join(order_totals(shop), "order_id", "left").fillna(0, ["line_count", "units"])
     return sizes.groupBy("line_count").agg(
@@ -25,7 +29,11 @@ def units_per_order(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def demand_by_price_band(spark: SparkSession, source: Source, band_width: int = 5) -> DataFrame:
-    """Items and their sales per band of unit price, whatever became of the orders."""
+    """Items and their sales per band of unit price, whatever became of the orders.
+
+    Shows how strongly demand favours cheap items. Per band_start, it gives the items and how many were
+    never sold, their lines, units and revenue, and lines_per_item.
+    """
     shop = open_shop(spark, source)
     sales = (
         shop["order_item"]
@@ -45,7 +53,11 @@ def demand_by_price_band(spark: SparkSession, source: Source, band_width: int =
 
 
 def customers_per_population(spark: SparkSession, source: Source) -> DataFrame:
-    """Per city name: the customers who live there against the population that the city pool gives it."""
+    """Per city name: the customers who live there against the population that the city pool gives it.
+
+    Shows how strongly customers gather in large cities. Namesakes are added up on both sides. The
+    population and customers_per_thousand are null where the pool has no positive figure.
+    """
     shop = open_shop(spark, source)
     residents = shop["customer"].groupBy(F.col("city_id").alias("id")).count()
     customers = (

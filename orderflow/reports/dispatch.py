@@ -18,26 +18,40 @@ SLOWEST_CITIES = 5
 
 
 def slowest_cities(spark: SparkSession, source: Source, k: int = SLOWEST_CITIES) -> DataFrame:
-    """The `k` cities with the longest mean dispatch time. One where nothing has arrived ranks first."""
+    """The `k` cities with the longest mean dispatch time. One where nothing has arrived ranks first.
+
+    Returns each city's columns and dispatch_time_us. Ties go to the lower id.
+    """
     shop = open_shop(spark, source)
     return pick_slowest_cities(shop, order_dispatch(shop), k)
 
 
 def slowest_items(spark: SparkSession, source: Source) -> DataFrame:
-    """Every item tied for the longest mean dispatch time, each order line having the same weight."""
+    """Every item tied for the longest mean dispatch time, each order line having the same weight.
+
+    Returns dispatch_time_us and then the item's columns. An item that has never arrived is not slow.
+    """
     shop = open_shop(spark, source)
     return pick_slowest_items(shop, order_dispatch(shop))
 
 
 def item_dispatch_times(spark: SparkSession, source: Source) -> DataFrame:
-    """The mean and the longest dispatch time of every item that has been sent out."""
+    """The mean and the longest dispatch time of every item that has been sent out.
+
+    This is the whole list from which `slowest_items` takes the top. finished_count says how many durations
+    a mean rests on, and open_count how many are still running.
+    """
     shop = open_shop(spark, source)
     names = shop["item"].selectExpr("id AS item_id", "item_name")
     return names.join(item_dispatch(shop, order_dispatch(shop)), "item_id")
 
 
 def monthly_city_dispatch(spark: SparkSession, source: Source) -> DataFrame:
-    """The mean dispatch time per city and month of ordering, with the cities ranked as in `slowest_cities`."""
+    """The mean dispatch time per city and month of ordering, with the cities ranked as in `slowest_cities`.
+
+    Tells a city that is always slow from one that had a bad month: slow_rank 1 is that month's slowest.
+    finished_count and open_count are the durations that have and have not ended.
+    """
     shop = open_shop(spark, source)
     keys = F.col("delivery_city_id").alias("city_id"), month_start("time_placed").alias("month_start")
     means = dispatch_by(order_dispatch(shop), *keys).join(shop["city"].selectExpr("id AS city_id"), "city_id")

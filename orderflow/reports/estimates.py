@@ -1,5 +1,7 @@
 """Reports built on mergeable sketches, whose size does not grow with the group they describe."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from orderflow.sources.shop import Source, open_shop
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_BITS = 14
 DISPATCH_QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
-# Tracking this many items keeps every count within 0.05% of all lines.
-TRACKED_ITEMS = 6_000
+# Tracking this many times as many items as can be heavy keeps every count within a tenth of the threshold.
+TRACKING_FACTOR = 30
 SKETCH_GROUPS = 256
 
 
@@ -61,7 +63,11 @@ def approx_dispatch_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_top_order_cutoff(spark: SparkSession, source: Source, fraction: float = 0.05) -> DataFrame:
-    """Per month, the estimated value above which a confirmed order is among the top `fraction`."""
+    """Per month, the estimated value above which a confirmed order is among the top `fraction`.
+
+    It gives a threshold for large orders without ranking them. cutoff_total is the total of a real order
+    within 0.01% of the true rank; order_count and max_total are exact.
+    """
     shop = open_shop(spark, source)
     cutoff_cents = F.percentile_approx((F.col("order_total") * 100).cast("bigint"), 1 - fraction, ACCURACY)
     return (
@@ -82,17 +88,18 @@ def approx_heavy_items(spark: SparkSession, source: Source, share: float = 0.005
     A frequent-items sketch never undercounts a tracked item, so no heavy one is missed. Sketches
     are merged in two steps, and the long tail of items is never shuffled.
     """
+    tracked = math.ceil(TRACKING_FACTOR / share)
     groups = (
         open_shop(spark, source)["order_item"]
         .groupBy(F.spark_partition_id() % SKETCH_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(item_id, {TRACKED_ITEMS}) AS sketch"), F.count("*").alias("lines"))
+        .agg(F.expr(f"approx_top_k_accumulate(item_id, {tracked}) AS sketch"), F.count("*").alias("lines"))
     )
     # Grouping by a constant gives no row for an empty table, where there would be no sketch to merge.
     merged = groups.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"), F.sum("lines").alias("total_lines")
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("lines").alias("total_lines")
     )
     return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED_ITEMS}))", "total_lines")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "total_lines")
         .selectExpr("item AS item_id", "count AS line_estimate", "total_lines")
         .where(F.try_divide("line_estimate", "total_lines") >= share)
     )

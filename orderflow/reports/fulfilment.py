@@ -21,7 +21,12 @@ LOWEST_GRADE, HIGHEST_GRADE = 1, 5
 
 
 def order_lifecycle_facts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store and return one wide row per order: its value, earliest milestones and deliveries."""
+    """Store and return one wide row per order: its value, earliest milestones and deliveries.
+
+    Further reports can start from this table instead of joining lines, events and deliveries again.
+    dispatch_time_us runs from the first confirmation to the last actual delivery. A rerun replaces the
+    table.
+    """
     shop = open_shop(spark, source)
     facts = (
         orders(shop)
@@ -48,7 +53,11 @@ def order_lifecycle_facts(spark: SparkSession, source: Source, target: str | Non
 
 
 def open_orders_by_age(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
-    """The orders placed but not delivered by `now`, with their age and their latest status until then."""
+    """The orders placed but not delivered by `now`, with their age and their latest status until then.
+
+    This is the dispatchers' work list. age_class is the first of under_1h, under_5h and under_5d that fits,
+    or else older. The status is null for an order without events.
+    """
     shop = open_shop(spark, source)
     progress = (
         status_events(shop)
@@ -72,7 +81,11 @@ def open_orders_by_age(spark: SparkSession, source: Source, now: datetime = NOW)
 
 
 def weekly_status_funnel(spark: SparkSession, source: Source) -> DataFrame:
-    """Per week of ordering and status: the share of orders that reached it, and their mean wait."""
+    """Per week of ordering and status: the share of orders that reached it, and their mean wait.
+
+    Shows at which step orders are lost or held up. Weeks start on Monday, and each has a row for all four
+    statuses. The wait runs from the order to its earliest event of that status.
+    """
     shop = open_shop(spark, source)
     stages = []
     for status, stage in STAGE_NAMES.items():
@@ -125,7 +138,11 @@ def daily_transit_backlog(spark: SparkSession, source: Source, now: datetime = N
 
 
 def delivery_manifests(spark: SparkSession, source: Source) -> DataFrame:
-    """The goods on each delivery of an order that went in transit. Every delivery lists the whole order."""
+    """The goods on each delivery of an order that went in transit. Every delivery lists the whole order.
+
+    This is what a courier checks a load against: one row per delivery and item, with the item's lines added
+    up. Names are null where the item or its unit is missing.
+    """
     shop = open_shop(spark, source)
     shipped = orders(shop).join(milestones(shop, IN_TRANSIT), "order_id").select("order_id")
     trips = skew_join(deliveries(shop), shipped, "order_id")
@@ -142,7 +159,11 @@ def delivery_manifests(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def courier_punctuality(spark: SparkSession, source: Source) -> DataFrame:
-    """Per employee: deliveries made, finished and late, and the mean delay, which is negative when early."""
+    """Per employee: deliveries made, finished and late, and the mean delay, which is negative when early.
+
+    A delivery is late if it arrived after its planned time. Employees who have finished none are listed
+    too, with a null late_share and mean_delay_us.
+    """
     shop = open_shop(spark, source)
     delay = F.col("delay_us")
     records = (
@@ -162,7 +183,11 @@ def courier_punctuality(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def grades_by_lateness(spark: SparkSession, source: Source) -> DataFrame:
-    """The valid grades from customers and couriers, by how late the order's last finished delivery was."""
+    """The valid grades from customers and couriers, by how late the order's last finished delivery was.
+
+    Shows what lateness costs in satisfaction. Orders are on_time, late within_day or over_day, or
+    undelivered. Grades outside 1 to 5 are ignored.
+    """
     shop = open_shop(spark, source)
     delay = micros_between("delivery_time_planned", "delivery_time_actual")
     last_delays = (

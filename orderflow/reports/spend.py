@@ -41,7 +41,11 @@ def customers_of_top_orders(spark: SparkSession, source: Source, fraction: float
 
 
 def top_fraction_of_orders(spark: SparkSession, source: Source, fraction: float = TOP_SHARE) -> DataFrame:
-    """The most valuable `fraction` of the confirmed orders with lines, ranked; ties go to the lower id."""
+    """The most valuable `fraction` of the confirmed orders with lines, ranked; ties go to the lower id.
+
+    Returns order_id, customer_id, order_total and order_rank. An order counts once, however often it was
+    confirmed.
+    """
     shop = open_shop(spark, source)
     valued = confirmed_orders(shop).join(order_totals(shop), "order_id")
     valued = valued.select("order_id", "customer_id", "order_total")
@@ -49,7 +53,11 @@ def top_fraction_of_orders(spark: SparkSession, source: Source, fraction: float
 
 
 def customer_spend_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """All customers ranked by the spend that `top_customers` measures, with the running total."""
+    """All customers ranked by the spend that `top_customers` measures, with the running total.
+
+    running_spend shows how much of the business rests on the customers up to a spend_rank. Those without a
+    confirmed order are left out, and ties go to the lower id.
+    """
     ranked = running_totals(
         customer_spend(order_spend(open_shop(spark, source))),
         highest_first("total_spend", "customer_id"),
@@ -59,7 +67,11 @@ def customer_spend_ranking(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_city_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """Confirmed orders, their customers and revenue per delivery city and day, with the last seven days' total."""
+    """Confirmed orders, their customers and revenue per delivery city and day, with the last seven days' total.
+
+    An order belongs to the day it was placed. revenue_7d covers that day and the six before it, which evens
+    out the weekly rhythm. Days without orders give no row.
+    """
     shop = open_shop(spark, source)
     daily = (
         confirmed_orders(shop)
@@ -76,7 +88,11 @@ def daily_city_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_items_per_city(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
-    """Each city's `k` items with the highest confirmed revenue; ties go to the lower item id."""
+    """Each city's `k` items with the highest confirmed revenue; ties go to the lower item id.
+
+    Tells each city what to keep in stock. Returns the item's name, revenue, total_units and item_rank;
+    missing cities and items are not ranked.
+    """
     shop = open_shop(spark, source)
     sales = (
         _confirmed_lines(shop)
@@ -92,7 +108,11 @@ def top_items_per_city(spark: SparkSession, source: Source, k: int = 5) -> DataF
 
 
 def item_revenue_classes(spark: SparkSession, source: Source) -> DataFrame:
-    """Every item's confirmed revenue, rank and class: A brings the first 80%, B the next 15%, C the rest."""
+    """Every item's confirmed revenue, rank and class: A brings the first 80%, B the next 15%, C the rest.
+
+    Tells the items that must never run out from the long tail. The item that crosses a limit is still in
+    the better class, and one without a positive revenue is in C.
+    """
     shop = open_shop(spark, source)
     sales = _confirmed_lines(shop).groupBy("item_id").agg(F.sum("price").alias("revenue"))
     catalog = shop["item"].selectExpr("id AS item_id").join(sales, "item_id", "left").fillna(0, "revenue")

@@ -24,7 +24,10 @@ SUMS = ["confirmations", "confirmed_sum_us", "deliveries", "arrivals", "arrival_
 
 
 def stream_top_customers(spark: SparkSession, source: str, target: str | None = None, k: int = 10) -> DataFrame:
-    """Keep the `k` customers with the highest confirmed spend. Refunds lower totals, so all of them are kept."""
+    """Keep the `k` customers with the highest confirmed spend. Refunds lower totals, so all of them are kept.
+
+    Spend is measured as in `top_customers`. Returns customer_id, total_spend and spend_rank.
+    """
     shop = Export(spark, source)
     ranking = highest_first("total_spend", "customer_id")
 

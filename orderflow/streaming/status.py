@@ -22,7 +22,10 @@ ORDER_BLOCK_BITS = 12
 
 
 def stream_current_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Keep each order's latest event, by time and then id, and its number of events."""
+    """Keep each order's latest event, by time and then id, and its number of events.
+
+    An older event that arrives late is counted, but never replaces a newer status.
+    """
     latest = (
         status_events(streaming_shop(Export(spark, source), "order_status"))
         .groupBy(F.col("order_id").alias("placed_order_id"))

@@ -39,7 +39,10 @@ def stream_intake_validation(spark: SparkSession, source: str, target: str | Non
 
 
 def stream_pack_boxes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Issue a box per delivery and line of an order when its first in-transit event arrives, and never again."""
+    """Issue a box per delivery and line of an order when its first in-transit event arrives, and never again.
+
+    The order's header, lines and deliveries must be there by then. Returns all boxes issued so far.
+    """
     shop = Export(spark, source)
     departures = first_arrivals(status_events(streaming_shop(shop, "order_status"), IN_TRANSIT), ["order_id"])
 
