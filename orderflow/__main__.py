@@ -1,3 +1,6 @@
+"""The entry point for `python -m orderflow` and for `spark-submit`."""
+
 from orderflow.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -30,9 +30,9 @@ def top_fraction(
 
     With `base`, the fraction is taken of that column's sum over all rows instead. The result grows
     with the input, so it is never gathered by a limit. A quantile sketch finds a value that is
-    certainly below the cut, and the rows from there up are ranked exactly.
+    certainly below the cut, and the rows from there up are ranked exactly. That reads `rows` three
+    times, so they should be a stored table.
     """
-    rows = materialize(rows, "ranked")
     contenders, size = rows.agg(F.count(metric), F.count(metric) if base is None else F.sum(base)).first()
     kept = share_of(size or 0, fraction)
     share_below = max(1 - kept / max(contenders, 1) - 2 * SKETCH_RANK_ERROR, 0.0)

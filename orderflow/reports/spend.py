@@ -37,7 +37,7 @@ def customers_of_top_orders(spark: SparkSession, source: Source, fraction: float
     `top_fraction_of_orders` takes the fraction of the orders instead.
     """
     shop = open_shop(spark, source)
-    return pick_customers_of_top_orders(shop, order_spend(shop), fraction)
+    return pick_customers_of_top_orders(shop, materialize(order_spend(shop), "order-figures"), fraction)
 
 
 def top_fraction_of_orders(spark: SparkSession, source: Source, fraction: float = TOP_SHARE) -> DataFrame:
@@ -48,7 +48,7 @@ def top_fraction_of_orders(spark: SparkSession, source: Source, fraction: float
     """
     shop = open_shop(spark, source)
     valued = confirmed_orders(shop).join(order_totals(shop), "order_id")
-    valued = valued.select("order_id", "customer_id", "order_total")
+    valued = materialize(valued.select("order_id", "customer_id", "order_total"), "order-figures")
     return top_fraction(valued, "order_total", "order_id", fraction, "order_rank")
 
 
@@ -131,7 +131,7 @@ def pick_top_customers(shop: Shop, spend: DataFrame, k: int = TOP_CUSTOMERS) ->
 
 
 def pick_customers_of_top_orders(shop: Shop, spend: DataFrame, fraction: float = TOP_SHARE) -> DataFrame:
-    """`customers_of_top_orders` from the rows of `order_spend`."""
+    """`customers_of_top_orders` from the stored rows of `order_spend`."""
     return _accounts_of(shop, top_fraction(spend, "spend", "order_id", fraction, "rank", base=F.col("line_count")))
 
 

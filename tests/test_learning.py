@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from orderflow.learning.customers import predict_customer_return, segment_custom
 from orderflow.learning.deliveries import predict_dispatch_time, predict_late_delivery
 from orderflow.learning.forecast import forecast_city_orders
 from orderflow.learning.recommendations import recommend_items
-from tests.support import CATALOG, bag, dicts, query, reshuffled, write_export
+from tests.support import CATALOG, bag, dicts, query, reshuffled, tuples, write_export
 
 TRIPS = """
     SELECT d.id AS delivery_id, time_placed, delivery_time_actual,
@@ -85,7 +87,7 @@ def recommendations(spark, shop):
 def one_order_shop(tmp_path_factory):
     """One order between the cut-offs, so that there is something to score and nothing to learn from."""
     tables = {
-        "placed_order": [{"time_placed": np.datetime64("2024-05-10", "us").item()}],
+        "placed_order": [{"time_placed": datetime(2024, 5, 10)}],
         "order_status": [{"status_catalog_id": 2}],
         "status_catalog": CATALOG,
         "delivery": [{}],
@@ -107,6 +109,62 @@ def test_recommendations_are_complete_when_few_items_are_left(spark, request, sh
     recommendations(spark, request.getfixturevalue(shop_name))
 
 
+@pytest.mark.parametrize("shop_name", ["awkward_shop", "medium_shop"])
+def test_recommendations_have_the_best_scores_of_all_items(spark, request, shop_name):
+    shop = request.getfixturevalue(shop_name)
+    past_baskets = """
+        SELECT list(DISTINCT item_id) FROM placed_order o JOIN order_item ON placed_order_id = o.id
+        WHERE quantity > 0 AND time_placed < '2024-05-01' GROUP BY o.id
+    """
+    baskets, owned = query(shop, past_baskets)[0].to_pylist(), purchases(shop, "<")
+    support, buyers = (Counter(item for items in groups for item in items) for groups in (baskets, owned.values()))
+    rules = defaultdict(dict)
+    for (item, other), count in Counter(pair for basket in baskets for pair in permutations(basket, 2)).items():
+        confidence = count / support[item]
+        if count >= 5 and confidence >= 0.05 and confidence * len(baskets) / support[other] >= 3:
+            rules[other][item] = confidence
+
+    def score(candidate, items):
+        pull = sum(rules[candidate].get(item, 0) for item in items)
+        return buyers[candidate] / len(owned) + pull / math.sqrt(len(items))
+
+    found = defaultdict(list)
+    for row in dicts(recommend_items(spark, shop)):
+        found[row["customer_id"]].append(score(row["item_id"], owned[row["customer_id"]]))
+    for customer, items in owned.items():
+        best = sorted(score(candidate, items) for candidate in buyers.keys() - items)[-10:]
+        assert sorted(found[customer]) == pytest.approx(best, abs=1e-4)
+
+
+def test_a_slow_city_is_learned_and_an_unseen_one_gets_the_average(spark, tmp_path):
+    hours_by_city = {1: 10, 2: 40, 3: 1}
+    trips = [(datetime(2024, 4, 1), city) for city in (1, 2) * 200]
+    trips += [(datetime(2024, 5, 6), city) for city in (1, 3, 2)]
+    tables = {"status_catalog": CATALOG, "placed_order": [], "order_status": [], "delivery": []}
+    for order_id, (time, city) in enumerate(trips, 1):
+        link = {"placed_order_id": order_id}
+        planned, actual = (time + timedelta(hours=hours) for hours in (24, hours_by_city[city]))
+        tables["placed_order"].append({"time_placed": time, "delivery_city_id": city})
+        tables["order_status"] += [link | {"status_catalog_id": status, "status_time": time} for status in (2, 3)]
+        tables["delivery"].append(link | {"delivery_time_planned": planned, "delivery_time_actual": actual})
+    shop = write_export(tmp_path, tables)
+
+    assert [row[-1] for row in tuples(predict_dispatch_time(spark, shop))] == pytest.approx([10, 20, 40], rel=0.02)
+    fast, unseen, slow = (row[-1] for row in tuples(predict_late_delivery(spark, shop)))
+    assert fast < 0.05 and unseen == pytest.approx(0.5) and slow > 0.95
+
+
+def test_the_forecast_continues_a_trend_and_a_weekly_rhythm(spark, tmp_path):
+    def orders_on(day):
+        return (5 + day // 7) * (3 if day % 7 == 0 else 1)
+
+    days = [datetime(2024, 6, 1) + timedelta(days=day) for day in range(-28, 0) for _ in range(orders_on(day))]
+    history = [{"time_placed": day, "delivery_city_id": city} for day in days for city in (1, 2, 2)]
+    forecast = tuples(forecast_city_orders(spark, write_export(tmp_path, {"placed_order": history})))
+    expected = [size * orders_on(day) for size in (1, 2) for day in range(14)]
+    assert [row[-1] for row in forecast] == pytest.approx(expected)
+
+
 def test_dispatch_predictions_beat_the_median(spark, large_shop):
     is_past = "greatest(time_placed, delivery_time_actual) < '2024-05-01'"
     median = query(large_shop, f"SELECT median(actual_hours) FROM ({TRIPS}) WHERE {is_past}")[0][0].as_py()
@@ -138,7 +196,7 @@ def test_the_forecast_beats_a_flat_one(spark, large_shop):
     assert error < 0.5 * flat_error
 
 
-def test_recommendations_find_as_many_purchases_as_the_best_sellers(spark, large_shop):
+def test_recommendations_find_more_purchases_than_the_best_sellers(spark, large_shop):
     owned, later = purchases(large_shop, "<"), purchases(large_shop, ">=")
     buyers = Counter(item for items in owned.values() for item in items)
     chart = sorted(buyers, key=lambda item: (-buyers[item], item))
@@ -150,7 +208,7 @@ def test_recommendations_find_as_many_purchases_as_the_best_sellers(spark, large
         return sum(len(later[customer].intersection(items)) for customer, items in lists.items())
 
     personal = recommendations(spark, large_shop)
-    assert hits(personal) >= 0.95 * hits(popular)
+    assert hits(personal) >= 1.05 * hits(popular)
     assert sum(personal[customer] != items for customer, items in popular.items()) > len(popular) / 2
 
 

@@ -85,3 +85,12 @@ def test_alerts_are_raised_by_time_corrected_and_withdrawn(spark, tmp_path):
     assert alerts_after(None, day=None, today=7) == [(6, None)]
     assert alerts_after(4, day=9, today=10) == [(6, 9)]
     assert alerts_after(4, day=6, today=10) == []
+
+
+def test_a_stream_starts_over_in_an_emptied_database(spark, awkward_shop, tmp_path):
+    stream_current_status(spark, awkward_shop, tmp_path)
+    database = Database(spark, tmp_path)
+    database.drop_all()
+    database.publish()
+    rebuilt = stream_current_status(spark, awkward_shop, tmp_path)
+    assert_matches_definition("stream_current_status", rebuilt, awkward_shop)
