@@ -13,7 +13,7 @@ last resort. A replacement scores from 0 to 1 on the best shelf that it shares w
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflow.operators.cooccurrence import Baskets, group_support
+from orderflow.operators.baskets import Baskets, group_support
 from orderflow.operators.joins import skew_join
 from orderflow.operators.numbering import running_totals
 from orderflow.operators.ranking import highest_first, top_per_group

@@ -1,52 +1,19 @@
-"""Baskets, and the graph of items that share them.
+"""The pairs of items that share baskets.
 
-A basket of n items holds n^2 pairs, so size decides how it is handled. An ordinary basket is one
-row and is paired inside one task. Bulk baskets are never gathered: an item's largest ones are
-only looked up, and the rest are paired in tiles spread over many tasks. Both ways are exact.
+A basket of n items holds n^2 pairs, so only ordinary baskets are paired inside one task. Of an
+item's bulk baskets, the largest are only looked up, and the rest are paired in tiles spread over
+many tasks. Both ways are exact.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.numbers import multiset_fingerprint
+from orderflow.operators.baskets import Baskets
 from orderflow.operators.joins import skew_join, spread
 from orderflow.operators.ranking import highest_first, top_per_group
 from orderflow.sources.scratch import materialize
 
-BULK_SIZE = 512
-
-
-class Baskets:
-    """The distinct items of each basket in (basket, item) `purchases`, stored because they are read repeatedly.
-
-    `ordinary` has the `items` of each basket with up to `bulk_size` purchases. `bulk` has one row
-    per item of any larger basket, with that basket's size; it is None if there is no such basket.
-    """
-
-    def __init__(self, purchases: DataFrame, bulk_size: int = BULK_SIZE):
-        self.bulk_size = bulk_size
-        self.bulk: DataFrame | None = None
-        large = purchases.groupBy("basket").count().where(F.col("count") > bulk_size)
-        self._bulk_ids = materialize(large.select("basket"), "bulk-ids")
-        if not self._bulk_ids.isEmpty():
-            members = skew_join(purchases, self._bulk_ids, "basket", "left_semi").distinct()
-            sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-            self.bulk = materialize(skew_join(members, sizes, "basket"), "bulk-baskets")
-            purchases = skew_join(purchases, self._bulk_ids, "basket", "left_anti")
-        self.ordinary = materialize(purchases.groupBy("basket").agg(F.collect_set("item").alias("items")), "baskets")
-
-    def members(self) -> DataFrame:
-        """One row per basket and item in it."""
-        ordinary = _ordinary_members(self)
-        return ordinary if self.bulk is None else ordinary.unionByName(self.bulk.drop("size"))
-
-    def count(self) -> int:
-        """The number of baskets."""
-        return self.ordinary.select("basket").union(self._bulk_ids).count()
-
-    def support(self, min_count: int) -> DataFrame:
-        """The items that are in at least `min_count` baskets, with that `count`."""
-        return materialize(self.members().groupBy("item").count().where(F.col("count") >= min_count), "support")
-
 
 def pair_counts(baskets: Baskets, min_count: int) -> DataFrame:
     """The pairs item < other that share at least `min_count` baskets, with that pair_count.
@@ -58,67 +25,61 @@ def pair_counts(baskets: Baskets, min_count: int) -> DataFrame:
     if baskets.bulk is None:
         counts = pairs.groupBy("item", "other").count()
     else:
-        aside = _largest_baskets(baskets, min_count - 1)
-        pairs = pairs.unionByName(_tiled_pairs(baskets, aside).where("item < other"))
+        aside = _largest_baskets(baskets.bulk, min_count - 1)
+        pairs = pairs.unionByName(_tiled_pairs(baskets.bulk, aside, baskets.bulk_size).where("item < other"))
         found = materialize(pairs.groupBy("item", "other").count(), "pairs")
-        also_shared = _with_other_inside(skew_join(found, aside, "item"), baskets, "left_semi")
+        also_shared = _look_up_other(skew_join(found, aside, "item"), baskets.bulk, "left_semi")
         counts = found.unionByName(also_shared.selectExpr("item", "other", "1L AS count"))
         counts = counts.groupBy("item", "other").agg(F.sum("count").alias("count"))
     return counts.where(F.col("count") >= min_count).withColumnRenamed("count", "pair_count")
 
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
-    """Per item that shares a basket: neighbour_count, the number of other items it shares one with.
-
-    Those are the rest of its largest bulk basket, plus the items outside it that it meets elsewhere.
-    """
-    both_ways = "stack(2, item, other, other, item) AS (item, other)"
-    pairs = _ordinary_pairs(baskets).distinct().selectExpr(both_ways)
+    """Per item that shares a basket: neighbour_count, the number of other items it shares one with."""
+    pairs = _ordinary_pairs(baskets).distinct().selectExpr("stack(2, item, other, other, item) AS (item, other)")
     if baskets.bulk is None:
         return pairs.groupBy("item").agg(F.count("*").alias("neighbour_count"))
-
-    aside = _largest_baskets(baskets, 1)
-    pairs = pairs.unionByName(_tiled_pairs(baskets, aside))
-    outside = _with_other_inside(skew_join(pairs, aside, "item", "left"), baskets, "left_anti")
-    counts = outside.select("item", "other").distinct().selectExpr("item", "1L AS count")
-    counts = counts.unionByName(aside.selectExpr("item", "size - 1 AS count"))
+    in_bulk = _BulkNeighbours(baskets.bulk, baskets.bulk_size)
+    counts = in_bulk.counts().unionByName(in_bulk.remove_from(pairs).selectExpr("item", "1L AS count"))
     return counts.groupBy("item").agg(F.sum("count").alias("neighbour_count"))
 
 
-def neighbour_sums(baskets: Baskets, values: DataFrame | None = None) -> DataFrame:
-    """Per item: the `total` value of the other items in each of its baskets.
+class _BulkNeighbours:
+    """Which items share a bulk basket, without a list of those pairs.
 
-    `values` has a value for each item; without it, all are 1. This is the product with the
-    graph's weight matrix, but it forms no pair: it sums per basket, and then per item.
+    Items in exactly the same bulk baskets are *twins*, and the lowest of them, their *leader*, stands
+    for all. An item's neighbours are the rest of its largest basket, plus the twins of every leader
+    outside that basket whom its own leader meets in another.
     """
 
-    def valued(members: DataFrame) -> DataFrame:
-        return members.withColumn("value", F.lit(1.0)) if values is None else skew_join(members, values, "item")
-
-    rows = valued(_ordinary_members(baskets)).withColumn("in_basket", F.sum("value").over(Window.partitionBy("basket")))
-    if baskets.bulk is not None:
-        bulk = valued(baskets.bulk.drop("size"))
-        sums = bulk.groupBy("basket").agg(F.sum("value").alias("in_basket"))
-        rows = rows.unionByName(skew_join(bulk, sums, "basket"))
-    return rows.groupBy("item").agg(F.sum(F.col("in_basket") - F.col("value")).alias("total"))
+    def __init__(self, bulk: DataFrame, tile_size: int):
+        self._bulk = bulk
+        kinds = bulk.groupBy("item").agg(multiset_fingerprint("basket").alias("kind"))
+        groups = kinds.groupBy("kind").agg(F.min("item").alias("leader"), F.count("*").alias("twins"))
+        items = skew_join(kinds, groups, "kind").drop("kind").join(_largest_baskets(bulk, 1), "item")
+        self._items = materialize(items, "bulk-items")
 
+        leaders = skew_join(bulk, self._items.where("item = leader"), "item", "left_semi")
+        meetings = self._outside_largest_basket(_tiled_pairs(leaders, self._items, tile_size))
+        self._meetings = materialize(meetings.select("leader", "other_leader", "other_twins").distinct(), "meetings")
 
-def group_support(baskets: Baskets, groups: DataFrame) -> DataFrame:
-    """Per `group`: the `count` of baskets with any of its items. `groups` gives each item an array of its groups."""
-    gathered = skew_join(_ordinary_members(baskets), groups, "item").groupBy("basket")
-    visits = gathered.agg(F.explode(F.array_distinct(F.flatten(F.collect_list("groups")))).alias("group"))
-    if baskets.bulk is not None:
-        in_bulk = skew_join(baskets.bulk, groups, "item").select("basket", F.explode("groups").alias("group"))
-        visits = visits.unionByName(in_bulk.distinct())
-    return visits.groupBy("group").count()
+    def counts(self) -> DataFrame:
+        """(item, count) rows that add up to each item's neighbours."""
+        further = self._meetings.groupBy("leader").agg(F.sum("other_twins").alias("count"))
+        in_largest = self._items.selectExpr("item", "size - 1 AS count")
+        return in_largest.unionByName(skew_join(self._items, further, "leader").select("item", "count"))
 
+    def remove_from(self, pairs: DataFrame) -> DataFrame:
+        """Those of the (item, other) pairs that share no bulk basket."""
+        leaders = F.array("leader", "other_leader").alias("leaders")
+        outside = self._outside_largest_basket(pairs).select("item", "other", leaders)
+        return skew_join(outside, self._meetings.select(leaders), "leaders", "left_anti").drop("leaders")
 
-def _largest_baskets(baskets: Baskets, number: int) -> DataFrame:
-    return top_per_group(baskets.bulk, "item", highest_first("size", "basket"), number, "place").drop("place")
-
-
-def _ordinary_members(baskets: Baskets) -> DataFrame:
-    return baskets.ordinary.selectExpr("basket", "explode(items) AS item")
+    def _outside_largest_basket(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose other is not in the item's largest basket, with the leaders of both if they have any."""
+        outside = _look_up_other(skew_join(pairs, self._items, "item", "left"), self._bulk, "left_anti")
+        others = self._items.selectExpr("item AS other", "leader AS other_leader", "twins AS other_twins")
+        return skew_join(outside, others, "other", "left")
 
 
 def _ordinary_pairs(baskets: Baskets) -> DataFrame:
@@ -127,16 +88,20 @@ def _ordinary_pairs(baskets: Baskets) -> DataFrame:
     return firsts.selectExpr("item", "explode(items) AS other").where("item < other")
 
 
-def _tiled_pairs(baskets: Baskets, aside: DataFrame) -> DataFrame:
+def _largest_baskets(bulk: DataFrame, number: int) -> DataFrame:
+    return top_per_group(bulk, "item", highest_first("size", "basket"), number, "place").drop("place")
+
+
+def _tiled_pairs(bulk: DataFrame, aside: DataFrame, tile_size: int) -> DataFrame:
     """Each item with the other items of its bulk baskets, except of those baskets set `aside` for it."""
-    tiles = F.ceil(F.col("size") / baskets.bulk_size)
-    seekers = baskets.bulk.join(aside.select("basket", "item"), ["basket", "item"], "left_anti")
+    tiles = F.ceil(F.col("size") / tile_size)
+    seekers = bulk.join(aside.select("basket", "item"), ["basket", "item"], "left_anti")
     seekers = seekers.select("basket", "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
-    own_tile = F.pmod(F.xxhash64("item"), tiles)
-    others = baskets.bulk.select("basket", F.col("item").alias("other"), own_tile.alias("tile"))
+    others = bulk.select("basket", F.col("item").alias("other"), F.pmod(F.xxhash64("item"), tiles).alias("tile"))
     # A broadcast would leave all pairs to the few tasks that read the seekers.
     return seekers.join(others.hint("merge"), ["basket", "tile"]).where("item <> other").select("item", "other")
 
 
-def _with_other_inside(pairs: DataFrame, baskets: Baskets, how: str) -> DataFrame:
-    return pairs.join(baskets.bulk.selectExpr("basket", "item AS other"), ["basket", "other"], how)
+def _look_up_other(pairs: DataFrame, bulk: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on whether a pair's other is in the bulk basket that its row names."""
+    return pairs.join(bulk.selectExpr("basket", "item AS other"), ["basket", "other"], how)

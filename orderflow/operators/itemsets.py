@@ -8,7 +8,7 @@ table, so they are counted with partial aggregation and spread over any number o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.cooccurrence import Baskets
+from orderflow.operators.baskets import Baskets
 from orderflow.operators.joins import skew_join, union_all
 from orderflow.sources.scratch import materialize
 

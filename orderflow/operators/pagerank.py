@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderflow.operators.cooccurrence import Baskets, neighbour_sums
+from orderflow.operators.baskets import Baskets, neighbour_sums
 from orderflow.sources.scratch import materialize
 
 MAX_STEPS = 500

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.cooccurrence import Baskets
+from orderflow.operators.baskets import Baskets
 from orderflow.operators.joins import key_filter, skew_join
 from orderflow.plans.events import milestones, status_events
 from orderflow.schema import CONFIRMED

@@ -12,8 +12,10 @@ import pytest
 
 from orderflow.mining.baskets import frequent_baskets, item_copurchase_rank
 from orderflow.mining.replacements import suggest_replacements
+from orderflow.operators.baskets import Baskets, group_support, neighbour_sums
 from orderflow.operators.components import connected_components
-from orderflow.operators.cooccurrence import Baskets, group_support, neighbour_counts, neighbour_sums, pair_counts
+from orderflow.operators.cooccurrence import neighbour_counts, pair_counts
+from orderflow.operators.joins import union_all
 from tests.support import bag, dicts, read_rows, write_export
 
 
@@ -87,6 +89,15 @@ def test_a_giant_basket_is_never_paired(spark):
     assert bag(neighbour_counts(baskets).select("neighbour_count")) == {(299_999,): 300_000}
 
 
+def test_overlapping_giant_baskets_are_never_paired(spark):
+    ranges = [(0, 200_000), (0, 200_000), (100_000, 250_000), (240_000, 300_000)]
+    giants = [spark.range(*ends).selectExpr(f"{n}L AS basket", "id AS item") for n, ends in enumerate(ranges)]
+    small = spark.createDataFrame([(9, 0), (9, 1), (9, 299_999)], "basket bigint, item bigint")
+    counts = neighbour_counts(Baskets(union_all([*giants, small]))).groupBy("neighbour_count").count()
+    expected = {199_999: 99_998 + 10_000, 200_000: 2, 249_999: 100_000, 149_999: 40_000, 59_999: 49_999, 60_001: 1}
+    assert dict(counts.collect()) == expected
+
+
 def test_a_giant_basket_of_frequent_items_is_mined(spark, tmp_path):
     baskets = [range(1500), *[range(first, first + 3) for first in range(0, 1500, 3) for _ in range(9)]]
     item_sets = frequent_baskets(spark, write_export(tmp_path, {"order_item": lines_of(baskets)}))
