@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SLICE_BITS = 21
 FIXED_POINT_UNIT = float(2**50)
 
 
@@ -19,9 +20,15 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def wide_sum(whole_number: Column) -> Column:
-    """An exact sum with 38 digits. In 64 bits, the microseconds of 50 million deliveries overflow."""
-    return F.sum(whole_number.cast("decimal(28,0)"))
+def wide_sum(bigint: Column) -> Column:
+    """The exact sum, in 38 digits, of up to 2^42 bigints. In 64 bits, the microseconds of 50 million trips overflow.
+
+    Three slices of the bits are summed separately, which is much faster than adding wide decimals.
+    """
+    mask = 2**SLICE_BITS - 1
+    low, middle = (F.shiftright(bigint, shift).bitwiseAND(mask) for shift in (0, SLICE_BITS))
+    high = F.shiftright(bigint, 2 * SLICE_BITS)
+    return (F.sum(high).cast("decimal(38,0)") * 2**SLICE_BITS + F.sum(middle)) * 2**SLICE_BITS + F.sum(low)
 
 
 def rounded_mean(total: Column, count: Column) -> Column:
@@ -42,8 +49,9 @@ def floating_point(value: Column) -> Column:
 
 def repeatable_sum(value: Column, times: Column | None = None) -> Column:
     """A sum of doubles, each counted `times` if given, that is equal to the last bit on every run."""
-    term = fixed_point(value)
-    return floating_point(F.sum(term if times is None else term * times))
+    if times is None:
+        return floating_point(wide_sum((value * FIXED_POINT_UNIT).cast("bigint")))
+    return floating_point(F.sum(fixed_point(value) * times))
 
 
 def repeatable_mean(value: Column) -> Column:

@@ -1,3 +1,4 @@
+import random
 import re
 from datetime import datetime
 from decimal import Decimal
@@ -76,6 +77,13 @@ def test_means_are_exact_and_round_half_away_from_zero(spark, values, mean):
     assert rows.agg(rounded_mean(wide_sum(F.col("value")), F.count("value"))).first()[0] == mean
 
 
+def test_wide_sums_are_exact_over_the_whole_range_of_bigints(spark):
+    chance = random.Random(1)
+    values = [-(2**63), -(2**63), 2**63 - 1, -1, *(chance.randrange(-(2**63), 2**62) for _ in range(1000))]
+    rows = spark.createDataFrame([(value,) for value in values], "value bigint")
+    assert rows.agg(wide_sum(F.col("value"))).first()[0] == sum(values)
+
+
 def test_repeatable_sums_do_not_depend_on_partitioning(spark):
     totals = {spark.range(1, 5000, 1, tasks).agg(repeatable_sum(1 / F.col("id"))).first()[0] for tasks in (1, 3, 7)}
     assert list(totals) == [pytest.approx(sum(1 / n for n in range(1, 5000)), abs=1e-10)]
