@@ -48,6 +48,7 @@ def _shop_forecast(history: DataFrame, days: int) -> list[float]:
     """All cities' orders on days 0, 1, ...: the linear trend of the last weeks' totals times each weekday's share."""
     first_day = history.agg(F.min("day")).first()[0] or -1
     weeks = min(-first_day // WEEK, TREND_WEEKS)
+    # One row per day, for at most TREND_WEEKS.
     totals = dict(history.where(F.col("day") >= -max(weeks, 1) * WEEK).groupBy("day").sum("count").collect())
     if weeks < 2 or not totals:
         return [sum(totals.values()) / min(-first_day, WEEK)] * days

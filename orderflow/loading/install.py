@@ -7,7 +7,17 @@ from orderflow.loading.dimensions import cities_from_pool
 from orderflow.loading.pools import pool_files
 from orderflow.operators.joins import union_all
 from orderflow.parallel import run_together
-from orderflow.schema import BUSINESS_TABLES, CITY, CITY_POOL, LIFE_CYCLE, ORDER_RATES, POOL_LINE, POOLS, STATUS_CATALOG
+from orderflow.schema import (
+    BUSINESS_TABLES,
+    CITY,
+    CITY_POOL,
+    LIFE_CYCLE,
+    ORDER_RATES,
+    POOL_LINE,
+    POOLS,
+    STATUS_CATALOG,
+    table_names,
+)
 from orderflow.sources.database import Database
 from orderflow.sources.delimited import DelimitedFiles
 from orderflow.sources.shop import Source
@@ -54,10 +64,9 @@ def install_shop_database(spark: SparkSession, source: Source, target: str | Non
 
 def _summary(database: Database, files: DelimitedFiles) -> DataFrame:
     names = [table.name for table in DATABASE_TABLES]
-    declared = database.spark.range(1).select(F.explode(F.lit(names)).alias("table_name"))
     stored_rows = [database[name].selectExpr(f"'{name}' AS table_name", "true AS stored") for name in names]
     return (
-        union_all([declared, *stored_rows, files.verdicts])
+        union_all([table_names(database.spark, DATABASE_TABLES), *stored_rows, files.verdicts])
         .groupBy("table_name")
         .agg(
             F.count("stored").alias("row_count"),

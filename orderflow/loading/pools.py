@@ -27,6 +27,7 @@ class Pools:
     def __init__(self, spark: SparkSession, source: Source, tables: Sequence[Table] = POOLS):
         self.files = pool_files(spark, source, tables)
         self._records = number_rows(self.files.records(), ORIGIN, "record_no")
+        # One row per pool, whose records are consecutive because their file names begin alike.
         extents = self._records.groupBy("table_name").agg(F.min("record_no"), F.max("record_no"))
         self._extents = {name: range(first, last + 1) for name, first, last in extents.collect()}
         if empty := [table.name for table in tables if table.name not in self._extents]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.labels import all_labels, any_of, count_met
 from orderflow.functions.parsing import type_fault
 from orderflow.operators.joins import skew_join, union_all
-from orderflow.schema import Field, Table
+from orderflow.schema import Field, Table, table_names
 from orderflow.sources.scratch import materialize
 
 FAULT_COUNTS = ("key_faults", "null_faults", "reference_faults", "length_faults")
@@ -102,15 +102,16 @@ def count_faults(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> Data
     key_faults counts rows whose id is null or shared; the other counts are of values.
     """
     values = [_value_faults(rows[table.name], table) for table in tables]
-    keys = faulty_keys(rows, tables).selectExpr("table_name", "row_count AS key_faults", "0L AS reference_faults")
+    keys = faulty_keys(rows, tables).selectExpr("table_name", "row_count AS key_faults")
     references = [
         missing_parents(rows, table, field).selectExpr("table_name", "row_count AS reference_faults")
         for table in tables
         for field in table.foreign_keys
     ]
-    names = keys.sparkSession.range(1).select(F.explode(F.lit([table.name for table in tables])).alias("table_name"))
-    totals = [F.sum(name).alias(name) for name in ("row_count", *FAULT_COUNTS)]
-    summary = union_all([names, *values, keys, *references]).groupBy("table_name").agg(*totals).fillna(0)
+    counts = ("row_count", *FAULT_COUNTS)
+    zeros = table_names(keys.sparkSession, tables).withColumns(dict.fromkeys(counts, F.lit(0)))
+    totals = [F.sum(name).alias(name) for name in counts]
+    summary = union_all([zeros, *values, keys, *references]).groupBy("table_name").agg(*totals)
     return summary.withColumn("passed", F.greatest(*FAULT_COUNTS) == 0)
 
 

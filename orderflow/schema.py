@@ -3,9 +3,10 @@
 Parquet enforces no constraint, so they are declared here and checked by `operators.integrity`.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +68,11 @@ class Table:
         return rows.select([value.cast(field.type).alias(field.name) for value, field in zip(values, self.fields)])
 
 
+def table_names(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
+    """One row per table, with its table_name. A summary that starts from these also lists the empty tables."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit([t.name for t in tables])).alias("table_name"))
+
+
 def _text(name: str, max_length: int | None = None, required: bool = True) -> Field:
     return Field(name, T.StringType(), required, max_length)
 

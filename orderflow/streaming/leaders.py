@@ -34,6 +34,7 @@ def stream_top_customers(spark: SparkSession, source: str, target: str | None =
     def store(database: Database, confirmations: DataFrame) -> None:
         add_spend(database, SPEND_TOTALS, shop, confirmations)
         leaders = top_k(database[SPEND_TOTALS].select("customer_id", "total_spend"), ranking, k)
+        # The window has no partitions, but it sees only those k rows.
         database.replace(TOP_SPENDERS, leaders.withColumn("spend_rank", F.row_number().over(Window.orderBy(ranking))))
 
     news = status_events(streaming_shop(shop, "order_status"), CONFIRMED).select("order_id")
