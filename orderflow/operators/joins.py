@@ -5,8 +5,13 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.session import shuffle_partitions, splits_skewed_joins
+from orderflow.sources.scratch import materialize
+
 # A million bigint keys make a hash table of a few dozen megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
+ROWS_PER_SALT = 2_000_000
+SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -15,10 +20,33 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
     Adaptive execution splits an oversized join partition over many tasks, but only if the join
     shares its partitioning with no step before or after it, such as an aggregation on the same
     key. This gives the join shuffles of its own. A small side is still broadcast.
+
+    A session that cannot split partitions gets a `salted_join`, at the price of one more pass over `left`.
     """
+    if not left.isStreaming and not splits_skewed_joins(left.sparkSession):
+        return salted_join(left, right, key, how)
     return _detach(_detach(left, key).join(_detach(right, key), key, how), key)
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`left.join(right, key, how)` with each hot key of `left`, null included, shared out among several tasks.
+
+    A hot key gets one salt per `ROWS_PER_SALT` rows, and its rows in `right` are copied to each.
+    A row of `left` takes its salt from the task that reads it, so exact copies are spread too, and
+    a retried task sends every row where it went before.
+    """
+    if how not in SALTABLE_JOINS:
+        raise ValueError(f"A salted join is one of {', '.join(SALTABLE_JOINS)}, not {how}")
+    hot_keys = F.broadcast(_hot_keys(left, key))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left").fillna(1, "_salts")
+        return marked.select(*rows.columns, F.expr(salt).alias("_salt"))
+
+    shares, copies = salted(left, "spark_partition_id() % _salts"), salted(right, "explode(sequence(0, _salts - 1))")
+    return shares.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
     """A function that thins out a large table before it is joined to a batch on the batch's bigint `key`.
 
@@ -64,7 +92,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by their input, so it would leave such rows to too few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each _hot_key with its number of _salts. One per shuffle partition is enough: no other can fill a partition."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(F.col(key).alias("_hot_key")).count()
+    hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(partitions)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(partitions)).cast("int")
+    return materialize(hottest.select("_hot_key", salts.alias("_salts")), "hot-keys")
 
 
 def _detach(rows: DataFrame, key: str) -> DataFrame:

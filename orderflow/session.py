@@ -1,13 +1,17 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 from collections.abc import Mapping
+from functools import cache
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions, tasks otherwise report just the average size of their blocks, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Where every partition of a join's smaller side proves to be this small, hash it rather than sort both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Jobs share many steps, whose generated code is compiled once if it stays cached under one class loader.
@@ -22,3 +26,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or fetch a session. Without `master`, the choice is left to `spark-submit`."""
     builder = SparkSession.builder.appName("orderflow").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles write."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution is on and learns enough about block sizes to split a hot key's partition."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if any(spark.conf.get(switch).lower() != "true" for switch in switches):
+        return False
+    at_start = _settings_at_start(spark.sparkContext)
+    if float(at_start.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0:
+        return True
+    return shuffle_partitions(spark) <= int(at_start.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+
+
+@cache
+def _settings_at_start(context: SparkContext) -> SparkConf:
+    """The settings that executors run with. Changing them in the session later has no effect."""
+    return context.getConf()
