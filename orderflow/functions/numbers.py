@@ -1,6 +1,6 @@
 """Sums and means that neither overflow nor depend on the order in which rows are added."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column
@@ -64,9 +64,12 @@ def multiset_fingerprint(*columns: Column | str) -> Column:
 
     It sums two independent 64-bit hashes, so different groups collide with a chance near 2^-128.
     """
-    # The hash skips nulls, so their places are hashed as well.
-    values = [*columns, *map(F.isnull, columns)]
-    return F.struct(*[wide_sum(F.xxhash64(F.lit(half), *values)).alias(half) for half in ("high", "low")])
+    return F.struct(*[wide_sum(value).alias(half) for half, value in _hashes(columns).items()])
+
+
+def row_fingerprint(*columns: Column | str) -> Column:
+    """128 bits that are equal for rows with the same values, nulls being equal, and far smaller to shuffle."""
+    return F.struct(*[value.alias(half) for half, value in _hashes(columns).items()])
 
 
 def share_of(count: int, fraction: float | Decimal) -> int:
@@ -74,3 +77,9 @@ def share_of(count: int, fraction: float | Decimal) -> int:
     if not 0 <= fraction <= 1:
         raise ValueError(f"A fraction lies between 0 and 1, not at {fraction}")
     return int((count * Decimal(str(fraction))).to_integral_value(ROUND_HALF_UP))
+
+
+def _hashes(columns: Sequence[Column | str]) -> dict[str, Column]:
+    """Two independent 64-bit hashes of a row. The hash skips nulls, so their places are hashed as well."""
+    values = [*columns, *map(F.isnull, columns)]
+    return {half: F.xxhash64(F.lit(half), *values) for half in ("high", "low")}

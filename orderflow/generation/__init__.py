@@ -8,6 +8,7 @@ from orderflow.generation.catalog import generate_items
 from orderflow.generation.dataset import generate_and_report, generate_dataset
 from orderflow.generation.draws import (
     city_win_probabilities,
+    customer_win_probabilities,
     item_win_probabilities,
     sample_cities_by_population,
     sample_customers_by_rate,
@@ -23,6 +24,7 @@ __all__ = [
     "allocate_order_units",
     "assign_missing_couriers",
     "city_win_probabilities",
+    "customer_win_probabilities",
     "extend_dataset",
     "generate_and_report",
     "generate_customers",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderflow.defaults import SEED
 from orderflow.functions.randomness import Dice
 from orderflow.loading.pools import ORIGIN, pool_records
-from orderflow.operators.chances import penalized_chances, scaled_max_chances
+from orderflow.operators.chances import penalized_chances, scaled_max_chances, scaled_min_chances
 from orderflow.operators.sampling import (
     numbered_pool,
     sample_penalized,
@@ -89,6 +89,15 @@ def city_win_probabilities(spark: SparkSession, source: Source) -> DataFrame:
     return scaled_max_chances(_city_records(spark, source), "population")
 
 
+def customer_win_probabilities(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:
+    """Each customer's order rate and chance in `sample_customers_by_rate` with the same seed.
+
+    The chance times the number of orders is how many a generated shop will give that customer on average.
+    """
+    customers = open_shop(spark, source)["customer"].selectExpr("id AS customer_id")
+    return scaled_min_chances(with_order_rate(customers, seed, "customer_id"), "placed_orders_rate")
+
+
 def item_win_probabilities(spark: SparkSession, source: Source) -> DataFrame:
     """Each item's chance in `sample_items_by_price`.
 

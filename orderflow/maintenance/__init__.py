@@ -2,10 +2,12 @@
 
 from orderflow.maintenance.deliveries import merge_delivery_times
 from orderflow.maintenance.intake import insert_checked_orders
+from orderflow.maintenance.notes import collect_order_notes
 from orderflow.maintenance.renumber import renumber_orders
 from orderflow.maintenance.spend import refresh_customer_spend
 
 __all__ = [
+    "collect_order_notes",
     "insert_checked_orders",
     "merge_delivery_times",
     "refresh_customer_spend",

@@ -1,5 +1,6 @@
 """Finding rows that break the schema's constraints or contradict each other."""
 
+from orderflow.quality.boxes import audit_box_contents
 from orderflow.quality.constraints import audit_shop_constraints, check_foreign_keys
 from orderflow.quality.intake import check_primary_keys, check_required_columns, check_type_bounds
 from orderflow.quality.orders import (
@@ -9,9 +10,12 @@ from orderflow.quality.orders import (
     find_double_orders,
     reconcile_deliveries,
 )
+from orderflow.quality.repeats import audit_natural_keys, find_copied_rows
 
 __all__ = [
+    "audit_box_contents",
     "audit_line_prices",
+    "audit_natural_keys",
     "audit_order_headers",
     "audit_shop_constraints",
     "audit_status_histories",
@@ -19,6 +23,7 @@ __all__ = [
     "check_primary_keys",
     "check_required_columns",
     "check_type_bounds",
+    "find_copied_rows",
     "find_double_orders",
     "reconcile_deliveries",
 ]

@@ -18,6 +18,7 @@ from orderflow.reports.fulfilment import (
     order_lifecycle_facts,
     weekly_status_funnel,
 )
+from orderflow.reports.packing import packer_workload
 from orderflow.reports.publish import publish_reports
 from orderflow.reports.spend import (
     customer_spend_ranking,
@@ -49,6 +50,7 @@ __all__ = [
     "monthly_city_dispatch",
     "open_orders_by_age",
     "order_lifecycle_facts",
+    "packer_workload",
     "publish_reports",
     "signup_cohort_retention",
     "slowest_cities",

@@ -6,6 +6,7 @@ and one order, one customer, one city and one item each hold about a third of th
 
 import random
 from datetime import datetime, timedelta
+from itertools import cycle
 
 from orderflow.defaults import NOW
 from orderflow.schema import CONFIRMED, IN_TRANSIT, LIFE_CYCLE
@@ -19,6 +20,7 @@ NUDGES = [timedelta(0), timedelta(0), TICK, -TICK, timedelta(minutes=2), timedel
 DELAYS = [timedelta(hours=hours) + ticks * TICK for hours in (-30, 0, 1, 24, 48, 120, 121) for ticks in (0, 0, 1)]
 NAMES = ["Alba", "alba", " Alba", "Alba ", "Zoë", "Zoë", "東", "～", "🍐", ""]
 EMAILS = [" A@x.test ", "a@x.test", "É@x", "é@x", " ", "17"]
+DETAILS = [None, "", None, "  ", "🍐", None, "～", "ring\ntwice", "\n"]
 
 POOL_FILES = {
     "city_aux/1.csv": ["Alba,400,007", '"Alba"," +200 ","00,8"', "Zoë,,1", "alba,0,2", '東,-5,""', "Alba,400,007"],
@@ -131,6 +133,8 @@ def awkward_tables(seed=7):
         }
         for customer_id in customer_ids
     ]
+    for row, details in zip([*orders, *events], cycle(DETAILS)):
+        row["details"] = details
     prices = [0, -0.01, -5, 0.04, 4.99, 5, 10, 10, 99999999.99]
     return {
         "city": [{"id": n, "city_name": chance.choice(NAMES), "postal_code": f"0{n}" * 6} for n in reversed(city_ids)],

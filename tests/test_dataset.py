@@ -8,7 +8,13 @@ from orderflow.defaults import NOW
 from orderflow.generation.dataset import Sizes, generate_and_report, generate_dataset
 from orderflow.generation.growth import ORDER_TABLES, extend_dataset
 from orderflow.operators.integrity import ConstraintError, require_sound
-from orderflow.quality import audit_line_prices, audit_order_headers, audit_status_histories, reconcile_deliveries
+from orderflow.quality import (
+    audit_box_contents,
+    audit_line_prices,
+    audit_order_headers,
+    audit_status_histories,
+    reconcile_deliveries,
+)
 from orderflow.reports.publish import REPORTS
 from orderflow.schema import BUSINESS_TABLES, ORDER_RATES, POOLS
 from orderflow.sources.database import Database
@@ -25,7 +31,7 @@ from tests.support import (
     write_export,
 )
 
-AUDITS = [audit_line_prices, audit_order_headers, audit_status_histories, reconcile_deliveries]
+AUDITS = [audit_box_contents, audit_line_prices, audit_order_headers, audit_status_histories, reconcile_deliveries]
 
 
 @pytest.fixture(scope="module")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.randomness import Dice
 from orderflow.generation.draws import (
     city_win_probabilities,
+    customer_win_probabilities,
     item_win_probabilities,
     sample_cities_by_population,
     sample_customers_by_rate,
@@ -17,7 +18,7 @@ from orderflow.generation.draws import (
 )
 from orderflow.operators.chances import CHANCE, penalized_chances, scaled_max_chances, scaled_min_chances
 from orderflow.operators.sampling import numbered_pool, sample_by_chance, sample_uniform
-from tests.support import assert_frequencies, assert_uniform, bag, dicts, read_rows, reshuffled
+from tests.support import assert_frequencies, assert_uniform, bag, dicts, read_rows, reshuffled, tuples
 
 
 def by_price(pool, column):
@@ -155,6 +156,17 @@ def test_customers_win_orders_by_their_rates(spark, medium_shop):
     assert bag(result) == bag(sample_customers_by_rate(spark, reshuffled(spark, medium_shop)))
 
 
+def test_customers_chances_are_those_of_their_draw(spark, awkward_shop, empty_shop):
+    ids, rates, chances = zip(*tuples(customer_win_probabilities(spark, awkward_shop, seed=3)))
+    drawn_ids, drawn_rates, wins = zip(*tuples(sample_customers_by_rate(spark, awkward_shop, seed=3)))
+    assert (ids, rates) == (drawn_ids, drawn_rates)
+    assert sum(chances) == pytest.approx(1, abs=1e-9)
+    winners = (np.array(rates) * np.random.default_rng(4).random((200_000, len(rates)))).argmin(axis=1)
+    assert_frequencies(winners.tolist(), dict(enumerate(chances)))
+    assert_frequencies(np.repeat(range(len(wins)), wins).tolist(), dict(enumerate(chances)))
+    assert customer_win_probabilities(spark, empty_shop).isEmpty()
+
+
 @pytest.mark.parametrize("job", [sample_cities_by_population, sample_customers_by_rate, sample_items_by_price])
 def test_nothing_is_drawn_from_nothing(spark, empty_shop, job):
     assert job(spark, empty_shop).isEmpty()
