@@ -57,19 +57,24 @@ def group_support(baskets: Baskets, groups: DataFrame) -> DataFrame:
     return visits.groupBy("group").count()
 
 
-def neighbour_sums(baskets: Baskets, values: DataFrame | None = None) -> DataFrame:
-    """Per item: the `total` value of the other items in each of its baskets.
+def weighted_degrees(baskets: Baskets) -> DataFrame:
+    """Per item: its `degree`, the number of other items in each of its baskets added up."""
+    rows = baskets.ordinary.selectExpr("size(items) AS size", "explode(items) AS item")
+    if baskets.bulk is not None:
+        rows = rows.unionByName(baskets.bulk.drop("basket"))
+    return rows.groupBy("item").agg(F.sum(F.col("size") - 1).cast("double").alias("degree"))
 
-    `values` has a value for each item; without it, all are 1. This is the product with the matrix
-    of pair counts, but it only sums per basket and then per item.
-    """
 
-    def valued(members: DataFrame) -> DataFrame:
-        return members.withColumn("value", F.lit(1.0)) if values is None else skew_join(members, values, "item")
+def neighbour_sums(baskets: Baskets, values: DataFrame) -> DataFrame:
+    """Per item: the `total` value of the other items in each of its baskets.
 
-    rows = valued(baskets.ordinary_members()).withColumn("in_basket", F.sum("value").over(Window.partitionBy("basket")))
+    `values` has a value for each item. This is the product with the matrix of pair counts, but it
+    only sums per basket and then per item.
+    """
+    rows = skew_join(baskets.ordinary_members(), values, "item")
+    rows = rows.withColumn("in_basket", F.sum("value").over(Window.partitionBy("basket")))
     if baskets.bulk is not None:
-        bulk = valued(baskets.bulk.drop("size"))
+        bulk = skew_join(baskets.bulk.drop("size"), values, "item")
         sums = bulk.groupBy("basket").agg(F.sum("value").alias("in_basket"))
         rows = rows.unionByName(skew_join(bulk, sums, "basket"))
     return rows.groupBy("item").agg(F.sum(F.col("in_basket") - F.col("value")).alias("total"))

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderflow.operators.baskets import Baskets, neighbour_sums
+from orderflow.operators.baskets import Baskets, neighbour_sums, weighted_degrees
 from orderflow.sources.scratch import materialize
 
 MAX_STEPS = 500
@@ -23,7 +23,7 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-4)
     """Each item's `score`, within the relative `tolerance`. An edge weighs as much as its items share baskets."""
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
-    items = materialize(neighbour_sums(baskets).withColumnRenamed("total", "degree"), "degrees")
+    items = materialize(weighted_degrees(baskets), "degrees")
     visits = _solve(items.where("degree > 0"), baskets, damping, tolerance).selectExpr("item", "degree * y AS visits")
     visits = visits.unionByName(items.where("degree = 0").selectExpr("item", "1D AS visits"))
     return visits.select("item", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))

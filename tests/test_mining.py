@@ -12,7 +12,7 @@ import pytest
 
 from orderflow.mining.baskets import frequent_baskets, item_copurchase_rank
 from orderflow.mining.replacements import suggest_replacements
-from orderflow.operators.baskets import Baskets, group_support, neighbour_sums
+from orderflow.operators.baskets import Baskets, group_support, neighbour_sums, weighted_degrees
 from orderflow.operators.components import connected_components
 from orderflow.operators.cooccurrence import neighbour_counts, pair_counts
 from orderflow.operators.joins import union_all
@@ -77,6 +77,8 @@ def test_counts_and_sums_ignore_repeats_and_the_kind_of_basket(spark, mixed_bask
     expected = {item: sum(sum(own) - item for own in baskets if item in own) for basket in baskets for item in basket}
     values = spark.range(100).selectExpr("id AS item", "id AS value")
     assert bag(neighbour_sums(stored, values)) == Counter(expected.items())
+    degrees = {item: sum(len(own) - 1 for own in baskets if item in own) for item in expected}
+    assert bag(weighted_degrees(stored)) == Counter(degrees.items())
     visits = Counter(group for basket in baskets for group in {part for item in basket for part in divmod(item, 7)})
     groups = spark.range(100).selectExpr("id AS item", "array(id DIV 7, id % 7) AS groups")
     assert bag(group_support(stored, groups)) == Counter(visits.items())
