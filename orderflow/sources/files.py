@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
@@ -19,6 +20,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return len([name for name in system.makeQualified(location).toString().split("/")[1:] if name])
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, location = locate(spark, folder)
@@ -51,7 +58,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession | SparkContext, path: str):
     """Hadoop's `FileSystem` and `Path` objects for a path."""
     location = getattr(spark._jvm, HADOOP_PATH_CLASS)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,14 +1,16 @@
 """Intermediate tables, kept where they outlive any executor: under `spark.checkpoint.dir`."""
 
+import atexit
 import logging
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
-from pathlib import Path
-from tempfile import TemporaryDirectory
+from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.sources import files
@@ -17,16 +19,21 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a session on a single machine may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a session on a single machine may leave it unset. It then gets a new folder in its
+    warehouse, which is removed when the process ends.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return Path(_local_folder().name).as_uri()
+    return _folder_in_warehouse(spark.sparkContext, spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,18 +41,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/orderflow-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute `rows` once and continue from the written table, in the session `spark` or else their own.
 
     Besides cutting the lineage, this tells Spark the true size of the rows, so it broadcasts them
-    in later joins exactly when they are under `spark.sql.autoBroadcastJoinThreshold`.
+    in later joins exactly when they are under `spark.sql.autoBroadcastJoinThreshold`. The `options`
+    go to the Parquet writer.
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, purpose)
     log.debug("Writing %s", path)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     _written_in_scope.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _paths.pop(table, None):
+            _remove(table.sparkSession, path)
 
 
 @contextmanager
@@ -61,11 +78,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_in_scope.reset(outer_scope)
         for path in written:
-            system, location = files.locate(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)
+
+
+def keeping_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Run `compute`, which returns a result of `materialize`, and remove all other tables that it wrote."""
+    with scratch_scope(spark):
+        result = compute()
+        _written_in_scope.get().remove(_paths[result])
+    _written_in_scope.get([]).append(_paths[result])
+    return result
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    system, location = files.locate(spark, path)
+    system.delete(location, True)
 
 
 @cache
-def _local_folder() -> TemporaryDirectory:
-    """A folder that lasts as long as this process."""
-    return TemporaryDirectory(prefix="orderflow-", ignore_cleanup_errors=True)
+def _folder_in_warehouse(context: SparkContext, warehouse: str) -> str:
+    folder = f"{warehouse.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    system, location = files.locate(context, folder)
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(Py4JError, ConnectionError):
+            system.delete(location, True)
+
+    return folder

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from orderflow.session import build_session
+from orderflow.session import build_session, session_settings
 from tests.awkward_shop import awkward_tables
-from tests.support import LARGE_SCALE_PLANS, SESSION_SETTINGS, session_settings, write_export
+from tests.support import LARGE_SCALE_PLANS, SESSION_SETTINGS, write_export
 
 
 @pytest.fixture(scope="session")

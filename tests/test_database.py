@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from orderflow.parallel import run_together
 from orderflow.schema import CITY
 from orderflow.sources import database as database_module
+from orderflow.sources import files
 from orderflow.sources.database import Database
-from orderflow.sources.scratch import materialize, scratch_scope, shared_folder
+from orderflow.sources.scratch import keeping_only_result, materialize, release, scratch_scope, shared_folder
 from tests.support import tuples
 
 
@@ -87,10 +88,29 @@ def test_a_scratch_scope_removes_only_what_was_written_within_it(spark):
     assert spark.conf.get("spark.checkpoint.dir") in before.inputFiles()[0]
 
 
-def test_only_a_local_session_may_lack_a_shared_folder():
-    def session(master):
-        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+def test_tables_can_be_released_early_or_outlive_their_helpers(spark):
+    given, helpers = spark.range(3), []
 
-    assert shared_folder(session("local[2]")).startswith("file://")
+    def compute():
+        helpers.append(materialize(given, "helper"))
+        return materialize(helpers[0], "result")
+
+    def is_there(table):
+        return all(files.exists(spark, path) for path in table.inputFiles())
+
+    result = keeping_only_result(spark, compute)
+    assert result.count() == 3 and not is_there(helpers[0])
+    release(result.select("id"), given)
+    assert is_there(result)
+    release(result)
+    assert not is_there(result)
+
+
+def test_only_a_local_session_may_lack_a_shared_folder(spark, monkeypatch):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=spark.sparkContext)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert shared_folder(session).startswith(f"{warehouse}/")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session("yarn"))
+        shared_folder(session)

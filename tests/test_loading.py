@@ -11,9 +11,10 @@ from orderflow.loading.install import DATABASE_TABLES, install_shop_database
 from orderflow.loading.pools import load_pool_files, quarantine_pool_lines
 from orderflow.quality.constraints import audit_shop_constraints
 from orderflow.schema import CITY_POOL, LIFE_CYCLE, POOLS
+from orderflow.session import session_settings
 from orderflow.sources.database import Database, publish_table
 from orderflow.sources.delimited import read_lines
-from tests.support import bag, session_settings, stopping_at_publish, tuples, write_export
+from tests.support import bag, stopping_at_publish, tuples, write_export
 
 # The names, and the broken lines of the second city file, are made up for these tests.
 FILES = {

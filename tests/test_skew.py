@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import joins
 from orderflow.operators.joins import SALTABLE_JOINS, salted_join, skew_join
-from orderflow.session import splits_skewed_joins
-from tests.support import bag, session_settings
+from orderflow.session import session_settings, splits_skewed_joins
+from tests.support import bag
 
 ADAPTIVE, SKEW_JOIN = "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"
 PARTITIONS, BLOCK_SIZES = "spark.sql.shuffle.partitions", "spark.shuffle.accurateBlockSkewedFactor"

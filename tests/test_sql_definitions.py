@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from orderflow.jobs import JOBS
+from orderflow.session import session_settings
 from orderflow.sql_definitions import sql_definitions
-from tests.support import LARGE_SCALE_PLANS, bag, query, session_settings
+from tests.support import LARGE_SCALE_PLANS, bag, query
 
 SETTINGS_BY_SHOP = {"small_shop": {}, "awkward_shop": LARGE_SCALE_PLANS, "empty_shop": {}}
 
