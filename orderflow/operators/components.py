@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.joins import skew_join
-from orderflow.sources.scratch import materialize
+from orderflow.sources.scratch import materialize, release
+
+# A task holds its edges in about 120 MB of arrays.
+EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
@@ -17,18 +20,27 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     In every pass, each task merges what its own edges connect. A node seen by several tasks then
     links their roots, and those links are the next, smaller graph. Roots are chosen in a fresh
     pseudo-random order each time, so even a long chain takes only logarithmically many passes.
-    Edges are split by range, which spreads a hub's edges over tasks.
     """
-    local_roots = _merge_within_tasks(edges.repartitionByRange("source", "target"), seed)
+    edges = materialize(edges.select("source", "target").distinct(), "edges")
+    local_roots = _merge_within_tasks(deal_edges(edges), seed)
     # A node has at most one root per task.
     roots = materialize(local_roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")), "roots")
+    release(edges)
     nodes = roots.selectExpr("node", "roots[0] AS root")
     links = roots.selectExpr("roots[0] AS source", "explode(slice(roots, 2, size(roots))) AS target")
     if links.isEmpty():
         return nodes
 
-    merged = materialize(connected_components(links, seed + 1).toDF("root", "final_root"), "merged-roots")
-    return skew_join(nodes, merged, "root", "left").selectExpr("node", "coalesce(final_root, root) AS root")
+    merged = connected_components(links, seed + 1).toDF("root", "final_root")
+    joined = skew_join(nodes, merged, "root", "left")
+    components = materialize(joined.selectExpr("node", "coalesce(final_root, root) AS root"), "components")
+    release(roots)
+    return components
+
+
+def deal_edges(edges: DataFrame) -> DataFrame:
+    """Distinct edges in tasks of about `EDGES_PER_TASK`. Splitting by range spreads a hub's edges over tasks."""
+    return edges.repartitionByRange(edges.count() // EDGES_PER_TASK + 1, "source", "target")
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
