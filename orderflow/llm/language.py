@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import texts_of
@@ -29,6 +29,8 @@ HASH_FACTOR = np.uint32(0x9E3779B1)
 KMEANS_STEPS = 8
 # A centroid's radius is this quantile of its own texts' distances.
 RADIUS_QUANTILE = 0.99
+# A cluster under this share of its language is taken for wrong labels if it lies next to another language.
+MINOR_SHARE = 0.15
 
 
 @dataclass(frozen=True)
@@ -146,7 +148,7 @@ def _spherical_kmeans(vectors: list[Vector], count: int) -> np.ndarray:
 
 
 def _pruned(model: LanguageModel, sample: DataFrame) -> LanguageModel:
-    """Measure the radii, and drop centroids that mostly attract other languages, as clusters of wrong labels do."""
+    """Measure the radii. Drop the centroids that mostly attract other languages, and minor ones that lie among them."""
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def assign(texts: pa.Array) -> Columns:
@@ -155,8 +157,16 @@ def _pruned(model: LanguageModel, sample: DataFrame) -> LanguageModel:
     assigned = add_columns(in_parallel(sample), "text", assign, "centroid int, cosine double").where("centroid >= 0")
     is_own = F.col("lang") == F.get(F.lit(model.languages).cast("array<string>"), "centroid")
     radius = F.percentile(F.when(is_own, 1 - F.col("cosine")), RADIUS_QUANTILE)
-    judged = assigned.groupBy("centroid").agg(radius.alias("radius"), F.avg(is_own.cast("int")).alias("purity"))
-    sound = sorted(judged.where("purity >= 0.5").collect())
+    measures = radius.alias("radius"), F.count_if(is_own).alias("own"), F.count_if(~is_own).alias("foreign")
+    pure = sorted(assigned.groupBy("centroid").agg(*measures).where("own >= foreign").collect())
+    cosines = model.centroids.T @ model.centroids - np.eye(len(model.languages))
+
+    def is_astray(row: Row) -> bool:
+        language, neighbour = (model.languages[number] for number in (row.centroid, cosines[row.centroid].argmax()))
+        texts = sum(other.own for other in pure if model.languages[other.centroid] == language)
+        return neighbour != language and row.own < MINOR_SHARE * texts
+
+    sound = [row for row in pure if not is_astray(row)]
     return replace(
         model,
         centroids=np.ascontiguousarray(model.centroids[:, [row.centroid for row in sound]]),
