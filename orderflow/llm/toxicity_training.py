@@ -34,7 +34,7 @@ NEWTON_STEPS, PRIOR_STRENGTH = 50, 0.5
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, texts_per_label: int = 6_000) -> ToxicityModel:
     """Learn from the `text` of a sample of at most `texts_per_label` documents for each `label`, 1 (toxic) and 0.
 
-    Labels find their documents by doc_id, and copies of a text count once. Null texts and other
+    Labels find their documents by doc_id, and near copies mostly count once. Null texts and other
     labels are passed over. The seed terms stay unless the labels speak against them, so with no
     labels at all the result is the default model.
     """
@@ -42,12 +42,19 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, texts_per_label: in
     usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
     with scratch_scope(spark):
         chosen = F.broadcast(sample_rows(usable, texts_per_label, per="label"))
-        texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label").dropna().distinct()
-        sample = store(texts.repartition(spark.sparkContext.defaultParallelism), "toxicity-sample")
+        texts = docs.select("doc_id", "text").join(chosen, "doc_id").dropna()
+        sample = store(_without_near_copies(texts).repartition(spark.sparkContext.defaultParallelism), "toxicity-sample")
         model = _with_look_alikes(ToxicityModel(_term_weights(sample)), sample)
         return replace(model, coefficients=_coefficients(model, sample))
 
 
+def _without_near_copies(texts: DataFrame) -> DataFrame:
+    """One text for each label and minhash of word triples. Otherwise a much copied text's rare words look telling."""
+    minhash = "array_min(transform(words, (word, n) -> xxhash64(word, get(words, n + 1), get(words, n + 2))))"
+    hashed = texts.withColumn("words", F.split(F.lower("text"), r"\s+")).withColumn("minhash", F.expr(minhash))
+    return hashed.groupBy("label", "minhash").agg(F.min("text").alias("text")).drop("minhash")
+
+
 def _term_weights(sample: DataFrame) -> dict[str, float]:
     """The terms that set toxic texts apart, each weighted by the share of its uses that lie in them."""
 
@@ -87,7 +94,7 @@ def _evidence(toxic_share: float) -> Column:
 def _elected(sample: DataFrame, evidence: dict[str, float]) -> set[str]:
     """The candidates that are among the best explanations of some toxic text.
 
-    All rare words of a toxic text with several near copies look telling, but its real terms outrank them.
+    Some rare words lie only in toxic texts by chance, but the real terms of those texts outrank them.
     """
 
     def strength(term: str) -> tuple[float, bool, int, str]:
