@@ -27,13 +27,14 @@ BASKET_FEATURES = ["log_lines", "slowest_item", "average_item"]
 def predict_dispatch_time(spark: SparkSession, source: Source, cutoff: datetime = CUTOFF) -> DataFrame:
     """The actual and predicted hours from an order's first confirmation to each of its deliveries.
 
-    The model uses the city, courier, weekday, basket size and the basket's items. It fits the
-    logarithm of the hours, so it aims at the median and a few stalled orders do not sway it.
+    The model uses the city, courier, weekday, basket size and the basket's items. It fits a
+    signed logarithm of the hours, so it aims at the median and a few stalled orders do not sway it.
+    Deliveries that precede their confirmation are learned from like any other.
     """
     shop = open_shop(spark, source)
     hours = {"actual_hours": hours_between("confirmed_at", "delivery_time_actual")}
     trips = _trips(shop, confirmed_orders(shop), hours, cutoff)
-    is_example, outcome = F.expr("is_past AND actual_hours > 0"), _log_hours("actual_hours")
+    is_example, outcome = F.col("is_past"), _log_hours("actual_hours")
     history = trips.where(is_example)
     slowness = centred(history, outcome)
 
@@ -42,7 +43,8 @@ def predict_dispatch_time(spark: SparkSession, source: Source, cutoff: datetime
     described = materialize(described, "dispatch-features")
 
     features = [*_circumstance_effects(), *map(F.col, BASKET_FEATURES), F.col("log_lines") ** 2]
-    predicted_hours = F.expm1(fit_linear(described.where(is_example), features, outcome))
+    estimate = fit_linear(described.where(is_example), features, outcome)
+    predicted_hours = F.signum(estimate) * F.expm1(F.abs(estimate))
     return described.where("is_future").select("delivery_id", "actual_hours", predicted_hours.alias("predicted_hours"))
 
 
@@ -60,7 +62,7 @@ def predict_late_delivery(spark: SparkSession, source: Source, cutoff: datetime
         "unlogged": F.isnull("transit_at").cast("double"),
     }
     trips = _trips(shop, orders(shop).join(milestones(shop, IN_TRANSIT), "order_id", "left"), measures, cutoff)
-    history = trips.where("is_past AND road_hours > 0")
+    history = trips.where("is_past AND road_hours IS NOT NULL")
     slowness = centred(history, _log_hours("road_hours"))
     described = materialize(with_group_effects(trips, history, CIRCUMSTANCES, slowness), "lateness-features")
 
@@ -104,4 +106,4 @@ def _circumstance_effects() -> list[Column]:
 
 
 def _log_hours(hours: str) -> Column:
-    return F.log1p(F.greatest(hours, F.lit(0.0)))
+    return F.signum(hours) * F.log1p(F.abs(hours))

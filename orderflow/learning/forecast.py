@@ -3,7 +3,7 @@
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.numbers import repeatable_sum
@@ -12,23 +12,23 @@ from orderflow.sources.shop import Source, open_shop
 
 START = date(2024, 6, 1)
 WEEK = 7
-TREND_WEEKS = 16
-SHARE_HALF_LIFE_DAYS = 28
+HALF_LIFE_DAYS = 28
+FITTING_STEPS = 100
 
 
 def forecast_city_orders(spark: SparkSession, source: Source, start: date = START, days: int = 14) -> DataFrame:
     """The actual and forecast orders of each city on `days` days from `start`, learned from those before it.
 
     Most cities are too small to show a trend or a weekly rhythm of their own. So the whole shop is
-    forecast, and each city gets its share of the orders, in which recent days weigh most.
+    forecast, and each city gets its share of the orders. All days of the history count in both, with
+    a weight that halves every four weeks.
     """
     day = F.datediff(F.to_date("time_placed"), F.lit(start)).alias("day")
     headers = open_shop(spark, source)["placed_order"]
     daily = materialize(headers.groupBy("delivery_city_id", day).count(), "daily-orders")
     history = daily.where("day < 0")
 
-    recency = F.pow(F.lit(2.0), F.col("day") / SHARE_HALF_LIFE_DAYS)
-    recent_orders = repeatable_sum(recency, times=F.col("count"))
+    recent_orders = repeatable_sum(_recency(), times=F.col("count"))
     share = F.coalesce(F.try_divide("recent_orders", history.agg(recent_orders).scalar()), F.lit(0.0))
     return (
         history.groupBy("delivery_city_id")
@@ -45,15 +45,37 @@ def forecast_city_orders(spark: SparkSession, source: Source, start: date = STAR
 
 
 def _shop_forecast(history: DataFrame, days: int) -> list[float]:
-    """All cities' orders on days 0, 1, ...: the linear trend of the last weeks' totals times each weekday's share."""
+    """All cities' orders on days 0, 1, ...: a linear trend over the weeks, times a factor for each weekday.
+
+    The two are fitted in turn by weighted least squares, from five sums per weekday.
+    """
+    moments, orders = np.zeros((WEEK, 3)), np.zeros((WEEK, 2))
+    for weekday, own_moments, own_orders in _weekday_sums(history).collect():
+        moments[weekday], orders[weekday] = own_moments, own_orders
+
+    rhythm = np.ones(WEEK)
+    for _ in range(FITTING_STEPS):
+        (mass, weeks, squares), (total, weekly_total) = rhythm @ moments, orders.sum(axis=0)
+        # A history within one week shows no slope.
+        spread = mass * squares - weeks**2
+        slope = 0.0 if np.isclose(spread, 0) else (mass * weekly_total - weeks * total) / spread
+        level = (total - slope * weeks) / mass
+        expected = moments[:, :2] @ [level, slope]
+        rhythm = np.divide(orders[:, 0], expected, out=np.ones(WEEK), where=expected > 0)
+    return [max(float((level + slope * (day // WEEK)) * rhythm[day % WEEK]), 0.0) for day in range(days)]
+
+
+def _weekday_sums(history: DataFrame) -> DataFrame:
+    """Per weekday, over all days with or without orders: the weighted powers of the week, and those times the orders."""
     first_day = history.agg(F.min("day")).first()[0] or -1
-    weeks = min(-first_day // WEEK, TREND_WEEKS)
-    # One row per day, for at most TREND_WEEKS.
-    totals = dict(history.where(F.col("day") >= -max(weeks, 1) * WEEK).groupBy("day").sum("count").collect())
-    if weeks < 2 or not totals:
-        return [sum(totals.values()) / min(-first_day, WEEK)] * days
-
-    calendar = np.array([totals.get(day, 0) for day in range(-weeks * WEEK, 0)]).reshape(weeks, WEEK)
-    trend = np.polynomial.Polynomial.fit(np.arange(-weeks, 0), calendar.sum(axis=1), deg=1)
-    rhythm = calendar.sum(axis=0) / calendar.sum()
-    return [max(float(trend(day // WEEK) * rhythm[day % WEEK]), 0.0) for day in range(days)]
+    empty_days = history.sparkSession.range(first_day, 0).selectExpr("id AS day", "0L AS count")
+    calendar = empty_days.union(history.select("day", "count")).groupBy("day").agg(F.sum("count").alias("count"))
+    powers = [_recency() * F.floor(F.col("day") / WEEK) ** power for power in range(3)]
+    return calendar.groupBy(F.pmod("day", F.lit(WEEK))).agg(
+        F.array([repeatable_sum(power) for power in powers]),
+        F.array([repeatable_sum(power, times=F.col("count")) for power in powers[:2]]),
+    )
+
+
+def _recency() -> Column:
+    return F.pow(F.lit(2.0), F.col("day") / HALF_LIFE_DAYS)

@@ -30,9 +30,11 @@ PLACES_PER_BLOCK = 1_000
 def recommend_items(spark: SparkSession, source: Source, cutoff: datetime = CUTOFF, k: int = 10) -> DataFrame:
     """For each customer with a purchase before `cutoff`, the `k` best items that others, but not they, had bought.
 
-    An item's score is the share of customers who buy it, plus the pull of the association rules
-    that lead to it from the customer's own purchases. The best `k` are exact: an item that no rule
-    leads to can only be among them if it is one of the `k` most popular that the customer lacks.
+    An item's score starts from the share of customers who buy it. That is divided by the share of all
+    purchases that are of items the customer lacks: who owns the best sellers is likelier to turn to
+    the rest. To this comes the pull of the association rules that lead to the item from the customer's
+    own purchases. The best `k` are exact: an item that no rule leads to can only be among them if it
+    is one of the `k` most popular that the customer lacks.
     """
     shop = open_shop(spark, source)
     earlier = orders(shop).where(F.col("time_placed") < moment(cutoff))
@@ -41,20 +43,23 @@ def recommend_items(spark: SparkSession, source: Source, cutoff: datetime = CUTO
     (purchases, chart, customers), rules = run_together(spark, lambda: _tally(lines), lambda: _association_rules(lines))
 
     candidates = _candidates(purchases, chart, customers, rules, k)
-    score = F.col("buyers") / customers.agg(F.count("*")).scalar() + F.col("pull") / PULL_UNIT / F.sqrt("owned")
+    popularity = F.col("buyers") / customers.agg(F.count("*")).scalar()
+    lacking_share = 1 - F.col("buyers_of_owned") / customers.agg(F.sum("owned")).scalar()
+    score = popularity / lacking_share + F.col("pull") / PULL_UNIT / F.sqrt("owned")
     scored = skew_join(skew_join(candidates, chart, "item_id"), customers, "customer_id").withColumn("score", score)
     best = top_per_group(scored, "customer_id", highest_first("score", "item_id"), k, "item_rank")
     return best.select("customer_id", "item_rank", "item_id", "score")
 
 
 def _tally(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The distinct purchases, the chart of items by their buyers, and the number of items owned per customer."""
+    """The distinct purchases, the chart of items by their buyers, and per customer the items owned and their buyers."""
     purchases = materialize(lines.select("customer_id", "item_id").distinct(), "purchases")
     buyers = purchases.groupBy("item_id").agg(F.count("*").alias("buyers"))
+    holdings = F.count("*").alias("owned"), F.sum("buyers").alias("buyers_of_owned")
     chart, customers = run_together(
         lines.sparkSession,
         lambda: number_rows(buyers, highest_first("buyers", "item_id"), "place"),
-        lambda: materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("owned")), "buyers"),
+        lambda: materialize(skew_join(purchases, buyers, "item_id").groupBy("customer_id").agg(*holdings), "buyers"),
     )
     return purchases, chart, customers
 

@@ -124,20 +124,24 @@ def test_recommendations_have_the_best_scores_of_all_items(spark, request, shop_
         if count >= 5 and confidence >= 0.05 and confidence * len(baskets) / support[other] >= 3:
             rules[other][item] = confidence
 
-    def score(candidate, items):
-        pull = sum(rules[candidate].get(item, 0) for item in items)
-        return buyers[candidate] / len(owned) + pull / math.sqrt(len(items))
+    lacking = {customer: 1 - sum(map(buyers.get, items)) / buyers.total() for customer, items in owned.items()}
+
+    def score(candidate, customer):
+        pull = sum(rules[candidate].get(item, 0) for item in owned[customer])
+        return buyers[candidate] / len(owned) / lacking[customer] + pull / math.sqrt(len(owned[customer]))
 
     found = defaultdict(list)
     for row in dicts(recommend_items(spark, shop)):
-        found[row["customer_id"]].append(score(row["item_id"], owned[row["customer_id"]]))
+        found[row["customer_id"]].append(score(row["item_id"], row["customer_id"]))
+        assert row["score"] == pytest.approx(found[row["customer_id"]][-1], abs=1e-4)
+        assert row["score"] > buyers[row["item_id"]] / len(owned)
     for customer, items in owned.items():
-        best = sorted(score(candidate, items) for candidate in buyers.keys() - items)[-10:]
+        best = sorted(score(candidate, customer) for candidate in buyers.keys() - items)[-10:]
         assert sorted(found[customer]) == pytest.approx(best, abs=1e-4)
 
 
-def test_a_slow_city_is_learned_and_an_unseen_one_gets_the_average(spark, tmp_path):
-    hours_by_city = {1: 10, 2: 40, 3: 1}
+def shop_of_three_cities(folder, hours_by_city):
+    """Cities 1 and 2 have a past; after the cut-off come orders for cities 1, 3 and 2."""
     trips = [(datetime(2024, 4, 1), city) for city in (1, 2) * 200]
     trips += [(datetime(2024, 5, 6), city) for city in (1, 3, 2)]
     tables = {"status_catalog": CATALOG, "placed_order": [], "order_status": [], "delivery": []}
@@ -147,8 +151,16 @@ def test_a_slow_city_is_learned_and_an_unseen_one_gets_the_average(spark, tmp_pa
         tables["placed_order"].append({"time_placed": time, "delivery_city_id": city})
         tables["order_status"] += [link | {"status_catalog_id": status, "status_time": time} for status in (2, 3)]
         tables["delivery"].append(link | {"delivery_time_planned": planned, "delivery_time_actual": actual})
-    shop = write_export(tmp_path, tables)
+    return write_export(folder, tables)
+
+
+def test_deliveries_that_precede_their_confirmation_are_learned_from(spark, tmp_path):
+    predicted = tuples(predict_dispatch_time(spark, shop_of_three_cities(tmp_path, {1: -10, 2: 10, 3: 1})))
+    assert [row[-1] for row in predicted] == pytest.approx([-10, 0, 10], abs=0.2)
+
 
+def test_a_slow_city_is_learned_and_an_unseen_one_gets_the_average(spark, tmp_path):
+    shop = shop_of_three_cities(tmp_path, {1: 10, 2: 40, 3: 1})
     assert [row[-1] for row in tuples(predict_dispatch_time(spark, shop))] == pytest.approx([10, 20, 40], rel=0.02)
     fast, unseen, slow = (row[-1] for row in tuples(predict_late_delivery(spark, shop)))
     assert fast < 0.05 and unseen == pytest.approx(0.5) and slow > 0.95
@@ -165,6 +177,17 @@ def test_the_forecast_continues_a_trend_and_a_weekly_rhythm(spark, tmp_path):
     assert [row[-1] for row in forecast] == pytest.approx(expected)
 
 
+def test_the_forecast_learns_from_the_whole_history_however_long_or_short(spark, tmp_path):
+    def forecast(*ages):
+        orders = [{"time_placed": datetime(2024, 6, 1) - timedelta(days=age)} for age in ages]
+        return [row[-1] for row in tuples(forecast_city_orders(spark, write_export(tmp_path, {"placed_order": orders})))]
+
+    every_day = range(1, 280)
+    assert forecast(*every_day) == pytest.approx([1] * 14)
+    assert forecast(*every_day, 250) != pytest.approx([1] * 14)
+    assert forecast(1, 1) == pytest.approx([2] * 14)
+
+
 def test_dispatch_predictions_beat_the_median(spark, large_shop):
     is_past = "greatest(time_placed, delivery_time_actual) < '2024-05-01'"
     median = query(large_shop, f"SELECT median(actual_hours) FROM ({TRIPS}) WHERE {is_past}")[0][0].as_py()
