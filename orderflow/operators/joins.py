@@ -1,6 +1,8 @@
 """Joins, unions and repartitioning that the jobs share."""
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from orderflow.sources.scratch import materialize
 # A million bigint keys make a hash table of a few dozen megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 ROWS_PER_SALT = 2_000_000
+ROWS_PER_TILE = 1_000_000
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -37,14 +40,49 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     """
     if how not in SALTABLE_JOINS:
         raise ValueError(f"A salted join is one of {', '.join(SALTABLE_JOINS)}, not {how}")
+    shares, copied = salt(left, key)
+    return shares.join(copied(right), [key, "_salt"], how).drop("_salt")
+
+
+def salt(left: DataFrame, key: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The two halves of a `salted_join`: `left` with its _salt, and a function that copies rows to their key's salts."""
     hot_keys = F.broadcast(_hot_keys(left, key))
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
+    def salted(value: str, rows: DataFrame) -> DataFrame:
         marked = rows.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left").fillna(1, "_salts")
-        return marked.select(*rows.columns, F.expr(salt).alias("_salt"))
+        return marked.select(*rows.columns, F.expr(value).alias("_salt"))
+
+    return salted("spark_partition_id() % _salts", left), partial(salted, "explode(sequence(0, _salts - 1))")
 
-    shares, copies = salted(left, "spark_partition_id() % _salts"), salted(right, "explode(sequence(0, _salts - 1))")
-    return shares.join(copies, [key, "_salt"], how).drop("_salt")
+
+def tiled_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
+    """The inner join of tables in several of which one value of `key` may have many rows.
+
+    Spark sizes tasks by what they read, so it would leave the product of such rows to one task. Here
+    a key whose product exceeds `ROWS_PER_TILE` has each side cut into strips, and every combination
+    of strips is a tile that any task may take. Rows find their strip by a hash of all their columns,
+    so each side should have an id.
+    """
+    strips = [f"_strip_{number}" for number in range(len(sides))]
+    marks = union_all(side.select(key, F.lit(1).alias(strip)) for side, strip in zip(sides, strips))
+    sizes = marks.groupBy(key).agg(*[F.count(strip).cast("double").alias(strip) for strip in strips])
+    strip_counts = {strip: F.ceil(F.col(strip) / ROWS_PER_TILE ** (1 / len(sides))) for strip in strips}
+    crowded = sizes.where(math.prod(map(F.col, strips)) > ROWS_PER_TILE).withColumns(strip_counts)
+    crowded = materialize(crowded, "crowded-keys")
+    if crowded.isEmpty():
+        return reduce(partial(skew_join, key=key), sides)
+
+    def in_tiles(side: DataFrame, own: str) -> DataFrame:
+        rows = skew_join(side, crowded, key).withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+        for strip in strips:
+            if strip != own:
+                copies = F.explode(F.sequence(F.lit(0), F.col(strip) - 1))
+                rows = spread(rows, *rows.columns).withColumn(strip, copies)
+        return spread(rows, key, *strips).hint("merge")
+
+    tiles = reduce(lambda left, right: left.join(right, [key, *strips]), map(in_tiles, sides, strips))
+    others = reduce(partial(skew_join, key=key), [skew_join(side, crowded, key, "left_anti") for side in sides])
+    return others.unionByName(tiles.drop(*strips))
 
 
 def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:

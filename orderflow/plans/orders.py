@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.baskets import Baskets
-from orderflow.operators.joins import key_filter, skew_join
+from orderflow.operators.joins import key_filter, skew_join, tiled_join
 from orderflow.plans.events import milestones, status_events
 from orderflow.schema import CONFIRMED
 from orderflow.sources.shop import Shop, with_tables
@@ -87,8 +87,7 @@ def customer_spend(spend: DataFrame) -> DataFrame:
 def box_contents(shipments: DataFrame, shop: Shop) -> DataFrame:
     """One row per shipment (a row with an order_id) of an existing order, delivery of that order and line of it."""
     shipments = skew_join(shipments, orders(shop).select("order_id"), "order_id")
-    loads = skew_join(deliveries(shop).select("order_id", "delivery_id"), shipments, "order_id")
-    return skew_join(order_lines(shop), loads, "order_id")
+    return tiled_join([deliveries(shop).select("order_id", "delivery_id"), shipments, order_lines(shop)], "order_id")
 
 
 def order_overview(shop: Shop) -> DataFrame:

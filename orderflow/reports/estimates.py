@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.times import epoch_micros, month_start
-from orderflow.operators.quantiles import ACCURACY, gap_quantiles
+from orderflow.functions.times import micros_between, month_start
+from orderflow.operators.joins import skew_join, tiled_join
 from orderflow.plans.events import status_events
 from orderflow.plans.orders import TOTAL, confirmed_orders, deliveries, order_totals, orders
 from orderflow.schema import CONFIRMED
@@ -14,6 +14,8 @@ from orderflow.sources.shop import Source, open_shop
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_BITS = 14
+# Spark's quantile sketch is off by at most 1 / ACCURACY of a group in rank.
+ACCURACY = 10_000
 DISPATCH_QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 # Tracking this many times as many items as can be heavy keeps every count within a tenth of the threshold.
 TRACKING_FACTOR = 30
@@ -41,21 +43,20 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
 def approx_dispatch_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's median, 90th and 99th percentile of the time from confirmation to actual delivery.
 
-    Every confirmation of an order counts with every finished delivery of it. Where those
-    deliveries are very many, the two sides' summaries are paired instead of their rows. The count
-    stays exact, and each estimate is a real duration within 0.4% of its rank.
+    Every confirmation of an order counts with every finished delivery of it, and all these pairs go
+    into their city's sketch. The count is exact, and each estimate is a real duration within 0.01% of
+    its rank.
     """
     shop = open_shop(spark, source)
-    confirmations = status_events(shop, CONFIRMED)
-    arrivals = deliveries(shop).where("delivery_time_actual IS NOT NULL")
-    per_city = gap_quantiles(
-        confirmations.select("order_id", epoch_micros("status_time")).toDF("key", "start"),
-        arrivals.select("order_id", epoch_micros("delivery_time_actual")).toDF("key", "end"),
-        orders(shop).select("order_id", "delivery_city_id").toDF("key", "group"),
-        list(DISPATCH_QUANTILES.values()),
-    )
+    confirmations = status_events(shop, CONFIRMED).select("order_id", "event_id", "status_time")
+    arrivals = deliveries(shop).select("order_id", "delivery_id", "delivery_time_actual").dropna()
+    arrivals = skew_join(arrivals, orders(shop).selectExpr("order_id", "delivery_city_id AS city_id"), "order_id")
+    duration = micros_between("status_time", "delivery_time_actual")
+    quantiles = F.percentile_approx(duration, list(DISPATCH_QUANTILES.values()), ACCURACY)
     return (
-        per_city.toDF("city_id", "finished_count", "quantiles")
+        tiled_join([confirmations, arrivals], "order_id")
+        .groupBy("city_id")
+        .agg(F.count("*").alias("finished_count"), quantiles.alias("quantiles"))
         .join(shop["city"].selectExpr("id AS city_id"), "city_id")
         .withColumns({name: F.get("quantiles", index) for index, name in enumerate(DISPATCH_QUANTILES)})
         .drop("quantiles")

@@ -12,8 +12,9 @@ from orderflow.reports.estimates import (
     approx_heavy_items,
     approx_top_order_cutoff,
 )
-from orderflow.schema import CONFIRMED
-from tests.support import START, dicts, query, write_export
+from orderflow.schema import CONFIRMED, DELIVERY
+from orderflow.sources.shop import open_shop, with_tables
+from tests.support import START, arrow_table, bag, dicts, query, write_export
 
 CONFIRMATIONS = """(
     SELECT placed_order_id, status_time FROM order_status
@@ -95,6 +96,13 @@ def test_dispatch_quantiles_of_a_crowded_order(spark, tmp_path, confirmations, a
         assert rank / row["finished_count"] == pytest.approx(quantile, abs=0.004)
 
 
+def test_deliveries_of_a_missing_order_change_no_quantile(spark, medium_shop):
+    shop = open_shop(spark, medium_shop)
+    strays = arrow_table("delivery", [{"placed_order_id": -1, "delivery_time_actual": START}] * 501)
+    with_strays = with_tables(shop, delivery=shop["delivery"].union(spark.createDataFrame(strays, DELIVERY.schema)))
+    assert bag(approx_dispatch_quantiles(spark, with_strays)) == bag(approx_dispatch_quantiles(spark, shop))
+
+
 def test_top_order_cutoff(spark, shop):
     statement = f"""
         SELECT CAST(date_trunc('month', time_placed) AS DATE), list(total ORDER BY total)

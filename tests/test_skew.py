@@ -1,12 +1,13 @@
 """A join spreads its hot key over tasks in every kind of session, and returns what a plain join does."""
 
+from functools import reduce
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators import joins
-from orderflow.operators.joins import SALTABLE_JOINS, salted_join, skew_join
+from orderflow.operators.joins import SALTABLE_JOINS, salted_join, skew_join, tiled_join
 from orderflow.session import session_settings, splits_skewed_joins
 from tests.support import bag
 
@@ -46,6 +47,21 @@ def test_a_salted_join_equals_a_plain_join(spark, like_a_cluster, monkeypatch, k
     assert bag(salted.select(F.to_json(F.struct("*")))) == bag(plain.select(F.to_json(F.struct("*"))))
 
 
+@pytest.mark.parametrize("sizes", [(30_000, 20), (1_000, 600), (100, 2, 3_000)], ids=str)
+def test_no_task_makes_the_whole_product_of_a_key(spark, monkeypatch, sizes):
+    monkeypatch.setattr(joins, "ROWS_PER_TILE", 1_000)
+    sides = [
+        spark.range(size + 50).selectExpr(f"IF(id < {size}, -1, id % 20) AS key", f"id AS id_{number}")
+        for number, size in enumerate(sizes)
+    ]
+    tiled, plain = tiled_join(sides, "key"), reduce(lambda left, right: left.join(right, "key"), sides)
+    totals = F.count("*").alias("rows"), F.sum(F.hash(*plain.columns)).alias("checksum")
+    tasks = tiled.groupBy(F.spark_partition_id()).agg(*totals).collect()
+    rows, checksum = plain.agg(*totals).first()
+    assert (sum(task.rows for task in tasks), sum(task.checksum for task in tasks)) == (rows, checksum)
+    assert max(task.rows for task in tasks) < rows / 5
+
+
 def test_joins_that_keep_unmatched_right_rows_cannot_be_salted(spark):
     with pytest.raises(ValueError, match="not full"):
         salted_join(spark.range(1), spark.range(1), "id", "full")
