@@ -40,6 +40,7 @@ class StoredTable:
     parts: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    partitioned_by: list[str] = field(default_factory=list)
 
 
 class Database(Mapping[str, DataFrame]):
@@ -66,7 +67,9 @@ class Database(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         stored = self._tables[name]
-        rows = self._read(StructType.fromJson(stored.schema), *stored.parts)
+        # Spark finds partition folders below only one root at a time.
+        scans = [[part] for part in stored.parts] if stored.partitioned_by and stored.parts else [stored.parts]
+        rows = reduce(DataFrame.union, [self._read(StructType.fromJson(stored.schema), *parts) for parts in scans])
         return self._with_changes(rows, stored) if stored.changes else rows
 
     def __contains__(self, name: object) -> bool:
@@ -84,9 +87,9 @@ class Database(Mapping[str, DataFrame]):
         parts = [path for path in stored.parts if path.startswith(f"{name}/{version}-")]
         return self._read(StructType.fromJson(stored.schema), *parts)
 
-    def recreate(self, name: str, schema: StructType) -> None:
-        """Drop the table, if there is one, and create it empty."""
-        self._tables[name] = StoredTable(schema.jsonValue())
+    def recreate(self, name: str, schema: StructType, partitioned_by: Sequence[str] = ()) -> None:
+        """Drop the table, if there is one, and create it empty. Its last columns may give appended rows their folders."""
+        self._tables[name] = StoredTable(schema.jsonValue(), partitioned_by=list(partitioned_by))
 
     def drop(self, name: str) -> None:
         """Drop the table, if there is one."""
@@ -110,7 +113,7 @@ class Database(Mapping[str, DataFrame]):
         if self._matching_table(name, rows).changes:
             # Earlier changes must not apply to the new rows.
             self.replace(name, self[name])
-        path = self._write(name, rows)
+        path = self._write(name, rows, self._tables[name].partitioned_by)
         self._tables[name].parts.append(path)
         return self._read(rows.schema, path)
 
@@ -122,7 +125,7 @@ class Database(Mapping[str, DataFrame]):
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete: Column | None = None) -> None:
         """Insert `rows`, one per non-null key, in place of any with that key. Where `delete` holds, only remove those.
 
-        Only the changes are written. The table is rewritten once `MAX_CHANGE_SETS` have gathered.
+        Only the changes are written. The table is rewritten, sorted by key, once `MAX_CHANGE_SETS` have gathered.
         """
         stored = self._matching_table(name, rows)
         delete = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
@@ -132,7 +135,7 @@ class Database(Mapping[str, DataFrame]):
         stored.key = list(key)
         stored.changes.append(self._write(name, rows.withColumn(DELETED, delete)))
         if len(stored.changes) >= MAX_CHANGE_SETS:
-            self.replace(name, self[name])
+            self.replace(name, self[name].orderBy(*key))
 
     def publish(self) -> None:
         """Make all writes so far visible. Raises `FileExistsError` if another writer has published meanwhile."""
@@ -167,10 +170,10 @@ class Database(Mapping[str, DataFrame]):
         untouched = rows.join(changes, stored.key, "left_anti").select(rows.columns)
         return untouched.unionByName(newest.where(~F.col(DELETED)).drop(DELETED))
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, partitioned_by: Sequence[str] = ()) -> str:
         path = f"{name}/{self.next_version}-{uuid.uuid4().hex}"
         log.info("Writing table %s of %s", name, self.folder)
-        rows.write.parquet(f"{self.folder}/{path}")
+        rows.write.partitionBy(*partitioned_by).parquet(f"{self.folder}/{path}")
         return path
 
     def _read(self, schema: StructType, *paths: str) -> DataFrame:

@@ -45,7 +45,7 @@ def stream_slowest_cities(spark: SparkSession, source: str, target: str | None =
     """Keep the `k` cities with the longest mean dispatch time, from the streams of confirmations and deliveries.
 
     Every confirmation pairs with every delivery of its order, whichever arrives first. Instead of
-    both streams' rows, five sums per order are kept, from which the pairs' totals follow.
+    both streams' rows, one row of five sums per order is kept, from which the pairs' totals follow.
     """
     shop = Export(spark, source)
     streams = streaming_shop(shop, "order_status", "delivery")
@@ -77,16 +77,16 @@ def _add_to_city_totals(database: Database, shop: Shop, batch: DataFrame) -> Dat
     sums = union_all(
         [confirmation_sums(batch.where("status_time IS NOT NULL")), delivery_sums(batch.where("status_time IS NULL"))]
     )
-    version = F.lit(database.next_version)
-    database.append(ORDER_SUMS, sums.select("order_id", *SUMS, version.alias("added_in")).fillna(0))
+    added = sums.select("order_id", *SUMS).fillna(0)
+    stored = database[ORDER_SUMS] if ORDER_SUMS in database else added.limit(0)
+    earlier = restrict(stored, "order_id").join(batch.select("order_id").distinct(), "order_id", "left_semi")
+    signed = [added.withColumn("sign", F.lit(1)), earlier.withColumn("sign", F.explode(F.lit([1, -1])))]
+    both = union_all(signed).groupBy("order_id", "sign").agg(*[F.sum(name).alias(name) for name in SUMS])
+    both = materialize(both, "order-sums")
+    database.upsert(ORDER_SUMS, both.where("sign = 1").drop("sign").orderBy("order_id"), ["order_id"])
 
-    signs = F.when(F.col("added_in") == version, F.lit([1])).otherwise(F.lit([1, -1]))
     changes = (
-        restrict(database[ORDER_SUMS], "order_id")
-        .withColumn("sign", F.explode(signs))
-        .groupBy("order_id", "sign")
-        .agg(*[F.sum(name).alias(name) for name in SUMS])
-        .join(restrict(orders(shop), "order_id"), "order_id")
+        both.join(restrict(orders(shop), "order_id"), "order_id")
         .withColumns({name: total * F.col("sign") for name, total in pair_totals().items()})
         .selectExpr("delivery_city_id AS city_id", *pair_totals())
     )

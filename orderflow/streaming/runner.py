@@ -2,13 +2,13 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.sources.database import Database
+from orderflow.session import session_settings
+from orderflow.sources.database import Database, is_database
 from orderflow.sources.scratch import materialize, scratch_scope
 from orderflow.sources.shop import Export, Shop, with_tables
 
@@ -31,6 +31,8 @@ _one_start_at_a_time = threading.Lock()
 
 def streaming_shop(export: Export, *streams: str) -> Shop:
     """The export's tables, of which `streams` are read as streams while the others stand still."""
+    if is_database(export.spark, export.folder):
+        raise ValueError(f"{export.folder} is a database; a stream reads an export folder, to which files are only added")
     return with_tables(export, **{name: export.stream(name, BYTES_PER_BATCH) for name in streams})
 
 
@@ -86,23 +88,13 @@ def _drain(stream: DataFrame, target: str | None, name: str, write_batch: BatchW
         database.publish()
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update").trigger(availableNow=True)
-    with _one_start_at_a_time, _state_on_disk(spark):
-        query = writer.start(checkpointLocation=at_start.stream_folder(name))
+    with _one_start_at_a_time:
+        left_open = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        # A stream copies the session's settings when it starts.
+        with session_settings(spark, left_open):
+            query = writer.start(checkpointLocation=at_start.stream_folder(name))
     query.awaitTermination()
     if mark not in Database(spark, folder).marks:
         # No file has arrived yet; an empty batch creates the tables.
         on_batch(spark.createDataFrame([], stream.schema), -1)
     return Database(spark, folder)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those `STATE_SETTINGS` that the session leaves open. A stream copies its settings when it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

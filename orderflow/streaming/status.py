@@ -9,7 +9,7 @@ from orderflow.defaults import NOW
 from orderflow.functions.times import hour_start, moment
 from orderflow.plans.events import milestones, status_events
 from orderflow.schema import CONFIRMED, DELIVERED
-from orderflow.sources.database import Database
+from orderflow.sources.database import Database, publish_table
 from orderflow.sources.shop import Export
 from orderflow.streaming.runner import run_stream, streaming_shop, upsert_stream
 
@@ -17,6 +17,7 @@ CURRENT_STATUS = "current_status"
 HOURLY_COUNTS = "hourly_status_counts"
 BLOCK_COUNTS = "hourly_status_block_counts"
 OVERDUE_ORDERS = "overdue_orders"
+UNMET_DEADLINES = "unmet_deadlines"
 
 ORDER_BLOCK_BITS = 12
 
@@ -67,8 +68,9 @@ def stream_overdue_orders(
 ) -> DataFrame:
     """Keep an alert for every order not delivered within `allowance` of its first confirmation.
 
-    Late events correct or withdraw alerts. The stored table also holds the undelivered orders whose
-    deadline is still to come, so that a later `now` raises their alerts without any new event.
+    Late events correct or withdraw alerts. The stream keeps the deadlines that no delivery has met,
+    past or still to come, in a table of their own. Every run ends by storing those before `now` as the
+    alerts, so a later `now` raises alerts without any new event.
     """
     progress = milestones(streaming_shop(Export(spark, source), "order_status"), CONFIRMED, DELIVERED)
     deadlines = progress.dropna(subset="confirmed_at").select(
@@ -78,5 +80,6 @@ def stream_overdue_orders(
         "delivered_at",
     )
     on_time = F.expr("delivered_at <= deadline")
-    watched = upsert_stream(deadlines, target, OVERDUE_ORDERS, ["placed_order_id"], delete=on_time)
-    return watched.where(F.col("deadline") < moment(now))
+    folder = Database(spark, target).folder
+    unmet = upsert_stream(deadlines, folder, UNMET_DEADLINES, ["placed_order_id"], delete=on_time)
+    return publish_table(unmet.where(F.col("deadline") < moment(now)), folder, OVERDUE_ORDERS)

@@ -1,12 +1,15 @@
 """Streams give the batch answer whatever the batches, their order and the restarts between them."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderflow.sources.database import Database
+from orderflow.sources import database as database_module
+from orderflow.sources.database import Database, publish_table
+from orderflow.sources.shop import register_views
 from orderflow.streaming import runner
 from orderflow.streaming.leaders import stream_slowest_cities, stream_top_customers
 from orderflow.streaming.status import stream_current_status, stream_hourly_status_counts, stream_overdue_orders
@@ -23,6 +26,19 @@ STREAMS = {
     stream_pack_boxes: ["order_status"],
     stream_intake_validation: ["order_intake"],
 }
+# What readers of the target see.
+STORED_RESULTS = {
+    stream_current_status: "TABLE current_status",
+    stream_hourly_status_counts: "TABLE hourly_status_counts",
+    stream_overdue_orders: "TABLE overdue_orders",
+    stream_top_customers: "TABLE top_spenders",
+    stream_slowest_cities: "TABLE slow_cities",
+    stream_pack_boxes: "TABLE issued_boxes",
+    stream_intake_validation: """
+        SELECT order_ref, line_id, received_at, 'accepted' AS verdict FROM accepted_intake_rows
+        UNION ALL SELECT order_ref, line_id, received_at, verdict FROM refused_intake_rows
+    """,
+}
 
 
 def deliver(folder, name, rows):
@@ -69,6 +85,8 @@ def test_shuffled_batches_and_crashes_change_nothing(spark, tmp_path, monkeypatc
     run_until_crash(after_publishing=False)
     deliver_part(2)
     assert_matches_definition(job.__name__, job(spark, source, target), source)
+    register_views(Database(spark, target))
+    assert_matches_definition(job.__name__, spark.sql(STORED_RESULTS[job]), source)
 
 
 def test_alerts_are_raised_by_time_corrected_and_withdrawn(spark, tmp_path):
@@ -79,6 +97,7 @@ def test_alerts_are_raised_by_time_corrected_and_withdrawn(spark, tmp_path):
             event = {"status_catalog_id": status_id, "status_time": START.replace(day=day)}
             deliver(source, "order_status", arrow_table("order_status", [event]))
         alerts = stream_overdue_orders(spark, source, tmp_path / "target", now=START.replace(day=today))
+        assert bag(Database(spark, tmp_path / "target")["overdue_orders"]) == bag(alerts)
         return list(bag(alerts.selectExpr("day(deadline)", "day(delivered_at)")))
 
     assert alerts_after(2, day=1, today=6) == []
@@ -94,3 +113,25 @@ def test_a_stream_starts_over_in_an_emptied_database(spark, awkward_shop, tmp_pa
     database.publish()
     rebuilt = stream_current_status(spark, awkward_shop, tmp_path)
     assert_matches_definition("stream_current_status", rebuilt, awkward_shop)
+
+
+def test_the_sums_per_order_stay_merged_however_many_batches_come(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr(database_module, "MAX_CHANGE_SETS", 3)
+    tables, streams = awkward_tables(), STREAMS[stream_slowest_cities]
+    source = start_export(tmp_path / "source", tables, streams)
+    for name in streams:
+        for part in range(8):
+            deliver(source, name, arrow_table(name, tables[name])[part::8])
+    assert_matches_definition("stream_slowest_cities", stream_slowest_cities(spark, source, tmp_path / "target"), source)
+
+    database = Database(spark, tmp_path / "target")
+    sums = database["order_dispatch_sums"]
+    assert database.version == 8 and len({Path(path).parent for path in sums.inputFiles()}) <= 3
+    assert set(bag(sums.select("order_id")).values()) == {1}
+
+
+def test_a_database_cannot_be_streamed(spark, tmp_path):
+    publish_table(spark.range(1), tmp_path, "order_status")
+    with pytest.raises(ValueError, match="is a database"):
+        stream_current_status(spark, tmp_path)
