@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.operators.joins import skew_join
-from orderflow.sources.scratch import materialize
+from orderflow.operators.joins import salt, skew_join
+from orderflow.sources.scratch import materialize, materialize_bucketed
 
 BULK_SIZE = 512
 
@@ -65,16 +65,24 @@ def weighted_degrees(baskets: Baskets) -> DataFrame:
     return rows.groupBy("item").agg(F.sum(F.col("size") - 1).cast("double").alias("degree"))
 
 
-def neighbour_sums(baskets: Baskets, values: DataFrame) -> DataFrame:
-    """Per item: the `total` value of the other items in each of its baskets.
+class PairCountMatrix:
+    """The matrix of how many baskets two items share, for multiplying by many vectors. It is never built.
 
-    `values` has a value for each item. This is the product with the matrix of pair counts, but it
-    only sums per basket and then per item.
+    The members of ordinary baskets are stored in buckets by item, with popular items salted. A vector
+    is joined to them where they lie, so a product shuffles them just once, by basket.
     """
-    rows = skew_join(baskets.ordinary_members(), values, "item")
-    rows = rows.withColumn("in_basket", F.sum("value").over(Window.partitionBy("basket")))
-    if baskets.bulk is not None:
-        bulk = skew_join(baskets.bulk.drop("size"), values, "item")
-        sums = bulk.groupBy("basket").agg(F.sum("value").alias("in_basket"))
-        rows = rows.unionByName(skew_join(bulk, sums, "basket"))
-    return rows.groupBy("item").agg(F.sum(F.col("in_basket") - F.col("value")).alias("total"))
+
+    def __init__(self, baskets: Baskets):
+        salted, self._copied_to_salts = salt(baskets.ordinary_members(), "item")
+        self.members = materialize_bucketed(salted, "basket-members", "item", "_salt")
+        self._bulk = baskets.bulk
+
+    def times(self, values: DataFrame) -> DataFrame:
+        """Per item: the `total` value of the other items in each of its baskets. `values` has a value for each item."""
+        rows = self.members.join(self._copied_to_salts(values), ["item", "_salt"]).drop("_salt")
+        rows = rows.withColumn("in_basket", F.sum("value").over(Window.partitionBy("basket")))
+        if self._bulk is not None:
+            bulk = skew_join(self._bulk.drop("size"), values, "item")
+            sums = bulk.groupBy("basket").agg(F.sum("value").alias("in_basket"))
+            rows = rows.unionByName(skew_join(bulk, sums, "basket"))
+        return rows.groupBy("item").agg(F.sum(F.col("in_basket") - F.col("value")).alias("total"))

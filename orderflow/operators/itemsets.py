@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.baskets import Baskets
 from orderflow.operators.joins import skew_join, union_all
-from orderflow.sources.scratch import materialize
+from orderflow.sources.scratch import materialize, release
 
 
 def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
@@ -26,13 +26,15 @@ def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
     projected = projected.selectExpr("CAST(array() AS array<bigint>) AS items", "rest", "1L AS count")
 
     found = [singles.selectExpr("array(item) AS items", "count")]
-    total = F.sum("count").alias("count")
+    total, stored = F.sum("count").alias("count"), []
     while True:
-        merged = projected.where("size(rest) > 1").groupBy("items", "rest").agg(total)
-        extended = _extended(materialize(merged, "projected-baskets"))
+        merged = materialize(projected.where("size(rest) > 1").groupBy("items", "rest").agg(total), "projected-baskets")
+        release(*stored)
+        extended, stored = _extended(merged), [merged]
         counts = extended.withColumn("item", F.explode("rest")).groupBy("items", "item").agg(total)
         frequent = materialize(counts.where(F.col("count") >= min_count), "frequent-sets")
         if frequent.isEmpty():
+            release(merged, frequent)
             return union_all(found)
         found.append(frequent.selectExpr("array_append(items, item) AS items", "count"))
         useful = frequent.groupBy("items").agg(F.collect_list("item").alias("useful"))

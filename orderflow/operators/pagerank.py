@@ -11,8 +11,8 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderflow.operators.baskets import Baskets, neighbour_sums, weighted_degrees
-from orderflow.sources.scratch import materialize
+from orderflow.operators.baskets import Baskets, PairCountMatrix, weighted_degrees
+from orderflow.sources.scratch import materialize, release
 
 MAX_STEPS = 500
 
@@ -34,21 +34,24 @@ def _solve(items: DataFrame, baskets: Baskets, damping: float, tolerance: float)
     mean_degree = items.agg(F.avg("degree")).first()[0] or 1.0
     residual = 1 - F.col("degree") / mean_degree
     start = {"y": F.lit(1 / (1 - damping) / mean_degree), "residual": residual, "direction": residual / F.col("degree")}
-    state = items.withColumns(start)
+    state, matrix, stored = items.withColumns(start), PairCountMatrix(baskets), []
     for step in range(MAX_STEPS):
         error = state.agg(F.max(F.abs("residual"))).first()[0] or 0.0
         log.info("PageRank is within %.1e after %d steps", error, step)
         if error <= tolerance:
+            release(matrix.members)
             return state
-        state = _conjugate_gradient_step(state, baskets, damping)
+        state, table = _conjugate_gradient_step(state, matrix, damping)
+        release(*stored)
+        stored = [table]
     raise RuntimeError(f"PageRank is not within {tolerance} after {MAX_STEPS} steps")
 
 
-def _conjugate_gradient_step(state: DataFrame, baskets: Baskets, damping: float) -> DataFrame:
-    """One step, preconditioned by the degrees. Its inner products are observed while its table is written."""
+def _conjugate_gradient_step(state: DataFrame, matrix: PairCountMatrix, damping: float) -> tuple[DataFrame, DataFrame]:
+    """The next state, preconditioned by the degrees, and the table it reads. Inner products are observed in writing."""
     products = Observation()
     stepped = materialize(
-        state.join(neighbour_sums(baskets, state.selectExpr("item", "direction AS value")), "item")
+        state.join(matrix.times(state.selectExpr("item", "direction AS value")), "item")
         .withColumn("image", F.expr("degree * direction") - damping * F.col("total"))
         .observe(
             products,
@@ -66,4 +69,4 @@ def _conjugate_gradient_step(state: DataFrame, baskets: Baskets, damping: float)
         "residual": residual,
         "direction": residual / F.col("degree") + turn * F.col("direction"),
     }
-    return stepped.withColumns(moves).select(state.columns)
+    return stepped.withColumns(moves).select(state.columns), stepped

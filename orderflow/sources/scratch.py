@@ -13,6 +13,7 @@ from py4j.protocol import Py4JError
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.session import shuffle_partitions
 from orderflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -52,10 +53,19 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     path = new_folder(spark, purpose)
     log.debug("Writing %s", path)
     rows.write.options(**options).parquet(path)
-    _written_in_scope.get([]).append(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _paths[table] = path
-    return table
+    return _tracked(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def materialize_bucketed(rows: DataFrame, purpose: str, *keys: str) -> DataFrame:
+    """`materialize` in buckets, so that joins on `keys` need not shuffle these rows again."""
+    spark, name = rows.sparkSession, f"orderflow_{uuid.uuid4().hex}"
+    path, buckets = new_folder(spark, purpose), shuffle_partitions(spark)
+    writer = rows.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+    # Only the catalog can describe buckets. Once opened, the table outlives its entry there.
+    writer.saveAsTable(name, path=path)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return _tracked(table, path)
 
 
 def release(*tables: DataFrame) -> None:
@@ -86,8 +96,13 @@ def keeping_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -
     with scratch_scope(spark):
         result = compute()
         _written_in_scope.get().remove(_paths[result])
-    _written_in_scope.get([]).append(_paths[result])
-    return result
+    return _tracked(result, _paths[result])
+
+
+def _tracked(table: DataFrame, path: str) -> DataFrame:
+    _written_in_scope.get([]).append(path)
+    _paths[table] = path
+    return table
 
 
 def _remove(spark: SparkSession, path: str) -> None:

@@ -5,15 +5,18 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.mining.baskets import frequent_baskets, item_copurchase_rank
 from orderflow.mining.replacements import suggest_replacements
-from orderflow.operators.baskets import Baskets, group_support, neighbour_sums, weighted_degrees
-from orderflow.operators.components import connected_components
+from orderflow.operators import components, joins
+from orderflow.operators.baskets import Baskets, PairCountMatrix, group_support, weighted_degrees
+from orderflow.operators.components import connected_components, deal_edges
 from orderflow.operators.cooccurrence import neighbour_counts, pair_counts
 from orderflow.operators.joins import union_all
 from tests.support import bag, dicts, read_rows, write_export
@@ -31,7 +34,14 @@ def baskets_in(folder):
     return list(baskets.values())
 
 
-def test_components_of_chains_stars_and_loops(spark, like_a_cluster):
+def test_no_task_gets_more_edges_than_it_can_hold(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 2_000)
+    hub = deal_edges(spark.range(60_000).selectExpr("0L AS source", "id AS target"))
+    assert hub.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1.3 * 2_000
+
+
+def test_components_of_chains_stars_and_loops(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 900)
     shuffled = random.Random(1).sample(range(3000), 3000)
     groups = [shuffled, list(range(10_000, 12_000)), list(range(-2000, 0)), [2**62, -(2**62)], [7777]]
     star = [(-1000, leaf) for leaf in groups[2]]
@@ -76,7 +86,7 @@ def test_counts_and_sums_ignore_repeats_and_the_kind_of_basket(spark, mixed_bask
     assert bag(stored.members()) == bag(members)
     expected = {item: sum(sum(own) - item for own in baskets if item in own) for basket in baskets for item in basket}
     values = spark.range(100).selectExpr("id AS item", "id AS value")
-    assert bag(neighbour_sums(stored, values)) == Counter(expected.items())
+    assert bag(PairCountMatrix(stored).times(values)) == Counter(expected.items())
     degrees = {item: sum(len(own) - 1 for own in baskets if item in own) for item in expected}
     assert bag(weighted_degrees(stored)) == Counter(degrees.items())
     visits = Counter(group for basket in baskets for group in {part for item in basket for part in divmod(item, 7)})
@@ -182,3 +192,23 @@ def test_the_best_replacement_is_mostly_the_same_product_of_another_brand(spark,
 @pytest.mark.parametrize("job", [item_copurchase_rank, suggest_replacements])
 def test_an_empty_shop_gives_no_rows(spark, empty_shop, job):
     assert job(spark, empty_shop).isEmpty()
+
+
+def test_a_matrix_product_shuffles_the_members_only_by_basket(spark, mixed_baskets, like_a_cluster, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    stored = Baskets(mixed_baskets[1])
+    product = PairCountMatrix(stored).times(spark.range(100).selectExpr("id AS item", "1D AS value"))
+    product.explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, (_salt)?", capsys.readouterr().out)
+    # The partial sums, the members, and the vector.
+    assert shuffles == [("item", ""), ("basket", ""), ("item", "_salt")]
+    assert bag(product) == bag(weighted_degrees(stored))
+
+
+def test_page_rank_keeps_only_its_last_step(spark, small_shop):
+    def tables(purpose):
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob(f"*/{purpose}-*")))
+
+    steps, members = tables("page-rank"), tables("basket-members")
+    assert item_copurchase_rank(spark, small_shop).count()
+    assert (tables("page-rank"), tables("basket-members")) == (steps + 1, members)
