@@ -24,21 +24,27 @@ def top_k(rows: DataFrame, order_by: Ordering, k: int) -> DataFrame:
 
 
 def top_fraction(
-    rows: DataFrame, metric: str, tie_break: str, fraction: float | Decimal, rank: str, base: Column | None = None
+    rows: DataFrame, metric: str, tie_break: str, fraction: float | Decimal, rank: str | None, base: Column | None = None
 ) -> DataFrame:
     """The `fraction`, rounded half up, of the rows with a `metric` that have the highest, numbered from 1 in `rank`.
 
     With `base`, the fraction is taken of that column's sum over all rows instead. The result grows
-    with the input, so it is never gathered by a limit. A quantile sketch finds a value that is
-    certainly below the cut, and the rows from there up are ranked exactly. That reads `rows` three
-    times, so they should be a stored table.
+    with the input, so it is never gathered by a limit. A quantile sketch finds values that are
+    certainly below and above the cut, and the rows from the lower one up are ranked exactly. If no
+    `rank` is wanted, only those between the two are. `rows` are read several times, so they should
+    be a stored table.
     """
     contenders, size = rows.agg(F.count(metric), F.count(metric) if base is None else F.sum(base)).first()
     kept = share_of(size or 0, fraction)
-    share_below = max(1 - kept / max(contenders, 1) - 2 * SKETCH_RANK_ERROR, 0.0)
-    floor = min(rows.approxQuantile(metric, [share_below], SKETCH_RANK_ERROR), default=0.0)
-    finalists = rows.where(F.col(metric).cast("double") >= floor)
-    return number_rows(finalists, highest_first(metric, tie_break), rank).where(F.col(rank) <= kept)
+    cut, margin = max(1 - kept / max(contenders, 1), 0.0), 2 * SKETCH_RANK_ERROR
+    bounds = rows.approxQuantile(metric, [max(cut - margin, 0.0), min(cut + margin, 1.0)], SKETCH_RANK_ERROR)
+    (floor, ceiling), value, order = bounds or (0.0, 0.0), F.col(metric).cast("double"), highest_first(metric, tie_break)
+    if rank:
+        return number_rows(rows.where(value >= floor), order, rank).where(F.col(rank) <= kept)
+
+    certain = rows.where(value > ceiling)
+    band = number_rows(rows.where(value.between(floor, ceiling)), order, "_rank", start=certain.count() + 1)
+    return certain.unionByName(band.where(F.col("_rank") <= kept).drop("_rank"))
 
 
 def top_per_group(rows: DataFrame, group: str, order_by: Ordering, k: int, rank: str) -> DataFrame:

@@ -132,7 +132,7 @@ def pick_top_customers(shop: Shop, spend: DataFrame, k: int = TOP_CUSTOMERS) ->
 
 def pick_customers_of_top_orders(shop: Shop, spend: DataFrame, fraction: float = TOP_SHARE) -> DataFrame:
     """`customers_of_top_orders` from the stored rows of `order_spend`."""
-    return _accounts_of(shop, top_fraction(spend, "spend", "order_id", fraction, "rank", base=F.col("line_count")))
+    return _accounts_of(shop, top_fraction(spend, "spend", "order_id", fraction, rank=None, base=F.col("line_count")))
 
 
 def _accounts_of(shop: Shop, ranked: DataFrame) -> DataFrame:

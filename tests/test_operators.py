@@ -66,6 +66,7 @@ def test_a_top_fraction_is_exact_among_ties_and_values_that_doubles_confuse(spar
     expected = sorted(range(60_000), key=lambda n: -(n * 7919 % 20_011))[: round(60_000 * fraction)]
     kept = top_fraction(rows, "metric", "id", fraction, "rank")
     assert tuples(kept.select("rank", "id")) == list(enumerate(expected, 1))
+    assert bag(top_fraction(rows, "metric", "id", fraction, rank=None)) == bag(kept.drop("rank"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
