@@ -16,6 +16,7 @@ from orderflow.generation.draws import (
 )
 from orderflow.generation.growth import extend_dataset
 from orderflow.generation.lines import allocate_order_units, generate_order_lines
+from orderflow.generation.master_data import extend_master_data
 from orderflow.generation.orders import generate_orders, generate_status_history
 from orderflow.generation.people import generate_customers, generate_employees
 from orderflow.generation.shipping import assign_missing_couriers, generate_deliveries, pack_boxes
@@ -26,6 +27,7 @@ __all__ = [
     "city_win_probabilities",
     "customer_win_probabilities",
     "extend_dataset",
+    "extend_master_data",
     "generate_and_report",
     "generate_customers",
     "generate_dataset",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderflow.defaults import SEED
 from orderflow.functions.randomness import Dice
 from orderflow.loading.pools import Pools
+from orderflow.operators.integrity import warn_of_unfit_values
 from orderflow.operators.joins import skew_join
 from orderflow.operators.lookup import get_or_create
 from orderflow.operators.numbering import id_range
@@ -18,12 +19,15 @@ from orderflow.sources.shop import Source, open_shop
 LOWEST_PRICE, HIGHEST_PRICE = 0.1, 100.0
 
 
-def make_catalog(ids: DataFrame, pools: Pools, seed: int) -> dict[str, DataFrame]:
-    """The item table, with one branded product per id, and the unit table, with just the units drawn."""
+def make_catalog(
+    ids: DataFrame, pools: Pools, seed: int, known_units: DataFrame | None = None, first_unit_id: int = 1
+) -> dict[str, DataFrame]:
+    """Rows for the item table, one branded product per id, and for the unit table, those drawn that are not known."""
     dice = Dice(seed, "item", "id")
     products = pools[PRODUCT_POOL].withColumnsRenamed({"name": "product", "unit": "unit_name"})
     items = sample_uniform(ids, products, dice.uniform("product"), pools.size(PRODUCT_POOL))
-    items, units = get_or_create(items, UNIT.conform(ids.limit(0)), "unit_name", ["id"], "unit_id")
+    known_units = UNIT.conform(ids.limit(0)) if known_units is None else known_units
+    items, units = get_or_create(items, known_units, "unit_name", ["id"], "unit_id", first_id=first_unit_id)
 
     brands = pools[BRAND_POOL].withColumnRenamed("name", "brand")
     items = sample_uniform(items, brands, dice.uniform("brand"), pools.size(BRAND_POOL))
@@ -40,11 +44,12 @@ def generate_items(
     """Store `count` items, by default as many as the source has, and their units.
 
     An item is a product and a brand drawn from the pools, at a uniform price from 0.10 to 100.00. Units are
-    numbered in the order in which they are first drawn.
+    numbered in the order in which they are first drawn. Names are never cut; those too long are logged.
     """
     ids = id_range(spark, open_shop(spark, source)[ITEM.name].count() if count is None else count)
     database = Database(spark, target)
     database.replace_all(make_catalog(ids, Pools(spark, source, [PRODUCT_POOL, BRAND_POOL]), seed))
     database.publish()
+    warn_of_unfit_values(database, [ITEM, UNIT])
     items = skew_join(database[ITEM.name], database[UNIT.name].withColumnRenamed("id", "unit_id"), "unit_id")
     return items.select("id", "item_name", "price", "unit_id", "unit_name")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from orderflow.defaults import NOW, SEED
 from orderflow.generation.catalog import make_catalog
 from orderflow.generation.flaws import flawed_tables
-from orderflow.generation.growth import ORDER_TABLES, add_orders
+from orderflow.generation.growth import ORDER_TABLES, make_order_tables
 from orderflow.generation.lines import MEAN_UNITS
-from orderflow.generation.people import make_customers, make_employees, rated_customers, store_order_rates
-from orderflow.loading.install import recreate_tables, status_catalog, store_pools
-from orderflow.loading.pools import Pools
+from orderflow.generation.people import EMPLOYEES, make_customers, make_employees, rated_customers, store_order_rates
+from orderflow.loading.install import recreate_tables, status_catalog
+from orderflow.loading.pools import Pools, store_pools
 from orderflow.operators.integrity import require_sound
 from orderflow.operators.joins import union_all
 from orderflow.operators.numbering import id_range
@@ -21,11 +21,20 @@ from orderflow.operators.sampling import POSITION
 from orderflow.parallel import run_together
 from orderflow.plans.orders import order_overview
 from orderflow.reports.publish import store_reports
-from orderflow.schema import BUSINESS_TABLES, CITY, CITY_POOL, CUSTOMER, EMPLOYEE, NOTES, PHONE_POOL, PRODUCT_POOL
+from orderflow.schema import (
+    BUSINESS_TABLES,
+    CITY,
+    CITY_POOL,
+    CUSTOMER,
+    EMPLOYEE,
+    NOTES,
+    PHONE_POOL,
+    POOLS,
+    PRODUCT_POOL,
+)
 from orderflow.sources.database import Database
 from orderflow.sources.shop import Source, open_shop
 
-EMPLOYEES = 10
 ORDERS_PER_CUSTOMER = 8
 
 
@@ -65,7 +74,8 @@ def build_dataset(database: Database, pools: Pools, sizes: Sizes, seed: int = SE
         database.replace_all({"status_catalog": status_catalog(spark), CITY.name: cities, EMPLOYEE.name: employees})
 
     run_together(spark, customers, items, statuses_cities_and_employees)
-    add_orders(database, rated_customers(database), sizes.orders, sizes.mean_units, seed, now)
+    rated = rated_customers(database)
+    database.append_all(make_order_tables(database, rated, sizes.orders, sizes.mean_units, seed, now))
 
 
 def generate_dataset(
@@ -119,7 +129,9 @@ def generate_and_report(
     sizes = Sizes(customers, orders, pools.size(PRODUCT_POOL) if items is None else items, mean_units)
     recreate_tables(database)
     run_together(
-        spark, lambda: build_dataset(database, pools, sizes, seed, now), lambda: store_pools(database, pools.files)
+        spark,
+        lambda: build_dataset(database, pools, sizes, seed, now),
+        lambda: store_pools(database, pools.records, POOLS),
     )
     reports, _ = run_together(
         spark, lambda: store_reports(database, database), lambda: require_sound(database, BUSINESS_TABLES)

@@ -16,7 +16,7 @@ from orderflow.operators.sampling import (
 )
 from orderflow.schema import CITY_POOL
 from orderflow.sources.scratch import materialize
-from orderflow.sources.shop import Source, open_shop
+from orderflow.sources.shop import Shop, Source, open_shop
 
 # The range of order rates, and what one unit of price adds to an item's score.
 LOWEST_RATE, HIGHEST_RATE = 100, 900
@@ -41,10 +41,14 @@ def draw_items(rows: DataFrame, items: DataFrame, dice: Dice) -> DataFrame:
     return sample_penalized(rows, pool, ["item_id"], "unit_price", PRICE_PENALTY, dice.uniform("item"))
 
 
-def draw_employees(rows: DataFrame, employees: DataFrame, dice: Dice, name: str = "employee_id") -> DataFrame:
-    """Add the id of any one of `employees`; null if there are none."""
-    pool = numbered_pool(employees.select(F.col("id").alias(name)), [name])
-    return sample_uniform(rows, pool, dice.uniform("employee"))
+def staff_of(shop: Shop) -> DataFrame:
+    """The shop's employees, ready to be drawn from."""
+    return numbered_pool(shop["employee"].select("id"), ["id"])
+
+
+def draw_employees(rows: DataFrame, staff: DataFrame, dice: Dice, name: str = "employee_id") -> DataFrame:
+    """Add the id of any one of the `staff_of` a shop; null if there is nobody."""
+    return sample_uniform(rows, staff.withColumnRenamed("id", name), dice.uniform("employee"))
 
 
 def sample_cities_by_population(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:

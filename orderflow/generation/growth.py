@@ -1,58 +1,83 @@
 """Adding orders, with all that follows from them, to a shop that has customers, items and employees."""
 
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import NOW, SEED
-from orderflow.generation.lines import MEAN_UNITS, make_order_lines, make_unit_budgets
-from orderflow.generation.orders import make_orders, make_status_history
-from orderflow.generation.people import rated_customers, store_order_rates
-from orderflow.generation.shipping import box_tables, make_boxes, make_deliveries
-from orderflow.operators.integrity import require_sound
-from orderflow.operators.joins import skew_join
-from orderflow.operators.numbering import id_range, next_id
+from orderflow.generation.draws import staff_of, with_order_rate
+from orderflow.generation.lines import MEAN_UNITS, make_order_lines, make_unit_budgets, with_quantities
+from orderflow.generation.orders import make_orders, status_times, with_statuses
+from orderflow.generation.shipping import box_tables, packed, planned
+from orderflow.operators.integrity import next_free_ids, require_sound
+from orderflow.operators.joins import natural_join, skew_join
+from orderflow.operators.numbering import id_range, running_totals
 from orderflow.parallel import run_together
 from orderflow.plans.orders import order_overview
-from orderflow.schema import BOX, DELIVERY, ITEM_IN_BOX, ORDER_ITEM, ORDER_RATES, ORDER_STATUS, PLACED_ORDER, Table
+from orderflow.schema import (
+    BOX,
+    DELIVERED,
+    DELIVERY,
+    IN_TRANSIT,
+    ITEM_IN_BOX,
+    LIFE_CYCLE,
+    ORDER_ITEM,
+    ORDER_RATES,
+    ORDER_STATUS,
+    PLACED_ORDER,
+)
 from orderflow.sources.database import Database
-from orderflow.sources.shop import Shop, Source, business_tables, open_shop, with_tables, working_copy
+from orderflow.sources.scratch import materialize
+from orderflow.sources.shop import Shop, Source, business_tables, copy_missing, open_shop, with_tables
 
 ORDER_TABLES = (PLACED_ORDER, ORDER_STATUS, ORDER_ITEM, DELIVERY, BOX, ITEM_IN_BOX)
+TRANSIT_STAGE, DELIVERED_STAGE = (LIFE_CYCLE.index(status) + 1 for status in (IN_TRANSIT, DELIVERED))
 
 
-def add_orders(database: Database, customers: DataFrame, count: int, mean_units: int, seed: int, now: datetime) -> Shop:
-    """Append `count` orders of some `rated_customers` to the `ORDER_TABLES`, under the next free ids.
+def make_order_tables(
+    shop: Shop, customers: DataFrame, count: int, mean_units: int, seed: int, now: datetime
+) -> dict[str, DataFrame]:
+    """The rows that `count` orders of some `rated_customers` add to the `ORDER_TABLES`, under the next free ids.
 
-    Children are made from their parents' stored rows. Returns the shop with just the new rows in those tables.
+    Only one row per order is sorted and stored, with running counts of its children. Every table is
+    an expansion of those rows, which gives the children their ids without a sort or a join by order.
     """
-    spark, new_rows = database.spark, {}
-    filled = [table.name for table in ORDER_TABLES if table.name in database]
-    first_ids = dict(zip(filled, run_together(spark, *[partial(next_id, database[name]) for name in filled])))
-    id_offsets = {table: first_ids.get(table.name, 1) - 1 for table in ORDER_TABLES}
-    order_ids = id_range(spark, count).selectExpr("id AS order_no", f"id + {id_offsets[PLACED_ORDER]} AS id")
-
-    def append(table: Table, rows: DataFrame) -> DataFrame:
-        new_rows[table.name] = database.append(table.name, table.conform(rows))
-        return new_rows[table.name]
-
-    def append_numbered_from_one(table: Table, rows: DataFrame) -> None:
-        append(table, rows.withColumn("id", F.col("id") + id_offsets[table]))
-
-    def headers_events_and_deliveries() -> None:
-        headers = append(PLACED_ORDER, make_orders(order_ids, customers, seed, now))
-        append_numbered_from_one(ORDER_STATUS, make_status_history(headers, database["status_catalog"], seed, now))
-        append_numbered_from_one(DELIVERY, make_deliveries(with_tables(database, **new_rows), seed))
-
-    def lines() -> None:
-        budgets = make_unit_budgets(order_ids, mean_units, seed).selectExpr("id AS placed_order_id", "units AS budget")
-        append_numbered_from_one(ORDER_ITEM, make_order_lines(budgets, database["item"], seed))
-
-    run_together(spark, headers_events_and_deliveries, lines)
-    boxes = make_boxes(with_tables(database, **new_rows), seed, max(id_offsets[BOX], id_offsets[ITEM_IN_BOX]) + 1)
-    return with_tables(database, **new_rows, **database.append_all(box_tables(boxes)))
+    spark, first_ids = customers.sparkSession, next_free_ids(shop, ORDER_TABLES)
+    ids = id_range(spark, count).selectExpr("id AS order_no", f"id + {first_ids[PLACED_ORDER] - 1} AS id")
+    plans, staff = run_together(spark, lambda: _plans(ids, customers, mean_units, seed, now), lambda: staff_of(shop))
+    if count and plans.isEmpty():
+        raise ValueError("No customer can order: none has signed up with a delivery address in a known city")
+
+    def child_id(first_id: int, children: str, number: Column | int) -> Column:
+        return F.col(f"{children}_before") + number + (first_id - 1)
+
+    def event_id(stage: Column | int) -> Column:
+        return child_id(first_ids[ORDER_STATUS], "events", stage)
+
+    events = plans.select("*", F.posexplode("times").alias("index", "status_time"))
+    events = events.withColumn("stage", F.col("index") + 1).withColumn("id", event_id(F.col("stage")))
+    line_id = child_id(first_ids[ORDER_ITEM], "lines", F.col("line_no"))
+    lines = make_order_lines(plans, shop["item"], seed).withColumn("id", line_id)
+    trip = {
+        "id": child_id(first_ids[DELIVERY], "deliveries", 1),
+        "transit_time": F.get("times", TRANSIT_STAGE - 1),
+        "delivery_time_actual": F.get("times", DELIVERED_STAGE - 1),
+    }
+    box = {
+        "box_id": child_id(max(first_ids[BOX], first_ids[ITEM_IN_BOX]), "boxes", F.col("line_no")),
+        "event_id": event_id(TRANSIT_STAGE),
+        "delivery_id": trip["id"],
+        "line_id": line_id,
+    }
+    rows = {
+        PLACED_ORDER: plans,
+        ORDER_STATUS: with_statuses(events, shop["status_catalog"]),
+        ORDER_ITEM: lines,
+        DELIVERY: planned(plans.where("is_shipped").withColumns(trip), staff, seed),
+    }
+    boxes = packed(lines.where("is_shipped").withColumns(box), staff, seed)
+    return {table.name: table.conform(own) for table, own in rows.items()} | box_tables(boxes)
 
 
 def extend_dataset(
@@ -67,18 +92,41 @@ def extend_dataset(
     """Grow the shop in `target` by generated `orders`, by default as many as it has, such as for a load test.
 
     They go to its own customers, items and employees, and get events, lines, deliveries and boxes.
-    Existing rows stay as they are; the new ones are checked, then published together. Returns one
-    row per new order, like `generate_dataset`.
+    Existing rows stay as they are, and no new id is one that they refer to. The new rows are checked,
+    then published together. Returns one row per new order, like `generate_dataset`.
     """
-    shop = open_shop(spark, source)
-    database = working_copy(spark, shop, target, *business_tables(shop))
-    if ORDER_RATES.name not in database:
-        store_order_rates(database, seed)
-    known_cities = database["city"].selectExpr("id AS delivery_city_id")
-    customers = skew_join(rated_customers(database), known_cities, "delivery_city_id", "left_semi")
-
-    count = database[PLACED_ORDER.name].count() if orders is None else orders
-    addition = add_orders(database, customers, count, mean_units, seed, now)
+    database = Database(spark, target)
+    shop = with_tables(open_shop(spark, source), **database)
+    count = shop[PLACED_ORDER.name].count() if orders is None else orders
+
+    def generate() -> dict[str, DataFrame]:
+        rated = natural_join(shop["customer"], database.replace(ORDER_RATES.name, _rates_for_all(shop, seed)))
+        known_cities = shop["city"].selectExpr("id AS delivery_city_id")
+        customers = skew_join(rated, known_cities, "delivery_city_id", "left_semi")
+        return make_order_tables(shop, customers, count, mean_units, seed, now)
+
+    new_rows, _ = run_together(spark, generate, lambda: copy_missing(shop, database, business_tables(shop)))
+    addition = with_tables(database, **database.append_all(new_rows))
     require_sound(addition, ORDER_TABLES)
     database.publish()
     return order_overview(addition)
+
+
+def _plans(ids: DataFrame, customers: DataFrame, mean_units: int, seed: int, now: datetime) -> DataFrame:
+    """Each order's header, status `times` and line `quantities`, and how many children of each kind precede its own."""
+    budgets = make_unit_budgets(ids, mean_units, seed).selectExpr("id", "id AS placed_order_id", "units AS budget")
+    plans = make_orders(with_quantities(budgets, seed), customers, seed, now)
+    plans = plans.withColumn("times", status_times(seed, now))
+    plans = plans.withColumn("is_shipped", F.array_size("times") >= TRANSIT_STAGE)
+    lines, deliveries = F.array_size("quantities"), F.col("is_shipped").cast("int")
+    children = {"events": F.array_size("times"), "lines": lines, "deliveries": deliveries, "boxes": lines * deliveries}
+    totals = running_totals(plans, ["id"], children)
+    before = {f"{name}_before": F.col(name) - own for name, own in children.items()}
+    return materialize(totals.withColumns(before).drop(*children), "order-plans")
+
+
+def _rates_for_all(shop: Shop, seed: int) -> DataFrame:
+    """The stored order rates, and new ones for the customers who have none."""
+    customers = shop["customer"].select("id")
+    stored = shop[ORDER_RATES.name] if ORDER_RATES.name in shop else ORDER_RATES.conform(customers.limit(0))
+    return stored.unionByName(with_order_rate(customers.join(stored, "id", "left_anti"), seed))

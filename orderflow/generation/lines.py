@@ -1,21 +1,26 @@
 """Order sizes and order lines."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import SEED
+from orderflow.functions.labels import any_of
 from orderflow.functions.randomness import Dice
 from orderflow.generation.draws import draw_items
-from orderflow.operators.numbering import explode_numbered, number_rows
+from orderflow.operators.joins import skew_join
+from orderflow.operators.numbering import number_rows
 from orderflow.plans.orders import order_totals, orders
 from orderflow.schema import ORDER_ITEM
-from orderflow.sources.database import publish_table
+from orderflow.sources.database import Database
+from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Source, open_shop
 
 MEAN_UNITS = 5
-# A line takes half of the remaining units on average. Even 2^63 units outlast this many lines
-# only with a chance below 10^-100, and would then end in one further line.
-MAX_SPLITS = 256
+# A line takes half of the remaining units on average, so one pass of this many nearly always ends an order.
+LINES_PER_PASS = 256
+OVERSIZED_LINES = "oversized_order_item"
 
 
 def make_unit_budgets(numbered_orders: DataFrame, mean: int, seed: int) -> DataFrame:
@@ -33,13 +38,23 @@ def make_unit_budgets(numbered_orders: DataFrame, mean: int, seed: int) -> DataF
     return numbered_orders.withColumn("pair_no", F.shiftright(place + 1, 1)).withColumn("units", units.cast("int"))
 
 
-def make_order_lines(budgets: DataFrame, items: DataFrame, seed: int) -> DataFrame:
-    """Split each placed_order_id's `budget` of units into lines, with ids from 1, and draw their items."""
-    budgets = budgets.where("budget >= 1").select("placed_order_id", "budget")
-    lines = explode_numbered(budgets, ["placed_order_id"], _quantities(seed), "quantity", index="line_no")
+def with_quantities(budgets: DataFrame, seed: int) -> DataFrame:
+    """Add `quantities`, which sum to a placed_order_id's `budget`: while r units remain, the next line takes 1 to r."""
+    start = F.expr("struct(CAST(budget AS bigint) AS rest, CAST(array() AS array<bigint>) AS lines)")
+    split = budgets.withColumn("quantities", start)
+    for first_line in count(1, LINES_PER_PASS):
+        split = split.withColumn("quantities", _further_lines(F.col("quantities"), first_line, seed))
+        if split.where(f"budget >= {first_line + LINES_PER_PASS} AND quantities.rest > 0").isEmpty():
+            return split.withColumn("quantities", F.col("quantities.lines"))
+
+
+def make_order_lines(split_orders: DataFrame, items: DataFrame, seed: int) -> DataFrame:
+    """One row per line of orders `with_quantities`, with its line_no from 1, quantity, drawn item_id and price."""
+    # Ahead of a plain explode, Spark would compute the array a second time to filter out empty ones.
+    lines = split_orders.select("*", F.posexplode_outer("quantities").alias("line_no", "quantity")).drop("quantities")
+    lines = lines.dropna(subset="line_no").withColumn("line_no", F.col("line_no") + 1)
     lines = draw_items(lines, items, Dice(seed, "line", "placed_order_id", "line_no"))
-    price = F.expr("quantity * unit_price").cast("decimal(24,2)")
-    return lines.select("id", "placed_order_id", "line_no", "budget", "item_id", "quantity", price.alias("price"))
+    return lines.withColumn("price", F.expr("quantity * unit_price").cast("decimal(24,2)")).drop("unit_price")
 
 
 def allocate_order_units(spark: SparkSession, source: Source, mean: int = MEAN_UNITS, seed: int = SEED) -> DataFrame:
@@ -55,24 +70,31 @@ def allocate_order_units(spark: SparkSession, source: Source, mean: int = MEAN_U
 def generate_order_lines(spark: SparkSession, source: Source, target: str | None = None, seed: int = SEED) -> DataFrame:
     """Store new lines for the source's orders, with as many units, rounded up, as each has now.
 
-    Quantities and prices keep their wide types, since a whole order may not fit one declared line.
+    A whole order's units may not fit the declared types of one line. All lines of such an order go,
+    uncut, to the table oversized_order_item instead of order_item. Returns the lines of both.
     """
-    shop = open_shop(spark, source)
+    shop, database = open_shop(spark, source), Database(spark, target)
     totals = orders(shop).join(order_totals(shop), "order_id")
     budgets = totals.selectExpr("order_id AS placed_order_id", "CAST(ceil(units) AS bigint) AS budget")
-    return publish_table(make_order_lines(budgets, shop["item"], seed), target, ORDER_ITEM.name).drop("id")
+    lines = make_order_lines(with_quantities(materialize(budgets, "budgets"), seed), shop["item"], seed)
+    lines = materialize(lines.select("placed_order_id", "line_no", "budget", "item_id", "quantity", "price"), "lines")
+
+    unfit = any_of(F.isnull(F.col(name).try_cast(ORDER_ITEM[name].type)) for name in ("quantity", "price"))
+    oversized = lines.where(unfit).select("placed_order_id").distinct()
+    fitting, wide = (skew_join(lines, oversized, "placed_order_id", how) for how in ("left_anti", "left_semi"))
+    numbered = number_rows(fitting, ["placed_order_id", "line_no"], "id")
+    database.replace_all({ORDER_ITEM.name: ORDER_ITEM.conform(numbered), OVERSIZED_LINES: wide})
+    database.publish()
+    return lines
 
 
-def _quantities(seed: int) -> Column:
-    """An array that sums to the budget: while r units remain, the next line takes 1 to r of them."""
+def _further_lines(so_far: Column, first_line: int, seed: int) -> Column:
+    """Continue a struct of the `rest` of the units and the `lines` taken, by one pass."""
 
     def split(state: Column, line_no: Column) -> Column:
         taken = Dice(seed, "line", "placed_order_id", line_no).nearest_whole("quantity", 1, state.rest)
         after = F.struct((state.rest - taken).alias("rest"), F.array_append(state.lines, taken).alias("lines"))
         return F.when(state.rest > 0, after).otherwise(state)
 
-    def finish(state: Column) -> Column:
-        return F.when(state.rest > 0, F.array_append(state.lines, state.rest)).otherwise(state.lines)
-
-    start = F.expr("struct(CAST(budget AS bigint) AS rest, CAST(array() AS array<bigint>) AS lines)")
-    return F.aggregate(F.expr(f"sequence(1, CAST(least(budget, {MAX_SPLITS}) AS int))"), start, split, finish)
+    last_line = f"CAST(least(greatest(budget, {first_line}), {first_line + LINES_PER_PASS - 1}) AS int)"
+    return F.aggregate(F.expr(f"sequence({first_line}, {last_line})"), so_far, split)

@@ -2,13 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import NOW, SEED
 from orderflow.functions.randomness import Dice
 from orderflow.functions.times import instant_between, jitter, moment
 from orderflow.generation.draws import draw_customers, with_order_rate
+from orderflow.operators.integrity import warn_of_unfit_values
 from orderflow.operators.lookup import lookup_first
 from orderflow.operators.numbering import explode_numbered, id_range
 from orderflow.schema import CONFIRMED, DELIVERED, IN_TRANSIT, LIFE_CYCLE, ORDER_STATUS, PLACED_ORDER
@@ -29,18 +30,20 @@ LONGEST_DELAYS = {CONFIRMED: timedelta(hours=4), IN_TRANSIT: timedelta(days=2),
 def make_orders(ids: DataFrame, customers: DataFrame, seed: int, now: datetime) -> DataFrame:
     """One order per id, for a customer drawn by placed_orders_rate, placed between their sign-up and `now`.
 
-    Only customers with a delivery city and address who have signed up by `now` can order.
+    Only customers with a delivery city and address who have signed up by `now` can order. Further
+    columns of `ids` are passed on.
     """
     dice = Dice(seed, "order", "id")
     destination = ["delivery_city_id", "delivery_address"]
     eligible = customers.dropna(subset=destination).where(F.col("time_inserted") <= moment(now))
     orders = draw_customers(ids, eligible.select("id", "placed_orders_rate", "time_inserted", *destination), dice)
     time_placed = instant_between(F.col("time_inserted"), moment(now), dice.uniform("time placed"))
-    return orders.select("id", "customer_id", "placed_orders_rate", time_placed.alias("time_placed"), *destination)
+    drawn = ["customer_id", "placed_orders_rate", time_placed.alias("time_placed"), *destination]
+    return orders.select(*ids.columns, *drawn)
 
 
-def make_status_history(orders: DataFrame, catalog: DataFrame, seed: int, now: datetime) -> DataFrame:
-    """Each order's events, as many as its age allows, with ids from 1. Their times may pass `now`."""
+def status_times(seed: int, now: datetime) -> Column:
+    """When a placed_order_id reaches each status, for as many as its time_placed allows. They may pass `now`."""
     dice = Dice(seed, "order", "placed_order_id")
     placed = F.col("time_placed")
     stages = (
@@ -52,12 +55,21 @@ def make_status_history(orders: DataFrame, catalog: DataFrame, seed: int, now: d
     times = [placed]
     for status, longest_delay in LONGEST_DELAYS.items():
         times.append(jitter(times[-1], longest_delay, dice.uniform(status)))
+    return F.slice(F.array(times), 1, stages)
+
+
+def with_statuses(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the status_name of each event's `stage`, counted from 1, and the first status_catalog_id of that name."""
+    named = events.withColumn("status_name", F.element_at(F.lit(list(LIFE_CYCLE)), F.col("stage")))
+    return lookup_first(named, catalog, "status_name").withColumn("status_catalog_id", F.col("match.id"))
 
+
+def make_status_history(orders: DataFrame, catalog: DataFrame, seed: int, now: datetime) -> DataFrame:
+    """Each order's events at its `status_times`, with ids from 1."""
     orders = orders.selectExpr("id AS placed_order_id", "time_placed")
-    events = explode_numbered(orders, ["placed_order_id"], F.slice(F.array(times), 1, stages), "status_time", "stage")
-    events = events.withColumn("status_name", F.element_at(F.lit(list(LIFE_CYCLE)), F.col("stage")))
-    events = lookup_first(events, catalog, "status_name")
-    return events.selectExpr("id", "placed_order_id", "status_name", "match.id AS status_catalog_id", "status_time")
+    events = explode_numbered(orders, ["placed_order_id"], status_times(seed, now), "status_time", "stage")
+    columns = ["id", "placed_order_id", "status_name", "status_catalog_id", "status_time"]
+    return with_statuses(events, catalog).select(columns)
 
 
 def generate_orders(
@@ -90,5 +102,6 @@ def generate_status_history(
     """
     shop = open_shop(spark, source)
     events = make_status_history(shop[PLACED_ORDER.name], shop["status_catalog"], seed, now)
-    publish_table(ORDER_STATUS.conform(events), target, ORDER_STATUS.name)
+    stored = publish_table(ORDER_STATUS.conform(events), target, ORDER_STATUS.name)
+    warn_of_unfit_values({ORDER_STATUS.name: stored}, [ORDER_STATUS])
     return events.drop("id")

@@ -10,7 +10,9 @@ from orderflow.functions.randomness import Dice
 from orderflow.functions.times import jitter, moment, months_before
 from orderflow.generation.draws import with_order_rate
 from orderflow.loading.pools import Pools
+from orderflow.operators.integrity import warn_of_unfit_values
 from orderflow.operators.joins import natural_join
+from orderflow.operators.lookup import lookup_first
 from orderflow.operators.numbering import id_range
 from orderflow.operators.sampling import POSITION, sample_scaled_max, sample_uniform
 from orderflow.schema import (
@@ -38,13 +40,24 @@ LOWEST_HOUSE_NUMBER, HIGHEST_HOUSE_NUMBER = 100, 200
 MAIL_DOMAIN = "example.com"
 EMPLOYEE_CODE_PREFIX = "EMP_C"
 
+EMPLOYEES = 10
 
-def make_customers(ids: DataFrame, pools: Pools, seed: int, now: datetime) -> DataFrame:
-    """One account per id. Cities are drawn by population; a city's id is its position in the pool."""
-    dice = Dice(seed, "customer", "id")
-    cities = pools[CITY_POOL].select(F.col(POSITION).alias("city_id"), "population")
+
+def make_customers(
+    ids: DataFrame, pools: Pools, seed: int, now: datetime, first_id: int = 1, known_cities: DataFrame | None = None
+) -> DataFrame:
+    """One account per id. User names and e-mail addresses count from 1 at `first_id`.
+
+    Cities are drawn from the pool by population. A city's id is its position there or, given
+    `known_cities`, the lowest id of its name among those; other names then take no part.
+    """
+    dice, number = Dice(seed, "customer", "id"), F.col("id") - (first_id - 1)
+    cities = pools[CITY_POOL].selectExpr(f"{POSITION} AS city_id", "city AS city_name", "population")
+    if known_cities is not None:
+        cities = lookup_first(cities, known_cities, "city_name").withColumn("city_id", F.col("match.id"))
+    cities = cities.select("city_id", "population").dropna()
     if cities.where("population > 0").isEmpty():
-        raise ValueError(f"Nothing to draw from the pool {CITY_POOL.name}: no population is positive")
+        raise ValueError(f"Nothing to draw from the pool {CITY_POOL.name}: no eligible city has a positive population")
     people = sample_scaled_max(ids, cities, ["city_id"], "population", dice.uniform("city"))
     people = _with_picks(people, pools, CUSTOMER_POOLS, dice)
 
@@ -52,12 +65,12 @@ def make_customers(ids: DataFrame, pools: Pools, seed: int, now: datetime) -> Da
     house_number = dice.nearest_whole("house number", LOWEST_HOUSE_NUMBER, HIGHEST_HOUSE_NUMBER)
     address = F.concat(house_number, F.lit(" "), "street")
     details = {
-        "user_name": F.concat("first_name", "last_name", "id"),
+        "user_name": F.concat("first_name", "last_name", number),
         "password": dice.hex_token("password", PASSWORD_LENGTH),
         "time_inserted": signed_up,
         "confirmation_code": dice.hex_token("confirmation code", CONFIRMATION_CODE_LENGTH),
         "time_confirmed": jitter(signed_up, LONGEST_CONFIRMATION_DELAY, dice.uniform("confirmation")),
-        "contact_email": F.concat("first_name", "last_name", F.col("id") * 10, F.lit(f"@{MAIL_DOMAIN}")),
+        "contact_email": F.concat("first_name", "last_name", number * 10, F.lit(f"@{MAIL_DOMAIN}")),
         "address": address,
         "delivery_city_id": F.col("city_id"),
         "delivery_address": address,
@@ -65,10 +78,11 @@ def make_customers(ids: DataFrame, pools: Pools, seed: int, now: datetime) -> Da
     return CUSTOMER.conform(people.withColumns(details))
 
 
-def make_employees(ids: DataFrame, pools: Pools, seed: int) -> DataFrame:
-    """One employee per id, with a code made from it."""
+def make_employees(ids: DataFrame, pools: Pools, seed: int, first_id: int = 1) -> DataFrame:
+    """One employee per id, with a code that counts from 1 at `first_id`."""
     people = _with_picks(ids, pools, NAME_POOLS, Dice(seed, "employee", "id"))
-    return EMPLOYEE.conform(people.withColumn("employee_code", F.concat_ws("", F.lit(EMPLOYEE_CODE_PREFIX), "id")))
+    code = F.concat_ws("", F.lit(EMPLOYEE_CODE_PREFIX), F.col("id") - (first_id - 1))
+    return EMPLOYEE.conform(people.withColumn("employee_code", code))
 
 
 def store_order_rates(database: Database, seed: int) -> None:
@@ -92,13 +106,15 @@ def generate_customers(
     """Store `count` customers, by default as many as the source has, and their order rates.
 
     Names, streets and phone numbers are drawn evenly from the pools and cities by population. Sign-ups lie
-    in the ten months before `now`. Returns the accounts with their placed_orders_rate.
+    in the ten months before `now`. Returns the accounts with their placed_orders_rate. Names are never
+    cut; those too long for their column are logged.
     """
     ids = id_range(spark, open_shop(spark, source)[CUSTOMER.name].count() if count is None else count)
     pools, database = Pools(spark, source, [CITY_POOL, *CUSTOMER_POOLS.values()]), Database(spark, target)
     database.replace(CUSTOMER.name, make_customers(ids, pools, seed, now))
     store_order_rates(database, seed)
     database.publish()
+    warn_of_unfit_values(database, [CUSTOMER])
     return rated_customers(database)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderflow.defaults import SEED
 from orderflow.functions.randomness import Dice
 from orderflow.functions.times import jitter
-from orderflow.generation.draws import draw_employees
+from orderflow.generation.draws import draw_employees, staff_of
+from orderflow.operators.integrity import ConstraintError
 from orderflow.operators.numbering import number_rows
 from orderflow.plans.events import milestones, status_events
 from orderflow.plans.orders import box_contents
@@ -21,6 +22,16 @@ SHORTEST_PLANNED_TRIP, LONGEST_PLANNED_TRIP = timedelta(hours=12), timedelta(hou
 BOX_CODE_PREFIX = "BX"
 REPLACEMENT_CHANCE = 0.01
 
+BOX_KEY = ["event_id", "delivery_id", "line_id"]
+
+
+def planned(trips: DataFrame, staff: DataFrame, seed: int) -> DataFrame:
+    """Add a delivery_time_planned and a courier's employee_id to each placed_order_id that leaves at transit_time."""
+    dice = Dice(seed, "delivery", "placed_order_id")
+    earliest = F.col("transit_time") + F.lit(SHORTEST_PLANNED_TRIP)
+    time = jitter(earliest, LONGEST_PLANNED_TRIP - SHORTEST_PLANNED_TRIP, dice.uniform("planned time"))
+    return draw_employees(trips, staff, dice).withColumn("delivery_time_planned", time)
+
 
 def make_deliveries(shop: Shop, seed: int) -> DataFrame:
     """One delivery per order that the log shows in transit, with ids from 1. It ends when the log says delivered."""
@@ -29,26 +40,21 @@ def make_deliveries(shop: Shop, seed: int) -> DataFrame:
         .dropna(subset="transit_at")
         .selectExpr("order_id AS placed_order_id", "transit_at AS transit_time", "delivered_at AS delivery_time_actual")
     )
-    dice = Dice(seed, "delivery", "placed_order_id")
-    earliest = F.col("transit_time") + F.lit(SHORTEST_PLANNED_TRIP)
-    planned = jitter(earliest, LONGEST_PLANNED_TRIP - SHORTEST_PLANNED_TRIP, dice.uniform("planned time"))
-    return (
-        draw_employees(number_rows(trips, ["placed_order_id"], "id"), shop["employee"], dice)
-        .withColumn("delivery_time_planned", planned)
-        .select("id", "placed_order_id", "transit_time", "delivery_time_planned", "delivery_time_actual", "employee_id")
+    return planned(number_rows(trips, ["placed_order_id"], "id"), staff_of(shop), seed).select(
+        "id", "placed_order_id", "transit_time", "delivery_time_planned", "delivery_time_actual", "employee_id"
     )
 
 
-def make_boxes(shop: Shop, seed: int, first_id: int = 1) -> DataFrame:
-    """One box per in-transit event, delivery and line of an order, with box_id from `first_id`.
+def packed(contents: DataFrame, staff: DataFrame, seed: int) -> DataFrame:
+    """Give each `BOX_KEY` with its box_id, item_id and quantity a box_code, a packer and the flag is_replacement.
 
     A replacement is only a flag: item and quantity stay those of the line.
     """
-    key = ["event_id", "delivery_id", "line_id"]
-    contents = box_contents(status_events(shop, IN_TRANSIT), shop).select(*key, "item_id", "quantity")
-    dice = Dice(seed, "box", *key)
-    return draw_employees(number_rows(contents, key, "box_id", first_id), shop["employee"], dice).select(
-        *key,
+    if staff.isEmpty() and not contents.isEmpty():
+        raise ConstraintError("A box needs a packer, and the shop has no employees")
+    dice = Dice(seed, "box", *BOX_KEY)
+    return draw_employees(contents, staff, dice).select(
+        *BOX_KEY,
         "box_id",
         F.concat(F.lit(BOX_CODE_PREFIX), F.col("box_id") - 1).alias("box_code"),
         "employee_id",
@@ -58,8 +64,14 @@ def make_boxes(shop: Shop, seed: int, first_id: int = 1) -> DataFrame:
     )
 
 
+def make_boxes(shop: Shop, seed: int) -> DataFrame:
+    """One box per in-transit event, delivery and line of an order, with box_id from 1."""
+    contents = box_contents(status_events(shop, IN_TRANSIT), shop).select(*BOX_KEY, "item_id", "quantity")
+    return packed(number_rows(contents, BOX_KEY, "box_id"), staff_of(shop), seed)
+
+
 def box_tables(boxes: DataFrame) -> dict[str, DataFrame]:
-    """The rows of `make_boxes` as the tables box and item_in_box."""
+    """The `packed` rows as the tables box and item_in_box."""
     return {table.name: table.conform(boxes.withColumn("id", F.col("box_id"))) for table in (BOX, ITEM_IN_BOX)}
 
 
@@ -78,7 +90,7 @@ def pack_boxes(spark: SparkSession, source: Source, target: str | None = None, s
     """Store a box, with a random packer, for every line of every shipped order. Repeated shipments repeat boxes.
 
     Writes the tables box and item_in_box. Returns each box with the event, delivery and line that it comes
-    from, its content, and whether that is_replacement.
+    from, its content, and whether that is_replacement. Boxes without anyone to pack them are an error.
     """
     boxes, database = make_boxes(open_shop(spark, source), seed), Database(spark, target)
     database.replace_all(box_tables(boxes))
@@ -92,7 +104,7 @@ def assign_missing_couriers(spark: SparkSession, source: Source, seed: int = SEE
     was_assigned marks the couriers that were drawn. Nothing is stored.
     """
     shop = open_shop(spark, source)
-    offers = draw_employees(shop["delivery"], shop["employee"], Dice(seed, "stand-in courier", "id"), "stand_in_id")
+    offers = draw_employees(shop["delivery"], staff_of(shop), Dice(seed, "stand-in courier", "id"), "stand_in_id")
     return offers.selectExpr(
         "id AS delivery_id",
         "placed_order_id",

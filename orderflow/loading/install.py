@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.loading.dimensions import cities_from_pool
-from orderflow.loading.pools import pool_files
+from orderflow.loading.pools import pool_files, store_pools
 from orderflow.operators.joins import union_all
 from orderflow.parallel import run_together
 from orderflow.schema import (
@@ -13,13 +13,13 @@ from orderflow.schema import (
     CITY_POOL,
     LIFE_CYCLE,
     ORDER_RATES,
-    POOL_LINE,
     POOLS,
     STATUS_CATALOG,
     table_names,
 )
 from orderflow.sources.database import Database
-from orderflow.sources.delimited import DelimitedFiles
+from orderflow.sources.delimited import DelimitedFiles, typed_records
+from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Source
 
 DATABASE_TABLES = (*BUSINESS_TABLES, ORDER_RATES, *POOLS)
@@ -38,12 +38,6 @@ def recreate_tables(database: Database) -> None:
         database.recreate(table.name, table.schema)
 
 
-def store_pools(database: Database, files: DelimitedFiles) -> None:
-    """Fill the pool tables. The files' lines are kept too, which makes the database a source to draw from."""
-    pools = {table.name: files.table(table).select(table.columns) for table in POOLS}
-    database.replace_all({**pools, POOL_LINE.name: files.lines})
-
-
 def install_shop_database(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Set up a fresh database in `target` from the pool files in `source`. A rerun gives the same tables.
 
@@ -51,12 +45,12 @@ def install_shop_database(spark: SparkSession, source: Source, target: str | Non
     """
     database, files = Database(spark, target), pool_files(spark, source)
     recreate_tables(database)
-    city_records = files.table(CITY_POOL)
+    records = materialize(files.records(), "pools")
     run_together(
         spark,
-        lambda: database.replace(CITY.name, cities_from_pool(city_records)),
+        lambda: database.replace(CITY.name, cities_from_pool(typed_records(records, CITY_POOL))),
         lambda: database.replace(STATUS_CATALOG.name, status_catalog(spark)),
-        lambda: store_pools(database, files),
+        lambda: store_pools(database, records, POOLS),
     )
     database.publish()
     return _summary(database, files)

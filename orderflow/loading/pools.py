@@ -3,6 +3,9 @@
 The files lie in `<source>/<pool>/`, or their lines in the source's `pool_line` table. A file with
 a bad line is refused whole. A pool is the records of its other files, repeats included, in the
 order of file name and line number.
+
+Loading stores each pool as a table of its declared columns, with the rows in that order. A database
+that is used as a source offers these tables, and their Parquet files and rows stand for the origin.
 """
 
 from collections.abc import Sequence
@@ -15,20 +18,20 @@ from orderflow.operators.numbering import number_rows
 from orderflow.operators.sampling import POSITION
 from orderflow.schema import BRAND_POOL, POOL_LINE, POOLS, Table
 from orderflow.sources.database import Database, publish_table
-from orderflow.sources.delimited import DelimitedFiles, read_lines, typed_fields
+from orderflow.sources.delimited import DelimitedFiles, read_lines, text_fields, typed_fields, typed_records
+from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Export, Source, open_shop
 
 ORIGIN = ["file_name", "line_no"]
 
 
 class Pools:
-    """Some pools, loaded and numbered together to be drawn from. Raises `ValueError` if one is empty."""
+    """Some pools of a source, numbered together to be drawn from. Raises `ValueError` if one is empty."""
 
     def __init__(self, spark: SparkSession, source: Source, tables: Sequence[Table] = POOLS):
-        self.files = pool_files(spark, source, tables)
-        self._records = number_rows(self.files.records(), ORIGIN, "record_no")
+        self.records = number_rows(untyped_records(spark, source, tables), ORIGIN, "record_no")
         # One row per pool, whose records are consecutive because their file names begin alike.
-        extents = self._records.groupBy("table_name").agg(F.min("record_no"), F.max("record_no"))
+        extents = self.records.groupBy("table_name").agg(F.min("record_no"), F.max("record_no"))
         self._extents = {name: range(first, last + 1) for name, first, last in extents.collect()}
         if empty := [table.name for table in tables if table.name not in self._extents]:
             raise ValueError(f"Nothing to draw from the pools {', '.join(empty)}")
@@ -40,20 +43,38 @@ class Pools:
     def __getitem__(self, table: Table) -> DataFrame:
         """The pool's typed records and their position, from 1."""
         position = F.col("record_no") - (self._extents[table.name].start - 1)
-        own = self._records.where(F.col("table_name") == table.name)
+        own = self.records.where(F.col("table_name") == table.name)
         return own.withColumns({POSITION: position, **typed_fields(table)}).select(POSITION, *table.columns)
 
 
 def pool_files(spark: SparkSession, source: Source, tables: Sequence[Table] = POOLS) -> DelimitedFiles:
     """The source's files of some pools."""
     shop = open_shop(spark, source)
+    if isinstance(shop, Database):
+        raise ValueError(f"{shop.folder} is a database, and has no pool files to load")
     has_plain_files = isinstance(shop, Export) and POOL_LINE.name not in shop
     return DelimitedFiles(read_lines(spark, shop.folder, tables) if has_plain_files else shop[POOL_LINE.name], tables)
 
 
+def untyped_records(spark: SparkSession, source: Source, tables: Sequence[Table]) -> DataFrame:
+    """Some pools in the form of `DelimitedFiles.records`: from a database's loaded tables, or else from files."""
+    shop = open_shop(spark, source)
+    if not isinstance(shop, Database):
+        return pool_files(spark, shop, tables).records()
+    if missing := [table.name for table in tables if table.name not in shop]:
+        raise ValueError(f"Nothing to draw from the pools {', '.join(missing)}, which {shop.folder} has not loaded")
+    return union_all(_loaded_records(shop[table.name], table) for table in tables)
+
+
 def pool_records(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """One pool's typed records with the file_name and line_no they come from."""
-    return pool_files(spark, source, [table]).table(table)
+    return typed_records(untyped_records(spark, source, [table]), table)
+
+
+def store_pools(database: Database, records: DataFrame, tables: Sequence[Table]) -> None:
+    """Replace some pool tables by stored `untyped_records`, as yet unpublished."""
+    pools = {table.name: table.conform(typed_records(records, table).orderBy(ORIGIN)) for table in tables}
+    database.replace_all(pools)
 
 
 def load_pool_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -63,11 +84,9 @@ def load_pool_files(spark: SparkSession, source: Source, target: str | None = No
     columns.
     """
     tables = [table for table in POOLS if table.delimiter == ","]
-    files, database = pool_files(spark, source, tables), Database(spark, target)
-    database.replace_all({table.name: files.table(table) for table in tables})
-    database.publish()
+    loaded = _load(spark, source, target, tables)
     records = union_all(
-        database[table.name].withColumnRenamed(table.columns[0], "name").withColumn("pool", F.lit(table.name))
+        typed_records(loaded, table).withColumnRenamed(table.columns[0], "name").withColumn("pool", F.lit(table.name))
         for table in tables
     )
     return records.selectExpr(
@@ -77,7 +96,7 @@ def load_pool_files(spark: SparkSession, source: Source, target: str | None = No
 
 def load_brand_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the brand pool into `target`. Its delimiter is `~`, because brands hold unquoted commas."""
-    return publish_table(pool_records(spark, source, BRAND_POOL), target, BRAND_POOL.name)
+    return typed_records(_load(spark, source, target, [BRAND_POOL]), BRAND_POOL)
 
 
 def quarantine_pool_lines(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -87,3 +106,21 @@ def quarantine_pool_lines(spark: SparkSession, source: Source, target: str | Non
     quoting, field_count, not_integer, too_long and required.
     """
     return publish_table(pool_files(spark, source).bad_lines(), target, "refused_pool_lines")
+
+
+def _load(spark: SparkSession, source: Source, target: str | None, tables: Sequence[Table]) -> DataFrame:
+    records, database = materialize(pool_files(spark, source, tables).records(), "pools"), Database(spark, target)
+    store_pools(database, records, tables)
+    database.publish()
+    return records
+
+
+def _loaded_records(rows: DataFrame, table: Table) -> DataFrame:
+    """Spark numbers the files of a sorted table in order. The numbers are padded to sort as text."""
+    part = F.lpad(F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1), 10, "0")
+    return rows.select(
+        F.lit(table.name).alias("table_name"),
+        F.concat(F.lit(f"{table.name}/"), part).alias("file_name"),
+        (F.col("_metadata.row_index") + 1).alias("line_no"),
+        *text_fields(table),
+    )

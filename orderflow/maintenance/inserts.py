@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from orderflow.operators.integrity import require_sound
-from orderflow.operators.numbering import Ordering, next_id, number_rows
+from orderflow.operators.integrity import next_free_ids, require_sound
+from orderflow.operators.numbering import Ordering, number_rows
 from orderflow.schema import Table
 from orderflow.sources.database import Database
 from orderflow.sources.shop import Shop, with_tables
@@ -18,8 +18,7 @@ def insert_rows(
     is appended. References are looked up in `parents`, by default the database itself. Returns `rows`,
     undeclared columns included, with their new id, so that it can be passed on to their children.
     """
-    first_id = next_id(database[table.name]) if table.name in database else 1
-    numbered = number_rows(rows, order_by, "id", first_id)
+    numbered = number_rows(rows, order_by, "id", next_free_ids(database, [table])[table])
     batch = table.conform(numbered)
     require_sound(with_tables(database if parents is None else parents, **{table.name: batch}), [table])
     database.append(table.name, batch)

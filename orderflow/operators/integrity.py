@@ -5,6 +5,7 @@ so keys are checked in two steps: an aggregate finds the faulty values, and only
 rows looked up. A sound table is never shuffled row by row.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from orderflow.functions.labels import all_labels, any_of, count_met
 from orderflow.functions.parsing import type_fault
 from orderflow.operators.joins import skew_join, union_all
-from orderflow.schema import Field, Table, table_names
+from orderflow.schema import Field, Table, references_to, table_names
 from orderflow.sources.scratch import materialize
 
 FAULT_COUNTS = ("key_faults", "null_faults", "reference_faults", "length_faults")
 
+log = logging.getLogger(__name__)
+
 
 class ConstraintError(ValueError):
     """Rows that were about to be published break a declared constraint."""
@@ -127,6 +130,30 @@ def require_sound(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> Non
         raise ConstraintError("; ".join(sorted(failures)))
 
 
+def warn_of_unfit_values(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> None:
+    """Log the nulls in required columns and the strings that are too long, for jobs that store them rather than cut."""
+    faults = union_all(_value_faults(rows[table.name], table) for table in tables)
+    for name, nulls, too_long in faults.groupBy("table_name").sum("null_faults", "length_faults").collect():
+        if nulls or too_long:
+            log.warning("Table %s has %d missing required values and %d that are too long", name, nulls, too_long)
+
+
+def next_free_ids(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> dict[Table, int]:
+    """For each table, the id after the largest that it holds or any table refers to, archives included; else 1.
+
+    A lower id might be that of a lost row, whose orphans would become the new row's children.
+    """
+    uses = [
+        rows[name].select(F.lit(table.name).alias("table_name"), F.col(field.name).alias("id"))
+        for table in tables
+        for holder, field in [(table, table["id"]), *references_to(table)]
+        for name in (holder.name, holder.archive_name)
+        if name in rows
+    ]
+    largest = dict(union_all(uses).dropna().groupBy("table_name").max("id").collect()) if uses else {}
+    return {table: largest.get(table.name, 0) + 1 for table in tables}
+
+
 def _block(key: str) -> Column:
     return F.expr(f"coalesce(shiftright({key}, 6), 0)")
 

@@ -41,17 +41,23 @@ def lookup_first(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def get_or_create(
-    rows: DataFrame, table: DataFrame, key: str, order_by: Sequence[str], id_name: str, creatable: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    id_name: str,
+    creatable: Column | None = None,
+    first_id: int | None = None,
 ) -> Resolution:
     """Give every row the id that its `key` has in `table`, making up ids for unknown keys.
 
-    New ids follow the table's largest, in the order in which the keys first appear along
-    `order_by`. A key that fails `creatable` gets none. Returns the rows with `id_name` and
-    `is_new`, and the (id, key) rows to add to the table.
+    New ids run from `first_id`, by default after the table's largest, in the order in which the keys
+    first appear along `order_by`. A key that fails `creatable` gets none. Returns the rows with
+    `id_name` and `is_new`, and the (id, key) rows to add to the table.
     """
     candidates = rows if creatable is None else rows.where(creatable)
     first_seen = candidates.dropna(subset=key).groupBy(key).agg(F.min(F.struct(*order_by)).alias("first_seen"))
-    first_new_id = next_id(table)
+    first_new_id = next_id(table) if first_id is None else first_id
     unknown = first_seen.join(table, key, "left_anti")
     created = number_rows(unknown, ["first_seen"], "id", first_new_id).select("id", key)
     resolved = lookup_first(rows, table.select("id", key).unionByName(created), key)

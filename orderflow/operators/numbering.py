@@ -68,12 +68,12 @@ def next_id(table: DataFrame) -> int:
     return 1 if largest is None else largest + 1
 
 
-def id_range(spark: SparkSession, count: int) -> DataFrame:
-    """The ids 1 to `count`, split over as many tasks as their number calls for."""
+def id_range(spark: SparkSession, count: int, first: int = 1) -> DataFrame:
+    """`count` ids from `first` on, split over as many tasks as their number calls for."""
     if count < 0:
         raise ValueError(f"Cannot make {count} rows")
     tasks = max(1, min(spark.sparkContext.defaultParallelism, count // MIN_TASK_ROWS), count // MAX_TASK_ROWS)
-    return spark.range(1, count + 1, numPartitions=tasks)
+    return spark.range(first, first + count, numPartitions=tasks)
 
 
 def _numbered(sorted_rows: DataFrame, name: str, start: int) -> DataFrame:

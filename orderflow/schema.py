@@ -56,6 +56,11 @@ class Table:
         """The schema to read the table with. All columns are nullable, as they are in any file."""
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])
 
+    @property
+    def archive_name(self) -> str:
+        """The table to which its old rows are moved."""
+        return f"archived_{self.name}"
+
     @property
     def foreign_keys(self) -> list[Field]:
         """The fields that refer to another table."""
@@ -177,6 +182,8 @@ BUSINESS_TABLES = (
     BOX,
     ITEM_IN_BOX,
 )
+# These are filled by hand in the warehouse and the office, and not every export has them.
+SIDE_TABLES = (NOTES, BOX, ITEM_IN_BOX)
 
 # The pools are keyless lists, loaded from delimited files, from which generated rows draw their values.
 CITY_POOL = Table("city_aux", (_text("city", 128), Field("population", INT, required=False), _text("zips", 16)))
@@ -215,3 +222,8 @@ ORDER_INTAKE = Table(
 )
 
 TABLES = {table.name: table for table in (*BUSINESS_TABLES, *POOLS, ORDER_RATES, POOL_LINE, ORDER_INTAKE)}
+
+
+def references_to(parent: Table) -> list[tuple[Table, Field]]:
+    """The business tables and their fields that hold ids of `parent`."""
+    return [(table, field) for table in BUSINESS_TABLES for field in table.foreign_keys if field.parent == parent.name]

@@ -90,9 +90,19 @@ class DelimitedFiles:
         return sound.where(F.col("line_no") != HEADER_LINE).select("table_name", "file_name", "line_no", *self._values)
 
     def table(self, table: Table) -> DataFrame:
-        """One table's `records`, typed: file_name, line_no and its declared columns."""
-        own = self.records().where(_belongs_to(table))
-        return own.withColumns(typed_fields(table)).select("file_name", "line_no", *table.columns)
+        """One table's `typed_records`."""
+        return typed_records(self.records(), table)
+
+
+def typed_records(records: DataFrame, table: Table) -> DataFrame:
+    """One table's share of `DelimitedFiles.records`, typed: file_name, line_no and its declared columns."""
+    own = records.where(_belongs_to(table))
+    return own.withColumns(typed_fields(table)).select("file_name", "line_no", *table.columns)
+
+
+def text_fields(table: Table) -> list[Column]:
+    """The inverse of `typed_fields`."""
+    return [F.col(name).cast("string").alias(f"field_{index}") for index, name in enumerate(table.columns)]
 
 
 def typed_fields(table: Table) -> dict[str, Column]:

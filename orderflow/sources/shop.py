@@ -1,7 +1,7 @@
 """Opening a shop: its tables by name, wherever they are kept."""
 
 from collections import ChainMap
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,13 +68,19 @@ def working_copy(spark: SparkSession, source: Source, target: str | None, *table
 
     Jobs that change a table change this copy. To change a database in place, name it as both.
     """
-    shop, database = open_shop(spark, source), Database(spark, target)
-    if copies := {table.name: table.conform(shop[table.name]) for table in tables if table.name not in database}:
-        database.replace_all(copies)
+    database = Database(spark, target)
+    if copy_missing(open_shop(spark, source), database, tables):
         database.publish()
     return database
 
 
+def copy_missing(shop: Shop, database: Database, tables: Iterable[Table]) -> bool:
+    """Copy those of the shop's `tables` that the database lacks, as yet unpublished. Returns whether there were any."""
+    copies = {table.name: table.conform(shop[table.name]) for table in tables if table.name not in database}
+    database.replace_all(copies)
+    return bool(copies)
+
+
 def business_tables(shop: Shop) -> list[Table]:
     """The declarations of those business tables that the shop has, parents first."""
     return [table for table in BUSINESS_TABLES if table.name in shop]

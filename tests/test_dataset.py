@@ -8,6 +8,7 @@ from orderflow.defaults import NOW
 from orderflow.generation.dataset import Sizes, generate_and_report, generate_dataset
 from orderflow.generation.growth import ORDER_TABLES, extend_dataset
 from orderflow.operators.integrity import ConstraintError, require_sound
+from orderflow.plans.orders import order_overview
 from orderflow.quality import (
     audit_box_contents,
     audit_line_prices,
@@ -100,6 +101,24 @@ def test_a_shop_with_broken_references_gets_only_sound_orders(spark, tmp_path):
     assert tuples(extend_dataset(spark, source).select("order_id", "customer_id")) == [(n, 1) for n in range(58, 78)]
 
 
+def test_new_orders_adopt_no_orphans(spark, tmp_path):
+    tables = {
+        **dict.fromkeys(["city", "item", "employee", "placed_order"], [{}]),
+        "customer": [{"delivery_city_id": 1, "delivery_address": "1 Row"}],
+        "status_catalog": CATALOG,
+        "order_item": [{"placed_order_id": 2}],
+        "order_status": [{"placed_order_id": 3}],
+        "delivery": [{"placed_order_id": 4}],
+        "notes": [{"placed_order_id": 5}],
+        "box": [{"delivery_id": 2}],
+        "item_in_box": [{"box_id": 3}],
+    }
+    returned = extend_dataset(spark, write_export(tmp_path / "source", tables), tmp_path / "target", orders=20)
+    database = Database(spark, tmp_path / "target")
+    assert bag(order_overview(database).where("order_id > 1")) == bag(returned)
+    assert tuples(returned.selectExpr("min(order_id)")) == [(6,)] and database["box"].where("id IN (2, 3)").isEmpty()
+
+
 def test_planted_flaws_pass_the_constraints_but_not_the_audits(spark, small_shop, tmp_path):
     generate_dataset(spark, small_shop, tmp_path, customers=2000, orders=4000, items=5, flawed=True)
     database = Database(spark, tmp_path)
@@ -131,7 +150,7 @@ def test_from_text_files_to_reports(spark, tmp_path):
     result = generate_and_report(spark, str(tmp_path / "files"), tmp_path / "shop", customers=30)
 
     database = Database(spark, tmp_path / "shop")
-    assert (database.version, len(database), database["placed_order"].count()) == (1, 26, 240)
+    assert (database.version, len(database), database["placed_order"].count()) == (1, 25, 240)
     export = write_export(tmp_path / "export", {name: dicts(database[name]) for name in EXPORTED if name in database})
     for name in REPORTS:
         assert_matches_definition(name, database[name], export)

@@ -5,15 +5,20 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import pairwise
+from operator import itemgetter
 
 import pytest
 
 from orderflow.defaults import NOW
+from orderflow.generation import lines as lines_module
 from orderflow.generation.catalog import generate_items
-from orderflow.generation.lines import allocate_order_units, generate_order_lines
+from orderflow.generation.lines import OVERSIZED_LINES, allocate_order_units, generate_order_lines, with_quantities
+from orderflow.generation.master_data import extend_master_data
 from orderflow.generation.orders import generate_orders, generate_status_history
 from orderflow.generation.people import generate_customers, generate_employees
 from orderflow.generation.shipping import assign_missing_couriers, generate_deliveries, pack_boxes
+from orderflow.maintenance import insert_checked_orders
+from orderflow.operators.integrity import ConstraintError
 from orderflow.schema import CONFIRMED, DELIVERED, IN_TRANSIT, LIFE_CYCLE, PLACED, TABLES
 from orderflow.sources.database import Database
 from tests.support import (
@@ -27,6 +32,8 @@ from tests.support import (
     read_rows,
     reshuffled,
     shares,
+    stopping_at_publish,
+    tuples,
     write_export,
 )
 
@@ -197,7 +204,11 @@ def test_lines_use_up_each_budget(spark, tmp_path):
         "item": [{"price": 0}, {"price": 100}],
     }
     lines = dicts(generate_order_lines(spark, write_export(tmp_path / "source", tables), tmp_path / "target"))
-    assert_counts_from_one(column(dicts(Database(spark, tmp_path / "target")["order_item"]), "id"))
+    fitting = stored(spark, tmp_path / "target", "order_item")
+    oversized = dicts(Database(spark, tmp_path / "target")[OVERSIZED_LINES])
+    assert set(column(oversized, "placed_order_id")) == {4} and 4 not in column(fitting, "placed_order_id")
+    values = itemgetter("placed_order_id", "item_id", "quantity", "price")
+    assert Counter(map(values, fitting + oversized)) == Counter(map(values, lines))
 
     by_order = defaultdict(list)
     for line in lines:
@@ -212,6 +223,79 @@ def test_lines_use_up_each_budget(spark, tmp_path):
     assert_frequencies(column(lines, "item_id"), {1: 0.755, 2: 0.245})
 
 
+def test_the_lines_per_pass_change_no_line(spark, monkeypatch):
+    budgets = spark.range(300).selectExpr("id AS placed_order_id", "id * id * id AS budget")
+    in_one_pass = bag(with_quantities(budgets, seed=1))
+    monkeypatch.setattr(lines_module, "LINES_PER_PASS", 2)
+    assert bag(with_quantities(budgets, seed=1)) == in_one_pass
+    assert all(sum(quantities) == budget for _, budget, quantities in in_one_pass)
+
+
+def test_orders_can_be_inserted_beside_generated_lines(spark, small_shop, tmp_path):
+    generated = generate_order_lines(spark, small_shop, tmp_path).count()
+    inserted = insert_checked_orders(spark, small_shop, tmp_path).count()
+    assert inserted and Database(spark, tmp_path)["order_item"].count() == generated + inserted
+
+
+def test_boxes_need_a_packer(spark, awkward_shop, tmp_path):
+    shop = reshuffled(spark, awkward_shop)
+    with pytest.raises(ConstraintError, match="needs a packer"):
+        pack_boxes(spark, shop | {"employee": shop["employee"].limit(0)}, tmp_path)
+    assert not Database(spark, tmp_path)
+
+
+def test_names_that_are_too_long_are_stored_whole_and_reported(spark, awkward_shop, caplog):
+    assert "u" * 65 in column(dicts(generate_items(spark, awkward_shop, count=200)), "unit_name")
+    assert "Table unit has 0 missing required values and 1 that are too long" in caplog.text
+
+
+def established_shop(folder, files):
+    """Its orphans refer to customer 70, item 40, employee 9 and unit 12."""
+    tables = {
+        "pool_line": file_lines(POOL_FILES | {"city_aux/3.csv": ["Elsewhere,900,5"]} | files),
+        "city": [{"id": 8, "city_name": "Twin"}, {"id": 6, "city_name": "Twin"}, {"id": 2, "city_name": "elsewhere"}],
+        "unit": [{"id": 5, "unit_name": "kg"}, {"id": 3, "unit_name": "kg", "unit_short": "far too long"}],
+        "customer": [{"city_id": 99}] * 60,
+        "item": [{"unit_id": 12}] * 30,
+        "notes": [{"customer_id": 70}],
+        "item_in_box": [{"item_id": 40}],
+        "box": [{"employee_id": 9}],
+    }
+    return write_export(folder, tables)
+
+
+def test_master_data_grows_under_unused_ids_at_once_and_once(spark, tmp_path, monkeypatch):
+    source, target = established_shop(tmp_path / "source", {}), tmp_path / "target"
+    with stopping_at_publish(monkeypatch):
+        extend_master_data(spark, source, target)
+    assert not Database(spark, target)
+    result = extend_master_data(spark, source, target)
+    assert bag(extend_master_data(spark, source, target)) == bag(result)
+
+    added = defaultdict(list)
+    for row in dicts(result.orderBy("id")):
+        added[row["table_name"]].append(row)
+    assert [(row["id"], row["label"], row["city_id"]) for row in added["shop_customer"]] == [
+        (70 + n, f"{row['first_name']}{row['last_name']}{n}", 6) for n, row in enumerate(added["shop_customer"], 1)
+    ]
+    assert [(row["id"], row["label"]) for row in added["employee"]] == [(9 + n, f"EMP_C{n}") for n in range(1, 11)]
+    assert column(added["item"], "id") == list(range(41, 71))
+    assert sorted(column(added["item_unit"], "label")) == ["KG", "litre"]
+    assert [unit for unit in dict.fromkeys(column(added["item"], "unit_id")) if unit != 3] == [13, 14]
+
+    database = Database(spark, target)
+    assert all(database[name].schema == TABLES[name].schema for name in database)
+    assert dicts(database["customer"].where("id <= 70").orderBy("id")) == read_rows(source, "customer")
+    assert tuples(database["customer_personality"].select("id")) == [(n,) for n in range(71, 131)]
+
+
+def test_master_data_that_does_not_fit_is_not_published(spark, tmp_path):
+    source = established_shop(tmp_path / "source", {"item_aux/1.csv": [f"Log,{'u' * 65},1"]})
+    with pytest.raises(ConstraintError, match="^unit has 1 length_faults$"):
+        extend_master_data(spark, source, tmp_path / "target")
+    assert not Database(spark, tmp_path / "target")
+
+
 def test_deliveries_follow_the_status_log(spark, awkward_shop, medium_shop, tmp_path):
     expected = """
         SELECT placed_order_id, min(status_time) FILTER (status_name = 'in transit') AS departure,

@@ -4,11 +4,11 @@ import gzip
 
 import pytest
 
-from orderflow.generation.people import generate_employees
+from orderflow.generation import generate_customers, generate_employees, generate_items
 from orderflow.loading.checked import import_checked_shop
 from orderflow.loading.dimensions import get_or_create_units
 from orderflow.loading.install import DATABASE_TABLES, install_shop_database
-from orderflow.loading.pools import load_pool_files, quarantine_pool_lines
+from orderflow.loading.pools import load_brand_files, load_pool_files, quarantine_pool_lines
 from orderflow.quality.constraints import audit_shop_constraints
 from orderflow.schema import CITY_POOL, LIFE_CYCLE, POOLS
 from orderflow.session import session_settings
@@ -54,8 +54,9 @@ def test_a_folder_without_pools_is_an_error(spark, tmp_path):
 
 def test_files_load_by_position_or_not_at_all(spark, tmp_path):
     source = write_files(tmp_path / "files", FILES)
-    load_pool_files(spark, source, tmp_path / "shop")
-    cities = Database(spark, tmp_path / "shop")[CITY_POOL.name]
+    loaded = load_pool_files(spark, source, tmp_path / "shop")
+    assert tuples(Database(spark, tmp_path / "shop")[CITY_POOL.name]) == [("Ash, Upper", 10, "007"), ("Zoë", None, "")]
+    cities = loaded.where("pool = 'city_aux'").select("file_name", "line_no", "name", "population", "zips")
     assert tuples(cities) == [("city_aux/1.csv", 2, "Ash, Upper", 10, "007"), ("city_aux/1.csv", 3, "Zoë", None, "")]
 
     reasons = ["quoting", "field_count", "not_integer", "too_long", "required"]
@@ -81,6 +82,22 @@ def test_installing_replaces_everything_at_once_and_feeds_the_generator(spark, t
     assert tuples(generate_employees(spark, target, target, count=1)) == [(1, "EMP_C1", "Ana", "Ray")]
 
 
+def test_loaded_pools_give_the_draws_of_their_files_until_reloaded(spark, small_shop, tmp_path, like_a_cluster):
+    target = str(tmp_path / "shop")
+    load_pool_files(spark, small_shop, target)
+    with pytest.raises(ValueError, match="brand_aux, which .* has not loaded"):
+        generate_items(spark, target, count=1)
+    load_brand_files(spark, small_shop, target)
+    assert {name: rows.schema for name, rows in Database(spark, target).items()} == {t.name: t.schema for t in POOLS}
+    for job in (generate_customers, generate_items):
+        assert bag(job(spark, target, count=300)) == bag(job(spark, small_shop, count=300))
+
+    load_pool_files(spark, write_files(tmp_path / "files", FILES), target)
+    assert tuples(generate_employees(spark, target, count=1)) == [(1, "EMP_C1", "Ana", "Ray")]
+    with pytest.raises(ValueError, match="no pool files"):
+        load_pool_files(spark, target)
+
+
 def test_units_are_created_once(spark, awkward_shop, tmp_path):
     first = get_or_create_units(spark, awkward_shop, tmp_path)
     units = bag(Database(spark, tmp_path)["unit"])
