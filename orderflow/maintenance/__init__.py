@@ -1,5 +1,6 @@
 """Jobs that change stored tables. Each publishes all its changes or none, and can be run again."""
 
+from orderflow.maintenance.archive import archive_closed_orders
 from orderflow.maintenance.deliveries import merge_delivery_times
 from orderflow.maintenance.intake import insert_checked_orders
 from orderflow.maintenance.notes import collect_order_notes
@@ -7,6 +8,7 @@ from orderflow.maintenance.renumber import renumber_orders
 from orderflow.maintenance.spend import refresh_customer_spend
 
 __all__ = [
+    "archive_closed_orders",
     "collect_order_notes",
     "insert_checked_orders",
     "merge_delivery_times",

@@ -9,8 +9,11 @@ remarks AS (
     WHERE trim(note_text, ' ') <> '' AND placed_order_id IN (SELECT id FROM placed_order)
     GROUP BY ALL
 )
-SELECT row_number() OVER (ORDER BY note_time, placed_order_id, note_text) AS id,
+SELECT * FROM notes
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM notes) + row_number() OVER (ORDER BY note_time, placed_order_id, note_text),
        placed_order_id, e.id AS employee_id, c.id AS customer_id, note_time, note_text
 FROM remarks r
+ANTI JOIN notes USING (note_time, placed_order_id, note_text)
 LEFT JOIN employee e ON e.id = r.employee_id
 LEFT JOIN shop_customer c ON c.id = r.customer_id

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderflow.operators.joins import skew_join
 from orderflow.operators.numbering import number_rows
 from orderflow.parallel import run_together
-from orderflow.schema import ORDER_ITEM, PLACED_ORDER
+from orderflow.schema import ORDER_ITEM, PLACED_ORDER, references_to
 from orderflow.sources.database import Database
 from orderflow.sources.shop import Source, open_shop
 
@@ -15,12 +15,15 @@ def renumber_orders(spark: SparkSession, source: Source, target: str | None = No
     """Store copies of the orders, numbered from 1 by time, and of their lines, numbered from 1 by order.
 
     Lines of missing orders are left out. Returns old and new ids: one row per line, and one for
-    each order without lines. `target` cannot be the source itself, whose events and deliveries
-    would be left with the old order ids.
+    each order without lines. `target` cannot be the source itself, nor hold any events,
+    deliveries or notes, which would be left with the old order ids.
     """
     shop, database = open_shop(spark, source), Database(spark, target)
     if isinstance(shop, Database) and shop.folder == database.folder:
         raise ValueError("Orders cannot be renumbered in place")
+    children = [table.name for table, _ in references_to(PLACED_ORDER) if table != ORDER_ITEM]
+    if held := [name for name in children if name in database and not database[name].isEmpty()]:
+        raise ValueError(f"The target's {', '.join(held)} would be detached from their orders")
     headers = shop[PLACED_ORDER.name].withColumnRenamed("id", "old_order_id")
     headers = number_rows(headers, ["time_placed", "old_order_id"], "new_order_id")
     order_ids = headers.select("old_order_id", "new_order_id")

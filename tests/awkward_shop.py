@@ -151,9 +151,36 @@ def awkward_tables(seed=7):
         "delivery": deliveries,
         "order_intake": _intake(chance),
         "pool_line": chance.sample(file_lines(POOL_FILES), len(file_lines(POOL_FILES))),
+        **_boxes(chance, deliveries, lines),
+        "notes": [
+            {
+                "id": chance.randrange(150),
+                "placed_order_id": sometimes(skewed(list(placed))),
+                "employee_id": sometimes(skewed([1, 99])),
+                "customer_id": sometimes(skewed([*customer_ids, 998])),
+                "note_time": sometimes(chance.choice(MOMENTS)),
+                "note_text": chance.choice(DETAILS),
+            }
+            for _ in range(120)
+        ],
     }
 
 
+def _boxes(chance, deliveries, lines):
+    """Boxes that hold some of their order's lines, often miscounted or beside a replacement."""
+    orders = dict(enumerate((delivery["placed_order_id"] for delivery in deliveries), 1))
+    boxes, contents = [], [{"box_id": 99_999, "is_replacement": True}]
+    for delivery_id in chance.choices([*orders, 9999], k=500) + [9999]:
+        packer, code = chance.choice([1, 2, 99, None]), chance.choice([f"B{len(boxes)}", "B1", "B" * 33])
+        boxes.append({"delivery_id": delivery_id, "employee_id": packer, "box_code": code})
+        own = [line["item_id"] for line in lines if line["placed_order_id"] == orders.get(delivery_id)]
+        for item_id in [*own, chance.choice([0, 2, 4, 997])]:
+            if chance.random() < 0.7:
+                packed = {"quantity": chance.choice([1, 1, 2, 0, -1]), "is_replacement": chance.random() < 0.4}
+                contents.append({"box_id": len(boxes), "item_id": item_id} | packed)
+    return {"box": boxes, "item_in_box": contents}
+
+
 def _intake(chance):
     """For every odd value, an order with one row that has it and one sound row; a fifth of the rows come twice."""
     oddities = [{column: value} for column, values in ODD_INTAKE_VALUES.items() for value in values]

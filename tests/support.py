@@ -23,7 +23,7 @@ from orderflow.sql_definitions import sql_definitions
 
 EXPORTED = (
     "city unit status_catalog employee item customer placed_order order_item order_status delivery "
-    "order_intake pool_line"
+    "box item_in_box notes order_intake pool_line"
 ).split()
 START = datetime(2024, 1, 1)
 FILLERS = {T.StringType: "x", T.LongType: 1, T.DecimalType: 1, T.TimestampNTZType: START, T.BooleanType: False}

@@ -4,11 +4,14 @@ from datetime import datetime
 
 import pytest
 
+from orderflow.maintenance.archive import ARCHIVED_TABLES, archive_closed_orders
 from orderflow.maintenance.deliveries import merge_delivery_times
 from orderflow.maintenance.intake import QUARANTINE, insert_checked_orders
 from orderflow.maintenance.renumber import renumber_orders
 from orderflow.maintenance.spend import refresh_customer_spend
+from orderflow.schema import NOTES, ORDER_ITEM, ORDER_STATUS, PLACED_ORDER
 from orderflow.sources.database import Database
+from orderflow.sources.shop import open_shop, working_copy
 from tests.support import CATALOG, bag, stopping_at_publish, tuples, write_export
 
 MAY, JUNE = datetime(2024, 5, 1), datetime(2024, 6, 1)
@@ -99,3 +102,30 @@ def test_renumbered_copies_keep_their_other_columns(spark, tmp_path):
     assert tuples(database["order_item"].select("id", "placed_order_id", "item_id")) == [(1, 1, 109), (2, 2, 105)]
     with pytest.raises(ValueError, match="in place"):
         renumber_orders(spark, target, target)
+
+
+def test_orders_are_not_renumbered_under_the_events_of_a_target(spark, small_shop, tmp_path):
+    working_copy(spark, small_shop, tmp_path, PLACED_ORDER, ORDER_ITEM, ORDER_STATUS)
+    for source in (small_shop, str(tmp_path)):
+        with pytest.raises(ValueError, match="order_status would be detached"):
+            renumber_orders(spark, source, tmp_path.as_uri())
+
+
+def test_archiving_stores_every_row_once_and_late_rows_follow(spark, awkward_shop, tmp_path, monkeypatch):
+    with stopping_at_publish(monkeypatch):
+        archive_closed_orders(spark, awkward_shop, tmp_path)
+    assert not Database(spark, tmp_path)
+    summary = bag(archive_closed_orders(spark, awkward_shop, tmp_path).where("table_name <> 'notes'"))
+    database = Database(spark, tmp_path)
+    for table in ARCHIVED_TABLES:
+        live, archived = database[table.name], database[table.archive_name]
+        assert bag(live) + bag(archived.drop("order_month")) == bag(open_shop(spark, awkward_shop)[table.name])
+        assert {path.split("/")[-2] for path in archived.inputFiles()} == {
+            f"order_month={month}" for month in ("2023-11-01", "2024-03-01")
+        }
+
+    order_id, month = database["archived_placed_order"].select("id", "order_month").first()
+    database.append("notes", NOTES.conform(spark.sql(f"SELECT 5000 AS id, {order_id} AS placed_order_id")))
+    database.publish()
+    assert bag(archive_closed_orders(spark, awkward_shop, tmp_path).where("table_name <> 'notes'")) == summary
+    assert tuples(Database(spark, tmp_path)["archived_notes"].where("id = 5000").select("order_month")) == [(month,)]
