@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.integrity import with_violations
-from orderflow.operators.joins import union_all
+from orderflow.operators.joins import skew_join, union_all
 from orderflow.parallel import run_together
 from orderflow.schema import TABLES, Table
 from orderflow.sources.database import Database
@@ -38,8 +38,11 @@ def import_checked_shop(spark: SparkSession, source: Source, target: str | None
 
 
 def _import_table(shop: Shop, database: Database, table: Table) -> None:
-    """Check the shop's table against the parents accepted so far, and store its two halves."""
+    """Check the shop's table against the parents accepted so far, and store its two halves.
+
+    The rows are judged once. A sound row has an id that no refused row shares, which finds it again.
+    """
     judged = with_violations(with_tables(database, **{table.name: shop[table.name]}), table)
-    is_sound = F.array_size("violations") == 0
-    accepted, refused = judged.where(is_sound).drop("violations"), judged.where(~is_sound)
-    database.replace_all({table.name: accepted, f"refused_{table.name}": refused})
+    refused = database.replace(f"refused_{table.name}", judged.where(F.array_size("violations") > 0))
+    with_id = table.conform(shop[table.name]).dropna(subset="id")
+    database.replace(table.name, skew_join(with_id, refused.select("id").distinct(), "id", "left_anti"))

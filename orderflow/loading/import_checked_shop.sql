@@ -1,4 +1,4 @@
--- For exports whose ids are unique and whose required columns are filled.
+-- For exports in which only notes repeat an id, and only notes and packers are missing where required.
 WITH
 units AS (
     SELECT id, [
@@ -22,6 +22,7 @@ employees AS (
         if(length(last_name) > 64, 'length: last_name', NULL)
     ] AS violations FROM employee
 ),
+sound_employees AS (SELECT id FROM employees WHERE list_count(violations) = 0),
 sound_cities AS (SELECT id FROM cities WHERE list_count(violations) = 0),
 items AS (
     SELECT id, [
@@ -70,10 +71,37 @@ log_entries AS (
 deliveries AS (
     SELECT id, [
         if(placed_order_id NOT IN (FROM sound_headers), 'reference: placed_order_id', NULL),
-        if(employee_id IS NOT NULL AND employee_id NOT IN (SELECT id FROM employees WHERE list_count(violations) = 0),
-           'reference: employee_id', NULL)
+        if(employee_id IS NOT NULL AND employee_id NOT IN (FROM sound_employees), 'reference: employee_id', NULL)
     ] AS violations FROM delivery
 ),
+boxes AS (
+    SELECT id, [
+        if(length(box_code) > 32, 'length: box_code', NULL),
+        if(delivery_id NOT IN (SELECT id FROM deliveries WHERE list_count(violations) = 0),
+           'reference: delivery_id', NULL),
+        if(employee_id IS NULL, 'required: employee_id', NULL),
+        if(employee_id IS NOT NULL AND employee_id NOT IN (FROM sound_employees), 'reference: employee_id', NULL)
+    ] AS violations FROM box
+),
+contents AS (
+    SELECT id, [
+        if(box_id NOT IN (SELECT id FROM boxes WHERE list_count(violations) = 0), 'reference: box_id', NULL),
+        if(item_id NOT IN (SELECT id FROM items WHERE list_count(violations) = 0), 'reference: item_id', NULL)
+    ] AS violations FROM item_in_box
+),
+remarks AS (
+    SELECT id, [
+        if(count(*) OVER (PARTITION BY id) > 1, 'key: id', NULL),
+        if(placed_order_id IS NULL, 'required: placed_order_id', NULL),
+        if(note_time IS NULL, 'required: note_time', NULL),
+        if(note_text IS NULL, 'required: note_text', NULL),
+        if(placed_order_id IS NOT NULL AND placed_order_id NOT IN (FROM sound_headers),
+           'reference: placed_order_id', NULL),
+        if(employee_id IS NOT NULL AND employee_id NOT IN (FROM sound_employees), 'reference: employee_id', NULL),
+        if(customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM customers WHERE list_count(violations) = 0),
+           'reference: customer_id', NULL)
+    ] AS violations FROM notes
+),
 judged (table_name, row_id, violations) AS (
     SELECT 'item_unit', * FROM units
     UNION ALL SELECT 'city', * FROM cities
@@ -85,5 +113,8 @@ judged (table_name, row_id, violations) AS (
     UNION ALL SELECT 'order_item', * FROM lines
     UNION ALL SELECT 'order_status', * FROM log_entries
     UNION ALL SELECT 'delivery', * FROM deliveries
+    UNION ALL SELECT 'box', * FROM boxes
+    UNION ALL SELECT 'item_in_box', * FROM contents
+    UNION ALL SELECT 'notes', * FROM remarks
 )
 SELECT * FROM (SELECT table_name, row_id, unnest(violations) AS violation FROM judged) WHERE violation IS NOT NULL

@@ -1,28 +1,33 @@
-"""The declared constraints, checked across all business tables that a shop has."""
+"""The declared constraints, checked across the business tables that a shop has."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators.integrity import count_faults, orphans
-from orderflow.sources.shop import Source, business_tables, open_shop, with_stored_names
+from orderflow.schema import SIDE_TABLES, Table
+from orderflow.sources.shop import Shop, Source, business_tables, open_shop, with_stored_names
 
 
-def audit_shop_constraints(spark: SparkSession, source: Source) -> DataFrame:
+def audit_shop_constraints(spark: SparkSession, source: Source, side_tables: bool = False) -> DataFrame:
     """Per business table: its rows, and its faults of key, required column, foreign key and length.
 
     Files enforce no constraint, so run this on every export. key_faults counts rows, the other three count
-    values, and a table has passed if all four are 0.
+    values, and a table has passed if all four are 0. `side_tables` adds notes, boxes and their contents.
     """
     shop = open_shop(spark, source)
-    return with_stored_names(count_faults(shop, business_tables(shop)), shop)
+    return with_stored_names(count_faults(shop, _audited_tables(shop, side_tables)), shop)
 
 
-def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, source: Source, side_tables: bool = False) -> DataFrame:
     """Every row and column that holds the id of a missing parent row. Nulls pass, and faults do not cascade.
 
     Such rows silently drop out of joins. Returns child_table, child_column, the child's row_id and the
-    missing_id.
+    missing_id. `side_tables` adds notes, boxes and their contents.
     """
     shop = open_shop(spark, source)
-    return with_stored_names(orphans(shop, business_tables(shop)), shop).selectExpr(
+    return with_stored_names(orphans(shop, _audited_tables(shop, side_tables)), shop).selectExpr(
         "table_name AS child_table", "column_name AS child_column", "row_id", "value AS missing_id"
     )
+
+
+def _audited_tables(shop: Shop, side_tables: bool) -> list[Table]:
+    return [table for table in business_tables(shop) if side_tables or table not in SIDE_TABLES]

@@ -26,6 +26,8 @@ def like_a_cluster(spark):
 
 @pytest.fixture(scope="session")
 def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from orderflow.quality import audit_box_contents, audit_natural_keys
+from orderflow.quality import audit_box_contents, audit_natural_keys, check_foreign_keys
 from orderflow.reports import packer_workload
 from tests.support import CATALOG, tuples, write_export
 
@@ -72,4 +72,9 @@ def test_box_codes_are_audited_where_there_are_boxes(spark, packed_shop):
 
 @pytest.mark.parametrize("job", [audit_box_contents, packer_workload])
 def test_an_empty_shop_gives_no_rows(spark, tmp_path, job):
-    assert job(spark, write_export(tmp_path, {"box": [], "item_in_box": []})).isEmpty()
+    assert job(spark, write_export(tmp_path, {})).isEmpty()
+
+
+def test_the_references_of_boxes_are_checked_on_request(spark, packed_shop):
+    found = check_foreign_keys(spark, packed_shop, side_tables=True).where("missing_id = 99")
+    assert tuples(found) == [("box", "delivery_id", 5, 99), ("item_in_box", "box_id", 9, 99)]
