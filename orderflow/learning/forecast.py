@@ -66,7 +66,7 @@ def _shop_forecast(history: DataFrame, days: int) -> list[float]:
 
 
 def _weekday_sums(history: DataFrame) -> DataFrame:
-    """Per weekday, over all days with or without orders: the weighted powers of the week, and those times the orders."""
+    """Per weekday, over days with and without orders: the weighted powers of the week, and those times the orders."""
     first_day = history.agg(F.min("day")).first()[0] or -1
     empty_days = history.sparkSession.range(first_day, 0).selectExpr("id AS day", "0L AS count")
     calendar = empty_days.union(history.select("day", "count")).groupBy("day").agg(F.sum("count").alias("count"))

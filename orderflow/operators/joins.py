@@ -45,7 +45,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
 
 
 def salt(left: DataFrame, key: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """The two halves of a `salted_join`: `left` with its _salt, and a function that copies rows to their key's salts."""
+    """The halves of a `salted_join`: `left` with its _salt, and a function that copies rows to their key's salts."""
     hot_keys = F.broadcast(_hot_keys(left, key))
 
     def salted(value: str, rows: DataFrame) -> DataFrame:

@@ -24,7 +24,12 @@ def top_k(rows: DataFrame, order_by: Ordering, k: int) -> DataFrame:
 
 
 def top_fraction(
-    rows: DataFrame, metric: str, tie_break: str, fraction: float | Decimal, rank: str | None, base: Column | None = None
+    rows: DataFrame,
+    metric: str,
+    tie_break: str,
+    fraction: float | Decimal,
+    rank: str | None,
+    base: Column | None = None,
 ) -> DataFrame:
     """The `fraction`, rounded half up, of the rows with a `metric` that have the highest, numbered from 1 in `rank`.
 
@@ -38,7 +43,8 @@ def top_fraction(
     kept = share_of(size or 0, fraction)
     cut, margin = max(1 - kept / max(contenders, 1), 0.0), 2 * SKETCH_RANK_ERROR
     bounds = rows.approxQuantile(metric, [max(cut - margin, 0.0), min(cut + margin, 1.0)], SKETCH_RANK_ERROR)
-    (floor, ceiling), value, order = bounds or (0.0, 0.0), F.col(metric).cast("double"), highest_first(metric, tie_break)
+    floor, ceiling = bounds or (0.0, 0.0)
+    value, order = F.col(metric).cast("double"), highest_first(metric, tie_break)
     if rank:
         return number_rows(rows.where(value >= floor), order, rank).where(F.col(rank) <= kept)
 

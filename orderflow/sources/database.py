@@ -88,7 +88,7 @@ class Database(Mapping[str, DataFrame]):
         return self._read(StructType.fromJson(stored.schema), *parts)
 
     def recreate(self, name: str, schema: StructType, partitioned_by: Sequence[str] = ()) -> None:
-        """Drop the table, if there is one, and create it empty. Its last columns may give appended rows their folders."""
+        """Drop the table, if there is one, and create it empty. Its last columns may name folders for its rows."""
         self._tables[name] = StoredTable(schema.jsonValue(), partitioned_by=list(partitioned_by))
 
     def drop(self, name: str) -> None:

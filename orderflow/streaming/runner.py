@@ -4,7 +4,7 @@ import logging
 import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.session import session_settings
@@ -32,7 +32,7 @@ _one_start_at_a_time = threading.Lock()
 def streaming_shop(export: Export, *streams: str) -> Shop:
     """The export's tables, of which `streams` are read as streams while the others stand still."""
     if is_database(export.spark, export.folder):
-        raise ValueError(f"{export.folder} is a database; a stream reads an export folder, to which files are only added")
+        raise ValueError(f"{export.folder} is a database; a stream reads an export, to which files are only added")
     return with_tables(export, **{name: export.stream(name, BYTES_PER_BATCH) for name in streams})
 
 

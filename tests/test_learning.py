@@ -180,7 +180,8 @@ def test_the_forecast_continues_a_trend_and_a_weekly_rhythm(spark, tmp_path):
 def test_the_forecast_learns_from_the_whole_history_however_long_or_short(spark, tmp_path):
     def forecast(*ages):
         orders = [{"time_placed": datetime(2024, 6, 1) - timedelta(days=age)} for age in ages]
-        return [row[-1] for row in tuples(forecast_city_orders(spark, write_export(tmp_path, {"placed_order": orders})))]
+        shop = write_export(tmp_path, {"placed_order": orders})
+        return [row[-1] for row in tuples(forecast_city_orders(spark, shop))]
 
     every_day = range(1, 280)
     assert forecast(*every_day) == pytest.approx([1] * 14)

@@ -194,7 +194,7 @@ def test_an_empty_shop_gives_no_rows(spark, empty_shop, job):
     assert job(spark, empty_shop).isEmpty()
 
 
-def test_a_matrix_product_shuffles_the_members_only_by_basket(spark, mixed_baskets, like_a_cluster, capsys, monkeypatch):
+def test_a_matrix_product_shuffles_the_members_once(spark, mixed_baskets, like_a_cluster, capsys, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     stored = Baskets(mixed_baskets[1])
     product = PairCountMatrix(stored).times(spark.range(100).selectExpr("id AS item", "1D AS value"))

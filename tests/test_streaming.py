@@ -123,7 +123,8 @@ def test_the_sums_per_order_stay_merged_however_many_batches_come(spark, tmp_pat
     for name in streams:
         for part in range(8):
             deliver(source, name, arrow_table(name, tables[name])[part::8])
-    assert_matches_definition("stream_slowest_cities", stream_slowest_cities(spark, source, tmp_path / "target"), source)
+    slowest = stream_slowest_cities(spark, source, tmp_path / "target")
+    assert_matches_definition("stream_slowest_cities", slowest, source)
 
     database = Database(spark, tmp_path / "target")
     sums = database["order_dispatch_sums"]
