@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +31,16 @@ def sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 COMMANDS = {**JOBS, "sql": sql}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = COMMANDS) -> argparse.ArgumentParser:
     """One command per job, with an argument for each of its parameters."""
     parser = argparse.ArgumentParser(prog="orderflow", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="<job>")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -54,16 +56,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = COMMANDS) -> None:
     """Run one command, store or print its result, and remove the intermediate tables that it wrote."""
-    arguments = vars(build_parser().parse_args(argv))
-    name, output, rows_to_show = (arguments.pop(key) for key in ("job", "output", "show"))
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    name, source, output, rows_to_show = (arguments.pop(key) for key in ("job", "source", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("orderflow").setLevel(logging.INFO)
 
     spark = build_session()
     with scratch_scope(spark):
-        result = COMMANDS[name](spark, **arguments)
+        result = jobs[name](spark, source, **arguments)
         if output:
             result.write.parquet(output)
         else:
