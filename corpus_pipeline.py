@@ -8,6 +8,7 @@ and n_chars are passed on untouched whatever their names, and no documents give
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.cli import main
 from orderflow.llm.decontamination import flag_contamination
 from orderflow.llm.near_duplicates import drop_near_duplicates
 from orderflow.llm.packing import cut_pieces, pack_pieces
@@ -74,3 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the whole `row`, so that the columns they add replace none of its own."""
     return docs.select(whole_row().alias("row"), "doc_id", "text")
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

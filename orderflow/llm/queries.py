@@ -110,6 +110,20 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    page_texts,
+    document_languages,
+    document_toxicity,
+    duplicate_documents,
+    repeated_text,
+    contaminated_documents,
+    stored_tokens,
+    packed_pieces,
+    document_shards,
+    embedding_neighbours,
+)
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model learned from the labelled documents that are not held out."""
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
