@@ -26,7 +26,7 @@ CONTAINER_TAGS = frozenset({"", *"article aside body center div footer form head
 # How far up a block's container is sought.
 CONTAINER_LEVELS = 4
 BOILERPLATE_MARKS = frozenset(
-    {"aside", "button", "dialog", "footer", "form", "nav", "cue:hidden", *(f"cue:{cue}" for cue in CUES)} - {"cue:content"}
+    [*"aside button dialog footer form nav cue:hidden".split(), *(f"cue:{cue}" for cue in CUES if cue != "content")]
 )
 SENTENCE_ENDS = ".!?。"
 # Longer pages are cut into chains of this length for training, and the sample is bounded in chains.
@@ -157,7 +157,8 @@ def _kinship(container: Element, heaviest: Element | None) -> str:
 
 def _labels_by_markup(blocks: list[Block]) -> list[bool]:
     """The labels of a page whose one title and most prose are in an `article` without lists of links; else none."""
-    labels = ["article" in block.element.marks and BOILERPLATE_MARKS.isdisjoint(block.element.marks) for block in blocks]
+    all_marks = (block.element.marks for block in blocks)
+    labels = ["article" in marks and BOILERPLATE_MARKS.isdisjoint(marks) for marks in all_marks]
     main = list(compress(blocks, labels))
     is_plain = (
         sum(block.element.tag == "h1" for block in main) == 1

@@ -36,12 +36,13 @@ def allowed_edits(term: str) -> int:
 
 
 class Lexicon:
-    """Terms in a trie. A term is a word in the characters of `alphabet`, or a stem like `idiot*` that words begin with."""
+    """Terms in a trie. A term is a word of the `alphabet`, or a stem like `idiot*` that words begin with."""
 
     def __init__(self, terms: Sequence[str], alphabet: np.ndarray):
         spellings = [alphabet[code_points(term.removesuffix(STEM_MARK))].tolist() for term in terms]
-        if unfit := [term for term, codes in zip(terms, spellings) if not (all(codes) and 0 < len(codes) <= LONGEST_TERM)]:
-            raise ValueError(f"A term is one word of up to {LONGEST_TERM} characters, unlike {unfit}")
+        for term, codes in zip(terms, spellings):
+            if not (all(codes) and 0 < len(codes) <= LONGEST_TERM):
+                raise ValueError(f"A term is one word of up to {LONGEST_TERM} characters, unlike {term!r}")
         self.alphabet = alphabet
         self.characters = np.array(sorted({0, *(code for codes in spellings for code in codes)}))
         self.edits = list(map(allowed_edits, terms))
@@ -83,8 +84,15 @@ class Lexicon:
         return masks
 
     def _walk(
-        self, node: _Node, depth: int, words: np.ndarray, states: list[np.ndarray], masks: np.ndarray, finals: np.ndarray
+        self,
+        node: _Node,
+        depth: int,
+        words: np.ndarray,
+        states: list[np.ndarray],
+        masks: np.ndarray,
+        finals: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, int, int]]:
+        """For each term from `node` down and each number of edits, those of `words` whose automata accept it."""
         if node.stem is not None:
             yield words[states[0] != 0], node.stem, 0
         if node.word is not None:

@@ -53,7 +53,7 @@ class Quantizer:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`shards` has a row for each part of a list. `sizes` counts each list's vectors, and a query scans `probes` lists."""
+    """`shards` has a row for each part of a list, `sizes` counts each list's vectors, and a query scans `probes`."""
 
     quantizer: Quantizer
     sizes: np.ndarray
@@ -106,7 +106,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10) -> D
     quantizer, sizes, dimensions, probes = index.quantizer, index.sizes, index.dimensions, index.probes
 
     def choose_lists(column: pa.Array) -> Columns:
-        order = np.argsort(quantizer.distances(_matrix(column, dimensions)), axis=1)
+        order = np.argsort(quantizer.distances(_matrix(column, dimensions)), axis=1).astype(np.int32)
         enough = (np.cumsum(sizes[order], axis=1) <= k).sum(axis=1) + 1
         near = np.maximum(enough, math.ceil(NEAR_SHARE * probes))
         return {
@@ -116,7 +116,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10) -> D
 
     usable = _sound(queries).where(F.size("embedding") == dimensions)
     distinct = usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("embedding"))
-    routed = store(add_columns(distinct, "embedding", choose_lists, "near array<bigint>, far array<bigint>"), "queries")
+    routed = store(add_columns(distinct, "embedding", choose_lists, "near array<int>, far array<int>"), "queries")
     near = store(_ranked(_scan(index, routed.withColumn("radius", F.lit(math.inf)), "near", k), k), "near-neighbours")
     radii = near.where(F.col("rank") == k).select("query_id", F.col("score").alias("radius"))
     far = _scan(index, routed.join(radii, "query_id", "left").fillna(math.inf, "radius"), "far", k)
@@ -155,7 +155,7 @@ def _scan(index: VectorIndex, queries: DataFrame, lists: str, k: int) -> DataFra
         parts = list(_scan_shard(quantizer, tile, shard, k)) if tile.num_rows and shard.num_rows else []
         return pa.Table.from_batches(map(to_batch, parts or [{"query_id": [], "vec_id": [], "score": []}]))
 
-    probing = queries.select("query_id", "embedding", "radius", F.explode(F.col(lists).cast("array<int>")).alias("list"))
+    probing = queries.select("query_id", "embedding", "radius", F.explode(lists).alias("list"))
     # One row per list.
     tiles = F.broadcast(probing.groupBy("list").agg(F.ceil(F.count("*") * dimensions / SHARD_VALUES).alias("tiles")))
     tiled_queries = probing.join(tiles, "list").withColumn("tile", F.pmod(F.xxhash64("query_id"), F.col("tiles")))

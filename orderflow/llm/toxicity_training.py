@@ -39,11 +39,12 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, texts_per_label: in
     labels at all the result is the default model.
     """
     spark = docs.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
     with scratch_scope(spark):
         chosen = F.broadcast(sample_rows(usable, texts_per_label, per="label"))
         texts = docs.select("doc_id", "text").join(chosen, "doc_id").dropna()
-        sample = store(_without_near_copies(texts).repartition(spark.sparkContext.defaultParallelism), "toxicity-sample")
+        sample = store(_without_near_copies(texts).repartition(cores), "toxicity-sample")
         model = _with_look_alikes(ToxicityModel(_term_weights(sample)), sample)
         return replace(model, coefficients=_coefficients(model, sample))
 
@@ -72,8 +73,8 @@ def _term_weights(sample: DataFrame) -> dict[str, float]:
     counted = map_chunks(sample, count, "term string, toxic int, clean int, holders int", CHUNK_BYTES)
     totals = counted.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean", "holders")])
     is_seed = F.col("term").isin(*SEED_TERMS)
-    toxic = F.col("toxic") + is_seed.cast("int")
-    judged = totals.withColumns({"weight": toxic / F.expr("toxic + clean + 1"), "evidence": _evidence(toxic_share or 0)})
+    weight = (F.col("toxic") + is_seed.cast("int")) / F.expr("toxic + clean + 1")
+    judged = totals.withColumns({"weight": weight, "evidence": _evidence(toxic_share or 0)})
     telling = (F.col("holders") >= MIN_TEXTS) & (F.col("weight") >= MIN_PRECISION) & (F.col("evidence") >= MIN_EVIDENCE)
     best = judged.where(telling | is_seed).orderBy(F.desc("evidence"), "term").limit(MAX_CANDIDATES).collect()
 

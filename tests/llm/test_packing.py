@@ -34,7 +34,8 @@ def gapless_fills(pieces):
 
 
 def pieces_of(spark, lengths):
-    return spark.createDataFrame([(n, 0, size) for n, size in enumerate(lengths)], "doc_id long, piece int, length long")
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+    return spark.createDataFrame(rows, "doc_id bigint, piece int, length bigint")
 
 
 @pytest.mark.parametrize("capacity, longest", [(1, 1), (7, 7), (64, 64), (100, 45), (2048, 2048)])
@@ -91,7 +92,8 @@ def test_an_empty_table_has_no_pieces(spark):
 
 
 def test_the_query_places_every_token(spark, small_shop):
-    pieces, docs, by_document = dicts(packed_pieces(spark, small_shop)), read_rows(small_shop, "documents"), defaultdict(list)
+    pieces, docs = dicts(packed_pieces(spark, small_shop)), read_rows(small_shop, "documents")
+    by_document = defaultdict(list)
     assert gapless_fills(pieces) == plain_fills([piece["length"] for piece in pieces], 2048)
     for piece in sorted(pieces, key=lambda piece: piece["piece"]):
         by_document[piece["doc_id"]].append((piece["start"], piece["length"], piece["ids_crc32"]))

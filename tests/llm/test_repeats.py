@@ -36,8 +36,8 @@ def patchwork(count, seed):
     chance, source = random.Random(seed), prose(900, seed)
 
     def excerpt():
-        start = chance.randrange(len(source))
-        return source[start : start + chance.choice([30, 85, 88, 90, 92, 95, 130, 400])] + chance.choice(["", "#", "\0"])
+        start, length = chance.randrange(len(source)), chance.choice([30, 85, 88, 90, 92, 95, 130, 400])
+        return source[start : start + length] + chance.choice(["", "#", "\0"])
 
     return ["".join(excerpt() for _ in range(chance.randint(1, 4))) for _ in range(count)]
 

@@ -36,7 +36,8 @@ def test_only_a_heavy_group_of_copies_is_cut(spark, monkeypatch, shards):
     texts = [f"{n} {'é' * chance.randrange(100)}" for n in range(2000)] * 2 + ["hot " * 40] * 2000 + ["x" * 900]
     result = shard_documents(numbered(spark, texts), shards)
     rows = dicts(result)
-    assert sorted((row["doc_id"], row["size"]) for row in rows) == [(n, len(t.encode()) + 1) for n, t in enumerate(texts)]
+    sizes = [len(text.encode()) + 1 for text in texts]
+    assert sorted((row["doc_id"], row["size"]) for row in rows) == list(enumerate(sizes))
     assert_balanced(rows, shards)
     homes = Counter(text for text, _ in {(row["text"], row["shard"]) for row in rows})
     assert {text for text, count in homes.items() if count > 1} == ({"hot " * 40} if shards > 1 else set())

@@ -1,6 +1,7 @@
 """The lexicon against plain edit distances, and the scores on made-up insults and on held-out labels."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -44,7 +45,8 @@ def test_the_automata_accept_what_edit_distance_does():
     terms = sorted({*(spelling(2, 10) for _ in range(60)), "abab*", "é*", "a" * 29})
     spellings = [*(spelling(1, 12) for _ in range(1500)), *("a" * n for n in range(26, 35)), "abab" * 20, "xbabab"]
     found = Lexicon(terms, letters()).search(split_words(spellings, letters()), np.arange(len(spellings)))
-    distances = ((w, t, edits_within_rules(word, term)) for w, word in enumerate(spellings) for t, term in enumerate(terms))
+    pairs = product(enumerate(spellings), enumerate(terms))
+    distances = ((w, t, edits_within_rules(word, term)) for (w, word), (t, term) in pairs)
     assert sorted(map(tuple, found.tolist())) == [match for match in distances if match[2] is not None]
     assert set(found[:, 2]) == {0, 1, 2}
 
@@ -89,7 +91,8 @@ def test_one_kind_of_label_is_enough_to_train(spark, label):
 
 
 def test_odd_rows(spark):
-    rows = [*enumerate(ODD_TEXTS), (None, "you moron"), *[(20, "you moron")] * 2, (21, prose(400_000, 1) + " you stupid idiot")]
+    long = prose(400_000, 1) + " you stupid idiot"
+    rows = [*enumerate(ODD_TEXTS), (None, "you moron"), *[(20, "you moron")] * 2, (21, long)]
     result = score_toxicity(with_extras(documents(spark, rows), "toxic", "row"), ToxicityModel())
     assert result.columns == ["doc_id", "text", "row", "score", "toxic"]
     assert result.where("score BETWEEN 0 AND 1").count() == len(rows)
