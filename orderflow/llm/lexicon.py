@@ -36,7 +36,7 @@ def allowed_edits(term: str) -> int:
 
 
 class Lexicon:
-    """Terms in a trie. A term is a word of the `alphabet`, or a stem like `idiot*` that words begin with."""
+    """Terms in a trie. A term is a word of the `alphabet`, or a stem like `idiot*` that longer words begin with."""
 
     def __init__(self, terms: Sequence[str], alphabet: np.ndarray):
         spellings = [alphabet[code_points(term.removesuffix(STEM_MARK))].tolist() for term in terms]
@@ -94,7 +94,7 @@ class Lexicon:
     ) -> Iterator[tuple[np.ndarray, int, int]]:
         """For each term from `node` down and each number of edits, those of `words` whose automata accept it."""
         if node.stem is not None:
-            yield words[states[0] != 0], node.stem, 0
+            yield words[(states[0] & ~finals[words]) != 0], node.stem, 0
         if node.word is not None:
             accepted = np.zeros(len(words), bool)
             for edits in range(self.edits[node.word] + 1):

@@ -22,10 +22,11 @@ from orderflow.sources.scratch import scratch_scope
 STEM_LENGTHS = range(4, 9)
 # A text that repeats a term counts for it this many times at most.
 MAX_USES_PER_TEXT = 3
-# A candidate is in so many toxic texts, has such a share of its uses there, and such a log-likelihood ratio.
-MIN_TEXTS, MIN_PRECISION, MIN_EVIDENCE = 3, 0.6, 6.0
+# A candidate is in so many toxic texts, is so many times as frequent there, and has such a log-likelihood ratio.
+MIN_TEXTS, MIN_LIFT, MIN_EVIDENCE = 3, 8, 6.0
 MAX_CANDIDATES, MAX_INNOCENT_WORDS = 50_000, 200_000
-VOTES_PER_TEXT = 3
+# A toxic text elects its best few candidates, and any whose evidence is beyond chance.
+VOTES_PER_TEXT, CERTAIN_EVIDENCE = 3, 20.0
 # The share of a term's uses that are expected to be misspelled.
 MISSPELLING_RATE = 0.05
 NEWTON_STEPS, PRIOR_STRENGTH = 50, 0.5
@@ -69,13 +70,14 @@ def _term_weights(sample: DataFrame) -> dict[str, float]:
         counts = {"toxic": toxic, "clean": clean, "holders": holders}
         return {"term": terms} | {name: [counter[term] for term in terms] for name, counter in counts.items()}
 
-    toxic_share = sample.agg(F.try_divide(F.sum(F.length("text") * F.col("label")), F.sum(F.length("text")))).first()[0]
+    share = sample.selectExpr("try_divide(sum(length(text) * label), sum(length(text)))").first()[0] or 0
     counted = map_chunks(sample, count, "term string, toxic int, clean int, holders int", CHUNK_BYTES)
     totals = counted.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean", "holders")])
     is_seed = F.col("term").isin(*SEED_TERMS)
     weight = (F.col("toxic") + is_seed.cast("int")) / F.expr("toxic + clean + 1")
-    judged = totals.withColumns({"weight": weight, "evidence": _evidence(toxic_share or 0)})
-    telling = (F.col("holders") >= MIN_TEXTS) & (F.col("weight") >= MIN_PRECISION) & (F.col("evidence") >= MIN_EVIDENCE)
+    judged = totals.withColumns({"weight": weight, "evidence": _evidence(share)})
+    is_lifted = F.col("toxic") * (1 - share) >= MIN_LIFT * F.col("clean") * share
+    telling = (F.col("holders") >= MIN_TEXTS) & is_lifted & (F.col("evidence") >= MIN_EVIDENCE)
     best = judged.where(telling | is_seed).orderBy(F.desc("evidence"), "term").limit(MAX_CANDIDATES).collect()
 
     elected = _elected(sample, {row.term: row.evidence for row in best}) | set(SEED_TERMS)
@@ -106,7 +108,9 @@ def _elected(sample: DataFrame, evidence: dict[str, float]) -> set[str]:
         votes = set()
         for text in texts_of(chunk["text"]):
             options = (evidence.keys() & _terms_of(word) for word in set(_spellings(text)))
-            votes.update(nlargest(VOTES_PER_TEXT, {max(terms, key=strength) for terms in options if terms}, strength))
+            best = {max(terms, key=strength) for terms in options if terms}
+            votes.update(nlargest(VOTES_PER_TEXT, best, strength))
+            votes.update(term for term in best if evidence[term] >= CERTAIN_EVIDENCE)
         return {"term": list(votes)}
 
     return {row.term for row in map_chunks(sample.where("label = 1"), vote, "term string").distinct().collect()}
@@ -170,5 +174,5 @@ def _spellings(text: str) -> list[str]:
 @lru_cache(maxsize=2**15)
 def _terms_of(word: str) -> list[str]:
     """The terms that match a word exactly: its stems and itself."""
-    stems = [word[:length] + STEM_MARK for length in STEM_LENGTHS if length <= len(word)]
+    stems = [word[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(word)]
     return [*stems, word] if len(word) <= LONGEST_TERM else stems

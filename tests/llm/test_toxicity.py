@@ -17,7 +17,7 @@ from tests.support import bag, read_rows
 
 def edits_within_rules(word, term):
     if term.endswith("*"):
-        return 0 if word.startswith(term[:-1]) else None
+        return 0 if word[:-1].startswith(term[:-1]) else None
     row = list(range(len(word) + 1))
     for depth, character in enumerate(term, 1):
         above, row = row, [depth]
