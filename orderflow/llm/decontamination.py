@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import bounds_of, changes, owners, ranges, slices, texts_of
+from orderflow.llm.arrays import binary_column, bounds_of, bytes_of, changes, owners, ranges, slices, texts_of
 from orderflow.llm.tasks import Columns, in_parallel, map_chunks, store, unpacked, whole_row
 from orderflow.llm.words import Words, letters_and_digits, masked_hashes, split_words
 from orderflow.operators.joins import union_all
@@ -67,21 +67,29 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SeedIndex:
-    """A block of benchmark items. Each worker hashes and sorts their seeds when it first needs them."""
+    """A block of benchmark items: the `hashes` of their words, and each item's `bounds` among those."""
 
     item_ids: pa.Array
-    texts: list[str]
+    hashes: np.ndarray
+    bounds: np.ndarray
 
-    @cached_property
-    def words(self) -> Words:
-        return split_words(self.texts, letters_and_digits())
+    @classmethod
+    def of(cls, block: DataFrame) -> "SeedIndex":
+        def hashed(chunk: pa.RecordBatch) -> Columns:
+            words = split_words(texts_of(chunk["text"]), letters_and_digits())
+            return {"item_id": chunk["item_id"], "words": binary_column(words.hashes, words.bounds)}
+
+        items = map_chunks(block.select("item_id", "text"), hashed, "item_id bigint, words binary").toArrow()
+        data, bounds = bytes_of(items["words"].combine_chunks())
+        hashes = data.copy().view(np.uint64)
+        return cls(items["item_id"].combine_chunks(), hashes, bounds // hashes.itemsize)
 
     @cached_property
     def tables(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each mask: the sorted seeds, their words, and a table by hash that rules out most other seeds."""
         tables = []
         for mask in MASKS:
-            seeds = masked_hashes(self.words.hashes, mask)
+            seeds = masked_hashes(self.hashes, mask)
             possible = np.zeros(1 << (FILTER_CELLS_PER_SEED * len(seeds)).bit_length(), bool)
             possible[seeds.view(np.int64) & (len(possible) - 1)] = True
             order = np.argsort(seeds)
@@ -99,14 +107,14 @@ class SeedIndex:
             counts = np.searchsorted(seeds, hashes[probes], side="right") - firsts
             for part in slices(counts, HITS_PER_STEP):
                 own, theirs = np.repeat(probes[part], counts[part]), seed_words[ranges(firsts[part], counts[part])]
-                hits = np.column_stack([owners(words.bounds, own), owners(self.words.bounds, theirs), own - theirs])
+                hits = np.column_stack([owners(words.bounds, own), owners(self.bounds, theirs), own - theirs])
                 found = np.unique(np.vstack([found, hits[changes(*hits.T)]]), axis=0)
         return found
 
     def verify(self, words: Words, alignments: np.ndarray) -> np.ndarray:
         """The alignments that overlap, as rows of text, item, the first and last agreeing word, and their number."""
         text, item, shift = alignments.T
-        item_starts, item_ends = self.words.bounds[item], self.words.bounds[item + 1]
+        item_starts, item_ends = self.bounds[item], self.bounds[item + 1]
         firsts = np.maximum(words.bounds[text], item_starts + shift)
         lengths = np.minimum(words.bounds[text + 1], item_ends + shift) - firsts
         needed = np.ceil(MATCHING_SHARE * np.minimum(item_ends - item_starts, WINDOW)).clip(min=MIN_MATCHES)
@@ -115,7 +123,7 @@ class SeedIndex:
         for part in slices(lengths, HITS_PER_STEP):
             alignment = np.repeat(np.arange(part.start, part.stop), lengths[part])
             own = ranges(firsts[part], lengths[part])
-            agrees = words.hashes[own] == self.words.hashes[own - shift[alignment]]
+            agrees = words.hashes[own] == self.hashes[own - shift[alignment]]
             counted = np.flatnonzero(agrees & _in_full_window(agrees, bounds_of(lengths[part]), needed[alignment]))
             hit, starts, sizes = np.unique(alignment[counted], return_index=True, return_counts=True)
             ends = own[counted[starts]], own[counted[starts + sizes - 1]]
@@ -124,10 +132,7 @@ class SeedIndex:
 
 
 def _overlaps_with(texts: DataFrame, block: DataFrame) -> DataFrame:
-    items = block.select("item_id", "text").toArrow()
-    index = texts.sparkSession.sparkContext.broadcast(
-        SeedIndex(items["item_id"].combine_chunks(), texts_of(items["text"]))
-    )
+    index = texts.sparkSession.sparkContext.broadcast(SeedIndex.of(block))
 
     def search(chunk: pa.RecordBatch) -> Columns:
         words = split_words(texts_of(chunk["text"]), letters_and_digits())

@@ -38,7 +38,7 @@ PASSAGE_WORDS = 200
 # Added to a text's length, so that one hit among few words is not taken for a high density.
 DENSITY_WORDS = 100
 # A trie walk has a fixed cost, which large chunks share among more words.
-CHUNK_BYTES = 2 * 2**20 - 2**17
+CHUNK_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)

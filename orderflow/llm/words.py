@@ -10,11 +10,11 @@ from functools import cache, lru_cache
 
 import numpy as np
 
-from orderflow.llm.arrays import bounds_of, mixed, multipliers
+from orderflow.llm.arrays import bounds_of, mixed, multipliers, slices
 
 BASE = 0x9E3779B97F4A7C15
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
-MIN_POWERS = 2**21
+CHARACTERS_PER_STEP = 2**16
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,11 @@ def split_words(texts: list[str], alphabet: np.ndarray) -> Words:
     joined = "\n".join(texts)
     codes = alphabet[code_points(joined)]
     starts, ends = np.flatnonzero(np.diff(codes != 0, prepend=False, append=False)).reshape(-1, 2).T.copy()
-    powers, inverse_powers = _powers(max(MIN_POWERS, 1 << len(codes).bit_length()))
-    hashes = mixed(np.add.reduceat(codes * powers[: len(codes)], starts) * inverse_powers[starts])
+    hashes = np.empty(len(starts), np.uint64)
+    for part in slices(np.diff(starts, append=len(codes)), CHARACTERS_PER_STEP):
+        run, offsets = codes[starts[part.start] : ends[part.stop - 1]], starts[part] - starts[part.start]
+        powers, inverse_powers = _powers(1 << max(len(run), CHARACTERS_PER_STEP).bit_length())
+        hashes[part] = mixed(np.add.reduceat(run * powers[: len(run)], offsets) * inverse_powers[offsets])
     text_starts = bounds_of([len(text) + 1 for text in texts])
     return Words(joined, starts, ends, hashes, np.searchsorted(starts, text_starts), text_starts)
 
