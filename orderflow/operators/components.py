@@ -19,22 +19,25 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
 
     In every pass, each task merges what its own edges connect. A node seen by several tasks then
     links their roots, and those links are the next, smaller graph. Roots are chosen in a fresh
-    pseudo-random order each time, so even a long chain takes only logarithmically many passes.
+    pseudo-random order each time, so even a long chain takes only logarithmically many passes. The
+    last pass is the one whose edges fit a single task.
     """
-    edges = materialize(edges.select("source", "target").distinct(), "edges")
-    local_roots = _merge_within_tasks(deal_edges(edges), seed)
+    edges = materialize(edges.select("source", "target"), "edges")
+    if edges.count() < EDGES_PER_TASK:
+        components = materialize(_merge_within_tasks(edges.coalesce(1), seed), "components")
+        release(edges)
+        return components
+
+    local_roots = _merge_within_tasks(deal_edges(edges.distinct()), seed)
     # A node has at most one root per task.
     roots = materialize(local_roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")), "roots")
     release(edges)
     nodes = roots.selectExpr("node", "roots[0] AS root")
     links = roots.selectExpr("roots[0] AS source", "explode(slice(roots, 2, size(roots))) AS target")
-    if links.isEmpty():
-        return nodes
-
-    merged = connected_components(links, seed + 1).toDF("root", "final_root")
-    joined = skew_join(nodes, merged, "root", "left")
+    merged = connected_components(links, seed + 1)
+    joined = skew_join(nodes, merged.toDF("root", "final_root"), "root", "left")
     components = materialize(joined.selectExpr("node", "coalesce(final_root, root) AS root"), "components")
-    release(roots)
+    release(roots, merged)
     return components
 
 
