@@ -2,27 +2,25 @@
 
 Documents with equal sets are one *node*. Nodes that share a table key form a bucket, but a bucket's
 pairs are never listed: each member is compared with the bucket's leader, and if all end up in one
-component, no other link in the bucket can change anything. For the remaining buckets, an exact bound
-on the overlap with other components rules out most members, such as those that only share
-boilerplate, and the pairs that are still possible are verified as well. So the components are those
-of all candidate pairs, with no cap on a bucket.
+component, no other link in the bucket can change anything. The members of the remaining buckets go
+through an exact prefix filter (Xiao et al., "Efficient similarity joins", 2008), which rules out those
+that only share boilerplate, and the pairs that it leaves are verified as well. So no candidate pair is
+lost, and no bucket is capped.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.shingles import SHINGLE_WORDS, Banding, set_digest, shingle_sets
-from orderflow.llm.tasks import Batches, Columns, in_parallel, map_chunks, map_tasks, store, unpacked, whole_row
+from orderflow.llm.tasks import Columns, in_parallel, map_chunks, store, unpacked, whole_row
 from orderflow.operators.components import connected_components
 from orderflow.operators.joins import skew_join, spread
-from orderflow.sources.scratch import keeping_only_result, release
+from orderflow.sources.scratch import keeping_only_result
 
 MIN_PERCENT = 75
-# Of a crowd of nodes that must be paired, one task takes this many against as many.
+# Of the nodes that share a prefix shingle, one task takes this many against as many.
 TILE_NODES = 1_000
 
 
@@ -61,8 +59,9 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, with all their columns. Of rows equal in doc_id and text, one stays."""
-    dropped = near_duplicate_groups(docs, **settings).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
+    """The whole rows that `near_duplicate_groups` keeps. Of rows equal in doc_id and text, one stays."""
+    groups = near_duplicate_groups(docs, **settings)
+    dropped = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
     staying = docs.select(whole_row().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
     return unpacked(staying.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text_key"]), {})
 
@@ -82,20 +81,16 @@ def _signatures(texts: DataFrame, shingle_words: int, banding: Banding) -> DataF
 
 def _components(texts: DataFrame, nodes: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
     """Each linked node with the `root` of its component."""
-    candidates = store(_candidates(nodes), "candidates")
-    followers = store(_followers(candidates), "followers")
+    followers = store(_followers(store(_candidates(nodes), "candidates")), "followers")
     compared = followers.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     sets = store(_sets(texts, nodes.join(compared, "node"), shingle_words), "shingle-sets")
+    components = connected_components(_verified(followers, sets, min_percent))
 
-    links = store(_verified(followers, sets, min_percent), "links")
-    components = connected_components(links)
-    unsettled = store(_unsettled(candidates, followers, components), "unsettled")
-    release(candidates, followers)
-    if unsettled.isEmpty():
+    prefixes = store(_prefixes(sets.join(_unsettled(followers, components), "node"), min_percent), "prefixes")
+    if prefixes.isEmpty():
         return components
-    pairs = _possible_pairs(_with_overlap_bound(unsettled, sets, min_percent), min_percent)
-    more_links = store(_verified(pairs, sets, min_percent), "more-links")
-    return components if more_links.isEmpty() else connected_components(links.union(more_links))
+    more_links = _verified(_possible_pairs(prefixes, min_percent), sets, min_percent)
+    return connected_components(more_links.union(components))
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
@@ -163,62 +158,61 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return map_chunks(pairs, verify, "source bigint, target bigint")
 
 
-def _unsettled(candidates: DataFrame, followers: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the left crowds in which a candidate pair may still join two components.
+def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """Each node, with its root, that follows a leader whose followers are in several components."""
+    rooted = _with_root(followers.where("in_company").selectExpr("source", "target AS node"), components)
+    divided = rooted.groupBy("source").agg((F.min("root") < F.max("root")).alias("divided")).where("divided")
+    return skew_join(rooted, divided, "source", "left_semi").groupBy("node").agg(F.min("root").alias("root"))
 
-    Two followers of one leader can be in different components only if one of them, a *stray*, is not
-    in the leader's.
-    """
-    ends = _with_root(followers.where("in_company"), components, "source").withColumnRenamed("root", "source_root")
-    strays = _with_root(ends, components, "target").where("root != source_root")
-    strays = strays.select(F.col("target").alias("node"), F.lit(True).alias("stray")).distinct()
-    accompanied = followers.where("in_company").select(F.col("target").alias("node")).distinct()
-    marked = _with_root(candidates.join(accompanied, "node"), components).join(strays, "node", "left")
-    members = marked.select(
-        F.explode("left").alias("crowd"), "node", "size", "root", "right", F.isnotnull("stray").alias("stray")
-    )
-    is_open = F.max("stray") & (F.min("root") < F.max("root"))
-    open_crowds = members.groupBy("crowd").agg(is_open.alias("is_open")).where("is_open")
-    return skew_join(members, open_crowds, "crowd", "left_semi")
 
+def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Each shingle that could be the rarest one that its node has in common with a similar node of another component.
+
+    Only shingles that occur in several components can be in common at all. Such a shingle and the more
+    frequent ones of its node are `remaining`, which bounds the overlap.
+    """
 
-def _with_overlap_bound(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The members that could be linked to another component, with how many of their shingles are `shared` with one."""
+    def listed(chunk: pa.RecordBatch) -> Columns:
+        shingles = [np.frombuffer(value, np.int64) for value in chunk["shingles"].to_pylist()]
+        return {"node": chunk["node"], "root": chunk["root"], "size": list(map(len, shingles)), "shingle": shingles}
 
-    def listed(chunks: Batches) -> Iterator[Columns]:
-        for chunk in chunks:
-            shingles = [np.frombuffer(value, np.int64) for value in chunk["shingles"].to_pylist()]
-            yield {"node": chunk["node"], "root": chunk["root"], "shingles": shingles}
+    holders = map_chunks(sets, listed, "node bigint, root bigint, size bigint, shingle array<bigint>")
+    holders = store(holders, "unsettled").withColumn("shingle", F.explode("shingle"))
+    spans = (F.min("root") < F.max("root")).alias("spans")
+    shared = holders.groupBy("shingle").agg(F.count("*").alias("frequency"), spans).where("spans")
+    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle"))
+    return (
+        skew_join(holders, shared, "shingle")
+        .select("shingle", "node", "root", "size", remaining.cast("bigint").alias("remaining"))
+        .where(100 * F.col("remaining") >= min_percent * F.col("size"))
+    )
 
-    their_sets = sets.join(members.select("node", "root").distinct(), "node")
-    holders = map_tasks(their_sets, listed, "node bigint, root bigint, shingles array<bigint>")
-    holders = holders.select("node", "root", F.explode("shingles").alias("shingle"))
-    spanning = holders.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("spans")).where("spans")
-    shared = skew_join(holders, spanning, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("shared"))
-    return store(members.join(shared, "node").where(100 * F.col("shared") >= min_percent * F.col("size")), "hopeful")
 
+def _possible_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs across components that share a prefix shingle and pass its bound.
 
-def _possible_pairs(members: DataFrame, min_percent: int) -> DataFrame:
-    """The candidate pairs across components that the bound allows. A crowd's largest component is not paired up."""
-    by_root = members.groupBy("crowd", "root").count()
-    crowds = by_root.groupBy("crowd").agg(
+    A shingle's largest component is never paired with itself, and the other pairs are made in tiles.
+    """
+    by_root = prefixes.groupBy("shingle", "root").agg(F.count("*").alias("count"), F.min("size").alias("size"))
+    shingles = by_root.groupBy("shingle").agg(
         F.max(F.struct("count", "root"))["root"].alias("largest"),
+        F.min("size").alias("least_size"),
         F.ceil((F.sum("count") - F.max("count")) / TILE_NODES).alias("tiles_down"),
         F.ceil(F.sum("count") / TILE_NODES).alias("tiles_across"),
     )
-    sized = skew_join(members, crowds.where("tiles_down > 0"), "crowd")
+    has_a_chance = _similar(F.col("remaining"), F.col("size"), F.col("least_size"), min_percent)
+    hopeful = store(skew_join(prefixes, shingles.where("tiles_down > 0"), "shingle").where(has_a_chance), "hopeful")
 
     def tiled(rows: DataFrame, own: str, copied: str, name: str) -> DataFrame:
         tile = F.pmod(F.xxhash64("node"), F.col(f"tiles_{own}")).alias(own)
         copies = F.explode(F.sequence(F.lit(0), F.col(f"tiles_{copied}") - 1)).alias(copied)
-        return spread(rows.select("crowd", tile, copies, whole_row().alias(name)), "crowd", "down", "across")
+        return spread(rows.select("shingle", tile, copies, whole_row().alias(name)), "shingle", "down", "across")
 
-    outsiders, everyone = tiled(sized.where("root != largest"), "down", "across", "a"), tiled(sized, "across", "down", "b")
     return (
-        outsiders.join(everyone, ["crowd", "down", "across"])
-        .where("(b.root = b.largest OR a.root < b.root) AND (a.stray OR b.stray)")
-        .where(_similar(F.least("a.shared", "b.shared"), F.col("a.size"), F.col("b.size"), min_percent))
-        .where(F.arrays_overlap("a.right", "b.right"))
+        tiled(hopeful.where("root != largest"), "down", "across", "a")
+        .join(tiled(hopeful, "across", "down", "b"), ["shingle", "down", "across"])
+        .where("b.root = b.largest OR a.root < b.root")
+        .where(_similar(F.least("a.remaining", "b.remaining"), F.col("a.size"), F.col("b.size"), min_percent))
         .select(F.least("a.node", "b.node").alias("source"), F.greatest("a.node", "b.node").alias("target"))
         .distinct()
     )
@@ -228,6 +222,6 @@ def _similar(common: int | Column, size: int | Column, other_size: int | Column,
     return 100 * common >= min_percent * (size + other_size - common)
 
 
-def _with_root(rows: DataFrame, components: DataFrame, node: str = "node") -> DataFrame:
-    """Add the `root` of the column `node`; a node without links is its own."""
-    return skew_join(rows, components.toDF(node, "root"), node, "left").withColumn("root", F.coalesce("root", node))
+def _with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each node's `root`; a node without links is its own."""
+    return skew_join(rows, components, "node", "left").withColumn("root", F.coalesce("root", "node"))
