@@ -2,8 +2,8 @@
 
 A text is a unit vector of TF-IDF weights over its hashed letter n-grams. Each language's sample is
 clustered by spherical k-means, so that it may have several scripts or registers, and a text takes the
-language of the centroid with the highest cosine. It is rejected if it lies further from that centroid
-than the centroid's own texts do.
+language of the centroid with the highest cosine. It is rejected if it lies clearly further from that
+centroid than the centroid's own texts do.
 """
 
 from collections.abc import Iterator
@@ -27,8 +27,8 @@ LONGEST_NGRAM, FEATURE_BITS = 3, 16
 FEATURES = 2**FEATURE_BITS
 HASH_FACTOR = np.uint32(0x9E3779B1)
 KMEANS_STEPS = 8
-# A centroid's radius is this quantile of its own texts' distances.
-RADIUS_QUANTILE = 0.99
+# A text is rejected below this share of the cosine that all but a few of the centroid's own texts reach.
+LENIENCY, OUTLIER_SHARE = 0.8, 0.01
 # A cluster under this share of its language is taken for wrong labels if it lies next to another language.
 MINOR_SHARE = 0.15
 
@@ -156,7 +156,7 @@ def _pruned(model: LanguageModel, sample: DataFrame) -> LanguageModel:
 
     assigned = add_columns(in_parallel(sample), "text", assign, "centroid int, cosine double").where("centroid >= 0")
     is_own = F.col("lang") == F.get(F.lit(model.languages).cast("array<string>"), "centroid")
-    radius = F.percentile(F.when(is_own, 1 - F.col("cosine")), RADIUS_QUANTILE)
+    radius = 1 - LENIENCY * F.percentile(F.when(is_own, F.col("cosine")), OUTLIER_SHARE)
     measures = radius.alias("radius"), F.count_if(is_own).alias("own"), F.count_if(~is_own).alias("foreign")
     pure = sorted(assigned.groupBy("centroid").agg(*measures).where("own >= foreign").collect())
     cosines = model.centroids.T @ model.centroids - np.eye(len(model.languages))
