@@ -23,7 +23,7 @@ Key = tuple[int, int]
 
 KEY_BITS = 62
 LOWEST_KEY, BEYOND_ALL_KEYS = (0, 0), (2**KEY_BITS, 0)
-PROBES_PER_ROUND, MIN_PROBES_PER_CELL = 16_000, 8
+PROBES_PER_ROUND, MIN_PROBES_PER_CELL = 4_000, 8
 
 
 class Splitter(NamedTuple):
@@ -107,17 +107,17 @@ def _histogram(keys: DataFrame, probes: Sequence[Key]) -> list[Row]:
 
 
 def _with_cell(rows: DataFrame, boundaries: Sequence[Key]) -> DataFrame:
-    """Add `cell`, the number of sorted boundaries up to the row's key, by a binary search with its steps written out."""
+    """Add `cell`, the number of sorted boundaries up to the row's key, by a binary search in ever shorter strides."""
     steps = len(boundaries).bit_length()
     padded = [LOWEST_KEY, *boundaries, *[BEYOND_ALL_KEYS] * (2**steps - 1 - len(boundaries))]
     text_keys, id_keys = (constant_array(part, "bigint") for part in zip(*padded))
-    rows = rows.withColumn("cell", F.lit(0))
-    for step in reversed(range(steps)):
-        further = F.col("cell") + 2**step
-        text_key, id_key = F.get(text_keys, further), F.get(id_keys, further)
-        reached = (text_key < F.col("text_key")) | ((text_key == F.col("text_key")) & (id_key <= F.col("id_key")))
-        rows = rows.withColumn("cell", F.when(reached, further).otherwise(F.col("cell")))
-    return rows
+
+    def advance(cell: Column, stride: Column) -> Column:
+        boundary = F.array(F.get(text_keys, cell + stride), F.get(id_keys, cell + stride))
+        return F.when(boundary <= F.array("text_key", "id_key"), cell + stride).otherwise(cell)
+
+    strides = F.lit([2**step for step in reversed(range(steps))]).cast("array<int>")
+    return rows.withColumn("cell", F.aggregate(strides, F.lit(0), advance))
 
 
 def _may_divide(cell: Row, among_copies: bool) -> bool:
