@@ -28,6 +28,7 @@ CONTAINER_LEVELS = 4
 BOILERPLATE_MARKS = frozenset(
     [*"aside button dialog footer form nav cue:hidden".split(), *(f"cue:{cue}" for cue in CUES if cue != "content")]
 )
+WRAPPED_SHARE = 0.7
 SENTENCE_ENDS = ".!?。"
 # Longer pages are cut into chains of this length for training, and the sample is bounded in chains.
 TRAINING_BLOCKS = 200
@@ -97,9 +98,9 @@ def main_texts(pages: list[str], model: Crf) -> list[str]:
 def describe_blocks(blocks: list[Block]) -> list[Position]:
     """Each block's features, and whether it shares its container with the block before."""
     containers = [_container(block.element) for block in blocks]
-    prose = Counter()
+    prose, wrappers = Counter(), _wrapper_marks(blocks)
     for block, container in zip(blocks, containers):
-        if BOILERPLATE_MARKS.isdisjoint(block.element.marks):
+        if BOILERPLATE_MARKS & block.element.marks <= wrappers:
             prose[container] += len(block.text) * (1 - block.linked_share)
     total, heaviest = prose.total() or 1, max(prose, key=prose.get, default=None)
     # What the page declares its main part to be, if the container with the most prose bears it out.
@@ -118,7 +119,8 @@ def describe_blocks(blocks: list[Block]) -> list[Position]:
             not declared <= element.marks,
         )
         joint = SAME_CONTAINER if container is previous else OTHER_CONTAINER
-        positions.append((_features(element.tag, element.marks, element.cue, shape), joint))
+        cue = "none" if f"cue:{element.cue}" in wrappers else element.cue
+        positions.append((_features(element.tag, element.marks - wrappers, cue, shape), joint))
     return positions
 
 
@@ -135,6 +137,17 @@ def _features(tag: str, marks: frozenset[str], cue: str, shape: tuple) -> tuple[
     )
 
 
+def _wrapper_marks(blocks: list[Block]) -> set[str]:
+    """The marks of boilerplate that cover the title and most text, as a form around a whole page does. They mislead."""
+    titles = [block.element.marks for block in blocks if block.element.tag == "h1"]
+    least = WRAPPED_SHARE * sum(len(block.text) for block in blocks)
+    return {
+        mark
+        for mark in BOILERPLATE_MARKS.intersection(*titles or [()])
+        if sum(len(block.text) for block in blocks if mark in block.element.marks) >= least
+    }
+
+
 def _container(element: Element) -> Element:
     """The element that holds a block among its like. A `div` or cell without a cue counts as a mere paragraph."""
     if element.tag in ("div", "td") and element.marks - {element.tag} <= element.parent.marks:

@@ -33,6 +33,8 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>&copy; Some company</table>",
     "nameless": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2"><div class="x3">{STORY}</div>
         <div class="x4"><h3>See also</h3><ul>{LINKS}</ul></div></div><div class="x5">&copy; Some company</div>""",
+    "wrapped": f"""<form><div id="menu"><ul>{LINKS}</ul></div><div class="content-sidebar-wrap"><div class="post">
+        {STORY}</div><aside><p>{OTHER}</p></aside></div><div id="footer">{OTHER}</div></form>""",
     "plain": STORY,
 }
 
