@@ -23,7 +23,7 @@ Key = tuple[int, int]
 
 KEY_BITS = 62
 LOWEST_KEY, BEYOND_ALL_KEYS = (0, 0), (2**KEY_BITS, 0)
-PROBES_PER_ROUND, MIN_PROBES_PER_CELL = 4_000, 8
+PROBES_PER_PASS, MIN_PROBES_PER_CELL = 4_000, 8
 
 
 class Splitter(NamedTuple):
@@ -67,9 +67,9 @@ def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.001) -> D
 
 
 def find_splitters(keys: DataFrame, shards: int, ranges_per_shard: int, tolerance: float) -> list[Splitter]:
-    """The keys at which all ranges but the first start. Each round collects one row per probe."""
+    """The keys at which all ranges but the first start. Each pass collects one row per probe."""
     count = shards * ranges_per_shard
-    probes = [(key, 0) for key in _between(0, 2**KEY_BITS, max(PROBES_PER_ROUND, count * MIN_PROBES_PER_CELL))]
+    probes = [(key, 0) for key in _between(0, 2**KEY_BITS, max(PROBES_PER_PASS, count * MIN_PROBES_PER_CELL))]
     while cells := _histogram(keys, probes):
         starts = [LOWEST_KEY, *probes]
         edges = [*(starts[cell.cell] for cell in cells), BEYOND_ALL_KEYS]
@@ -90,7 +90,7 @@ def find_splitters(keys: DataFrame, shards: int, ranges_per_shard: int, toleranc
                 too_coarse.add(inside)
         if not too_coarse:
             return splitters
-        per_cell = max(PROBES_PER_ROUND // len(too_coarse), MIN_PROBES_PER_CELL)
+        per_cell = max(PROBES_PER_PASS // len(too_coarse), MIN_PROBES_PER_CELL)
         probes = sorted(brackets.union(*(_probes_within(cells[inside], per_cell) for inside in too_coarse)))
     return [Splitter(BEYOND_ALL_KEYS, 0)] * (count - 1)
 

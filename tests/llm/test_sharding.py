@@ -31,7 +31,7 @@ def assert_balanced(rows, shards):
 
 @pytest.mark.parametrize("shards", [1, 3, 16])
 def test_only_a_heavy_group_of_copies_is_cut(spark, monkeypatch, shards):
-    monkeypatch.setattr(sharding, "PROBES_PER_ROUND", 64)
+    monkeypatch.setattr(sharding, "PROBES_PER_PASS", 64)
     chance = random.Random(1)
     texts = [f"{n} {'é' * chance.randrange(100)}" for n in range(2000)] * 2 + ["hot " * 40] * 2000 + ["x" * 900]
     result = shard_documents(numbered(spark, texts), shards)
