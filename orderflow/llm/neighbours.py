@@ -80,7 +80,8 @@ def build_index(
     sound = _sound(vectors)
     dimensions = sound.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
     usable = sound.where(F.size("embedding") == dimensions)
-    sample = _matrix(sample_rows(usable.select("embedding"), sample_size).toArrow()["embedding"], dimensions)
+    drawn = sample_rows(usable.select("embedding"), sample_size).withColumn("order", F.xxhash64("embedding"))
+    sample = _matrix(drawn.toArrow().sort_by("order")["embedding"], dimensions)
     quantizer = _fit_quantizer(sample, max(min(math.isqrt(usable.count()), len(sample) // MIN_SAMPLE_PER_LIST), 1))
 
     def nearest_list(column: pa.Array) -> Columns:
@@ -91,7 +92,8 @@ def build_index(
     for number, size in filed.groupBy("list").count().collect():
         sizes[number] = size
     shards = store(_in_column_blocks(filed, quantizer, sizes), "vector-index")
-    probes = _probes_for_recall(quantizer, filed, sample[:trial_queries], k, recall)
+    # The first rows of the sample have seeded the centroids, and would be easy queries.
+    probes = _probes_for_recall(quantizer, filed, sample[-trial_queries:], k, recall)
     release(filed)
     return VectorIndex(quantizer, sizes, shards, probes)
 

@@ -1,8 +1,10 @@
 """Bounded samples for fitting models. Equal tables give equal samples, however they are ordered or split."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.sources.scratch import materialize, release
+
 HASH_BITS = 53
 SPARE_SHARE, SPARE_ROWS = 0.3, 50
 
@@ -10,17 +12,20 @@ SPARE_SHARE, SPARE_ROWS = 0.3, 50
 def sample_rows(rows: DataFrame, size: int, per: str | None = None) -> DataFrame:
     """At most `size` distinct rows, or that many for each of the few non-null values of the column `per`.
 
-    The rows with the lowest hashes are taken, and a row with many copies is no likelier than another.
-    A count tells how low those hashes are, so hardly more rows than are kept reach a shuffle.
+    The rows with the lowest hashes are taken, so a row with many copies is no likelier than another.
+    The highest of those hashes is found among the hashes alone, and then filters the rows.
     """
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 64 - HASH_BITS) / 2.0**HASH_BITS
     stratum = F.lit("all") if per is None else F.col(per)
     drawn = rows.select(F.struct("*").alias("row"), draw.alias("draw"), stratum.alias("stratum"))
-    counts = drawn.dropna(subset="stratum").groupBy("stratum").agg(F.approx_count_distinct("draw")).collect()
-    if not counts:
-        return rows.limit(0)
-    count = F.try_element_at(F.create_map(*[F.lit(value) for pair in counts for value in pair]), F.col("stratum"))
-    likely = drawn.where(F.col("draw") * count < size * (1 + SPARE_SHARE) + SPARE_ROWS)
-    place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
-    distinct = likely.dropDuplicates(["stratum", "draw"])
-    return distinct.withColumn("place", place).where(F.col("place") <= size).select("row.*")
+    draws = materialize(drawn.drop("row").dropna(), "draws")
+
+    def by_stratum(table: DataFrame, aggregate: Column) -> Column:
+        values = table.groupBy("stratum").agg(aggregate).collect()
+        return F.coalesce(*[F.when(F.col("stratum") == name, value) for name, value in values], F.lit(-1))
+
+    count = by_stratum(draws, F.approx_count_distinct("draw"))
+    likely = draws.where(F.col("draw") * count < size * (1 + SPARE_SHARE) + SPARE_ROWS)
+    highest = by_stratum(likely, F.array_max(F.slice(F.sort_array(F.collect_set("draw")), 1, size)))
+    release(draws)
+    return drawn.where(F.col("draw") <= highest).dropDuplicates(["draw"]).select("row.*")
