@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.times import micros_between, month_start
+from orderflow.functions.times import epoch_micros, month_start
 from orderflow.operators.joins import skew_join, tiled_join
 from orderflow.plans.events import status_events
 from orderflow.plans.orders import TOTAL, confirmed_orders, deliveries, order_totals, orders
@@ -14,8 +14,10 @@ from orderflow.sources.shop import Source, open_shop
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_BITS = 14
-# Spark's quantile sketch is off by at most 1 / ACCURACY of a group in rank.
+# `percentile_approx` is off by at most 1 / ACCURACY of a group in rank.
 ACCURACY = 10_000
+# A KLL sketch takes values several times as fast. One of this size is exact up to as many, and stays under 0.5 MB.
+KLL_SIZE = 20_000
 DISPATCH_QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 # Tracking this many times as many items as can be heavy keeps every count within a tenth of the threshold.
 TRACKING_FACTOR = 30
@@ -44,22 +46,22 @@ def approx_dispatch_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's median, 90th and 99th percentile of the time from confirmation to actual delivery.
 
     Every confirmation of an order counts with every finished delivery of it, and all these pairs go
-    into their city's sketch. The count is exact, and each estimate is a real duration within 0.01% of
-    its rank.
+    into their city's KLL sketch. The count is exact, and each estimate is a real duration within about
+    0.02% of its rank.
     """
     shop = open_shop(spark, source)
-    confirmations = status_events(shop, CONFIRMED).select("order_id", "event_id", "status_time")
-    arrivals = deliveries(shop).select("order_id", "delivery_id", "delivery_time_actual").dropna()
-    arrivals = skew_join(arrivals, orders(shop).selectExpr("order_id", "delivery_city_id AS city_id"), "order_id")
-    duration = micros_between("status_time", "delivery_time_actual")
-    quantiles = F.percentile_approx(duration, list(DISPATCH_QUANTILES.values()), ACCURACY)
+    starts = status_events(shop, CONFIRMED).select("order_id", "event_id", epoch_micros("status_time").alias("start"))
+    ends = deliveries(shop).select("order_id", "delivery_id", epoch_micros("delivery_time_actual").alias("end"))
+    ends = skew_join(ends.dropna(), orders(shop).selectExpr("order_id", "delivery_city_id AS city_id"), "order_id")
+    sketch = F.kll_sketch_agg_bigint(F.col("end") - F.col("start"), KLL_SIZE)
+    quantiles = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)) for name, q in DISPATCH_QUANTILES.items()}
     return (
-        tiled_join([confirmations, arrivals], "order_id")
+        tiled_join([starts, ends], "order_id")
         .groupBy("city_id")
-        .agg(F.count("*").alias("finished_count"), quantiles.alias("quantiles"))
+        .agg(F.count("*").alias("finished_count"), sketch.alias("sketch"))
         .join(shop["city"].selectExpr("id AS city_id"), "city_id")
-        .withColumns({name: F.get("quantiles", index) for index, name in enumerate(DISPATCH_QUANTILES)})
-        .drop("quantiles")
+        .withColumns(quantiles)
+        .drop("sketch")
     )
 
 

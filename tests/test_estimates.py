@@ -1,7 +1,9 @@
 """The sketch-based reports against exact answers."""
 
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ProcessPoolExecutor
 from datetime import timedelta
+from multiprocessing import get_context
 
 import numpy as np
 import pytest
@@ -13,8 +15,9 @@ from orderflow.reports.estimates import (
     approx_top_order_cutoff,
 )
 from orderflow.schema import CONFIRMED, DELIVERY
+from orderflow.session import build_session
 from orderflow.sources.shop import open_shop, with_tables
-from tests.support import START, arrow_table, bag, dicts, query, write_export
+from tests.support import SESSION_SETTINGS, START, arrow_table, bag, dicts, query, write_export
 
 CONFIRMATIONS = """(
     SELECT placed_order_id, status_time FROM order_status
@@ -70,8 +73,14 @@ def test_dispatch_quantiles(spark, shop):
     assert not exact
 
 
+def quantiles_with_the_optimising_compiler(shop):
+    settings = SESSION_SETTINGS | {"spark.driver.extraJavaOptions": "", "spark.checkpoint.dir": f"{shop}/scratch"}
+    with build_session("local[*]", settings) as spark:
+        return dicts(approx_dispatch_quantiles(spark, shop))
+
+
 @pytest.mark.parametrize("confirmations, arrivals", [(3, 2_001), (20_011, 30_007)])
-def test_dispatch_quantiles_of_a_crowded_order(spark, tmp_path, confirmations, arrivals):
+def test_dispatch_quantiles_of_a_crowded_order(tmp_path, confirmations, arrivals):
     generator = np.random.default_rng(1)
     starts, ends = np.sort(generator.integers(0, 10**9, confirmations)), generator.integers(0, 10**5, arrivals) ** 2
     ordinary = generator.integers(0, 10**9, 5_000)
@@ -88,7 +97,9 @@ def test_dispatch_quantiles_of_a_crowded_order(spark, tmp_path, confirmations, a
         "order_status": rows(0, "status_time"),
         "delivery": rows(1, "delivery_time_actual"),
     }
-    (row,) = dicts(approx_dispatch_quantiles(spark, write_export(tmp_path, tables)))
+    # The tests' own session is tuned for short queries, and would take minutes over 600 million pairs.
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        (row,) = process.submit(quantiles_with_the_optimising_compiler, write_export(tmp_path, tables)).result()
     assert row["finished_count"] == confirmations * arrivals + len(ordinary)
     for name, quantile in {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}.items():
         assert row[name] in ordinary or np.isin(ends - row[name], starts).any()
