@@ -8,6 +8,8 @@ from orderflow.functions.randomness import Dice
 from orderflow.loading.pools import ORIGIN, pool_records
 from orderflow.operators.chances import penalized_chances, scaled_max_chances, scaled_min_chances
 from orderflow.operators.sampling import (
+    Lottery,
+    lottery,
     numbered_pool,
     sample_penalized,
     sample_scaled_max,
@@ -35,10 +37,9 @@ def draw_customers(rows: DataFrame, customers: DataFrame, dice: Dice) -> DataFra
     return sample_scaled_min(rows, pool, ["customer_id"], "placed_orders_rate", dice.uniform("customer"))
 
 
-def draw_items(rows: DataFrame, items: DataFrame, dice: Dice) -> DataFrame:
-    """Add item_id and unit_price of one of `items`, cheap ones being favoured."""
-    pool = items.selectExpr("id AS item_id", "price AS unit_price")
-    return sample_penalized(rows, pool, ["item_id"], "unit_price", PRICE_PENALTY, dice.uniform("item"))
+def item_lottery(shop: Shop) -> Lottery:
+    """Draws the item_id and unit_price of one of the shop's items, cheap ones being favoured."""
+    return lottery(penalized_chances(_offers(shop), "unit_price", PRICE_PENALTY), ["item_id"])
 
 
 def staff_of(shop: Shop) -> DataFrame:
@@ -82,7 +83,8 @@ def sample_items_by_price(spark: SparkSession, source: Source, seed: int = SEED)
     unit_price.
     """
     shop = open_shop(spark, source)
-    return draw_items(shop["order_item"].selectExpr("id AS line_id"), shop["item"], Dice(seed, "line", "line_id"))
+    lines, luck = shop["order_item"].selectExpr("id AS line_id"), Dice(seed, "line", "line_id").uniform("item")
+    return sample_penalized(lines, _offers(shop), ["item_id"], "unit_price", PRICE_PENALTY, luck)
 
 
 def city_win_probabilities(spark: SparkSession, source: Source) -> DataFrame:
@@ -111,6 +113,10 @@ def item_win_probabilities(spark: SparkSession, source: Source) -> DataFrame:
     return penalized_chances(items, "price", PRICE_PENALTY)
 
 
+def _offers(shop: Shop) -> DataFrame:
+    return shop["item"].selectExpr("id AS item_id", "price AS unit_price")
+
+
 def _city_records(spark: SparkSession, source: Source) -> DataFrame:
     records = pool_records(spark, source, CITY_POOL).selectExpr(*ORIGIN, "city AS city_name", "population")
     return materialize(records, "city-records")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import NOW, SEED
-from orderflow.generation.draws import staff_of, with_order_rate
+from orderflow.generation.draws import item_lottery, staff_of, with_order_rate
 from orderflow.generation.lines import MEAN_UNITS, make_order_lines, make_unit_budgets, with_quantities
 from orderflow.generation.orders import make_orders, status_times, with_statuses
 from orderflow.generation.shipping import box_tables, packed, planned
@@ -45,7 +45,9 @@ def make_order_tables(
     """
     spark, first_ids = customers.sparkSession, next_free_ids(shop, ORDER_TABLES)
     ids = id_range(spark, count).selectExpr("id AS order_no", f"id + {first_ids[PLACED_ORDER] - 1} AS id")
-    plans, staff = run_together(spark, lambda: _plans(ids, customers, mean_units, seed, now), lambda: staff_of(shop))
+    plans, items, staff = run_together(
+        spark, lambda: _plans(ids, customers, mean_units, seed, now), lambda: item_lottery(shop), lambda: staff_of(shop)
+    )
     if count and plans.isEmpty():
         raise ValueError("No customer can order: none has signed up with a delivery address in a known city")
 
@@ -58,7 +60,7 @@ def make_order_tables(
     events = plans.select("*", F.posexplode("times").alias("index", "status_time"))
     events = events.withColumn("stage", F.col("index") + 1).withColumn("id", event_id(F.col("stage")))
     line_id = child_id(first_ids[ORDER_ITEM], "lines", F.col("line_no"))
-    lines = make_order_lines(plans, shop["item"], seed).withColumn("id", line_id)
+    lines = make_order_lines(plans, items, seed).withColumn("id", line_id)
     trip = {
         "id": child_id(first_ids[DELIVERY], "deliveries", 1),
         "transit_time": F.get("times", TRANSIT_STAGE - 1),

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from orderflow.defaults import SEED
 from orderflow.functions.labels import any_of
 from orderflow.functions.randomness import Dice
-from orderflow.generation.draws import draw_items
+from orderflow.generation.draws import item_lottery
 from orderflow.operators.joins import skew_join
 from orderflow.operators.numbering import number_rows
+from orderflow.operators.sampling import Lottery
+from orderflow.parallel import run_together
 from orderflow.plans.orders import order_totals, orders
 from orderflow.schema import ORDER_ITEM
 from orderflow.sources.database import Database
@@ -48,12 +50,12 @@ def with_quantities(budgets: DataFrame, seed: int) -> DataFrame:
             return split.withColumn("quantities", F.col("quantities.lines"))
 
 
-def make_order_lines(split_orders: DataFrame, items: DataFrame, seed: int) -> DataFrame:
+def make_order_lines(split_orders: DataFrame, items: Lottery, seed: int) -> DataFrame:
     """One row per line of orders `with_quantities`, with its line_no from 1, quantity, drawn item_id and price."""
     # Ahead of a plain explode, Spark would compute the array a second time to filter out empty ones.
     lines = split_orders.select("*", F.posexplode_outer("quantities").alias("line_no", "quantity")).drop("quantities")
     lines = lines.dropna(subset="line_no").withColumn("line_no", F.col("line_no") + 1)
-    lines = draw_items(lines, items, Dice(seed, "line", "placed_order_id", "line_no"))
+    lines = items(lines, Dice(seed, "line", "placed_order_id", "line_no").uniform("item"))
     return lines.withColumn("price", F.expr("quantity * unit_price").cast("decimal(24,2)")).drop("unit_price")
 
 
@@ -76,7 +78,10 @@ def generate_order_lines(spark: SparkSession, source: Source, target: str | None
     shop, database = open_shop(spark, source), Database(spark, target)
     totals = orders(shop).join(order_totals(shop), "order_id")
     budgets = totals.selectExpr("order_id AS placed_order_id", "CAST(ceil(units) AS bigint) AS budget")
-    lines = make_order_lines(with_quantities(materialize(budgets, "budgets"), seed), shop["item"], seed)
+    split, items = run_together(
+        spark, lambda: with_quantities(materialize(budgets, "budgets"), seed), lambda: item_lottery(shop)
+    )
+    lines = make_order_lines(split, items, seed)
     lines = materialize(lines.select("placed_order_id", "line_no", "budget", "item_id", "quantity", "price"), "lines")
 
     unfit = any_of(F.isnull(F.col(name).try_cast(ORDER_ITEM[name].type)) for name in ("quantity", "price"))

@@ -4,12 +4,17 @@
 by equi-join, so both tables may be of any size. An empty pool gives no rows unless stated.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.chances import CHANCE, penalized_chances, scaled_max_chances, scaled_min_chances
 from orderflow.operators.numbering import Ordering, number_rows, running_totals
 
+# Takes the draws and their luck.
+Lottery = Callable[[DataFrame, Column], DataFrame]
+
 POSITION = "position"
 
 # A weighted pool shares 2^50 tickets, looked up in slots of at most 2^38: a 4,096th of the draws.
@@ -46,7 +51,12 @@ def sample_penalized(
 
 
 def sample_by_chance(draws: DataFrame, pool: DataFrame, key: Ordering, luck: Column) -> DataFrame:
-    """Rows win with their `win_probability`; `key` identifies them.
+    """Rows win with their `win_probability`; `key` identifies them."""
+    return lottery(pool, key)(draws, luck)
+
+
+def lottery(pool: DataFrame, key: Ordering) -> Lottery:
+    """Prepare a pool for `sample_by_chance`, so that this can be done before the draws are known.
 
     Each row owns a range of tickets as long as its chance, and each draw picks a ticket. Both are
     mapped to slots of tickets, which turns the range join into an equi-join (a guide table).
@@ -57,8 +67,10 @@ def sample_by_chance(draws: DataFrame, pool: DataFrame, key: Ordering, luck: Col
     """
     ranges = _ticket_ranges(pool, key)
     slots = ranges.selectExpr("*", "explode(sequence(shiftright(_start, _bits), shiftright(_end - 1, _bits))) AS _slot")
-    return (
-        _with_ticket(draws, ranges, luck)
+    # One row per slot width.
+    tickets_by_bits = sorted(ranges.groupBy("_bits").sum("_tickets").collect())
+    return lambda draws, luck: (
+        _with_ticket(draws, tickets_by_bits, luck)
         .join(slots, ["_bits", "_slot"])
         .where("_start <= _ticket AND _ticket < _end")
         .drop("_bits", "_slot", "_ticket", "_tickets", "_start", "_end")
@@ -77,10 +89,10 @@ def _ticket_ranges(pool: DataFrame, key: Ordering) -> DataFrame:
     return ranges.withColumn("_start", F.col("_end") - F.col("_tickets"))
 
 
-def _with_ticket(draws: DataFrame, ranges: DataFrame, luck: Column) -> DataFrame:
-    """Add each draw's _ticket, and the _bits and _slot it lies in. One row per slot width is collected."""
+def _with_ticket(draws: DataFrame, tickets_by_bits: list[tuple[int, int]], luck: Column) -> DataFrame:
+    """Add each draw's _ticket, and the _bits and _slot it lies in."""
     total, zones = 0, []
-    for bits, tickets in sorted(ranges.groupBy("_bits").sum("_tickets").collect()):
+    for bits, tickets in tickets_by_bits:
         total += tickets
         zones.append(f"WHEN _ticket < {total} THEN {bits}")
     return (
