@@ -73,7 +73,7 @@ def _move(live: Shop, database: Database, table: Table, key: str, months: DataFr
         database.recreate(table.archive_name, dated.schema, partitioned_by=[MONTH])
 
     def archive() -> None:
-        database.append(table.archive_name, dated.dropna(subset=MONTH).hint("rebalance", MONTH))
+        database.append(table.archive_name, dated.dropna(subset=MONTH))
         archived = database[table.archive_name].groupBy("id").agg(F.max(MONTH).alias(MONTH))
         moves = [partial(_move, live, database, child, field.name, archived) for child, field in references_to(table)]
         run_together(database.spark, *moves)

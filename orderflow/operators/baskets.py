@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.joins import salt, skew_join
+from orderflow.session import shuffle_partitions
 from orderflow.sources.scratch import materialize, materialize_bucketed
 
 BULK_SIZE = 512
@@ -73,7 +74,9 @@ class PairCountMatrix:
     """
 
     def __init__(self, baskets: Baskets):
-        salted, self._copied_to_salts = salt(baskets.ordinary_members(), "item")
+        members = baskets.ordinary_members()
+        rows_per_bucket = members.count() // shuffle_partitions(members.sparkSession) + 1
+        salted, self._copied_to_salts = salt(members, "item", rows_per_bucket)
         self.members = materialize_bucketed(salted, "basket-members", "item", "_salt")
         self._bulk = baskets.bulk
 

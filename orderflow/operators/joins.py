@@ -40,13 +40,13 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     """
     if how not in SALTABLE_JOINS:
         raise ValueError(f"A salted join is one of {', '.join(SALTABLE_JOINS)}, not {how}")
-    shares, copied = salt(left, key)
+    shares, copied = salt(left, key, ROWS_PER_SALT)
     return shares.join(copied(right), [key, "_salt"], how).drop("_salt")
 
 
-def salt(left: DataFrame, key: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+def salt(left: DataFrame, key: str, rows_per_salt: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """The halves of a `salted_join`: `left` with its _salt, and a function that copies rows to their key's salts."""
-    hot_keys = F.broadcast(_hot_keys(left, key))
+    hot_keys = F.broadcast(_hot_keys(left, key, rows_per_salt))
 
     def salted(value: str, rows: DataFrame) -> DataFrame:
         marked = rows.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left").fillna(1, "_salts")
@@ -133,12 +133,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
     """Each _hot_key with its number of _salts. One per shuffle partition is enough: no other can fill a partition."""
     partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(F.col(key).alias("_hot_key")).count()
-    hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(partitions)
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(partitions)).cast("int")
+    hottest = counts.where(F.col("count") > rows_per_salt).orderBy(F.desc("count")).limit(partitions)
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(partitions)).cast("int")
     return materialize(hottest.select("_hot_key", salts.alias("_salts")), "hot-keys")
 
 

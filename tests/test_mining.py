@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.mining.baskets import frequent_baskets, item_copurchase_rank
 from orderflow.mining.replacements import suggest_replacements
-from orderflow.operators import components, joins
+from orderflow.operators import components
 from orderflow.operators.baskets import Baskets, PairCountMatrix, group_support, weighted_degrees
 from orderflow.operators.components import connected_components, deal_edges
 from orderflow.operators.cooccurrence import neighbour_counts, pair_counts
@@ -194,9 +194,9 @@ def test_an_empty_shop_gives_no_rows(spark, empty_shop, job):
     assert job(spark, empty_shop).isEmpty()
 
 
-def test_a_matrix_product_shuffles_the_members_once(spark, mixed_baskets, like_a_cluster, capsys, monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-    stored = Baskets(mixed_baskets[1])
+def test_a_matrix_product_shuffles_the_members_once(spark, mixed_baskets, like_a_cluster, capsys):
+    _, members = mixed_baskets
+    stored = Baskets(members.union(members.selectExpr("basket", "98L AS item")))
     product = PairCountMatrix(stored).times(spark.range(100).selectExpr("id AS item", "1D AS value"))
     product.explain()
     shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, (_salt)?", capsys.readouterr().out)
