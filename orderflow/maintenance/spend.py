@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.labels import first_label
 from orderflow.functions.times import moment
+from orderflow.operators.joins import key_filter
 from orderflow.operators.numbering import next_id
 from orderflow.plans.events import status_events
 from orderflow.plans.orders import TOTAL, customer_spend, narrowed_to, order_spend
 from orderflow.schema import CONFIRMED
 from orderflow.sources.database import Database
+from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Shop, Source, open_shop
 
 SPEND = "customer_spend"
@@ -26,9 +28,9 @@ def add_spend(database: Database, table: str, shop: Shop, confirmations: DataFra
     Only the customers concerned are written, each with its previous total and the version that changed it.
     """
     if table in database:
-        previous = database[table].selectExpr("customer_id", "total_spend AS previous_spend")
-        gains = customer_spend(order_spend(narrowed_to(shop, confirmations), confirmations))
-        gains = gains.join(previous, "customer_id", "left")
+        gains = materialize(customer_spend(order_spend(narrowed_to(shop, confirmations), confirmations)), "gains")
+        previous = key_filter(gains, "customer_id")(database[table], "customer_id")
+        gains = gains.join(previous.selectExpr("customer_id", "total_spend AS previous_spend"), "customer_id", "left")
     else:
         gains = customer_spend(order_spend(shop, confirmations)).withColumn("previous_spend", F.lit(None).cast(TOTAL))
     totals = gains.select(

@@ -18,6 +18,7 @@ from orderflow.streaming.runner import run_stream, streaming_shop
 
 TOP_SPENDERS = "top_spenders"
 SPEND_TOTALS = "streamed_customer_spend"
+LIST_LENGTH = "top spenders listed"
 SLOW_CITIES = "slow_cities"
 ORDER_SUMS = "order_dispatch_sums"
 CITY_TOTALS = "city_dispatch_totals"
@@ -34,9 +35,10 @@ def stream_top_customers(spark: SparkSession, source: str, target: str | None =
 
     def store(database: Database, confirmations: DataFrame) -> None:
         add_spend(database, SPEND_TOTALS, shop, confirmations)
-        leaders = top_k(database[SPEND_TOTALS].select("customer_id", "total_spend"), ranking, k)
+        leaders = top_k(_contenders(database, k), ranking, k)
         # The window has no partitions, but it sees only those k rows.
         database.replace(TOP_SPENDERS, leaders.withColumn("spend_rank", F.row_number().over(Window.orderBy(ranking))))
+        database.marks[LIST_LENGTH] = k
 
     news = status_events(streaming_shop(shop, "order_status"), CONFIRMED).select("order_id")
     return run_stream(news, target, TOP_SPENDERS, store)[TOP_SPENDERS]
@@ -69,6 +71,23 @@ def stream_slowest_cities(spark: SparkSession, source: str, target: str | None =
     return run_stream(news, target, SLOW_CITIES, store)[SLOW_CITIES]
 
 
+def _contenders(database: Database, k: int) -> DataFrame:
+    """The customer_id and total_spend of all who may be among the first `k`, once a batch's spend has been added.
+
+    A customer whom the batch left alone can only join the list if a leader falls or the list grows.
+    Short of that, the former leaders and the batch's customers are all that need ranking.
+    """
+    totals, columns = database[SPEND_TOTALS], ["customer_id", "total_spend"]
+    if TOP_SPENDERS not in database or database.marks.get(LIST_LENGTH, 0) < k:
+        return totals.select(columns)
+    changed = materialize(totals.where(F.col("changed_in") == database.next_version), "changed-totals")
+    leaders = database[TOP_SPENDERS]
+    if not changed.where("total_spend < previous_spend").join(leaders, "customer_id", "left_semi").isEmpty():
+        return totals.select(columns)
+    # No leader has fallen, so the greater of a customer's two totals is the new one.
+    return union_all([changed, leaders]).groupBy("customer_id").agg(F.max("total_spend").alias("total_spend"))
+
+
 def _add_to_city_totals(database: Database, shop: Shop, batch: DataFrame) -> DataFrame:
     """Add the batch to the orders' sums, and move each city's totals by what its orders' totals have changed.
 
