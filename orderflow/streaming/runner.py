@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.joins import union_all
 from orderflow.session import session_settings
 from orderflow.sources.database import Database, is_database
 from orderflow.sources.scratch import materialize, scratch_scope
@@ -66,6 +67,24 @@ def run_stream(stream: DataFrame, target: str | None, name: str, write_batch: Ba
     return _drain(stream, target, name, write_staged)
 
 
+def run_distinct_stream(stream: DataFrame, target: str | None, name: str, write_batch: BatchWriter) -> Database:
+    """`run_stream` for each distinct row of `stream`, in the first batch that has it.
+
+    The state holds 32 bytes of digest for a row, however wide. A batch brings its rows together with
+    the digests that are new in it, and the rows that have one of those are stored.
+    """
+    columns = stream.columns
+    content = F.to_json(F.array([F.col(column).cast("string") for column in columns]))
+    digested = stream.withColumn("_digest", F.unhex(F.sha2(content, 256)))
+    news = first_arrivals(digested, ["_digest"]).withColumn("_is_new", F.lit(True))
+
+    def write_new_rows(database: Database, batch: DataFrame) -> None:
+        rows = batch.where("_is_new IS NULL").distinct()
+        write_batch(database, rows.join(batch.where("_is_new"), "_digest", "left_semi").select(columns))
+
+    return run_stream(union_all([digested, news]), target, name, write_new_rows)
+
+
 def _drain(stream: DataFrame, target: str | None, name: str, write_batch: BatchWriter) -> Database:
     """Run the stream until all that has arrived is taken up.
 

@@ -11,7 +11,7 @@ from orderflow.schema import IN_TRANSIT, ORDER_INTAKE
 from orderflow.sources.database import Database
 from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Export
-from orderflow.streaming.runner import first_arrivals, run_stream, streaming_shop
+from orderflow.streaming.runner import first_arrivals, run_distinct_stream, run_stream, streaming_shop
 
 ACCEPTED_ROWS = "accepted_intake_rows"
 REFUSED_ROWS = "refused_intake_rows"
@@ -32,7 +32,7 @@ def stream_intake_validation(spark: SparkSession, source: str, target: str | Non
         accepted = judged.where("verdict IS NULL").withColumns(typed_columns()).drop("verdict")
         database.append_all({ACCEPTED_ROWS: accepted, REFUSED_ROWS: judged.where("verdict IS NOT NULL")})
 
-    database = run_stream(first_arrivals(intake, ORDER_INTAKE.columns), target, ACCEPTED_ROWS, store)
+    database = run_distinct_stream(intake, target, ACCEPTED_ROWS, store)
     identity = ["order_ref", "line_id", "received_at"]
     stored = [database[ACCEPTED_ROWS].select(identity), database[REFUSED_ROWS].select(*identity, "verdict")]
     return union_all(stored).fillna("accepted", "verdict")

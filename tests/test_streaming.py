@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderflow.operators.ranking import top_k
 from orderflow.sources import database as database_module
 from orderflow.sources.database import Database, publish_table
 from orderflow.sources.shop import register_views
-from orderflow.streaming import runner
+from orderflow.streaming import leaders, runner
 from orderflow.streaming.leaders import stream_slowest_cities, stream_top_customers
 from orderflow.streaming.status import stream_current_status, stream_hourly_status_counts, stream_overdue_orders
-from orderflow.streaming.warehouse import stream_intake_validation, stream_pack_boxes
+from orderflow.streaming.warehouse import ACCEPTED_ROWS, stream_intake_validation, stream_pack_boxes
 from tests.awkward_shop import awkward_tables
 from tests.support import CATALOG, START, arrow_table, assert_matches_definition, bag, table_path
 
@@ -106,6 +107,43 @@ def test_alerts_are_raised_by_time_corrected_and_withdrawn(spark, tmp_path):
     assert alerts_after(4, day=6, today=10) == []
 
 
+def test_all_spenders_are_ranked_again_only_if_a_leader_falls_or_the_list_grows(spark, tmp_path, monkeypatch):
+    purchases = [(1, 50), (2, 40), (3, 30), (4, 20), (4, 25), (1, -45), (5, 1)]
+    tables = {
+        "status_catalog": CATALOG,
+        "placed_order": [{"customer_id": customer} for customer, _ in purchases],
+        "order_item": [{"placed_order_id": order, "price": price} for order, (_, price) in enumerate(purchases, 1)],
+    }
+    source, ranked = start_export(tmp_path / "source", tables, ["order_status"]), []
+
+    def counting_top_k(rows, *arguments):
+        ranked.append(rows.count())
+        return top_k(rows, *arguments)
+
+    def leaders_after(*orders, k=2):
+        events = [{"placed_order_id": order, "status_catalog_id": 2} for order in orders]
+        deliver(source, "order_status", arrow_table("order_status", events))
+        top = stream_top_customers(spark, source, tmp_path / "target", k)
+        return [(row.customer_id, row.total_spend) for row in top.orderBy("spend_rank").collect()]
+
+    monkeypatch.setattr(leaders, "top_k", counting_top_k)
+    assert leaders_after(1, 2, 3, 4) == [(1, 50), (2, 40)]
+    assert leaders_after(5) == [(1, 50), (4, 45)]
+    assert leaders_after(6) == [(4, 45), (2, 40)]
+    assert leaders_after(7, k=3) == [(4, 45), (2, 40), (3, 30)]
+    assert ranked == [4, 3, 4, 5]
+
+
+def test_intake_rows_are_remembered_by_digests_that_tell_near_twins_apart(spark, tmp_path):
+    twins = [{}, {"quantity": ""}, {"price": ""}, {"price": "null"}, {"received_at": START.replace(microsecond=1)}]
+    source = start_export(tmp_path / "source", {"customer": [], "city": [], "item": []}, ["order_intake"])
+    for arrived in (3, 5):
+        deliver(source, "order_intake", arrow_table("order_intake", twins[:arrived] * 2))
+        assert stream_intake_validation(spark, source, tmp_path / "target").count() == arrived
+    state = spark.read.format("statestore").load(Database(spark, tmp_path / "target").stream_folder(ACCEPTED_ROWS))
+    assert bag(state.select("key.*").toDF("key").selectExpr("length(key)")) == {(32,): len(twins)}
+
+
 def test_a_stream_starts_over_in_an_emptied_database(spark, awkward_shop, tmp_path):
     stream_current_status(spark, awkward_shop, tmp_path)
     database = Database(spark, tmp_path)
