@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import binary_column, bounds_of, bytes_of, changes, mixed, ranges, slices
 from orderflow.llm.suffix_index import (
-    BLOCKS,
     PLACE,
     Sampling,
     SuffixIndex,
     as_strings,
+    deal_texts,
     dealt,
     map_shards,
     records_of,
     string_hashes,
 )
-from orderflow.llm.tasks import Batches, Columns, add_columns, in_parallel, map_tasks, store, unpacked, whole_row
+from orderflow.llm.tasks import Batches, Columns, add_columns, in_parallel, store, unpacked, whole_row
 from orderflow.operators.joins import skew_join
 from orderflow.sources.scratch import keeping_only_result
 
@@ -82,7 +82,7 @@ def repeated_spans(texts: DataFrame, places: DataFrame, sampling: Sampling) -> D
     """Each doc_id and version with repeats, and the `starts` and `ends` of byte ranges that cover them."""
     shards = (places.agg(F.sum(F.size("places"))).first()[0] or 0) // CONTEXTS_PER_SHARD + 1
     suspects = in_parallel(texts).join(places, "doc_id").withColumn("version", _version())
-    blocks = map_tasks(suspects, partial(_deal_contexts, sampling, shards), BLOCKS)
+    blocks = deal_texts(suspects, partial(_deal_contexts, sampling, shards))
     spans = map_shards(blocks, partial(_resolve_shard, sampling), "doc_id bigint, version int, start int, end int")
     edges = [F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")]
     return store(spans.groupBy("doc_id", "version").agg(*edges), "repeated-spans")

@@ -110,7 +110,7 @@ class SuffixIndex:
 
         texts = batch.where(F.isnotnull("doc_id") & (F.octet_length("text") >= self.sampling.length))
         sample = partial(_sample_chunks, self.sampling, self.shards)
-        sources = [map_tasks(in_parallel(texts.select("doc_id", "text")), sample, BLOCKS)]
+        sources = [deal_texts(in_parallel(texts.select("doc_id", "text")), sample)]
         for number, level in enumerate(self.levels):
             blocks = level.blocks.where(F.col("kind") == SUFFIXES) if number < staying else level.blocks
             sources.append(blocks.replace(SUFFIXES, number, "kind"))
@@ -130,6 +130,16 @@ class SuffixIndex:
         return map_chunks(blocks, unpack, "key bigint, doc_id bigint, place bigint")
 
 
+def deal_texts(texts: DataFrame, function: Callable[[Batches], Iterable[Columns]]) -> DataFrame:
+    """The blocks that `function` makes of each task's chunks, alike in every attempt of the task.
+
+    Which shard gets a record depends on the other texts in its chunk. When an executor is lost, some
+    shards have read a task's first attempt and the others read its second, whose rows a shuffle may
+    deliver in another order. Without the sort, a record could then reach neither of its shards.
+    """
+    return map_tasks(texts.sortWithinPartitions("doc_id", "text"), function, BLOCKS)
+
+
 def dealt(records: np.ndarray, kind: int, shards: np.ndarray) -> Columns:
     """Blocks that bring each record to its shard, in their present order."""
     order = np.argsort(shards, kind="stable")

@@ -4,12 +4,15 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.llm import repeats, suffix_index
 from orderflow.llm.definitions import REPEATED_TEXT_SQL
 from orderflow.llm.queries import repeated_text
 from orderflow.llm.repeats import cut_spans, matched_places, remove_repeats, repeated_spans
-from orderflow.llm.suffix_index import SuffixIndex
+from orderflow.llm.suffix_index import SuffixIndex, deal_texts
+from orderflow.llm.tasks import store
+from orderflow.session import session_settings
 from tests.llm.support import ODD_TEXTS, by_id, documents, numbered, prose, with_extras
 from tests.support import bag, dicts, query
 
@@ -67,6 +70,22 @@ def test_levels_merge_like_a_binary_counter_and_batches_may_come_in_any_order(sp
     assert outcomes(cut_spans(docs, spans)) == brute_force(texts, length=13)
 
 
+@pytest.mark.parametrize("step", [suffix_index, repeats], ids=["suffixes", "contexts"])
+def test_shards_may_read_different_attempts_of_a_task(spark, monkeypatch, step):
+    def half_retried(rows, function):
+        """Even shards read one attempt, and odd shards another, which got the same rows in another order."""
+        orders = (rows.coalesce(1).sortWithinPartitions(F.hash("doc_id", F.lit(attempt))) for attempt in (1, 2))
+        first, second = (deal_texts(store(arrived, "attempt"), function) for arrived in orders)
+        return first.where("shard % 2 = 0").union(second.where("shard % 2 = 1"))
+
+    monkeypatch.setattr(step, "deal_texts", half_retried)
+    monkeypatch.setattr(repeats, "CONTEXTS_PER_SHARD", 40)
+    monkeypatch.setattr(suffix_index, "SUFFIXES_PER_SHARD", 40)
+    texts = [prose(25, seed) for seed in range(30)] * 2
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        assert outcomes(remove_repeats(numbered(spark, texts), batches=1)) == brute_force(texts)
+
+
 def test_odd_rows(spark):
     one, other, long = "x" + prose(40, 1), "y" + prose(60, 2), prose(300_000, 3)
     rows = [(None, one), (1, one), (1, one), (2, one), (2, other), (3, None), (4, long), (5, f"new {long[-500:]}")]
