@@ -1,13 +1,14 @@
 """The main text of web pages, by a conditional random field over their leaf blocks.
 
-A block's features are its ancestors' tags and names, the shape of its text, and how much of the
-page's prose its container holds. The field learns that blocks in one container tend to share their
-label, so a short line within an article stays and a long one in a sidebar goes.
+A block's features are its ancestors' tags and names, the shape of its text, how much of the page's
+prose its container holds, and whether it lies in the element that the title heads. The field learns
+that blocks in one container tend to share their label, so a short line within an article stays and a
+long one in a sidebar goes.
 """
 
 from collections import Counter
 from functools import lru_cache
-from itertools import compress, pairwise
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ BOILERPLATE_MARKS = frozenset(
     [*"aside button dialog footer form nav cue:hidden".split(), *(f"cue:{cue}" for cue in CUES if cue != "content")]
 )
 WRAPPED_SHARE = 0.7
+# A title heads the nearest element around it that holds this share of the page's prose.
+HEADED_SHARE = 0.15
 SENTENCE_ENDS = ".!?。"
 # Longer pages are cut into chains of this length for training, and the sample is bounded in chains.
 TRAINING_BLOCKS = 200
@@ -99,15 +102,17 @@ def describe_blocks(blocks: list[Block]) -> list[Position]:
     """Each block's features, and whether it shares its container with the block before."""
     containers = [_container(block.element) for block in blocks]
     prose, wrappers = Counter(), _wrapper_marks(blocks)
-    for block, container in zip(blocks, containers):
-        if BOILERPLATE_MARKS & block.element.marks <= wrappers:
-            prose[container] += len(block.text) * (1 - block.linked_share)
-    total, heaviest = prose.total() or 1, max(prose, key=prose.get, default=None)
+    amounts = [_prose_length(block, wrappers) for block in blocks]
+    for amount, container in zip(amounts, containers):
+        prose[container] += amount
+    headed = _headed_blocks(blocks, amounts)
+    contenders = (containers[number] for number in headed if amounts[number])
+    total, heaviest = prose.total() or 1, max(contenders, key=prose.get, default=None)
     # What the page declares its main part to be, if the container with the most prose bears it out.
     declared = heaviest.marks & {"article", "main", "cue:content"} if heaviest else frozenset()
 
     positions = []
-    for block, (previous, container) in zip(blocks, pairwise([None, *containers])):
+    for number, (block, (previous, container)) in enumerate(zip(blocks, pairwise([None, *containers]))):
         element, text = block.element, block.text
         shape = (
             min(len(text).bit_length(), 10),
@@ -117,6 +122,7 @@ def describe_blocks(blocks: list[Block]) -> list[Position]:
             round(4 * prose[container] / total),
             _kinship(container, heaviest),
             not declared <= element.marks,
+            "all" if len(headed) == len(blocks) else number in headed,
         )
         joint = SAME_CONTAINER if container is previous else OTHER_CONTAINER
         cue = "none" if f"cue:{element.cue}" in wrappers else element.cue
@@ -126,7 +132,7 @@ def describe_blocks(blocks: list[Block]) -> list[Position]:
 
 @lru_cache(maxsize=2**14)
 def _features(tag: str, marks: frozenset[str], cue: str, shape: tuple) -> tuple[str, ...]:
-    names = ("length", "links", "sentence", "copyright", "prose", "kinship", "undeclared")
+    names = ("length", "links", "sentence", "copyright", "prose", "kinship", "undeclared", "headed")
     return (
         f"tag={tag}",
         f"nearest={cue}",
@@ -137,6 +143,29 @@ def _features(tag: str, marks: frozenset[str], cue: str, shape: tuple) -> tuple[
     )
 
 
+def _prose_length(block: Block, wrappers: set[str]) -> float:
+    """The characters of a block that are neither linked nor marked as boilerplate."""
+    return len(block.text) * (1 - block.linked_share) if BOILERPLATE_MARKS & block.element.marks <= wrappers else 0
+
+
+def _headed_blocks(blocks: list[Block], amounts: list[float]) -> range:
+    """The numbers of the blocks in the smallest element that a title heads; of all blocks if there is none.
+
+    This keeps together an article in many sections, and tells it from comments that outweigh it.
+    """
+    before, headed = list(accumulate(amounts, initial=0)), range(len(blocks))
+    for number, block in enumerate(blocks):
+        if block.element.tag != "h1" or not amounts[number]:
+            continue
+        element = block.element
+        for _ in range(CONTAINER_LEVELS):
+            element = element.parent or element
+            if before[element.end] - before[number + 1] >= HEADED_SHARE * before[-1]:
+                headed = min(headed, range(element.start, element.end), key=len)
+                break
+    return headed
+
+
 def _wrapper_marks(blocks: list[Block]) -> set[str]:
     """The marks of boilerplate that cover the title and most text, as a form around a whole page does. They mislead."""
     titles = [block.element.marks for block in blocks if block.element.tag == "h1"]

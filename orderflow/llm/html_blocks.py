@@ -29,7 +29,7 @@ IMPLIED_ENDS = {
 # Words in class, id and role attributes, by what they announce.
 CUES = {
     "content": "article articlebody body content entry main post prose story text",
-    "advert": "ad ads adsense advert advertisement advertising adverts banner promo sponsor sponsored",
+    "advert": "ad ads adsbygoogle adsense advert advertisement advertising adverts banner promo sponsor sponsored",
     "comment": "comment commentlist comments discussion disqus replies reply respond responses",
     "footer": "colophon contentinfo copyright foot footer ftr legal",
     "header": "brand hdr logo masthead topbar",
@@ -41,6 +41,16 @@ CUES = {
 CUE_OF_WORD = {word: cue for cue, words in CUES.items() for word in words.split()}
 # A class such as `has-sidebar` describes the page, not the element.
 STATE_WORDS = {"has", "no", "with", "without"}
+# The cues that set even an inline element apart from the text around it.
+INLINE_CUES = ("advert", "hidden")
+# Headings that give their cue to the element that they open.
+CAPTION = re.compile(
+    r"(?P<comment>(?:\d+ |reader |user )?(?:comments?|responses|replies)(?: \(\d+\))?|leave a (?:comment|reply))"
+    r"|(?P<side>related (?:articles|posts|stories)|most (?:read|popular)|you m(?:ay|ight) also like)"
+    r"|(?P<advert>advertisement|sponsored(?: content| links)?)",
+    re.IGNORECASE,
+)
+CAPTION_TAGS = frozenset("h2 h3 h4 h5 h6".split())
 
 MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]++|=)*+)>?|[!?/][^>]*+>?)""",
@@ -54,13 +64,18 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. `marks` are the tags and cues of it and its ancestors, and `cue` is the nearest cue."""
+    """A block-level element, which holds the page's blocks from number `start` up to `end`.
+
+    `marks` are the tags and cues of it and its ancestors, and `cue` is the nearest cue.
+    """
 
     tag: str
     parent: "Element | None"
     marks: frozenset[str]
     cue: str
     label: bool
+    start: int = 0
+    end: int = 0
 
 
 @dataclass(slots=True)
@@ -87,12 +102,11 @@ def leaf_blocks(html: str) -> list[Block]:
         elif tag:
             reader.open(tag, attributes)
     reader.add_text(html[position:])
-    reader.end_block()
-    return reader.blocks
+    return reader.finish()
 
 
 class _Reader:
-    """Follows the open block-level elements. Inline ones do not break a block, and only links among them matter."""
+    """Follows the open block-level elements. Inline ones do not break a block, unless they stand apart."""
 
     def __init__(self):
         self.blocks: list[Block] = []
@@ -117,11 +131,14 @@ class _Reader:
                 self._leave()
             if tag not in VOID_TAGS:
                 self._enter(tag, attributes)
+        elif self.open_tags[tag] or _stands_apart(tag, attributes):
+            self.end_block()
+            self._enter(tag, attributes)
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self.in_link = False
-        elif tag in BLOCK_TAGS:
+        elif tag in BLOCK_TAGS or self.open_tags[tag]:
             self.end_block()
             still_open = self.open_tags[tag] - 1
             while self.open_tags[tag] > max(still_open, 0):
@@ -129,18 +146,34 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
+            self._heed_caption(text)
             self.blocks.append(Block(text, min(self.linked / len(text), 1), self.element))
         self.parts, self.linked = [], 0
 
+    def finish(self) -> list[Block]:
+        self.end_block()
+        while self.element:
+            self._leave()
+        return self.blocks
+
+    def _heed_caption(self, text: str) -> None:
+        own, parent = self.element, self.element.parent
+        opens_parent = own.tag in CAPTION_TAGS and parent.tag in ("div", "section") and parent.start == len(self.blocks)
+        if opens_parent and (caption := CAPTION.fullmatch(text.removesuffix(":"))):
+            for element in (own, parent):
+                element.cue, element.marks = caption.lastgroup, _extended(element.marks, element.tag, caption.lastgroup)
+
     def _enter(self, tag: str, attributes: str) -> None:
-        parent, (cue, label) = self.element, _read_attributes(attributes)
+        parent, (cue, label) = self.element, _read_tag(tag, attributes)
         cue = None if tag in ("html", "body") else cue
         marks = _extended(parent.marks, tag, cue)
-        self.element = Element(tag, parent, marks, cue or parent.cue, parent.label if label is None else label)
+        label = parent.label if label is None else label
+        self.element = Element(tag, parent, marks, cue or parent.cue, label, start=len(self.blocks))
         self.open_tags[tag] += 1
 
     def _leave(self) -> None:
         self.open_tags[self.element.tag] -= 1
+        self.element.end = len(self.blocks)
         self.element, self.in_link = self.element.parent, False
 
 
@@ -149,14 +182,23 @@ def _extended(marks: frozenset[str], tag: str, cue: str | None) -> frozenset[str
     return marks | {tag, f"cue:{cue}"} if cue else marks | {tag}
 
 
+def _stands_apart(tag: str, attributes: str) -> bool:
+    """Whether an inline element is hidden or an advert, or a custom element such as `cookie-banner` has any cue."""
+    if tag in VOID_TAGS or attributes.endswith("/"):
+        return False
+    cue, _ = _read_tag(tag, attributes)
+    return cue is not None if "-" in tag else cue in INLINE_CUES
+
+
 @lru_cache(maxsize=4096)
-def _read_attributes(attributes: str) -> tuple[str | None, bool | None]:
+def _read_tag(tag: str, attributes: str) -> tuple[str | None, bool | None]:
     """An element's cue, in which any other beats `content`, and its label."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     label = values[LABEL_ATTRIBUTE] == MAIN if LABEL_ATTRIBUTE in values else None
     if "hidden" in values or HIDING_STYLE.search(values.get("style", "")):
         return "hidden", label
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
+    names += [tag] if "-" in tag else []
     words = [[word.lower() for word in NAME_WORD.findall(name)] for name in names]
     cues = [CUE_OF_WORD[word] for name in words if STATE_WORDS.isdisjoint(name) for word in name if word in CUE_OF_WORD]
     return min(cues, key=lambda cue: cue == "content", default=None), label

@@ -1,6 +1,6 @@
 """Labelled pages in the layouts that sites commonly use, to train on when few pages of a crawl are labelled.
 
-The extractor never looks at what words say, so the text is filler. A page is in one of three styles:
+The field never looks at what words say, so the text is filler. A page is in one of three styles:
 semantic tags, `div` elements with telling names, or elements that tell nothing.
 """
 
@@ -42,7 +42,7 @@ class _Composer(random.Random):
         for insert in inserts if self.style != BARE else [self.sharing, self.form]:
             if self.chance(0.15):
                 parts.insert(self.randint(0, len(parts)), insert())
-        body = self.wrapped("".join(parts))
+        body = self.wrapped(self.sections(parts) if self.chance(0.25) else "".join(parts))
         title = f"<h1>{self.words(2, 12)}</h1>" if self.chance(0.85) else self.subheading()
         if self.style == BARE:
             return f'<div {LABEL_ATTRIBUTE}="{MAIN}">{title}{body}</div>'
@@ -54,6 +54,11 @@ class _Composer(random.Random):
         tag = self.choice(["article", "article", "main"])
         return f'<{tag} {LABEL_ATTRIBUTE}="{MAIN}">{title}{body}</{tag}>'
 
+    def sections(self, parts: list[str]) -> str:
+        frame = self.choice(["<div>{}</div>", "<section>{}</section>", "<section><div>{}</div></section>"])
+        size = self.randint(1, 4)
+        return "".join(frame.format("".join(parts[start : start + size])) for start in range(0, len(parts), size))
+
     def paragraph(self) -> str:
         text = self.sentence(1, 8) if self.chance(0.2) else self.sentence(9, 140)
         link = f" {self.link(1, 3)} {self.sentence(3, 20)}" if self.chance(0.2) else ""
@@ -103,7 +108,11 @@ class _Composer(random.Random):
             author = f"<div>{self.choice([self.link, self.words])(1, 3)}</div>" if self.chance(0.7) else ""
             return self.card(author + self.wrapped(f"<p>{self.sentence(3, 40 if self.style == BARE else 120)}</p>"))
 
-        return self.region("comment", self.some(self.subheading) + self.several(comment, most=6))
+        def remark() -> str:
+            return f"<p>{self.sentence(3, 120)}</p>"
+
+        thread = self.several(remark, most=12) if self.chance(0.3) else self.several(comment, most=6)
+        return self.region("comment", self.some(self.subheading) + thread)
 
     def form(self) -> str:
         fields = f"<label>{self.words(1, 4)}</label><input><button>{self.words(1, 2)}</button>"

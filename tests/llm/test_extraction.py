@@ -36,6 +36,12 @@ LAYOUTS = {
     "wrapped": f"""<form><div id="menu"><ul>{LINKS}</ul></div><div class="content-sidebar-wrap"><div class="post">
         {STORY}</div><aside><p>{OTHER}</p></aside></div><div id="footer">{OTHER}</div></form>""",
     "plain": STORY,
+    "outweighed": f"<ul>{LINKS}</ul><div>{STORY}</div><div>{f'<p>{REMARK}</p>' * 6}</div>",
+    "captioned": f"<main>{STORY}<section><h2>6 Comments</h2>{f'<p>{REMARK}</p>' * 6}</section></main>",
+    "sections": f"""<ul>{LINKS}</ul><div><div><h1>A title</h1></div><section><div><p>{FIRST}</p><p>Yes.</p></div>
+        </section><section><h2>More</h2><div><p>{SECOND}</p></div></section></div><div>&copy; Some company</div>""",
+    "inline": f"""<article><h1>A title</h1><p>{FIRST}<span hidden><span>Unseen</span> words</span></p><p>Yes.</p>
+        <ins class="adsbygoogle">{OTHER}</ins><h2>More</h2><amp-ad><p>{OTHER}</p></amp-ad><p>{SECOND}</p></article>""",
 }
 
 
@@ -55,6 +61,7 @@ def model(spark, medium_shop):
         ("<p>&lt;p&gt; &amp;amp; &#x41;&nbsp;&copy &am</p>1 < 2", ["<p> &amp; A © &am", "1 < 2"]),
         ('<title>t</title><script>x = "</p><p>"</script>a<style>p{}</STYLE ><!-- <p>c --><svg/>b', ["ab"]),
         ("""<div title="a > b" lang=it's>a</div></div></p>b<a href='>'>c""", ["a", "bc"]),
+        ("<p>a<i>b</i><i class=ad>c</i>d</i>e<img class=ad>f<my-tag>g</my-tag>", ["ab", "c", "defg"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("a<script>never closed <p>b", ["a"]),
         ("<div>" * 50_000 + "deep" + "<a " * 50_000, ["deep"]),
@@ -84,10 +91,15 @@ def test_the_article_is_found_in_any_layout(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == [STORY_TEXT]
 
 
+def test_a_subheading_named_like_a_caption_stays_in_its_article(model):
+    page = f"<div>{STORY.replace('More', 'Comments')}</div>"
+    assert main_texts([page], model) == [STORY_TEXT.replace("More", "Comments")]
+
+
 def test_held_out_layouts_are_mostly_extracted_to_the_letter(model):
     held_out = [labelled_page(seed) for seed in range(10**6, 10**6 + 300)]
     truths = [" ".join(block.text for block in leaf_blocks(page) if block.element.label) for page in held_out]
-    assert sum(map(str.__eq__, main_texts(held_out, model), truths)) >= 0.85 * len(held_out)
+    assert sum(map(str.__eq__, main_texts(held_out, model), truths)) >= 0.9 * len(held_out)
 
 
 def test_the_field_learns_what_the_labels_say(spark):
