@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import binary_column, bytes_of, changes, mixed, multipliers, owners
-from orderflow.llm.tasks import Batches, Columns, batch_maker, in_parallel, map_chunks, map_tasks, store
+from orderflow.llm.tasks import Batches, Columns, batch_maker, in_fixed_order, in_parallel, map_chunks, map_tasks, store
 from orderflow.operators.joins import union_all
 from orderflow.sources.scratch import release
 
@@ -135,9 +135,9 @@ def deal_texts(texts: DataFrame, function: Callable[[Batches], Iterable[Columns]
 
     Which shard gets a record depends on the other texts in its chunk. When an executor is lost, some
     shards have read a task's first attempt and the others read its second, whose rows a shuffle may
-    deliver in another order. Without the sort, a record could then reach neither of its shards.
+    deliver in another order. Left so, a record could then reach neither of its shards.
     """
-    return map_tasks(texts.sortWithinPartitions("doc_id", "text"), function, BLOCKS)
+    return map_tasks(in_fixed_order(texts, "doc_id"), function, BLOCKS)
 
 
 def dealt(records: np.ndarray, kind: int, shards: np.ndarray) -> Columns:

@@ -1,6 +1,7 @@
 """Running NumPy code over tables in pieces of bounded size, and storing what lies between the steps."""
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 from urllib.parse import unquote
@@ -28,6 +29,7 @@ TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 # Rows here hold whole texts or arrays. Readers and writers buffer a row group, so groups are kept small.
 ROW_GROUPS = {"parquet.block.size": str(8 * 2**20), "parquet.page.size.row.check.min": "4"}
 DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+UNORDERED_STEP = re.compile(r"\b(?:Exchange|ExistingRDD)\b")
 
 
 def map_tasks(
@@ -94,6 +96,15 @@ def in_parallel(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, size // CHUNK_BYTES)) if 2 * CHUNK_BYTES <= size < SMALL_FILE_BYTES else rows
 
 
+def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
+    """Each task's rows in an order that a second attempt of the task repeats, up to ties in `key`.
+
+    Files are read in such an order anyway. Rows from a shuffle are sorted, which is free after a merge join on `key`.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return rows.sortWithinPartitions(key) if UNORDERED_STEP.search(plan) else rows
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """`materialize` for large rows. The step's shuffle files, often as large as the corpus, are dropped at once."""
     with session_settings(rows.sparkSession, DROP_SHUFFLE_FILES):

@@ -75,7 +75,7 @@ def test_shards_may_read_different_attempts_of_a_task(spark, monkeypatch, step):
     def half_retried(rows, function):
         """Even shards read one attempt, and odd shards another, which got the same rows in another order."""
         orders = (rows.coalesce(1).sortWithinPartitions(F.hash("doc_id", F.lit(attempt))) for attempt in (1, 2))
-        first, second = (deal_texts(store(arrived, "attempt"), function) for arrived in orders)
+        first, second = (deal_texts(store(arrived, "attempt").repartition(1), function) for arrived in orders)
         return first.where("shard % 2 = 0").union(second.where("shard % 2 = 1"))
 
     monkeypatch.setattr(step, "deal_texts", half_retried)
