@@ -96,13 +96,13 @@ def in_parallel(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, size // CHUNK_BYTES)) if 2 * CHUNK_BYTES <= size < SMALL_FILE_BYTES else rows
 
 
-def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
-    """Each task's rows in an order that a second attempt of the task repeats, up to ties in `key`.
+def in_fixed_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each task's rows in an order that a second attempt of the task repeats, up to ties in `keys`.
 
-    Files are read in such an order anyway. Rows from a shuffle are sorted, which is free after a merge join on `key`.
+    Files are read in such an order anyway. Rows from a shuffle are sorted, which is free after a merge join on `keys`.
     """
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    return rows.sortWithinPartitions(key) if UNORDERED_STEP.search(plan) else rows
+    return rows.sortWithinPartitions(*keys) if UNORDERED_STEP.search(plan) else rows
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
