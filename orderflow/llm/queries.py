@@ -1,13 +1,17 @@
 """Each operator applied, with production settings, to a folder of Parquet tables.
 
 The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, toxic), `benchmark` (item_id, text),
-`pages` (page_id, url, html) and `embeddings` (vec_id, embedding), as far as a query needs them. Bulky
-outputs are reported by size and checksum; call the operator itself for the texts or ids.
+`pages` (page_id, url, html), `embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, role,
+text), as far as a query needs them. Bulky outputs are reported by size and checksum; call the operator
+itself for the texts or ids.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.llm.balancing import pack_balanced
+from orderflow.llm.collocations import best_collocations, mine_collocations
+from orderflow.llm.conversations import build_prefix_trie, with_end_digests
 from orderflow.llm.decontamination import flag_contamination
 from orderflow.llm.extraction import extract_main_text, extractor_for
 from orderflow.llm.language import identify_language, train_language_model
@@ -24,7 +28,8 @@ from orderflow.sources.scratch import new_folder
 
 FILE_TOKENIZER, FILE_END_ID = "word_bpe_49k.json", 1
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
-QUERY_SPACING, SHARDS = 100, 16
+BALANCING_END_ID = 1
+QUERY_SPACING, SHARDS, PHRASES_PER_LANGUAGE = 100, 16, 2000
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +95,25 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def balanced_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where every piece of every document lies among full sequences of about equal attention cost."""
+    tokenizer_file = tokenizer_path(PACKING_TOKENIZER, tokenizer_folder)
+    pieces = pack_balanced(read_table(spark, folder, "documents"), tokenizer_file, BALANCING_END_ID)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases: `a` counts the phrase, `l` and `r` its halves, and `n` all words."""
+    best = best_collocations(mine_collocations(read_table(spark, folder, "documents")), PHRASES_PER_LANGUAGE)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "total_words AS n"
+    return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct opening of the conversations, how many share it, and the words that sharing it saves."""
+    return with_end_digests(build_prefix_trie(read_table(spark, folder, "conversations"))).drop("node")
+
+
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours, among all embeddings, of those whose id is a multiple of 100."""
     vectors = read_table(spark, folder, "embeddings")
@@ -119,8 +143,11 @@ QUERIES = (
     contaminated_documents,
     stored_tokens,
     packed_pieces,
+    balanced_pieces,
     document_shards,
     embedding_neighbours,
+    top_collocations,
+    conversation_prefixes,
 )
 
 
