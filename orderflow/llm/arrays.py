@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -57,6 +58,11 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def hashes_of(column: pa.Array) -> np.ndarray:
+    """The 64-bit SipHash of each value of a string or binary column without nulls."""
+    return pd.util.hash_array(column.cast(pa.large_binary()).to_numpy(zero_copy_only=False), categorize=False)
+
+
 def texts_of(column: pa.Array) -> list[str]:
     """A string column's values, with nulls empty and invalid UTF-8 replaced."""
     return [value.decode(errors="replace") if value else "" for value in column.cast(pa.large_binary()).to_pylist()]

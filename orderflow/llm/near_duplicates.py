@@ -59,11 +59,21 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """The whole rows that `near_duplicate_groups` keeps. Of rows equal in doc_id and text, one stays."""
-    groups = near_duplicate_groups(docs, **settings)
-    dropped = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
-    staying = docs.select(whole_row().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
-    return unpacked(staying.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text_key"]), {})
+    """The whole rows that `near_duplicate_groups` keeps. Of rows equal in doc_id and text, one stays.
+
+    Only rows whose doc_id is null or repeated can be equal, so only those are shuffled to be compared.
+    """
+    fates = near_duplicate_groups(docs, **settings).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*"))
+    unusual = fates.toDF("doc_id", "kept", "rows").where("NOT kept OR rows > 1 OR doc_id IS NULL")
+    unusual = store(unusual, "unusual-ids")
+    rows = docs.select(whole_row().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    with_id = rows.where(F.isnotnull("doc_id"))
+    staying = skew_join(with_id, unusual, "doc_id", "left_anti")
+    if not unusual.where("kept").isEmpty():
+        repeated = skew_join(with_id, unusual.where("kept"), "doc_id", "left_semi")
+        alike = repeated.unionByName(rows.where(F.isnull("doc_id")))
+        staying = staying.unionByName(alike.dropDuplicates(["doc_id", "text_key"]))
+    return unpacked(staying, {})
 
 
 def _signatures(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:

@@ -6,15 +6,15 @@ is equal for the characters that count as equal.
 
 import sys
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 
-from orderflow.llm.arrays import bounds_of, mixed, multipliers, slices
+from orderflow.llm.arrays import binary_column, bounds_of, hashes_of, multipliers
 
-BASE = 0x9E3779B97F4A7C15
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
-CHARACTERS_PER_STEP = 2**16
+# The Unicode blocks of kana and of Han characters.
+UNSPACED_RANGES = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF))
 
 
 @dataclass(frozen=True)
@@ -32,16 +32,20 @@ class Words:
         return self.joined[self.starts[word] : self.ends[word]]
 
 
-def split_words(texts: list[str], alphabet: np.ndarray) -> Words:
-    """The runs of the alphabet's characters, each with a 64-bit hash that depends on nothing else."""
+def split_words(texts: list[str], alphabet: np.ndarray, split_unspaced: bool = False) -> Words:
+    """The runs of the alphabet's characters, each with a 64-bit hash that depends on nothing else.
+
+    With `split_unspaced`, each character of Chinese and Japanese, which are written without spaces, is a word.
+    """
     joined = "\n".join(texts)
-    codes = alphabet[code_points(joined)]
-    starts, ends = np.flatnonzero(np.diff(codes != 0, prepend=False, append=False)).reshape(-1, 2).T.copy()
-    hashes = np.empty(len(starts), np.uint64)
-    for part in slices(np.diff(starts, append=len(codes)), CHARACTERS_PER_STEP):
-        run, offsets = codes[starts[part.start] : ends[part.stop - 1]], starts[part] - starts[part.start]
-        powers, inverse_powers = _powers(1 << max(len(run), CHARACTERS_PER_STEP).bit_length())
-        hashes[part] = mixed(np.add.reduceat(run * powers[: len(run)], offsets) * inverse_powers[offsets])
+    points = code_points(joined)
+    codes = alphabet[points]
+    inside = codes != 0
+    joinable = inside & ~_unspaced()[points] if split_unspaced else inside
+    continues = np.concatenate([[False], joinable[:-1] & joinable[1:], [False]])
+    starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
+    spellings = binary_column(codes[inside], bounds_of(ends - starts)).dictionary_encode()
+    hashes = hashes_of(spellings.dictionary)[spellings.indices.to_numpy()]
     text_starts = bounds_of([len(text) + 1 for text in texts])
     return Words(joined, starts, ends, hashes, np.searchsorted(starts, text_starts), text_starts)
 
@@ -91,7 +95,7 @@ def _lower_case(included: np.ndarray) -> np.ndarray:
     return alphabet * included
 
 
-@lru_cache(maxsize=1)
-def _powers(count: int) -> tuple[np.ndarray, ...]:
-    """Powers of the base and of its inverse modulo 2^64. The second take a word's position out of its polynomial."""
-    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in (BASE, pow(BASE, -1, 2**64)))
+@cache
+def _unspaced() -> np.ndarray:
+    points = _all_code_points()
+    return np.any([(first <= points) & (points <= last) for first, last in UNSPACED_RANGES], axis=0)

@@ -79,3 +79,9 @@ def test_table_keys_collide_as_often_as_theory_says(similarity):
 def test_the_query_matches_its_definition(spark, medium_shop):
     result, expected = duplicate_documents(spark, medium_shop), query(medium_shop, DUPLICATE_DOCUMENTS_SQL)
     assert result.columns == expected.column_names and bag(result) == bag(expected)
+
+
+def test_words_that_collide_under_any_polynomial_hash_stay_apart(spark):
+    # The Thue-Morse word and its complement.
+    texts = ["".join(pair[place.bit_count() % 2] for place in range(2048)) for pair in ("ab", "ba")]
+    assert near_duplicate_groups(numbered(spark, texts)).where("kept").count() == 2
