@@ -7,14 +7,17 @@ So texts are cut where no token can span the cut, and each worker encodes a word
 import os
 from functools import lru_cache
 from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from orderflow.llm.arrays import binary_column, bounds_of, bytes_of, owners, ranges, slices, texts_of
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 ID_TYPE = np.dtype("<u4")
 # Large chunks repeat more of their words, so fewer are looked up.
 TEXT_CHUNK_BYTES = 4 * 2**20
@@ -42,7 +45,7 @@ def encode_documents(texts: pa.Array, tokenizer_file: str, end_id: int) -> tuple
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, with no special tokens added."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: "Tokenizer"):
         self.tokenizer = tokenizer
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -113,7 +116,9 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> Encoder:
-    """A worker's encoder, which outlives its tasks."""
+    """A worker's encoder, which outlives its tasks. Operators that do not tokenize work without the library."""
+    from tokenizers import Tokenizer
+
     return Encoder(Tokenizer.from_file(tokenizer_file))
 
 
