@@ -1,36 +1,47 @@
-"""Finding benchmark text in a corpus with spaced seeds (Ma, Tromp and Li, "PatternHunter", 2002).
+"""Finding benchmark text in a corpus with spaced seeds.
 
 A document overlaps a benchmark item if, laid side by side, 12 of some 16 consecutive words agree. So
-up to a quarter of the words may have been replaced, which would break every exact 13-gram. Words are
-runs of letters and digits, without case. An item of fewer than 16 words must agree in three quarters
-of them, and in at least 8; less could be chance.
-
-Both sides hash the words under a few fixed masks. Equal hashes name an alignment of a document and an
-item, along which all words are then compared.
+up to a quarter of the words may have been replaced, which would break every exact 13-gram. An item of
+8 to 15 words must agree in three quarters of them, and in at least 8. A shorter one must occur whole and
+unchanged, and one of under four words must be all of the document. Words are runs of letters and
+digits, without case; each Chinese or Japanese character is a word.
+
+Both sides hash the words under a few fixed masks. The corpus is read once against a Bloom filter of the
+benchmark's seeds, and what passes is joined to those seeds in Spark. Equal seeds name an alignment of
+two frames of text, whose words are then compared.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import binary_column, bounds_of, bytes_of, changes, owners, ranges, slices, texts_of
-from orderflow.llm.tasks import Columns, in_parallel, map_chunks, store, unpacked, whole_row
-from orderflow.llm.words import Words, letters_and_digits, masked_hashes, split_words
-from orderflow.operators.joins import union_all
-from orderflow.operators.numbering import running_totals
-
-WINDOW, MIN_MATCHES, MATCHING_SHARE = 16, 8, 0.75
-# Words under a 1 are hashed. Wherever the replaced words of an overlap lie, one of these masks avoids them all.
-MASKS = ("111011", "11010011", "1100001011", "110100000011")
-# The benchmark is broadcast in blocks of this much text, and the corpus is read once for each.
-BLOCK_BYTES = 16 * 2**20
-FILTER_CELLS_PER_SEED = 16
-HITS_PER_STEP = 2**20
-OVERLAPS = "doc_id bigint, text_key bigint, item_id bigint, start bigint, end bigint, matched_words bigint"
+from orderflow.llm.arrays import texts_of
+from orderflow.llm.seeds import (
+    CORE,
+    FRAMES,
+    ITEM_PADDING,
+    MATCHING_SHARE,
+    MIN_MATCHES,
+    SKETCH_BITS,
+    TEXT_PADDING,
+    WINDOW,
+    Hits,
+    SeedFilter,
+    frames_of,
+    item_seeds,
+    matched_words,
+    matrix_of,
+    text_seeds,
+)
+from orderflow.llm.tasks import Batches, Columns, in_parallel, map_chunks, map_tasks, store, unpacked, whole_row
+from orderflow.llm.words import Words, letters_and_digits, split_words
+from orderflow.operators.joins import skew_join, tiled_join
+from orderflow.sources.scratch import keeping_only_result
+
+FILTER_BYTES = 2**27
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -38,7 +49,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Every row is judged by its own whole `text`, also if its doc_id is null or repeated. Null and
     empty texts are clean, as are all texts against an empty benchmark. Other columns are passed on,
-    unless named like the new ones.
+    unless named like the new ones. No rows give no rows.
     """
     found = find_overlaps(docs, benchmark).groupBy("text_key")
     totals = found.agg(F.count_distinct(F.struct("item_id")).alias("items"), F.max("matched_words").alias("words"))
@@ -51,115 +62,89 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return unpacked(keyed.join(store(totals, "contaminated"), "text_key", "left"), added)
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """One row for each document and benchmark item (item_id, text) that overlap, on their best alignment.
 
     `start` and `end` enclose the overlap in the document, in characters, and matched_words counts
-    the words that agree there. text_key tells apart rows with the same doc_id.
+    the words that agree there. Of equally good alignments, the first in the document wins. text_key
+    tells apart rows with the same doc_id.
+
+    Every task holds a filter of at most `filter_bytes`. The result does not depend on it, but more of the corpus
+    is shuffled once it is under four times the size of the benchmark's text.
+    """
+    texts = in_parallel(docs.select(F.col("doc_id").cast("bigint"), _text_key(), "text"))
+    items = benchmark.select(F.col("item_id").cast("bigint"), F.xxhash64("item_id", "text").alias("item_key"), "text")
+
+    def find() -> DataFrame:
+        item_frames = _frames(items.distinct(), item_seeds, ITEM_PADDING)
+        short = F.collect_set(F.when(F.col("n_words") < MIN_MATCHES, F.col("n_words")))
+        count, short_lengths = item_frames.agg(F.sum(F.size("seeds")), short).first()
+        seeds = item_frames.select(F.explode("seeds.seed").alias("seed"))
+        known = docs.sparkSession.sparkContext.broadcast(SeedFilter.of(seeds, count or 0, filter_bytes))
+        text_frames = _frames(texts, lambda words: text_seeds(words, short_lengths, known.value), TEXT_PADDING)
+        known.destroy()
+        return store(_best_alignments(text_frames, item_frames), "overlaps")
+
+    return keeping_only_result(docs.sparkSession, find)
+
+
+def _frames(texts: DataFrame, find_seeds: Callable[[Words], Hits], padding: np.uint64) -> DataFrame:
+    """The stored frames that hold a seed, with their texts' bigint columns. Equal ones have the same `frame`."""
+    ids = texts.drop("text").columns
+
+    def cut(chunks: Batches) -> Iterator[Columns]:
+        for chunk in chunks:
+            words = split_words(texts_of(chunk["text"]), letters_and_digits(), split_unspaced=True)
+            for owners, frames in frames_of(words, find_seeds(words), padding):
+                yield {name: chunk[name].take(owners) for name in ids} | frames
+
+    frames = map_tasks(texts, cut, "".join(f"{name} bigint, " for name in ids) + FRAMES)
+    return store(frames.withColumn("frame", F.xxhash64("words", "spans")), "frames")
+
+
+def _candidates(text_frames: DataFrame, item_frames: DataFrame) -> DataFrame:
+    """Each frame, item_frame and shift that a seed names, with the agreeing words that a window there is `needed`.
+
+    A stock phrase may be in many items and many texts. Its pairs are spread over tasks, and their
+    sketches rule out nearly all of them before they leave the join.
     """
-    texts = in_parallel(docs.select("doc_id", _text_key(), "text"))
-    items = benchmark.select("item_id", "text").where(F.isnotnull("text")).distinct()
-    filled = running_totals(items, ["item_id", "text"], {"bytes": F.octet_length("text").cast("bigint")})
-    blocks = filled.withColumn("block", F.floor(F.col("bytes") / BLOCK_BYTES))
-    count = (blocks.agg(F.max("block")).first()[0] or 0) + 1
-    return union_all(_overlaps_with(texts, blocks.where(F.col("block") == block)) for block in range(count))
-
-
-@dataclass(frozen=True)
-class SeedIndex:
-    """A block of benchmark items: the `hashes` of their words, and each item's `bounds` among those."""
-
-    item_ids: pa.Array
-    hashes: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, block: DataFrame) -> "SeedIndex":
-        def hashed(chunk: pa.RecordBatch) -> Columns:
-            words = split_words(texts_of(chunk["text"]), letters_and_digits())
-            return {"item_id": chunk["item_id"], "words": binary_column(words.hashes, words.bounds)}
-
-        items = map_chunks(block.select("item_id", "text"), hashed, "item_id bigint, words binary").toArrow()
-        data, bounds = bytes_of(items["words"].combine_chunks())
-        hashes = data.copy().view(np.uint64)
-        return cls(items["item_id"].combine_chunks(), hashes, bounds // hashes.itemsize)
-
-    @cached_property
-    def tables(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each mask: the sorted seeds, their words, and a table by hash that rules out most other seeds."""
-        tables = []
-        for mask in MASKS:
-            seeds = masked_hashes(self.hashes, mask)
-            possible = np.zeros(1 << (FILTER_CELLS_PER_SEED * len(seeds)).bit_length(), bool)
-            possible[seeds.view(np.int64) & (len(possible) - 1)] = True
-            order = np.argsort(seeds)
-            tables.append((seeds[order], order.astype(np.int32), np.packbits(possible, bitorder="little")))
-        return tables
-
-    def alignments(self, words: Words) -> np.ndarray:
-        """Join the seeds. Rows of text, item, and the shift from a word of the item to the word facing it."""
-        found = np.empty((0, 3), np.int64)
-        for mask, (seeds, seed_words, possible) in zip(MASKS, self.tables):
-            hashes = masked_hashes(words.hashes, mask)
-            cells = hashes.view(np.int64) & (8 * len(possible) - 1)
-            probes = np.flatnonzero((possible[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1)
-            firsts = np.searchsorted(seeds, hashes[probes])
-            counts = np.searchsorted(seeds, hashes[probes], side="right") - firsts
-            for part in slices(counts, HITS_PER_STEP):
-                own, theirs = np.repeat(probes[part], counts[part]), seed_words[ranges(firsts[part], counts[part])]
-                hits = np.column_stack([owners(words.bounds, own), owners(self.bounds, theirs), own - theirs])
-                found = np.unique(np.vstack([found, hits[changes(*hits.T)]]), axis=0)
-        return found
-
-    def verify(self, words: Words, alignments: np.ndarray) -> np.ndarray:
-        """The alignments that overlap, as rows of text, item, the first and last agreeing word, and their number."""
-        text, item, shift = alignments.T
-        item_starts, item_ends = self.bounds[item], self.bounds[item + 1]
-        firsts = np.maximum(words.bounds[text], item_starts + shift)
-        lengths = np.minimum(words.bounds[text + 1], item_ends + shift) - firsts
-        needed = np.ceil(MATCHING_SHARE * np.minimum(item_ends - item_starts, WINDOW)).clip(min=MIN_MATCHES)
-
-        overlaps = [np.empty((0, 5), np.int64)]
-        for part in slices(lengths, HITS_PER_STEP):
-            alignment = np.repeat(np.arange(part.start, part.stop), lengths[part])
-            own = ranges(firsts[part], lengths[part])
-            agrees = words.hashes[own] == self.hashes[own - shift[alignment]]
-            counted = np.flatnonzero(agrees & _in_full_window(agrees, bounds_of(lengths[part]), needed[alignment]))
-            hit, starts, sizes = np.unique(alignment[counted], return_index=True, return_counts=True)
-            ends = own[counted[starts]], own[counted[starts + sizes - 1]]
-            overlaps.append(np.column_stack([text[hit], item[hit], *ends, sizes]))
-        return np.vstack(overlaps)
-
-
-def _overlaps_with(texts: DataFrame, block: DataFrame) -> DataFrame:
-    index = texts.sparkSession.sparkContext.broadcast(SeedIndex.of(block))
-
-    def search(chunk: pa.RecordBatch) -> Columns:
-        words = split_words(texts_of(chunk["text"]), letters_and_digits())
-        overlaps = index.value.verify(words, index.value.alignments(words))
-        best_first = overlaps[np.lexsort([-overlaps[:, 4], overlaps[:, 1], overlaps[:, 0]])]
-        text, item, first, last, matched = best_first[changes(best_first[:, 0], best_first[:, 1])].T.copy()
-        return {
-            "doc_id": chunk["doc_id"].take(text),
-            "text_key": chunk["text_key"].take(text),
-            "item_id": index.value.item_ids.take(item),
-            "start": words.starts[first] - words.text_starts[text],
-            "end": words.ends[last] - words.text_starts[text],
-            "matched_words": matched,
-        }
-
-    overlaps = store(map_chunks(texts, search, OVERLAPS), "overlaps")
-    index.destroy()
-    return overlaps
-
-
-def _in_full_window(agrees: np.ndarray, bounds: np.ndarray, needed: np.ndarray) -> np.ndarray:
-    """Whether each pair of words lies in a window of its alignment in which `needed` pairs agree."""
-    place, lengths = np.arange(len(agrees)), np.diff(bounds)
-    agreeing = bounds_of(agrees)
-    starts_full = agreeing[np.minimum(place + WINDOW, np.repeat(bounds[1:], lengths))] - agreeing[:-1] >= needed
-    full = bounds_of(starts_full)
-    return full[1:] > full[np.maximum(place - WINDOW + 1, np.repeat(bounds[:-1], lengths))]
+    words = F.least("n_words", F.lit(WINDOW))
+    needed = F.least(words, F.greatest(F.ceil(MATCHING_SHARE * words), F.lit(MIN_MATCHES)))
+    ours = text_frames.select("frame", F.inline("seeds"))
+    theirs = item_frames.select("frame", needed, F.inline("seeds"))
+    theirs = theirs.toDF("item_frame", "needed", "seed", "item_place", "item_sketch")
+    differing = " | ".join(f"(sketch[{bit}] ^ item_sketch[{bit}])" for bit in range(SKETCH_BITS))
+    likely = tiled_join([ours, theirs], "seed").where(f"bit_count(~bigint({differing}) & {2**32 - 1}) >= needed")
+    return likely.selectExpr("frame", "item_frame", "place - item_place AS shift", "needed").distinct()
+
+
+def _verify(pairs: pa.RecordBatch) -> Columns:
+    texts, items = (matrix_of(pairs[name], np.uint64) for name in ("words", "item_words"))
+    matched = matched_words(texts, items, pairs["shift"].to_numpy(), pairs["needed"].to_numpy())
+    spans, rows = matrix_of(pairs["spans"], np.uint32).reshape(-1, CORE, 2), np.arange(len(matched))
+    return {name: pairs[name] for name in ("frame", "item_frame", "shift")} | {
+        "start": spans[rows, matched.argmax(axis=1), 0],
+        "end": spans[rows, -1 - matched[:, ::-1].argmax(axis=1), 1],
+        "matched_words": matched.sum(axis=1),
+    }
+
+
+def _best_alignments(text_frames: DataFrame, item_frames: DataFrame) -> DataFrame:
+    """Verify every distinct pair of frames once, and add up the pairs that lie on one alignment of whole texts."""
+    ours, theirs = (frames.dropDuplicates(["frame"]) for frames in (text_frames, item_frames))
+    pairs = skew_join(_candidates(ours, theirs), ours.select("frame", "words", "spans"), "frame")
+    pairs = skew_join(pairs, theirs.selectExpr("frame AS item_frame", "words AS item_words"), "item_frame")
+    schema = "frame bigint, item_frame bigint, shift int, start bigint, end bigint, matched_words bigint"
+    verified = map_chunks(pairs, _verify, schema).where("matched_words > 0")
+
+    items = item_frames.selectExpr("frame AS item_frame", "item_id", "item_key", "first_word AS item_first_word")
+    texts = text_frames.select("frame", "doc_id", "text_key", "first_word").distinct()
+    placed, ids = skew_join(texts, skew_join(verified, items, "item_frame"), "frame"), ["doc_id", "text_key", "item_id"]
+    extent = F.struct(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("matched_words").alias("words"))
+    whole_shift = F.expr("first_word - item_first_word + shift")
+    alignments = placed.groupBy(*ids, "item_key", whole_shift).agg(extent.alias("on"))
+    best = alignments.groupBy(ids).agg(F.min_by("on", F.struct(-F.col("on.words"), "on")).alias("on"))
+    return best.select(*ids, "on.start", "on.end", F.col("on.words").alias("matched_words"))
 
 
 def _text_key() -> Column:
