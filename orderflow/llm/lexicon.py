@@ -13,12 +13,10 @@ import numpy as np
 from orderflow.llm.words import Words, code_points
 
 STEM_MARK = "*"
-# A state has 32 bits: one for the empty beginning, and room for the insertions that a term allows.
-LONGEST_TERM, STATE_BITS = 29, 32
+# A state has a bit for each character of the word and one for its empty beginning. Most fit a machine word.
+STATE_BITS = 32
 # A term allows one edit from the first of these lengths on, and two from the second.
 EDIT_LENGTHS = (5, 8)
-# Within its first characters a term allows one edit only, or every word would walk that far down every branch.
-SINGLE_EDIT_DEPTH = 3
 MASK_CELLS = 2**23
 
 
@@ -41,8 +39,10 @@ class Lexicon:
     def __init__(self, terms: Sequence[str], alphabet: np.ndarray):
         spellings = [alphabet[code_points(term.removesuffix(STEM_MARK))].tolist() for term in terms]
         for term, codes in zip(terms, spellings):
-            if not (all(codes) and 0 < len(codes) <= LONGEST_TERM):
-                raise ValueError(f"A term is one word of up to {LONGEST_TERM} characters, unlike {term!r}")
+            if not (codes and all(codes)):
+                raise ValueError(f"A term is one word, unlike {term!r}")
+        # No term can match more of a word's characters than so many bits stand for.
+        self.widest_state = max(map(len, spellings), default=0) + len(EDIT_LENGTHS) + 1
         self.alphabet = alphabet
         self.characters = np.array(sorted({0, *(code for codes in spellings for code in codes)}))
         self.edits = list(map(allowed_edits, terms))
@@ -62,35 +62,30 @@ class Lexicon:
         codes = self.alphabet[code_points(words.joined)]
         starts, lengths = words.starts[chosen], words.ends[chosen] - words.starts[chosen]
         found, step = [np.empty((0, 3), np.int64)], MASK_CELLS // len(self.characters)
-        for first in range(0, len(chosen), step):
-            part = slice(first, first + step)
-            masks = self._character_masks(codes, starts[part], lengths[part])
-            # The bit of the whole word; none if it is too long to be a term.
-            finals = ((1 << lengths[part].clip(max=STATE_BITS)) % 2**STATE_BITS).astype(np.uint32)
-            states = [np.full(len(finals), 2 ** (edits + 1) - 1, np.uint32) for edits in range(len(EDIT_LENGTHS) + 1)]
-            for matching, term, edits in self._walk(self.root, 0, np.arange(len(finals)), states, masks, finals):
-                found.append(np.column_stack(np.broadcast_arrays(first + matching, term, edits)))
+        is_wide = np.minimum(lengths + 1, self.widest_state) > STATE_BITS
+        for own, bits in ((np.flatnonzero(~is_wide), STATE_BITS), (np.flatnonzero(is_wide), self.widest_state)):
+            for part in (own[first : first + step] for first in range(0, len(own), step)):
+                masks = self._character_masks(codes, starts[part], lengths[part], bits)
+                # The bit of the whole word; none if it is too long to be a term.
+                finals = np.array([*(1 << bit for bit in range(bits)), 0], masks.dtype)[lengths[part].clip(max=bits)]
+                states = [np.full_like(finals, 2 ** (edits + 1) - 1) for edits in range(len(EDIT_LENGTHS) + 1)]
+                for matching, term, edits in self._walk(self.root, np.arange(len(part)), states, masks, finals):
+                    found.append(np.column_stack(np.broadcast_arrays(part[matching], term, edits)))
         return np.vstack(found)
 
-    def _character_masks(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _character_masks(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bits: int) -> np.ndarray:
         """By character of the lexicon and by word, the bits of the states that the character leads into."""
-        masks = np.zeros((len(self.characters), len(starts)), np.uint32)
+        masks = np.zeros((len(self.characters), len(starts)), np.uint32 if bits == STATE_BITS else object)
         words = np.arange(len(starts))
-        for place in range(STATE_BITS - 1):
+        for place in range(bits - 1):
             words = words[lengths[words] > place]
             characters = codes[starts[words] + place]
             symbols = np.searchsorted(self.characters, characters, side="right") - 1
-            masks[symbols * (self.characters[symbols] == characters), words] |= np.uint32(2 << place)
+            masks[symbols * (self.characters[symbols] == characters), words] |= 2 << place
         return masks
 
     def _walk(
-        self,
-        node: _Node,
-        depth: int,
-        words: np.ndarray,
-        states: list[np.ndarray],
-        masks: np.ndarray,
-        finals: np.ndarray,
+        self, node: _Node, words: np.ndarray, states: list[np.ndarray], masks: np.ndarray, finals: np.ndarray
     ) -> Iterator[tuple[np.ndarray, int, int]]:
         """For each term from `node` down and each number of edits, those of `words` whose automata accept it."""
         if node.stem is not None:
@@ -109,6 +104,6 @@ class Lexicon:
                 matched, skipped = (states[edits] << 1) & mask, states[edits - 1]
                 replaced_or_inserted = (skipped | moved[-1]) << 1
                 moved.append(matched | skipped | replaced_or_inserted)
-            alive = np.flatnonzero(moved[-1] if depth >= SINGLE_EDIT_DEPTH else moved[min(child.most_edits, 1)])
+            alive = np.flatnonzero(moved[-1])
             if len(alive):
-                yield from self._walk(child, depth + 1, words[alive], [state[alive] for state in moved], masks, finals)
+                yield from self._walk(child, words[alive], [state[alive] for state in moved], masks, finals)

@@ -30,6 +30,8 @@ REPORTING = re.compile(r"\b(?:said|says|wrote|called|calling|quoted?|words?|term
 # A quotation mark that opens before the hit, with no other between them; and one that closes after it.
 OPEN_QUOTE = re.compile(r"""(?:(?<!\w)["'](?!\s)|[“„«‘])(?:[^"'“”„«»‘’\n]|(?<=\w)['’](?=\w))*\Z""")
 CLOSING_QUOTE = re.compile(r"""[^\n]*?["'”“»’](?!\w)""")
+# Marks alone quote nobody. A sentence has to lead up to them or go on after them.
+LEAD_IN, FOLLOW_UP = re.compile(r"\w[,:]? *\Z"), re.compile(r"(?:,|(?<![.].)) +\w")
 CUE_CHARACTERS, QUOTE_CHARACTERS = 30, 120
 ADDRESSED, REPORTED, QUOTED = 2.0, 0.5, 0.3
 
@@ -98,7 +100,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, for the whole `text` of every row, and `toxic`: whether it is 0.5 or more.
 
     A null or empty text scores like any other without hits. Rows are judged one by one, and their
-    other columns passed on unless named like the new ones.
+    other columns passed on unless named like the new ones. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -128,6 +130,7 @@ def _context_factor(words: Words, hit: int, text: int) -> float:
     after = words.joined[end : min(end + QUOTE_CHARACTERS, words.text_starts[text + 1] - 1)]
     near = f"{before[-CUE_CHARACTERS:]} {after[:CUE_CHARACTERS]}"
     factor = REPORTED if REPORTING.search(near) else 1.0
-    if CLOSING_QUOTE.match(after) and OPEN_QUOTE.search(before):
-        return factor * QUOTED
+    if (closing := CLOSING_QUOTE.match(after)) and (opening := OPEN_QUOTE.search(before)):
+        if LEAD_IN.search(before, 0, opening.start()) or FOLLOW_UP.match(after, closing.end()):
+            return factor * QUOTED
     return factor * ADDRESSED if ADDRESSING.search(near) else factor

@@ -1,5 +1,6 @@
 """Learning a toxicity model from labelled texts: its lexicon, its look-alike words and its coefficients."""
 
+import math
 from collections import Counter
 from dataclasses import replace
 from functools import lru_cache
@@ -8,15 +9,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import texts_of
-from orderflow.llm.lexicon import LONGEST_TERM, STEM_MARK
+from orderflow.llm.lexicon import STEM_MARK
 from orderflow.llm.samples import sample_rows
 from orderflow.llm.tasks import Columns, map_chunks, store
 from orderflow.llm.toxicity import CHUNK_BYTES, SEED_TERMS, ToxicityModel, logistic, undisguised
 from orderflow.llm.words import code_points, split_words
+from orderflow.operators.joins import skew_join
 from orderflow.sources.scratch import scratch_scope
 
 STEM_LENGTHS = range(4, 9)
@@ -24,7 +26,10 @@ STEM_LENGTHS = range(4, 9)
 MAX_USES_PER_TEXT = 3
 # A candidate is in so many toxic texts, is so many times as frequent there, and has such a log-likelihood ratio.
 MIN_TEXTS, MIN_LIFT, MIN_EVIDENCE = 3, 8, 6.0
-MAX_CANDIDATES, MAX_INNOCENT_WORDS = 50_000, 200_000
+# The model goes to every task. Training fails rather than let it, or its candidates, have more words than this.
+MAX_MODEL_WORDS = 1_000_000
+# Texts are near copies if they share so much of their word triples.
+COPY_SIMILARITY = 0.75
 # A toxic text elects its best few candidates, and any whose evidence is beyond chance.
 VOTES_PER_TEXT, CERTAIN_EVIDENCE = 3, 20.0
 # The share of a term's uses that are expected to be misspelled.
@@ -37,7 +42,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, texts_per_label: in
 
     Labels find their documents by doc_id, and near copies mostly count once. Null texts and other
     labels are passed over. The seed terms stay unless the labels speak against them, so with no
-    labels at all the result is the default model.
+    labels at all the result is the default model. Scores are calibrated to the share of each label among
+    all labels, not in the sample.
     """
     spark = docs.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -47,14 +53,26 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, texts_per_label: in
         texts = docs.select("doc_id", "text").join(chosen, "doc_id").dropna()
         sample = store(_without_near_copies(texts).repartition(cores), "toxicity-sample")
         model = _with_look_alikes(ToxicityModel(_term_weights(sample)), sample)
-        return replace(model, coefficients=_coefficients(model, sample))
+        intercept, *slopes = _coefficients(model, sample)
+    totals = usable.distinct().groupBy("label").count().collect()
+    rates = {label: min(texts_per_label / count, 1) for label, count in totals}
+    return replace(model, coefficients=(intercept + math.log(rates.get(0, 1) / rates.get(1, 1)), *slopes))
 
 
 def _without_near_copies(texts: DataFrame) -> DataFrame:
-    """One text for each label and minhash of word triples. Otherwise a much copied text's rare words look telling."""
-    minhash = "array_min(transform(words, (word, n) -> xxhash64(word, get(words, n + 1), get(words, n + 2))))"
-    hashed = texts.withColumn("words", F.split(F.lower("text"), r"\s+")).withColumn("minhash", F.expr(minhash))
-    return hashed.groupBy("label", "minhash").agg(F.min("text").alias("text")).drop("minhash")
+    """The texts but for verified near copies of the first that has their label and minhash.
+
+    Otherwise a much copied text's rare words look telling.
+    """
+    triples = "array_distinct(transform(words, (word, n) -> xxhash64(word, get(words, n + 1), get(words, n + 2))))"
+    split = texts.select("label", "text").distinct().withColumn("words", F.split(F.lower("text"), r"\s+"))
+    hashed = split.selectExpr("label", "text", "xxhash64(text) AS key", f"{triples} AS triples")
+    hashed = store(hashed.withColumn("bucket", F.xxhash64("label", F.array_min("triples"))), "labelled-texts")
+    firsts = hashed.groupBy("bucket").agg(F.min(F.struct("key", "triples")).alias("first"), F.count("*").alias("texts"))
+    shared, united = (F.size(combine("triples", "first.triples")) for combine in (F.array_intersect, F.array_union))
+    is_copy = (F.col("key") != F.col("first.key")) & (shared >= COPY_SIMILARITY * united)
+    compared = skew_join(hashed, firsts.where("texts > 1"), "bucket", "left")
+    return compared.where(F.isnull("first") | ~is_copy).select("label", "text")
 
 
 def _term_weights(sample: DataFrame) -> dict[str, float]:
@@ -78,7 +96,7 @@ def _term_weights(sample: DataFrame) -> dict[str, float]:
     judged = totals.withColumns({"weight": weight, "evidence": _evidence(share)})
     is_lifted = F.col("toxic") * (1 - share) >= MIN_LIFT * F.col("clean") * share
     telling = (F.col("holders") >= MIN_TEXTS) & is_lifted & (F.col("evidence") >= MIN_EVIDENCE)
-    best = judged.where(telling | is_seed).orderBy(F.desc("evidence"), "term").limit(MAX_CANDIDATES).collect()
+    best = sorted(_model_words(judged.where(telling | is_seed).select("term", "evidence", "weight")))
 
     elected = _elected(sample, {row.term: row.evidence for row in best}) | set(SEED_TERMS)
     return dict.fromkeys(SEED_TERMS, 1.0) | {row.term: row.weight for row in best if row.term in elected}
@@ -134,7 +152,7 @@ def _with_look_alikes(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     matched = map_chunks(sample, match, "hash bigint, term string, edits int, toxic bigint, clean bigint", CHUNK_BYTES)
     uses = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     words = store(matched.groupBy("hash", "term", "edits").agg(*uses), "matched-words")
-    innocent = words.where("edits > 0 AND clean > 0").orderBy(F.desc("clean"), "hash").limit(MAX_INNOCENT_WORDS)
+    innocent = _model_words(words.where("edits > 0 AND clean > 0").select("hash").distinct())
     by_term = words.groupBy("term", "edits").agg(uses[0], F.count_if(F.col("clean") == 1).alias("once")).collect()
 
     expected = {row.term: MISSPELLING_RATE * row.toxic for row in by_term if not row.edits}
@@ -142,7 +160,7 @@ def _with_look_alikes(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     return replace(
         model,
         trust={(row.term, row.edits): misspelled / (misspelled + row.once) for row, misspelled in misses},
-        innocent=frozenset(row.hash % 2**64 for row in innocent.collect()),
+        innocent=frozenset(row.hash % 2**64 for row in innocent),
     )
 
 
@@ -166,6 +184,14 @@ def _coefficients(model: ToxicityModel, sample: DataFrame) -> tuple[float, ...]:
     return tuple(coefficients.tolist())
 
 
+def _model_words(words: DataFrame) -> list[Row]:
+    """All the rows. One more than is allowed is asked for, to learn that there are too many."""
+    rows = words.repartition(1).take(MAX_MODEL_WORDS + 1)
+    if len(rows) > MAX_MODEL_WORDS:
+        raise ValueError(f"The model would have over {MAX_MODEL_WORDS} words; train it on fewer texts per label")
+    return rows
+
+
 def _spellings(text: str) -> list[str]:
     codes = undisguised()[code_points(text)]
     return np.where(codes == 0, ord(" "), codes).astype("<u4").tobytes().decode("utf-32-le").split()
@@ -175,4 +201,4 @@ def _spellings(text: str) -> list[str]:
 def _terms_of(word: str) -> list[str]:
     """The terms that match a word exactly: its stems and itself."""
     stems = [word[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(word)]
-    return [*stems, word] if len(word) <= LONGEST_TERM else stems
+    return [*stems, word]

@@ -1,12 +1,14 @@
 """The lexicon against plain edit distances, and the scores on made-up insults and on held-out labels."""
 
+import math
 import random
 from itertools import product
 
 import numpy as np
 import pytest
 
-from orderflow.llm.lexicon import SINGLE_EDIT_DEPTH, Lexicon, allowed_edits
+from orderflow.llm import toxicity_training
+from orderflow.llm.lexicon import Lexicon, allowed_edits
 from orderflow.llm.queries import document_toxicity
 from orderflow.llm.toxicity import ToxicityModel, score_toxicity
 from orderflow.llm.toxicity_training import train_toxicity_model
@@ -15,7 +17,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, numbered, prose, with
 from tests.support import bag, read_rows
 
 
-def edits_within_rules(word, term):
+def edit_distance(word, term):
     if term.endswith("*"):
         return 0 if word[:-1].startswith(term[:-1]) else None
     row = list(range(len(word) + 1))
@@ -23,8 +25,6 @@ def edits_within_rules(word, term):
         above, row = row, [depth]
         for place, other in enumerate(word):
             row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (character != other)))
-        if depth <= SINGLE_EDIT_DEPTH and min(row) > 1:
-            return None
     return row[-1] if row[-1] <= allowed_edits(term) else None
 
 
@@ -42,28 +42,69 @@ def test_the_automata_accept_what_edit_distance_does():
     def spelling(shortest, longest):
         return "".join(chance.choices("abé", k=chance.randint(shortest, longest)))
 
-    terms = sorted({*(spelling(2, 10) for _ in range(60)), "abab*", "é*", "a" * 29})
+    long_terms = ["a" * 29, "a" * 31, "ab" * 40, "ab" * 35 + "*"]
+    terms = sorted({*(spelling(2, 10) for _ in range(60)), "abab*", "é*", *long_terms})
     spellings = [*(spelling(1, 12) for _ in range(1500)), *("a" * n for n in range(26, 35)), "abab" * 20, "xbabab"]
+    spellings += ["éé" + "ab" * 39, "ab" * 41, "ab" * 42]
     found = Lexicon(terms, letters()).search(split_words(spellings, letters()), np.arange(len(spellings)))
     pairs = product(enumerate(spellings), enumerate(terms))
-    distances = ((w, t, edits_within_rules(word, term)) for (w, word), (t, term) in pairs)
+    distances = ((w, t, edit_distance(word, term)) for (w, word), (t, term) in pairs)
     assert sorted(map(tuple, found.tolist())) == [match for match in distances if match[2] is not None]
     assert set(found[:, 2]) == {0, 1, 2}
 
 
-@pytest.mark.parametrize("term", ["", "two words", "a" * 30])
-def test_a_term_is_one_short_word(term):
+@pytest.mark.parametrize("term", ["", "two words", "*"])
+def test_a_term_is_one_word(term):
     with pytest.raises(ValueError, match="one word"):
         Lexicon([term], letters())
 
 
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     abuse = ["You idiot.", "what a stupid moron", "you are an idiiot", "such a 5TUP1D imbecill", "It's your moron's"]
+    abuse += ["you ynbecile", '"You are a stupid idiot."', 'Well. "You are a stupid idiot." Bye.']
     harmless = ['He called me "a stupid idiot".', "The word moron is an insult.", "Sie rief „you idiot“.", "Thank you."]
     found = scores(spark, ToxicityModel(), *abuse, *harmless)
     assert [score >= 0.5 for score in found] == [True] * len(abuse) + [False] * len(harmless)
 
 
+def test_scores_are_those_of_a_plain_scorer(spark):
+    weights, chance = {"imbecile": 0.9, "moron": 0.7, "dolt*": 0.4}, random.Random(1)
+    vocabulary = ["imbecile", "ynbecile", "imbezyle", "ynbezile", "moran", "dolts", "dolt", *["tree"] * 200]
+    texts = [chance.choices(vocabulary, k=chance.randrange(700)) for _ in range(20)]
+
+    def weight(word):
+        distances = {term: edit_distance(word, term) for term in weights}
+        return max((weights[term] * 0.9**edits for term, edits in distances.items() if edits is not None), default=0)
+
+    def plain_score(text):
+        own = list(map(weight, text))
+        peak = max((sum(own[start : start + 200]) for start in range(len(own))), default=0)
+        return 1 / (1 + math.exp(3 - 0.5 * peak - sum(own) * 100 / (len(text) + 100)))
+
+    found = scores(spark, ToxicityModel(weights, coefficients=(-3, 0.5, 1)), *map(" ".join, texts))
+    assert found == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_only_verified_near_copies_are_left_out_of_training(spark):
+    signed = [f"{prose(30, n)} {prose(20, 999)}" for n in range(500)]
+    copies = [f"{prose(400, 1000)} {n}" for n in range(20)]
+    texts = spark.createDataFrame([(1, text) for text in signed + copies], "label int, text string")
+    kept = {row.text for row in toxicity_training._without_near_copies(texts).collect()}
+    assert kept >= set(signed) and len(kept & set(copies)) == 1
+
+
+def test_a_model_that_outgrows_its_bound_is_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(toxicity_training, "MAX_MODEL_WORDS", 1)
+    with pytest.raises(ValueError, match="over 1 words"):
+        train_toxicity_model(numbered(spark, ["stupid idiot"]), labels(spark, [(0, 1)]))
+
+
+def test_scores_follow_the_share_of_each_label_and_not_that_of_the_sample(spark):
+    known = labels(spark, [(n, int(n % 10 == 0)) for n in range(2000)])
+    model = train_toxicity_model(numbered(spark, [prose(5, n) for n in range(2000)]), known, texts_per_label=200)
+    assert scores(spark, model, "") == [pytest.approx(0.1, abs=0.02)]
+
+
 def test_terms_stems_and_look_alikes_are_learned(spark):
     insults = ["grobnik", "zarfling", *(f"snark{ending}" for ending in "abcdefghijklmnopqrst")]
     toxic = [f"{prose(30, n)} {insults[n % 2]} {prose(20, -n)} {insults[2 + n % 20]}" for n in range(1, 61)]
