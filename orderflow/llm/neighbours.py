@@ -4,22 +4,27 @@ Vectors are rotated at random, so that any few dimensions are a fair sample of a
 lists by their nearest centroid. A list stores its vectors in blocks of columns. A query scans the
 lists nearest to it block by block, and abandons a candidate as soon as its partial distance makes it
 unlikely to beat the best found so far. The survivors are measured exactly, on the original vectors.
+
+There are about as many lists as the square root of the rows. Beyond what one sample can support, the
+sample only marks out regions, and Spark fits the lists of every region on a sample of its own.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.numbers import constant_array
-from orderflow.llm.arrays import ranges
+from orderflow.llm.arrays import bounds_of, ranges
 from orderflow.llm.samples import sample_rows
-from orderflow.llm.tasks import Batches, Columns, add_columns, batch_maker, map_tasks, store
+from orderflow.llm.tasks import CHUNK_BYTES, Batches, Columns, add_columns, batch_maker, map_tasks, store
+from orderflow.operators.joins import union_all
 from orderflow.sources.scratch import release
 
 BLOCK_COLUMNS = 16
@@ -30,7 +35,11 @@ ROUNDING = 1e-5
 # One task scans a shard of about so many numbers with a tile of queries of about as many.
 SHARD_VALUES = 2**19
 PAIRS_PER_STEP = 2**18
+# A list is scanned in strips of rows, each so many times as long as all before it, between which the radius shrinks.
+STRIP_GROWTH = 3
 MIN_SAMPLE_PER_LIST, KMEANS_STEPS = 32, 10
+# Every task holds all centroids. This is enough for 30 billion vectors of 768 dimensions.
+MAX_CENTROID_BYTES = 2**30
 # A query first scans this share of its lists, which gives it a radius for the others.
 NEAR_SHARE = 0.05
 FOUND = "query_id bigint, vec_id bigint, score double"
@@ -38,10 +47,15 @@ FOUND = "query_id bigint, vec_id bigint, score double"
 
 @dataclass(frozen=True)
 class Quantizer:
-    """The rotation about the sample's centre, with the centroids of the lists in rotated space."""
+    """The rotation about the sample's centre, with the centroids of the lists in rotated space.
+
+    The lists from bounds[r] on lie in the region around regions[r].
+    """
 
     centre: np.ndarray
     rotation: np.ndarray
+    regions: np.ndarray
+    bounds: np.ndarray
     centroids: np.ndarray
 
     def rotated(self, vectors: np.ndarray) -> np.ndarray:
@@ -50,6 +64,24 @@ class Quantizer:
     def distances(self, vectors: np.ndarray) -> np.ndarray:
         return _squared_distances(self.rotated(vectors), self.centroids)
 
+    def file(self, column: pa.Array) -> Columns:
+        """Each vector's `list`: the nearest within its nearest region."""
+        points = self.rotated(_matrix(column, len(self.centre)))
+        regions = _nearest(points, self.regions)
+        lists = self.bounds[regions]
+        for region in np.unique(regions[np.diff(self.bounds)[regions] > 1]):
+            own = self.centroids[self.bounds[region] : self.bounds[region + 1]]
+            lists[regions == region] += _nearest(points[regions == region], own)
+        return {"list": lists}
+
+
+@dataclass(frozen=True)
+class Work:
+    """Counts the pairs of a query and a candidate that a search has `scanned`, and those `measured` to the end."""
+
+    scanned: Accumulator
+    measured: Accumulator
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -65,29 +97,39 @@ class VectorIndex:
         return len(self.quantizer.centre)
 
 
+def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """`nearest_neighbours` among vectors of any lengths: each length that a query has gets an index of its own."""
+    lengths = sorted(length for (length,) in _sound(queries).select(F.size("embedding")).distinct().collect())
+    indexes = (build_index(vectors.where(F.size("embedding") == length), k) for length in lengths or [0])
+    return union_all(nearest_neighbours(index, queries, k) for index in indexes)
+
+
 def build_index(
     vectors: DataFrame, k: int = 10, recall: float = 0.97, sample_size: int = 20_000, trial_queries: int = 200
 ) -> VectorIndex:
     """Index every usable (vec_id, embedding) row, in about as many lists as the square root of their number.
 
-    The centroids are fitted on at most `sample_size` rows. At most `trial_queries` rows are searched
+    The regions are fitted on at most `sample_size` rows. At most `trial_queries` rows are searched
     by brute force, to find how many lists hold the share `recall` of a query's `k` nearest.
 
-    A row is unusable if its id or vector is null, or the vector is zero, has a null or non-finite
-    component, or is not of the most common length. Repeated rows are each a candidate; other columns
-    are ignored. Without usable rows, the index is empty and finds nothing.
+    A row is unusable if its id or vector is null, or the vector is zero or has a null or non-finite
+    component. Usable vectors of different lengths raise `ValueError`. Repeated rows are each a candidate;
+    other columns are ignored. Without usable rows, the index is empty and finds nothing.
     """
-    sound = _sound(vectors)
-    dimensions = sound.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
-    usable = sound.where(F.size("embedding") == dimensions)
+    usable = _sound(vectors)
+    rows, shortest, longest = usable.agg(F.count("*"), F.min(F.size("embedding")), F.max(F.size("embedding"))).first()
+    if shortest != longest:
+        raise ValueError(f"One index cannot hold vectors of {shortest} and of {longest} dimensions")
     drawn = sample_rows(usable.select("embedding"), sample_size).withColumn("order", F.xxhash64("embedding"))
-    sample = _matrix(drawn.toArrow().sort_by("order")["embedding"], dimensions)
-    quantizer = _fit_quantizer(sample, max(min(math.isqrt(usable.count()), len(sample) // MIN_SAMPLE_PER_LIST), 1))
-
-    def nearest_list(column: pa.Array) -> Columns:
-        return {"list": quantizer.distances(_matrix(column, dimensions)).argmin(axis=1)}
-
-    filed = store(add_columns(usable, "embedding", nearest_list, "list int"), "filed-vectors")
+    sample = _matrix(drawn.toArrow().sort_by("order")["embedding"], longest or 1)
+    lists = math.isqrt(rows)
+    if lists * sample[:1].nbytes > MAX_CENTROID_BYTES:
+        raise ValueError(f"The centroids for {rows} vectors are too large to share; index the table in parts")
+    quantizer = _fit_quantizer(sample, max(min(lists, len(sample) // MIN_SAMPLE_PER_LIST), 1))
+    if lists * MIN_SAMPLE_PER_LIST > sample_size:
+        quantizer = _subdivided(quantizer, usable, lists * MIN_SAMPLE_PER_LIST / rows)
+
+    filed = store(add_columns(usable, "embedding", quantizer.file, "list int"), "filed-vectors")
     sizes = np.zeros(len(quantizer.centroids), np.int64)
     for number, size in filed.groupBy("list").count().collect():
         sizes[number] = size
@@ -98,12 +140,12 @@ def build_index(
     return VectorIndex(quantizer, sizes, shards, probes)
 
 
-def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
+def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, work: Work | None = None) -> DataFrame:
     """For each (vec_id, embedding) query, the `k` nearest indexed rows found that have another vec_id.
 
     Returns query_id, `rank` from 1, vec_id and `score`: the Euclidean distance of the original
-    vectors in double precision. Ties go to the smaller vec_id. Unusable queries give no rows, and of
-    queries that share an id, the least vector counts.
+    vectors in double precision. Ties go to the smaller vec_id. Queries that are unusable or of another
+    length give no rows, and of queries that share an id, the least vector counts.
     """
     quantizer, sizes, dimensions, probes = index.quantizer, index.sizes, index.dimensions, index.probes
 
@@ -118,10 +160,13 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10) -> D
 
     usable = _sound(queries).where(F.size("embedding") == dimensions)
     distinct = usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("embedding"))
-    routed = store(add_columns(distinct, "embedding", choose_lists, "near array<int>, far array<int>"), "queries")
-    near = store(_ranked(_scan(index, routed.withColumn("radius", F.lit(math.inf)), "near", k), k), "near-neighbours")
+    chunk_bytes = max(CHUNK_BYTES * dimensions // max(len(sizes), dimensions), 1)
+    routed = add_columns(distinct, "embedding", choose_lists, "near array<int>, far array<int>", chunk_bytes)
+    routed = store(routed, "queries")
+    near = _scan(index, routed.withColumn("radius", F.lit(math.inf)), "near", k, work)
+    near = store(_ranked(near, k), "near-neighbours")
     radii = near.where(F.col("rank") == k).select("query_id", F.col("score").alias("radius"))
-    far = _scan(index, routed.join(radii, "query_id", "left").fillna(math.inf, "radius"), "far", k)
+    far = _scan(index, routed.join(radii, "query_id", "left").fillna(math.inf, "radius"), "far", k, work)
     return _ranked(near.drop("rank").unionByName(far), k)
 
 
@@ -148,13 +193,13 @@ def surviving_pairs(queries: np.ndarray, radii: np.ndarray, blocks: list[np.ndar
     return query, row
 
 
-def _scan(index: VectorIndex, queries: DataFrame, lists: str, k: int) -> DataFrame:
+def _scan(index: VectorIndex, queries: DataFrame, lists: str, k: int, work: Work | None) -> DataFrame:
     """Each query's best `k` within its radius, from every shard of its `lists`."""
     quantizer, dimensions = index.quantizer, index.dimensions
     to_batch = batch_maker(queries.sparkSession, FOUND)
 
     def scan_shard(tile: pa.Table, shard: pa.Table) -> pa.Table:
-        parts = list(_scan_shard(quantizer, tile, shard, k)) if tile.num_rows and shard.num_rows else []
+        parts = list(_scan_shard(quantizer, tile, shard, k, work)) if tile.num_rows and shard.num_rows else []
         return pa.Table.from_batches(map(to_batch, parts or [{"query_id": [], "vec_id": [], "score": []}]))
 
     probing = queries.select("query_id", "embedding", "radius", F.explode(lists).alias("list"))
@@ -167,22 +212,33 @@ def _scan(index: VectorIndex, queries: DataFrame, lists: str, k: int) -> DataFra
     return by_tile[0].cogroup(by_tile[1]).applyInArrow(scan_shard, FOUND)
 
 
-def _scan_shard(quantizer: Quantizer, tile: pa.Table, shard: pa.Table, k: int) -> Iterator[Columns]:
+def _scan_shard(quantizer: Quantizer, tile: pa.Table, shard: pa.Table, k: int, work: Work | None) -> Iterator[Columns]:
+    """Scan strip by strip, shrinking each query's radius to the distance of its k-th best so far."""
     vec_ids = shard["vec_ids"][0].values.to_numpy()
     originals = shard["originals"][0].values.to_numpy().reshape(len(vec_ids), -1)
     blocks = [np.frombuffer(block, np.float32).reshape(len(vec_ids), -1) for block in shard["blocks"][0].as_py()]
     for step in tile.combine_chunks().to_batches(PAIRS_PER_STEP // len(vec_ids) + 1):
         vectors, query_ids = _matrix(step["embedding"], originals.shape[1]), step["query_id"].to_numpy()
-        query, row = surviving_pairs(quantizer.rotated(vectors), step["radius"].to_numpy(), blocks)
-        others = query_ids[query] != vec_ids[row]
-        query, row = query[others], row[others]
-        rows_by_query = np.split(row, np.searchsorted(query, np.arange(1, len(vectors))))
-        scores = np.concatenate(
-            [np.linalg.norm(originals[rows] - vector, axis=1) for vector, rows in zip(vectors, rows_by_query)]
-        )
-        _, firsts, counts = np.unique(query, return_index=True, return_counts=True)
-        best = np.lexsort([vec_ids[row], scores, query])[ranges(firsts, counts.clip(max=k))]
-        yield {"query_id": query_ids[query[best]], "vec_id": vec_ids[row[best]], "score": scores[best]}
+        points, radii = quantizer.rotated(vectors), step["radius"].to_numpy().copy()
+        query, row, scores, start = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), 0
+        while start < len(vec_ids):
+            end = max((1 + STRIP_GROWTH) * start, 2 * (k + 1))
+            seeker, found = surviving_pairs(points, radii, [block[start:end] for block in blocks])
+            others = query_ids[seeker] != vec_ids[start + found]
+            seeker, found, start = seeker[others], start + found[others], end
+            parts = np.array_split(np.arange(len(found)), len(found) * originals.shape[1] // SHARD_VALUES + 1)
+            exact = [np.linalg.norm(originals[found[part]] - vectors[seeker[part]], axis=1) for part in parts]
+            query, row, scores = np.append(query, seeker), np.append(row, found), np.concatenate([scores, *exact])
+
+            counts = np.bincount(query, minlength=len(vectors))
+            best = np.lexsort([vec_ids[row], scores, query])[ranges(bounds_of(counts)[:-1], counts.clip(max=k))]
+            query, row, scores, full = query[best], row[best], scores[best], counts >= k
+            radii[full] = np.minimum(radii[full], scores[np.cumsum(counts.clip(max=k))[full] - 1])
+            if work:
+                work.measured.add(len(found))
+        if work:
+            work.scanned.add(len(vectors) * len(vec_ids))
+        yield {"query_id": query_ids[query], "vec_id": vec_ids[row], "score": scores}
 
 
 def _in_column_blocks(filed: DataFrame, quantizer: Quantizer, sizes: np.ndarray) -> DataFrame:
@@ -209,18 +265,46 @@ def _in_column_blocks(filed: DataFrame, quantizer: Quantizer, sizes: np.ndarray)
 
 
 def _fit_quantizer(sample: np.ndarray, lists: int) -> Quantizer:
-    """A random rotation, and k-means from the first rows of the sample, whose order is as good as random."""
+    """A random rotation, and regions that are one list each."""
     sample = sample if len(sample) else np.zeros((1, sample.shape[1]))
     rotation, _ = np.linalg.qr(np.random.default_rng(0).standard_normal((sample.shape[1],) * 2))
     centre = np.median(sample, axis=0)
-    points = (sample - centre) @ rotation
-    centroids = points[:lists].copy()
+    centroids = _kmeans((sample - centre) @ rotation, lists)
+    return Quantizer(centre, rotation, centroids, np.arange(len(centroids) + 1), centroids)
+
+
+def _subdivided(quantizer: Quantizer, vectors: DataFrame, share: float) -> Quantizer:
+    """Give each region a list for every `MIN_SAMPLE_PER_LIST` vectors that it holds of a sample of that `share`."""
+    dimensions, schema = len(quantizer.centre), "region int, centroids array<double>"
+    to_batch = batch_maker(vectors.sparkSession, schema)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        points = quantizer.rotated(_matrix(sample.sort_by("draw")["embedding"], dimensions))
+        centroids = _kmeans(points, max(round(len(points) / MIN_SAMPLE_PER_LIST), 1))
+        return pa.table(to_batch({"region": [sample["list"][0].as_py()], "centroids": [centroids.ravel()]}))
+
+    draws = vectors.select("embedding", (F.shiftrightunsigned(F.xxhash64("embedding"), 1) / 2.0**63).alias("draw"))
+    drawn = add_columns(draws.where(F.col("draw") < share).distinct(), "embedding", quantizer.file, "list int")
+    fitted = drawn.groupBy("list").applyInArrow(fit, schema).toArrow()
+    own = list(quantizer.regions[:, None])
+    for region, centroids in zip(fitted["region"].to_pylist(), fitted["centroids"]):
+        own[region] = centroids.values.to_numpy().reshape(-1, dimensions)
+    return replace(quantizer, bounds=bounds_of(list(map(len, own))), centroids=np.vstack(own))
+
+
+def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
+    """Centroids that start from the first points, whose order is as good as random."""
+    centroids = points[:count].copy()
     for _ in range(KMEANS_STEPS):
-        parts = np.array_split(points, len(points) * lists // PAIRS_PER_STEP + 1)
-        nearest = np.concatenate([_squared_distances(part, centroids).argmin(axis=1) for part in parts])
+        nearest = _nearest(points, centroids)
         for number in np.unique(nearest):
             centroids[number] = points[nearest == number].mean(axis=0)
-    return Quantizer(centre, rotation, centroids)
+    return centroids
+
+
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    parts = np.array_split(points, len(points) * len(centroids) // PAIRS_PER_STEP + 1)
+    return np.concatenate([_squared_distances(part, centroids).argmin(axis=1) for part in parts])
 
 
 def _probes_for_recall(quantizer: Quantizer, filed: DataFrame, trials: np.ndarray, k: int, recall: float) -> int:

@@ -16,7 +16,7 @@ from orderflow.llm.decontamination import flag_contamination
 from orderflow.llm.extraction import extract_main_text, extractor_for
 from orderflow.llm.language import identify_language, train_language_model
 from orderflow.llm.near_duplicates import near_duplicate_groups
-from orderflow.llm.neighbours import build_index, nearest_neighbours
+from orderflow.llm.neighbours import search_vectors
 from orderflow.llm.packing import cut_pieces, pack_pieces
 from orderflow.llm.repeats import remove_repeats
 from orderflow.llm.sharding import shard_documents
@@ -117,7 +117,7 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours, among all embeddings, of those whose id is a multiple of 100."""
     vectors = read_table(spark, folder, "embeddings")
-    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_SPACING == 0))
+    return search_vectors(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import math
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from orderflow.llm import neighbours
-from orderflow.llm.neighbours import build_index, nearest_neighbours, surviving_pairs
+from orderflow.llm.neighbours import Work, build_index, nearest_neighbours, search_vectors, surviving_pairs
 from orderflow.llm.queries import embedding_neighbours
+from orderflow.sources.scratch import materialize
 from tests.llm.support import with_extras
 from tests.support import read_rows, tuples
 
@@ -61,18 +63,56 @@ def test_clusters_and_a_third_of_copies_are_searched_in_shards(spark, monkeypatc
     assert recall(nearest_neighbours(index, rows.where("vec_id % 10 = 0")), matrix, range(0, 3000, 10)) >= 0.93
 
 
+def searched(rows, index, spacing):
+    """The stored result for every so many rows as queries, and the pairs scanned and measured for each."""
+    work = Work(*(rows.sparkSession.sparkContext.accumulator(0) for _ in range(2)))
+    queries = rows.where(f"vec_id % {spacing} = 0")
+    result = materialize(nearest_neighbours(index, queries, work=work), "neighbours")
+    return result, work.scanned.value / queries.count(), work.measured.value / queries.count()
+
+
+def test_candidates_are_abandoned_within_a_single_probed_list(spark):
+    matrix = np.random.default_rng(1).normal(size=(2000, 48)).astype("f4")
+    rows = vectors(spark, enumerate(matrix))
+    _, scanned, measured = searched(rows, replace(build_index(rows), probes=1), 20)
+    assert scanned < 2000 / 20 and measured < 0.75 * scanned
+
+
+def test_lists_outgrow_the_sample_and_the_work_per_query_grows_slowly(spark):
+    chance, work = np.random.default_rng(1), {}
+    for size in (2_500, 40_000):
+        matrix = (chance.uniform(size=(size, 3)) @ chance.normal(size=(3, 24))).astype("f4")
+        rows = vectors(spark, enumerate(matrix))
+        index = build_index(rows, sample_size=640)
+        assert len(index.quantizer.regions) == 20 and len(index.sizes) == pytest.approx(math.sqrt(size), rel=0.15)
+        result, work[size], _ = searched(rows, index, size // 100)
+        assert index.sizes.sum() == size and recall(result, matrix, range(0, size, size // 100)) >= 0.9
+    assert work[40_000] < 6 * work[2_500]
+
+
+def test_each_length_is_searched_on_its_own(spark):
+    chance = np.random.default_rng(1)
+    short, long = chance.normal(size=(100, 4)).astype("f4"), chance.normal(size=(150, 8)).astype("f4")
+    rows = vectors(spark, enumerate([*short, *long]))
+    found = search_vectors(rows, rows.where("vec_id % 50 = 0"))
+    assert recall(found.where("query_id < 100"), short, [0, 50]) >= 0.9
+    assert found.where("query_id >= 100 AND vec_id >= 100").count() == 30
+    with pytest.raises(ValueError, match="of 4 and of 8 dimensions"):
+        build_index(rows)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 2, 3]]
     usable = [(1, [1, 1]), (4, [1, 0]), (3, [0, 1]), (3, [0, 1]), (2, [2.0**127, 1])]
     rows = with_extras(vectors(spark, [*usable, (None, [1, 1]), *enumerate(unusable, 10)]), "list", "score", "rank")
-    found = tuples(nearest_neighbours(build_index(rows), rows.where("vec_id NOT IN (2, 4) OR vec_id IS NULL")))
+    found = tuples(search_vectors(rows, rows.where("vec_id NOT IN (2, 4) OR vec_id IS NULL")))
     assert [row[:3] for row in found] == [(1, 1, 3), (1, 2, 3), (1, 3, 4), (1, 4, 2), (3, 1, 1), (3, 2, 4), (3, 3, 2)]
     assert [row[3] for row in found] == pytest.approx([1, 1, 1, 2.0**127, 1, math.sqrt(2), 2.0**127])
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_without_candidates_nothing_is_found(spark, rows):
-    assert nearest_neighbours(build_index(vectors(spark, rows)), vectors(spark, rows)).isEmpty()
+    assert search_vectors(vectors(spark, rows), vectors(spark, rows)).isEmpty()
 
 
 def test_the_query_reaches_its_recall(spark, large_shop):
