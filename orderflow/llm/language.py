@@ -31,6 +31,8 @@ KMEANS_STEPS = 8
 LENIENCY, OUTLIER_SHARE = 0.8, 0.01
 # A cluster under this share of its language is taken for wrong labels if it lies next to another language.
 MINOR_SHARE = 0.15
+# The model goes to every task. So many centroids take 512 MB.
+MAX_CENTROIDS = 2048
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,11 @@ def train_language_model(docs: DataFrame, centroids: int = 4, texts_per_language
     """Learn from the rows that have both a `text` with letters and a `lang`.
 
     Document frequencies are counted over all of them. Up to `centroids` per language are fitted on a
-    sample of at most `texts_per_language`. Without such rows, the model knows no language.
+    sample of at most `texts_per_language`. Without such rows, the model knows no language; with more
+    languages than `MAX_CENTROIDS` allows for, `ValueError` is raised.
     """
+    if (languages := docs.select("lang").distinct().count()) * centroids > MAX_CENTROIDS:
+        raise ValueError(f"{languages} languages with {centroids} centroids each make too large a model")
     labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(in_parallel(labelled))
     schema = "lang string, centroid binary"
@@ -80,7 +85,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     lang_pred names the nearest language also when the text is rejected as too far from it. A text
     that is null or has no letter is `und` with score 0, and rejected; so is every text if the model
     knows no language. Ties go to the first language by name. Rows are judged one by one, and their
-    other columns passed on unless named like the new ones.
+    other columns passed on unless named like the new ones. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -148,7 +153,10 @@ def _spherical_kmeans(vectors: list[Vector], count: int) -> np.ndarray:
 
 
 def _pruned(model: LanguageModel, sample: DataFrame) -> LanguageModel:
-    """Measure the radii. Drop the centroids that mostly attract other languages, and minor ones that lie among them."""
+    """Measure the radii. Drop the centroids that mostly attract other languages, and minor ones that lie among them.
+
+    A language that would lose all its centroids keeps the one that attracts most of its texts.
+    """
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def assign(texts: pa.Array) -> Columns:
@@ -158,7 +166,9 @@ def _pruned(model: LanguageModel, sample: DataFrame) -> LanguageModel:
     is_own = F.col("lang") == F.get(F.lit(model.languages).cast("array<string>"), "centroid")
     radius = 1 - LENIENCY * F.percentile(F.when(is_own, F.col("cosine")), OUTLIER_SHARE)
     measures = radius.alias("radius"), F.count_if(is_own).alias("own"), F.count_if(~is_own).alias("foreign")
-    pure = sorted(assigned.groupBy("centroid").agg(*measures).where("own >= foreign").collect())
+    unused = {number: Row(centroid=number, radius=None, own=0, foreign=0) for number in range(len(model.languages))}
+    measured = (unused | {row.centroid: row for row in assigned.groupBy("centroid").agg(*measures).collect()}).values()
+    pure = [row for row in measured if row.own >= max(row.foreign, 1)]
     cosines = model.centroids.T @ model.centroids - np.eye(len(model.languages))
 
     def is_astray(row: Row) -> bool:
@@ -167,9 +177,12 @@ def _pruned(model: LanguageModel, sample: DataFrame) -> LanguageModel:
         return neighbour != language and row.own < MINOR_SHARE * texts
 
     sound = [row for row in pure if not is_astray(row)]
+    best = {model.languages[row.centroid]: row for row in sorted(measured, key=lambda row: row.own)}
+    served = {model.languages[row.centroid] for row in sound}
+    sound = sorted([*sound, *(row for language, row in best.items() if language not in served)])
     return replace(
         model,
         centroids=np.ascontiguousarray(model.centroids[:, [row.centroid for row in sound]]),
         languages=[model.languages[row.centroid] for row in sound],
-        radii=np.array([row.radius for row in sound]),
+        radii=np.array([row.radius or 0.0 for row in sound]),
     )

@@ -1,5 +1,9 @@
 """Language identification on made-up languages, and on held-out documents."""
 
+import math
+import re
+from collections import Counter
+
 import pytest
 
 from orderflow.llm.language import identify_language, train_language_model
@@ -66,6 +70,41 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert model.languages[model.nearest("same text")[0]] == "a"
 
 
+def test_every_language_survives_a_three_way_tie(spark):
+    model = train_language_model(labelled(spark, [(lang, "same text") for lang in "cab"]))
+    assert model.languages == list("abc")
+    assert dicts(identify_language(numbered(spark, ["some text"]), model))[0]["lang_pred"] == "a"
+
+
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="600 languages"):
+        train_language_model(labelled(spark, [(str(n), "text") for n in range(600)]))
+
+
+def test_scores_are_plain_cosines_of_tf_idf_vectors(spark):
+    def ngrams(text):
+        spaced = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
+        return Counter(spaced[start : start + size] for size in (1, 2, 3) for start in range(len(spaced) - size + 1))
+
+    def unit(weights):
+        return Counter({ngram: weight / math.hypot(*weights.values()) for ngram, weight in weights.items()})
+
+    def vector(text):
+        idf = {ngram: 1 + math.log((1 + len(rows)) / (1 + frequencies[ngram])) for ngram in ngrams(text)}
+        return unit({ngram: (1 + math.log(count)) * idf[ngram] for ngram, count in ngrams(text).items()})
+
+    rows = [(lang, prose(30, n, own[0])) for lang, own in SCRIPTS.items() for n in range(10)]
+    frequencies = Counter(ngram for _, text in rows for ngram in ngrams(text))
+    centroids = {lang: unit(sum((vector(text) for own, text in rows if own == lang), Counter())) for lang in SCRIPTS}
+    texts = [f"{prose(n, 50, own[0])}, 12 {prose(3, n).upper()}" for own in SCRIPTS.values() for n in (4, 40)]
+    found = by_id(identify_language(numbered(spark, texts), train_language_model(labelled(spark, rows), centroids=1)))
+    for number, text in enumerate(texts):
+        cosines = {lang: sum(own[n] * weight for n, weight in vector(text).items()) for lang, own in centroids.items()}
+        assert found[number]["lang_pred"] == max(cosines, key=cosines.get)
+        # A few n-grams share a hashed feature.
+        assert found[number]["score"] == pytest.approx(max(cosines.values()), abs=0.015)
+
+
 def test_held_out_documents_are_identified(spark, medium_shop):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(medium_shop, "documents")}
     found = by_id(document_languages(spark, medium_shop))
