@@ -3,7 +3,8 @@
 A block's features are its ancestors' tags and names, the shape of its text, how much of the page's
 prose its container holds, and whether it lies in the element that the title heads. The field learns
 that blocks in one container tend to share their label, so a short line within an article stays and a
-long one in a sidebar goes.
+long one in a sidebar goes. A name that only hints at a role is weighed by where its element lies and
+what it holds, since the training pages have such names on articles and their sections too.
 """
 
 from collections import Counter
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import texts_of
 from orderflow.llm.crf import Chains, Crf, Position, fit_crf
-from orderflow.llm.html_blocks import CUES, LABEL_ATTRIBUTE, Block, Element, leaf_blocks
+from orderflow.llm.html_blocks import CAPTION_TAGS, CUES, LABEL_ATTRIBUTE, TOPICAL_WORDS, Block, Element, leaf_blocks
 from orderflow.llm.page_layouts import labelled_page
 from orderflow.llm.samples import sample_rows
 from orderflow.llm.tasks import Columns, add_columns, in_parallel, map_chunks
@@ -29,7 +30,7 @@ CONTAINER_LEVELS = 4
 BOILERPLATE_MARKS = frozenset(
     [*"aside button dialog footer form nav cue:hidden".split(), *(f"cue:{cue}" for cue in CUES if cue != "content")]
 )
-WRAPPED_SHARE = 0.7
+WRAPPED_SHARE, LINKED_SHARE = 0.7, 0.2
 # A title heads the nearest element around it that holds this share of the page's prose.
 HEADED_SHARE = 0.15
 SENTENCE_ENDS = ".!?。"
@@ -38,7 +39,7 @@ TRAINING_BLOCKS = 200
 EXAMPLES = "chain array<struct<features: array<string>, joint: int, label: boolean>>"
 
 
-def layout_pages(spark: SparkSession, count: int = 1_000) -> DataFrame:
+def layout_pages(spark: SparkSession, count: int = 1_500) -> DataFrame:
     """The `html` of labelled pages in common layouts."""
     seeds = spark.range(count, numPartitions=count // 250 + 1)
     return map_chunks(seeds, lambda chunk: {"html": list(map(labelled_page, chunk["id"].to_pylist()))}, "html string")
@@ -49,7 +50,7 @@ def train_extractor(pages: DataFrame, max_chains: int = 2_000) -> Crf:
 
     A page is labelled by `data-label` attributes: `main` on the elements that hold its main text, and
     any other value on parts within those that do not belong. A page without them counts if its markup
-    leaves no doubt, as when one `article` holds the title and most of the prose.
+    leaves no doubt: one `article` holds the title, most of the prose, and nothing with a suspicious name.
     """
 
     def examples(chunk: pa.RecordBatch) -> Columns:
@@ -101,16 +102,21 @@ def main_texts(pages: list[str], model: Crf) -> list[str]:
 def describe_blocks(blocks: list[Block]) -> list[Position]:
     """Each block's features, and whether it shares its container with the block before."""
     containers = [_container(block.element) for block in blocks]
-    prose, wrappers = Counter(), _wrapper_marks(blocks)
+    prose, linked, wrappers = Counter(), Counter(), _wrapper_marks(blocks)
     amounts = [_prose_length(block, wrappers) for block in blocks]
-    for amount, container in zip(amounts, containers):
+    for block, amount, container in zip(blocks, amounts, containers):
         prose[container] += amount
+        linked[container] += len(block.text) * block.linked_share
     headed = _headed_blocks(blocks, amounts)
     contenders = (containers[number] for number in headed if amounts[number])
     total, heaviest = prose.total() or 1, max(contenders, key=prose.get, default=None)
     # What the page declares its main part to be, if the container with the most prose bears it out.
     declared = heaviest.marks & {"article", "main", "cue:content"} if heaviest else frozenset()
 
+    hinted = {block.element.hinted for block in blocks} - {None}
+    sums = _running_lengths(blocks) if hinted else None
+    hints = {element: _hint_features(element, blocks, sums, headed, heaviest) for element in hinted}
+
     positions = []
     for number, (block, (previous, container)) in enumerate(zip(blocks, pairwise([None, *containers]))):
         element, text = block.element, block.text
@@ -120,24 +126,57 @@ def describe_blocks(blocks: list[Block]) -> list[Position]:
             text[-1] in SENTENCE_ENDS,
             "©" in text,
             round(4 * prose[container] / total),
+            linked[container] > prose[container],
             _kinship(container, heaviest),
             not declared <= element.marks,
             "all" if len(headed) == len(blocks) else number in headed,
         )
         joint = SAME_CONTAINER if container is previous else OTHER_CONTAINER
         cue = "none" if f"cue:{element.cue}" in wrappers else element.cue
-        positions.append((_features(element.tag, element.marks - wrappers, cue, shape), joint))
+        hint = hints.get(element.hinted, ()) if cue in ("none", "content") else ()
+        positions.append((_features(element.tag, element.marks - wrappers, cue, shape) + hint, joint))
     return positions
 
 
+def _running_lengths(blocks: list[Block]) -> np.ndarray:
+    """Row n holds the characters, the linked characters and the titles among the first n blocks."""
+    own = [(len(block.text), len(block.text) * block.linked_share, block.element.tag == "h1") for block in blocks]
+    return np.cumsum([(0, 0, 0), *own], axis=0)
+
+
+def _hint_features(
+    element: Element, blocks: list[Block], sums: np.ndarray, headed: range, heaviest: Element | None
+) -> tuple[str, ...]:
+    """What and where an element with a hint is, whether its first heading explains its name, and its links."""
+    (word, attribute, is_whole_name), first = element.hint, blocks[element.start]
+    length, linked, titles = sums[element.end] - sums[element.start]
+    around = element.parent
+    if (titles or element.tag in ("article", "main")) and length >= HEADED_SHARE * sums[-1, 0]:
+        place = "around"
+    elif "article" in around.marks or (len(headed) < len(blocks) and element.start in headed) or around is heaviest:
+        place = "within"
+    else:
+        place = "beside"
+    opening = "plain" if first.element.tag not in CAPTION_TAGS else "echo" if word in first.text.lower() else "heading"
+    return (
+        f"hint={place},{attribute}",
+        f"hint_opening={opening},{attribute}",
+        f"hint_topical={word in TOPICAL_WORDS},{is_whole_name},{attribute}",
+        f"hint_size={min(int(length).bit_length() // 2, 5)},{place}",
+        f"hint_section={element.tag == 'section'},{place},{attribute}",
+        f"hint_links={place},{linked > LINKED_SHARE * length}",
+    )
+
+
 @lru_cache(maxsize=2**14)
 def _features(tag: str, marks: frozenset[str], cue: str, shape: tuple) -> tuple[str, ...]:
-    names = ("length", "links", "sentence", "copyright", "prose", "kinship", "undeclared", "headed")
+    names = ("length", "links", "sentence", "copyright", "prose", "link_list", "kinship", "undeclared", "headed")
     return (
         f"tag={tag}",
         f"nearest={cue}",
         f"boilerplate={not BOILERPLATE_MARKS.isdisjoint(marks)}",
         f"site_header={'header' in marks and marks.isdisjoint({'article', 'main'})}",
+        f"plain_article={BOILERPLATE_MARKS.isdisjoint(marks) and 'article' in marks}",
         *(f"in={mark}" for mark in sorted(marks)),
         *(f"{name}={value}" for name, value in zip(names, shape)),
     )
@@ -198,13 +237,16 @@ def _kinship(container: Element, heaviest: Element | None) -> str:
 
 
 def _labels_by_markup(blocks: list[Block]) -> list[bool]:
-    """The labels of a page whose one title and most prose are in an `article` without lists of links; else none."""
-    all_marks = (block.element.marks for block in blocks)
-    labels = ["article" in marks and BOILERPLATE_MARKS.isdisjoint(marks) for marks in all_marks]
+    """The labels of a page whose one title and most prose are in an `article` of nothing doubtful; else none.
+
+    Names never decide a label, or the field would only learn to repeat the list of cues.
+    """
+    labels = ["article" in block.element.marks for block in blocks]
     main = list(compress(blocks, labels))
     is_plain = (
         sum(block.element.tag == "h1" for block in main) == 1
         and all(block.linked_share < 0.5 for block in main)
+        and not any(block.element.hinted or BOILERPLATE_MARKS & block.element.marks for block in main)
         and 2 * sum(len(block.text) for block in main) > sum(len(block.text) for block in blocks)
     )
     return labels if is_plain else []

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 # The attribute by which a labelled page marks an element as `main` or as anything else. It is never a feature.
 LABEL_ATTRIBUTE, MAIN = "data-label", "main"
@@ -39,8 +40,19 @@ CUES = {
     "side": "aside complementary popular rail recommended related side sidebar teaser trending widget widgets",
 }
 CUE_OF_WORD = {word: cue for cue, words in CUES.items() for word in words.split()}
-# A class such as `has-sidebar` describes the page, not the element.
+# A class such as `has-sidebar` describes the page, and one such as `category-social` the topic, not the element.
 STATE_WORDS = {"has", "no", "with", "without"}
+TOPIC_PREFIXES = {"cat", "category", "tag", "topic"}
+# Words that say where or what shape an element is. With these and cue words alone, a name states a role.
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box button buttons col column container form global inner item items left link links list "
+    "page posts primary right secondary section site slot thread top unit wrap wrapper".split()
+)
+# Cue words that headings use too. Sites make ids from their headings, so as an id these state no role.
+TOPICAL_WORDS = frozenset(
+    "advertising alert brand consent cookie cookies copyright discussion foot legal logo meta notice popular rail "
+    "recommended related responses share sharing side social sponsor tags trending".split()
+)
 # The cues that set even an inline element apart from the text around it.
 INLINE_CUES = ("advert", "hidden")
 # Headings that give their cue to the element that they open.
@@ -57,16 +69,26 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 UNSEEN_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in UNSEEN_TAGS}
+UNSEEN_STARTS_AND_ENDS = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in UNSEEN_TAGS}
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Hint(NamedTuple):
+    """A cue `word` in a name that may as well mean something else, as in `id="related-work"`."""
+
+    word: str
+    attribute: str
+    is_whole_name: bool
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """A block-level element, which holds the page's blocks from number `start` up to `end`.
 
-    `marks` are the tags and cues of it and its ancestors, and `cue` is the nearest cue.
+    `marks` are the tags and cues of it and its ancestors, and `cue` is the nearest cue. `hinted` is the
+    nearest of them that has a `hint`.
     """
 
     tag: str
@@ -76,6 +98,8 @@ class Element:
     label: bool
     start: int = 0
     end: int = 0
+    hint: Hint | None = None
+    hinted: "Element | None" = None
 
 
 @dataclass(slots=True)
@@ -98,7 +122,9 @@ def leaf_blocks(html: str) -> list[Block]:
         if closing:
             reader.close(tag)
         elif tag in UNSEEN_ENDS:
-            position = position if attributes.endswith("/") else UNSEEN_ENDS[tag].search(html, position).end()
+            # A tag that seems to close itself does so only if no end tag is left over for it.
+            if not attributes.endswith("/") or UNSEEN_STARTS_AND_ENDS[tag].search(html, position)[1]:
+                position = UNSEEN_ENDS[tag].search(html, position).end()
         elif tag:
             reader.open(tag, attributes)
     reader.add_text(html[position:])
@@ -164,11 +190,12 @@ class _Reader:
                 element.cue, element.marks = caption.lastgroup, _extended(element.marks, element.tag, caption.lastgroup)
 
     def _enter(self, tag: str, attributes: str) -> None:
-        parent, (cue, label) = self.element, _read_tag(tag, attributes)
-        cue = None if tag in ("html", "body") else cue
+        parent, (cue, hint, label) = self.element, _read_tag(tag, attributes)
+        cue, hint = (None, None) if tag in ("html", "body") else (cue, hint)
         marks = _extended(parent.marks, tag, cue)
         label = parent.label if label is None else label
-        self.element = Element(tag, parent, marks, cue or parent.cue, label, start=len(self.blocks))
+        self.element = Element(tag, parent, marks, cue or parent.cue, label, start=len(self.blocks), hint=hint)
+        self.element.hinted = self.element if hint else parent.hinted
         self.open_tags[tag] += 1
 
     def _leave(self) -> None:
@@ -186,19 +213,28 @@ def _stands_apart(tag: str, attributes: str) -> bool:
     """Whether an inline element is hidden or an advert, or a custom element such as `cookie-banner` has any cue."""
     if tag in VOID_TAGS or attributes.endswith("/"):
         return False
-    cue, _ = _read_tag(tag, attributes)
+    cue, *_ = _read_tag(tag, attributes)
     return cue is not None if "-" in tag else cue in INLINE_CUES
 
 
 @lru_cache(maxsize=4096)
-def _read_tag(tag: str, attributes: str) -> tuple[str | None, bool | None]:
-    """An element's cue, in which any other beats `content`, and its label."""
+def _read_tag(tag: str, attributes: str) -> tuple[str | None, Hint | None, bool | None]:
+    """An element's cue, in which any other beats `content`; a hint, if it has no such other cue; and its label."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     label = values[LABEL_ATTRIBUTE] == MAIN if LABEL_ATTRIBUTE in values else None
     if "hidden" in values or HIDING_STYLE.search(values.get("style", "")):
-        return "hidden", label
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    names += [tag] if "-" in tag else []
-    words = [[word.lower() for word in NAME_WORD.findall(name)] for name in names]
-    cues = [CUE_OF_WORD[word] for name in words if STATE_WORDS.isdisjoint(name) for word in name if word in CUE_OF_WORD]
-    return min(cues, key=lambda cue: cue == "content", default=None), label
+        return "hidden", None, label
+    names = [(attribute, name) for attribute in ("class", "role", "id") for name in values.get(attribute, "").split()]
+    content, hints = None, []
+    for attribute, name in names + [("tag", tag)] * ("-" in tag):
+        words = [word.lower() for word in NAME_WORD.findall(name)]
+        if not STATE_WORDS.isdisjoint(words) or not TOPIC_PREFIXES.isdisjoint(words[:1]):
+            continue
+        cued = [word for word in words if CUE_OF_WORD.get(word, "content") != "content"]
+        is_role = attribute == "tag" or all(word in CUE_OF_WORD or word in LAYOUT_WORDS for word in words)
+        is_anchor = attribute == "id" and (tag in {"h1", *CAPTION_TAGS} or TOPICAL_WORDS.issuperset(cued))
+        if cued and is_role and not is_anchor:
+            return CUE_OF_WORD[cued[0]], None, label
+        hints += [Hint(word, attribute, is_role) for word in cued]
+        content = "content" if not cued and not CUE_OF_WORD.keys().isdisjoint(words) else content
+    return content, next(iter(hints), None), label

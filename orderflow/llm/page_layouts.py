@@ -1,17 +1,19 @@
 """Labelled pages in the layouts that sites commonly use, to train on when few pages of a crawl are labelled.
 
 The field never looks at what words say, so the text is filler. A page is in one of three styles:
-semantic tags, `div` elements with telling names, or elements that tell nothing.
+semantic tags, `div` elements with telling names, or elements that tell nothing. As on real sites, names
+are not always to be trusted: articles and sections are named after their topics, and other parts by a site's whim.
 """
 
 import random
 
-from orderflow.llm.html_blocks import CUES, LABEL_ATTRIBUTE, MAIN
+from orderflow.llm.html_blocks import CAPTION, CUES, LABEL_ATTRIBUTE, MAIN, TOPICAL_WORDS
 
 STYLES = SEMANTIC, NAMED, BARE = range(3)
 STYLE_WEIGHTS = (2, 2, 1)
 SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "side": "aside"}
 OTHER = "other"
+OTHER_CUES = [cue for cue in CUES if cue != "content"]
 
 
 def labelled_page(seed: int) -> str:
@@ -31,7 +33,8 @@ class _Composer(random.Random):
         columns = [self.wrapped(self.article() + below), self.some(self.sidebar)]
         self.shuffle(columns)
         if self.style != SEMANTIC and self.chance(0.2):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+            last_row = self.some(lambda: f'<tr><td {LABEL_ATTRIBUTE}="{OTHER}">&copy; {self.sentence(2, 25)}</td></tr>')
+            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), f"</tr>{last_row}</table>"]
         body = above + self.wrapped("".join(columns)) + self.some(self.footer, self.notice, share=0.7)
         return f"<html><body>{f'<div>{body}</div>' if self.chance(0.4) else body}</body></html>"
 
@@ -41,7 +44,9 @@ class _Composer(random.Random):
         inserts = [self.advert, self.teasers, self.form, self.hidden, self.sharing, self.notice, self.sidebar]
         for insert in inserts if self.style != BARE else [self.sharing, self.form]:
             if self.chance(0.15):
-                parts.insert(self.randint(0, len(parts)), insert())
+                parts.insert(self.randint(0, len(parts)), self.repeatable(insert()))
+        if self.chance(0.2):
+            parts.insert(self.randint(1, len(parts)), self.chapter())
         body = self.wrapped(self.sections(parts) if self.chance(0.25) else "".join(parts))
         title = f"<h1>{self.words(2, 12)}</h1>" if self.chance(0.85) else self.subheading()
         if self.style == BARE:
@@ -49,15 +54,35 @@ class _Composer(random.Random):
         title += self.some(lambda: self.region("meta", self.words(2, 6)), share=0.2)
         body += self.some(self.comments, self.footer, share=0.15)
         if self.style == NAMED:
-            return f'<div {self.name("content")} {LABEL_ATTRIBUTE}="{MAIN}">{title}{body}</div>'
+            name = f'class="post lorem-{self.topic()}"' if self.chance(0.15) else self.name("content")
+            return f'<div {name} {LABEL_ATTRIBUTE}="{MAIN}">{title}{body}</div>'
         title = f"<header>{title}</header>" if self.chance(0.25) else title
         tag = self.choice(["article", "article", "main"])
-        return f'<{tag} {LABEL_ATTRIBUTE}="{MAIN}">{title}{body}</{tag}>'
+        name = self.some(lambda: f'class="lorem-{self.topic()}"', share=0.15)
+        return f'<{tag} {name} {LABEL_ATTRIBUTE}="{MAIN}">{title}{body}</{tag}>'
 
     def sections(self, parts: list[str]) -> str:
         frame = self.choice(["<div>{}</div>", "<section>{}</section>", "<section><div>{}</div></section>"])
-        size = self.randint(1, 4)
-        return "".join(frame.format("".join(parts[start : start + size])) for start in range(0, len(parts), size))
+        size, named = self.randint(1, 4), self.chance(0.4)
+        texts = ("".join(parts[start : start + size]) for start in range(0, len(parts), size))
+        return "".join(self.chapter(text) if named and self.chance(0.6) else frame.format(text) for text in texts)
+
+    def chapter(self, rest: str = "") -> str:
+        """A section whose id is its topic."""
+        tag, topic = self.choice(["section", "section", "div"]), self.topic()
+        heading = self.choice([f"<h2>{topic}</h2>", f"<h2>{topic}</h2>", self.subheading(), ""])
+        return f'<{tag} id="{topic}">{heading}{self.paragraph()}{rest}</{tag}>'
+
+    def repeatable(self, part: str) -> str:
+        """What is put into an article may be there several times, so it seldom has an id."""
+        return part.replace(' id="', ' class="') if self.chance(0.7) else part
+
+    def topic(self) -> str:
+        """A subject that happens to contain a cue word."""
+        if self.chance(0.1):
+            return f"{self.choice(CUES[self.choice(OTHER_CUES)].split())}-lorem"
+        word = self.choice(sorted(TOPICAL_WORDS))
+        return word if self.chance(0.5) and not CAPTION.fullmatch(word) else f"{word}-lorem"
 
     def paragraph(self) -> str:
         text = self.sentence(1, 8) if self.chance(0.2) else self.sentence(9, 140)
@@ -158,7 +183,10 @@ class _Composer(random.Random):
         return f'<a href="/">{self.words(fewest, most)}</a>'
 
     def name(self, cue: str) -> str:
-        return f'{self.choice(["class", "id"])}="{self.choice(CUES[cue].split())}"'
+        word = self.choice(CUES[cue].split())
+        if self.chance(0.2):
+            return f'{self.choice(["class"] * 9 + ["id"])}="lorem-{word}"'
+        return f'{self.choice(["class"] * (4 if word in TOPICAL_WORDS else 1) + ["id"])}="{word}"'
 
     def sentence(self, fewest: int, most: int) -> str:
         return self.words(fewest, most) + ("." if self.chance(0.8) else "")

@@ -12,6 +12,7 @@ from orderflow.llm.extraction import extract_main_text, extractor_for, main_text
 from orderflow.llm.html_blocks import leaf_blocks
 from orderflow.llm.page_layouts import labelled_page
 from orderflow.llm.queries import page_texts, read_table
+from tests.llm.handwritten_pages import PAGES
 from tests.llm.support import by_id, documents, prose, with_extras
 from tests.support import bag, read_rows
 
@@ -62,6 +63,7 @@ def model(spark, medium_shop):
         ('<title>t</title><script>x = "</p><p>"</script>a<style>p{}</STYLE ><!-- <p>c --><svg/>b', ["ab"]),
         ("""<div title="a > b" lang=it's>a</div></div></p>b<a href='>'>c""", ["a", "bc"]),
         ("<p>a<i>b</i><i class=ad>c</i>d</i>e<img class=ad>f<my-tag>g</my-tag>", ["ab", "c", "defg"]),
+        ('a<script src="a.js"/>code</script>b<script src="b.js"/>c<script>code</script>', ["abc"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("a<script>never closed <p>b", ["a"]),
         ("<div>" * 50_000 + "deep" + "<a " * 50_000, ["deep"]),
@@ -91,6 +93,28 @@ def test_the_article_is_found_in_any_layout(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == [STORY_TEXT]
 
 
+@pytest.mark.parametrize("frame", ["{}", f"<nav>{LINKS}</nav>{{}}<footer>{OTHER}</footer>"], ids=["bare", "framed"])
+@pytest.mark.parametrize("name", ["discussion", "related-work", "legal-background", "social-impact", "methods"])
+def test_a_name_that_comes_from_the_topic_deletes_nothing(model, frame, name):
+    heading, opening = name.replace("-", " ").title(), f"<h1>A title</h1><p>{FIRST}</p>"
+    articles = {
+        f'<article>{opening}<section id="{name}"><h2>{heading}</h2><p>{SECOND}</p></section></article>': heading,
+        f'<article>{opening}<section id="{name}"><h2>More</h2><p>{SECOND}</p></section></article>': "More",
+        f'<article>{opening}<section id="{name}"><p>Yes. {SECOND}</p></section></article>': "Yes.",
+        f'<article>{opening}<h2 id="{name}">{heading}</h2><p>{SECOND}</p></article>': heading,
+        f'<article class="post category-{name}"><h2>A title</h2><p>{FIRST}<p>Yes.<p>{SECOND}</article>': "Yes.",
+        f'<article class="essay-on-{name}"><h2>A title</h2><p>{FIRST}<p>Yes.<p>{SECOND}</article>': "Yes.",
+    }
+    expected = [f"A title {FIRST} {middle} {SECOND}" for middle in articles.values()]
+    assert main_texts(list(map(frame.format, articles)), model) == expected
+
+
+@pytest.mark.parametrize("name", ['id="comments"', 'id="discussion"', 'class="acme-comment-thread"'])
+def test_real_comments_go_whatever_their_name(model, name):
+    thread = f'<div><a href="/u">Reader</a><p>{REMARK}</p></div>' * 3
+    assert main_texts([f"<article>{STORY}</article><section {name}>{thread}</section>"], model) == [STORY_TEXT]
+
+
 def test_a_subheading_named_like_a_caption_stays_in_its_article(model):
     page = f"<div>{STORY.replace('More', 'Comments')}</div>"
     assert main_texts([page], model) == [STORY_TEXT.replace("More", "Comments")]
@@ -102,6 +126,12 @@ def test_held_out_layouts_are_mostly_extracted_to_the_letter(model):
     assert sum(map(str.__eq__, main_texts(held_out, model), truths)) >= 0.9 * len(held_out)
 
 
+def test_handwritten_pages_lose_no_article_text_and_hardly_keep_any_other(model):
+    found = main_texts(list(PAGES.values()), model)
+    assert [text.count("Keep") for text in found] == [page.count("Keep") for page in PAGES.values()]
+    assert sum("Drop" in text for text in found) <= 1
+
+
 def test_the_field_learns_what_the_labels_say(spark):
     labelled = [(n, f'<article><p>{prose(30, n)}</p></article><aside data-label="main">{n}</aside>') for n in range(9)]
     model = train_extractor(pages(spark, labelled))
@@ -119,7 +149,8 @@ def test_odd_rows(spark, model):
 
 def test_an_empty_crawl_has_no_texts(spark):
     nothing = pages(spark, [])
-    assert extract_main_text(nothing, train_extractor(nothing)).isEmpty()
+    for model in (train_extractor(nothing), extractor_for(nothing)):
+        assert extract_main_text(nothing, model).isEmpty()
 
 
 def test_every_page_gives_its_article(spark, large_shop):
