@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,7 +13,7 @@ from corpus_pipeline import STAGES, run
 from orderflow.llm.queries import PACKING_TOKENIZER
 from orderflow.llm.tokenizing import tokenizer_path
 from tests.llm.support import documents, prose, with_extras
-from tests.support import bag, dicts, read_rows
+from tests.support import bag, dicts, read_rows, table_path
 
 CLASHING_NAMES = ("row", "score", "toxic", "kept", "spans", "contaminated", "length", "text_key")
 ORIGINAL, TOXIC, NEAR_COPY, COPY, QUOTING, LEAKING = range(1, 7)
@@ -65,6 +66,12 @@ def test_a_stage_without_documents_gives_no_rows(spark, small_shop, name):
     assert dict(STAGES)[name](spark, table(spark, []), small_shop).isEmpty()
 
 
+def test_a_run_over_empty_tables_gives_no_rows(spark, small_shop, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        pq.write_table(pq.read_table(table_path(small_shop, name))[:0], table_path(tmp_path, name))
+    assert run(spark, tmp_path).isEmpty()
+
+
 def test_the_sequences_hold_clean_text_and_only_they_remain_stored(spark, medium_shop):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.glob("*/*"))
