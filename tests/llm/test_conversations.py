@@ -52,8 +52,8 @@ def plain_trie(dialogues):
 
 
 def test_intersections_give_a_shards_children_counts_and_ends():
-    paths = {3: b"ab", 4: b"a", 5: b"cb", 6: b"ab", 7: b""}
-    shard = [Stretch(n, 0, ROOT, 0, [bytes([turn]) for turn in path], [2] * len(path), True) for n, path in paths.items()]
+    paths = {3: b"a b", 4: b"a", 5: b"c b", 6: b"a b", 7: b""}
+    shard = [Stretch(n, 0, ROOT, 0, path.split(), [2] * len(path), True) for n, path in paths.items()]
     assert sorted((node.depth, node.n_convs, node.members, node.ends) for node in walk_shard(shard)) == [
         (0, 5, [3, 4, 5, 6, 7], [7]),
         (1, 1, [5], []),
@@ -79,8 +79,8 @@ def test_the_trie_is_the_same_however_it_is_sharded(spark, monkeypatch, like_a_c
 
 
 def test_one_conversation_may_hold_most_rows(spark):
-    turns = spark.range(30_002).selectExpr("id div 10000 % 2 AS conv_id", "null AS turn", "'user' role", "'a b' text")
-    nodes = build_prefix_trie(turns.withColumn("turn", turns.turn.cast("int"))).nodes
+    turns = spark.range(30_002).selectExpr("id div 10000 % 2 AS conv_id", "0 AS turn", "'user' role", "'a b' text")
+    nodes = build_prefix_trie(turns).nodes
     assert tuples(nodes.where("depth IN (0, 10002, 10003, 20000)").drop("node")) == [
         (0, 0, None, 2, 1, 1, 20_004),
         (0, 10_002, 0, 2, 1, 1, 2),

@@ -4,11 +4,13 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderflow.llm import sharding
 from orderflow.llm.queries import document_shards
-from orderflow.llm.sharding import shard_documents
+from orderflow.llm.sharding import find_splitters, shard_documents
 from tests.llm.support import ODD_TEXTS, documents, numbered, with_extras
 from tests.support import bag, dicts, read_rows
 
@@ -45,6 +47,19 @@ def test_only_a_heavy_group_of_copies_is_cut(spark, monkeypatch, shards):
         assert bag(result) == bag(shard_documents(numbered(spark, texts, partitions=7), shards))
 
 
+def test_splitters_lie_within_tolerance_of_those_of_a_full_sort(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "PROBES_PER_PASS", 64)
+    chance = np.random.default_rng(1)
+    keys, sizes = np.unique(chance.integers(0, 2**20, 20_000) ** 3), chance.integers(1, 50, 20_000)
+    sizes = sizes[: len(keys)]
+    table = pa.table({"text_key": keys, "id_key": np.zeros_like(keys), "size": sizes})
+    splitters = find_splitters(spark.createDataFrame(table).repartition(3), 7, 1, tolerance=0.002)
+    assert len(splitters) == 6
+    for number, ((key, _), rows_below) in enumerate(splitters, 1):
+        assert rows_below == np.searchsorted(keys, key)
+        assert abs(sizes[:rows_below].sum() - number * sizes.sum() / 7) <= 0.001 * sizes.sum() / 7 + 1
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, None), (None, "no id"), *[(20, "again")] * 50, (21, "long " * 500_000)]
     result = shard_documents(with_extras(documents(spark, rows), "shard", "size", "cell", "text_key", "row"), 16)
