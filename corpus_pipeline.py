@@ -1,57 +1,9 @@
-"""From raw documents to packed training sequences, with the operators of `orderflow.llm`.
-
-Each stage takes a session, the documents that the stage before it kept, and the folder of the source
-tables. In all of them, a null or empty text is a clean document that stays, columns other than `text`
-and n_chars are passed on untouched whatever their names, and no documents give no rows.
-"""
+"""From raw documents to packed training sequences. `orderflow.llm.pipeline` says what each stage does."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderflow.cli import main
-from orderflow.llm.decontamination import flag_contamination
-from orderflow.llm.near_duplicates import drop_near_duplicates
-from orderflow.llm.packing import cut_pieces, pack_pieces
-from orderflow.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, read_table, toxicity_model
-from orderflow.llm.repeats import remove_repeats
-from orderflow.llm.tasks import store, whole_row
-from orderflow.llm.tokenizing import tokenizer_path
-from orderflow.llm.toxicity import score_toxicity
-from orderflow.sources.scratch import keeping_only_result, release
-
-
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the model learned from the folder's labelled documents finds toxic."""
-    return score_toxicity(_wrapped(docs), toxicity_model(spark, sf_dir)).where(~F.col("toxic")).select("row.*")
-
-
-def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of repeated rows."""
-    return drop_near_duplicates(docs)
-
-
-def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occur earlier in the corpus. A document of which nothing remains goes."""
-    cut = remove_repeats(_wrapped(docs))
-    untouched = F.size("spans") == 0
-    changes = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
-    old = {name: F.col("row")[name] for name in docs.columns}
-    new = {name: F.when(untouched, old[name]).otherwise(value) for name, value in changes.items() if name in old}
-    remaining = cut.where(untouched | (F.col("kept_text") != ""))
-    return remaining.select(*[column.alias(name) for name, column in (old | new).items()])
-
-
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold a passage of the folder's benchmark."""
-    flagged = flag_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
-    return flagged.where(~F.col("contaminated")).select("row.*")
-
-
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's pieces with their token ids, a checksum of those, and their places in sequences of 2,048 tokens."""
-    pieces = cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
-
+from orderflow.llm.pipeline import cut_repeats, drop_contaminated, drop_duplicates, drop_toxic, pack, run_stages
 
 STAGES = [
     ("toxicity", drop_toxic),
@@ -64,17 +16,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, storing the result of each for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = keeping_only_result(spark, lambda: store(stage(spark, docs, sf_dir), name))
-        release(docs)
-        docs = result
-    return docs
-
-
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """What the operators read, beside the whole `row`, so that the columns they add replace none of its own."""
-    return docs.select(whole_row().alias("row"), "doc_id", "text")
+    return run_stages(spark, sf_dir, STAGES)
 
 
 if __name__ == "__main__":
