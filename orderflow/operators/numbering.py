@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.numbers import constant_array, whole_quotient
+from orderflow.sources.footers import summarize
 from orderflow.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
@@ -63,8 +64,8 @@ def with_next(rows: DataFrame, position: str, name: str, value: Column) -> DataF
 
 
 def next_id(table: DataFrame) -> int:
-    """The id that follows the table's largest; 1 if it is empty."""
-    largest = table.agg(F.max("id")).first()[0]
+    """The id that follows the table's largest; 1 if it is empty. Of a stored table, only the footers are read."""
+    largest = summarize(table, F.max("id"))[0]
     return 1 if largest is None else largest + 1
 
 
@@ -72,8 +73,12 @@ def id_range(spark: SparkSession, count: int, first: int = 1) -> DataFrame:
     """`count` ids from `first` on, split over as many tasks as their number calls for."""
     if count < 0:
         raise ValueError(f"Cannot make {count} rows")
-    tasks = max(1, min(spark.sparkContext.defaultParallelism, count // MIN_TASK_ROWS), count // MAX_TASK_ROWS)
-    return spark.range(first, first + count, numPartitions=tasks)
+    return spark.range(first, first + count, numPartitions=task_count(spark, count))
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks should make so many rows."""
+    return max(1, min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS), rows // MAX_TASK_ROWS)
 
 
 def _numbered(sorted_rows: DataFrame, name: str, start: int) -> DataFrame:

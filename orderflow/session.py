@@ -42,6 +42,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A new session of the same application, with this one's settings and then `settings`, but none of its views."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings or {})).items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles write."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -21,6 +21,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from orderflow.parallel import run_together
 from orderflow.sources import files
+from orderflow.sources.footers import read_parquet
 from orderflow.sources.scratch import new_folder
 
 VERSIONS = "_versions"
@@ -171,17 +172,20 @@ class Database(Mapping[str, DataFrame]):
         return untouched.unionByName(newest.where(~F.col(DELETED)).drop(DELETED))
 
     def _write(self, name: str, rows: DataFrame, partitioned_by: Sequence[str] = ()) -> str:
-        path = f"{name}/{self.next_version}-{uuid.uuid4().hex}"
-        log.info("Writing table %s of %s", name, self.folder)
+        path = self._new_part(name)
         rows.write.partitionBy(*partitioned_by).parquet(f"{self.folder}/{path}")
         return path
 
+    def _new_part(self, name: str) -> str:
+        log.info("Writing table %s of %s", name, self.folder)
+        return f"{name}/{self.next_version}-{uuid.uuid4().hex}"
+
     def _read(self, schema: StructType, *paths: str) -> DataFrame:
         """Written folders never change, so their files are listed only once."""
         if not paths:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
         if paths not in self._scans:
-            self._scans[paths] = self.spark.read.schema(schema).parquet(*[f"{self.folder}/{path}" for path in paths])
+            self._scans[paths] = read_parquet(self.spark, schema, *[f"{self.folder}/{path}" for path in paths])
         return self._scans[paths]
 
     def _version_file(self, version: int) -> str:
