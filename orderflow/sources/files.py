@@ -16,8 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def depth(spark: SparkSession, path: str) -> int:
     """How many names, a host's included, follow the scheme in the path's full form."""
+    return len([name for name in qualified(spark, path).split("/")[1:] if name])
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path's full form, with its scheme."""
     system, location = locate(spark, path)
-    return len([name for name in system.makeQualified(location).toString().split("/")[1:] if name])
+    return system.makeQualified(location).toString()
 
 
 def size(spark: SparkSession, path: str) -> int:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.schema import BUSINESS_TABLES, TABLES, Table
 from orderflow.sources import files
+from orderflow.sources.buckets import BucketedDatabase
 from orderflow.sources.database import Database, is_database
+from orderflow.sources.footers import read_parquet
 
 Shop = Mapping[str, DataFrame]
 Source = str | Shop
@@ -29,8 +31,7 @@ class Export(Shop):
         if name not in self._opened:
             if name not in self:
                 raise KeyError(f"{self.folder} has no table {_file_name(name)}")
-            reader = self.spark.read.schema(TABLES[name].schema)
-            self._opened[name] = reader.parquet(f"{self.folder}/{_file_name(name)}")
+            self._opened[name] = read_parquet(self.spark, TABLES[name].schema, f"{self.folder}/{_file_name(name)}")
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -55,7 +56,12 @@ def open_shop(spark: SparkSession, source: Source) -> Shop:
     """The tables of `source`: an export folder, a database folder, or DataFrames by table name."""
     if isinstance(source, Mapping):
         return source
-    return Database(spark, source) if is_database(spark, source) else Export(spark, source)
+    return BucketedDatabase(spark, source) if is_database(spark, source) else Export(spark, source)
+
+
+def is_colocated(shop: Shop) -> bool:
+    """Whether the shop's order tables come in matching buckets, none of which is overfull."""
+    return isinstance(shop, BucketedDatabase) and shop.is_colocated
 
 
 def with_tables(shop: Shop, **tables: DataFrame) -> Shop:
