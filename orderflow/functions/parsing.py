@@ -17,6 +17,12 @@ FORMS = {
     T.DecimalType: r" *[+-]?[0-9]+(\.[0-9]+)? *",
     T.TimestampNTZType: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
 }
+# What a stored table may hold beyond that, as Spark writes it.
+STORED_FORMS = FORMS | {
+    T.TimestampNTZType: r"[+-]?[0-9]{4,6}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?",
+    T.BooleanType: "(true|false)",
+    T.DoubleType: r"( *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *|-?Infinity|NaN)",
+}
 
 
 def parse(text: Column, field: Field) -> Column:
@@ -26,6 +32,13 @@ def parse(text: Column, field: Field) -> Column:
     return F.when(_has_form(text, field), F.trim(text).try_cast(field.type))
 
 
+def parse_stored(text: Column, field: Field) -> Column:
+    """`parse` for the values of stored tables, which include fractions of a second, booleans and doubles."""
+    if isinstance(field.type, T.StringType):
+        return text
+    return F.when(_has_form(text, field, STORED_FORMS), F.trim(text).try_cast(field.type))
+
+
 def type_fault(text: Column, field: Field) -> Column:
     """Why `text` does not fit the field: 'too_long', 'bad_form' or 'out_of_range'. Null if it fits or is null."""
     if isinstance(field.type, T.StringType):
@@ -36,5 +49,5 @@ def type_fault(text: Column, field: Field) -> Column:
     return F.when(unreadable, "bad_form")
 
 
-def _has_form(text: Column, field: Field) -> Column:
-    return F.rlike(text, F.lit(rf"\A{FORMS[type(field.type)]}\z"))
+def _has_form(text: Column, field: Field, forms: dict[type, str] = FORMS) -> Column:
+    return F.rlike(text, F.lit(rf"\A{forms[type(field.type)]}\z"))

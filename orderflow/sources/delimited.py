@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, folder: str, tables: Sequence[Table]) -> Dat
     text = spark.read.text([f"{folder}/{name}" for name in sorted(present)], recursiveFileLookup=True)
     lines = materialize(
         text.select(
-            _path_below(files.depth(spark, folder)).alias("file_name"),
+            path_below("_metadata.file_path", files.depth(spark, folder)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
@@ -65,12 +65,13 @@ class DelimitedFiles:
         lines = self.lines.withColumn("table_name", first_label(owners))
 
         delimiters = {table.delimiter: [t.name for t in tables if t.delimiter == table.delimiter] for table in tables}
-        fields = F.coalesce(*[F.when(F.col("table_name").isin(names), _split(d)) for d, names in delimiters.items()])
+        owned = {delimiter: F.col("table_name").isin(names) for delimiter, names in delimiters.items()}
+        fields = F.coalesce(*[F.when(is_owned, split_fields(delimiter)) for delimiter, is_owned in owned.items()])
         # Filters are not pushed through a generator, so every line is split once rather than once per check.
         lines = lines.withColumn("fields", F.explode(F.array(fields)))
 
         self._values = [f"field_{index}" for index in range(max(len(table.fields) for table in tables))]
-        lines = lines.withColumns({name: _unquote(F.get("fields", index)) for index, name in enumerate(self._values)})
+        lines = lines.withColumns({name: unquote(F.get("fields", index)) for index, name in enumerate(self._values)})
         reason = F.coalesce(*[F.when(F.col("table_name") == table.name, _reason(table)) for table in tables])
         self._judged = lines.withColumn("reason", F.when(F.col("line_no") != HEADER_LINE, reason))
 
@@ -110,9 +111,9 @@ def typed_fields(table: Table) -> dict[str, Column]:
     return {field.name: parse(F.col(f"field_{index}"), field) for index, field in enumerate(table.fields)}
 
 
-def _path_below(depth: int) -> Column:
+def path_below(file_path: str, depth: int) -> Column:
     """The path of a row's file without its scheme and its first `depth` names. In a path, "+" is not a space."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(F.col(file_path), F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(path, rf"\A[^/]*/+(?:[^/]+/){{{depth}}}", "")
 
 
@@ -120,8 +121,8 @@ def _belongs_to(table: Table) -> Column:
     return F.startswith("file_name", F.lit(f"{table.name}/"))
 
 
-def _split(delimiter: str) -> Column:
-    """A line's fields, still quoted; null if its quoting is broken."""
+def split_fields(delimiter: str) -> Column:
+    """The fields of line_text, still quoted; null if its quoting is broken."""
     separator = re.escape(delimiter)
     # Possessive quantifiers keep matching linear and off the stack, however long the line.
     field = rf'"(?:[^"]++|"")*+"|[^"{separator}]*+'
@@ -130,7 +131,8 @@ def _split(delimiter: str) -> Column:
     return F.when(~F.contains("line_text", F.lit(QUOTE)), F.split("line_text", separator)).when(well_quoted, fields)
 
 
-def _unquote(raw: Column) -> Column:
+def unquote(raw: Column) -> Column:
+    """The value of a field."""
     inner = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit(QUOTE * 2), F.lit(QUOTE))
     return F.when(F.startswith(raw, F.lit(QUOTE)), inner).when(raw != "", raw)
 
