@@ -121,6 +121,28 @@ def tuples(frame):
     return sorted(bag(frame).elements(), key=lambda row: [(value is None, value) for value in row])
 
 
+def executed_steps(frame):
+    """Run a DataFrame, and list the steps of its final plan as their description and their metrics by name."""
+
+    def steps(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            yield from steps(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+            return
+        names = filter(None, plan.metrics().keys().mkString(",").split(","))
+        yield plan.simpleString(100), {name: plan.metrics().apply(name).value() for name in names}
+        for child in range(plan.children().size()):
+            yield from steps(plan.children().apply(child))
+
+    frame.collect()
+    return list(steps(frame._jdf.queryExecution().executedPlan()))
+
+
+def shuffled_rows(frame):
+    exchanges = [metrics for step, metrics in executed_steps(frame) if step.startswith("Exchange")]
+    return sum(metrics["shuffleRecordsWritten"] for metrics in exchanges)
+
+
 def assert_matches_definition(job_name, result, folder):
     expected = query(folder, sql_definitions()[job_name])
     assert result.columns == expected.column_names
