@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderflow.defaults import SEED
 from orderflow.functions.randomness import Dice
 from orderflow.loading.pools import Pools
-from orderflow.operators.integrity import warn_of_unfit_values
+from orderflow.operators.integrity import vet_values
 from orderflow.operators.joins import skew_join
 from orderflow.operators.lookup import get_or_create
 from orderflow.operators.numbering import id_range
@@ -39,17 +39,23 @@ def make_catalog(
 
 
 def generate_items(
-    spark: SparkSession, source: Source, target: str | None = None, count: int | None = None, seed: int = SEED
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    count: int | None = None,
+    seed: int = SEED,
+    strict: bool = False,
 ) -> DataFrame:
     """Store `count` items, by default as many as the source has, and their units.
 
     An item is a product and a brand drawn from the pools, at a uniform price from 0.10 to 100.00. Units are
-    numbered in the order in which they are first drawn. Names are never cut; those too long are logged.
+    numbered in the order in which they are first drawn. Names are never cut; those too long are logged
+    or, if `strict`, keep all from being published.
     """
     ids = id_range(spark, open_shop(spark, source)[ITEM.name].count() if count is None else count)
     database = Database(spark, target)
     database.replace_all(make_catalog(ids, Pools(spark, source, [PRODUCT_POOL, BRAND_POOL]), seed))
+    vet_values(database, [ITEM, UNIT], strict)
     database.publish()
-    warn_of_unfit_values(database, [ITEM, UNIT])
     items = skew_join(database[ITEM.name], database[UNIT.name].withColumnRenamed("id", "unit_id"), "unit_id")
     return items.select("id", "item_name", "price", "unit_id", "unit_name")

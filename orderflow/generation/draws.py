@@ -1,19 +1,18 @@
 """The random choices that shape a data set, and jobs that show their bias before one is built."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderflow.defaults import SEED
 from orderflow.functions.randomness import Dice
 from orderflow.loading.pools import ORIGIN, pool_records
 from orderflow.operators.chances import penalized_chances, scaled_max_chances, scaled_min_chances
+from orderflow.operators.dealing import count_wins
 from orderflow.operators.sampling import (
     Lottery,
     lottery,
     numbered_pool,
     sample_penalized,
     sample_scaled_max,
-    sample_scaled_min,
     sample_uniform,
 )
 from orderflow.schema import CITY_POOL
@@ -31,10 +30,9 @@ def with_order_rate(rows: DataFrame, seed: int, customer_id: str = "id") -> Data
     return rows.withColumn("placed_orders_rate", rate)
 
 
-def draw_customers(rows: DataFrame, customers: DataFrame, dice: Dice) -> DataFrame:
-    """Add customer_id and the other columns of one of `customers`, drawn by their placed_orders_rate."""
-    pool = customers.withColumnRenamed("id", "customer_id")
-    return sample_scaled_min(rows, pool, ["customer_id"], "placed_orders_rate", dice.uniform("customer"))
+def customer_chances(customers: DataFrame) -> DataFrame:
+    """The `customers`, with their id as customer_id, and their chance by placed_orders_rate of getting an order."""
+    return scaled_min_chances(customers.withColumnRenamed("id", "customer_id"), "placed_orders_rate")
 
 
 def item_lottery(shop: Shop) -> Lottery:
@@ -67,13 +65,11 @@ def sample_customers_by_rate(spark: SparkSession, source: Source, seed: int = SE
     """Give every customer an order rate, draw a customer for every order, and count each one's wins.
 
     The smallest rate times a random number wins, so among many customers the wins are about inverse to the
-    rate.
+    rate. The wins are drawn as counts, so the work follows the customers and not the orders.
     """
     shop = open_shop(spark, source)
     rates = with_order_rate(shop["customer"].select("id"), seed)
-    winners = draw_customers(shop["placed_order"].select("id"), rates, Dice(seed, "order", "id"))
-    wins = winners.groupBy("customer_id").agg(F.count("*").alias("wins"))
-    return rates.withColumnRenamed("id", "customer_id").join(wins, "customer_id", "left").fillna(0, "wins")
+    return count_wins(customer_chances(rates), "customer_id", shop["placed_order"].count(), seed).drop("wins_before")
 
 
 def sample_items_by_price(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:

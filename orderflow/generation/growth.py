@@ -1,6 +1,7 @@
 """Adding orders, with all that follows from them, to a shop that has customers, items and employees."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from orderflow.generation.orders import make_orders, status_times, with_statuses
 from orderflow.generation.shipping import box_tables, packed, planned
 from orderflow.operators.integrity import next_free_ids, require_sound
 from orderflow.operators.joins import natural_join, skew_join
-from orderflow.operators.numbering import id_range, running_totals
+from orderflow.operators.numbering import running_totals
 from orderflow.parallel import run_together
 from orderflow.plans.orders import order_overview
 from orderflow.schema import (
@@ -44,10 +45,8 @@ def make_order_tables(
     an expansion of those rows, which gives the children their ids without a sort or a join by order.
     """
     spark, first_ids = customers.sparkSession, next_free_ids(shop, ORDER_TABLES)
-    ids = id_range(spark, count).selectExpr("id AS order_no", f"id + {first_ids[PLACED_ORDER] - 1} AS id")
-    plans, items, staff = run_together(
-        spark, lambda: _plans(ids, customers, mean_units, seed, now), lambda: item_lottery(shop), lambda: staff_of(shop)
-    )
+    plan = partial(_plans, count, first_ids[PLACED_ORDER], customers, mean_units, seed, now)
+    plans, items, staff = run_together(spark, plan, lambda: item_lottery(shop), lambda: staff_of(shop))
     if count and plans.isEmpty():
         raise ValueError("No customer can order: none has signed up with a delivery address in a known city")
 
@@ -114,11 +113,12 @@ def extend_dataset(
     return order_overview(addition)
 
 
-def _plans(ids: DataFrame, customers: DataFrame, mean_units: int, seed: int, now: datetime) -> DataFrame:
+def _plans(count: int, first_id: int, customers: DataFrame, mean_units: int, seed: int, now: datetime) -> DataFrame:
     """Each order's header, status `times` and line `quantities`, and how many children of each kind precede its own."""
-    budgets = make_unit_budgets(ids, mean_units, seed).selectExpr("id", "id AS placed_order_id", "units AS budget")
-    plans = make_orders(with_quantities(budgets, seed), customers, seed, now)
-    plans = plans.withColumn("times", status_times(seed, now))
+    orders = materialize(make_orders(count, customers, seed, now, first_id), "orders")
+    numbered = orders.withColumns({"order_no": F.col("id") - (first_id - 1), "placed_order_id": F.col("id")})
+    budgets = make_unit_budgets(numbered, mean_units, seed).withColumnRenamed("units", "budget")
+    plans = with_quantities(budgets.drop("order_no", "pair_no"), seed).withColumn("times", status_times(seed, now))
     plans = plans.withColumn("is_shipped", F.array_size("times") >= TRANSIT_STAGE)
     lines, deliveries = F.array_size("quantities"), F.col("is_shipped").cast("int")
     children = {"events": F.array_size("times"), "lines": lines, "deliveries": deliveries, "boxes": lines * deliveries}

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from orderflow.defaults import NOW, SEED
 from orderflow.functions.randomness import Dice
 from orderflow.functions.times import instant_between, jitter, moment
-from orderflow.generation.draws import draw_customers, with_order_rate
-from orderflow.operators.integrity import warn_of_unfit_values
+from orderflow.generation.draws import customer_chances, with_order_rate
+from orderflow.operators.dealing import deal_draws
+from orderflow.operators.integrity import vet_values
 from orderflow.operators.lookup import lookup_first
-from orderflow.operators.numbering import explode_numbered, id_range
+from orderflow.operators.numbering import explode_numbered
 from orderflow.schema import CONFIRMED, DELIVERED, IN_TRANSIT, LIFE_CYCLE, ORDER_STATUS, PLACED_ORDER
-from orderflow.sources.database import publish_table
+from orderflow.sources.database import Database, publish_table
 from orderflow.sources.shop import Source, open_shop
 
 # An order younger than the first age is only placed, and younger than the second only confirmed.
@@ -27,19 +28,18 @@ STILL_IN_TRANSIT_CHANCE = 0.8
 LONGEST_DELAYS = {CONFIRMED: timedelta(hours=4), IN_TRANSIT: timedelta(days=2), DELIVERED: timedelta(days=3)}
 
 
-def make_orders(ids: DataFrame, customers: DataFrame, seed: int, now: datetime) -> DataFrame:
-    """One order per id, for a customer drawn by placed_orders_rate, placed between their sign-up and `now`.
+def make_orders(count: int, customers: DataFrame, seed: int, now: datetime, first_id: int = 1) -> DataFrame:
+    """`count` orders with ids from `first_id`, each for a customer drawn by placed_orders_rate.
 
-    Only customers with a delivery city and address who have signed up by `now` can order. Further
-    columns of `ids` are passed on.
+    An order is placed between its customer's sign-up and `now`. Only customers with a delivery city and
+    address who have signed up by then can order. Each makes their own orders, so no order is shuffled.
     """
-    dice = Dice(seed, "order", "id")
     destination = ["delivery_city_id", "delivery_address"]
     eligible = customers.dropna(subset=destination).where(F.col("time_inserted") <= moment(now))
-    orders = draw_customers(ids, eligible.select("id", "placed_orders_rate", "time_inserted", *destination), dice)
-    time_placed = instant_between(F.col("time_inserted"), moment(now), dice.uniform("time placed"))
-    drawn = ["customer_id", "placed_orders_rate", time_placed.alias("time_placed"), *destination]
-    return orders.select(*ids.columns, *drawn)
+    pool = customer_chances(eligible.select("id", "placed_orders_rate", "time_inserted", *destination))
+    orders = deal_draws(pool, "customer_id", count, seed, "id").withColumn("id", F.col("id") + (first_id - 1))
+    time_placed = instant_between(F.col("time_inserted"), moment(now), Dice(seed, "order", "id").uniform("time placed"))
+    return orders.select("id", "customer_id", "placed_orders_rate", time_placed.alias("time_placed"), *destination)
 
 
 def status_times(seed: int, now: datetime) -> Column:
@@ -86,22 +86,30 @@ def generate_orders(
     delivery address at a time between their sign-up and `now`.
     """
     shop = open_shop(spark, source)
-    ids = id_range(spark, shop[PLACED_ORDER.name].count() if count is None else count)
-    orders = make_orders(ids, with_order_rate(shop["customer"], seed), seed, now)
+    count = shop[PLACED_ORDER.name].count() if count is None else count
+    orders = make_orders(count, with_order_rate(shop["customer"], seed), seed, now)
     stored = publish_table(PLACED_ORDER.conform(orders), target, PLACED_ORDER.name)
     return with_order_rate(stored, seed, "customer_id").select(orders.columns)
 
 
 def generate_status_history(
-    spark: SparkSession, source: Source, target: str | None = None, seed: int = SEED, now: datetime = NOW
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    seed: int = SEED,
+    now: datetime = NOW,
+    strict: bool = False,
 ) -> DataFrame:
     """Store a status history for each of the source's orders, and return it with the statuses' names.
 
     Orders under an hour old at `now` are only placed, and under five hours confirmed. Of those under five
-    days, 80% are still in transit. All others are delivered.
+    days, 80% are still in transit. All others are delivered. If the catalog lacks a status, that is logged
+    or, if `strict`, keeps the history from being published.
     """
     shop = open_shop(spark, source)
     events = make_status_history(shop[PLACED_ORDER.name], shop["status_catalog"], seed, now)
-    stored = publish_table(ORDER_STATUS.conform(events), target, ORDER_STATUS.name)
-    warn_of_unfit_values({ORDER_STATUS.name: stored}, [ORDER_STATUS])
+    database = Database(spark, target)
+    database.replace(ORDER_STATUS.name, ORDER_STATUS.conform(events))
+    vet_values(database, [ORDER_STATUS], strict)
+    database.publish()
     return events.drop("id")

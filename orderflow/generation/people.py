@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import NOW, SEED
@@ -10,7 +10,7 @@ from orderflow.functions.randomness import Dice
 from orderflow.functions.times import jitter, moment, months_before
 from orderflow.generation.draws import with_order_rate
 from orderflow.loading.pools import Pools
-from orderflow.operators.integrity import warn_of_unfit_values
+from orderflow.operators.integrity import vet_values
 from orderflow.operators.joins import natural_join
 from orderflow.operators.lookup import lookup_first
 from orderflow.operators.numbering import id_range
@@ -30,7 +30,8 @@ from orderflow.sources.database import Database, publish_table
 from orderflow.sources.shop import Shop, Source, open_shop
 
 NAME_POOLS = {"first_name": FIRST_NAME_POOL, "last_name": LAST_NAME_POOL}
-CUSTOMER_POOLS = {**NAME_POOLS, "contact_phone": PHONE_POOL, "street": STREET_POOL}
+IDENTITY_POOLS = {**NAME_POOLS, "contact_phone": PHONE_POOL}
+CUSTOMER_POOLS = {**IDENTITY_POOLS, "street": STREET_POOL}
 
 # The formats and ranges of generated accounts and employee codes.
 PASSWORD_LENGTH, CONFIRMATION_CODE_LENGTH = 8, 4
@@ -59,30 +60,45 @@ def make_customers(
     if cities.where("population > 0").isEmpty():
         raise ValueError(f"Nothing to draw from the pool {CITY_POOL.name}: no eligible city has a positive population")
     people = sample_scaled_max(ids, cities, ["city_id"], "population", dice.uniform("city"))
-    people = _with_picks(people, pools, CUSTOMER_POOLS, dice)
+    people = with_address(with_identity(people, pools, dice, number), pools, dice)
 
     signed_up = months_before(moment(now), dice.between("sign-up", 0, SIGNUP_MONTHS))
-    house_number = dice.nearest_whole("house number", LOWEST_HOUSE_NUMBER, HIGHEST_HOUSE_NUMBER)
-    address = F.concat(house_number, F.lit(" "), "street")
     details = {
-        "user_name": F.concat("first_name", "last_name", number),
-        "password": dice.hex_token("password", PASSWORD_LENGTH),
         "time_inserted": signed_up,
-        "confirmation_code": dice.hex_token("confirmation code", CONFIRMATION_CODE_LENGTH),
         "time_confirmed": jitter(signed_up, LONGEST_CONFIRMATION_DELAY, dice.uniform("confirmation")),
-        "contact_email": F.concat("first_name", "last_name", number * 10, F.lit(f"@{MAIL_DOMAIN}")),
-        "address": address,
         "delivery_city_id": F.col("city_id"),
-        "delivery_address": address,
+        "delivery_address": F.col("address"),
     }
     return CUSTOMER.conform(people.withColumns(details))
 
 
 def make_employees(ids: DataFrame, pools: Pools, seed: int, first_id: int = 1) -> DataFrame:
     """One employee per id, with a code that counts from 1 at `first_id`."""
-    people = _with_picks(ids, pools, NAME_POOLS, Dice(seed, "employee", "id"))
-    code = F.concat_ws("", F.lit(EMPLOYEE_CODE_PREFIX), F.col("id") - (first_id - 1))
-    return EMPLOYEE.conform(people.withColumn("employee_code", code))
+    return EMPLOYEE.conform(with_staff_identity(ids, pools, Dice(seed, "employee", "id"), F.col("id") - (first_id - 1)))
+
+
+def with_identity(rows: DataFrame, pools: Pools, dice: Dice, number: Column) -> DataFrame:
+    """Set a customer's names, contacts and credentials. The `number` keeps namesakes apart."""
+    details = {
+        "user_name": F.concat("first_name", "last_name", number),
+        "password": dice.hex_token("password", PASSWORD_LENGTH),
+        "confirmation_code": dice.hex_token("confirmation code", CONFIRMATION_CODE_LENGTH),
+        "contact_email": F.concat("first_name", "last_name", number.cast("decimal(20)") * 10, F.lit(f"@{MAIL_DOMAIN}")),
+    }
+    return _with_picks(rows, pools, IDENTITY_POOLS, dice).withColumns(details)
+
+
+def with_staff_identity(rows: DataFrame, pools: Pools, dice: Dice, number: Column) -> DataFrame:
+    """Set an employee's names, and a code made of their `number`."""
+    code = F.concat_ws("", F.lit(EMPLOYEE_CODE_PREFIX), number)
+    return _with_picks(rows, pools, NAME_POOLS, dice).withColumn("employee_code", code)
+
+
+def with_address(rows: DataFrame, pools: Pools, dice: Dice, name: str = "address") -> DataFrame:
+    """Set the column `name` to a house number and a street."""
+    house_number = dice.nearest_whole("house number", LOWEST_HOUSE_NUMBER, HIGHEST_HOUSE_NUMBER)
+    with_street = _with_picks(rows, pools, {"street": STREET_POOL}, dice)
+    return with_street.withColumn(name, F.concat(house_number, F.lit(" "), "street")).drop("street")
 
 
 def store_order_rates(database: Database, seed: int) -> None:
@@ -102,19 +118,20 @@ def generate_customers(
     count: int | None = None,
     seed: int = SEED,
     now: datetime = NOW,
+    strict: bool = False,
 ) -> DataFrame:
     """Store `count` customers, by default as many as the source has, and their order rates.
 
     Names, streets and phone numbers are drawn evenly from the pools and cities by population. Sign-ups lie
     in the ten months before `now`. Returns the accounts with their placed_orders_rate. Names are never
-    cut; those too long for their column are logged.
+    cut; those too long for their column are logged or, if `strict`, keep all from being published.
     """
     ids = id_range(spark, open_shop(spark, source)[CUSTOMER.name].count() if count is None else count)
     pools, database = Pools(spark, source, [CITY_POOL, *CUSTOMER_POOLS.values()]), Database(spark, target)
     database.replace(CUSTOMER.name, make_customers(ids, pools, seed, now))
     store_order_rates(database, seed)
+    vet_values(database, [CUSTOMER], strict)
     database.publish()
-    warn_of_unfit_values(database, [CUSTOMER])
     return rated_customers(database)
 
 
@@ -131,8 +148,8 @@ def generate_employees(
 
 
 def _with_picks(rows: DataFrame, pools: Pools, picks: dict[str, Table], dice: Dice) -> DataFrame:
-    """Add, under each name in `picks`, the first field of any one record of that pool."""
+    """Set, under each name in `picks`, the first field of any one record of that pool."""
     for name, table in picks.items():
         values = pools[table].select(POSITION, F.col(table.columns[0]).alias(name))
-        rows = sample_uniform(rows, values, dice.uniform(name), pools.size(table))
+        rows = sample_uniform(rows.drop(name), values, dice.uniform(name), pools.size(table))
     return rows

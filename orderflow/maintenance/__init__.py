@@ -2,6 +2,7 @@
 
 from orderflow.maintenance.archive import archive_closed_orders
 from orderflow.maintenance.deliveries import merge_delivery_times
+from orderflow.maintenance.ids import next_table_ids
 from orderflow.maintenance.intake import insert_checked_orders
 from orderflow.maintenance.notes import collect_order_notes
 from orderflow.maintenance.renumber import renumber_orders
@@ -12,6 +13,7 @@ __all__ = [
     "collect_order_notes",
     "insert_checked_orders",
     "merge_delivery_times",
+    "next_table_ids",
     "refresh_customer_spend",
     "renumber_orders",
 ]

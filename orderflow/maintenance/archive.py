@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.numbers import wide_sum
+from orderflow.functions.numbers import multiset_fingerprint, wide_sum
 from orderflow.functions.times import moment, month_start
+from orderflow.operators.bloom import KeyFilter
 from orderflow.operators.joins import skew_join, union_all
 from orderflow.parallel import run_together
 from orderflow.plans.events import status_events
@@ -20,12 +21,14 @@ from orderflow.schema import (
     ORDER_ITEM,
     ORDER_STATUS,
     PLACED_ORDER,
+    STATUS_CATALOG,
     Table,
     references_to,
 )
 from orderflow.sources.database import Database
+from orderflow.sources.files import qualified
 from orderflow.sources.scratch import materialize, release
-from orderflow.sources.shop import Shop, Source, open_shop, with_tables
+from orderflow.sources.shop import Shop, Source, copy_missing, open_shop, with_tables
 
 CUTOFF = datetime(2024, 3, 15)
 ARCHIVED_TABLES = (PLACED_ORDER, ORDER_ITEM, ORDER_STATUS, NOTES, DELIVERY, BOX, ITEM_IN_BOX)
@@ -39,12 +42,20 @@ def archive_closed_orders(
 
     Their lines, events, notes, deliveries, boxes and box contents go with them, to tables named
     `archived_<table>` that have a folder for each order_month. Rows that arrive after their order was
-    archived follow it in the next run. All other rows, orphans included, stay in the live tables.
+    archived follow it in the next run. All other rows, orphans included, stay in the live tables,
+    and a table from which nothing moves is not rewritten.
+
+    A later run may have a newer export as its source, whose additional rows are taken in. A source that
+    lacks or has changed rows that the target took before is refused with `ValueError`.
+
     Returns the row_count and id_sum of every table_name and order_month, which is null for live rows.
     """
-    database = Database(spark, target)
-    live = with_tables(open_shop(spark, source), **database)
-    _move(live, database, PLACED_ORDER, "id", _closed_orders(live, cutoff))
+    shop, database = open_shop(spark, source), Database(spark, target)
+    in_place = isinstance(shop, Database) and qualified(spark, shop.folder) == qualified(spark, database.folder)
+    grown = {} if in_place else _with_new_rows(shop, database)
+    copy_missing(shop, database, [STATUS_CATALOG])
+    live = with_tables(database, **grown, status_catalog=shop[STATUS_CATALOG.name])
+    _move(database, grown, PLACED_ORDER, "id", _closed_orders(live, cutoff))
     database.publish()
 
     stored = union_all(
@@ -56,28 +67,68 @@ def archive_closed_orders(
     return stored.groupBy("table_name", MONTH).agg(*totals)
 
 
+def _with_new_rows(shop: Shop, database: Database) -> dict[str, DataFrame]:
+    """The live tables to which the shop has rows to add, with those rows.
+
+    Ids rise with arrival. So the database notes the last id that it took from a source, and a fingerprint of
+    the rows up to there, by which it knows that source again.
+    """
+    marks, rows = database.marks, {table.name: table.conform(shop[table.name]) for table in ARCHIVED_TABLES}
+    is_new = {name: F.coalesce(F.col("id") > marks.get(f"{name} taken up to"), F.lit(False)) for name in rows}
+    is_new |= {name: F.lit(True) for name in rows if marks.get(f"{name} taken up to") is None}
+    summaries = union_all(
+        own.groupBy(F.lit(name).alias("name"), is_new[name].alias("is_new")).agg(
+            F.max("id").alias("last_id"), multiset_fingerprint(*own.columns)["high"].alias("fingerprint")
+        )
+        for name, own in rows.items()
+    ).collect()
+
+    known = {summary.name: summary.fingerprint for summary in summaries if not summary.is_new}
+    if strange := [name for name in rows if name in database and known.get(name, 0) != marks.get(f"{name} taken")]:
+        raise ValueError(
+            f"{database.folder} did not take its {', '.join(strange)} from this source. "
+            "To archive a database's own rows, name it as both source and target."
+        )
+    grown = {name: own for name, own in rows.items() if name not in database}
+    marks |= {f"{name} taken": 0 for name in grown}
+    for name, _, last_id, fingerprint in (summary for summary in summaries if summary.is_new):
+        if name in database:
+            grown[name] = database[name].union(rows[name].where(is_new[name]))
+        marks[f"{name} taken up to"] = last_id
+        marks[f"{name} taken"] += int(fingerprint)
+    return grown
+
+
 def _closed_orders(shop: Shop, cutoff: datetime) -> DataFrame:
     """The id and order_month of each order that may go."""
     delivered = status_events(shop, DELIVERED).selectExpr("order_id AS id", "true AS may_go")
     recent = shop[ORDER_STATUS.name].where(F.col("status_time") >= moment(cutoff))
     votes = delivered.unionByName(recent.selectExpr("placed_order_id AS id", "false AS may_go"))
     closed = votes.groupBy("id").agg(F.bool_and("may_go").alias("may_go")).where("may_go")
-    return shop[PLACED_ORDER.name].join(closed, "id").select("id", month_start("time_placed").alias(MONTH))
+    return shop[PLACED_ORDER.name].join(closed, "id").select("id", month_start("time_placed").alias(MONTH)).dropna()
+
 
+def _move(database: Database, grown: Shop, table: Table, key: str, months: DataFrame) -> None:
+    """Archive the table's rows whose `key` is an id among `months`, and then the rows that refer to archived ones.
 
-def _move(live: Shop, database: Database, table: Table, key: str, months: DataFrame) -> None:
-    """Archive the table's rows whose `key` is an id among `months`, and then the rows that refer to archived ones."""
-    dated = skew_join(table.conform(live[table.name]), months.withColumnRenamed("id", key), key, "left")
-    dated = materialize(dated.select(*table.columns, MONTH), "dated-rows")
+    Of the archive, which only grows, no more is shuffled than what live rows refer to.
+    """
+    rows = with_tables(database, **grown)[table.name]
+    named = KeyFilter(rows, key)(months, "id").groupBy(F.col("id").alias(key)).agg(F.max(MONTH).alias(MONTH))
+    leaving = materialize(named.join(rows.select(key).distinct(), key, "left_semi"), "archived-keys")
+    moved, moves_any = skew_join(rows, leaving, key).select(*table.columns, MONTH), not leaving.isEmpty()
     if table.archive_name not in database:
-        database.recreate(table.archive_name, dated.schema, partitioned_by=[MONTH])
+        database.recreate(table.archive_name, moved.schema, partitioned_by=[MONTH])
 
     def archive() -> None:
-        database.append(table.archive_name, dated.dropna(subset=MONTH))
-        archived = database[table.archive_name].groupBy("id").agg(F.max(MONTH).alias(MONTH))
-        moves = [partial(_move, live, database, child, field.name, archived) for child, field in references_to(table)]
-        run_together(database.spark, *moves)
-
-    staying = dated.where(F.isnull(MONTH)).drop(MONTH)
-    run_together(database.spark, archive, lambda: database.replace(table.name, staying))
-    release(dated)
+        if moves_any:
+            database.append(table.archive_name, moved)
+        move = partial(_move, database, grown, months=database[table.archive_name])
+        run_together(database.spark, *[partial(move, child, field.name) for child, field in references_to(table)])
+
+    def keep_the_rest() -> None:
+        if moves_any or table.name in grown:
+            database.replace(table.name, skew_join(rows, leaving, key, "left_anti").select(table.columns))
+
+    run_together(database.spark, archive, keep_the_rest)
+    release(leaving)

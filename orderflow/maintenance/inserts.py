@@ -1,12 +1,23 @@
-"""Inserting into any business table as a relational database would: under new ids, and only if sound."""
+"""Inserting into any business table as a relational database would: under new ids, and only if sound.
+
+The checks shuffle about as many rows as the batch has, however large the stored tables are.
+"""
 
 from pyspark.sql import DataFrame
 
-from orderflow.operators.integrity import next_free_ids, require_sound
+from orderflow.operators.bloom import KeyFilter
+from orderflow.operators.integrity import (
+    ConstraintError,
+    next_free_ids,
+    parents_of_batch,
+    require_sound,
+    with_key_taken,
+)
 from orderflow.operators.numbering import Ordering, number_rows
 from orderflow.schema import Table
 from orderflow.sources.database import Database
-from orderflow.sources.shop import Shop, with_tables
+from orderflow.sources.scratch import materialize
+from orderflow.sources.shop import Shop
 
 
 def insert_rows(
@@ -19,7 +30,23 @@ def insert_rows(
     undeclared columns included, with their new id, so that it can be passed on to their children.
     """
     numbered = number_rows(rows, order_by, "id", next_free_ids(database, [table])[table])
-    batch = table.conform(numbered)
-    require_sound(with_tables(database if parents is None else parents, **{table.name: batch}), [table])
-    database.append(table.name, batch)
+    _append_if_sound(database, table, table.conform(numbered), parents)
     return numbered
+
+
+def append_rows(database: Database, table: Table, rows: DataFrame, parents: Shop | None = None) -> DataFrame:
+    """`insert_rows` for rows that bring their ids, none of which the table or its archive may hold yet.
+
+    Returns the rows as stored.
+    """
+    batch = materialize(table.conform(rows), "batch")
+    own_ids = KeyFilter(batch, "id")
+    for name in (name for name in (table.name, table.archive_name) if name in database):
+        if taken := with_key_taken(batch, "id", own_ids(database[name], "id")).where("taken").count():
+            raise ConstraintError(f"{name} already holds the ids of {taken} rows")
+    return _append_if_sound(database, table, batch, parents)
+
+
+def _append_if_sound(database: Database, table: Table, batch: DataFrame, parents: Shop | None) -> DataFrame:
+    require_sound(parents_of_batch(database if parents is None else parents, table, batch), [table])
+    return database.append(table.name, batch)

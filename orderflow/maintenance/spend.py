@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.labels import first_label
 from orderflow.functions.times import moment
-from orderflow.operators.joins import key_filter
+from orderflow.operators.bloom import KeyFilter
 from orderflow.operators.numbering import next_id
 from orderflow.plans.events import status_events
 from orderflow.plans.orders import TOTAL, customer_spend, narrowed_to, order_spend
@@ -29,7 +29,7 @@ def add_spend(database: Database, table: str, shop: Shop, confirmations: DataFra
     """
     if table in database:
         gains = materialize(customer_spend(order_spend(narrowed_to(shop, confirmations), confirmations)), "gains")
-        previous = key_filter(gains, "customer_id")(database[table], "customer_id")
+        previous = KeyFilter(gains, "customer_id")(database[table], "customer_id")
         gains = gains.join(previous.selectExpr("customer_id", "total_spend AS previous_spend"), "customer_id", "left")
     else:
         gains = customer_spend(order_spend(shop, confirmations)).withColumn("previous_spend", F.lit(None).cast(TOTAL))

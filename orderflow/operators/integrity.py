@@ -7,14 +7,19 @@ rows looked up. A sound table is never shuffled row by row.
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.labels import all_labels, any_of, count_met
 from orderflow.functions.parsing import type_fault
+from orderflow.operators.bloom import KeyFilter
 from orderflow.operators.joins import skew_join, union_all
+from orderflow.parallel import run_together
 from orderflow.schema import Field, Table, references_to, table_names
+from orderflow.sources.footers import summarize
 from orderflow.sources.scratch import materialize
 
 FAULT_COUNTS = ("key_faults", "null_faults", "reference_faults", "length_faults")
@@ -26,6 +31,13 @@ class ConstraintError(ValueError):
     """Rows that were about to be published break a declared constraint."""
 
 
+class IdExtent(NamedTuple):
+    """How far a table's ids reach. An empty one has no largest."""
+
+    row_count: int = 0
+    largest_id: int | None = None
+
+
 def faulty_keys(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
     """The ids of `tables` that are null or on several rows: table_name, column_name, value and row_count.
 
@@ -41,12 +53,31 @@ def faulty_keys(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataF
 
 
 def with_key_taken(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
-    """Add `taken`: whether `column` holds an id of `table`. Only bitmaps of that table's ids are shuffled."""
+    """Add `taken`: whether `column` holds an id of `table`, of which only bitmaps are shuffled.
+
+    For a batch against a large table, pass what the batch's `KeyFilter` leaves of it.
+    """
     bitmaps = table.groupBy(_block("id").alias("_block")).agg(F.bit_or(_bit("id")).alias("_bitmap"))
     blocks = skew_join(rows.withColumn("_block", _block(column)), bitmaps, "_block", "left").fillna(0, "_bitmap")
     return blocks.select(*rows.columns, (F.col("_bitmap").bitwiseAND(_bit(column)) != 0).alias("taken"))
 
 
+def parents_of_batch(rows: Mapping[str, DataFrame], table: Table, batch: DataFrame) -> dict[str, DataFrame]:
+    """The `batch` as its `table`, and that table's parents thinned out to about the rows that the batch refers to.
+
+    Every check finds in these exactly what it would find against the whole parents, but what it
+    shuffles follows the size of the batch.
+    """
+
+    def thinned(parent: str) -> DataFrame:
+        references = [field.name for field in table.foreign_keys if field.parent == parent]
+        return KeyFilter(batch.select(F.explode(F.array(references)).alias("id")), "id")(rows[parent], "id")
+
+    parents = list(dict.fromkeys(field.parent for field in table.foreign_keys))
+    thin = run_together(batch.sparkSession, *[partial(thinned, parent) for parent in parents])
+    return dict(zip(parents, thin)) | {table.name: batch}
+
+
 def missing_parents(rows: Mapping[str, DataFrame], table: Table, field: Field) -> DataFrame:
     """The values of a foreign key that lead to no row: table_name, column_name, value and row_count.
 
@@ -130,12 +161,15 @@ def require_sound(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> Non
         raise ConstraintError("; ".join(sorted(failures)))
 
 
-def warn_of_unfit_values(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> None:
-    """Log the nulls in required columns and the strings that are too long, for jobs that store them rather than cut."""
+def vet_values(rows: Mapping[str, DataFrame], tables: Sequence[Table], strict: bool) -> None:
+    """Log the nulls in required columns and the strings that are too long. If `strict`, raise `ConstraintError`."""
     faults = union_all(_value_faults(rows[table.name], table) for table in tables)
     for name, nulls, too_long in faults.groupBy("table_name").sum("null_faults", "length_faults").collect():
         if nulls or too_long:
-            log.warning("Table %s has %d missing required values and %d that are too long", name, nulls, too_long)
+            finding = f"Table {name} has {nulls} missing required values and {too_long} that are too long"
+            if strict:
+                raise ConstraintError(finding)
+            log.warning(finding)
 
 
 def next_free_ids(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> dict[Table, int]:
@@ -143,15 +177,36 @@ def next_free_ids(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> dic
 
     A lower id might be that of a lost row, whose orphans would become the new row's children.
     """
+    extents = id_extents(rows, tables)
+    largest = {table.name: extent.largest_id or 0 for table, extent in extents.items()}
+    if (above := ids_in_use_above(rows, extents)) is not None:
+        largest |= dict(above.groupBy("table_name").max("id").collect())
+    return {table: largest[table.name] + 1 for table in tables}
+
+
+def id_extents(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> dict[Table, IdExtent]:
+    """The extent of each table, from the footers if it is stored. A missing table is empty."""
+    present = {table: rows[table.name] for table in tables if table.name in rows}
+    summaries = [partial(summarize, own, F.count("*"), F.max("id")) for own in present.values()]
+    found = run_together(next(iter(present.values())).sparkSession, *summaries) if present else []
+    return dict.fromkeys(tables, IdExtent()) | {table: IdExtent(*row) for table, row in zip(present, found)}
+
+
+def ids_in_use_above(rows: Mapping[str, DataFrame], extents: Mapping[Table, IdExtent]) -> DataFrame | None:
+    """The table_name and id of every reference or archived row beyond that table's extent; None if none can exist.
+
+    The bound reaches the scans, which skip every row group whose statistics rule such an id out.
+    """
     uses = [
-        rows[name].select(F.lit(table.name).alias("table_name"), F.col(field.name).alias("id"))
-        for table in tables
+        rows[name]
+        .where(F.isnotnull(field.name) if largest is None else F.col(field.name) > largest)
+        .select(F.lit(table.name).alias("table_name"), F.col(field.name).alias("id"))
+        for table, (_, largest) in extents.items()
         for holder, field in [(table, table["id"]), *references_to(table)]
         for name in (holder.name, holder.archive_name)
         if name in rows
     ]
-    largest = dict(union_all(uses).dropna().groupBy("table_name").max("id").collect()) if uses else {}
-    return {table: largest.get(table.name, 0) + 1 for table in tables}
+    return union_all(uses) if uses else None
 
 
 def _block(key: str) -> Column:

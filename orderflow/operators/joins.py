@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from orderflow.session import shuffle_partitions, splits_skewed_joins
 from orderflow.sources.scratch import materialize
 
-# A million bigint keys make a hash table of a few dozen megabytes.
-MAX_BROADCAST_KEYS = 1_000_000
 ROWS_PER_SALT = 2_000_000
 ROWS_PER_TILE = 1_000_000
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -85,24 +83,6 @@ def tiled_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
     return others.unionByName(tiles.drop(*strips))
 
 
-def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
-    """A function that thins out a large table before it is joined to a batch on the batch's bigint `key`.
-
-    It keeps every row whose column holds one of the keys, and may keep others. The keys' range
-    reaches the Parquet scan, which skips most files if ids rise with time. If the keys are few
-    enough to broadcast, they also drop the remaining rows before any shuffle.
-    """
-    least, greatest, size = batch.agg(F.min(key), F.max(key), F.count(key)).first()
-
-    def restrict(table: DataFrame, column: str) -> DataFrame:
-        in_range = table.where(F.col(column).between(F.lit(least), F.lit(greatest)))
-        if size > MAX_BROADCAST_KEYS:
-            return in_range
-        return in_range.join(F.broadcast(batch.select(F.col(key).alias(column))), column, "left_semi")
-
-    return restrict
-
-
 def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Inner join on all shared columns, which come once and first."""
     shared = [name for name in left.columns if name in right.columns]

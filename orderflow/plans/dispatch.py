@@ -11,7 +11,7 @@ from orderflow.functions.numbers import rounded_mean, wide_sum
 from orderflow.functions.times import epoch_micros, micros_between
 from orderflow.operators.joins import skew_join
 from orderflow.plans.events import status_events
-from orderflow.plans.orders import deliveries, order_lines, orders
+from orderflow.plans.orders import deliveries, lines_with, orders
 from orderflow.schema import CONFIRMED
 from orderflow.sources.shop import Shop
 
@@ -68,4 +68,17 @@ def dispatch_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def item_dispatch(shop: Shop, dispatch: DataFrame) -> DataFrame:
     """`dispatch_by` item_id, known or not. An order of `dispatch` counts once for each line that names the item."""
-    return dispatch_by(skew_join(order_lines(shop), dispatch, "order_id"), "item_id")
+    return dispatch_by(lines_with(shop, dispatch), "item_id")
+
+
+def dispatch_starts(shop: Shop) -> DataFrame:
+    """For `operators.differences`: each confirmation's order as `key`, and its time in microseconds as `start`."""
+    confirmations = status_events(shop, CONFIRMED).dropna(subset=["order_id", "status_time"])
+    return confirmations.select(F.col("order_id").alias("key"), epoch_micros("status_time").alias("start"))
+
+
+def dispatch_ends(shop: Shop) -> DataFrame:
+    """Likewise the `key` and `end` of each finished delivery of an existing order, whose city is the `group`."""
+    ends = deliveries(shop).select(F.col("order_id").alias("key"), epoch_micros("delivery_time_actual").alias("end"))
+    cities = orders(shop).selectExpr("order_id AS key", "delivery_city_id AS group")
+    return skew_join(ends.dropna(), cities.dropna(), "key")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.baskets import Baskets
-from orderflow.operators.joins import key_filter, skew_join, tiled_join
+from orderflow.operators.bloom import KeyFilter
+from orderflow.operators.joins import skew_join, tiled_join
 from orderflow.plans.events import milestones, status_events
 from orderflow.schema import CONFIRMED
-from orderflow.sources.shop import Shop, with_tables
+from orderflow.sources.shop import Shop, is_colocated, with_tables
 
 TOTAL = "decimal(20,2)"
 
@@ -27,9 +28,15 @@ def deliveries(shop: Shop) -> DataFrame:
     return shop["delivery"].withColumnsRenamed({"id": "delivery_id", "placed_order_id": "order_id"})
 
 
+def lines_with(shop: Shop, per_order: DataFrame) -> DataFrame:
+    """The `order_lines` joined to one row per order_id: bucket by bucket if they can be, and else safe from skew."""
+    lines = order_lines(shop)
+    return lines.join(per_order, "order_id") if is_colocated(shop) else skew_join(lines, per_order, "order_id")
+
+
 def narrowed_to(shop: Shop, batch: DataFrame) -> Shop:
     """The shop with its headers, lines and deliveries thinned out for a join to the order_id values of a batch."""
-    restrict = key_filter(batch, "order_id")
+    restrict = KeyFilter(batch, "order_id")
     keys = {"placed_order": "id", "order_item": "placed_order_id", "delivery": "placed_order_id"}
     return with_tables(shop, **{name: restrict(shop[name], key) for name, key in keys.items() if name in shop})
 

@@ -1,8 +1,13 @@
 """Finding rows that break the schema's constraints or contradict each other."""
 
 from orderflow.quality.boxes import audit_box_contents
-from orderflow.quality.constraints import audit_shop_constraints, check_foreign_keys
-from orderflow.quality.intake import check_primary_keys, check_required_columns, check_type_bounds
+from orderflow.quality.constraints import audit_shop_constraints, audit_side_tables, check_foreign_keys
+from orderflow.quality.intake import (
+    check_intake_references,
+    check_primary_keys,
+    check_required_columns,
+    check_type_bounds,
+)
 from orderflow.quality.orders import (
     audit_line_prices,
     audit_order_headers,
@@ -18,8 +23,10 @@ __all__ = [
     "audit_natural_keys",
     "audit_order_headers",
     "audit_shop_constraints",
+    "audit_side_tables",
     "audit_status_histories",
     "check_foreign_keys",
+    "check_intake_references",
     "check_primary_keys",
     "check_required_columns",
     "check_type_bounds",

@@ -17,6 +17,14 @@ def audit_shop_constraints(spark: SparkSession, source: Source, side_tables: boo
     return with_stored_names(count_faults(shop, _audited_tables(shop, side_tables)), shop)
 
 
+def audit_side_tables(spark: SparkSession, source: Source) -> DataFrame:
+    """`audit_shop_constraints` for just the boxes, their contents and the notes, which are kept without checks.
+
+    Repeated rows count each time, and a parent that exists satisfies its children even if it is faulty itself.
+    """
+    return count_faults(open_shop(spark, source), SIDE_TABLES)
+
+
 def check_foreign_keys(spark: SparkSession, source: Source, side_tables: bool = False) -> DataFrame:
     """Every row and column that holds the id of a missing parent row. Nulls pass, and faults do not cascade.
 

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.labels import all_labels, any_of
 from orderflow.functions.parsing import parse, type_fault
-from orderflow.operators.integrity import missing_values, unfit_values, with_key_taken
-from orderflow.operators.joins import skew_join
+from orderflow.operators.bloom import KeyFilter
+from orderflow.operators.integrity import (
+    missing_parents,
+    missing_values,
+    parents_of_batch,
+    unfit_values,
+    with_key_taken,
+)
+from orderflow.operators.joins import skew_join, union_all
 from orderflow.schema import ORDER_INTAKE, ORDER_ITEM, PLACED_ORDER
 from orderflow.sources.shop import Shop, Source, open_shop
 
@@ -48,7 +55,7 @@ def distinct_rows(intake: DataFrame) -> DataFrame:
 def line_id_usage(rows: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """Per line_id in `distinct_rows`: its row_count, how many distinct_rows those are, and whether the id is taken."""
     usage = rows.groupBy("line_id").agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-    return with_key_taken(usage, "line_id", stored_lines)
+    return with_key_taken(usage, "line_id", KeyFilter(rows, "line_id")(stored_lines, "id"))
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,6 +73,18 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     return usage.select("line_id", F.explode(all_labels(faults)).alias("fault"), "row_count", "distinct_rows")
 
 
+def check_intake_references(spark: SparkSession, source: Source) -> DataFrame:
+    """The customers, cities and items that incoming rows refer to and that the shop does not have.
+
+    Returns column_name, missing_id and the row_count of the rows that wait for it; nulls pass. Run it to
+    learn which master data to fetch before `insert_checked_orders` refuses those orders.
+    """
+    shop = open_shop(spark, source)
+    tables = parents_of_batch(shop, ORDER_INTAKE, shop[ORDER_INTAKE.name])
+    missing = union_all(missing_parents(tables, ORDER_INTAKE, field) for field in ORDER_INTAKE.foreign_keys)
+    return missing.selectExpr("column_name", "value AS missing_id", "row_count")
+
+
 def check_required_columns(spark: SparkSession, source: Source) -> DataFrame:
     """One row per null in an incoming order row. Empty text is not null.
 

@@ -20,6 +20,8 @@ from orderflow.reports.fulfilment import (
 )
 from orderflow.reports.packing import packer_workload
 from orderflow.reports.publish import publish_reports
+from orderflow.reports.quantiles import dispatch_quantiles
+from orderflow.reports.recent import recent_status_orders
 from orderflow.reports.spend import (
     customer_spend_ranking,
     customers_of_top_orders,
@@ -44,6 +46,7 @@ __all__ = [
     "delivery_address_history",
     "delivery_manifests",
     "demand_by_price_band",
+    "dispatch_quantiles",
     "grades_by_lateness",
     "item_dispatch_times",
     "item_revenue_classes",
@@ -52,6 +55,7 @@ __all__ = [
     "order_lifecycle_facts",
     "packer_workload",
     "publish_reports",
+    "recent_status_orders",
     "signup_cohort_retention",
     "slowest_cities",
     "slowest_items",

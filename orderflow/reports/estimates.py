@@ -5,11 +5,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.times import epoch_micros, month_start
-from orderflow.operators.joins import skew_join, tiled_join
-from orderflow.plans.events import status_events
-from orderflow.plans.orders import TOTAL, confirmed_orders, deliveries, order_totals, orders
-from orderflow.schema import CONFIRMED
+from orderflow.functions.times import month_start
+from orderflow.operators.differences import crowded_keys, difference_quantiles, listed_differences
+from orderflow.operators.joins import skew_join
+from orderflow.plans.dispatch import dispatch_ends, dispatch_starts
+from orderflow.plans.orders import TOTAL, confirmed_orders, order_totals
+from orderflow.reports.quantiles import DISPATCH_QUANTILES, by_city
 from orderflow.sources.shop import Source, open_shop
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -18,7 +19,6 @@ HLL_BITS = 14
 ACCURACY = 10_000
 # A KLL sketch takes values several times as fast. One of this size is exact up to as many, and stays under 0.5 MB.
 KLL_SIZE = 20_000
-DISPATCH_QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 # Tracking this many times as many items as can be heavy keeps every count within a tenth of the threshold.
 TRACKING_FACTOR = 30
 SKETCH_GROUPS = 256
@@ -45,24 +45,26 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
 def approx_dispatch_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's median, 90th and 99th percentile of the time from confirmation to actual delivery.
 
-    Every confirmation of an order counts with every finished delivery of it, and all these pairs go
-    into their city's KLL sketch. The count is exact, and each estimate is a real duration within about
-    0.02% of its rank.
+    Every confirmation of an order counts with every finished delivery of it, and these pairs go into
+    their city's KLL sketch. The count is exact, and each estimate is a real duration within about 0.02%
+    of its rank. A city with an order that has too many pairs to list gets the exact `dispatch_quantiles`.
     """
     shop = open_shop(spark, source)
-    starts = status_events(shop, CONFIRMED).select("order_id", "event_id", epoch_micros("status_time").alias("start"))
-    ends = deliveries(shop).select("order_id", "delivery_id", epoch_micros("delivery_time_actual").alias("end"))
-    ends = skew_join(ends.dropna(), orders(shop).selectExpr("order_id", "delivery_city_id AS city_id"), "order_id")
-    sketch = F.kll_sketch_agg_bigint(F.col("end") - F.col("start"), KLL_SIZE)
+    starts, ends = dispatch_starts(shop), dispatch_ends(shop)
+    crowded = crowded_keys(starts, ends)
     quantiles = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)) for name, q in DISPATCH_QUANTILES.items()}
-    return (
-        tiled_join([starts, ends], "order_id")
-        .groupBy("city_id")
-        .agg(F.count("*").alias("finished_count"), sketch.alias("sketch"))
-        .join(shop["city"].selectExpr("id AS city_id"), "city_id")
+    sketched = (
+        listed_differences(starts, ends, crowded)
+        .groupBy("group")
+        .agg(F.count("*").alias("pairs"), F.kll_sketch_agg_bigint("difference", KLL_SIZE).alias("sketch"))
         .withColumns(quantiles)
         .drop("sketch")
     )
+    if crowded.isEmpty():
+        return by_city(shop, sketched)
+    cities = skew_join(ends, crowded, "key", "left_semi").select("group").distinct()
+    selected = difference_quantiles(starts, skew_join(ends, cities, "group", "left_semi"), DISPATCH_QUANTILES)
+    return by_city(shop, sketched.join(selected, "group", "left_anti").unionByName(selected))
 
 
 def approx_top_order_cutoff(spark: SparkSession, source: Source, fraction: float = 0.05) -> DataFrame:

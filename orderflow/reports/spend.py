@@ -11,7 +11,7 @@ from orderflow.functions.labels import first_label
 from orderflow.operators.joins import skew_join
 from orderflow.operators.numbering import running_totals
 from orderflow.operators.ranking import highest_first, top_fraction, top_k, top_per_group
-from orderflow.plans.orders import TOTAL, confirmed_orders, customer_spend, order_lines, order_spend, order_totals
+from orderflow.plans.orders import TOTAL, confirmed_orders, customer_spend, lines_with, order_spend, order_totals
 from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Shop, Source, open_shop
 
@@ -141,4 +141,4 @@ def _accounts_of(shop: Shop, ranked: DataFrame) -> DataFrame:
 
 
 def _confirmed_lines(shop: Shop) -> DataFrame:
-    return skew_join(order_lines(shop), confirmed_orders(shop), "order_id")
+    return lines_with(shop, confirmed_orders(shop))

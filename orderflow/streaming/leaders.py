@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.numbers import rounded_mean
 from orderflow.maintenance.spend import add_spend
-from orderflow.operators.joins import key_filter, union_all
+from orderflow.operators.bloom import KeyFilter
+from orderflow.operators.joins import union_all
 from orderflow.operators.ranking import highest_first, top_k
 from orderflow.plans.dispatch import confirmation_sums, delivery_sums, pair_totals
 from orderflow.plans.events import status_events
@@ -93,7 +94,7 @@ def _add_to_city_totals(database: Database, shop: Shop, batch: DataFrame) -> Dat
 
     An order's totals are worked out twice: with the batch (sign 1) and without it (sign -1).
     """
-    restrict = key_filter(batch, "order_id")
+    restrict = KeyFilter(batch, "order_id")
     sums = union_all(
         [confirmation_sums(batch.where("status_time IS NOT NULL")), delivery_sums(batch.where("status_time IS NULL"))]
     )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import NOW
-from orderflow.functions.times import hour_start, moment
+from orderflow.functions.times import EPOCH, hour_start, micros, moment
 from orderflow.plans.events import milestones, status_events
 from orderflow.schema import CONFIRMED, DELIVERED
-from orderflow.sources.database import Database, publish_table
+from orderflow.sources.database import Database
 from orderflow.sources.shop import Export
 from orderflow.streaming.runner import run_stream, streaming_shop, upsert_stream
 
@@ -18,6 +18,7 @@ HOURLY_COUNTS = "hourly_status_counts"
 BLOCK_COUNTS = "hourly_status_block_counts"
 OVERDUE_ORDERS = "overdue_orders"
 UNMET_DEADLINES = "unmet_deadlines"
+ALERTS_AS_OF = "alerts as of"
 
 ORDER_BLOCK_BITS = 12
 
@@ -68,9 +69,9 @@ def stream_overdue_orders(
 ) -> DataFrame:
     """Keep an alert for every order not delivered within `allowance` of its first confirmation.
 
-    Late events correct or withdraw alerts. The stream keeps the deadlines that no delivery has met,
-    past or still to come, in a table of their own. Every run ends by storing those before `now` as the
-    alerts, so a later `now` raises alerts without any new event.
+    Every batch inserts, corrects and withdraws alerts, and publishes them. The stream also keeps the
+    deadlines that no delivery has met, past or still to come. A run with another `now` starts by raising
+    the alerts that have fallen due among those, which takes no new event.
     """
     progress = milestones(streaming_shop(Export(spark, source), "order_status"), CONFIRMED, DELIVERED)
     deadlines = progress.dropna(subset="confirmed_at").select(
@@ -79,7 +80,16 @@ def stream_overdue_orders(
         (F.col("confirmed_at") + F.lit(allowance)).alias("deadline"),
         "delivered_at",
     )
-    on_time = F.expr("delivered_at <= deadline")
-    folder = Database(spark, target).folder
-    unmet = upsert_stream(deadlines, folder, UNMET_DEADLINES, ["placed_order_id"], delete=on_time)
-    return publish_table(unmet.where(F.col("deadline") < moment(now)), folder, OVERDUE_ORDERS)
+    on_time, is_due = F.expr("delivered_at <= deadline"), F.col("deadline") < moment(now)
+    at_start, as_of = Database(spark, target), micros(now - EPOCH)
+    if UNMET_DEADLINES in at_start and at_start.marks.get(ALERTS_AS_OF) != as_of:
+        at_start.replace(OVERDUE_ORDERS, at_start[UNMET_DEADLINES].where(is_due))
+        at_start.marks[ALERTS_AS_OF] = as_of
+        at_start.publish()
+
+    def store(database: Database, changed: DataFrame) -> None:
+        database.upsert(UNMET_DEADLINES, changed, ["placed_order_id"], delete=on_time)
+        database.upsert(OVERDUE_ORDERS, changed, ["placed_order_id"], delete=on_time | ~is_due)
+        database.marks[ALERTS_AS_OF] = as_of
+
+    return run_stream(deadlines, at_start.folder, UNMET_DEADLINES, store)[OVERDUE_ORDERS]

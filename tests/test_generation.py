@@ -249,6 +249,12 @@ def test_names_that_are_too_long_are_stored_whole_and_reported(spark, awkward_sh
     assert "Table unit has 0 missing required values and 1 that are too long" in caplog.text
 
 
+def test_a_strict_generator_publishes_nothing_that_is_too_long(spark, awkward_shop, tmp_path):
+    with pytest.raises(ConstraintError, match="1 that are too long"):
+        generate_items(spark, awkward_shop, tmp_path, count=200, strict=True)
+    assert not Database(spark, tmp_path)
+
+
 def established_shop(folder, files):
     """Its orphans refer to customer 70, item 40, employee 9 and unit 12."""
     tables = {

@@ -129,3 +129,24 @@ def test_archiving_stores_every_row_once_and_late_rows_follow(spark, awkward_sho
     database.publish()
     assert bag(archive_closed_orders(spark, awkward_shop, tmp_path).where("table_name <> 'notes'")) == summary
     assert tuples(Database(spark, tmp_path)["archived_notes"].where("id = 5000").select("order_month")) == [(month,)]
+
+
+def test_archiving_takes_in_a_newer_export_refuses_another_and_rewrites_no_more_than_it_must(spark, tmp_path):
+    def export(name, **changes):
+        tables = {"status_catalog": CATALOG, "placed_order": [{}, {}], "order_status": [delivered], "order_item": lines}
+        return write_export(tmp_path / name, tables | changes)
+
+    def archived(source):
+        summary = archive_closed_orders(spark, source, target).where("order_month IS NOT NULL")
+        return dict(summary.select("table_name", "row_count").collect())
+
+    target, delivered, lines = tmp_path / "target", {"status_catalog_id": 4}, [{}, {"placed_order_id": 2}]
+    first, once = export("first"), {"placed_order": 1, "order_status": 1, "order_item": 1}
+    assert archived(first) == once
+    written = set(target.rglob("*.parquet"))
+    assert archived(first) == archived(str(target)) == once and set(target.rglob("*.parquet")) == written
+
+    newer = export("newer", order_status=[delivered, delivered | {"placed_order_id": 2}], notes=[{}])
+    assert archived(newer) == {"placed_order": 2, "order_status": 2, "order_item": 2, "notes": 1}
+    with pytest.raises(ValueError, match="did not take its order_status, notes from this source"):
+        archived(first)

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the batches, their order and the restarts between them."""
 
+import os
 import random
 from pathlib import Path
 
@@ -107,6 +108,24 @@ def test_alerts_are_raised_by_time_corrected_and_withdrawn(spark, tmp_path):
     assert alerts_after(4, day=6, today=10) == []
 
 
+def test_alerts_are_right_after_every_batch(spark, tmp_path, monkeypatch):
+    source, seen = start_export(tmp_path / "source", {"status_catalog": CATALOG}, ["order_status"]), []
+    for status_id, day in [(2, 2), (2, 1), (4, 9), (4, 3)]:
+        event = {"status_catalog_id": status_id, "status_time": START.replace(day=day)}
+        deliver(source, "order_status", arrow_table("order_status", [event]))
+    for minute, file in enumerate(sorted(table_path(source, "order_status").iterdir())):
+        os.utime(file, (START.timestamp() + 60 * minute,) * 2)
+
+    def publish_and_look(database, publish=Database.publish):
+        publish(database)
+        seen.append(list(bag(database["overdue_orders"].selectExpr("day(deadline)", "day(delivered_at)"))))
+
+    monkeypatch.setattr(runner, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr(Database, "publish", publish_and_look)
+    stream_overdue_orders(spark, source, tmp_path / "target")
+    assert seen == [[(7, None)], [(6, None)], [(6, 9)], []]
+
+
 def test_all_spenders_are_ranked_again_only_if_a_leader_falls_or_the_list_grows(spark, tmp_path, monkeypatch):
     purchases = [(1, 50), (2, 40), (3, 30), (4, 20), (4, 25), (1, -45), (5, 1)]
     tables = {
