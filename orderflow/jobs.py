@@ -4,7 +4,7 @@ A job takes a session, a source and optional settings, and returns a DataFrame.
 export their jobs and nothing else.
 """
 
-from orderflow import generation, learning, loading, maintenance, mining, quality, reports, streaming
+from orderflow import generation, learning, loading, maintenance, mining, publishing, quality, reports, streaming
 
-PACKAGES = (loading, generation, reports, quality, maintenance, streaming, mining, learning)
+PACKAGES = (loading, generation, reports, quality, maintenance, publishing, streaming, mining, learning)
 JOBS = {name: getattr(package, name) for package in PACKAGES for name in package.__all__}
