@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.numbers import whole_quotient
 from orderflow.llm.language import UNDETERMINED
-from orderflow.llm.phrase_trees import GROUP_SUFFIXES, count_phrases
+from orderflow.llm.phrase_trees import count_phrases
 from orderflow.operators.joins import skew_join
 
 SCORE_UNIT = 1_000_000
@@ -19,17 +19,13 @@ RANKING_SHARES = (4096, 64, 1)
 
 
 def mine_collocations(
-    docs: DataFrame,
-    max_words: int = 4,
-    min_count: int = 30,
-    covered_percent: int = 80,
-    group_suffixes: int = GROUP_SUFFIXES,
+    docs: DataFrame, max_words: int = 4, min_count: int = 30, covered_percent: int = 80, **budget: int
 ) -> DataFrame:
     """Per `lang`, score the phrases of 2 to `max_words` words that occur at least `min_count` times in whole texts.
 
     Returns lang, phrase, its `count`, the left_count and right_count of the halves at its weakest cut
     (the first, if several tie), the language's total_words, and `score`. A phrase is left out if a
-    longer one that contains it has `covered_percent` of its count.
+    longer one that contains it has `covered_percent` of its count. The `budget` goes to `count_phrases`.
 
     A null lang is `und`, and a null or empty text has no words. Repeated rows count each time, other
     columns are ignored, and no rows give no phrases.
@@ -37,7 +33,7 @@ def mine_collocations(
     if max_words < 2 or min_count < 1:
         raise ValueError(f"No phrase has up to {max_words} words and a least count of {min_count}")
     texts = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text")
-    return score_phrases(count_phrases(texts, max_words, min_count, group_suffixes), covered_percent)
+    return score_phrases(count_phrases(texts, max_words, min_count, **budget), covered_percent)
 
 
 def score_phrases(counts: DataFrame, covered_percent: int) -> DataFrame:

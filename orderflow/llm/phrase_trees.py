@@ -18,13 +18,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import binary_column, bounds_of, bytes_of, changes, mixed
+from orderflow.llm.arrays import binary_column, bounds_of, bytes_of, changes, hashes_of, mixed
 from orderflow.llm.tasks import Batches, Columns, batch_maker, in_parallel, map_tasks, store
 
 # The characters that end a piece of text, across which no phrase reaches, and those that only end a word.
@@ -37,7 +36,10 @@ PADDING = b" "
 GROUP_SUFFIXES = 2**20
 # Prefixes of up to this share of the budget are not extended. Groups are filled to within it.
 PREFIX_SHARE = 0.5
-CELLS_PER_GROUP, MAX_CELLS, BYTES_PER_WORD = 256, 2**23, 6
+# Enough for a few terabytes of text. With too few, prefixes are extended needlessly and groups share more nodes.
+PREFIX_CELLS = 2**20
+# The tasks' counts are added up in ranges of so many cells.
+CELLS_PER_RANGE = 2**14
 CHUNK_BYTES, SUFFIXES_PER_STEP = 4 * 2**20, 2**20
 COUNT_TYPE = np.dtype("<u4")
 
@@ -46,7 +48,7 @@ NODES = "lang string, phrase binary, words int, count bigint"
 
 
 def count_phrases(
-    texts: DataFrame, max_words: int, min_count: int, group_suffixes: int = GROUP_SUFFIXES
+    texts: DataFrame, max_words: int, min_count: int, group_suffixes: int = GROUP_SUFFIXES, cells: int = PREFIX_CELLS
 ) -> DataFrame:
     """Per non-null `lang`, every `phrase` of up to `max_words` `words` whose exact `count` is at least `min_count`.
 
@@ -54,7 +56,7 @@ def count_phrases(
     The phrase of no words counts all words of its language. The result is a stored table.
     """
     spark, texts = texts.sparkSession, in_parallel(texts.select("lang", "text"))
-    plan = spark.sparkContext.broadcast(plan_groups(texts, max_words, group_suffixes))
+    plan = spark.sparkContext.broadcast(plan_groups(texts, max_words, group_suffixes, cells))
     to_batch = batch_maker(spark, NODES)
 
     def deal(chunks: Batches) -> Iterator[Columns]:
@@ -74,7 +76,7 @@ class GroupPlan:
     """Which group each prefix belongs to. `levels[k]` is for prefixes of k + 1 words, by cell; -1 means extend.
 
     Suffixes that are still too frequent on the last level are dealt by all their words to the `spare` groups.
-    A level has at most `MAX_CELLS` entries of four bytes.
+    A level takes four bytes a cell.
     """
 
     levels: tuple[np.ndarray, ...] = ()
@@ -91,13 +93,11 @@ class GroupPlan:
         return groups, prefix_words
 
 
-def plan_groups(texts: DataFrame, max_words: int, group_suffixes: int) -> GroupPlan:
+def plan_groups(texts: DataFrame, max_words: int, group_suffixes: int, cells: int = PREFIX_CELLS) -> GroupPlan:
     """Lengthen the prefixes, with a pass over the texts for each word, until all groups fit `group_suffixes`."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = min(CELLS_PER_GROUP * (size // BYTES_PER_WORD // group_suffixes + 1), MAX_CELLS)
     largest_prefix = int(PREFIX_SHARE * group_suffixes)
-    filling, plan = group_suffixes - largest_prefix, GroupPlan(spare=range(size // group_suffixes + 1))
-    while len(plan.levels) < max_words - 1:
+    filling, plan = group_suffixes - largest_prefix, GroupPlan()
+    while len(plan.levels) < max(max_words - 1, 1):
         counts = _count_open_prefixes(texts, plan, cells)
         fits = counts <= largest_prefix
         groups = plan.spare.start + bounds_of(counts * fits)[:-1] // filling
@@ -126,7 +126,7 @@ class Suffixes:
         encoded, languages = spellings.dictionary_encode(), chunk["lang"].dictionary_encode()
         words = pa.concat_arrays([encoded.dictionary, pa.array([PADDING], spellings.type)])
         ids, piece = np.pad(encoded.indices.to_numpy(), (0, depth)), np.pad(piece, (0, depth), constant_values=-1)
-        language, word_hashes = np.repeat(languages.indices.to_numpy(), np.diff(text_bounds)), _hashes(words)
+        language, word_hashes = np.repeat(languages.indices.to_numpy(), np.diff(text_bounds)), hashes_of(words)
         for first in range(0, len(language), SUFFIXES_PER_STEP):
             end = min(first + SUFFIXES_PER_STEP, len(language))
             steps = (slice(first + ahead, end + ahead) for ahead in range(depth))
@@ -135,7 +135,7 @@ class Suffixes:
 
     def prefix_hashes(self) -> np.ndarray:
         """Row k holds a hash of each suffix's language and first k + 1 words, the same in every task."""
-        hashes = [_hashes(self.languages)[self.language]]
+        hashes = [hashes_of(self.languages)[self.language]]
         for words in self.paths:
             hashes.append(mixed(hashes[-1] + self.word_hashes[words]))
         return (np.stack(hashes[1:]) >> 1).view(np.int64)
@@ -168,13 +168,19 @@ def _count_open_prefixes(texts: DataFrame, plan: GroupPlan, cells: int) -> np.nd
         for chunk in chunks:
             for hashes in map(Suffixes.prefix_hashes, Suffixes.of(chunk, words)):
                 np.add.at(counts, hashes[-1][shared.value.route(hashes)[1] == words] % cells, 1)
-        used = np.flatnonzero(counts)
-        yield {"cell": used, "count": counts[used]}
+        for first in range(0, cells, CELLS_PER_RANGE):
+            used = np.flatnonzero(counts[first : first + CELLS_PER_RANGE])
+            yield {"first": [first], "cells": [used.astype(np.int16)], "counts": [counts[first + used]]}
 
-    totals = map_tasks(texts, count, "cell int, count bigint", CHUNK_BYTES).groupBy("cell").sum("count").toArrow()
-    counts = np.zeros(cells, np.int64)
-    counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    return counts
+    def add_up(key: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(CELLS_PER_RANGE, np.int64)
+        for part in parts:
+            np.add.at(totals, part["cells"].flatten().to_numpy(), part["counts"].flatten().to_numpy())
+        yield pa.record_batch({"first": [key[0].as_py()], "totals": [totals.tobytes()]})
+
+    counted = map_tasks(texts, count, "first bigint, cells array<smallint>, counts array<bigint>", CHUNK_BYTES)
+    totals = counted.groupBy("first").applyInArrow(add_up, "first bigint, totals binary").toArrow().sort_by("first")
+    return np.resize(np.frombuffer(b"".join(totals["totals"].to_pylist()), np.int64), cells)
 
 
 def _subtree_nodes(group: pa.Table, depth: int, min_count: int) -> Iterator[Columns]:
@@ -234,7 +240,3 @@ def _row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
             keys = np.unique(keys, return_inverse=True)[1]
         keys = keys * size + column
     return keys
-
-
-def _hashes(values: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(values.cast(pa.large_binary()).to_numpy(zero_copy_only=False), categorize=False)

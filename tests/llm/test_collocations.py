@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from orderflow.llm import phrase_trees
 from orderflow.llm.collocations import best_collocations, mine_collocations, score_phrases
 from orderflow.llm.definitions import TOP_COLLOCATIONS_SQL
 from orderflow.llm.phrase_trees import Suffixes, count_phrases, plan_groups
@@ -56,10 +55,9 @@ def test_counts_are_exact_under_any_budget(spark, max_words, min_count, group_su
     assert bag(counts) == plain_counts(rows, max_words, min_count)
 
 
-def test_counts_are_exact_when_prefixes_crowd_the_cells(spark, monkeypatch):
-    monkeypatch.setattr(phrase_trees, "MAX_CELLS", 7)
+def test_counts_are_exact_when_prefixes_crowd_the_cells(spark):
     rows = skewed_rows()
-    assert bag(count_phrases(spark.createDataFrame(table(rows)), 4, 3, 500)) == plain_counts(rows, 4, 3)
+    assert bag(count_phrases(spark.createDataFrame(table(rows)), 4, 3, 500, cells=7)) == plain_counts(rows, 4, 3)
 
 
 def test_frequent_prefixes_are_extended_until_every_group_fits(spark):
@@ -112,7 +110,8 @@ def test_without_frequent_phrases_nothing_is_found(spark, texts):
 
 
 def test_the_query_matches_its_definition(spark, medium_shop, tmp_path, like_a_cluster):
-    pq.write_table(table([*skewed_rows(), *[(None, "Lorem ipsum dolor sit amet")] * 30]), tmp_path / "documents.parquet")
+    rows = [*skewed_rows(), *[(None, "Lorem ipsum dolor sit amet")] * 30]
+    pq.write_table(table(rows), tmp_path / "documents.parquet")
     for folder in (medium_shop, tmp_path):
         result, expected = top_collocations(spark, folder), query(folder, TOP_COLLOCATIONS_SQL)
         assert result.columns == expected.column_names and expected.num_rows > 20
