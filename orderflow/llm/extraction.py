@@ -133,8 +133,12 @@ def describe_blocks(blocks: list[Block]) -> list[Position]:
         )
         joint = SAME_CONTAINER if container is previous else OTHER_CONTAINER
         cue = "none" if f"cue:{element.cue}" in wrappers else element.cue
-        hint = hints.get(element.hinted, ()) if cue in ("none", "content") else ()
-        positions.append((_features(element.tag, element.marks - wrappers, cue, shape) + hint, joint))
+        marks = element.marks - wrappers
+        hint = hints.get(element.hinted, ())
+        if not BOILERPLATE_MARKS.isdisjoint(marks):
+            # What is plainly marked gains nothing from the names around it.
+            cue, hint = "marked" if cue in ("none", "content") else cue, ()
+        positions.append((_features(element.tag, marks, cue, shape) + hint, joint))
     return positions
 
 
@@ -158,14 +162,15 @@ def _hint_features(
     else:
         place = "beside"
     opening = "plain" if first.element.tag not in CAPTION_TAGS else "echo" if word in first.text.lower() else "heading"
-    return (
-        f"hint={place},{attribute}",
-        f"hint_opening={opening},{attribute}",
-        f"hint_topical={word in TOPICAL_WORDS},{is_whole_name},{attribute}",
-        f"hint_size={min(int(length).bit_length() // 2, 5)},{place}",
-        f"hint_section={element.tag == 'section'},{place},{attribute}",
-        f"hint_links={place},{linked > LINKED_SHARE * length}",
+    details = (
+        f"in={attribute}",
+        f"opening={opening},{attribute}",
+        f"topical={word in TOPICAL_WORDS},{is_whole_name},{attribute}",
+        f"size={min(int(length).bit_length() // 2, 5)}",
+        f"section={element.tag == 'section'},{attribute}",
+        f"links={linked > LINKED_SHARE * length}",
     )
+    return f"hint {place}", *(f"hint {place}: {detail}" for detail in details)
 
 
 @lru_cache(maxsize=2**14)
@@ -217,8 +222,8 @@ def _wrapper_marks(blocks: list[Block]) -> set[str]:
 
 
 def _container(element: Element) -> Element:
-    """The element that holds a block among its like. A `div` or cell without a cue counts as a mere paragraph."""
-    if element.tag in ("div", "td") and element.marks - {element.tag} <= element.parent.marks:
+    """The element that holds a block among its like. A `div` or cell without a name counts as a mere paragraph."""
+    if element.tag in ("div", "td") and not element.hint and element.marks - {element.tag} <= element.parent.marks:
         element = element.parent
     for _ in range(CONTAINER_LEVELS):
         if element.tag in CONTAINER_TAGS or element.cue != element.parent.cue:

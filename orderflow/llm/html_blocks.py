@@ -48,7 +48,7 @@ LAYOUT_WORDS = frozenset(
     "area bar block bottom box button buttons col column container form global inner item items left link links list "
     "page posts primary right secondary section site slot thread top unit wrap wrapper".split()
 )
-# Cue words that headings use too. Sites make ids from their headings, so as an id these state no role.
+# Cue words that headings use too. Sites make ids from their headings, so alone as an id these state no role.
 TOPICAL_WORDS = frozenset(
     "advertising alert brand consent cookie cookies copyright discussion foot legal logo meta notice popular rail "
     "recommended related responses share sharing side social sponsor tags trending".split()
@@ -232,7 +232,7 @@ def _read_tag(tag: str, attributes: str) -> tuple[str | None, Hint | None, bool
             continue
         cued = [word for word in words if CUE_OF_WORD.get(word, "content") != "content"]
         is_role = attribute == "tag" or all(word in CUE_OF_WORD or word in LAYOUT_WORDS for word in words)
-        is_anchor = attribute == "id" and (tag in {"h1", *CAPTION_TAGS} or TOPICAL_WORDS.issuperset(cued))
+        is_anchor = attribute == "id" and (tag in {"h1", *CAPTION_TAGS} or "-".join(words) in TOPICAL_WORDS)
         if cued and is_role and not is_anchor:
             return CUE_OF_WORD[cued[0]], None, label
         hints += [Hint(word, attribute, is_role) for word in cued]

@@ -41,8 +41,8 @@ class _Composer(random.Random):
     def article(self) -> str:
         makers = [self.paragraph] * 14 + [self.subheading, self.listing, self.quotation, self.table]
         parts = [self.paragraph(), *(self.choice(makers)() for _ in range(int(self.expovariate(1 / 8))))]
-        inserts = [self.advert, self.teasers, self.form, self.hidden, self.sharing, self.notice, self.sidebar]
-        for insert in inserts if self.style != BARE else [self.sharing, self.form]:
+        named = [self.advert, self.teasers, self.hidden, self.notice, self.sidebar, self.menu, self.side_note]
+        for insert in [self.sharing, self.form, *named * (self.style != BARE)]:
             if self.chance(0.15):
                 parts.insert(self.randint(0, len(parts)), self.repeatable(insert()))
         if self.chance(0.2):
@@ -124,6 +124,9 @@ class _Composer(random.Random):
     def sidebar(self) -> str:
         return self.region("side", self.some(self.subheading, self.blurb, lambda: self.links(1, 8), share=0.7))
 
+    def side_note(self) -> str:
+        return self.region("side", self.choice([self.sentence(20, 140), self.paragraph()]))
+
     def teasers(self) -> str:
         cards = self.several(lambda: self.card(f"<h3>{self.link(3, 10)}</h3>{self.some(self.blurb)}"), most=3)
         return self.region("side", self.some(self.subheading) + cards)

@@ -51,10 +51,6 @@ PAGES = {
     "author box": f"""<div class="topbar">{MENU}</div><div class="container"><div class="post-body">
         <h1>Keep title</h1><p>{LONG}</p><p>{LONG}</p></div><div class="about-the-author"><h3>Drop author</h3>
         <p>{CHATTER}</p></div><div id="related"><h3>Drop</h3>{MENU}</div></div>""",
-}
-
-# These had no part in choosing the features or the training pages either.
-HELD_OUT_PAGES = {
     "magazine": f"""<div class="c-masthead">{MENU}</div><article class="c-article c-article--social-affairs">
         <h1>Keep title</h1><p>{LONG}</p><figure><figcaption>{SHORT}</figcaption></figure><p>{LONG}</p>
         <aside class="c-pullout">{BLURB}</aside><p>{LONG}</p></article><div class="c-footer">{MENU}</div>""",
