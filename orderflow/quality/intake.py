@@ -21,6 +21,7 @@ from orderflow.operators.integrity import (
 )
 from orderflow.operators.joins import skew_join, union_all
 from orderflow.schema import ORDER_INTAKE, ORDER_ITEM, PLACED_ORDER
+from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Shop, Source, open_shop
 
 # The columns that the intake's text is bound for.
@@ -55,7 +56,8 @@ def distinct_rows(intake: DataFrame) -> DataFrame:
 def line_id_usage(rows: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """Per line_id in `distinct_rows`: its row_count, how many distinct_rows those are, and whether the id is taken."""
     usage = rows.groupBy("line_id").agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-    return with_key_taken(usage, "line_id", KeyFilter(rows, "line_id")(stored_lines, "id"))
+    usage = materialize(usage, "line-ids")
+    return with_key_taken(usage, "line_id", KeyFilter(usage, "line_id")(stored_lines, "id"))
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.types import DataType, StringType
 from orderflow.functions.labels import any_of, first_label
 from orderflow.functions.parsing import parse_stored
 from orderflow.schema import Table
+from orderflow.session import session_settings
 from orderflow.sources import files
 from orderflow.sources.delimited import HEADER_LINE, QUOTE, path_below, split_fields, unquote
 from orderflow.sources.scratch import materialize
@@ -31,6 +32,7 @@ from orderflow.sources.scratch import materialize
 MAX_RECORD_BYTES = 2**28
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 ROWS_PER_PARTITION = 2**33
+LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 PIECES = "file_name string, record_line bigint, line_no bigint, is_whole boolean, line_text string"
 
 
@@ -59,10 +61,13 @@ class RecordFiles:
             F.col("value").alias("line_text"),
             ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit(QUOTE)))) % 2 == 1).alias("toggles"),
         )
-        splits = materialize(_scan_splits(lines), "file-splits")
-        unclosed = splits.where("is_last AND ends_inside").selectExpr("file_name", "last_toggle AS record_line")
+        # Both passes must divide the files alike, also if executors come or go between them.
+        tasks = spark.conf.get(LEAST_SPLITS_SETTING, None) or str(spark.sparkContext.defaultParallelism)
+        with session_settings(spark, {LEAST_SPLITS_SETTING: tasks}):
+            splits = materialize(_scan_splits(lines), "file-splits")
+            pieces = materialize(self._judged(_cut_pieces(lines, splits)), "records")
 
-        pieces = materialize(self._judged(_cut_pieces(lines, splits)), "records")
+        unclosed = splits.where("is_last AND ends_inside").selectExpr("file_name", "last_toggle AS record_line")
         fragments = pieces.where("NOT is_whole").join(unclosed, ["file_name", "record_line"], "left_anti")
         joined = materialize(self._judged(_assembled(fragments, max_record_bytes)), "joined-records")
         records = pieces.where("is_whole").unionByName(joined)
