@@ -48,8 +48,8 @@ MEAN_DISPATCH = """
 """
 
 # A limit must be a constant, and would gather the orders in one task. So the orders are counted in
-# narrow bands of spend, and within those in cells of one spend and a block of ids. Each band and cell
-# learns how many places are left for it, and only the orders of a cell are ever numbered together.
+# tiers of spend 2% wide, within those in a thousand bands, and within those in cells of one spend and a
+# block of ids. Each learns how many places are left for it, and only a cell's orders are numbered together.
 CUSTOMERS_OF_TOP_ORDERS = f"""
 WITH {ORDER_SPEND},
 placed AS (
@@ -57,13 +57,20 @@ placed AS (
 ),
 cells AS (SELECT band, spend, block, count(spend) AS orders, sum(lines) AS lines FROM placed GROUP BY ALL),
 bands AS (
-    SELECT band, round({TOP_SHARE} * sum(sum(lines)) OVER ())
-               - sum(sum(orders)) OVER (ORDER BY band DESC) + sum(orders) AS places
-    FROM cells GROUP BY band
+    SELECT shiftright(band, 10) AS tier, band, sum(orders) AS orders, sum(lines) AS lines FROM cells GROUP BY band
+),
+tiers AS (
+    SELECT tier, round({TOP_SHARE} * sum(sum(lines)) OVER ())
+               + sum(orders) - sum(sum(orders)) OVER (ORDER BY tier DESC) AS places
+    FROM bands GROUP BY tier
+),
+open_bands AS (
+    SELECT band, places + orders - sum(orders) OVER (PARTITION BY tier ORDER BY band DESC) AS places
+    FROM bands JOIN tiers USING (tier) WHERE places > 0
 ),
 open_cells AS (
     SELECT spend, block, places + orders - sum(orders) OVER (PARTITION BY band ORDER BY spend DESC, block) AS places
-    FROM cells JOIN bands USING (band) WHERE places > 0
+    FROM cells JOIN open_bands USING (band) WHERE places > 0
 ),
 ranked AS (
     SELECT customer_id, places, row_number() OVER (PARTITION BY spend, block ORDER BY order_id) AS place
