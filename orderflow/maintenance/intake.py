@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.labels import all_labels
 from orderflow.functions.numbers import multiset_fingerprint
+from orderflow.operators.bloom import KeyFilter
 from orderflow.operators.integrity import parents_of_batch
 from orderflow.operators.joins import skew_join
 from orderflow.operators.numbering import next_id, number_rows
@@ -46,7 +47,8 @@ def insert_checked_orders(spark: SparkSession, source: Source, target: str | Non
 
 def _judge(intake: DataFrame, shop: Shop, stored_lines: DataFrame) -> DataFrame:
     """The `distinct_rows` of the intake with all their broken_rules, the key rule included."""
-    clashes = line_id_usage(intake, stored_lines).where("taken OR distinct_rows > 1")
+    rivals = KeyFilter(intake, "line_id")(stored_lines, "id")
+    clashes = line_id_usage(intake, rivals).where("taken OR distinct_rows > 1")
     checked = with_broken_rules(intake, parents_of_batch(shop, ORDER_INTAKE, intake))
     rows = skew_join(checked, clashes.selectExpr("line_id", "true AS clash"), "line_id", "left")
     broken_rules = F.concat("broken_rules", all_labels({"key": F.col("clash")}))

@@ -6,12 +6,14 @@ ordinary table, built by an aggregation and probed by a broadcast join, so both
 """
 
 import math
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderflow.session import is_broadcast_size
+
 WORDS, BIT_NUMBER_BITS = 8, 6
 # At 16 bits a key, about one stranger in a thousand passes.
 KEYS_PER_BLOCK = 32
@@ -25,28 +27,38 @@ class KeyFilter:
     """The non-null values of a batch's bigint column `key`. The batch is read twice, so it should be cheap to read."""
 
     def __init__(self, batch: DataFrame, key: str):
-        keys = batch.select(F.col(key).cast("bigint").alias("key")).dropna()
-        self.least, self.greatest, size = keys.agg(F.min("key"), F.max("key"), F.approx_count_distinct("key")).first()
-        self.block_count = min(math.ceil(size / KEYS_PER_BLOCK), MAX_BLOCKS)
-        self.blocks: DataFrame | None = None
-        if 0 < size <= SATURATION * self.block_count:
-            words = [F.bit_or(bit).alias(name) for name, bit in _bits(F.col("key")).items()]
-            self.blocks = keys.groupBy(self._block(F.col("key")).alias("_block")).agg(*words)
+        self._keys = batch.select(F.col(key).cast("bigint").alias("key")).dropna()
 
     def __call__(self, table: DataFrame, column: str) -> DataFrame:
         """Every row of `table` whose `column` holds one of the keys, and few others. Nothing is shuffled.
 
-        The range reaches the Parquet scan, which skips most files if ids rise with time.
+        The range reaches the Parquet scan, which skips most files if ids rise with time. A table that is
+        small enough to be broadcast is not worth a filter, and stays whole.
         """
-        in_range = table.where(F.col(column).between(F.lit(self.least), F.lit(self.greatest)))
+        if is_broadcast_size(table):
+            return table
+        in_range = table.where(F.col(column).between(F.lit(self._extent.least), F.lit(self._extent.greatest)))
         if self.blocks is None:
             return in_range
         key = F.col(column).cast("bigint")
         has_bits = reduce(and_, (F.col(name).bitwiseAND(bit) != 0 for name, bit in _bits(key).items()))
         return in_range.join(F.broadcast(self.blocks), (self._block(key) == F.col("_block")) & has_bits, "left_semi")
 
+    @cached_property
+    def blocks(self) -> DataFrame | None:
+        """The blocks that hold a key. None if there are no keys, or so many that the filter would let most rows by."""
+        if not 0 < self._extent.keys <= SATURATION * MAX_BLOCKS:
+            return None
+        words = [F.bit_or(bit).alias(name) for name, bit in _bits(F.col("key")).items()]
+        return self._keys.groupBy(self._block(F.col("key")).alias("_block")).agg(*words)
+
+    @cached_property
+    def _extent(self) -> Row:
+        figures = self._keys.agg(F.min("key"), F.max("key"), F.approx_count_distinct("key"))
+        return figures.toDF("least", "greatest", "keys").first()
+
     def _block(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key, F.lit(0)), F.lit(self.block_count))
+        return F.pmod(F.xxhash64(key, F.lit(0)), F.lit(min(math.ceil(self._extent.keys / KEYS_PER_BLOCK), MAX_BLOCKS)))
 
 
 def _bits(key: Column) -> dict[str, Column]:

@@ -21,7 +21,6 @@ from orderflow.operators.integrity import (
 )
 from orderflow.operators.joins import skew_join, union_all
 from orderflow.schema import ORDER_INTAKE, ORDER_ITEM, PLACED_ORDER
-from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Shop, Source, open_shop
 
 # The columns that the intake's text is bound for.
@@ -56,8 +55,7 @@ def distinct_rows(intake: DataFrame) -> DataFrame:
 def line_id_usage(rows: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """Per line_id in `distinct_rows`: its row_count, how many distinct_rows those are, and whether the id is taken."""
     usage = rows.groupBy("line_id").agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-    usage = materialize(usage, "line-ids")
-    return with_key_taken(usage, "line_id", KeyFilter(usage, "line_id")(stored_lines, "id"))
+    return with_key_taken(usage, "line_id", stored_lines)
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,7 +69,8 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
         "repeated": F.expr("line_id IS NOT NULL AND row_count > 1"),
         "taken": F.col("taken"),
     }
-    usage = line_id_usage(distinct_rows(shop["order_intake"]), shop["order_item"])
+    intake = shop["order_intake"]
+    usage = line_id_usage(distinct_rows(intake), KeyFilter(intake, "line_id")(shop["order_item"], "id"))
     return usage.select("line_id", F.explode(all_labels(faults)).alias("fault"), "row_count", "distinct_rows")
 
 

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from functools import cache
 
 from pyspark import SparkConf, SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -56,6 +56,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def splits_skewed_joins(spark: SparkSession) -> bool:
     """Whether adaptive execution is on and learns enough about block sizes to split a hot key's partition."""
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")

@@ -17,8 +17,8 @@ from orderflow.operators.integrity import (
     parents_of_batch,
 )
 from orderflow.operators.numbering import next_id
-from orderflow.quality.intake import line_id_usage
-from orderflow.schema import EMPLOYEE, ITEM, PLACED_ORDER, UNIT
+from orderflow.quality import check_primary_keys
+from orderflow.schema import EMPLOYEE, ITEM, ORDER_INTAKE, PLACED_ORDER, UNIT
 from orderflow.sources.database import Database
 from orderflow.sources.footers import by_footers
 from orderflow.sources.shop import open_shop
@@ -33,7 +33,7 @@ def batch(spark):
     return spark.range(-SPACING, STORED + SPACING, SPACING, 1).toDF("key")
 
 
-def test_a_filter_keeps_every_key_and_few_strangers(spark):
+def test_a_filter_keeps_every_key_and_few_strangers(spark, like_a_cluster):
     keys = spark.range(50_000).select(F.xxhash64("id").alias("key"))
     table = spark.range(550_000).select("id", F.xxhash64("id").alias("key"))
     passed = KeyFilter(keys.union(keys).union(spark.sql("SELECT NULL")), "key")(table, "key")
@@ -41,13 +41,18 @@ def test_a_filter_keeps_every_key_and_few_strangers(spark):
     assert passed.where("id >= 50000").count() < 1_000
 
 
-def test_a_filter_keeps_just_the_rows_of_a_tiny_batch_and_none_of_an_empty_one(spark):
+def test_a_filter_keeps_just_the_rows_of_a_tiny_batch_and_none_of_an_empty_one(spark, like_a_cluster):
     assert tuples(KeyFilter(spark.range(3, 9, 5), "id")(spark.range(20), "id")) == [(3,), (8,)]
     assert KeyFilter(spark.range(0), "id")(spark.range(20), "id").isEmpty()
 
 
+def test_a_table_that_can_be_broadcast_is_left_alone(spark):
+    small = spark.range(20)
+    assert KeyFilter(spark.range(3), "id")(small, "id") is small
+
+
 @pytest.mark.parametrize("keys, blocks", [(300, 2), (3000, None)])
-def test_the_broadcast_is_bounded_and_still_loses_no_key(spark, monkeypatch, keys, blocks):
+def test_the_broadcast_is_bounded_and_still_loses_no_key(spark, monkeypatch, like_a_cluster, keys, blocks):
     monkeypatch.setattr(bloom, "MAX_BLOCKS", 2)
     restrict = KeyFilter(spark.range(0, 2 * keys, 2), "id")
     assert (restrict.blocks and restrict.blocks.count()) == blocks
@@ -56,9 +61,10 @@ def test_the_broadcast_is_bounded_and_still_loses_no_key(spark, monkeypatch, key
 
 
 def test_taken_ids_are_exact_and_the_shuffle_follows_the_batch(spark, batch, like_a_cluster):
-    usage = line_id_usage(batch.selectExpr("key AS line_id", "1 AS copies"), spark.range(0, STORED, 2))
-    assert tuples(usage.where("taken").select("line_id")) == [(key,) for key in range(0, STORED, 2 * SPACING)]
-    assert shuffled_rows(usage) < 5_000
+    shop = {"order_intake": ORDER_INTAKE.conform(batch.toDF("line_id")), "order_item": spark.range(0, STORED, 2)}
+    faults = check_primary_keys(spark, shop)
+    assert shuffled_rows(faults) < 5_000
+    assert tuples(faults) == [(key, "taken", 1, 1) for key in range(0, STORED, 2 * SPACING)]
 
 
 def test_missing_parents_are_exact_and_the_shuffle_follows_the_batch(spark, batch, like_a_cluster):
