@@ -1,5 +1,6 @@
 """Describing the columns of tables."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -7,25 +8,42 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.joins import union_all
 
+DECLARED = "array<struct<table_name: string, column_name: string, position: int, data_type: string>>"
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table_name and column_name: position from 1, data_type, and exact row_count, null_count and distinct_count.
 
-    Each table is read once, and its values are made distinct in every task before they are shuffled.
+    Values are compared as text, so all columns of all tables share one aggregation. Each table is read
+    once, and equal values are merged in every task before they are shuffled.
     """
-    return union_all(_profile(name, rows) for name, rows in tables.items())
+    values = union_all(_values(name, rows) for name, rows in tables.items())
+    counts = (
+        values.groupBy("table_name", (F.col("pos") + 1).alias("position"), "col")
+        .count()
+        .groupBy("table_name", "position")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("col"), F.col("count"))).alias("null_count"),
+            F.count("col").alias("distinct_count"),
+        )
+    )
+    declared = _declared_columns(tables)
+    described = declared.join(counts, ["table_name", "position"], "left").fillna(0)
+    return described.select(*declared.columns, "row_count", "null_count", "distinct_count")
+
 
+def _values(name: str, rows: DataFrame) -> DataFrame:
+    texts = F.array([rows[column].cast("string") for column in rows.columns])
+    return rows.select(F.lit(name).alias("table_name"), F.posexplode(texts))
 
-def _profile(name: str, rows: DataFrame) -> DataFrame:
+
+def _declared_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A row for every column, also of the tables that have no values."""
     columns = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(rows[field.name])).alias("null_count"),
-            F.count_distinct(rows[field.name]).alias("distinct_count"),
-        )
-        for position, field in enumerate(rows.schema, start=1)
+        {"table_name": name, "column_name": column, "position": position, "data_type": kind}
+        for name, rows in tables.items()
+        for position, (column, kind) in enumerate(rows.dtypes, start=1)
     ]
-    return rows.agg(F.array(columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+    spark = next(iter(tables.values())).sparkSession
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(columns)), DECLARED)))
