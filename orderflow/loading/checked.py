@@ -1,48 +1,56 @@
 """Taking an export into a database in which every declared constraint holds."""
 
+from collections.abc import Mapping
+from concurrent.futures import Future
 from functools import partial
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.integrity import with_violations
+from orderflow.operators.integrity import faulty_values, with_violations
 from orderflow.operators.joins import skew_join, union_all
-from orderflow.parallel import run_together
-from orderflow.schema import TABLES, Table
+from orderflow.parallel import in_background
+from orderflow.schema import Table
 from orderflow.sources.database import Database
-from orderflow.sources.shop import Shop, Source, business_tables, open_shop, with_stored_names, with_tables
+from orderflow.sources.shop import Shop, Source, business_tables, open_shop, with_stored_names
 
 
 def import_checked_shop(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Copy the business tables to `target` without the rows that break a constraint or depend on one that does.
 
-    Tables are taken parents first, so the lines, events and deliveries of a refused order are
-    refused too. Such rows are kept whole in `refused_<table>`. Returns one row per refused row
-    and constraint that it breaks: table_name, row_id and violation.
+    The lines, events and deliveries of a refused order are refused too. Such rows are kept whole in
+    `refused_<table>`. Returns one row per refused row and constraint that it breaks: table_name,
+    row_id and violation.
+
+    All tables are checked at the same time. A table waits only for the few refused rows of its own
+    parents, never for their accepted rows to be written.
     """
     shop, database = open_shop(spark, source), Database(spark, target)
-    parents = {table.name: [field.parent for field in table.foreign_keys] for table in business_tables(shop)}
-    pending = TopologicalSorter(parents)
-    pending.prepare()
-    while ready := pending.get_ready():
-        run_together(spark, *[partial(_import_table, shop, database, TABLES[name]) for name in ready])
-        pending.done(*ready)
+    tables, refusals = business_tables(shop), {}
+    faulty = faulty_values(shop, tables)
+    with in_background(spark, 2 * len(tables)) as start:
+        for table in tables:
+            rows, parents = shop[table.name], {field.parent: refusals[field.parent] for field in table.foreign_keys}
+            refusals[table.name] = start(partial(_store_refused, database, table, rows, faulty, parents))
+            start(partial(_store_accepted, database, table, rows, refusals[table.name]))
     database.publish()
 
     findings = union_all(
-        database[f"refused_{name}"].selectExpr(f"'{name}' AS table_name", "id AS row_id", "violations")
-        for name in parents
+        refused.result().selectExpr(f"'{name}' AS table_name", "id AS row_id", "violations")
+        for name, refused in refusals.items()
     )
     return with_stored_names(findings, shop).select("table_name", "row_id", F.explode("violations").alias("violation"))
 
 
-def _import_table(shop: Shop, database: Database, table: Table) -> None:
-    """Check the shop's table against the parents accepted so far, and store its two halves.
+def _store_refused(
+    database: Database, table: Table, rows: DataFrame, faulty: DataFrame, parents: Mapping[str, Future]
+) -> DataFrame:
+    """Store the rows that have a fault of their own or refer to a refused row of one of the `parents`."""
+    judged = with_violations(rows, table, faulty, {name: refused.result() for name, refused in parents.items()})
+    return database.replace(f"refused_{table.name}", judged.where(F.array_size("violations") > 0))
 
-    The rows are judged once. A sound row has an id that no refused row shares, which finds it again.
-    """
-    judged = with_violations(with_tables(database, **{table.name: shop[table.name]}), table)
-    refused = database.replace(f"refused_{table.name}", judged.where(F.array_size("violations") > 0))
-    with_id = table.conform(shop[table.name]).dropna(subset="id")
-    database.replace(table.name, skew_join(with_id, refused.select("id").distinct(), "id", "left_anti"))
+
+def _store_accepted(database: Database, table: Table, rows: DataFrame, refused: Future) -> None:
+    """Store the other rows without judging them again: a sound row has an id that no refused row shares."""
+    with_id = table.conform(rows).dropna(subset="id")
+    database.replace(table.name, skew_join(with_id, refused.result().select("id").distinct(), "id", "left_anti"))

@@ -115,15 +115,23 @@ def unfit_values(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return rows.select("*", F.inline(F.array(findings))).where(F.isnotnull("fault"))
 
 
-def with_violations(rows: Mapping[str, DataFrame], table: Table) -> DataFrame:
-    """A table's rows with an array of `violations`: '<rule>: <column>' for key, reference, required or length."""
-    missing = [missing_parents(rows, table, field) for field in table.foreign_keys]
-    faulty = materialize(union_all([faulty_keys(rows, [table]), *missing]), "faulty-ids")
-    marked, broken = rows[table.name], {}
+def faulty_values(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
+    """The `faulty_keys` and all `missing_parents` of `tables`, stored."""
+    missing = [missing_parents(rows, table, field) for table in tables for field in table.foreign_keys]
+    return materialize(union_all([faulty_keys(rows, tables), *missing]), "faulty-ids")
+
+
+def with_violations(rows: DataFrame, table: Table, faulty: DataFrame, refused: Mapping[str, DataFrame]) -> DataFrame:
+    """A table's rows with an array of `violations`: '<rule>: <column>' for key, reference, required or length.
+
+    `faulty` holds the table's `faulty_values`, and `refused` the rows of each parent that count as missing too.
+    """
+    marked, broken = rows, {}
     for field in (table["id"], *table.foreign_keys):
-        flag = f"_faulty_{field.name}"
-        values = _values_in(faulty, table, field).selectExpr(f"value AS {field.name}", f"true AS {flag}")
-        marked = skew_join(marked, values, field.name, "left")
+        flag, values = f"_faulty_{field.name}", _values_in(faulty, table, field)
+        if field.parent:
+            values = values.union(refused[field.parent].select("id").distinct())
+        marked = skew_join(marked, values.selectExpr(f"value AS {field.name}", f"true AS {flag}"), field.name, "left")
         broken[f"{'reference' if field.parent else 'key'}: {field.name}"] = F.col(flag)
     broken |= {f"required: {name}": condition for name, condition in _is_missing(table).items()}
     broken |= {f"length: {name}": condition for name, condition in _is_too_long(table).items()}

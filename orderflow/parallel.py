@@ -1,15 +1,36 @@
 """Submitting independent Spark jobs together, so that one's stragglers do not idle the cluster."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Action = Callable[[], object]
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+
+def run_together(spark: SparkSession, *actions: Action) -> list:
     """Run the actions at the same time, in the caller's job group and scratch scope. Returns their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as threads:
-        futures = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    with in_background(spark, len(actions)) as start:
+        futures = [start(action) for action in actions]
+    return [future.result() for future in futures]
+
+
+@contextmanager
+def in_background(spark: SparkSession, at_once: int) -> Iterator[Callable[[Action], Future]]:
+    """A function that starts an action as `run_together` would. An action may wait for any that was started before it.
+
+    The block ends when all actions have, and raises the error of the first one that failed.
+    """
+    futures: list[Future] = []
+    with ThreadPoolExecutor(max_workers=max(at_once, 1)) as threads:
+
+        def start(action: Action) -> Future:
+            futures.append(threads.submit(copy_context().run, inheritable_thread_target(spark)(action)))
+            return futures[-1]
+
+        yield start
+    for future in futures:
+        future.result()

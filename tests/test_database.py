@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.parallel import run_together
+from orderflow.parallel import in_background, run_together
 from orderflow.schema import CITY
 from orderflow.sources import database as database_module
 from orderflow.sources import files
@@ -114,3 +114,11 @@ def test_only_a_local_session_may_lack_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_background_actions_may_wait_for_earlier_ones_and_their_errors_surface(spark):
+    with pytest.raises(ZeroDivisionError), in_background(spark, 1) as start:
+        first = start(lambda: spark.range(3).count())
+        second = start(lambda: first.result() + 1)
+        start(lambda: second.result() / 0)
+    assert second.result() == 4
