@@ -12,6 +12,8 @@ from orderflow.sources.scratch import materialize
 
 ROWS_PER_SALT = 2_000_000
 ROWS_PER_TILE = 1_000_000
+# A task may make this many rows of each that it reads before its keys are worth tiling.
+MAX_FAN_OUT = 16
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -60,14 +62,12 @@ def tiled_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
     a key whose product exceeds `ROWS_PER_TILE` has each side cut into strips, and every combination
     of strips is a tile that any task may take. Rows find their strip by a hash of all their columns,
     so each side should have an id.
+
+    Put the largest side last: it is counted only for keys that the others multiply over `MAX_FAN_OUT` times.
     """
     strips = [f"_strip_{number}" for number in range(len(sides))]
-    marks = union_all(side.select(key, F.lit(1).alias(strip)) for side, strip in zip(sides, strips))
-    sizes = marks.groupBy(key).agg(*[F.count(strip).cast("double").alias(strip) for strip in strips])
-    strip_counts = {strip: F.ceil(F.col(strip) / ROWS_PER_TILE ** (1 / len(sides))) for strip in strips}
-    crowded = sizes.where(math.prod(map(F.col, strips)) > ROWS_PER_TILE).withColumns(strip_counts)
-    crowded = materialize(crowded, "crowded-keys")
-    if crowded.isEmpty():
+    crowded = _crowded_keys(sides, key, strips)
+    if crowded is None:
         return reduce(partial(skew_join, key=key), sides)
 
     def in_tiles(side: DataFrame, own: str) -> DataFrame:
@@ -113,6 +113,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def _crowded_keys(sides: Sequence[DataFrame], key: str, strips: Sequence[str]) -> DataFrame | None:
+    """The keys that need tiles, with the number of `strips` to cut each side into. None if there is no such key."""
+    *leading, last = strips
+    marks = union_all(side.select(key, F.lit(1).alias(strip)) for side, strip in zip(sides, leading))
+    sizes = marks.groupBy(key).agg(*[F.count(strip).cast("double").alias(strip) for strip in leading])
+    multiplying = materialize(sizes.where(math.prod(map(F.col, leading)) > MAX_FAN_OUT), "multiplying-keys")
+    if multiplying.isEmpty():
+        return None
+    matches = skew_join(sides[-1].select(key), multiplying, key)
+    sizes = matches.groupBy(key, *leading).agg(F.count("*").cast("double").alias(last))
+    strip_counts = {strip: F.ceil(F.col(strip) / ROWS_PER_TILE ** (1 / len(sides))) for strip in strips}
+    crowded = sizes.where(math.prod(map(F.col, strips)) > ROWS_PER_TILE).withColumns(strip_counts)
+    crowded = materialize(crowded, "crowded-keys")
+    return None if crowded.isEmpty() else crowded
+
+
 def _hot_keys(rows: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
     """Each _hot_key with its number of _salts. One per shuffle partition is enough: no other can fill a partition."""
     partitions = shuffle_partitions(rows.sparkSession)

@@ -62,6 +62,18 @@ def test_no_task_makes_the_whole_product_of_a_key(spark, monkeypatch, sizes):
     assert max(task.rows for task in tasks) < rows / 5
 
 
+def test_the_last_side_is_not_counted_unless_the_others_multiply_it(spark):
+    modest = spark.range(400).selectExpr("id % 100 AS key")
+    unreadable = spark.range(10).selectExpr("IF(id < 0, id, raise_error('The last side was read')) AS key")
+    assert tiled_join([modest, modest, unreadable], "key").columns == ["key"]
+
+
+def test_keys_that_multiply_but_are_not_crowded_are_joined_plainly(spark):
+    left = spark.range(200).selectExpr("nullif(id % 4, 3) AS key", "id")
+    right = spark.range(9).selectExpr("nullif(id % 3, 2) AS key", "id AS match")
+    assert bag(tiled_join([left, right], "key")) == bag(left.join(right, "key"))
+
+
 def test_joins_that_keep_unmatched_right_rows_cannot_be_salted(spark):
     with pytest.raises(ValueError, match="not full"):
         salted_join(spark.range(1), spark.range(1), "id", "full")
