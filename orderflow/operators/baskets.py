@@ -69,20 +69,27 @@ def weighted_degrees(baskets: Baskets) -> DataFrame:
 class PairCountMatrix:
     """The matrix of how many baskets two items share, for multiplying by many vectors. It is never built.
 
-    The members of ordinary baskets are stored in buckets by item, with popular items salted. A vector
-    is joined to them where they lie, so a product shuffles them just once, by basket.
+    With `small_vectors`, which says that a row for each item is little enough to broadcast, the members of
+    ordinary baskets are stored in buckets by basket, and a product does not shuffle them at all.
+    Otherwise they are stored in buckets by item, with popular items salted. A vector is then joined to
+    them where they lie, so a product shuffles them just once, by basket.
     """
 
-    def __init__(self, baskets: Baskets):
-        members = baskets.ordinary_members()
-        rows_per_bucket = members.count() // shuffle_partitions(members.sparkSession) + 1
-        salted, self._copied_to_salts = salt(members, "item", rows_per_bucket)
-        self.members = materialize_bucketed(salted, "basket-members", "item", "_salt")
-        self._bulk = baskets.bulk
+    def __init__(self, baskets: Baskets, small_vectors: bool = False):
+        members, self._bulk, self._copied_to_salts = baskets.ordinary_members(), baskets.bulk, None
+        if small_vectors:
+            self.members = materialize_bucketed(members, "basket-members", "basket")
+        else:
+            rows_per_bucket = members.count() // shuffle_partitions(members.sparkSession) + 1
+            salted, self._copied_to_salts = salt(members, "item", rows_per_bucket)
+            self.members = materialize_bucketed(salted, "basket-members", "item", "_salt")
 
     def times(self, values: DataFrame) -> DataFrame:
         """Per item: the `total` value of the other items in each of its baskets. `values` has a value for each item."""
-        rows = self.members.join(self._copied_to_salts(values), ["item", "_salt"]).drop("_salt")
+        if self._copied_to_salts is None:
+            rows = self.members.join(F.broadcast(values), "item")
+        else:
+            rows = self.members.join(self._copied_to_salts(values), ["item", "_salt"]).drop("_salt")
         rows = rows.withColumn("in_basket", F.sum("value").over(Window.partitionBy("basket")))
         if self._bulk is not None:
             bulk = skew_join(self._bulk.drop("size"), values, "item")

@@ -7,11 +7,13 @@ entry, so a residual below e everywhere bounds every score's relative error by e
 """
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderflow.operators.baskets import Baskets, PairCountMatrix, weighted_degrees
+from orderflow.session import is_broadcast_size
 from orderflow.sources.scratch import materialize, release
 
 MAX_STEPS = 500
@@ -30,25 +32,36 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-4)
 
 
 def _solve(items: DataFrame, baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
-    """Add y to the items. It starts as the constant that makes the residuals sum to 0, which they then keep doing."""
-    mean_degree = items.agg(F.avg("degree")).first()[0] or 1.0
+    """Add y to the items. It starts as the constant that makes the residuals sum to 0, which they then keep doing.
+
+    Each step yields a weighted mean of the squared residuals for free. The largest residual is at least
+    its root, so it is looked for only once that root is within the tolerance.
+    """
+    mean_degree, weight = items.agg(F.avg("degree"), F.sum(1 / F.col("degree"))).first()
+    if mean_degree is None:
+        return items.withColumn("y", F.lit(0.0))
     residual = 1 - F.col("degree") / mean_degree
     start = {"y": F.lit(1 / (1 - damping) / mean_degree), "residual": residual, "direction": residual / F.col("degree")}
-    state, matrix, stored = items.withColumns(start), PairCountMatrix(baskets), []
-    for step in range(MAX_STEPS):
-        error = state.agg(F.max(F.abs("residual"))).first()[0] or 0.0
-        log.info("PageRank is within %.1e after %d steps", error, step)
-        if error <= tolerance:
+    matrix = PairCountMatrix(baskets, small_vectors=is_broadcast_size(items))
+    state, stored, norm = items.withColumns(start), [], 0.0
+    for step in range(1, MAX_STEPS + 1):
+        if math.sqrt(norm / weight) <= tolerance and state.agg(F.max(F.abs("residual"))).first()[0] <= tolerance:
             release(matrix.members)
             return state
-        state, table = _conjugate_gradient_step(state, matrix, damping)
+        state, table, norm = _conjugate_gradient_step(state, matrix, damping)
+        log.info("PageRank has a typical residual of %.1e after %d steps", math.sqrt(norm / weight), step)
         release(*stored)
         stored = [table]
     raise RuntimeError(f"PageRank is not within {tolerance} after {MAX_STEPS} steps")
 
 
-def _conjugate_gradient_step(state: DataFrame, matrix: PairCountMatrix, damping: float) -> tuple[DataFrame, DataFrame]:
-    """The next state, preconditioned by the degrees, and the table it reads. Inner products are observed in writing."""
+def _conjugate_gradient_step(
+    state: DataFrame, matrix: PairCountMatrix, damping: float
+) -> tuple[DataFrame, DataFrame, float]:
+    """The next state, preconditioned by the degrees, the table it reads, and its sum of residual^2 / degree.
+
+    Inner products are observed in writing.
+    """
     products = Observation()
     stepped = materialize(
         state.join(matrix.times(state.selectExpr("item", "direction AS value")), "item")
@@ -69,4 +82,4 @@ def _conjugate_gradient_step(state: DataFrame, matrix: PairCountMatrix, damping:
         "residual": residual,
         "direction": residual / F.col("degree") + turn * F.col("direction"),
     }
-    return stepped.withColumns(moves).select(state.columns), stepped
+    return stepped.withColumns(moves).select(state.columns), stepped, max(turn, 0.0) * products.get["norm"]

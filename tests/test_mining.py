@@ -19,7 +19,9 @@ from orderflow.operators.baskets import Baskets, PairCountMatrix, group_support,
 from orderflow.operators.components import connected_components, deal_edges
 from orderflow.operators.cooccurrence import neighbour_counts, pair_counts
 from orderflow.operators.joins import union_all
-from tests.support import bag, dicts, read_rows, write_export
+from orderflow.operators.pagerank import page_rank
+from orderflow.session import session_settings
+from tests.support import LARGE_SCALE_PLANS, bag, dicts, read_rows, write_export
 
 
 def lines_of(baskets):
@@ -86,7 +88,8 @@ def test_counts_and_sums_ignore_repeats_and_the_kind_of_basket(spark, mixed_bask
     assert bag(stored.members()) == bag(members)
     expected = {item: sum(sum(own) - item for own in baskets if item in own) for basket in baskets for item in basket}
     values = spark.range(100).selectExpr("id AS item", "id AS value")
-    assert bag(PairCountMatrix(stored).times(values)) == Counter(expected.items())
+    for small_vectors in (False, True):
+        assert bag(PairCountMatrix(stored, small_vectors).times(values)) == Counter(expected.items())
     degrees = {item: sum(len(own) - 1 for own in baskets if item in own) for item in expected}
     assert bag(weighted_degrees(stored)) == Counter(degrees.items())
     visits = Counter(group for basket in baskets for group in {part for item in basket for part in divmod(item, 7)})
@@ -205,6 +208,19 @@ def test_a_matrix_product_shuffles_the_members_once(spark, mixed_baskets, like_a
     assert bag(product) == bag(weighted_degrees(stored))
 
 
+def test_a_product_with_a_small_vector_leaves_the_members_where_they_lie(spark, mixed_baskets, like_a_cluster, capsys):
+    matrix = PairCountMatrix(Baskets(mixed_baskets[1]), small_vectors=True)
+    matrix.times(spark.range(100).selectExpr("id AS item", "1D AS value")).explain()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", capsys.readouterr().out) == ["item"]
+
+
+def test_page_rank_is_the_same_for_a_catalog_too_large_to_broadcast(spark, mixed_baskets):
+    stored = Baskets(mixed_baskets[1])
+    expected = dict(page_rank(stored).collect())
+    with session_settings(spark, LARGE_SCALE_PLANS):
+        assert dict(page_rank(stored).collect()) == pytest.approx(expected)
+
+
 def test_page_rank_keeps_only_its_last_step(spark, small_shop):
     def tables(purpose):
         return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob(f"*/{purpose}-*")))
