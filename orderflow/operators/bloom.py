@@ -37,12 +37,18 @@ class KeyFilter:
         """
         if is_broadcast_size(table):
             return table
-        in_range = table.where(F.col(column).between(F.lit(self._extent.least), F.lit(self._extent.greatest)))
+        in_range = table.where(self._in_range(column))
         if self.blocks is None:
             return in_range
-        key = F.col(column).cast("bigint")
-        has_bits = reduce(and_, (F.col(name).bitwiseAND(bit) != 0 for name, bit in _bits(key).items()))
-        return in_range.join(F.broadcast(self.blocks), (self._block(key) == F.col("_block")) & has_bits, "left_semi")
+        return in_range.join(F.broadcast(self.blocks), self._in_block(column), "left_semi")
+
+    def ruled_out(self, table: DataFrame, column: str) -> DataFrame:
+        """Exactly the rows of `table` that calling the filter leaves out. They can go around a join to the batch."""
+        if is_broadcast_size(table):
+            return table.limit(0)
+        if self.blocks is None:
+            return table.where(~F.coalesce(self._in_range(column), F.lit(False)))
+        return table.join(F.broadcast(self.blocks), self._in_range(column) & self._in_block(column), "left_anti")
 
     @cached_property
     def blocks(self) -> DataFrame | None:
@@ -57,6 +63,14 @@ class KeyFilter:
         figures = self._keys.agg(F.min("key"), F.max("key"), F.approx_count_distinct("key"))
         return figures.toDF("least", "greatest", "keys").first()
 
+    def _in_range(self, column: str) -> Column:
+        return F.col(column).between(F.lit(self._extent.least), F.lit(self._extent.greatest))
+
+    def _in_block(self, column: str) -> Column:
+        key = F.col(column).cast("bigint")
+        has_bits = reduce(and_, (F.col(name).bitwiseAND(bit) != 0 for name, bit in _bits(key).items()))
+        return (self._block(key) == F.col("_block")) & has_bits
+
     def _block(self, key: Column) -> Column:
         return F.pmod(F.xxhash64(key, F.lit(0)), F.lit(min(math.ceil(self._extent.keys / KEYS_PER_BLOCK), MAX_BLOCKS)))
 

@@ -22,7 +22,7 @@ from orderflow.schema import EMPLOYEE, ITEM, ORDER_INTAKE, PLACED_ORDER, UNIT
 from orderflow.sources.database import Database
 from orderflow.sources.footers import by_footers
 from orderflow.sources.shop import open_shop
-from tests.support import executed_steps, shuffled_rows, table_path, tuples, write_export
+from tests.support import bag, executed_steps, shuffled_rows, table_path, tuples, write_export
 
 STORED, SPACING = 2_000_000, 4_001
 
@@ -46,8 +46,17 @@ def test_a_filter_keeps_just_the_rows_of_a_tiny_batch_and_none_of_an_empty_one(s
     assert KeyFilter(spark.range(0), "id")(spark.range(20), "id").isEmpty()
 
 
+@pytest.mark.parametrize("keys", [0, 300, 3000])
+def test_the_rows_that_pass_and_those_ruled_out_make_up_the_table(spark, monkeypatch, like_a_cluster, keys):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 2)
+    restrict = KeyFilter(spark.range(0, 2 * keys, 2), "id")
+    table = spark.range(-9, 9000).selectExpr("nullif(id, 5) AS id")
+    assert bag(restrict(table, "id")) + bag(restrict.ruled_out(table, "id")) == bag(table)
+
+
 def test_a_table_that_can_be_broadcast_is_left_alone(spark):
     small = spark.range(20)
+    assert KeyFilter(spark.range(3), "id").ruled_out(small, "id").isEmpty()
     assert KeyFilter(spark.range(3), "id")(small, "id") is small
 
 
