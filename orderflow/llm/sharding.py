@@ -24,6 +24,8 @@ Key = tuple[int, int]
 KEY_BITS = 62
 LOWEST_KEY, BEYOND_ALL_KEYS = (0, 0), (2**KEY_BITS, 0)
 PROBES_PER_PASS, MIN_PROBES_PER_CELL = 4_000, 8
+# Equal texts that make up no more than this share of a shard are worth more together than the balance they cost.
+LIGHT_GROUP_SHARE = 0.02
 
 
 class Splitter(NamedTuple):
@@ -34,12 +36,14 @@ class Splitter(NamedTuple):
 def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.001) -> DataFrame:
     """Add each row's `size` (UTF-8 bytes of `text`, plus 1), its `shard` from 0, and its gapless `slot` there.
 
-    A shard's bytes differ from the mean by at most the share `tolerance`, or by the largest document
-    if that is more. Equal texts stay in one shard unless this bound demands a cut among them.
+    A shard's bytes differ from the mean by at most the share `tolerance`, or by the largest document or
+    light group if that is more. A group of equal texts is light up to 2% of a shard, or half of what one
+    task numbers if that is less. It stays in one shard; a heavier one is cut where this bound demands it.
 
     A null text has size 1, and a null doc_id is an id like any other. Rows equal in both doc_id and
     text cannot be told apart; they get consecutive slots of one shard, even beyond the bound. Other
-    columns are passed on, unless named like the three new ones. With few rows, shards may be empty.
+    columns are passed on, unless named like the three new ones. With few rows, shards may be empty,
+    and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError(f"Cannot make {shards} shards")
@@ -76,6 +80,7 @@ def find_splitters(keys: DataFrame, shards: int, ranges_per_shard: int, toleranc
         bytes_below = list(accumulate((cell.bytes for cell in cells), initial=0))
         rows_below = list(accumulate((cell.rows for cell in cells), initial=0))
         total, largest = bytes_below[-1], max(cell.largest for cell in cells)
+        light = min(LIGHT_GROUP_SHARE * total / shards, total / count / 2)
 
         splitters, brackets, too_coarse = [], set(), set()
         for index in range(1, count):
@@ -86,7 +91,8 @@ def find_splitters(keys: DataFrame, shards: int, ranges_per_shard: int, toleranc
             brackets.update(edges[inside : inside + 2])
             # Ranges within a shard only share out work, so they may be off by half their size.
             allowed = (total / count / 2 if index % ranges_per_shard else total / shards * tolerance) / 2
-            if miss > allowed and _may_divide(cells[inside], among_copies=miss > largest / 2):
+            among_copies = miss > largest / 2 and cells[inside].bytes > light
+            if miss > allowed and _may_divide(cells[inside], among_copies):
                 too_coarse.add(inside)
         if not too_coarse:
             return splitters

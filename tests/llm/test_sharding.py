@@ -47,6 +47,13 @@ def test_only_a_heavy_group_of_copies_is_cut(spark, monkeypatch, shards):
         assert bag(result) == bag(shard_documents(numbered(spark, texts, partitions=7), shards))
 
 
+def test_light_groups_stay_whole_even_if_no_document_is_larger(spark):
+    rows = dicts(shard_documents(numbered(spark, [f"{n:019}" for n in range(1001)] * 3), 16))
+    assert len({(row["text"], row["shard"]) for row in rows}) == 1001
+    sizes = checked_sizes(rows)
+    assert all(abs(sizes[shard] - sizes.total() / 16) <= 3 * 20 + 1 for shard in range(16))
+
+
 def test_splitters_lie_within_tolerance_of_those_of_a_full_sort(spark, monkeypatch):
     monkeypatch.setattr(sharding, "PROBES_PER_PASS", 64)
     chance = np.random.default_rng(1)
