@@ -28,6 +28,7 @@ from orderflow.llm.suffix_index import (
     string_hashes,
 )
 from orderflow.llm.tasks import Batches, Columns, add_columns, in_parallel, store, unpacked, whole_row
+from orderflow.operators.bloom import KeyFilter
 from orderflow.operators.joins import skew_join
 from orderflow.sources.scratch import keeping_only_result
 
@@ -93,9 +94,13 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     n_bytes is the size of the text, `spans` its maximal removed byte ranges, `kept` the remaining
     bytes, and kept_text the same without the remnants of characters that were cut in two.
+
+    Most texts have no spans. A Bloom filter lets those, and all rows without a doc_id, go around the join.
     """
-    keyed = docs.select(whole_row().alias("row"), "doc_id", _version().alias("version"))
-    joined = keyed.join(spans, ["doc_id", "version"], "left")
+    keyed = docs.select(whole_row().alias("row"), F.col("doc_id").cast("bigint"), _version().alias("version"))
+    may_have_spans = KeyFilter(spans, "doc_id")
+    joined = may_have_spans(keyed, "doc_id").join(spans, ["doc_id", "version"], "left")
+    joined = joined.unionByName(may_have_spans.ruled_out(keyed, "doc_id"), allowMissingColumns=True)
     marked = joined.select("row", F.struct("row.text", "starts", "ends").alias("marked"))
     cut = add_columns(marked, "marked", _cut, CUT)
     return unpacked(cut, {name: F.col(name) for name in cut.columns[2:]})

@@ -14,7 +14,7 @@ from orderflow.llm.suffix_index import SuffixIndex, deal_texts
 from orderflow.llm.tasks import store
 from orderflow.session import session_settings
 from tests.llm.support import ODD_TEXTS, by_id, documents, numbered, prose, with_extras
-from tests.support import bag, dicts, query
+from tests.support import bag, dicts, query, shuffled_rows
 
 
 def brute_force(texts, length=100):
@@ -99,6 +99,15 @@ def test_odd_rows(spark):
     assert [row["kept"] for row in dicts(cut.where("doc_id = 7"))] == [b"\xc4\xa9"]
 
 
+def test_texts_without_spans_or_without_an_id_are_not_shuffled(spark, like_a_cluster):
+    docs = spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'some text' AS text")
+    repeated = docs.where("doc_id % 300 = 1")
+    spans = repeated.selectExpr("doc_id", "hash(text) AS version", "array(0) AS starts", "array(5) AS ends")
+    cut = cut_spans(docs, spans)
+    assert bag(cut.select("kept_text")) == {("some text",): 29_900, ("text",): 100}
+    assert shuffled_rows(cut) < 1_000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(numbered(spark, [])).isEmpty()
 
