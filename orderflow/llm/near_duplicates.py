@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.shingles import SHINGLE_WORDS, Banding, set_digest, shingle_sets
 from orderflow.llm.tasks import Columns, in_parallel, map_chunks, store, unpacked, whole_row
+from orderflow.operators.bloom import KeyFilter
 from orderflow.operators.components import connected_components
 from orderflow.operators.joins import skew_join, spread
 from orderflow.sources.scratch import keeping_only_result
@@ -139,7 +140,10 @@ def _followers(candidates: DataFrame) -> DataFrame:
 
 
 def _sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """The `shingles` of these few nodes. Making them again is cheaper than storing those of the whole corpus."""
+    """The `shingles` of these few nodes. Making them again is cheaper than storing those of the whole corpus.
+
+    A Bloom filter keeps nearly all other texts out of the join.
+    """
 
     def shingle(chunk: pa.RecordBatch) -> Columns:
         sets = list(shingle_sets(chunk["text"], shingle_words))
@@ -147,7 +151,8 @@ def _sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
         right = [row for row, digest in enumerate(chunk["digest"].to_pylist()) if digest == set_digest(sets[row])]
         return {"node": chunk["node"].to_numpy()[right], "shingles": [sets[row].tobytes() for row in right]}
 
-    wanted = in_parallel(texts).join(nodes.select("doc_id", "node", "digest"), "doc_id")
+    nodes = store(nodes.select("doc_id", "node", "digest"), "compared-nodes")
+    wanted = KeyFilter(nodes, "doc_id")(in_parallel(texts), "doc_id").join(nodes, "doc_id")
     return map_chunks(wanted, shingle, "node bigint, shingles binary").dropDuplicates(["node"])
 
 
