@@ -1,10 +1,11 @@
 """The main text of web pages, by a conditional random field over their leaf blocks.
 
 A block's features are its ancestors' tags and names, the shape of its text, how much of the page's
-prose its container holds, and whether it lies in the element that the title heads. The field learns
-that blocks in one container tend to share their label, so a short line within an article stays and a
-long one in a sidebar goes. A name that only hints at a role is weighed by where its element lies and
-what it holds, since the training pages have such names on articles and their sections too.
+prose its container holds, and where it lies: in the element that the title heads, in the page's own
+article or another, or in a row of like cards, as comments do. The field learns that blocks in one
+container tend to share their label, so a short line within an article stays and a long one in a
+sidebar goes. A name that only hints at a role is weighed by where its element lies and what it holds,
+since the training pages have such names on articles and their sections too.
 """
 
 from collections import Counter
@@ -18,22 +19,25 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import texts_of
 from orderflow.llm.crf import Chains, Crf, Position, fit_crf
-from orderflow.llm.html_blocks import CAPTION_TAGS, CUES, LABEL_ATTRIBUTE, TOPICAL_WORDS, Block, Element, leaf_blocks
+from orderflow.llm.element_names import CUES, LABEL_ATTRIBUTE, TOPICAL_WORDS
+from orderflow.llm.html_blocks import CAPTION_TAGS, Block, Element, leaf_blocks
 from orderflow.llm.page_layouts import labelled_page
+from orderflow.llm.page_outline import SENTENCE_ENDS, WRAPPED_SHARE, article_places, card_openings, wrapper_words
 from orderflow.llm.samples import sample_rows
 from orderflow.llm.tasks import Columns, add_columns, in_parallel, map_chunks
 
-JOINTS = SAME_CONTAINER, OTHER_CONTAINER = range(2)
+JOINTS = SAME_CONTAINER, OTHER_CONTAINER, OTHER_PART = range(3)
 CONTAINER_TAGS = frozenset({"", *"article aside body center div footer form header main nav section td".split()})
 # How far up a block's container is sought.
 CONTAINER_LEVELS = 4
 BOILERPLATE_MARKS = frozenset(
-    [*"aside button dialog footer form nav cue:hidden".split(), *(f"cue:{cue}" for cue in CUES if cue != "content")]
+    "aside button dialog footer form label nav cue:hidden".split() + [f"cue:{cue}" for cue in CUES if cue != "content"]
 )
-WRAPPED_SHARE, LINKED_SHARE = 0.7, 0.2
+DECLARING_MARKS = frozenset({"article", "main", "cue:content"})
+WRAPPING_MARKS = frozenset({"form", "cue:side"})
+LINKED_SHARE = 0.2
 # A title heads the nearest element around it that holds this share of the page's prose.
 HEADED_SHARE = 0.15
-SENTENCE_ENDS = ".!?。"
 # Longer pages are cut into chains of this length for training, and the sample is bounded in chains.
 TRAINING_BLOCKS = 200
 EXAMPLES = "chain array<struct<features: array<string>, joint: int, label: boolean>>"
@@ -100,7 +104,7 @@ def main_texts(pages: list[str], model: Crf) -> list[str]:
 
 
 def describe_blocks(blocks: list[Block]) -> list[Position]:
-    """Each block's features, and whether it shares its container with the block before."""
+    """Each block's features, and whether it shares its container, or at least its part, with the block before."""
     containers = [_container(block.element) for block in blocks]
     prose, linked, wrappers = Counter(), Counter(), _wrapper_marks(blocks)
     amounts = [_prose_length(block, wrappers) for block in blocks]
@@ -111,15 +115,19 @@ def describe_blocks(blocks: list[Block]) -> list[Position]:
     contenders = (containers[number] for number in headed if amounts[number])
     total, heaviest = prose.total() or 1, max(contenders, key=prose.get, default=None)
     # What the page declares its main part to be, if the container with the most prose bears it out.
-    declared = heaviest.marks & {"article", "main", "cue:content"} if heaviest else frozenset()
+    declared = heaviest.marks & DECLARING_MARKS if heaviest else frozenset()
 
     hinted = {block.element.hinted for block in blocks} - {None}
-    sums = _running_lengths(blocks) if hinted else None
-    hints = {element: _hint_features(element, blocks, sums, headed, heaviest) for element in hinted}
+    sums, idle_words = (_running_lengths(blocks), wrapper_words(blocks, amounts)) if hinted else (None, ())
+    telling = (element for element in hinted if element.hint.word not in idle_words)
+    hints = {element: _hint_features(element, blocks, sums, headed, heaviest) for element in telling}
+    articles, cards = article_places(blocks, amounts), card_openings(blocks)
+    title = next((number for number in headed if blocks[number].element.tag == "h1" and amounts[number]), 0)
 
-    positions = []
+    positions, previous_part = [], None
     for number, (block, (previous, container)) in enumerate(zip(blocks, pairwise([None, *containers]))):
         element, text = block.element, block.text
+        is_early_link = number < title and block.linked_share > LINKED_SHARE
         shape = (
             min(len(text).bit_length(), 10),
             round(3 * block.linked_share),
@@ -130,15 +138,20 @@ def describe_blocks(blocks: list[Block]) -> list[Position]:
             _kinship(container, heaviest),
             not declared <= element.marks,
             "all" if len(headed) == len(blocks) else number in headed,
+            is_early_link,
+            "title" if element.tag == "h1" and articles[number] == "outside" else articles[number],
+            (cards[number], articles[number] == "nested"),
         )
-        joint = SAME_CONTAINER if container is previous else OTHER_CONTAINER
         cue = "none" if f"cue:{element.cue}" in wrappers else element.cue
         marks = element.marks - wrappers
         hint = hints.get(element.hinted, ())
+        part = BOILERPLATE_MARKS.isdisjoint(marks), hint, is_early_link, number in headed, cards[number] == "signed"
+        joint = OTHER_PART if part != previous_part else SAME_CONTAINER if container is previous else OTHER_CONTAINER
+        previous_part = part
         if not BOILERPLATE_MARKS.isdisjoint(marks):
             # What is plainly marked gains nothing from the names around it.
             cue, hint = "marked" if cue in ("none", "content") else cue, ()
-        positions.append((_features(element.tag, marks, cue, shape) + hint, joint))
+        positions.append((_features(element.kind, marks, cue, shape) + hint, joint))
     return positions
 
 
@@ -155,7 +168,7 @@ def _hint_features(
     (word, attribute, is_whole_name), first = element.hint, blocks[element.start]
     length, linked, titles = sums[element.end] - sums[element.start]
     around = element.parent
-    if (titles or element.tag in ("article", "main")) and length >= HEADED_SHARE * sums[-1, 0]:
+    if (titles or element.kind in ("article", "main")) and length >= HEADED_SHARE * sums[-1, 0]:
         place = "around"
     elif "article" in around.marks or (len(headed) < len(blocks) and element.start in headed) or around is heaviest:
         place = "within"
@@ -175,12 +188,15 @@ def _hint_features(
 
 @lru_cache(maxsize=2**14)
 def _features(tag: str, marks: frozenset[str], cue: str, shape: tuple) -> tuple[str, ...]:
-    names = ("length", "links", "sentence", "copyright", "prose", "link_list", "kinship", "undeclared", "headed")
+    names = "length links sentence copyright prose link_list kinship undeclared headed early_link article card".split()
+    in_site_header = "header" in marks and marks.isdisjoint(DECLARING_MARKS)
+    if in_site_header and tag == "h1":
+        tag, marks = "site_name", marks - {tag}
     return (
         f"tag={tag}",
         f"nearest={cue}",
         f"boilerplate={not BOILERPLATE_MARKS.isdisjoint(marks)}",
-        f"site_header={'header' in marks and marks.isdisjoint({'article', 'main'})}",
+        f"site_header={in_site_header}",
         f"plain_article={BOILERPLATE_MARKS.isdisjoint(marks) and 'article' in marks}",
         *(f"in={mark}" for mark in sorted(marks)),
         *(f"{name}={value}" for name, value in zip(names, shape)),
@@ -211,19 +227,26 @@ def _headed_blocks(blocks: list[Block], amounts: list[float]) -> range:
 
 
 def _wrapper_marks(blocks: list[Block]) -> set[str]:
-    """The marks of boilerplate that cover the title and most text, as a form around a whole page does. They mislead."""
+    """The marks of boilerplate that cover the title and most text, as a form around a whole page does. They mislead.
+
+    Where no sentence is left unmarked, something named as content within a form or widget stands in for the title.
+    """
     titles = [block.element.marks for block in blocks if block.element.tag == "h1"]
+    suspects = BOILERPLATE_MARKS.intersection(*titles or [()])
+    sentences = [block.element for block in blocks if block.text[-1] in SENTENCE_ENDS]
+    if not any(BOILERPLATE_MARKS.isdisjoint(element.marks) for element in sentences):
+        suspects = suspects.union(*(WRAPPING_MARKS & own.marks for own in sentences if own.cue == "content"))
     least = WRAPPED_SHARE * sum(len(block.text) for block in blocks)
     return {
         mark
-        for mark in BOILERPLATE_MARKS.intersection(*titles or [()])
+        for mark in suspects
         if sum(len(block.text) for block in blocks if mark in block.element.marks) >= least
     }
 
 
 def _container(element: Element) -> Element:
     """The element that holds a block among its like. A `div` or cell without a name counts as a mere paragraph."""
-    if element.tag in ("div", "td") and not element.hint and element.marks - {element.tag} <= element.parent.marks:
+    if element.kind in ("div", "td") and not element.hint and element.marks - {element.kind} <= element.parent.marks:
         element = element.parent
     for _ in range(CONTAINER_LEVELS):
         if element.tag in CONTAINER_TAGS or element.cue != element.parent.cue:

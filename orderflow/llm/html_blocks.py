@@ -5,10 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
-from typing import NamedTuple
 
-# The attribute by which a labelled page marks an element as `main` or as anything else. It is never a feature.
-LABEL_ATTRIBUTE, MAIN = "data-label", "main"
+from orderflow.llm.element_names import CAPTION, HEADING_TAGS, Hint, read_tag
 
 # Element names by their role in HTML.
 BLOCK_TAGS = frozenset(
@@ -17,7 +15,11 @@ BLOCK_TAGS = frozenset(
     "table tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN_TAGS = "iframe noscript script select style svg template textarea title".split()
+UNSEEN_TAGS = (
+    "audio canvas datalist iframe noembed noframes noscript object script select style svg template textarea title "
+    "video".split()
+)
+NESTING_UNSEEN_TAGS = ("object", "svg", "template")
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -27,71 +29,29 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in class, id and role attributes, by what they announce.
-CUES = {
-    "content": "article articlebody body content entry main post prose story text",
-    "advert": "ad ads adsbygoogle adsense advert advertisement advertising adverts banner promo sponsor sponsored",
-    "comment": "comment commentlist comments discussion disqus replies reply respond responses",
-    "footer": "colophon contentinfo copyright foot footer ftr legal",
-    "header": "brand hdr logo masthead topbar",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination toc",
-    "meta": "byline meta share sharing social tags",
-    "notice": "alert consent cookie cookies gdpr modal newsletter notice popup signup subscribe",
-    "side": "aside complementary popular rail recommended related side sidebar teaser trending widget widgets",
-}
-CUE_OF_WORD = {word: cue for cue, words in CUES.items() for word in words.split()}
-# A class such as `has-sidebar` describes the page, and one such as `category-social` the topic, not the element.
-STATE_WORDS = {"has", "no", "with", "without"}
-TOPIC_PREFIXES = {"cat", "category", "tag", "topic"}
-# Words that say where or what shape an element is. With these and cue words alone, a name states a role.
-LAYOUT_WORDS = frozenset(
-    "area bar block bottom box button buttons col column container form global inner item items left link links list "
-    "page posts primary right secondary section site slot thread top unit wrap wrapper".split()
-)
-# Cue words that headings use too. Sites make ids from their headings, so alone as an id these state no role.
-TOPICAL_WORDS = frozenset(
-    "advertising alert brand consent cookie cookies copyright discussion foot legal logo meta notice popular rail "
-    "recommended related responses share sharing side social sponsor tags trending".split()
-)
-# The cues that set even an inline element apart from the text around it.
-INLINE_CUES = ("advert", "hidden")
-# Headings that give their cue to the element that they open.
-CAPTION = re.compile(
-    r"(?P<comment>(?:\d+ |reader |user )?(?:comments?|responses|replies)(?: \(\d+\))?|leave a (?:comment|reply))"
-    r"|(?P<side>related (?:articles|posts|stories)|most (?:read|popular)|you m(?:ay|ight) also like)"
-    r"|(?P<advert>advertisement|sponsored(?: content| links)?)",
-    re.IGNORECASE,
-)
-CAPTION_TAGS = frozenset("h2 h3 h4 h5 h6".split())
+# The cues that set even an inline element apart from the text around it, and those that do so between paragraphs.
+INLINE_CUES, LOOSE_CUES = ("advert", "hidden"), ("menu", "meta", "notice", "side")
+SECTION_TAGS = frozenset({"", *"article body div main section".split()})
+CAPTION_TAGS = HEADING_TAGS - {"h1"}
 
 MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]++|=)*+)>?|[!?/][^>]*+>?)""",
     re.DOTALL,
 )
 UNSEEN_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in UNSEEN_TAGS}
-UNSEEN_STARTS_AND_ENDS = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in UNSEEN_TAGS}
-ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-class Hint(NamedTuple):
-    """A cue `word` in a name that may as well mean something else, as in `id="related-work"`."""
-
-    word: str
-    attribute: str
-    is_whole_name: bool
+UNSEEN_STARTS_AND_ENDS = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in UNSEEN_TAGS}
 
 
 @dataclass(eq=False, slots=True)
 class Element:
     """A block-level element, which holds the page's blocks from number `start` up to `end`.
 
-    `marks` are the tags and cues of it and its ancestors, and `cue` is the nearest cue. `hinted` is the
-    nearest of them that has a `hint`.
+    `kind` is the tag that it acts as. `marks` are the kinds and cues of it and its ancestors, and `cue` is
+    the nearest cue. `hinted` is the nearest of them that has a `hint`, and `article` the nearest article.
     """
 
     tag: str
+    kind: str
     parent: "Element | None"
     marks: frozenset[str]
     cue: str
@@ -100,6 +60,7 @@ class Element:
     end: int = 0
     hint: Hint | None = None
     hinted: "Element | None" = None
+    article: "Element | None" = None
 
 
 @dataclass(slots=True)
@@ -124,7 +85,7 @@ def leaf_blocks(html: str) -> list[Block]:
         elif tag in UNSEEN_ENDS:
             # A tag that seems to close itself does so only if no end tag is left over for it.
             if not attributes.endswith("/") or UNSEEN_STARTS_AND_ENDS[tag].search(html, position)[1]:
-                position = UNSEEN_ENDS[tag].search(html, position).end()
+                position = _end_of_unseen(html, position, tag)
         elif tag:
             reader.open(tag, attributes)
     reader.add_text(html[position:])
@@ -136,15 +97,17 @@ class _Reader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self.element = Element("", None, frozenset(), "none", False)
+        self.element = Element("", "", None, frozenset(), "none", False)
         self.open_tags: Counter[str] = Counter()
         self.parts: list[str] = []
-        self.in_link, self.linked = False, 0
+        self.in_link, self.linked, self.has_text = False, 0, False
 
     def add_text(self, text: str) -> None:
         if text:
             self.parts.append(unescape(text))
-            self.linked += self.in_link * len(self.parts[-1].strip())
+            length = len(self.parts[-1].strip())
+            self.linked += self.in_link * length
+            self.has_text |= length > 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -157,7 +120,7 @@ class _Reader:
                 self._leave()
             if tag not in VOID_TAGS:
                 self._enter(tag, attributes)
-        elif self.open_tags[tag] or _stands_apart(tag, attributes):
+        elif self.open_tags[tag] or self._stands_apart(tag, attributes):
             self.end_block()
             self._enter(tag, attributes)
 
@@ -174,7 +137,7 @@ class _Reader:
         if text := " ".join("".join(self.parts).split()):
             self._heed_caption(text)
             self.blocks.append(Block(text, min(self.linked / len(text), 1), self.element))
-        self.parts, self.linked = [], 0
+        self.parts, self.linked, self.has_text = [], 0, False
 
     def finish(self) -> list[Block]:
         self.end_block()
@@ -187,15 +150,27 @@ class _Reader:
         opens_parent = own.tag in CAPTION_TAGS and parent.tag in ("div", "section") and parent.start == len(self.blocks)
         if opens_parent and (caption := CAPTION.fullmatch(text.removesuffix(":"))):
             for element in (own, parent):
-                element.cue, element.marks = caption.lastgroup, _extended(element.marks, element.tag, caption.lastgroup)
+                element.cue = caption.lastgroup
+                element.marks = _extended(element.marks, element.kind, element.cue)
+
+    def _stands_apart(self, tag: str, attributes: str) -> bool:
+        """Whether an inline element is no part of the text around it, as a form's label or a `cookie-banner` is not."""
+        if tag in VOID_TAGS or attributes.endswith("/"):
+            return False
+        cue = read_tag(tag, attributes).cue
+        if cue in LOOSE_CUES and self.element.tag in SECTION_TAGS and not (self.has_text or self.open_tags["pre"]):
+            return True
+        return cue is not None if "-" in tag else tag == "label" or cue in INLINE_CUES
 
     def _enter(self, tag: str, attributes: str) -> None:
-        parent, (cue, hint, label) = self.element, _read_tag(tag, attributes)
-        cue, hint = (None, None) if tag in ("html", "body") else (cue, hint)
-        marks = _extended(parent.marks, tag, cue)
+        parent, (kind, cue, hint, label) = self.element, read_tag(tag, attributes)
+        # The footer of a quotation names its source.
+        kind = "p" if kind == "footer" and parent.tag in ("blockquote", "figure") else kind
+        marks = _extended(parent.marks, kind, cue)
         label = parent.label if label is None else label
-        self.element = Element(tag, parent, marks, cue or parent.cue, label, start=len(self.blocks), hint=hint)
+        self.element = Element(tag, kind, parent, marks, cue or parent.cue, label, start=len(self.blocks), hint=hint)
         self.element.hinted = self.element if hint else parent.hinted
+        self.element.article = self.element if kind == "article" else parent.article
         self.open_tags[tag] += 1
 
     def _leave(self) -> None:
@@ -209,32 +184,13 @@ def _extended(marks: frozenset[str], tag: str, cue: str | None) -> frozenset[str
     return marks | {tag, f"cue:{cue}"} if cue else marks | {tag}
 
 
-def _stands_apart(tag: str, attributes: str) -> bool:
-    """Whether an inline element is hidden or an advert, or a custom element such as `cookie-banner` has any cue."""
-    if tag in VOID_TAGS or attributes.endswith("/"):
-        return False
-    cue, *_ = _read_tag(tag, attributes)
-    return cue is not None if "-" in tag else cue in INLINE_CUES
-
-
-@lru_cache(maxsize=4096)
-def _read_tag(tag: str, attributes: str) -> tuple[str | None, Hint | None, bool | None]:
-    """An element's cue, in which any other beats `content`; a hint, if it has no such other cue; and its label."""
-    values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    label = values[LABEL_ATTRIBUTE] == MAIN if LABEL_ATTRIBUTE in values else None
-    if "hidden" in values or HIDING_STYLE.search(values.get("style", "")):
-        return "hidden", None, label
-    names = [(attribute, name) for attribute in ("class", "role", "id") for name in values.get(attribute, "").split()]
-    content, hints = None, []
-    for attribute, name in names + [("tag", tag)] * ("-" in tag):
-        words = [word.lower() for word in NAME_WORD.findall(name)]
-        if not STATE_WORDS.isdisjoint(words) or not TOPIC_PREFIXES.isdisjoint(words[:1]):
-            continue
-        cued = [word for word in words if CUE_OF_WORD.get(word, "content") != "content"]
-        is_role = attribute == "tag" or all(word in CUE_OF_WORD or word in LAYOUT_WORDS for word in words)
-        is_anchor = attribute == "id" and (tag in {"h1", *CAPTION_TAGS} or "-".join(words) in TOPICAL_WORDS)
-        if cued and is_role and not is_anchor:
-            return CUE_OF_WORD[cued[0]], None, label
-        hints += [Hint(word, attribute, is_role) for word in cued]
-        content = "content" if not cued and not CUE_OF_WORD.keys().isdisjoint(words) else content
-    return content, next(iter(hints), None), label
+def _end_of_unseen(html: str, position: int, tag: str) -> int:
+    """Where the element ends whose content begins at `position`; at the latest, with the page."""
+    if tag not in NESTING_UNSEEN_TAGS:
+        return UNSEEN_ENDS[tag].search(html, position).end()
+    depth = 1
+    for found in UNSEEN_STARTS_AND_ENDS[tag].finditer(html, position):
+        depth += -1 if found[1] else not found[0].endswith("/>")
+        if not depth:
+            break
+    return found.end()

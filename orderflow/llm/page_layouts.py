@@ -7,7 +7,7 @@ are not always to be trusted: articles and sections are named after their topics
 
 import random
 
-from orderflow.llm.html_blocks import CAPTION, CUES, LABEL_ATTRIBUTE, MAIN, TOPICAL_WORDS
+from orderflow.llm.element_names import CAPTION, CUES, LABEL_ATTRIBUTE, MAIN, TOPICAL_WORDS
 
 STYLES = SEMANTIC, NAMED, BARE = range(3)
 STYLE_WEIGHTS = (2, 2, 1)
@@ -26,10 +26,14 @@ class _Composer(random.Random):
         super().__init__(seed)
         (self.style,) = self.choices(STYLES, STYLE_WEIGHTS)
         self.paragraph_tag = self.choice(["p", "p", "p", "div"])
+        self.article_tag = self.choice(["article", "article", "main"])
+        self.uses_names = self.style != BARE
 
     def page(self) -> str:
         above = self.some(self.notice, self.header, self.menu, self.advert)
         below = self.some(self.teasers, self.comments, self.form, self.advert)
+        if self.style == SEMANTIC and self.article_tag == "article" and self.chance(0.4):
+            below = self.nameless(lambda: self.some(self.teasers, self.comments, self.side_note))
         columns = [self.wrapped(self.article() + below), self.some(self.sidebar)]
         self.shuffle(columns)
         if self.style != SEMANTIC and self.chance(0.2):
@@ -39,7 +43,7 @@ class _Composer(random.Random):
         return f"<html><body>{f'<div>{body}</div>' if self.chance(0.4) else body}</body></html>"
 
     def article(self) -> str:
-        makers = [self.paragraph] * 14 + [self.subheading, self.listing, self.quotation, self.table]
+        makers = [self.paragraph] * 14 + [self.subheading, self.listing, self.quotation, self.table, self.entries]
         parts = [self.paragraph(), *(self.choice(makers)() for _ in range(int(self.expovariate(1 / 8))))]
         named = [self.advert, self.teasers, self.hidden, self.notice, self.sidebar, self.menu, self.side_note]
         for insert in [self.sharing, self.form, *named * (self.style != BARE)]:
@@ -48,17 +52,20 @@ class _Composer(random.Random):
         if self.chance(0.2):
             parts.insert(self.randint(1, len(parts)), self.chapter())
         body = self.wrapped(self.sections(parts) if self.chance(0.25) else "".join(parts))
-        title = f"<h1>{self.words(2, 12)}</h1>" if self.chance(0.85) else self.subheading()
+        body += self.some(self.signed_thread, share=0.08)
+        title = f"<h1>{self.heading_text(2, 12)}</h1>" if self.chance(0.85) else self.subheading()
+        title = self.some(lambda: f'<p {LABEL_ATTRIBUTE}="{OTHER}">{self.link(1, 3)}</p>', share=0.08) + title
         if self.style == BARE:
             return f'<div {LABEL_ATTRIBUTE}="{MAIN}">{title}{body}</div>'
         title += self.some(lambda: self.region("meta", self.words(2, 6)), share=0.2)
         body += self.some(self.comments, self.footer, share=0.15)
+        title = f"<header>{title}</header>" if self.chance(0.25) else title
         if self.style == NAMED:
             name = f'class="post lorem-{self.topic()}"' if self.chance(0.15) else self.name("content")
             return f'<div {name} {LABEL_ATTRIBUTE}="{MAIN}">{title}{body}</div>'
-        title = f"<header>{title}</header>" if self.chance(0.25) else title
-        tag = self.choice(["article", "article", "main"])
-        name = self.some(lambda: f'class="lorem-{self.topic()}"', share=0.15)
+        tag, name = self.article_tag, self.some(lambda: f'class="lorem-{self.topic()}"', share=0.15)
+        if title.startswith("<h1>") and self.chance(0.1):
+            return f'<div {LABEL_ATTRIBUTE}="{MAIN}"><div>{title}</div><{tag} {name}>{body}</{tag}></div>'
         return f'<{tag} {name} {LABEL_ATTRIBUTE}="{MAIN}">{title}{body}</{tag}>'
 
     def sections(self, parts: list[str]) -> str:
@@ -86,12 +93,22 @@ class _Composer(random.Random):
 
     def paragraph(self) -> str:
         text = self.sentence(1, 8) if self.chance(0.2) else self.sentence(9, 140)
-        link = f" {self.link(1, 3)} {self.sentence(3, 20)}" if self.chance(0.2) else ""
+        link = f" {self.link(1, self.choice([3, 3, 30]))} {self.sentence(3, 20)}" if self.chance(0.2) else ""
         return f"<{self.paragraph_tag}>{text}{link}</{self.paragraph_tag}>"
 
     def subheading(self) -> str:
         level = self.randint(2, 4)
-        return f"<h{level}>{self.words(1, 8)}</h{level}>"
+        return f"<h{level}>{self.heading_text(1, 8)}</h{level}>"
+
+    def heading_text(self, fewest: int, most: int) -> str:
+        return self.link(fewest, most) if self.chance(0.1) else self.words(fewest, most)
+
+    def entries(self) -> str:
+        """Like parts that belong to the article: the steps of a guide, the turns of an interview or some updates."""
+        tag = self.choice(["div", "div", "li", "section", "article"])
+        frame = "<h3>{}</h3>" if tag == "article" else self.choice(["<h3>{}</h3>", "<div>{}</div>", "<p>{}</p>"])
+        opening = frame.format(self.choice([self.words, self.words, self.link])(1, 4))
+        return self.wrapped(self.several(lambda: f"<{tag}>{opening}{self.paragraph()}</{tag}>"))
 
     def listing(self) -> str:
         outer, inner = self.choice([("ul", "li"), ("ol", "li"), ("dl", "dd")])
@@ -116,7 +133,10 @@ class _Composer(random.Random):
         return self.region("advert", self.blurb())
 
     def notice(self) -> str:
-        return self.region("notice", self.blurb() + self.some(lambda: f"<button>{self.words(1, 2)}</button>"))
+        inner = self.blurb() + self.some(lambda: f"<button>{self.words(1, 2)}</button>")
+        if self.style == SEMANTIC and self.chance(0.25):
+            return f'<dialog {LABEL_ATTRIBUTE}="{OTHER}">{inner}</dialog>'
+        return self.region("notice", inner)
 
     def sharing(self) -> str:
         return self.region("meta", self.links(1, 2))
@@ -142,8 +162,19 @@ class _Composer(random.Random):
         thread = self.several(remark, most=12) if self.chance(0.3) else self.several(comment, most=6)
         return self.region("comment", self.some(self.subheading) + thread)
 
+    def signed_thread(self) -> str:
+        """Comments without a name, which only their signatures or their `article` tags give away."""
+        tag = self.choice(["div", "li", "article"])
+        is_nested = self.style == SEMANTIC and tag == self.article_tag
+        signature = self.choice([self.link, self.words])(1, 3) + ("" if is_nested and self.chance(0.7) else " 12:30")
+        opening = self.choice(["<div>{}</div>", "<p>{}</p>"]).format(signature)
+        cards = (f"<{tag}>{opening}<p>{self.sentence(3, 120)}</p></{tag}>" for _ in range(self.randint(2, 6)))
+        return self.nameless(lambda: self.region("comment", "".join(cards)))
+
     def form(self) -> str:
         fields = f"<label>{self.words(1, 4)}</label><input><button>{self.words(1, 2)}</button>"
+        if self.chance(0.3):
+            return f'<div {LABEL_ATTRIBUTE}="{OTHER}">{fields}</div>'
         return f'<form {LABEL_ATTRIBUTE}="{OTHER}">{self.some(self.subheading, self.blurb)}{fields}</form>'
 
     def footer(self) -> str:
@@ -155,13 +186,20 @@ class _Composer(random.Random):
 
     def region(self, cue: str, inner: str) -> str:
         """A part of the page that is not the article."""
-        tag, name = self.choice(["div", "div", "section"]), "" if self.style == BARE else self.name(cue)
-        if self.style == SEMANTIC and cue in SEMANTIC_TAGS and self.chance(0.8):
+        tag, name = self.choice(["div", "div", "section"]), self.name(cue) if self.uses_names else ""
+        if self.style == SEMANTIC and self.uses_names and cue in SEMANTIC_TAGS and self.chance(0.8):
             tag, name = SEMANTIC_TAGS[cue], name if self.chance(0.2) else ""
-        elif "<" not in inner and self.style != BARE and self.chance(0.2):
+        elif "<" not in inner and self.uses_names and self.chance(0.2):
             tag = "p"
         return f'<{tag} {name} {LABEL_ATTRIBUTE}="{OTHER}">{inner}</{tag}>'
 
+    def nameless(self, make) -> str:
+        """A part whose regions have neither a telling tag nor a name, whatever the style of the page."""
+        before, self.uses_names = self.uses_names, False
+        part = make()
+        self.uses_names = before
+        return part
+
     def wrapped(self, inner: str) -> str:
         """Perhaps in a container whose name promises content, as those around whole columns do too."""
         wrappers = ["{}", "{}", "<div>{}</div>", f"<div {self.name('content')}>{{}}</div>", "<section>{}</section>"]

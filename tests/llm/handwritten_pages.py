@@ -75,4 +75,66 @@ PAGES = {
         <section id="market-share"><h3>Keep market share</h3><p>{LONG}</p></section><section id="discussion">
         <h3>Keep what it means</h3><p>{LONG}</p></section></article><section id="responses"><p>{CHATTER}</p>
         <p>{CHATTER}</p></section>""",
+    "linked title": f"""<nav>{MENU}</nav><article><h1><a href="/post/1">Keep title</a></h1><p>{LONG}</p>
+        <h2><a href="#second">Keep second part</a></h2><p>{LONG}</p></article><footer>{BLURB}</footer>""",
+    "linked prose": f"""<nav>{MENU}</nav><article><h1>Keep title</h1><p>{LONG}</p><p><a href="/a">{SHORT}</a></p>
+        <p>{LONG}</p><p>Keep <a href="/b">{prose(20, 2)}</a>.</p></article><footer>{BLURB}</footer>""",
+    "named header": f"""<div id="header"><h1>Drop gazette</h1><p>{BLURB}</p></div><div id="main">
+        <h2>Keep title</h2><p>{LONG}</p><p>{SHORT}</p></div><div id="footer">{BLURB}</div>""",
+    "roles": f"""<div role="banner">{BLURB}</div><div role="search">Drop search this site</div><div role="main">
+        <h1>Keep title</h1><p>{LONG}</p><div role="dialog"><p>{CHATTER}</p></div><p>{LONG}</p></div>""",
+    "microdata": f"""<div>{MENU}</div><div><h1>Keep title</h1><div itemprop="articleBody"><p>{LONG}</p></div>
+        <div itemprop="comment"><p>{CHATTER}</p></div><div itemprop="comment"><p>{CHATTER}</p></div></div>""",
+    "labelled regions": f"""<main><h1>Keep title</h1><p>{LONG}</p><div aria-label="Advertisement"><p>{CHATTER}</p>
+        </div><p>{LONG}</p><section aria-label="Comments"><p>{CHATTER}</p><p>{CHATTER}</p></section></main>""",
+    "components": f"""<div class="css-1"><h1>Keep title</h1><p>{LONG}</p><div data-component="ad-slot"><p>{BLURB}</p>
+        </div><p>{LONG}</p><div data-testid="newsletter-signup"><p>{CHATTER}</p></div></div>""",
+    "screen readers": f"""<a class="skip-link" href="#a">Drop skip</a><article><h1>Keep title</h1><p>{LONG}
+        <span class="sr-only">Drop opens in a new tab</span></p><p class="d-none">{BLURB}</p><p>{LONG}</p></article>""",
+    "media": f"""<article><h1>Keep title</h1><p>{LONG}</p><video controls><source src="a.mp4">Drop no video</video>
+        <svg><svg><text>Drop</text></svg><text>Drop axis</text></svg><canvas>Drop chart</canvas><p>{LONG}</p>
+        <template><template><p>Drop</p></template><p>{BLURB}</p></template></article>""",
+    "nested remarks": f"""<nav>{MENU}</nav><article><h1>Keep title</h1><p>{LONG}</p><p>{LONG}</p><section>
+        {f"<article><p>Drop reader, <time>3 May</time></p><p>{CHATTER}</p></article>" * 3}</section></article>""",
+    "nameless thread": f"""<div>{MENU}</div><main><h1>Keep title</h1><p>{LONG}</p><p>{LONG}</p><div>
+        {f'<div class="k7"><div><b>Drop reader</b> 12:04</div><p>{CHATTER}</p></div>' * 4}</div></main>""",
+    "german": f"""<div id="navi">{MENU}</div><div id="inhalt"><h1>Keep title</h1><p>{LONG}</p><div class="werbung">
+        <p>{BLURB}</p></div><p>{LONG}</p><div><h3>3 Kommentare</h3><p>{CHATTER}</p><p>{CHATTER}</p></div></div>""",
+    "spanish": f"""<nav>{MENU}</nav><article><h1>Keep title</h1><p>{LONG}</p><div class="publicidad">{BLURB}</div>
+        <p>{LONG}</p><div id="comentarios"><p>{CHATTER}</p><p>{CHATTER}</p></div></article>""",
+    "credits": f"""<nav>{MENU}</nav><div class="post"><h1>Keep title</h1><p>{LONG}</p><figure><img src="a.png">
+        <figcaption>Keep harbour &copy; Someone</figcaption></figure><p>{LONG} The sign &copy; is older.</p></div>""",
+    "quoted": f"""<article><h1>Keep title</h1><p>{LONG}</p><blockquote><p>{SHORT}</p><footer>Keep a poet</footer>
+        </blockquote><p>{LONG}</p></article><footer>{BLURB}</footer>""",
+    "questions": f"""<header>{MENU}</header><main><h1>Keep title</h1>
+        {f"<details><summary>Keep why?</summary><p>{LONG}</p></details>" * 3}</main><footer>{BLURB}</footer>""",
+    "data table": f"""<nav>{MENU}</nav><article><h1>Keep title</h1><p>{SHORT}</p><div class="table-wrap"><table>
+        <caption>Keep prices</caption><thead><tr><th>Keep year<th>Keep price</thead>
+        <tbody>{"<tr><td>Keep 2020<td>Keep 3" * 6}</tbody></table></div></article><footer>{BLURB}</footer>""",
+    "wrapped paragraphs": f"""<div>{MENU}</div><div><div><h1>Keep title</h1></div>
+        {f'<div class="e1"><div><p>{LONG}</p></div></div><div class="e1"><div><p>{SHORT}</p></div></div>' * 3}</div>
+        <div>Drop &copy; 2020</div>""",
+    "line breaks": f"""<div id="nav">{MENU}</div><div id="story"><h1>Keep title</h1>{LONG}<br><br>{LONG}
+        <div class="ad">{BLURB}</div>{SHORT}<br>{LONG}</div><div id="foot">{BLURB}</div>""",
+    "flat thread": f"""<nav>{MENU}</nav><main><article><h1>Keep title</h1><p>{LONG}</p></article>
+        <h2>Drop what readers say</h2><p>{CHATTER}</p><p>{CHATTER}</p><p>{CHATTER}</p></main>""",
+    "short note": f"""<header><p>{BLURB}</p></header><article><h1>Keep title</h1><p>{SHORT}</p></article>
+        <div><h3>Drop about us</h3><p>{CHATTER}</p><p>{CHATTER}</p><p>{CHATTER}</p></div>""",
+    "verse": f"""<nav>{MENU}</nav><div class="entry"><h1>Keep title</h1>{"<p>Keep a line of verse</p>" * 8}</div>
+        <div class="sidebar"><p>{CHATTER}</p></div>""",
+    "title apart": f"""<nav>{MENU}</nav><div class="hero"><h1>Keep title</h1></div><div class="row"><div class="col-8">
+        <article><p>{LONG}</p><p>{LONG}</p></article></div><div class="col-4">{MENU}</div></div>""",
+    "loose controls": f"""<article><h1>Keep title</h1><p>{LONG}</p><div><label for="m">Drop your address</label>
+        <input id="m"><button>Drop join</button></div><p>{LONG}</p></article>""",
+    "teaser articles": f"""<main><article><h1>Keep title</h1><p>{LONG}</p><p>{LONG}</p></article><div>
+        {f'<article><h2><a href="/n">Drop next</a></h2><p>{CHATTER}</p></article>' * 3}</div></main>""",
+    "steps": f"""<nav>{MENU}</nav><article><h1>Keep title</h1><p>{SHORT}</p>
+        {f'<div class="step"><h3>Keep step 2</h3><p>{LONG}</p></div>' * 4}</article>""",
+    "page builder": f"""<nav>{MENU}</nav><main><div class="builder-widget"><h1>Keep title</h1></div>
+        {f'<div class="builder-widget"><div class="builder-widget-container"><p>{LONG}</p></div></div>' * 3}</main>""",
+    "inline sharing": f"""<article><h1>Keep title</h1><span class="share-buttons"><a href="/s">Drop share</a></span>
+        <p>{LONG}</p><p>{LONG}</p><span class="cookie-notice">{BLURB}</span></article>""",
+    "hosted diary": f"""<div class="header-outer"><h1 class="title"><a href="/">Drop diary</a></h1></div>
+        <div class="main-outer"><div class="widget Blog"><div class="post hentry"><h3 class="post-title">Keep title</h3>
+        <div class="post-body">{LONG}<br>{LONG}</div></div></div></div><div class="column-right">{MENU}</div>""",
 }

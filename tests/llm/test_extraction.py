@@ -13,6 +13,7 @@ from orderflow.llm.html_blocks import leaf_blocks
 from orderflow.llm.page_layouts import labelled_page
 from orderflow.llm.queries import page_texts, read_table
 from tests.llm.handwritten_pages import PAGES
+from tests.llm.held_out_pages import HELD_OUT_PAGES
 from tests.llm.support import by_id, documents, prose, with_extras
 from tests.support import bag, read_rows
 
@@ -64,6 +65,9 @@ def model(spark, medium_shop):
         ("""<div title="a > b" lang=it's>a</div></div></p>b<a href='>'>c""", ["a", "bc"]),
         ("<p>a<i>b</i><i class=ad>c</i>d</i>e<img class=ad>f<my-tag>g</my-tag>", ["ab", "c", "defg"]),
         ('a<script src="a.js"/>code</script>b<script src="b.js"/>c<script>code</script>', ["abc"]),
+        ("a<svg><svg/><svg>b</svg>c</svg><video>d</video>e<template><template>f</template>", ["ae"]),
+        ('<div><b class="tags">a</b>b <b class="tags">c</b></div><pre><b class="meta">d</b>e', ["a", "b c", "de"]),
+        ('<p>a<b class="sr-only">b</b>c<b class="hidden md:inline">d</b>', ["a", "b", "cd"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("a<script>never closed <p>b", ["a"]),
         ("<div>" * 50_000 + "deep" + "<a " * 50_000, ["deep"]),
@@ -126,10 +130,26 @@ def test_held_out_layouts_are_mostly_extracted_to_the_letter(model):
     assert sum(map(str.__eq__, main_texts(held_out, model), truths)) >= 0.9 * len(held_out)
 
 
-def test_handwritten_pages_mostly_come_out_exactly(model):
-    found = main_texts(list(PAGES.values()), model)
-    whole = [text for text, page in zip(found, PAGES.values()) if text.count("Keep") == page.count("Keep")]
-    assert len(whole) >= 19 and sum("Drop" not in text for text in whole) >= 16
+def faulty(pages, model):
+    """The names of the pages that lose article text, and of those that keep anything else."""
+    found = dict(zip(pages, main_texts(list(pages.values()), model)))
+    cut = {name for name, page in pages.items() if found[name].count("Keep") < page.count("Keep")}
+    return cut, {name for name in pages if "Drop" in found[name]}
+
+
+def test_handwritten_pages_come_out_exactly_but_for_a_box_named_like_a_notice(model):
+    cut, cluttered = faulty(PAGES, model)
+    assert cut <= {"tutorial"} and not cluttered
+
+
+def test_held_out_pages_lose_no_text_and_are_mostly_exact(model):
+    cut, cluttered = faulty(HELD_OUT_PAGES, model)
+    assert not cut and len(cluttered) <= 3
+
+
+def test_a_deep_thread_takes_linear_time(model):
+    thread = f"<div><p>Reader 12:30</p><p>{OTHER}</p></div><div><p>Reader 12:31</p><p>{OTHER}</p>" * 5_000
+    assert main_texts([f'<article>{STORY}</article><div id="comments">{thread}'], model) == [STORY_TEXT]
 
 
 def test_the_field_learns_what_the_labels_say(spark):
