@@ -28,7 +28,7 @@ from orderflow.schema import (
     ORDER_STATUS,
     PLACED_ORDER,
 )
-from orderflow.sources.database import Database
+from orderflow.sources.buckets import BucketedDatabase
 from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Shop, Source, business_tables, copy_missing, open_shop, with_tables
 
@@ -96,7 +96,7 @@ def extend_dataset(
     Existing rows stay as they are, and no new id is one that they refer to. The new rows are checked,
     then published together. Returns one row per new order, like `generate_dataset`.
     """
-    database = Database(spark, target)
+    database = BucketedDatabase(spark, target)
     shop = with_tables(open_shop(spark, source), **database)
     count = shop[PLACED_ORDER.name].count() if orders is None else orders
 

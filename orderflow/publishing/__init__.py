@@ -2,10 +2,11 @@
 
 from orderflow.publishing.dated import publish_dated_facts
 from orderflow.publishing.masking import mask_shop_copy
-from orderflow.publishing.named import publish_named_tables
+from orderflow.publishing.named import publish_named_tables, publish_new_orders
 
 __all__ = [
     "mask_shop_copy",
     "publish_dated_facts",
     "publish_named_tables",
+    "publish_new_orders",
 ]

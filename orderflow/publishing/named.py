@@ -1,14 +1,24 @@
 """Handing the shop to people who work in SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderflow.maintenance.intake import insert_checked_orders
 from orderflow.operators.profile import profile_columns
 from orderflow.reports.statements import REPORT_STATEMENTS
 from orderflow.sources.buckets import BucketedDatabase
 from orderflow.sources.catalog import register_tables, require_replaceable, session_in
+from orderflow.sources.scratch import materialize
 from orderflow.sources.shop import Source, business_tables, open_shop
 
 COLUMN_PROFILE = "column_profile"
+ORDERS_IN_RANGE = """
+SELECT placed_order.id AS order_id, customer_id, time_placed, delivery_city_id, line_count, order_total
+FROM placed_order JOIN (
+    SELECT placed_order_id, count(*) AS line_count, sum(price) AS order_total FROM order_item GROUP BY placed_order_id
+) ON placed_order_id = placed_order.id
+WHERE placed_order.id BETWEEN :first AND :last
+"""
 
 
 def publish_named_tables(
@@ -34,8 +44,49 @@ def publish_named_tables(
     register_tables(database, name, tables)
 
     reader = session_in(spark, name)
-    reader.conf.set("spark.sql.sources.bucketing.enabled", database.is_colocated)
     reports = {report: reader.sql(statement) for report, statement in REPORT_STATEMENTS.items()}
     database.replace_all(reports | {COLUMN_PROFILE: profile_columns({table: reader.table(table) for table in tables})})
     database.publish()
     return database[COLUMN_PROFILE]
+
+
+def publish_new_orders(spark: SparkSession, source: Source, target: str | None = None, name: str = "shop") -> DataFrame:
+    """Add the sound orders of the source's intake to the named tables in `target`, without rewriting those.
+
+    The orders are judged as by `insert_checked_orders`, and appended in the tables' own buckets, so reports
+    still need no shuffle by order. Tables that the target lacks are first copied from the source. A batch
+    is stored once, however often the job runs or stops. Without a target, the names are `<name>_trial.<table>`.
+
+    Returns the batch as a new session finds it by name: order_id, customer_id, time_placed, delivery_city_id,
+    and the line_count and order_total of all lines that refer to the order.
+    """
+    shop, database = open_shop(spark, source), BucketedDatabase(spark, target)
+    name = name if target else f"{name}_trial"
+    copies = {t.name: t.conform(shop[t.name]) for t in business_tables(shop) if t.name not in database}
+    _prepare(database, name, copies)
+    lines = insert_checked_orders(spark, shop, database.folder)
+    refresh_names(spark, database.folder, name)
+
+    batch = lines.agg(F.min("placed_order_id").alias("first"), F.max("placed_order_id").alias("last")).first()
+    return materialize(session_in(spark, name).sql(ORDERS_IN_RANGE, batch.asDict()), "new-orders", spark)
+
+
+def refresh_names(spark: SparkSession, folder: str, name: str = "shop") -> list[str]:
+    """Point `<name>.<table>` at the newest version of each business table of a database that jobs change in place.
+
+    Only tables that have lost their layout, or never had it, are rewritten; their names are returned. So this
+    also names a newly installed database, empty tables included. Stored reports are not computed again.
+    """
+    database = BucketedDatabase(spark, folder)
+    rewritten = _prepare(database, name, {})
+    register_tables(database, name, [table.name for table in business_tables(database)])
+    return rewritten
+
+
+def _prepare(database: BucketedDatabase, name: str, copies: dict[str, DataFrame]) -> list[str]:
+    """Publish the business tables and the `copies` in a layout that names can point at. Returns what was written."""
+    tables = [table.name for table in business_tables(database)]
+    require_replaceable(database.spark, name, [*tables, *copies])
+    if written := database.restore_layout(tables, copies):
+        database.publish()
+    return written

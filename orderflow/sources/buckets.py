@@ -1,12 +1,13 @@
 """Keeping the order tables in matching buckets, so that they meet without a shuffle.
 
 Bucket n of the headers, lines, events and deliveries holds the same orders. Totals per order and the
-joins between them then run in one task per bucket, straight from the files.
+joins between them then run in one task per bucket, straight from the files. Appended rows get a folder
+of their own with the same buckets, so a batch keeps the layout without rewriting what is there.
 """
 
 import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from orderflow.functions.numbers import constant_array
 from orderflow.sources import files
-from orderflow.sources.database import Database
+from orderflow.sources.database import DELETED, Database
+from orderflow.sources.footers import stored_at
 
 # The column that holds the order's id in each table.
 ORDER_KEYS = {"placed_order": "id", **dict.fromkeys(["order_item", "order_status", "delivery"], "placed_order_id")}
@@ -23,14 +25,19 @@ ORDER_KEYS = {"placed_order": "id", **dict.fromkeys(["order_item", "order_status
 MIN_BUCKET_ROWS, MAX_BUCKET_ROWS = 50_000, 16_000_000
 # A bucket with more than so many rows is lopsided if that is also so many times the mean.
 LOPSIDED_ROWS, LOPSIDED_FACTOR = 1_000_000, 2
+# Every append adds a file to each bucket. Beyond so many, a table is worth rewriting.
+MAX_PARTS = 32
+BUCKETS = "order buckets"
 
 
 class BucketedDatabase(Database):
-    """A database that knows which of its order tables lie in buckets. Any other change makes a table plain again."""
+    """A database whose order tables, once put in buckets, stay in them when they are replaced or appended to.
+
+    An upsert, or any write through a plain `Database`, makes a table plain until `restore_layout`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._buckets_to_write: int | None = None
         self._bucketed_scans: dict[str, DataFrame] = {}
 
     def replace_all_in_buckets(self, tables: Mapping[str, DataFrame], buckets: int | None = None) -> None:
@@ -39,21 +46,33 @@ class BucketedDatabase(Database):
             buckets = buckets_for(self.spark, max((tables[n].count() for n in ORDER_KEYS if n in tables), default=0))
         if buckets < 1:
             raise ValueError(f"A table cannot have {buckets} buckets")
-        self._buckets_to_write = buckets
-        try:
+        self.marks[BUCKETS] = buckets
+        self.replace_all(tables)
+
+    def restore_layout(self, names: Iterable[str], additions: Mapping[str, DataFrame] | None = None) -> list[str]:
+        """Give the named tables and any `additions` a `location` and matching buckets, and say which were written.
+
+        A table that has both is left alone, unless appends have split it into more than `MAX_PARTS` folders.
+        """
+        tables = {name: self[name] for name in names if not self._is_in_shape(name)} | dict(additions or {})
+        if tables.keys() & ORDER_KEYS:
+            self.replace_all_in_buckets(tables, self.marks.get(BUCKETS))
+        else:
             self.replace_all(tables)
-        finally:
-            self._buckets_to_write = None
+        return list(tables)
 
     def location(self, name: str) -> str | None:
-        """The folder of a table, if one plain folder holds all of it."""
+        """A path or pattern for the folders of a table, if their files are just its rows."""
         stored = self._tables[name]
-        is_whole = len(stored.parts) == 1 and not stored.changes and not stored.partitioned_by
-        return f"{self.folder}/{stored.parts[0]}" if is_whole else None
+        if not stored.parts or stored.changes or stored.partitioned_by:
+            return None
+        folders = ",".join(part.removeprefix(f"{name}/") for part in stored.parts)
+        return f"{self.folder}/{name}/{folders if len(stored.parts) == 1 else '{' + folders + '}'}"
 
     def buckets(self, name: str) -> int | None:
-        """The number of a table's buckets, if it has any."""
-        return self._mark("buckets", name)
+        """The number of a table's buckets, if all its folders have the same."""
+        counts = set(self._part_marks("buckets", name))
+        return counts.pop() if len(counts) == 1 else None
 
     @property
     def is_colocated(self) -> bool:
@@ -63,7 +82,7 @@ class BucketedDatabase(Database):
         much of a table, a plain scan and a shuffle that can split the order are faster.
         """
         counts = {self.buckets(name) for name in ORDER_KEYS}
-        return len(counts) == 1 and None not in counts and not any(self._mark("lopsided", n) for n in ORDER_KEYS)
+        return len(counts) == 1 and None not in counts and not any(map(self._is_lopsided, ORDER_KEYS))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in ORDER_KEYS or not self.is_colocated:
@@ -73,29 +92,39 @@ class BucketedDatabase(Database):
             # Only the catalog can describe buckets. Once opened, the table outlives its entry there.
             entry = _unused_name()
             self.declare(name, entry)
-            self._bucketed_scans[location] = self.spark.table(entry)
+            self._bucketed_scans[location] = stored_at(self.spark.table(entry), location)
             self.spark.sql(f"DROP TABLE {entry}")
         return self._bucketed_scans[location]
 
     def declare(self, name: str, entry: str) -> None:
         """Enter a table that has a `location` into Spark's catalog. Dropping the `entry` leaves the files alone."""
         columns, layout = StructType.fromJson(self._tables[name].schema).toDDL(), ""
-        if buckets := self.buckets(name):
-            layout = f"CLUSTERED BY ({ORDER_KEYS[name]}) SORTED BY ({ORDER_KEYS[name]}) INTO {buckets} BUCKETS"
+        if name in ORDER_KEYS and self.is_colocated:
+            key = ORDER_KEYS[name]
+            layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets(name)} BUCKETS"
         location = sql_path(self.spark, self.location(name))
         self.spark.sql(f"CREATE TABLE {entry} ({columns}) USING parquet {layout} LOCATION {location}")
 
     def _write(self, name: str, rows: DataFrame, partitioned_by: Sequence[str] = ()) -> str:
-        if name not in ORDER_KEYS or not self._buckets_to_write:
+        if name not in ORDER_KEYS or BUCKETS not in self.marks or partitioned_by or DELETED in rows.columns:
             return super()._write(name, rows, partitioned_by)
         part = self._new_part(name)
-        sizes = write_buckets(rows, f"{self.folder}/{part}", ORDER_KEYS[name], self._buckets_to_write)
-        self.marks[f"buckets {part}"] = len(sizes)
-        self.marks[f"lopsided {part}"] = max(sizes) > max(LOPSIDED_ROWS, LOPSIDED_FACTOR * sum(sizes) / len(sizes))
+        sizes = write_buckets(rows, f"{self.folder}/{part}", ORDER_KEYS[name], self.marks[BUCKETS])
+        self.marks |= {f"buckets {part}": len(sizes), f"rows {part}": sum(sizes), f"fullest {part}": max(sizes)}
         return part
 
-    def _mark(self, kind: str, name: str) -> int | None:
-        return self.marks.get(f"{kind} {self._tables[name].parts[0]}") if name in self and self.location(name) else None
+    def _is_in_shape(self, name: str) -> bool:
+        has_buckets = name not in ORDER_KEYS or self.buckets(name) == self.marks.get(BUCKETS, 0)
+        return has_buckets and self.location(name) is not None and len(self._tables[name].parts) <= MAX_PARTS
+
+    def _is_lopsided(self, name: str) -> bool:
+        """Judged by the worst case, in which the same bucket is the fullest of every folder."""
+        fullest, rows = (sum(filter(None, self._part_marks(kind, name))) for kind in ("fullest", "rows"))
+        return fullest > max(LOPSIDED_ROWS, LOPSIDED_FACTOR * rows / self.buckets(name))
+
+    def _part_marks(self, kind: str, name: str) -> list[int | None]:
+        parts = self._tables[name].parts if name in self and self.location(name) else []
+        return [self.marks.get(f"{kind} {part}") for part in parts]
 
 
 def buckets_for(spark: SparkSession, rows: int) -> int:

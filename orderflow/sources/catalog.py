@@ -32,7 +32,7 @@ def register_tables(database: BucketedDatabase, name: str, tables: Iterable[str]
     """
     spark, tables = database.spark, list(database if tables is None else tables)
     if scattered := [table for table in tables if not database.location(table)]:
-        raise ValueError(f"The tables {', '.join(scattered)} do not lie in one folder each; publish them anew")
+        raise ValueError(f"The tables {', '.join(scattered)} do not lie in plain folders; restore their layout first")
     require_replaceable(spark, name, tables)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {sql_path(spark, f'{database.folder}/_catalog')}")
     for table in tables:

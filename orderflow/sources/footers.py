@@ -23,7 +23,11 @@ _paths: WeakKeyDictionary[DataFrame, tuple[str, ...]] = WeakKeyDictionary()
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read files against a schema, and remember that the result is all their rows and no others."""
-    table = spark.read.schema(schema).parquet(*paths)
+    return stored_at(spark.read.schema(schema).parquet(*paths), *paths)
+
+
+def stored_at(table: DataFrame, *paths: str) -> DataFrame:
+    """Remember that `table`, however it was opened, is all rows of the Parquet files at `paths`."""
     _paths[table] = paths
     return table
 

@@ -72,9 +72,10 @@ def with_tables(shop: Shop, **tables: DataFrame) -> Shop:
 def working_copy(spark: SparkSession, source: Source, target: str | None, *tables: Table) -> Database:
     """The database `target`, with a copy from `source` of those `tables` that it does not have yet.
 
-    Jobs that change a table change this copy. To change a database in place, name it as both.
+    Jobs that change a table change this copy. To change a database in place, name it as both; if its
+    order tables are in buckets, they stay so.
     """
-    database = Database(spark, target)
+    database = BucketedDatabase(spark, target)
     if copy_missing(open_shop(spark, source), database, tables):
         database.publish()
     return database

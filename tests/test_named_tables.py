@@ -5,10 +5,13 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderflow.maintenance import archive_closed_orders
 from orderflow.plans.dispatch import item_dispatch, order_dispatch
 from orderflow.plans.orders import order_spend
-from orderflow.publishing import publish_named_tables
+from orderflow.publishing import publish_named_tables, publish_new_orders
+from orderflow.publishing.named import refresh_names
 from orderflow.reports import customers_of_top_orders, slowest_cities, slowest_items, top_customers, top_items_per_city
 from orderflow.reports.statements import REPORT_STATEMENTS
 from orderflow.schema import BUSINESS_TABLES
@@ -16,6 +19,7 @@ from orderflow.sources import buckets
 from orderflow.sources.buckets import ORDER_KEYS, BucketedDatabase
 from orderflow.sources.catalog import register_tables, session_in
 from orderflow.sources.database import Database
+from orderflow.sources.footers import by_footers
 from orderflow.sources.shop import is_colocated, open_shop, register_views
 from tests.support import CATALOG, assert_matches_definition, bag, stopping_at_publish, write_export
 
@@ -94,10 +98,66 @@ def test_a_changed_table_is_no_longer_taken_for_bucketed(spark, published):
     database = open_shop(spark, published)
     before = database["delivery"].count()
     assert is_colocated(database)
-    database.append("delivery", database["delivery"].limit(3))
+    database.upsert("delivery", database["delivery"].limit(3).withColumn("id", F.col("id") + 10**12), ["id"])
     assert not is_colocated(database) and database["delivery"].count() == before + 3
-    with pytest.raises(ValueError, match="delivery do not lie in one folder"):
+    with pytest.raises(ValueError, match="delivery do not lie in plain folders"):
         register_tables(database, "awkward")
+    assert database.restore_layout(ORDER_KEYS) == ["delivery"]
+    assert is_colocated(database) and database["delivery"].count() == before + 3
+
+
+def test_appends_keep_the_buckets_until_they_are_many_or_lopsided(spark, published, monkeypatch):
+    database = open_shop(spark, published)
+    before, some = database["delivery"].count(), database["delivery"].limit(1)
+    database.append("delivery", some.limit(0))
+    database.append("delivery", some.withColumn("id", F.explode(F.sequence(F.lit(-(10**12)), F.lit(999 - 10**12)))))
+    assert is_colocated(database) and database.restore_layout(ORDER_KEYS) == []
+    assert "PushedAggregation: [MAX(id)]" in plan_of(by_footers(database["delivery"]).agg(F.max("id")))
+    with monkeypatch.context() as patch:
+        patch.setattr(buckets, "ORDER_KEYS", {"delivery": "placed_order_id"})
+        patch.setattr(buckets, "LOPSIDED_ROWS", 999)
+        assert not is_colocated(database) and is_colocated(open_shop(spark, published))
+    monkeypatch.setattr(buckets, "MAX_PARTS", 2)
+    assert database.restore_layout(ORDER_KEYS) == ["delivery"] and database["delivery"].count() == before + 1000
+
+
+def test_new_orders_join_the_named_buckets_once(spark, small_shop, tmp_path, like_a_cluster, monkeypatch):
+    target = str(tmp_path)
+    with stopping_at_publish(monkeypatch, after=1):
+        publish_new_orders(spark, small_shop, target, name="growing")
+    old = {name: set(rows.inputFiles()) for name, rows in Database(spark, target).items()}
+    for _ in range(2):
+        batch = publish_new_orders(spark, small_shop, target, name="growing")
+        assert_matches_definition("publish_new_orders", batch, small_shop)
+    plain = Database(spark, target)
+    assert plain.version == 2 and all(files <= set(plain[name].inputFiles()) for name, files in old.items())
+
+    assert_colocated(session_in(spark, "growing").sql(REPORT_STATEMENTS["top_customers"]))
+    spend = order_spend(open_shop(spark, target))
+    assert_colocated(spend)
+    assert bag(spend) == bag(order_spend(plain))
+    assert plain["order_item"].count() > open_shop(spark, small_shop)["order_item"].count()
+
+    archive_closed_orders(spark, target, target)
+    assert refresh_names(spark, target, "growing") == [] and is_colocated(open_shop(spark, target))
+    remaining = spark.newSession().table("growing.placed_order").count()
+    assert remaining == Database(spark, target)["placed_order"].count() < plain["placed_order"].count()
+
+
+def test_empty_and_plainly_written_tables_get_names_too(spark, awkward_shop, tmp_path):
+    database, orders = Database(spark, tmp_path), open_shop(spark, awkward_shop)["placed_order"]
+    for table in BUSINESS_TABLES:
+        database.recreate(table.name, table.schema)
+    database.publish()
+    assert len(refresh_names(spark, tmp_path, "fresh")) == len(BUSINESS_TABLES)
+    assert session_in(spark, "fresh").sql(REPORT_STATEMENTS["top_customers"]).isEmpty()
+
+    database = Database(spark, tmp_path)
+    database.append("placed_order", orders)
+    database.publish()
+    assert not is_colocated(open_shop(spark, tmp_path))
+    assert refresh_names(spark, tmp_path, "fresh") == ["placed_order"] and is_colocated(open_shop(spark, tmp_path))
+    assert bag(spark.newSession().table("fresh.placed_order")) == bag(orders)
 
 
 def test_a_stop_changes_no_name_and_a_rerun_replaces_the_tables(spark, small_shop, awkward_shop, tmp_path, monkeypatch):
