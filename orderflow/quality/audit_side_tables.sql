@@ -2,21 +2,21 @@ WITH
 -- Per row: whether each required value is null, each reference dangles, and each bounded string is too long.
 checks (table_name, id, nulls, dangling, long) AS (
     SELECT 'box', id, [box_code IS NULL, delivery_id IS NULL, employee_id IS NULL],
-           [delivery_id IS NOT NULL AND delivery_id NOT IN (SELECT id FROM delivery),
-            employee_id IS NOT NULL AND employee_id NOT IN (SELECT id FROM employee)],
+           [delivery_id IS NOT NULL AND delivery_id NOT IN (SELECT id FROM delivery WHERE id IS NOT NULL),
+            employee_id IS NOT NULL AND employee_id NOT IN (SELECT id FROM employee WHERE id IS NOT NULL)],
            [length(box_code) > 32]
     FROM box
     UNION ALL
     SELECT 'item_in_box', id, [box_id IS NULL, item_id IS NULL, quantity IS NULL, is_replacement IS NULL],
-           [box_id IS NOT NULL AND box_id NOT IN (SELECT id FROM box),
-            item_id IS NOT NULL AND item_id NOT IN (SELECT id FROM item)],
+           [box_id IS NOT NULL AND box_id NOT IN (SELECT id FROM box WHERE id IS NOT NULL),
+            item_id IS NOT NULL AND item_id NOT IN (SELECT id FROM item WHERE id IS NOT NULL)],
            []
     FROM item_in_box
     UNION ALL
     SELECT 'notes', id, [placed_order_id IS NULL, note_time IS NULL, note_text IS NULL],
-           [placed_order_id IS NOT NULL AND placed_order_id NOT IN (SELECT id FROM placed_order),
-            employee_id IS NOT NULL AND employee_id NOT IN (SELECT id FROM employee),
-            customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM shop_customer)],
+           [placed_order_id IS NOT NULL AND placed_order_id NOT IN (SELECT id FROM placed_order WHERE id IS NOT NULL),
+            employee_id IS NOT NULL AND employee_id NOT IN (SELECT id FROM employee WHERE id IS NOT NULL),
+            customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM shop_customer WHERE id IS NOT NULL)],
            []
     FROM notes
 ),

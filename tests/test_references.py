@@ -3,10 +3,11 @@
 import pytest
 
 from orderflow.operators.integrity import missing_parents
+from orderflow.quality.constraints import audit_side_tables
 from orderflow.schema import ITEM_IN_BOX
 from orderflow.session import session_settings, shuffle_partitions
 from orderflow.sources.shop import open_shop
-from tests.support import tuples, write_export
+from tests.support import assert_matches_definition, executed_steps, tuples, write_export
 
 
 @pytest.fixture
@@ -20,3 +21,11 @@ def test_a_large_parent_is_looked_up_in_all_partitions(spark, many_boxes):
     missing = missing_parents(open_shop(spark, many_boxes), ITEM_IN_BOX, ITEM_IN_BOX["box_id"])
     assert tuples(missing) == [("item_in_box", "box_id", 5_001, 2)]
     assert missing.rdd.getNumPartitions() == shuffle_partitions(spark)
+
+
+def test_the_audit_of_side_tables_does_not_merge_the_partitions_of_box_ids(spark, many_boxes):
+    audit = audit_side_tables(spark, many_boxes)
+    steps = [step for step, _ in executed_steps(audit)]
+    readers = [reader for reader, step in zip(steps, steps[1:]) if step.startswith("Exchange hashpartitioning(box_id")]
+    assert readers and not any("coalesced" in reader for reader in readers)
+    assert_matches_definition("audit_side_tables", audit, many_boxes)
