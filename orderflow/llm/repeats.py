@@ -3,41 +3,54 @@
 The suffix index names the few places where a long match is possible. The bytes around those places,
 their *contexts*, are then sorted both forwards and backwards, and the common prefixes of neighbours
 tell exactly which windows are equal. Hashes only route records; every decision compares real bytes.
+
+The contexts of a very frequent, or *hot*, beginning would overfill its shard. They are cut into *bands* of
+neighbouring windows, which are routed by the longer *core* of bytes that all windows of a band hold.
+Only bands whose core is hot as well are cut further, at last into single windows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import binary_column, bounds_of, bytes_of, changes, mixed, ranges, slices
+from orderflow.llm.arrays import binary_column, bounds_of, bytes_of, changes, mixed, multipliers, owners, ranges, slices
 from orderflow.llm.suffix_index import (
+    BLOCKS,
+    MATCH,
+    MATCHES,
     PLACE,
+    Routed,
     Sampling,
     SuffixIndex,
     as_strings,
+    as_words,
+    deal,
     deal_texts,
     dealt,
     map_shards,
     records_of,
     string_hashes,
 )
-from orderflow.llm.tasks import Batches, Columns, add_columns, in_parallel, store, unpacked, whole_row
+from orderflow.llm.tasks import Batches, Columns, add_columns, in_parallel, map_tasks, store, unpacked, whole_row
 from orderflow.operators.bloom import KeyFilter
-from orderflow.operators.joins import skew_join
+from orderflow.operators.joins import union_all
 from orderflow.sources.scratch import keeping_only_result
 
 LENGTH, DEPTH, BATCHES = 100, 24, 4
 CONTEXTS_PER_SHARD = 50_000
-# A beginning that more suffixes share would overfill its shard, so their windows are dealt out one by one.
+# A beginning or a core that more contexts share is hot.
 HOT_MATCHES = 100_000
+# How many windows a band holds, each time that hot contexts are cut.
+BAND_WIDTHS = (16, 4, 1)
 # Kinds of block.
-CONTEXTS, SPANS = 0, 1
+CONTEXTS, SPANS, HOT_CONTEXTS = 0, 1, 2
 # `version` tells apart different texts under one doc_id.
 SPAN = np.dtype([("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("end", "<i4")])
 CUT = "n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary, kept_text string"
@@ -72,21 +85,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, depth: int = DEPTH, ba
 
 def matched_places(index: SuffixIndex) -> DataFrame:
     """Each doc_id with the `places` of its matched suffixes; negative for those with a hot beginning."""
-    matches = index.matches()
-    hot = store(matches.groupBy("key").count().where(F.col("count") > HOT_MATCHES), "hot-beginnings")
-    place = F.when(F.isnull("count"), F.col("place")).otherwise(-F.col("place"))
-    marked = skew_join(matches, hot, "key", "left")
-    return store(marked.groupBy("doc_id").agg(F.collect_list(place).alias("places")), "matched-places")
+    listed = partial(_list_places, _hot_keys(index.matches()))
+    schema = "doc_id bigint, places array<bigint>"
+    return store(_by_document(index.match_blocks(), MATCHES, MATCH, index.shards, listed, schema), "matched-places")
 
 
 def repeated_spans(texts: DataFrame, places: DataFrame, sampling: Sampling) -> DataFrame:
     """Each doc_id and version with repeats, and the `starts` and `ends` of byte ranges that cover them."""
     shards = (places.agg(F.sum(F.size("places"))).first()[0] or 0) // CONTEXTS_PER_SHARD + 1
     suspects = in_parallel(texts).join(places, "doc_id").withColumn("version", _version())
-    blocks = deal_texts(suspects, partial(_deal_contexts, sampling, shards))
-    spans = map_shards(blocks, partial(_resolve_shard, sampling), "doc_id bigint, version int, start int, end int")
-    edges = [F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")]
-    return store(spans.groupBy("doc_id", "version").agg(*edges), "repeated-spans")
+    passes = [_resolve(deal_texts(suspects, partial(_deal_contexts, sampling, shards)), sampling)]
+    for width in BAND_WIDTHS:
+        hot = passes[-1].where(F.col("kind") == HOT_CONTEXTS)
+        if hot.isEmpty():
+            break
+        passes.append(_resolve(_in_bands(hot, sampling, width), sampling))
+    spans = union_all(passes).where(F.col("kind") == SPANS)
+    schema = "doc_id bigint, version int, starts array<int>, ends array<int>"
+    return store(_by_document(spans, SPANS, SPAN, shards, _list_spans, schema), "repeated-spans")
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -102,7 +118,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     joined = may_have_spans(keyed, "doc_id").join(spans, ["doc_id", "version"], "left")
     joined = joined.unionByName(may_have_spans.ruled_out(keyed, "doc_id"), allowMissingColumns=True)
     marked = joined.select("row", F.struct("row.text", "starts", "ends").alias("marked"))
-    cut = add_columns(marked, "marked", _cut, CUT)
+    cut = add_columns(marked, "marked", _cut, CUT, bulky=True)
     return unpacked(cut, {name: F.col(name) for name in cut.columns[2:]})
 
 
@@ -112,64 +128,174 @@ def _context_type(sampling: Sampling) -> np.dtype:
     return np.dtype([("doc_id", "<i8"), ("version", "<i4"), *PLACE.descr, frame])
 
 
-def _deal_contexts(sampling: Sampling, shards: int, chunks: Batches) -> Iterator[Columns]:
-    """Send contexts that may share a window to the same shard. Copies within a chunk are settled here."""
+def _hot_keys(keys: DataFrame) -> np.ndarray:
+    """The hot values of `key`, of which there is at most one for every `HOT_MATCHES` rows."""
+    hot = keys.groupBy("key").count().where(F.col("count") > HOT_MATCHES)
+    return np.array([row.key for row in hot.collect()], np.int64)
+
+
+def _by_document(
+    blocks: DataFrame, kind: int, record: np.dtype, shards: int, function: Callable[[np.ndarray], Columns], schema: str
+) -> DataFrame:
+    """Bring the stored records of each doc_id to one shard, and feed each shard's records to `function`."""
+
+    def route(chunks: Batches) -> Iterator[Routed]:
+        for chunk in chunks:
+            records = records_of(chunk, kind, record)
+            yield records, kind, mixed(records["doc_id"].astype(np.uint64)) % shards
+
+    def gather(_: int, batches: Batches) -> Iterator[Columns]:
+        yield function(np.concatenate([records_of(batch, kind, record) for batch in batches]))
+
+    return map_shards(deal(blocks, route), gather, schema)
+
+
+def _list_places(hot: np.ndarray, matches: np.ndarray) -> Columns:
+    matches = matches.take(np.argsort(matches["doc_id"]))
+    places = np.where(np.isin(matches["key"], hot), -matches["place"], matches["place"])
+    return _lists({"doc_id": matches["doc_id"]}, {"places": places})
+
+
+def _list_spans(spans: np.ndarray) -> Columns:
+    spans = spans.take(np.lexsort([spans["version"], spans["doc_id"]]))
+    keys = {name: spans[name] for name in ("doc_id", "version")}
+    return _lists(keys, {"starts": spans["start"], "ends": spans["end"]})
+
+
+def _lists(keys: dict[str, np.ndarray], values: dict[str, np.ndarray]) -> Columns:
+    """One row for each run of equal `keys`, with lists of its `values`."""
+    edges = np.flatnonzero(np.append(changes(*keys.values()), True))
+    lists = {name: pa.ListArray.from_arrays(edges, np.ascontiguousarray(column)) for name, column in values.items()}
+    return {name: column[edges[:-1]] for name, column in keys.items()} | lists
+
+
+def _deal_contexts(sampling: Sampling, shards: int, chunks: Batches) -> Iterator[Routed]:
+    """The contexts of all places, routed by their suffix's beginning."""
     for chunk in chunks:
         data, bounds = bytes_of(chunk["text"])
         frames = sliding_window_view(np.pad(data, (sampling.reach, sampling.length)), sampling.reach + sampling.length)
-        text, places, alone = _unpack_places(chunk["places"], np.diff(bounds), sampling.length)
+        text, places, is_hot = _unpack_places(chunk["places"], np.diff(bounds), sampling.length)
         for part in slices(np.ones(len(text), int), CONTEXTS_PER_SHARD):
             contexts = np.empty(part.stop - part.start, _context_type(sampling))
             contexts[list(PLACE.names)] = places[part]
             for name in ("doc_id", "version"):
                 contexts[name] = chunk[name].to_numpy()[text[part]]
-            positions = bounds[text[part]] + contexts["position"]
-            # Counted from the first window. Columns before it wrap around, and so are out of range too.
-            columns = np.arange(frames.shape[1], dtype=np.uint32) - (sampling.reach - contexts["lead"])[:, None]
-            contexts["frame"] = frames[positions] * (columns < (contexts["windows"] + sampling.length - 1)[:, None])
-
-            keys = string_hashes(as_strings(sliding_window_view(data, sampling.depth)[positions]))
-            windows = (positions - contexts["lead"])[alone[part]]
-            keys[alone[part]] = string_hashes(as_strings(sliding_window_view(data, sampling.length)[windows]))
-            firsts, spans = _settle_copies(contexts, sampling)
-            yield dealt(contexts.take(firsts), CONTEXTS, keys[firsts] % shards)
-            yield dealt(spans, SPANS, mixed((spans["doc_id"] + spans["start"]).view(np.uint64)) % shards)
+            contexts["frame"] = frames[bounds[text[part]] + contexts["position"]] * _in_windows(contexts, sampling)
+            keys = string_hashes(as_strings(contexts["frame"][:, sampling.reach : sampling.length]))
+            yield from _route(contexts, keys, is_hot[part], sampling, shards)
 
 
 def _unpack_places(column: pa.Array, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All places, each with the number of its text and whether it is one window of a hot place."""
+    """All places, each with the number of its text and whether it is hot."""
     signed = column.flatten().to_numpy()
     text = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy())
     places = np.abs(signed).view(PLACE)
     # A place that was found in another text of the same doc_id may lie beyond this one.
     fits = places["position"] - places["lead"] + places["windows"] + length - 1 <= sizes[text]
-    parts = np.where(signed < 0, places["windows"], 1) * fits
-    text, places, alone = (np.repeat(values, parts) for values in (text, places, signed < 0))
-    places["lead"] -= ranges(np.zeros(len(parts), int), parts).astype(np.uint16)
-    places["windows"][alone] = 1
-    return text, places, alone
+    return text[fits], places[fits], signed[fits] < 0
+
+
+def _in_windows(contexts: np.ndarray, sampling: Sampling) -> np.ndarray:
+    """Which bytes of each context's frame lie in one of its windows."""
+    width, lead = sampling.reach + sampling.length, contexts["lead"].astype(int)
+    # Row n is true in its first n columns.
+    before = sliding_window_view(np.arange(2 * width) < width, width)[::-1]
+    return before[width - lead + contexts["windows"] - 1] ^ before[sampling.reach - lead]
+
+
+def _route(
+    contexts: np.ndarray, keys: np.ndarray, is_hot: np.ndarray, sampling: Sampling, shards: int
+) -> Iterator[Routed]:
+    """Send contexts to the shard of their key, but hot ones only to their copies. Copies at hand are settled here."""
+    for kind, chosen in ((CONTEXTS, np.flatnonzero(~is_hot)), (HOT_CONTEXTS, np.flatnonzero(is_hot))):
+        firsts, spans = _settle_copies(contexts.take(chosen), sampling)
+        sent = contexts.take(chosen[firsts])
+        routes = keys[chosen[firsts]] if kind == CONTEXTS else string_hashes(as_strings(sent["frame"]))
+        yield sent, kind, routes % shards
+        yield spans, SPANS, mixed((spans["doc_id"] + spans["start"]).view(np.uint64)) % shards
+
+
+def _in_bands(blocks: DataFrame, sampling: Sampling, width: int) -> DataFrame:
+    """Blocks that bring the bands of stored hot contexts to the shards of their cores."""
+
+    def bands_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return _bands(records_of(chunk, HOT_CONTEXTS, _context_type(sampling)), sampling, width)
+
+    def cores_of(chunks: Batches) -> Iterator[Columns]:
+        return ({"key": keys.view(np.int64)} for _, keys in map(bands_of, chunks))
 
+    cores = map_tasks(blocks, cores_of, "key bigint", bulky=True)
+    shards = cores.count() // CONTEXTS_PER_SHARD + 1
+    # Single windows with one core are copies, of which each chunk sends just one.
+    hot = _hot_keys(cores) if width > 1 else np.empty(0, np.int64)
 
-def _resolve_shard(sampling: Sampling, _: int, batches: Batches) -> Iterator[Columns]:
-    contexts = np.empty(0, _context_type(sampling))
+    def route(chunks: Batches) -> Iterator[Routed]:
+        for bands, keys in map(bands_of, chunks):
+            yield from _route(bands, keys, np.isin(keys.view(np.int64), hot), sampling, shards)
+
+    return deal(blocks, route)
+
+
+def _bands(contexts: np.ndarray, sampling: Sampling, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts cut wherever the lead of their windows passes a multiple of `width`, and the hash of each core.
+
+    Equal windows have equal leads, so their bands have the same number and the same core.
+    """
+    width = min(width, sampling.reach + 1)
+    first_lead = contexts["lead"].astype(int)
+    last_lead = first_lead - contexts["windows"] + 1
+    counts = first_lead // width - last_lead // width + 1
+    context, least = np.repeat(np.arange(len(contexts)), counts), ranges(last_lead // width, counts) * width
+    bands = contexts.take(context)
+    bands["lead"] = np.minimum(first_lead[context], least + width - 1)
+    bands["windows"] = bands["lead"] - np.maximum(last_lead[context], least) + 1
+    bands["frame"] *= _in_windows(bands, sampling)
+    cores = sliding_window_view(contexts["frame"], sampling.length - width + 1, axis=1)[context, sampling.reach - least]
+    return bands, string_hashes(as_strings(cores))
+
+
+def _resolve(blocks: DataFrame, sampling: Sampling) -> DataFrame:
+    """Stored blocks of the spans that dealt contexts give, and of the distinct hot contexts that are left."""
+    return store(map_shards(blocks, partial(_resolve_shard, sampling), BLOCKS), "resolved-contexts")
+
+
+def _resolve_shard(sampling: Sampling, shard: int, batches: Batches) -> Iterator[Columns]:
+    def kept(records: np.ndarray, kind: int) -> Columns:
+        return dealt(records, kind, np.full(len(records), shard))
+
+    distinct = {kind: np.empty(0, _context_type(sampling)) for kind in (CONTEXTS, HOT_CONTEXTS)}
     for blocks in batches:
-        contexts = np.concatenate([contexts, records_of(blocks, CONTEXTS, contexts.dtype)])
-        firsts, spans = _settle_copies(contexts, sampling)
-        contexts = contexts.take(firsts)
-        yield _span_columns(np.concatenate([spans, records_of(blocks, SPANS, SPAN)]))
-    yield _span_columns(_repeated_windows(contexts, sampling))
+        yield kept(records_of(blocks, SPANS, SPAN), SPANS)
+        for kind, known in distinct.items():
+            contexts = np.concatenate([known, records_of(blocks, kind, known.dtype)])
+            firsts, spans = _settle_copies(contexts, sampling)
+            distinct[kind] = contexts.take(firsts)
+            yield kept(spans, SPANS)
+    yield kept(_repeated_windows(distinct[CONTEXTS], sampling), SPANS)
+    yield kept(distinct[HOT_CONTEXTS], HOT_CONTEXTS)
 
 
 def _settle_copies(contexts: np.ndarray, sampling: Sampling) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the earliest of each set of identical contexts, in corpus order, and spans for the later ones."""
     order, rank = _corpus_order(contexts)
     extent = np.column_stack([contexts["lead"], contexts["windows"]]).view(np.uint8)
-    firsts, later = _first_and_later(as_strings(np.hstack([extent, contexts["frame"]])[order]), rank)
+    firsts, later = _first_and_later(_numbered(as_strings(np.hstack([extent, contexts["frame"]])))[order], rank)
     copies = contexts.take(order[later])
     lead = copies["lead"].astype(int)
     return order[np.sort(firsts)], _spans(copies, lead, lead - copies["windows"] + 1, sampling)
 
 
+def _numbered(strings: np.ndarray) -> np.ndarray:
+    """Numbers that are equal exactly where the strings are. They are sorted only if their quick hashes collide."""
+    words = as_words(strings)
+    hashes = words @ multipliers(words.shape[1])
+    order = np.argsort(hashes)
+    again = np.flatnonzero(~changes(hashes[order]))
+    if np.array_equal(words[order[again]], words[order[again - 1]]):
+        return hashes
+    return np.unique(strings, return_inverse=True)[1]
+
+
 def _repeated_windows(contexts: np.ndarray, sampling: Sampling) -> np.ndarray:
     """Spans over the windows of `contexts`, in corpus order, that equal an earlier one.
 
@@ -181,6 +307,9 @@ def _repeated_windows(contexts: np.ndarray, sampling: Sampling) -> np.ndarray:
     forward_place, forward_common = _sort_rows(contexts["frame"][:, sampling.reach :])
     first_lead = contexts["lead"].astype(np.int32)
     last_lead = first_lead - contexts["windows"] + 1
+    # No context shares more bytes with another than with a neighbour, which rules out most chance matches.
+    first_lead = np.minimum(first_lead, _most_shared(backward_common)[backward_place])
+    last_lead = np.maximum(last_lead, sampling.length - _most_shared(forward_common)[forward_place])
     greatest, least = np.full(len(contexts), -1), np.full(len(contexts), sampling.reach)
     for lead in range(sampling.reach + 1):
         having = np.flatnonzero((last_lead <= lead) & (lead <= first_lead))
@@ -214,15 +343,16 @@ def _sort_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(order), differs.argmax(axis=1).astype(np.int32)
 
 
+def _most_shared(common: np.ndarray) -> np.ndarray:
+    """By place in a result of `_sort_rows`, the most bytes that a row shares with either neighbour."""
+    return np.maximum(common, np.roll(common, -1))
+
+
 def _spans(contexts: np.ndarray, first_lead: np.ndarray, last_lead: np.ndarray, sampling: Sampling) -> np.ndarray:
     edges = [contexts["position"] - first_lead, contexts["position"] - last_lead + sampling.length]
     return np.rec.fromarrays([contexts["doc_id"], contexts["version"], *edges], SPAN)
 
 
-def _span_columns(spans: np.ndarray) -> Columns:
-    return {name: np.ascontiguousarray(spans[name]) for name in SPAN.names}
-
-
 def _cut(marked: pa.StructArray) -> Columns:
     """Unite each text's overlapping or touching ranges, and take them out."""
     texts, starts, ends = marked.flatten()
@@ -242,13 +372,26 @@ def _cut(marked: pa.StructArray) -> Columns:
         "n_bytes": np.diff(bounds),
         "spans": pa.ListArray.from_arrays(first_spans, spans),
         "kept": kept,
-        # No character holds the byte 0xFF, so decoding drops it along with the remnants on both sides.
-        "kept_text": [
-            value.decode(errors="ignore") for value in binary_column(np.where(stays, data, 0xFF), bounds).to_pylist()
-        ],
+        "kept_text": _kept_texts(kept, data, bounds, stays, np.concatenate([starts, ends[ends < len(data)]])),
     }
 
 
+def _kept_texts(kept: pa.Array, data: np.ndarray, bounds: np.ndarray, stays: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The `kept` bytes as texts. Unless some are invalid, only those with a cut inside a character are decoded."""
+
+    def decoded(numbers: np.ndarray) -> pa.Array:
+        # No character holds the byte 0xFF, so decoding drops it along with the remnants on both sides.
+        marked = (np.where(stays[part], data[part], 0xFF) for part in map(slice, bounds[numbers], bounds[numbers + 1]))
+        return pa.array([value.tobytes().decode(errors="ignore") for value in marked], pa.large_binary())
+
+    everyone = np.arange(len(kept))
+    is_torn = np.isin(everyone, owners(bounds, cuts[(data[cuts] & 0xC0) == 0x80]))
+    try:
+        return pc.replace_with_mask(kept, is_torn, decoded(everyone[is_torn])).cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return decoded(everyone).cast(pa.large_string())
+
+
 def _in_range(start: int | None, end: int | None) -> Column:
     above = F.lit(True) if start is None else F.col("doc_id") >= start
     return above if end is None else above & (F.col("doc_id") < end)

@@ -7,9 +7,11 @@ suffix. Entries carry those first bytes and are sorted by them, so arrays are sc
 without the text. A level is cut by hash into shards, each a small sorted array.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import binary_column, bytes_of, changes, mixed, multipliers, owners
-from orderflow.llm.tasks import Batches, Columns, batch_maker, in_fixed_order, in_parallel, map_chunks, map_tasks, store
+from orderflow.llm.tasks import Batches, Columns, batch_maker, held_back, in_fixed_order, in_parallel, map_tasks, store
 from orderflow.operators.joins import union_all
 from orderflow.sources.scratch import release
 
 SUFFIXES_PER_SHARD = 200_000
 RECORDS_PER_BLOCK = 2_048
+DEALT_AT_ONCE_BYTES = 8 * 2**20
+# The hashes of so many windows stay in a processor's cache from one pass over them to the next.
+WINDOWS_AT_ONCE = 2**15
 # Records travel and rest in blocks: the bytes of a NumPy array, of some kind, numbered within their shard.
 BLOCKS = "shard int, kind int, block int, records binary"
 # Kinds of block. While a batch is added, the suffixes of level n are of kind n.
@@ -35,6 +40,9 @@ MATCH = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("place", "<i8")])
 PLACE = np.dtype([("windows", "<u2"), ("lead", "<u2"), ("position", "<u4")])
 ALREADY_MATCHED = 0
 
+# Records, their kind, and the shard of each.
+Routed = tuple[np.ndarray, int, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Sampling:
@@ -58,13 +66,7 @@ class Sampling:
 
     def suffixes(self, doc_ids: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The entries for texts of at least `length` bytes each."""
-        hashes = multipliers(256).astype(np.uint32)[data]
-        for step, factor in zip(_doubling_steps(self.depth), multipliers(16, seed=1).astype(np.uint32)):
-            hashes = hashes[:-step] * factor + hashes[step:]
-        lowest = (hashes.astype(np.uint64) << 32) | np.arange(len(hashes), dtype=np.uint64)
-        for step in _doubling_steps(self.reach + 1):
-            lowest = np.minimum(lowest[:-step], lowest[step:])
-
+        lowest = self._picks(data)
         window_ends = bounds[1:] - self.length + 1
         is_edge = np.append(changes(lowest), True)
         is_edge[bounds[:-1]] = is_edge[window_ends] = True
@@ -72,7 +74,7 @@ class Sampling:
         text = owners(bounds, edges[:-1])
         within_text = edges[:-1] < window_ends[text]
         first_windows, text = edges[:-1][within_text], text[within_text]
-        positions = lowest[first_windows].astype(np.uint32)
+        positions = lowest[first_windows]
 
         entries = np.empty(len(text), self.entry)
         entries["prefix"] = as_strings(sliding_window_view(data, self.depth)[positions])
@@ -81,6 +83,20 @@ class Sampling:
         entries["place"] = np.rec.fromarrays(places, PLACE).view("<i8")
         return entries
 
+    def _picks(self, data: np.ndarray) -> np.ndarray:
+        """For each window of `data`, the position of its suffix: the first of those that hash lowest."""
+        of_byte, factors = multipliers(256).astype(np.uint32), multipliers(16, seed=1).astype(np.uint32)
+        picks = np.empty(len(data) - self.length + 1, np.uint32)
+        for start in range(0, len(picks), WINDOWS_AT_ONCE):
+            hashes = of_byte.take(data[start : start + WINDOWS_AT_ONCE + self.length - 1])
+            for step, factor in zip(_doubling_steps(self.depth), factors):
+                hashes = hashes[:-step] * factor + hashes[step:]
+            lowest = (hashes.astype(np.uint64) << 32) | np.arange(start, start + len(hashes), dtype=np.uint64)
+            for step in _doubling_steps(self.reach + 1):
+                lowest = np.minimum(lowest[:-step], lowest[step:])
+            picks[start : start + WINDOWS_AT_ONCE] = lowest
+        return picks
+
 
 @dataclass(frozen=True)
 class Level:
@@ -126,23 +142,49 @@ class SuffixIndex:
             matches = records_of(blocks, MATCHES, MATCH)
             return {name: np.ascontiguousarray(matches[name]) for name in MATCH.names}
 
-        blocks = union_all(level.blocks for level in self.levels).where(F.col("kind") == MATCHES)
-        return map_chunks(blocks, unpack, "key bigint, doc_id bigint, place bigint")
+        schema = "key bigint, doc_id bigint, place bigint"
+        return map_tasks(self.match_blocks(), partial(map, unpack), schema, bulky=True)
 
+    def match_blocks(self) -> DataFrame:
+        """The `matches` as they are stored: in blocks of `MATCH` records."""
+        return union_all(level.blocks for level in self.levels).where(F.col("kind") == MATCHES)
 
-def deal_texts(texts: DataFrame, function: Callable[[Batches], Iterable[Columns]]) -> DataFrame:
-    """The blocks that `function` makes of each task's chunks, alike in every attempt of the task.
+
+def deal_texts(texts: DataFrame, function: Callable[[Batches], Iterable[Routed]]) -> DataFrame:
+    """Blocks of the records that `function` makes of each task's chunks, alike in every attempt of the task.
 
     Which shard gets a record depends on the other texts in its chunk. When an executor is lost, some
     shards have read a task's first attempt and the others read its second, whose rows a shuffle may
     deliver in another order. Left so, a record could then reach neither of its shards.
     """
-    return map_tasks(in_fixed_order(texts, "doc_id"), function, BLOCKS)
+    return deal(in_fixed_order(texts, "doc_id"), function)
+
+
+def deal(rows: DataFrame, function: Callable[[Batches], Iterable[Routed]]) -> DataFrame:
+    """`deal_texts` for rows that come in a fixed order, as stored ones do."""
+    return map_tasks(rows, lambda chunks: dealt_together(function(chunks)), BLOCKS, bulky=True)
+
+
+def dealt_together(parts: Iterable[Routed]) -> Iterator[Columns]:
+    """`dealt` for many parts at once. Among thousands of shards, a single chunk has only a few records for each."""
+    waiting, sizes = defaultdict(list), defaultdict(int)
+
+    def flush(kind: int) -> Columns:
+        records, shards = map(np.concatenate, zip(*waiting.pop(kind)))
+        del sizes[kind]
+        return dealt(records, kind, shards)
+
+    for records, kind, shards in parts:
+        waiting[kind].append((records, shards))
+        sizes[kind] += records.nbytes
+        if sizes[kind] >= DEALT_AT_ONCE_BYTES:
+            yield flush(kind)
+    yield from map(flush, list(waiting))
 
 
 def dealt(records: np.ndarray, kind: int, shards: np.ndarray) -> Columns:
     """Blocks that bring each record to its shard, in their present order."""
-    order = np.argsort(shards, kind="stable")
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     starts = np.flatnonzero(changes(shards[order], np.arange(len(order)) // RECORDS_PER_BLOCK))
     return {
         "shard": shards[order[starts]].astype(np.int32),
@@ -163,10 +205,17 @@ def map_shards(blocks: DataFrame, function: Callable[[int, Batches], Iterable[Co
     """Feed each shard's number and blocks to `function`."""
     to_batch = batch_maker(blocks.sparkSession, schema)
 
-    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(to_batch, function(key[0].as_py(), batches))
+    def cut_between_shards(batches: Batches) -> Batches:
+        for batch in batches:
+            edges = np.flatnonzero(np.append(changes(batch["shard"].to_numpy()), True))
+            yield from (batch[start:end] for start, end in pairwise(edges.tolist()))
+
+    def run(batches: Batches) -> Batches:
+        for shard, own in groupby(cut_between_shards(batches), lambda batch: batch["shard"][0].as_py()):
+            yield from map(to_batch, function(shard, own))
 
-    return blocks.groupBy("shard").applyInArrow(run, schema)
+    by_shard = blocks.repartition("shard").sortWithinPartitions("shard")
+    return by_shard.mapInArrow(lambda batches: held_back(run(batches)), schema)
 
 
 def as_strings(rows: np.ndarray) -> np.ndarray:
@@ -174,20 +223,35 @@ def as_strings(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"S{rows.shape[1]}")[:, 0]
 
 
+def as_words(strings: np.ndarray) -> np.ndarray:
+    """Such strings as rows of 64-bit words, filled up with zeros."""
+    words = -(-strings.itemsize // 8)
+    return strings.astype(f"S{8 * words}").view(np.uint64).reshape(-1, words)
+
+
+def string_order(strings: np.ndarray) -> np.ndarray:
+    """The order of such strings. Numbers sort far faster, so only those that share their first word are compared."""
+    leading = strings.astype("S8").view(">u8").astype(np.uint64)
+    order = np.argsort(leading)
+    is_first = changes(leading[order])
+    tied = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
+    order[tied] = order[tied][np.argsort(strings.take(order[tied]), kind="stable")]
+    return order
+
+
 def string_hashes(strings: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each of such strings."""
-    words = -(-strings.itemsize // 8)
-    padded = strings.astype(f"S{8 * words}").view(np.uint64).reshape(-1, words)
-    return mixed(mixed(padded) @ multipliers(words))
+    words = as_words(strings)
+    return mixed(mixed(words) @ multipliers(words.shape[1]))
 
 
-def _sample_chunks(sampling: Sampling, shards: int, chunks: Batches) -> Iterator[Columns]:
+def _sample_chunks(sampling: Sampling, shards: int, chunks: Batches) -> Iterator[Routed]:
     """Sort each chunk's suffixes. Matching them here already keeps a frequent phrase from flooding its shard."""
     for chunk in chunks:
         array, matched = _sort(sampling.suffixes(chunk["doc_id"].to_numpy(), *bytes_of(chunk["text"])))
-        yield dealt(array, SUFFIXES, string_hashes(array["prefix"]) % shards)
+        yield array, SUFFIXES, string_hashes(array["prefix"]) % shards
         # Matches may rest in any shard.
-        yield dealt(matched, MATCHES, mixed((matched["doc_id"] ^ matched["place"]).view(np.uint64)) % shards)
+        yield matched, MATCHES, mixed((matched["doc_id"] ^ matched["place"]).view(np.uint64)) % shards
 
 
 def _scan_and_merge(entry: np.dtype, levels: int, staying: int, shard: int, batches: Batches) -> Iterator[Columns]:
@@ -215,7 +279,7 @@ def _scan_and_merge(entry: np.dtype, levels: int, staying: int, shard: int, batc
 
 def _sort(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A suffix array with one entry for each distinct beginning, and the matches among `entries`."""
-    entries = entries.take(np.argsort(entries["prefix"], kind="stable"))
+    entries = entries.take(string_order(entries["prefix"]))
     is_first = changes(entries["prefix"])
     matched = _take_matches(entries, np.flatnonzero(~(is_first & np.roll(is_first, -1))))
     return entries.compress(is_first), matched

@@ -3,10 +3,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.llm import repeats, suffix_index
+from orderflow.llm import repeats, suffix_index, tasks
 from orderflow.llm.definitions import REPEATED_TEXT_SQL
 from orderflow.llm.queries import repeated_text
 from orderflow.llm.repeats import cut_spans, matched_places, remove_repeats, repeated_spans
@@ -86,6 +88,62 @@ def test_shards_may_read_different_attempts_of_a_task(spark, monkeypatch, step):
         assert outcomes(remove_repeats(numbered(spark, texts), batches=1)) == brute_force(texts)
 
 
+def test_a_frequent_phrase_is_not_sent_window_by_window(spark, monkeypatch):
+    def counting(blocks, function, schema):
+        sent.append(blocks.agg(F.sum(F.octet_length("records"))).first()[0] or 0)
+        return suffix_index.map_shards(blocks, function, schema)
+
+    chance, phrase, totals = random.Random(4), prose(40, 4)[:70], []
+    texts = [chance.randbytes(60).hex() + phrase + chance.randbytes(60).hex() for _ in range(300)]
+    texts += [texts[0][100:215], texts[1][110:]]
+    monkeypatch.setattr(repeats, "map_shards", counting)
+    for hot_matches in (100_000, 50):
+        sent = []
+        monkeypatch.setattr(repeats, "HOT_MATCHES", hot_matches)
+        assert outcomes(remove_repeats(numbered(spark, texts), batches=1)) == brute_force(texts)
+        totals.append(sum(sent))
+    assert totals[0] < totals[1] < 8 * totals[0]
+
+
+@pytest.mark.parametrize("length, depth", [(100, 24), (13, 9), (30, 5)])
+def test_frequent_phrases_of_any_length_are_cut_exactly(spark, monkeypatch, length, depth):
+    def noise():
+        return "".join(chance.choices("ab", k=chance.randint(0, 25)))
+
+    monkeypatch.setattr(repeats, "HOT_MATCHES", 5)
+    chance = random.Random(5)
+    phrases = [prose(80, extra)[: length + extra] for extra in (-8, -3, -1, 0, 2, 40)]
+    texts = [noise() + chance.choice(phrases) + noise() for _ in range(400)]
+    assert outcomes(remove_repeats(numbered(spark, texts), length, depth, batches=1)) == brute_force(texts, length)
+
+
+def test_the_chunks_of_a_task_share_their_blocks():
+    records = np.arange(100)
+    (blocks,) = suffix_index.dealt_together((records, 0, records) for _ in range(20))
+    assert blocks["shard"].tolist() == records.tolist()
+    assert blocks["records"].to_pylist() == [np.full(20, number).tobytes() for number in records]
+
+
+def test_colliding_hashes_do_not_make_contexts_equal(monkeypatch):
+    monkeypatch.setattr(repeats, "multipliers", lambda count: np.zeros(count, np.uint64))
+    one, other, again = repeats._numbered(np.array([b"one", b"other", b"one"]))
+    assert one == again != other
+
+
+def test_invalid_bytes_are_kept_but_are_no_part_of_the_kept_text(spark):
+    # The corrupted text is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF62C3') AS text")
+    assert bag(remove_repeats(docs).select("kept", "kept_text")) == {(b"a\xffb\xc3", "ab"): 1}
+
+
+def test_bulky_results_leave_a_task_only_when_it_has_read_everything():
+    batches = [pa.record_batch({"data": [bytes([size % 251]) * size]}) for size in (3, 2_000_000, 0)]
+    source = iter(batches)
+    results = tasks.held_back(source)
+    assert next(results) == batches[0] and next(source, None) is None
+    assert list(results) == batches[1:]
+
+
 def test_odd_rows(spark):
     one, other, long = "x" + prose(40, 1), "y" + prose(60, 2), prose(300_000, 3)
     rows = [(None, one), (1, one), (1, one), (2, one), (2, other), (3, None), (4, long), (5, f"new {long[-500:]}")]
